@@ -49,7 +49,7 @@ def date_spine(requests: DataFrame) -> DataFrame:
 def index_urls(days: DataFrame) -> DataFrame:
     """Add ``query_url``, the index page of each ``site`` and ``game_date``. Rows without a valid date go."""
     return (
-        days.withColumn("game_date", F.col("game_date").try_cast("date"))
+        days.withColumn("game_date", parse_iso_date(F.col("game_date").cast("string")))
         .where(F.col("game_date").isNotNull())
         .withColumn("query_url", index_url(F.col("site"), F.col("game_date")))
     )

@@ -31,6 +31,7 @@ SHEET_COLUMNS = (
     "close_total_odds",
 )
 NARROW_SHEET_COLUMNS = tuple(name for name in SHEET_COLUMNS if not name.startswith("puck_line"))
+NUMBER_COLUMNS = {field.name: field.dataType for field in schemas.BOOK_LINES if field.name in SHEET_COLUMNS}
 
 # The closing markets of a line, and the names under which they are settled.
 CLOSING_MARKETS = {
@@ -114,10 +115,9 @@ def map_team_alias(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def lines_table(rows: DataFrame, aliases: DataFrame, title: str = WORKBOOK_TITLE) -> DataFrame:
     """Betting lines, each with the file and row that it came from. Incomplete lines stay, with nulls."""
-    numbers = {field.name: field.dataType for field in schemas.BOOK_LINES if field.name in SHEET_COLUMNS}
     return (
         name_by_width(date_rows(rows, title))
-        .transform(coerce_columns, numbers)
+        .transform(coerce_columns, NUMBER_COLUMNS)
         .withColumn("home_away", home_away(F.col("vh") == "H"))
         .transform(map_team_alias, aliases)
         .select(*schemas.SHEET_LINES.names)

@@ -81,15 +81,22 @@ def accepted_sheets(sheets: DataFrame) -> DataFrame:
     return sheets.where(F.col("reason").isNull())
 
 
+def period_rows(sheets: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
+    """The rows of the scoring grids, with the period that each ``opens`` and the ``period`` that it lies in."""
+    opens = period_lookup(cell(NAME), banners)
+    rows = grid_rows(sheets.select("game_id", "game_date", "grid")).withColumns({"opens": opens, "period": opens})
+    return forward_fill(rows, "period", ["game_id"], "row_idx")
+
+
 def goal_events(sheets: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
     """One row per goal of the accepted games, in the period of the banner above it.
 
     Rows above the first banner are headings, and missed shootout attempts are no goals.
     """
-    rows = grid_rows(accepted_sheets(sheets).select("game_id", "game_date", "grid"))
-    rows = forward_fill(rows.withColumn("period", period_lookup(cell(NAME), banners)), "period", ["game_id"], "row_idx")
     missed = (F.col("period") == SHOOTOUT) & cell(DETAIL).contains(MISSED_SHOT)
-    return rows.where(F.col("period").isNotNull() & ~cell(NAME).isin(*banners) & ~missed.eqNullSafe(True)).select(
+    is_goal = F.col("period").isNotNull() & F.col("opens").isNull() & ~missed.eqNullSafe(True)
+    goals = period_rows(accepted_sheets(sheets), banners).where(is_goal)
+    return goals.select(
         "game_id",
         "game_date",
         "row_idx",

@@ -1,24 +1,32 @@
 """The ``.sql`` files beside the queries, each of which states a result plainly in DuckDB's dialect.
 
-A file selects from the input tables, and from the results that it names in a ``-- uses:`` line.
+A file selects from the input tables and from the results that it names in a ``-- uses:`` line. A line
+``-- reading: TABLE from RESULT`` has all of those read that result in place of the input table.
 """
 
 import re
 from pathlib import Path
 
-USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
 
 def sql_files() -> dict[str, Path]:
     """The file of each result that has one."""
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
 
 
+def _listed(text: str, label: str) -> list[str]:
+    line = re.search(rf"^-- {label}: (.+)$", text, re.MULTILINE)
+    return line[1].split(", ") if line else []
+
+
+def _with(tables: dict[str, str], statement: str) -> str:
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{sql}\n)" for name, sql in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{statement}\n)" if tables else statement
+
+
 def plain_sql(name: str) -> str:
-    """A complete statement for a result, with the results that it uses as common table expressions."""
+    """A complete statement for a result, with all that it builds on as common table expressions."""
     text = sql_files()[name].read_text(encoding="utf-8").strip()
-    used = [other for line in USES.findall(text) for other in line.split(", ")]
-    if not used:
-        return text
-    tables = ",\n".join(f"{other} AS MATERIALIZED (\n{plain_sql(other)}\n)" for other in used)
-    return f"WITH {tables}\nSELECT * FROM (\n{text}\n)"
+    stand_ins = dict(entry.split(" from ") for entry in _listed(text, "reading"))
+    statement = _with({used: plain_sql(used) for used in _listed(text, "uses")}, text)
+    statement = _with({table: f"SELECT * FROM {result}" for table, result in stand_ins.items()}, statement)
+    return _with({result: plain_sql(result) for result in stand_ins.values()}, statement)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rinkbook import filesystem
 from rinkbook.operators.skew import join_summary
 from rinkbook.sources.releases import current_release, new_release
-from rinkbook.staging import cached
+from rinkbook.staging import staged
 
 FOLDER_LIST = "_folders.json"
 DAY_SECONDS = 86_400
@@ -99,13 +99,13 @@ class PartitionedTable:
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not yet stored, so that adding the same rows again changes nothing."""
-        with cached(rows):
+        with staged(rows):
             self.append(self.unseen(rows, keys))
 
     def upsert(self, rows: DataFrame, replaced: DataFrame) -> None:
         """Remove the stored rows that match a row of ``replaced`` on all its columns, and add ``rows``.
 
-        Both are read twice, so cache them if they are costly. Repeating an upsert changes nothing.
+        Both are read twice, so stage them if they are costly. Repeating an upsert changes nothing.
         """
         keys, replaced = replaced.columns, replaced.distinct()
         source = self.partitioning.source

@@ -16,37 +16,47 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rinkbook-"))
+    return context.getCheckpointDir()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach and that lasts as long as the application.
 
     It lies in the folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rinkbook-"))
-        shared = context.getCheckpointDir()
-    return filesystem.make_temporary_folder(spark, shared)
+    return filesystem.make_temporary_folder(spark, _shared_folder(spark))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a table in the shared folder, and return that table.
+    """Compute ``rows`` now into a table in a :func:`scratch_folder`, and return that table.
 
     This cuts the lineage, and later steps get column pruning and the table's true size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table lasts only for the block, as suits the batches of a stream."""
+    with filesystem.temporary_folder(rows.sparkSession, _shared_folder(rows.sparkSession)) as folder:
+        yield _written(rows, folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs; lost pieces are recomputed from lineage."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

@@ -11,7 +11,7 @@ from rinkbook.operators.scoring import score_sheets, scoring_table
 from rinkbook.operators.skew import matching, not_matching
 from rinkbook.operators.tables import union_all
 from rinkbook.sources.partitioned import PartitionedTable, by_hash, by_month
-from rinkbook.staging import cached
+from rinkbook.staging import staged
 from rinkbook.streaming.landing import Feed, Pace, feed, landed_rows
 
 GOALIE_BUCKETS = 16
@@ -26,7 +26,7 @@ def maintain_scoring(spark: SparkSession, raw_path: str, output: str, pace: Pace
     table = PartitionedTable(spark, output, schemas.TEAM_SCORING, by_month("game_date"))
 
     def rescore(changed_sheets: DataFrame) -> None:
-        with cached(changed_sheets) as sheets, cached(scoring_table(sheets)) as scoring:
+        with staged(changed_sheets) as sheets, staged(scoring_table(sheets)) as scoring:
             table.upsert(scoring, sheets.select("game_id"))
 
     return feed(table, score_sheets(landed_rows(spark, raw_path, schemas.RAW_TABLES, pace)), rescore, pace)
@@ -45,7 +45,7 @@ def maintain_rest_days(spark: SparkSession, scoring_path: str, output: str, pace
     def correct_rest(batch: DataFrame) -> None:
         day_openers = table.read().where(~F.col("team_days_off").eqNullSafe(0))
         stored = matching(day_openers, batch.select("team_abbr"))
-        with cached(not_matching(schedule_gaps(union_all(batch, stored.select(*ENTRY))), stored)) as changed:
+        with staged(not_matching(schedule_gaps(union_all(batch, stored.select(*ENTRY))), stored)) as changed:
             table.upsert(changed, changed.select(*ENTRY))
 
     return feed(table, entries, correct_rest, pace)
@@ -60,7 +60,7 @@ def maintain_goalie_totals(spark: SparkSession, goalies_path: str, output: str,
     table = PartitionedTable(spark, output, totals.schema, by_hash("player", GOALIE_BUCKETS))
 
     def upsert_players(changed_players: DataFrame) -> None:
-        with cached(changed_players) as players:
+        with staged(changed_players) as players:
             table.upsert(players, players.select("player"))
 
     return feed(table, totals, upsert_players, pace)

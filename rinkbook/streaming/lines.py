@@ -12,7 +12,7 @@ from rinkbook.operators.tables import complete_cases, union_all, union_fill
 from rinkbook.sources.catalog import read_path
 from rinkbook.sources.partitioned import PartitionedTable, by_hash, by_month
 from rinkbook.sources.workbooks import scan_workbooks, sheet_rows, unreadable_files
-from rinkbook.staging import cached
+from rinkbook.staging import staged
 from rinkbook.streaming.landing import Feed, Pace, feed, landed_rows, landed_workbooks
 
 
@@ -30,7 +30,7 @@ def compile_landed_workbooks(
     table = PartitionedTable(spark, f"{output}/lines", schemas.SHEET_LINES, by_month("game_date"))
 
     def append_lines(files: DataFrame) -> None:
-        with cached(scan_workbooks(files)) as scanned:
+        with staged(scan_workbooks(files)) as scanned:
             rows = sheet_rows(scanned)
             misshapen = faulty_sheets(rows).select("file_name", F.format_string("%d columns wide", "n_cols").alias("reason"))
             files_set_aside(spark, output).append_unseen(union_all(unreadable_files(scanned), misshapen), ["file_name"])
@@ -55,7 +55,7 @@ def settle_as_they_arrive(
     bets = PartitionedTable(spark, f"{output}/bets", settle_moneyline(results, prices).schema, monthly)
 
     def settle_batch(batch: DataFrame) -> None:
-        with cached(batch.distinct()) as arrived:
+        with staged(batch.distinct()) as arrived:
             arrivals.append_unseen(arrived, arrived.columns)
             waiting = matching(arrivals.read(arrivals.partitions_of(arrived)), arrived.select(*TEAM_DAY))
             settled = settle_moneyline(*(complete_cases(waiting.select(*side.columns)) for side in (results, prices)))

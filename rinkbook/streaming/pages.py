@@ -7,7 +7,7 @@ from rinkbook.operators.crawl import fetch_health, fetch_log
 from rinkbook.operators.pages import extract_tables, successful_fetches
 from rinkbook.operators.skew import matching
 from rinkbook.sources.partitioned import PartitionedTable, by_day, by_utc_month
-from rinkbook.staging import cached
+from rinkbook.staging import staged
 from rinkbook.streaming.landing import Feed, Pace, feed, landed_rows
 
 
@@ -36,10 +36,10 @@ def watch_fetches(spark: SparkSession, pages_path: str, output: str, pace: Pace
     hours = PartitionedTable(spark, f"{output}/hours", fetch_health(log.read()).schema, monthly)
 
     def recount_hours(batch: DataFrame) -> None:
-        with cached(fetch_log(batch)) as fetches:
+        with staged(fetch_log(batch)) as fetches:
             log.append(log.unseen(fetches, ["fetch_id"]))
             touched = fetches.select("hour_start")
-            with cached(fetch_health(matching(log.read(log.partitions_of(touched)), touched))) as counted:
+            with staged(fetch_health(matching(log.read(log.partitions_of(touched)), touched))) as counted:
                 hours.upsert(counted, touched)
 
     return feed(hours, pages, recount_hours, pace)
