@@ -25,7 +25,8 @@ def probability_band(american_odds: Column, bands: int) -> Column:
     into the band below.
     """
     stake = F.when(american_odds < 0, -american_odds).otherwise(100)
-    return F.least(F.floor(bands * stake / (F.abs(american_odds) + 100)), F.lit(bands - 1)).cast("int")
+    band = F.floor(bands * stake / (F.abs(american_odds) + 100))
+    return F.when(band >= bands, bands - 1).otherwise(band).cast("int")
 
 
 def net_return(won: Column, decimal_odds: Column) -> Column:

@@ -1,6 +1,6 @@
 """Settling the bets and delivering the reports and models built on them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from rinkbook.sources.catalog import load_tables, read_path, read_table, save_ta
 from rinkbook.sources.releases import new_release
 from rinkbook.staging import materialize, run_together
 
+HOLDOUT_YEAR = 2021
+
 
 def settle(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The settled bets of the tables that :func:`load_tables` gives."""
@@ -55,7 +57,12 @@ def deliver_reports(
 
 
 def tune_win_model(
-    spark: SparkSession, tables_folder: str, lines_path: str, output: str, holdout_year: int = 2021
+    spark: SparkSession,
+    tables_folder: str,
+    lines_path: str,
+    output: str,
+    holdout_year: int = HOLDOUT_YEAR,
+    candidates: Sequence[tuning.Candidate] = tuning.CANDIDATES,
 ) -> dict[str, DataFrame]:
     """Choose a win model on the games before ``holdout_year``, and forecast the games from then on.
 
@@ -65,7 +72,7 @@ def tune_win_model(
     bets = scores_odds_table(scoring, games, read_path(spark, lines_path, schemas.BOOK_LINES))
     features = materialize(tuning.pregame_features(bets, scoring))
     held_out = F.col("game_date") >= date(holdout_year, 1, 1)
-    model, scores = tuning.choose_win_model(features.where(~held_out))
+    model, scores = tuning.choose_win_model(features.where(~held_out), candidates)
     results = {
         "model": model.to_table(spark),
         "validation_scores": scores,

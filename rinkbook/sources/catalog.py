@@ -16,7 +16,6 @@ CSV_DIALECT = {
     "header": True,
     "nullValue": "NA",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

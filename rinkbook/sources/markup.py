@@ -42,9 +42,10 @@ _ELEMENT = re.compile(rf"<(?:{_UNSEEN}|([a-z][^\s/>]*+)(?!>)({_ATTRIBUTES})(>)?)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
 _MARKUP = re.compile(rf"<(?:{_OTHER_MARKUP})", _FLAGS)
 _SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})", _FLAGS)
-# One table tag with all that follows it up to the next; the end tag of a cell is taken along.
+# One table tag and the text up to the next, which is None if the page ends inside the tag. The end tag of
+# a cell is taken along.
 _TABLE_PART = re.compile(
-    rf"<(/?{_TABLE_TAG})({_ATTRIBUTES})>({_CONTENT})(?:</t[dh]>{_CONTENT})?", _FLAGS
+    rf"<(/?{_TABLE_TAG})({_ATTRIBUTES})(?:>({_CONTENT})(?:</t[dh]>{_CONTENT})?|\Z)", _FLAGS
 )
 
 
@@ -84,6 +85,8 @@ def _table_rows(html: str, offset: int) -> list[list[tuple[str, str]]]:
     rows, row, depth = [], None, 0
     for part in _TABLE_PART.finditer(html, offset):
         tag, attributes, text = part.groups()
+        if text is None:
+            break
         tag = tag.lower()
         if depth == 1 and tag in ("td", "th"):
             if row is None:

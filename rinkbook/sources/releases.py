@@ -5,6 +5,7 @@ step. Readers take the newest ready one. Nothing is overwritten or removed, so a
 a query that began on an older release can finish on it. An output has one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from rinkbook import filesystem
 
+log = logging.getLogger(__name__)
+
 RELEASE = "release="
 READY = "_READY"
 
@@ -43,3 +46,4 @@ def new_release(spark: SparkSession, output: str, resume: bool = False) -> Itera
         folder = f"{output.rstrip('/')}/{RELEASE}{number:08d}"
     yield folder
     filesystem.create_text(spark, f"{folder}/{READY}")
+    log.info("published %s", folder)

@@ -1,19 +1,27 @@
 """Building small tables, and comparing results regardless of row order and rounding errors."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rinkbook import schemas
+from rinkbook import filesystem, schemas
 from rinkbook.plans.statements import plain_sql
+from rinkbook.sources.releases import READY
 
 day = date.fromisoformat
 
@@ -51,6 +59,11 @@ def by_sql(name: str, folder: str, **replaced: pa.Table) -> duckdb.DuckDBPyRelat
     return database.sql(plain_sql(name))
 
 
+def sql_frame(name: str, folder: str) -> pd.DataFrame:
+    result = by_sql(name, folder)
+    return pd.DataFrame(result.fetchall(), columns=result.columns)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -65,7 +78,8 @@ def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = repr([None if isinstance(value, float) else (value,) for value in row])
-    return exact, [math.inf if math.isnan(value) else round(value, 6) for value in row if isinstance(value, float)]
+    numbers = [float(value) for value in row if isinstance(value, float)]
+    return exact, repr([round(number, 6) + 0.0 for number in numbers]), repr(numbers)
 
 
 def _same(left, right, tolerance: float) -> bool:
@@ -82,3 +96,49 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         alike = len(found) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(found, wanted))
         assert alike, f"found {found}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected)
+
+
+def errors_as_flags(tables: DataFrame) -> DataFrame:
+    """Raw tables with every error worded the same."""
+    return tables.withColumn("error", F.when(F.col("error").isNotNull(), "failed"))
+
+
+def quarantined(spark: SparkSession, folder: str | Path, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/quarantine/{name}.parquet")
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_release(number: int, published: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before its nth release becomes current, or just after."""
+    create_text, releases = filesystem.create_text, count(1)
+
+    def create_or_stop(spark: SparkSession, path: str, text: str = "") -> None:
+        stops = path.endswith(READY) and next(releases) == number
+        if published or not stops:
+            create_text(spark, path, text)
+        if stops:
+            raise Stopped("Stopped")
+
+    with patch.object(filesystem, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="Stopped"):
+            yield
