@@ -1,11 +1,12 @@
 """Dates and seasons from hand-typed text and file names."""
 
-import re
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rinkbook.functions.parsing import without_affixes
+
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONTH_AND_DAY = r"\A *([0-9]{3,4})(?:\.0)? *\z"
 SEASON_LABEL = r"\A([0-9]{4})(?:-([0-9]{2}))?\z"
@@ -27,7 +28,7 @@ def split_mmdd(text: Column) -> tuple[Column, Column]:
 
 def season_label(file_name: Column, title: str = WORKBOOK_TITLE) -> Column:
     """The season in a workbook's name: ``league/odds 2019-20.xlsx`` gives ``2019-20``."""
-    return F.regexp_replace(F.substring_index(file_name, "/", -1), rf"\A{re.escape(title)}|\.xlsx\z", "")
+    return without_affixes(F.substring_index(file_name, "/", -1), title, ".xlsx")
 
 
 def season_years(season: Column) -> tuple[Column, Column]:

@@ -43,6 +43,21 @@ def home_away(is_home: Column) -> Column:
     return F.when(is_home, "H").when(~is_home, "A")
 
 
+def side_in_game(game_id: Column, team: Column) -> Column:
+    """``H`` for the team whose code is part of the game's id, else ``A``."""
+    return home_away(game_id.contains(team))
+
+
+def yes_or_no(condition: Column) -> Column:
+    """A flag as the tables spell it: ``Y`` or ``N``."""
+    return F.when(condition, "Y").otherwise("N")
+
+
+def wins_shootout(own_goals: Column, all_goals: Column) -> Column:
+    """Whether a team converted more shootout attempts than everyone else in the game together."""
+    return own_goals * 2 > all_goals
+
+
 def save_pct(shots: Column, goals: Column) -> Column:
     """The share of shots that were stopped; null without shots."""
     return F.try_divide(shots - goals, shots)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rinkbook.functions.parsing import without_affixes
+
 # How a results site names things: its daily index, its links to game pages, the element ids of wanted
 # tables and of the wrappers around them, and the table kind and game situation that follow a team's code.
 INDEX_PATH = "/boxscores/index.fcgi?"
@@ -11,6 +13,7 @@ WANTED_ID = "_(skaters|goalies|adv)|penalty|scoring"
 WRAPPER_ID = "_(link|div|sh)|(div|all|switcher)_"
 TABLE_KIND = "_(skaters|goalies|adv_?)"
 SITUATION = "(ALL|CL)(5v5|All|PP|SH|EV)"
+XPATH_START, XPATH_END = '//*[@id="', '"]'
 
 # Kinds of table: each team has its own of the first three, and both teams share the last two.
 TEAM_KINDS = ("goalies", "skaters", "adv")
@@ -35,17 +38,17 @@ def site_of_index_url(url: Column) -> Column:
 
 def game_id_from_url(url: Column) -> Column:
     """A game page's file name without ``.html``."""
-    return F.regexp_replace(F.substring_index(url, "/", -1), r"\.html\z", "")
+    return without_affixes(F.substring_index(url, "/", -1), suffix=".html")
 
 
 def xpath_from_table_id(table_id: Column) -> Column:
     """The XPath that selects the element with this id."""
-    return F.concat(F.lit('//*[@id="'), table_id, F.lit('"]'))
+    return F.concat(F.lit(XPATH_START), table_id, F.lit(XPATH_END))
 
 
 def table_id_from_xpath(xpath: Column) -> Column:
     """The element id that an XPath selects."""
-    return F.regexp_replace(xpath, r'\A//\*\[@id="|"\]\z', "")
+    return without_affixes(xpath, XPATH_START, XPATH_END)
 
 
 def team_from_table_id(table_id: Column) -> Column:

@@ -35,6 +35,13 @@ def clock_to_seconds(text: Column) -> Column:
     return F.when(text.rlike(CLOCK), (minutes * 60 + seconds).try_cast("int"))
 
 
+def without_affixes(text: Column, prefix: str = "", suffix: str = "") -> Column:
+    """The text less a leading ``prefix`` and a final ``suffix``, where it has them."""
+    head = F.when(text.startswith(prefix), len(prefix)).otherwise(0)
+    tail = F.when(text.endswith(suffix), len(suffix)).otherwise(0)
+    return text.substr(head + 1, F.length(text) - head - tail)
+
+
 def empty_to_null(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.when(text != "", text)

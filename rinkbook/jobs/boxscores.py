@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from rinkbook import schemas
 from rinkbook.operators.players import goalie_table
-from rinkbook.operators.raw import current_tables, failed_tables, game_table, route_tables, team_join_audit
+from rinkbook.operators.raw import (
+    current_tables,
+    failed_tables,
+    game_table,
+    game_teams,
+    route_tables,
+    team_join_audit,
+)
 from rinkbook.operators.scoring import score_sheets, scoring_rejects, scoring_table
 from rinkbook.sources.archive import read_raw
 from rinkbook.sources.catalog import save_tables, write_csv_tables
@@ -28,9 +35,9 @@ class RowCountError(Exception):
     """Adding opponents changed the number of raw tables, because some games name more than two teams."""
 
 
-def audit_teams(raw: DataFrame, strict: bool = False) -> Row:
+def audit_teams(games: DataFrame, strict: bool = False) -> Row:
     """Check that adding opponents keeps the row count. A failure is logged, or raised if ``strict``."""
-    audit = team_join_audit(raw).first()
+    audit = team_join_audit(games).first()
     if not audit.passed:
         problem = (
             f"adding opponents turns {audit.rows_before} tables into {audit.rows_after} rows: "
@@ -71,7 +78,7 @@ def publish_boxscores(spark: SparkSession, archive: str, output: str, strict: bo
         _, scoring, goalies = run_together(
             spark,
             [
-                lambda: audit_teams(raw, strict),
+                lambda: audit_teams(game_teams(raw), strict),
                 lambda: structure_scoring(raw, release),
                 lambda: structure_goalies(raw, release),
             ],

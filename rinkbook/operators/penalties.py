@@ -1,35 +1,40 @@
 """Typed penalties from penalty grids, and what they cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.functions.hockey import period_lookup, regulation_seconds
 from rinkbook.functions.parsing import clock_to_seconds, empty_to_null
-from rinkbook.operators.scoring import accepted_sheets, goal_events
-from rinkbook.operators.tables import cell, complete_cases, forward_fill, grid_rows
+from rinkbook.operators.scoring import if_accepted
+from rinkbook.operators.tables import cell, forward_fill, grid_rows, is_complete
 
 # Positions in a row of a penalty grid. A banner repeats its text in all of them.
 CLOCK, TEAM, PLAYER, OFFENCE, LENGTH = range(5)
 
 
+def _banner() -> Column:
+    return F.when(cell(TEAM).endswith("Period") | (cell(TEAM) == "Shootout"), cell(TEAM))
+
+
+def penalty_grid_rows(tables: DataFrame) -> DataFrame:
+    """The rows of the current penalty tables, each with the text of the nearest banner as ``period_name``."""
+    rows = grid_rows(tables).withColumn("period_name", _banner())
+    return forward_fill(rows, "period_name", ["game_id", "table_id"], "row_idx")
+
+
 def penalty_table(tables: DataFrame) -> DataFrame:
-    """One row per penalty in the current penalty tables, with the name of the period above it."""
-    banner = F.when(cell(TEAM).endswith("Period") | (cell(TEAM) == "Shootout"), cell(TEAM))
-    rows = grid_rows(tables).withColumn("period_name", banner)
-    return (
-        forward_fill(rows, "period_name", ["game_id", "table_id"], "row_idx")
-        .where(banner.isNull() & F.col("period_name").isNotNull())
-        .select(
-            "game_id",
-            "game_date",
-            "row_idx",
-            "period_name",
-            clock_to_seconds(cell(CLOCK)).alias("clock_seconds"),
-            empty_to_null(cell(TEAM)).alias("team_abbr"),
-            empty_to_null(cell(PLAYER)).alias("player"),
-            empty_to_null(cell(OFFENCE)).alias("offence"),
-            F.regexp_extract(cell(LENGTH), r"\A([0-9]+) min\z", 1).try_cast("int").alias("penalty_minutes"),
-        )
+    """One typed row per penalty in the current penalty tables."""
+    penalties = penalty_grid_rows(tables).where(_banner().isNull() & F.col("period_name").isNotNull())
+    return penalties.select(
+        "game_id",
+        "game_date",
+        "row_idx",
+        "period_name",
+        clock_to_seconds(cell(CLOCK)).alias("clock_seconds"),
+        empty_to_null(cell(TEAM)).alias("team_abbr"),
+        empty_to_null(cell(PLAYER)).alias("player"),
+        empty_to_null(cell(OFFENCE)).alias("offence"),
+        F.regexp_extract(cell(LENGTH), r"\A([0-9]+) min\z", 1).try_cast("int").alias("penalty_minutes"),
     )
 
 
@@ -39,22 +44,22 @@ def goals_after_penalties(penalties: DataFrame, sheets: DataFrame) -> DataFrame:
     A penalty meets its game's goals as one short list, so the join never multiplies rows.
     """
     start = regulation_seconds(period_lookup(F.col("period_name")), F.col("clock_seconds"))
-    end = start + F.col("penalty_minutes").cast("long") * 60
-    served = complete_cases(penalties.select("game_id", "team_abbr", start.alias("start"), end.alias("end")))
-
-    goal = F.struct("team_abbr", regulation_seconds(F.col("period"), F.col("clock_seconds")).alias("second"))
-    goals = goal_events(sheets).groupBy("game_id").agg(F.collect_list(goal).alias("goals"))
-    games = accepted_sheets(sheets).select("game_id").join(goals, "game_id", "left")
-
-    punished = F.exists(
-        "goals",
-        lambda scored: (scored["team_abbr"] != F.col("team_abbr"))
-        & (scored["second"] > F.col("start"))
-        & (scored["second"] <= F.col("end")),
-    )
+    served = penalties.select("game_id", "team_abbr", "penalty_minutes", start.alias("start"))
+    games = sheets.select("game_id", if_accepted("goals").alias("goals"))
+
+    def punishes(goal: Column) -> Column:
+        elapsed = regulation_seconds(goal["period"], clock_to_seconds(goal["clock"])) - F.col("start")
+        while_running = elapsed.between(1, F.col("penalty_minutes").cast("long") * 60)
+        return (goal["team_abbr"] != F.col("team_abbr")) & while_running
+
+    counts = is_complete(["team_abbr", "penalty_minutes", "start", "goals"])
     return (
         served.join(games, "game_id")
         .groupBy("team_abbr")
-        .agg(F.count("*").alias("penalties"), F.count_if(punished).alias("punished"))
-        .withColumn("punished_rate", F.col("punished") / F.col("penalties"))
+        .agg(
+            F.count_if(counts).alias("penalties"),
+            F.count_if(counts & F.exists("goals", punishes)).alias("punished"),
+        )
+        .where(F.col("penalties") > 0)
+        .withColumn("punished_rate", F.try_divide("punished", "penalties"))
     )

@@ -58,65 +58,77 @@ def failed_tables(tables: DataFrame) -> DataFrame:
 
 def teams_of_game() -> Column:
     """Aggregates a game's table ids to its sorted team codes. Repeats and refetches don't enlarge the set."""
-    return F.sort_array(F.collect_set(team_from_table_id(F.col("table_id"))))
+    codes = F.transform(F.collect_set("table_id"), team_from_table_id)
+    return F.sort_array(F.array_distinct(F.array_compact(codes)))
+
+
+def _opponents() -> Column:
+    return F.array_remove("teams", F.col("team_abbr"))
 
 
 def game_teams(raw: DataFrame) -> DataFrame:
-    """One row per game with its ``teams``. Ids alone name them, so no grid is read."""
-    return derive_ids(raw).groupBy("game_id").agg(teams_of_game().alias("teams"))
+    """One row per game with its ``teams`` and ``table_ids``. Ids alone name the teams, so no grid is read."""
+    games = derive_ids(raw).groupBy("game_id")
+    return games.agg(teams_of_game().alias("teams"), F.sort_array(F.collect_set("table_id")).alias("table_ids"))
 
 
-def opponent_pairs(teams: DataFrame) -> DataFrame:
-    """Each team of :func:`game_teams` with its opponent; a game with a stray third team has several."""
-    return teams.select("game_id", "teams", F.explode("teams").alias("team_abbr")).select(
-        "game_id", "team_abbr", F.explode(F.array_remove("teams", F.col("team_abbr"))).alias("opp_abbr")
-    )
+def opponent_pairs(games: DataFrame) -> DataFrame:
+    """Each of a game's ``teams`` with its opponent; in a game with a stray third team, each has two."""
+    sides = games.withColumn("team_abbr", F.explode("teams"))
+    return sides.withColumn("opp_abbr", F.explode(_opponents())).drop("teams")
+
 
+def attach_teams(tables: DataFrame, games: DataFrame) -> DataFrame:
+    """Add ``opp_abbr`` from :func:`game_teams` to current tables; it is null for shared tables and lone teams.
 
-def attach_teams(tables: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``opp_abbr`` to current tables. Shared tables, and those of a lone team, keep null."""
-    return tables.join(pairs, ["game_id", "team_abbr"], "left")
+    The labels are keyed as the tables already are, so the grids are not shuffled a second time.
+    """
+    labels = (
+        games.select("game_id", "teams", F.explode("table_ids").alias("table_id"))
+        .withColumn("team_abbr", team_from_table_id(F.col("table_id")))
+        .select("game_id", "table_id", F.explode_outer(_opponents()).alias("opp_abbr"))
+    )
+    return tables.join(labels, ["game_id", "table_id"], "left")
 
 
-def keyed_raw_tables(raw: DataFrame) -> DataFrame:
+def keyed_raw_tables(raw: DataFrame, games: DataFrame) -> DataFrame:
     """Every current table, labelled with its game, team and opponent."""
-    labelled = attach_teams(current_tables(raw), opponent_pairs(game_teams(raw)))
+    labelled = attach_teams(current_tables(raw), games)
     return labelled.select("game_date", "game_id", "table_id", "grid", "team_abbr", "opp_abbr")
 
 
 def game_table(raw: DataFrame) -> DataFrame:
-    """Who played whom on which date: normally two mirrored rows per game."""
-    appearances = current_tables(raw).select("game_id", "game_date", "team_abbr").distinct()
-    matchups = attach_teams(appearances, opponent_pairs(game_teams(raw)))
-    return complete_cases(matchups).select(*schemas.TEAM_GAMES.names)
+    """Who played whom on the dates of their current tables: normally two mirrored rows per game."""
+    games = (
+        complete_cases(current_tables(raw).select("game_id", "game_date", "team_abbr"))
+        .groupBy("game_id")
+        .agg(F.collect_set(F.struct("team_abbr", "game_date")).alias("dated"))
+        .withColumn("teams", F.array_distinct("dated.team_abbr"))
+    )
+    own_dates = F.filter("dated", lambda entry: entry["team_abbr"] == F.col("team_abbr"))["game_date"]
+    return opponent_pairs(games).withColumn("game_date", F.explode(own_dates)).select(*schemas.TEAM_GAMES.names)
 
 
-def check_row_count(raw: DataFrame) -> DataFrame:
-    """Per game, the number of tables before and after opponents are added, and of its ``teams``.
+def check_row_count(games: DataFrame) -> DataFrame:
+    """For each of :func:`game_teams`, its number of teams, and of tables before and after opponents are added.
 
-    The second count is worked out from the number of teams, so it costs no more when the join would explode.
+    The last is worked out rather than counted, so it costs no more when the join would explode.
     """
-    team = team_from_table_id(F.col("table_id"))
-    games = (
-        derive_ids(raw)
-        .select("game_id", "table_id")
-        .distinct()
-        .groupBy("game_id")
-        .agg(
-            F.count("*").alias("rows_before"),
-            F.count(team).alias("team_tables"),
-            F.size(teams_of_game()).alias("teams"),
-        )
+    tables = F.size("table_ids").cast("long")
+    team_tables = F.size(F.array_except("table_ids", F.lit(list(SHARED_KINDS)))).cast("long")
+    extra_opponents = F.greatest(F.size("teams") - 2, F.lit(0))
+    return games.select(
+        "game_id",
+        F.size("teams").alias("teams"),
+        tables.alias("rows_before"),
+        (tables + team_tables * extra_opponents).alias("rows_after"),
     )
-    extra_opponents = F.greatest(F.col("teams") - 2, F.lit(0))
-    rows_after = F.col("rows_before") + F.col("team_tables") * extra_opponents
-    return games.select("game_id", "teams", "rows_before", rows_after.alias("rows_after"))
 
 
-def team_join_audit(raw: DataFrame) -> DataFrame:
+def team_join_audit(games: DataFrame) -> DataFrame:
     """One row that says whether adding opponents keeps the number of tables, and how many games are odd."""
     before, after = F.zeroifnull(F.sum("rows_before")), F.zeroifnull(F.sum("rows_after"))
-    return check_row_count(raw).agg(
+    return check_row_count(games).agg(
         before.alias("rows_before"),
         after.alias("rows_after"),
         (before == after).alias("passed"),

@@ -3,37 +3,41 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkbook.operators.skew import join_summary
-from rinkbook.operators.tables import complete_cases, union_all
+from rinkbook.operators.skew import split_by_key_size
+from rinkbook.operators.tables import complete_cases
 
 ENTRY = ["team_abbr", "game_id", "game_date"]
 TEAM_DAY = ["team_abbr", "game_date"]
 
 
-def schedule_gaps(scoring: DataFrame) -> DataFrame:
-    """Each team's distinct games with ``team_days_off`` since the one before; null for its first game.
+def _gaps_by_game(entries: DataFrame) -> DataFrame:
+    """One window per team, which also spots repeats, so that a single shuffle does everything."""
+    schedule = Window.partitionBy("team_abbr").orderBy("game_date", "game_id")
+    gap = F.datediff("game_date", F.lag("game_date").over(schedule))
+    repeat = (gap == 0) & (F.lag("game_id").over(schedule) == F.col("game_id"))
+    gaps = entries.withColumns({"team_days_off": gap, "repeat": repeat.eqNullSafe(True)})
+    return gaps.where(~F.col("repeat")).drop("repeat")
 
-    Games of one day are ordered by id, so only the first of them follows any rest. That lets the window
-    run over a team's game days, which the calendar bounds, however many rows the team has. A day's first
-    and last game come from the same aggregate; the rare ones between them are looked up afterwards.
-    """
-    entries = complete_cases(scoring.select(*ENTRY))
-    days = entries.groupBy(*TEAM_DAY).agg(F.min("game_id").alias("first"), F.max("game_id").alias("last"))
-    first, last, game_id = F.col("first"), F.col("last"), F.col("game_id")
 
+def _gaps_by_day(entries: DataFrame) -> DataFrame:
+    """Only a day's first game follows any rest, so the window can run over days, which the calendar bounds."""
     previous_day = F.lag("game_date").over(Window.partitionBy("team_abbr").orderBy("game_date"))
-    outer = (
-        days.withColumn("gap", F.datediff("game_date", previous_day))
-        .withColumn("game_id", F.explode(F.when(first == last, F.array(first)).otherwise(F.array(first, last))))
-        .select(*ENTRY, F.when(game_id == first, F.col("gap")).otherwise(0).alias("team_days_off"))
+    openers = (
+        entries.groupBy(*TEAM_DAY)
+        .agg(F.min("game_id").alias("game_id"))
+        .withColumns({"gap": F.datediff("game_date", previous_day), "opens_day": F.lit(True)})
     )
-    between = (
-        join_summary(entries, days.where(first != last), TEAM_DAY)
-        .where((game_id > first) & (game_id < last))
-        .select(*ENTRY, F.lit(0).alias("team_days_off"))
-        .distinct()
-    )
-    return union_all(outer, between)
+    days_off = F.when(F.col("opens_day"), F.col("gap")).otherwise(0)
+    return entries.distinct().join(openers, ENTRY, "left").select(*ENTRY, days_off.alias("team_days_off"))
+
+
+def schedule_gaps(scoring: DataFrame) -> DataFrame:
+    """Each team's distinct games, in order of date and id, with ``team_days_off`` since the one before.
+
+    It is null for a team's first game, and 0 for a second game on one day.
+    """
+    entries = complete_cases(scoring.select(*ENTRY))
+    return split_by_key_size(entries, "team_abbr", ordinary=_gaps_by_game, hot=_gaps_by_day)
 
 
 def rest_days(scoring: DataFrame) -> DataFrame:

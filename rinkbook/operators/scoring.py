@@ -1,172 +1,156 @@
 """From scoring grids to goals, and from goals to each team's score by period.
 
-A scoring grid is a list of period banners, each followed by that period's goals. Everything here is keyed
-by game and no group is larger than one grid, so the steps share a single partitioning.
+A scoring grid is a list of period banners, each followed by that period's goals. One aggregate brings a
+game's current grid and its teams into a single row, its score sheet. All the rest is worked out within that
+row, without another shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook import schemas
-from rinkbook.functions.hockey import BANNERS, PERIODS, SHOOTOUT, home_away, period_lookup
-from rinkbook.functions.parsing import clock_to_seconds
+from rinkbook.functions.hockey import (
+    BANNERS,
+    PERIODS,
+    SHOOTOUT,
+    period_lookup,
+    side_in_game,
+    wins_shootout,
+    yes_or_no,
+)
 from rinkbook.operators.raw import derive_ids, grid_failed, table_version, teams_of_game
-from rinkbook.operators.tables import cell, forward_fill, grid_rows, union_all
 
 # Positions in a row of a scoring grid. A banner repeats its text in all of them.
 CLOCK, NAME, DETAIL = 0, 1, 3
 MISSED_SHOT = "unsuccessful"
 
-TEAM_GAME = ["game_id", "game_date", "team_abbr"]
-PERIOD_COLUMNS = [period.lower() for period in PERIODS]
 
+def _banner_rows(banners: Mapping[str, str]) -> Column:
+    """The positions of the banners in ``grid``."""
+    return F.array_compact(F.transform("grid", lambda cells, row: F.when(F.get(cells, NAME).isin(*banners), row)))
 
-def _first_true(flags: Column) -> Column:
-    return F.nullif(F.array_position(flags, True).cast("int") - 1, F.lit(-1))
+
+def _entries(banner_rows: Column, banners: Mapping[str, str]) -> Column:
+    """The rows of ``grid`` between each banner and the next, with their period. Headings above are left out."""
+
+    def below(banner_row: Column, next_banner_row: Column) -> Column:
+        period = period_lookup(F.col("grid")[banner_row][NAME], banners)
+        length = F.coalesce(next_banner_row, F.size("grid")) - banner_row - 1
+        return F.transform(
+            F.slice("grid", banner_row + 2, length),
+            lambda cells, offset: F.struct(
+                (banner_row + 1 + offset).alias("row_idx"),
+                period.alias("period"),
+                F.get(cells, NAME).alias("team_abbr"),
+                F.get(cells, DETAIL).alias("detail"),
+                F.get(cells, CLOCK).alias("clock"),
+            ),
+        )
+
+    return F.flatten(F.zip_with(banner_rows, F.slice(banner_rows, 2, F.size("grid")), below))
+
+
+def _is_goal(entry: Column) -> Column:
+    return ~((entry["period"] == SHOOTOUT) & entry["detail"].contains(MISSED_SHOT)).eqNullSafe(True)
+
+
+def _is_stranger(entry: Column) -> Column:
+    return ~F.array_contains("teams", entry["team_abbr"]).eqNullSafe(True)
 
 
 def score_sheets(raw: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
-    """One row per game: its teams, its current scoring grid, and the ``reason`` if it can't be scored.
+    """One row per game with its ``teams``, its ``goals``, and the ``reason`` if it can't be scored.
 
-    A grid is refused if a row below its first banner names neither a banner nor one of the game's teams,
-    since the goals after an unknown banner would land in the wrong period; ``fault_row`` is that row.
+    A game is refused if a row below a banner names neither a banner nor one of its teams, since the goals
+    after an unknown banner would land in the wrong period; ``stranger`` is the first such row.
     This is a single aggregate, so it also runs on a stream.
     """
-    version = F.when(F.col("table_id") == "scoring", table_version())
+    is_scoring = F.col("table_id") == "scoring"
+    version = F.when(is_scoring, table_version())
     games = (
         derive_ids(raw)
-        .select("game_id", "table_id", "fetch_id", "game_date", F.when(version.isNotNull(), F.col("grid")).alias("grid"))
+        .withColumn("grid", F.when(is_scoring, F.col("grid")))
         .groupBy("game_id")
         .agg(
             F.max_by("game_date", version).alias("game_date"),
-            teams_of_game().alias("teams"),
             F.max_by("grid", version).alias("grid"),
+            teams_of_game().alias("teams"),
         )
     )
-
-    def is_banner(cells: Column) -> Column:
-        return F.get(cells, NAME).isin(*banners)
-
-    def is_fault(cells: Column, row_idx: Column) -> Column:
-        known = is_banner(cells) | F.array_contains("teams", F.get(cells, NAME))
-        return (row_idx > F.col("first_banner")) & ~known.eqNullSafe(True)
-
-    fault_row = F.when(F.col("first_banner").isNotNull(), _first_true(F.transform("grid", is_fault)))
     reason = (
         F.when(F.col("game_date").isNull(), "no_table")
         .when(grid_failed(), "empty_grid")
         .when(F.size("teams") == 0, "no_teams")
-        .when(F.col("fault_row").isNotNull(), "unknown_name")
+        .when(F.col("stranger").isNotNull(), "unknown_name")
     )
     return (
-        games.withColumn("first_banner", _first_true(F.transform("grid", is_banner)))
-        .withColumn("fault_row", fault_row)
-        .withColumn("reason", reason)
-        .drop("first_banner")
-    )
-
-
-def scoring_rejects(sheets: DataFrame) -> DataFrame:
-    """The games that can't be scored, with the reason and, for an unknown name, its row and text."""
-    row_idx = F.when(F.col("reason") == "unknown_name", F.col("fault_row"))
-    return sheets.where(F.col("reason").isNotNull()).select(
-        "game_id", "reason", row_idx.alias("row_idx"), F.get(F.get("grid", row_idx), NAME).alias("found_text")
+        games.withColumn("banner_rows", _banner_rows(banners))
+        .withColumn("entries", _entries(F.col("banner_rows"), banners))
+        .withColumn("stranger", F.get(F.filter("entries", _is_stranger), 0))
+        .withColumns({"goals": F.filter("entries", _is_goal), "reason": reason})
+        .select("game_id", "game_date", "teams", "goals", "reason", "stranger")
     )
 
 
-def accepted_sheets(sheets: DataFrame) -> DataFrame:
-    """The score sheets of the games that can be scored."""
-    return sheets.where(F.col("reason").isNull())
-
-
-def period_rows(sheets: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
-    """The rows of the scoring grids, with the period that each ``opens`` and the ``period`` that it lies in."""
-    opens = period_lookup(cell(NAME), banners)
-    rows = grid_rows(sheets.select("game_id", "game_date", "grid")).withColumns({"opens": opens, "period": opens})
-    return forward_fill(rows, "period", ["game_id"], "row_idx")
-
-
-def goal_events(sheets: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
-    """One row per goal of the accepted games, in the period of the banner above it.
+def if_accepted(column: str) -> Column:
+    """A column of the score sheets, null for rejected games.
 
-    Rows above the first banner are headings, and missed shootout attempts are no goals.
+    Exploding this drops those games more cheaply than a filter, into which Spark would copy all the work
+    behind ``reason``.
     """
-    missed = (F.col("period") == SHOOTOUT) & cell(DETAIL).contains(MISSED_SHOT)
-    is_goal = F.col("period").isNotNull() & F.col("opens").isNull() & ~missed.eqNullSafe(True)
-    goals = period_rows(accepted_sheets(sheets), banners).where(is_goal)
-    return goals.select(
-        "game_id",
-        "game_date",
-        "row_idx",
-        "period",
-        cell(NAME).alias("team_abbr"),
-        cell(DETAIL).alias("detail"),
-        clock_to_seconds(cell(CLOCK)).alias("clock_seconds"),
-    )
-
-
-def period_goal_counts(goals: DataFrame) -> DataFrame:
-    """The number of ``goals`` per game, team and period in which the team scored."""
-    return goals.groupBy(*TEAM_GAME, "period").agg(F.count("*").alias("goals"))
-
+    return F.when(F.col("reason").isNull(), F.col(column))
 
-def period_grid(sheets: DataFrame) -> DataFrame:
-    """Five rows for each team of an accepted game, one per period."""
-    teams = accepted_sheets(sheets).select("game_id", "game_date", F.explode("teams").alias("team_abbr"))
-    return teams.withColumn("period", F.explode(F.lit(list(PERIODS))))
 
-
-def densify_periods(counts: DataFrame, periods: DataFrame) -> DataFrame:
-    """Goal counts with a 0 for each row of a :func:`period_grid` that has none."""
-    stacked = union_all(counts, periods.withColumn("goals", F.lit(0).cast("long")))
-    return stacked.groupBy(*TEAM_GAME, "period").agg(F.sum("goals").alias("goals"))
-
-
-def resolve_shootout(counts: DataFrame) -> DataFrame:
-    """Count a shootout as one goal for the team that won it, and as none otherwise."""
-    goals, in_shootout = F.col("goals"), F.col("period") == SHOOTOUT
-    by_all_teams = F.sum(F.when(in_shootout, goals)).over(Window.partitionBy("game_id"))
-    won = goals > by_all_teams - goals
-    return counts.withColumn("goals", F.when(in_shootout, won.cast("long")).otherwise(goals))
+def scoring_rejects(sheets: DataFrame) -> DataFrame:
+    """The games that can't be scored, with the reason and, for an unknown name, its row and text."""
+    stranger = F.when(F.col("reason") == "unknown_name", F.col("stranger"))
+    return sheets.where(F.col("reason").isNotNull()).select(
+        "game_id", "reason", stranger["row_idx"].alias("row_idx"), stranger["team_abbr"].alias("found_text")
+    )
 
 
-def period_pivot(counts: DataFrame) -> DataFrame:
-    """One row per game and team, with a column for each period and their sum, ``total_goals``."""
-    periods = [
-        F.sum(F.when(F.col("period") == period, F.col("goals")).otherwise(0)).cast("int").alias(name)
-        for period, name in zip(PERIODS, PERIOD_COLUMNS)
-    ]
-    return counts.groupBy(*TEAM_GAME).agg(*periods, F.sum("goals").cast("int").alias("total_goals"))
+def goal_events(sheets: DataFrame) -> DataFrame:
+    """One row per goal of the accepted games. Missed shootout attempts are no goals."""
+    return sheets.select("game_id", "game_date", F.inline(if_accepted("goals"))).drop("clock")
 
 
-def allowed(scores: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``NAME_alwd`` for each column: what the game's other teams scored. Expects one row per team."""
-    game = Window.partitionBy("game_id")
-    return scores.withColumns(
-        {f"{name}_alwd": (F.sum(name).over(game) - F.col(name)).cast("int") for name in columns}
-    )
+def _count_goals(period: str, team: Column | None = None) -> Column:
+    """The number of a sheet's goals in a period, by one team or by all."""
 
+    def counts(goal: Column) -> Column:
+        in_period = goal["period"] == period
+        return in_period if team is None else in_period & (goal["team_abbr"] == team)
 
-def shootout_flag(scores: DataFrame) -> DataFrame:
-    """Add ``shootout_flag``: ``Y`` on all rows of a game that a shootout decided, else ``N``."""
-    decided = F.sum("shtout").over(Window.partitionBy("game_id")) > 0
-    return scores.withColumn("shootout_flag", F.when(decided, "Y").otherwise("N"))
+    return F.size(F.filter("goals", counts))
 
 
-def period_scores(sheets: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
-    """The goals that count for each team in each of the five periods of the accepted games."""
-    counts = period_goal_counts(goal_events(sheets, banners))
-    return resolve_shootout(densify_periods(counts, period_grid(sheets)))
+def scoring_table(sheets: DataFrame) -> DataFrame:
+    """Each team's goals for and against by period, with a shootout as one goal for its winner."""
 
+    def won_shootout(team: Column) -> Column:
+        return wins_shootout(_count_goals(SHOOTOUT, team), _count_goals(SHOOTOUT))
 
-def scoring_table(sheets: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFrame:
-    """Each team's goals for and against by period. A game's id ends in the code of its home team."""
+    team = F.col("team_abbr")
+    in_play = [period for period in PERIODS if period != SHOOTOUT]
+    by_all = {f"{period.lower()}_all": _count_goals(period) for period in in_play}
+    by_all["shtout_all"] = F.exists("teams", won_shootout).cast("int")
+    scored = {period.lower(): _count_goals(period, team) for period in in_play}
+    scored["shtout"] = won_shootout(team).cast("int")
+    conceded = {f"{name}_alwd": F.col(f"{name}_all") - F.col(name) for name in scored}
     return (
-        period_pivot(period_scores(sheets, banners))
-        .transform(allowed, [*PERIOD_COLUMNS, "total_goals"])
-        .transform(shootout_flag)
-        .withColumn("home_away", home_away(F.col("game_id").contains(F.col("team_abbr"))))
+        sheets.withColumns(by_all)
+        .withColumn("team_abbr", F.explode(if_accepted("teams")))
+        .withColumns(scored)
+        .withColumns(
+            {
+                **conceded,
+                "total_goals": sum(map(F.col, scored)),
+                "total_goals_alwd": sum(conceded.values()),
+                "home_away": side_in_game(F.col("game_id"), team),
+                "shootout_flag": yes_or_no(F.col("shtout_all") > 0),
+            }
+        )
         .select(*schemas.TEAM_SCORING.names)
     )

@@ -1,10 +1,17 @@
 """Keeping work evenly spread when one key, or one file, holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is treated as hot. No real team or player comes near it.
+HOT_KEY_ROWS = 10_000
+# Up to this many hot keys are singled out by name.
+NAMED_HOT_KEYS = 100
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table of one row per key, so that a hot key can be split. Null keys match.
@@ -29,6 +36,22 @@ def not_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_summary(rows, unwanted.distinct(), unwanted.columns, "left_anti")
 
 
+def split_by_key_size(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
+    """Work out the same result per key in two ways: cheaply for small keys, and skew-proof for hot ones.
+
+    A count per key, combined before its shuffle, tells them apart. If very many keys are hot, all rows take
+    the skew-proof way. The key must not be null.
+    """
+    large = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot_keys = [row[key] for row in large.take(NAMED_HOT_KEYS + 1)]
+    if not hot_keys:
+        return ordinary(rows)
+    if len(hot_keys) > NAMED_HOT_KEYS:
+        return hot(rows)
+    is_hot = F.col(key).isin(hot_keys)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if they come from fewer files than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook.jobs import boxscores
-from rinkbook.operators import penalties, players, raw, scoring
+from rinkbook.operators import penalties, periods, players, raw, scoring
 from rinkbook.operators.tables import union_all
 from rinkbook.sources.catalog import read_path, read_table, table_path
-from rinkbook.staging import scratch_folder
+from rinkbook.staging import materialize, scratch_folder
 
 
 def _archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,13 +21,14 @@ def _current(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def keyed_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every table, labelled with its game, team and opponent."""
     archive = _archive(spark, folder)
-    boxscores.audit_teams(archive)
-    return raw.keyed_raw_tables(archive)
+    games = materialize(raw.game_teams(archive))
+    boxscores.audit_teams(games)
+    return raw.keyed_raw_tables(archive, games)
 
 
 def team_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether adding opponents to the tables keeps their number. Jobs can stop on this with ``strict``."""
-    return raw.team_join_audit(_archive(spark, folder))
+    return raw.team_join_audit(raw.game_teams(_archive(spark, folder)))
 
 
 def game_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def game_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def goal_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per counted goal, with its period and team."""
-    return scoring.goal_events(scoring.score_sheets(_archive(spark, folder))).drop("clock_seconds")
+    return scoring.goal_events(scoring.score_sheets(_archive(spark, folder)))
 
 
 def scoring_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +51,13 @@ def scoring_table(spark: SparkSession, folder: str) -> DataFrame:
     return boxscores.structure_scoring(_archive(spark, folder), scratch_folder(spark))
 
 
+def team_period_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """In which periods each team scores and concedes, per season."""
+    sheets = materialize(scoring.score_sheets(_archive(spark, folder)))
+    scores = periods.period_scores(scoring.goal_events(sheets), periods.period_grid(sheets))
+    return periods.team_period_profile(scores)
+
+
 def goalie_table(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per spell in goal."""
     return boxscores.structure_goalies(_archive(spark, folder), scratch_folder(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook.functions import hockey, locators, parsing
-from rinkbook.operators import players, raw, scoring, tables
+from rinkbook.operators import penalties, periods, players, raw, scoring, tables
 from rinkbook.sources.catalog import read_table
 
 
@@ -12,6 +12,10 @@ def _archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_tables")
 
 
+def _current(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return raw.current_tables(raw.route_tables(_archive(spark, folder), kind))
+
+
 def _sheets(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_sheets(_archive(spark, folder))
 
@@ -38,25 +42,25 @@ def team_from_table_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_teams(spark: SparkSession, folder: str) -> DataFrame:
-    """The sorted team codes of each game."""
+    """The sorted team codes and table ids of each game."""
     return raw.game_teams(_archive(spark, folder))
 
 
 def opponent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each team of a game with its opponent."""
-    return raw.opponent_pairs(game_teams(spark, folder))
+    return raw.opponent_pairs(game_teams(spark, folder).drop("table_ids"))
 
 
 def home_away(spark: SparkSession, folder: str) -> DataFrame:
     """Each team of a game with the side that the game's id gives it."""
     teams = game_teams(spark, folder).select("game_id", F.explode("teams").alias("team_abbr"))
-    return teams.withColumn("home_away", hockey.home_away(F.contains("game_id", "team_abbr")))
+    return teams.withColumn("home_away", hockey.side_in_game(F.col("game_id"), F.col("team_abbr")))
 
 
 def attach_teams(spark: SparkSession, folder: str) -> DataFrame:
     """The ids of the current tables with team and opponent, without their grids."""
     ids = raw.current_tables(_archive(spark, folder)).select("game_id", "team_abbr", "table_id")
-    return raw.attach_teams(ids, opponent_pairs(spark, folder))
+    return raw.attach_teams(ids, game_teams(spark, folder))
 
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,56 +69,57 @@ def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the current scoring grids, with the period of the nearest banner above it."""
-    rows = scoring.period_rows(_sheets(spark, folder))
-    return rows.select("game_id", "row_idx", tables.cell(scoring.NAME).alias("name"), "period")
+    """Every row of the current penalty grids, with the nearest banner carried down to it."""
+    rows = penalties.penalty_grid_rows(_current(spark, folder, "penalty"))
+    return rows.select("game_id", "row_idx", "cells", "period_name")
 
 
 def period_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct text that scoring grids have where a team or banner belongs, and the period it opens."""
-    names = forward_fill(spark, folder).groupBy("name").agg(F.count("*").alias("row_count"))
+    rows = tables.grid_rows(_current(spark, folder, "scoring"))
+    names = rows.groupBy(tables.cell(scoring.NAME).alias("name")).agg(F.count("*").alias("row_count"))
     return names.withColumn("period", hockey.period_lookup(F.col("name")))
 
 
 def period_goal_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Goals per game, team and period in which the team scored."""
-    return scoring.period_goal_counts(scoring.goal_events(_sheets(spark, folder)))
+    return periods.period_goal_counts(scoring.goal_events(_sheets(spark, folder)))
 
 
 def period_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The five periods of each team in each accepted game."""
-    return scoring.period_grid(_sheets(spark, folder))
+    return periods.period_grid(_sheets(spark, folder))
 
 
 def densify_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Goals per game, team and period, goalless periods included."""
-    return scoring.densify_periods(period_goal_counts(spark, folder), period_grid(spark, folder))
+    return periods.densify_periods(period_goal_counts(spark, folder), period_grid(spark, folder))
 
 
 def resolve_shootout(spark: SparkSession, folder: str) -> DataFrame:
     """Goals per game, team and period, with a shootout counted as one goal for its winner."""
-    return scoring.resolve_shootout(densify_periods(spark, folder))
+    return periods.resolve_shootout(densify_periods(spark, folder))
 
 
 def period_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's goals in a game, with a column per period and their total."""
-    return scoring.period_pivot(resolve_shootout(spark, folder))
+    return periods.period_pivot(resolve_shootout(spark, folder))
 
 
 def allowed(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's final score in a game, beside that of the other side."""
     finals = period_pivot(spark, folder).select("game_id", "team_abbr", "total_goals")
-    return scoring.allowed(finals, ["total_goals"])
+    return periods.allowed(finals, ["total_goals"])
 
 
 def shootout_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each team won a shootout in a game, and whether anybody did."""
-    return scoring.shootout_flag(period_pivot(spark, folder).select("game_id", "team_abbr", "shtout"))
+    return periods.shootout_flag(period_pivot(spark, folder).select("game_id", "team_abbr", "shtout"))
 
 
 def promote_header(spark: SparkSession, folder: str) -> DataFrame:
     """The goalie grids' rows with named columns, still as the text that the site showed."""
-    grids = raw.current_tables(raw.route_tables(_archive(spark, folder), "goalies"))
+    grids = _current(spark, folder, "goalies")
     headers = {name: header for name, (header, _) in players.GOALIE_COLUMNS.items()}
     return tables.promote_header(grids.select("game_id", "table_id", "grid"), players.HEADER_ROW, headers)
 

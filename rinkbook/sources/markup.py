@@ -5,8 +5,10 @@ patterns instead of building a tree, and never look inside comments, scripts or
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,6 +21,14 @@ from rinkbook.schemas import GRID, TEXT, struct
 
 Grid = list[list[str | None]]
 
+
+class Row(NamedTuple):
+    """The texts of a row's cells, and the width and height of those that span, by their place in the row."""
+
+    texts: list[str]
+    spans: dict[int, tuple[int, int]]
+
+
 ASCII_SPACE = " \t\n\r\f\v"
 # The widest and tallest spans that the HTML standard honours.
 SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
@@ -37,15 +47,20 @@ _UNSEEN = "|".join(
 _TABLE_TAG = r"(?:t[dhr]|table|thead|tbody|tfoot|caption)(?=[\s/>])"
 _OTHER_MARKUP = rf"{_UNSEEN}|/?[a-z]{_ATTRIBUTES}{_TAG_END}"
 _CONTENT = rf"[^<]*+(?:<(?!/?{_TABLE_TAG})(?:{_OTHER_MARKUP}|)[^<]*+)*+"
+# A cell without spans, entities or inner markup. Most are like that, and runs of them are read in one go.
+_PLAIN_CELL = r"""<t[dh](?:>|(?: (?!\w*span)[\w-]++="[^"<>]*+")++>)[^<&]*+(?:</t[dh]>|(?=<t[dhr]>))"""
 
-_ELEMENT = re.compile(rf"<(?:{_UNSEEN}|([a-z][^\s/>]*+)(?!>)({_ATTRIBUTES})(>)?)", _FLAGS)
+_ELEMENT = re.compile(rf"<(?!/|t[dhr]>)(?:{_UNSEEN}|([a-z][^\s/>]*+)({_ATTRIBUTES})(>)?)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
 _MARKUP = re.compile(rf"<(?:{_OTHER_MARKUP})", _FLAGS)
+_PLAIN_TEXT = re.compile(r"<[^/][^>]*>([^<]*)")
 _SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})", _FLAGS)
-# One table tag and the text up to the next, which is None if the page ends inside the tag. The end tag of
-# a cell is taken along.
+# A table tag, its attributes, the text after it (None if the page ends inside the tag) and the plain cells
+# that come next. End tags that change nothing are passed over.
 _TABLE_PART = re.compile(
-    rf"<(/?{_TABLE_TAG})({_ATTRIBUTES})(?:>({_CONTENT})(?:</t[dh]>{_CONTENT})?|\Z)", _FLAGS
+    rf"<(/?{_TABLE_TAG})({_ATTRIBUTES})(?:\Z|>({_CONTENT})(?:</t[dh]>)?"
+    rf"((?:{_PLAIN_CELL})*+)(?:</tr>\s*+(?=<tr[\s>]))?{_CONTENT})",
+    _FLAGS,
 )
 
 
@@ -80,47 +95,48 @@ def _span(attributes: str, name: str) -> int:
     return min(int(number[1]), SPAN_LIMITS[name]) if number else 1
 
 
-def _table_rows(html: str, offset: int) -> list[list[tuple[str, str]]]:
-    """Text and attributes of the cells in each row of the table at ``offset``, without inner tables."""
+def _table_rows(html: str, offset: int) -> list[Row]:
+    """The rows of the table that starts at ``offset``, leaving out tables within it."""
     rows, row, depth = [], None, 0
     for part in _TABLE_PART.finditer(html, offset):
-        tag, attributes, text = part.groups()
-        if text is None:
-            break
+        tag, attributes, text, plain_cells = part.groups()
         tag = tag.lower()
-        if depth == 1 and tag in ("td", "th"):
-            if row is None:
-                rows.append(row := [])
-            if "<" in text or "&" in text:
-                text = "".join(map(unescape, _MARKUP.split(text)))
-            row.append((text.strip(ASCII_SPACE), attributes))
-        elif tag in ("table", "/table"):
-            depth += 1 if tag == "table" else -1
-            if depth == 0:
-                break
-        elif depth == 1 and tag == "tr":
-            rows.append(row := [])
-        elif depth == 1 and tag not in ("/td", "/th"):
+        depth += (tag == "table") - (tag == "/table")
+        if depth == 0 or text is None:
+            break
+        if depth > 1:
+            continue
+        is_cell = tag in ("td", "th")
+        if not is_cell and tag not in ("/td", "/th", "/table"):
             row = None
+        if row is None and (is_cell or plain_cells or tag == "tr"):
+            rows.append(row := Row([], {}))
+        if is_cell:
+            if "span" in attributes.lower():
+                row.spans[len(row.texts)] = _span(attributes, "colspan"), _span(attributes, "rowspan")
+            text = "".join(map(unescape, _MARKUP.split(text))) if "<" in text else unescape(text)
+            row.texts.append(text.strip(ASCII_SPACE))
+        if plain_cells:
+            row.texts.extend([text.strip(ASCII_SPACE) for text in _PLAIN_TEXT.findall(plain_cells)])
     return rows
 
 
-def _lay_out(rows: list[list[tuple[str, str]]]) -> Grid:
+def _lay_out(rows: list[Row]) -> Grid:
     """A rectangle of texts in which a spanning cell fills every position that it covers."""
-    placed: list[dict[int, str]] = [{} for _ in rows]
-    for number, (cells, taken) in enumerate(zip(rows, placed)):
-        column = 0
-        for text, attributes in cells:
-            while column in taken:
-                column += 1
-            taken[column] = text
-            if attributes:
-                columns = range(column, column + _span(attributes, "colspan"))
-                for covered in placed[number : number + _span(attributes, "rowspan")]:
-                    covered.update(dict.fromkeys(columns, text))
-            column += 1
-    columns = range(max((max(taken) + 1 for taken in placed if taken), default=0))
-    return [list(map(taken.get, columns)) for taken in placed]
+    grid, covered = [], defaultdict(dict)
+    for number, (texts, spans) in enumerate(rows):
+        if spans or number in covered:
+            taken, column = covered[number], 0
+            for place, text in enumerate(texts):
+                while column in taken:
+                    column += 1
+                across, down = spans.get(place, (1, 1))
+                for below in range(number, min(number + down, len(rows))):
+                    covered[below].update(dict.fromkeys(range(column, column + across), text))
+            texts = list(map(taken.get, range(max(taken) + 1)))
+        grid.append(texts)
+    width = max(map(len, grid), default=0)
+    return [texts + [None] * (width - len(texts)) for texts in grid]
 
 
 def read_links(html: str) -> list[str]:

@@ -26,8 +26,8 @@ def maintain_scoring(spark: SparkSession, raw_path: str, output: str, pace: Pace
     table = PartitionedTable(spark, output, schemas.TEAM_SCORING, by_month("game_date"))
 
     def rescore(changed_sheets: DataFrame) -> None:
-        with staged(changed_sheets) as sheets, staged(scoring_table(sheets)) as scoring:
-            table.upsert(scoring, sheets.select("game_id"))
+        with staged(changed_sheets) as sheets:
+            table.upsert(scoring_table(sheets), sheets.select("game_id"))
 
     return feed(table, score_sheets(landed_rows(spark, raw_path, schemas.RAW_TABLES, pace)), rescore, pace)
 

@@ -1,11 +1,12 @@
 """A key with a large share of the rows is spread over tasks, and results stay exact."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkbook.operators import sequences
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators import rest, sequences, skew
 from rinkbook.plans.registry import all_queries
 from rinkbook.sources.partitioned import PartitionedTable, by_day
 from tests.support import assert_same_rows, by_sql, settings
@@ -30,7 +31,7 @@ def skewed_rows(spark, size: int) -> DataFrame:
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, how):
     with settings(spark, AS_IF_LARGE):
         rows = skewed_rows(spark, 300_000)
-        joined = join_summary(rows, rows.groupBy("key").count(), ["key"], how)
+        joined = skew.join_summary(rows, rows.groupBy("key").count(), ["key"], how)
         tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
     assert len(tasks) == 300_000
     assert tasks.value_counts(normalize=True).max() < 0.1
@@ -70,3 +71,13 @@ def test_ordered_queries_are_exact_across_block_borders(spark, awkward_tables, m
     monkeypatch.setattr(sequences, "BLOCK_ROWS", 3)
     with settings(spark, AS_IF_LARGE):
         assert_same_rows(all_queries()[name](spark, awkward_tables), by_sql(name, awkward_tables).fetchall())
+
+
+@pytest.mark.parametrize("named_keys", [0, 100], ids=["all teams", "the hot team"])
+@pytest.mark.parametrize("name", ["rest_days", "scores_odds_table"])
+def test_rest_is_the_same_when_worked_out_by_day(spark, awkward_tables, monkeypatch, name, named_keys):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 150)
+    monkeypatch.setattr(skew, "NAMED_HOT_KEYS", named_keys)
+    monkeypatch.setattr(rest, "_gaps_by_day", Mock(wraps=rest._gaps_by_day))
+    assert_same_rows(all_queries()[name](spark, awkward_tables), by_sql(name, awkward_tables).fetchall())
+    rest._gaps_by_day.assert_called_once()

@@ -58,7 +58,7 @@ def test_links():
     assert read_links(html) == ["/a?x=1&y=2", "/b/c.html", "/d"]
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<td ", "<", "<!--", '<a b="', "<script>", "<td>", "<a=", "</td"])
+@pytest.mark.parametrize("piece", ["<a ", "<td ", "<", "<!--", '<a b="', "<script>", "<td>", "<a=", "</td", '<td a="b"'])
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     read_tables("<table id=scoring><tr><td>" + piece * 200_000)
@@ -68,6 +68,7 @@ def test_hostile_pages_take_linear_time(piece):
 PIECES = [
     *("<tr>", "</tr>", "<TR class='a'>", "<td>", "</td>", "<th>", "</TH>", "</td >", "<thead>", "</tbody>"),
     *('<td colspan="2">', "<td ROWSPAN=2>", "<th rowspan=3 colspan='2'>", "<caption>", "</caption>"),
+    *("<td>plain</td>", '<td class="left" data-stat="x"> plain', '<th title="a > b">', "</tr>\n<tr>"),
     *("text", " ", "\n", "é", "&amp;", "&#248;", "1 < 2 ", "<b>", "</b>", "<br>", "<a title='a > b' href=/x>"),
     *("<!-- <td id=penalty> -->", "<script>'</table>'</script>", "<span id=penalty>", "</table><table id=A_adv>"),
 ]
