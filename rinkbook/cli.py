@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from rinkbook.functions.dates import WORKBOOK_TITLE
-from rinkbook.jobs import analysis, boxscores, end_to_end, lines, scrape
+from rinkbook.jobs import analysis, boxscores, end_to_end, lines, merge, scrape
 from rinkbook.operators.goalies import REPORT_YEAR
 from rinkbook.plans.registry import all_queries
 from rinkbook.session import build_session
+from rinkbook.sources.partitioned import superseded_releases
 from rinkbook.streaming import games as game_streams
 from rinkbook.streaming import lines as line_streams
 from rinkbook.streaming import pages as page_streams
@@ -28,7 +29,8 @@ OPTIONS = {
     "lines_path": "betting lines",
     "tables_folder": "folder of NAME.parquet tables",
     "archive": "folder of the raw archive",
-    "output": "folder to write to",
+    "store": "folder of the tables that hold all history",
+    "output": "folder of the output",
     "first_day": "first game day, as yyyy-mm-dd",
     "last_day": "last game day, as yyyy-mm-dd",
 }
@@ -47,6 +49,12 @@ def run_query(spark: SparkSession, name: str, tables_folder: str, output: str |
         result.show(truncate=False)
 
 
+def list_superseded(spark: SparkSession, output: str) -> None:
+    """List the releases in an output folder that nothing reads any more."""
+    for folder in superseded_releases(spark, output):
+        print(folder)
+
+
 def _until_stopped(start: Callable) -> Callable:
     def follow(spark: SparkSession, files_per_batch: int, every: str | None, **paths: str) -> None:
         start(spark, **paths, pace=Pace(files_per_batch, every)).query.awaitTermination()
@@ -86,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     reports.add_argument("--goalie-year", type=int, default=REPORT_YEAR)
     tune = command("tune", analysis.tune_win_model, "tables_folder", "lines_path", "output")
     tune.add_argument("--holdout-year", type=int, default=analysis.HOLDOUT_YEAR)
+    command("update", merge.update_store, "tables_folder", "lines_path", "store")
     command("build", end_to_end.build_from_sources, "pages_path", "workbooks_path", "aliases_path", "output")
 
     stream("stream-pages", page_streams.ingest_new_pages, "pages_path")
@@ -96,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream("stream-workbooks", line_streams.compile_landed_workbooks, "workbooks_path", "aliases_path")
     stream("stream-bets", line_streams.settle_as_they_arrive, "scoring_path", "lines_path")
 
+    command("superseded", list_superseded, "output")
     query = command("query", run_query, "tables_folder")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("--output", help="new folder for the whole result")

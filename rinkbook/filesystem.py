@@ -1,5 +1,6 @@
 """Small operations on whichever file system Spark reads from: local, HDFS or an object store."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,13 +31,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str, starting_with: str) -> list[str]:
-    """The sorted names in a folder that start with the given text; none if the folder is missing."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if name.startswith(starting_with))
+def list_names(spark: SparkSession, folder: str, starting_with: str) -> Iterator[str]:
+    """The names in a folder that start with the given text, greatest first; none if there is no such folder.
+
+    Hadoop picks and sorts them, and each is fetched from the JVM only when it is asked for.
+    """
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    system, pattern = _resolve(spark, f"{literal_folder}/{starting_with}*")
+    matches = system.globStatus(pattern) or []
+    return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -58,6 +58,11 @@ def wins_shootout(own_goals: Column, all_goals: Column) -> Column:
     return own_goals * 2 > all_goals
 
 
+def win_points(margin: Column) -> Column:
+    """1 for a win, 0.5 for a tie and 0 for a loss."""
+    return (F.signum(margin) + 1) / 2
+
+
 def save_pct(shots: Column, goals: Column) -> Column:
     """The share of shots that were stopped; null without shots."""
     return F.try_divide(shots - goals, shots)

@@ -36,4 +36,5 @@ def net_return(won: Column, decimal_odds: Column) -> Column:
 
 def clamp_probability(probability: Column, margin: float) -> Column:
     """A probability held at least ``margin`` away from both 0 and 1."""
-    return F.when(probability < margin, margin).when(probability > 1 - margin, 1 - margin).otherwise(probability)
+    low, high = margin, 1 - margin
+    return F.when(probability < low, low).when(probability > high, high).otherwise(probability)

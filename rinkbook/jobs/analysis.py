@@ -28,7 +28,11 @@ def _in_sample_value_bets(bets: DataFrame) -> DataFrame:
 
 
 def deliver_reports(
-    spark: SparkSession, tables_folder: str, lines_path: str, output: str, goalie_year: int = goalies.REPORT_YEAR
+    spark: SparkSession,
+    tables_folder: str,
+    lines_path: str,
+    output: str,
+    goalie_year: int = goalies.REPORT_YEAR,
 ) -> dict[str, DataFrame]:
     """Write the seven return and goalie reports as one release, all from the same settled bets."""
     tables = load_tables(spark, tables_folder, lines_path)

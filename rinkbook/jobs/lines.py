@@ -19,7 +19,9 @@ def import_workbooks(spark: SparkSession, workbooks_path: str, folder: str) -> D
     return sheet_rows(scanned)
 
 
-def compile_sheets(rows: DataFrame, aliases: DataFrame, folder: str, title: str = WORKBOOK_TITLE) -> DataFrame:
+def compile_sheets(
+    rows: DataFrame, aliases: DataFrame, folder: str, title: str = WORKBOOK_TITLE
+) -> DataFrame:
     """The lines of the sheet rows. Sheets of an unknown width go to the quarantine in ``folder``."""
     set_aside(faulty_sheets(rows), folder, "faulty_sheets")
     return lines_table(rows, aliases, title)

@@ -1,6 +1,7 @@
 """Merging late games and lines into stored tables, and settling again the bets that they affect."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,30 @@ from pyspark.sql.types import StructType
 
 from rinkbook import schemas
 from rinkbook.operators.bets import scores_odds_table
-from rinkbook.operators.rest import ENTRY, TEAM_DAY, rest_days
+from rinkbook.operators.rest import TEAM_DAY, rest_days
 from rinkbook.operators.skew import join_summary, matching, not_matching
-from rinkbook.operators.tables import count_changes, is_complete, union_all
+from rinkbook.operators.tables import count_changes, is_complete, union_all, union_fill
+from rinkbook.sources.catalog import load_tables, table_path
 from rinkbook.sources.partitioned import PartitionedTable, by_month
 from rinkbook.sources.quarantine import set_aside
-from rinkbook.staging import materialize
+from rinkbook.sources.releases import new_release
+from rinkbook.staging import materialize, run_together
+
+# Late rows replace all stored rows that share these columns with them.
+MERGE_KEYS = {
+    "team_games": ["game_id"],
+    "team_scoring": ["game_id"],
+    "goalie_games": ["game_id", "team_abbr"],
+    "book_lines": TEAM_DAY,
+}
 
 
 class BetInputs(NamedTuple):
     """The three tables from which bets are settled, or late rows for each of them."""
 
-    scoring: DataFrame
-    games: DataFrame
-    lines: DataFrame
+    team_scoring: DataFrame
+    team_games: DataFrame
+    book_lines: DataFrame
 
 
 def monthly_table(spark: SparkSession, folder: str, schema: StructType) -> PartitionedTable:
@@ -43,16 +54,22 @@ def merge_rows(table: PartitionedTable, incoming: DataFrame, keys: Sequence[str]
     Returns the merged table with each row's ``outcome``: ``replaced``, ``added`` or ``kept``.
     """
     incoming = materialize(incoming)
-    before, merged_keys = table.read(), incoming.select(*keys).distinct()
-    table.upsert(incoming, merged_keys)
-    known = matching(before, merged_keys).select(*keys, F.lit("replaced").alias("outcome")).distinct()
-    outcomes = join_summary(merged_keys, known, keys, "left").fillna({"outcome": "added"})
-    return join_summary(table.read(), outcomes, keys, "left").fillna({"outcome": "kept"})
+    located_keys = list(dict.fromkeys([*keys, table.partitioning.source]))
+    replaced = materialize(matching(table.read().select(located_keys).distinct(), incoming.select(*keys)))
+    touched = table.upsert(incoming, replaced)
+
+    outcomes = (
+        union_fill(incoming.select(*keys), replaced.select(*keys, F.lit("replaced").alias("outcome")))
+        .groupBy(*keys)
+        .agg(F.coalesce(F.max("outcome"), F.lit("added")).alias("outcome"))
+    )
+    rewritten = join_summary(table.read(touched), outcomes, keys, "left")
+    return union_fill(rewritten, table.read(table.partitions() - touched)).fillna({"outcome": "kept"})
 
 
 def merge_scoring(table: PartitionedTable, scoring: DataFrame) -> DataFrame:
     """Merge newly scored games into the stored scoring table, a whole game at a time."""
-    return merge_rows(table, scoring, ["game_id"])
+    return merge_rows(table, scoring, MERGE_KEYS["team_scoring"])
 
 
 def placeable_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -64,36 +81,49 @@ def placeable_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def merge_lines(table: PartitionedTable, lines: DataFrame, folder: str) -> DataFrame:
     """Merge newly compiled lines into the stored ones by team and date, quarantining into ``folder``."""
-    return merge_rows(table, placeable_lines(lines, folder), TEAM_DAY)
-
-
-def _overlay(stored: DataFrame, late: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return union_all(not_matching(stored, late.select(*keys)), late)
+    return merge_rows(table, placeable_lines(lines, folder), MERGE_KEYS["book_lines"])
 
 
-def refresh_bets(table: PartitionedTable, settled_from: BetInputs, late: BetInputs) -> tuple[DataFrame, DataFrame]:
+def refresh_bets(
+    table: PartitionedTable, settled_from: BetInputs, late: BetInputs
+) -> tuple[DataFrame, DataFrame]:
     """Bring the stored bets up to date with late scores, games and lines, which replace earlier ones.
 
     Only affected games are settled again: the late ones, those on the date of a late line, and those before
     which a late game changed either side's rest. Returns those games' bets before and after.
     """
-    scoring = _overlay(settled_from.scoring, late.scoring, ["game_id"])
-    games = _overlay(settled_from.games, late.games, ["game_id"])
-    lines = _overlay(settled_from.lines, late.lines, TEAM_DAY)
-
-    replaced = matching(settled_from.scoring, late.scoring.select("game_id"))
-    rescheduled = materialize(union_all(replaced, late.scoring).select("team_abbr").distinct())
-    schedule = materialize(scoring.select(*ENTRY))
-    moved_rest = count_changes(
-        rest_days(matching(settled_from.scoring, rescheduled)), rest_days(matching(schedule, rescheduled))
+    scoring, games, lines = (
+        union_all(not_matching(stored, rows.select(MERGE_KEYS[name])), rows)
+        for name, stored, rows in zip(BetInputs._fields, settled_from, late)
     )
-    repriced = matching(schedule, late.lines.select(*TEAM_DAY))
-    causes = (late.scoring, late.games, moved_rest, repriced)
+    rest = materialize(rest_days(scoring))
+    rested_differently = count_changes(rest_days(settled_from.team_scoring), rest)
+    repriced = matching(scoring, late.book_lines.select(*TEAM_DAY))
+    causes = (late.team_scoring, late.team_games, rested_differently, repriced)
     stale = materialize(union_all(*(rows.select("game_id") for rows in causes)).distinct())
 
-    stale_scoring = materialize(matching(scoring, stale))
-    rest = rest_days(matching(schedule, stale_scoring.select("team_abbr")))
-    resettled = materialize(scores_odds_table(stale_scoring, matching(games, stale), lines, rest))
+    scoring, games, rest = (matching(rows, stale) for rows in (scoring, games, rest))
+    resettled = materialize(scores_odds_table(scoring, games, lines, rest))
     before = matching(table.read(), stale)
     table.upsert(resettled, stale)
     return before, resettled
+
+
+def update_store(spark: SparkSession, tables_folder: str, lines_path: str, store: str) -> DataFrame:
+    """Merge published box-score tables and compiled lines into a store of all history, and return its bets.
+
+    The store may start empty, and can be given to any query or job as its folder of tables. Bets are
+    refreshed before the tables they come from are merged, so a stopped run can simply be repeated.
+    """
+    late = load_tables(spark, tables_folder, lines_path)
+    with new_release(spark, f"{store}/updates") as release:
+        late["book_lines"] = placeable_lines(late["book_lines"], release)
+        stored = {name: monthly_table(spark, table_path(store, name), schemas.TABLES[name]) for name in late}
+        settled_from = BetInputs(*(stored[name].read() for name in BetInputs._fields))
+        bets = monthly_table(spark, table_path(store, "scores_odds"), schemas.SCORES_ODDS)
+        refresh_bets(bets, settled_from, BetInputs(*(late[name] for name in BetInputs._fields)))
+        merges = (
+            partial(stored[name].upsert, rows, rows.select(MERGE_KEYS[name])) for name, rows in late.items()
+        )
+        run_together(spark, merges)
+    return bets.read()

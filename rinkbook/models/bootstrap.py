@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from rinkbook.operators.bets import REST_PAIR
 from rinkbook.operators.returns import TOO_FEW_GAMES
 from rinkbook.operators.skew import join_summary
-from rinkbook.schemas import DOUBLE, INT, struct
+from rinkbook.schemas import DOUBLE, INT, LONG, struct
 from rinkbook.staging import materialize
 
 RESAMPLES = 2000
@@ -23,12 +23,12 @@ CONFIDENCE = 0.95
 RETURNS_PER_SHARE = 2000
 
 _GROUP = dict.fromkeys(REST_PAIR, INT)
-SHARE_DRAWS = struct(**_GROUP, draws=ArrayType(DOUBLE), profit=ArrayType(DOUBLE))
+SHARE_DRAWS = struct(**_GROUP, seed=LONG, draws=ArrayType(DOUBLE), profit=ArrayType(DOUBLE))
 INTERVALS = struct(**_GROUP, low=DOUBLE, high=DOUBLE)
 
 
-def _group_of(rows: pa.Table) -> dict[str, pa.ChunkedArray]:
-    return {name: rows[name][:1] for name in REST_PAIR}
+def _group_of(rows: pa.Table, *finer: str) -> dict[str, pa.ChunkedArray]:
+    return {name: rows[name][:1] for name in [*REST_PAIR, *finer]}
 
 
 def _draw_share(share: pa.Table) -> pa.Table:
@@ -37,10 +37,11 @@ def _draw_share(share: pa.Table) -> pa.Table:
     random = np.random.default_rng(abs(share["seed"][0].as_py()))
     taken = random.poisson(share["bets"].to_numpy(), (RESAMPLES, len(share))).astype(float)
     profit = (taken * share["ml_net_ret"].to_numpy()).sum(axis=1)
-    return pa.table({**_group_of(share), "draws": [taken.sum(axis=1)], "profit": [profit]})
+    return pa.table({**_group_of(share, "seed"), "draws": [taken.sum(axis=1)], "profit": [profit]})
 
 
 def _interval(shares: pa.Table) -> pa.Table:
+    shares = shares.sort_by("seed")
     draws, profit = (np.sum(shares[name].to_numpy()) for name in ("draws", "profit"))
     means = profit[draws > 0] / draws[draws > 0]
     low, high = np.quantile(means, [(1 - CONFIDENCE) / 2, (1 + CONFIDENCE) / 2])

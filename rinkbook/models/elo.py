@@ -6,8 +6,8 @@ do fit, with the ratings handed from one stretch to the next as a table. A singl
 all, only a join, so it may be of any size.
 """
 
-from collections.abc import Iterator
 from datetime import date
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkbook.functions.hockey import win_points
+from rinkbook.models.metrics import forecast_metrics
 from rinkbook.operators.circuits import label_circuits
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators.skew import apply_to_groups
 from rinkbook.operators.tables import union_all
 from rinkbook.staging import materialize
 
@@ -24,7 +26,7 @@ START_RATING = 1500.0
 K_FACTOR = 20
 # A lead of this many points makes a team ten times as likely to win as to lose.
 SCALE = 400
-MAX_GAMES_PER_TASK = 500_000
+MAX_GAMES_PER_TASK = 100_000
 
 
 def _home_chance(home_elo, away_elo):
@@ -33,7 +35,7 @@ def _home_chance(home_elo, away_elo):
 
 
 def _replay(games: pa.Table) -> pa.Table:
-    """Move a circuit's ratings from those at the start of the stretch to those on the day of each game."""
+    """Move whole circuits' ratings from those at the start to those on the day of each game."""
     games = games.sort_by([("game_date", "ascending"), ("game_id", "ascending")])
     needed = ("game_date", "home_team", "away_team", "home_elo", "away_elo", "result")
     ratings, home_elos, away_elos = {}, [], []
@@ -46,11 +48,8 @@ def _replay(games: pa.Table) -> pa.Table:
         for home, away, gain in gains:
             ratings[home] += gain
             ratings[away] -= gain
-    return pa.table({**dict(zip(games.column_names, games.columns)), "home_elo": home_elos, "away_elo": away_elos})
-
-
-def _replay_circuits(games: DataFrame) -> DataFrame:
-    return games.groupBy("circuit").applyInArrow(_replay, games.schema.toNullable())
+    columns = dict(zip(games.column_names, games.columns))
+    return pa.table(columns | {"home_elo": home_elos, "away_elo": away_elos})
 
 
 def _stretches(games: DataFrame, max_games: int) -> list[tuple[date, date]]:
@@ -66,21 +65,26 @@ def _stretches(games: DataFrame, max_games: int) -> list[tuple[date, date]]:
     return stretches
 
 
-def _rate_in_stretches(games: DataFrame, max_games: int) -> Iterator[DataFrame]:
+def _rate_in_stretches(games: DataFrame, max_games: int) -> DataFrame:
+    # Stored in date order, each stretch reads only its own part of the files.
+    games = materialize(games.orderBy("game_date", "game_id"))
     earned = games.select(F.col("home_team").alias("team"), F.lit(0.0).alias("points")).limit(0)
     gain = K_FACTOR * (F.col("result") - _home_chance(F.col("home_elo"), F.col("away_elo")))
+    finished = []
     for first_day, last_day in _stretches(games, max_games):
         stretch = games.where(F.col("game_date").between(first_day, last_day))
         for side in ("home", "away"):
             stretch = (
                 stretch.join(earned.withColumnRenamed("team", f"{side}_team"), f"{side}_team", "left")
                 .withColumn(f"{side}_elo", START_RATING + F.zeroifnull("points"))
-                .drop("points")
+                .select(*games.columns)
             )
-        rated = materialize(stretch if first_day == last_day else _replay_circuits(stretch))
-        yield rated
+        if first_day < last_day:
+            stretch = stretch.groupBy("circuit").applyInArrow(_replay, games.schema)
+        finished.append(rated := materialize(stretch))
         changes = earned.union(rated.select("home_team", gain)).union(rated.select("away_team", -gain))
         earned = materialize(changes.groupBy("team").agg(F.sum("points").alias("points")))
+    return union_all(*finished)
 
 
 def elo_ratings(results: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
@@ -88,22 +92,15 @@ def elo_ratings(results: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK
 
     Ratings change at the end of the day, so games of one day don't affect each other.
     """
-    result = (F.signum(F.col("home_goals").cast("long") - F.col("away_goals")) + 1) / 2
-    games = materialize(results.select("game_id", "game_date", "home_team", "away_team", result.alias("result")))
+    result = win_points(F.col("home_goals").cast("long") - F.col("away_goals")).alias("result")
+    games = materialize(results.select("game_id", "game_date", "home_team", "away_team", result))
     circuits = label_circuits(games, "home_team", "away_team").withColumnRenamed("team_abbr", "home_team")
-    hosts = materialize(games.groupBy("home_team").count().join(circuits, "home_team"))
-    large = hosts.groupBy("circuit").agg((F.sum("count") > max_games_per_task).alias("large")).where("large")
-    games = games.join(hosts.drop("count"), "home_team").withColumns(
-        {"home_elo": F.lit(START_RATING), "away_elo": F.lit(START_RATING)}
+    start = dict.fromkeys(["home_elo", "away_elo"], F.lit(START_RATING))
+    games = games.join(circuits, "home_team").withColumns(start)
+    in_stretches = partial(_rate_in_stretches, max_games=max_games_per_task)
+    rated = apply_to_groups(
+        games, ["circuit"], games.schema.toNullable(), _replay, in_stretches, max_games_per_task
     )
-
-    if large.isEmpty():
-        rated = _replay_circuits(games)
-    else:
-        # Stored in date order, each stretch reads only its own part of the files.
-        large_games = materialize(join_summary(games, large, ["circuit"], "left_semi").orderBy("game_date", "game_id"))
-        small_games = join_summary(games, large, ["circuit"], "left_anti")
-        rated = union_all(_replay_circuits(small_games), *_rate_in_stretches(large_games, max_games_per_task))
     return rated.select(
         "game_id",
         "game_date",
@@ -113,3 +110,15 @@ def elo_ratings(results: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK
         "away_elo",
         _home_chance(F.col("home_elo"), F.col("away_elo")).alias("home_prob"),
     )
+
+
+def elo_against_market(results: DataFrame, margins: DataFrame) -> DataFrame:
+    """Elo and the market's margin-free chance, compared as forecasters of a home win in the priced games."""
+    home_won = (F.col("home_goals") > F.col("away_goals")).cast("int")
+    games = (
+        results.select("game_id", F.lit(1).alias("bets"), home_won.alias("wins"))
+        .join(margins.select("game_id", "home_fair_prob"), "game_id")
+        .join(elo_ratings(results).select("game_id", "home_prob"), "game_id")
+    )
+    metrics = forecast_metrics(games, {"elo": "home_prob", "market": "home_fair_prob"})
+    return metrics.withColumnRenamed("bets", "games")

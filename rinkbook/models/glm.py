@@ -1,7 +1,8 @@
 """Generalised linear models, fitted by MLlib and applied as plain column expressions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -32,6 +33,11 @@ class LinearModel:
         """The prediction of a binomial model."""
         return 1 / (1 + F.exp(-self.linear_score()))
 
+    def rounded(self, decimals: int) -> Self:
+        """The same model with shorter estimates."""
+        estimates = {term: value and round(value, decimals) for term, value in self.estimates.items()}
+        return replace(self, estimates=estimates)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term: the form in which a model is reported and saved."""
         terms = (
@@ -43,7 +49,7 @@ class LinearModel:
         )
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "LinearModel":
+    def from_table(cls, table: DataFrame) -> Self:
         """The model that :meth:`to_table` describes."""
         terms = table.collect()
         return cls({row.term: row.estimate for row in terms}, terms[0].train_rows)
@@ -57,12 +63,13 @@ def fit_glm(
     Each row of ``groups`` stands for ``size`` observations with equal features, whose outcomes add up to
     ``total``. That has the same optimum as the single observations, and makes every iteration far smaller.
     """
+    terms = [INTERCEPT, *features]
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(groups)
     examples = examples.select("features", (F.col(total) / F.col(size)).alias("label"), size)
     with cached(examples):
         train_rows = examples.agg(F.zeroifnull(F.sum(size))).first()[0]
         if not train_rows:
-            return LinearModel(dict.fromkeys([INTERCEPT, *features]), 0)
+            return LinearModel(dict.fromkeys(terms), 0)
         solver = GeneralizedLinearRegression(family=family, weightCol=size, regParam=ridge, tol=1e-8)
         fitted = solver.fit(examples)
-    return LinearModel({INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.tolist()))}, train_rows)
+    return LinearModel(dict(zip(terms, [fitted.intercept, *fitted.coefficients.tolist()])), train_rows)

@@ -1,8 +1,8 @@
 """One small win model per team.
 
 MLlib fits one model per job, which is too slow for many thousands of teams. So ordinary teams are fitted
-inside tasks, from their outcome counts. A team with too many counts for one task is fitted by the same
-Newton steps, with each step's sums taken by a Spark aggregate instead.
+inside tasks, many at a time, from their outcome counts. A team with too many counts for one task is fitted
+by the same Newton steps, with each step's sums taken by a Spark aggregate instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,73 +10,88 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from rinkbook.models.win import FEATURES, outcome_counts
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators.skew import apply_to_groups, matching
 from rinkbook.schemas import DOUBLE, LONG, TEXT, struct
 from rinkbook.staging import cached
 
 COEFFICIENTS = ["intercept", "b_team_rest", "b_opp_rest", "b_odds"]
 TEAM_MODELS = struct(team_abbr=TEXT, train_rows=LONG, **dict.fromkeys(COEFFICIENTS, DOUBLE))
 
-MAX_COUNTS_PER_TASK = 500_000
+MAX_COUNTS_PER_TASK = 100_000
 # The weight of each coefficient's ridge penalty; the intercept has none.
 PENALTY = np.array([0.0, 1.0, 1.0, 1.0])
 TOLERANCE = 1e-10
 MAX_STEPS = 200
 
 
-def _as_arrays(counts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _likelihood_terms(counts: pa.Table | pa.RecordBatch, beta: np.ndarray) -> np.ndarray:
+    """What each row adds to the negative log-likelihood, to its gradient and to its Hessian, side by side."""
     inputs = np.column_stack([np.ones(len(counts)), *(counts[name].to_numpy() for name in FEATURES)])
-    return inputs, counts["bets"].to_numpy(), counts["wins"].to_numpy()
-
-
-def _likelihood_sums(inputs: np.ndarray, bets: np.ndarray, wins: np.ndarray, beta: np.ndarray) -> np.ndarray:
-    """Negative log-likelihood, gradient and Hessian as one vector, which adds up over any split of the rows."""
-    score = inputs @ beta
+    bets, wins = (counts[name].to_numpy()[:, None] for name in ("bets", "wins"))
+    score = (inputs * beta).sum(axis=1, keepdims=True)
     log_partition = np.logaddexp(0, score)
     chance = np.exp(score - log_partition)
-    loss = bets @ log_partition - wins @ score
-    gradient = inputs.T @ (bets * chance - wins)
-    hessian = (inputs.T * (bets * chance * (1 - chance))) @ inputs
-    return np.concatenate([[loss], gradient, hessian.ravel()])
+    products = (inputs[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
+    loss = bets * log_partition - wins * score
+    return np.hstack([loss, (bets * chance - wins) * inputs, bets * chance * (1 - chance) * products])
 
 
-def _minimise(sums_at: Callable[[np.ndarray], np.ndarray]) -> list[float]:
-    """Newton's method on the penalised loss, halving any step that makes it worse."""
+def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], teams: int) -> np.ndarray:
+    """Newton's method on each team's penalised loss, halving any step that makes it worse.
+
+    ``sums_at`` maps one row of coefficients per team to one row of summed likelihood terms per team.
+    """
     size = len(PENALTY)
-    beta, step, lowest = np.zeros(size), np.zeros(size), np.inf
+    beta, step, lowest = np.zeros((teams, size)), np.zeros((teams, size)), np.full(teams, np.inf)
     for _ in range(MAX_STEPS):
         trial = beta - step
-        (loss,), gradient, hessian = np.split(sums_at(trial), [1, 1 + size])
-        loss += PENALTY @ trial**2 / 2
-        if loss > lowest * (1 + TOLERANCE):
-            step /= 2
-            continue
-        beta, lowest = trial, loss
-        step = np.linalg.solve(hessian.reshape(size, size) + np.diag(PENALTY), gradient + PENALTY * beta)
+        loss, gradient, hessian = np.split(sums_at(trial), [1, 1 + size], axis=1)
+        loss = loss[:, 0] + trial**2 @ PENALTY / 2
+        better = loss <= lowest * (1 + TOLERANCE)
+        beta[better], lowest[better] = trial[better], loss[better]
+        curvature = hessian[better].reshape(-1, size, size) + np.diag(PENALTY)
+        slope = gradient[better] + PENALTY * beta[better]
+        step[better] = np.linalg.solve(curvature, slope[:, :, None])[:, :, 0]
+        step[~better] /= 2
         if np.abs(step).max() < TOLERANCE:
             break
-    return (beta - step).tolist()
+    return beta - step
 
 
 def _fit_in_task(counts: pa.Table) -> pa.Table:
-    inputs, bets, wins = _as_arrays(counts)
-    model = [counts["team_abbr"][0].as_py(), int(bets.sum()), *_minimise(partial(_likelihood_sums, inputs, bets, wins))]
-    return pa.table([[value] for value in model], schema=to_arrow_schema(TEAM_MODELS))
+    counts = counts.sort_by("team_abbr").combine_chunks()
+    teams, sizes = pc.value_counts(counts["team_abbr"]).flatten()
+    first_rows = np.cumsum(sizes) - sizes.to_numpy()
+
+    def sums_at(beta: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(_likelihood_terms(counts, np.repeat(beta, sizes, axis=0)), first_rows)
+
+    train_rows = np.add.reduceat(counts["bets"].to_numpy(), first_rows)
+    return pa.table([teams, train_rows, *_minimise(sums_at, len(teams)).T], TEAM_MODELS.names)
 
 
 def _sums_across_tasks(counts: DataFrame, beta: np.ndarray) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = _likelihood_sums(*_as_arrays(batch), beta)
+            sums = _likelihood_terms(batch, beta).sum(axis=0)
             yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
     totals = counts.mapInArrow(partial_sums, struct(place=LONG, value=DOUBLE)).groupBy("place").sum("value")
-    return np.array([total for _, total in sorted(totals.collect())])
+    return np.array([[total for _, total in sorted(totals.collect())]])
+
+
+def _fit_across_tasks(counts: DataFrame) -> DataFrame:
+    models = []
+    for team, train_rows in counts.groupBy("team_abbr").sum("bets").toLocalIterator():
+        with cached(counts.where(F.col("team_abbr") == team)) as own_counts:
+            (beta,) = _minimise(partial(_sums_across_tasks, own_counts), teams=1).tolist()
+        models.append((team, train_rows, *beta))
+    return counts.sparkSession.createDataFrame(models, TEAM_MODELS)
 
 
 def team_win_models(bets: DataFrame, max_counts_per_task: int = MAX_COUNTS_PER_TASK) -> DataFrame:
@@ -85,17 +100,8 @@ def team_win_models(bets: DataFrame, max_counts_per_task: int = MAX_COUNTS_PER_T
     The penalty makes the optimum unique and finite even for a team with a handful of games.
     """
     counts = outcome_counts(bets, "team_abbr")
-    teams = (
-        counts.groupBy("team_abbr")
-        .agg(F.count("*").alias("size"), F.sum("bets").alias("train_rows"), F.sum("wins").alias("won"))
-        .where((F.col("won") > 0) & (F.col("won") < F.col("train_rows")))
+    records = counts.groupBy("team_abbr").agg(F.sum("wins").between(1, F.sum("bets") - 1).alias("mixed"))
+    fittable = matching(counts, records.where("mixed").select("team_abbr"))
+    return apply_to_groups(
+        fittable, ["team_abbr"], TEAM_MODELS, _fit_in_task, _fit_across_tasks, max_counts_per_task
     )
-    is_large = F.col("size") > max_counts_per_task
-    ordinary = join_summary(counts, teams.where(~is_large).select("team_abbr"), ["team_abbr"])
-    models = ordinary.groupBy("team_abbr").applyInArrow(_fit_in_task, TEAM_MODELS)
-
-    large_models = []
-    for team in teams.where(is_large).toLocalIterator():
-        with cached(counts.where(F.col("team_abbr") == team.team_abbr)) as own_counts:
-            large_models.append((team.team_abbr, team.train_rows, *_minimise(partial(_sums_across_tasks, own_counts))))
-    return models.union(bets.sparkSession.createDataFrame(large_models, TEAM_MODELS)) if large_models else models

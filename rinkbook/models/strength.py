@@ -9,30 +9,34 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkbook.functions.hockey import win_points
 from rinkbook.operators.circuits import label_circuits
 from rinkbook.operators.results import team_results
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators.skew import apply_to_groups, join_summary
 from rinkbook.schemas import DOUBLE, INT, LONG, TEXT, struct
 from rinkbook.staging import materialize
 
 STRENGTHS = struct(season_year=INT, team_abbr=TEXT, games=LONG, win_points=DOUBLE, strength=DOUBLE)
 SEASON_CIRCUIT = ["season_year", "circuit"]
 SEASON_TEAM = ["season_year", "team_abbr"]
+SEASON_OPPONENT = ["season_year", "opp_abbr"]
 
 PRIOR_GAMES = 10
 MAX_PAIRINGS_PER_TASK = 500_000
 # Iteration ends when no strength changes by more than this fraction.
 TOLERANCE = 1e-10
-MAX_STEPS = 5000
+MAX_NEWTON_STEPS = 200
+MAX_PASSES = 5000
 # A Newton step that moves no log strength further than this is sure to raise the likelihood.
 SAFE_STEP = 0.75
 
 
-def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
     """Solve ``times(x) = target`` for a positive definite matrix that is too large to write out."""
     solution, residual = np.zeros_like(target), target.copy()
     direction = residual / diagonal
@@ -47,34 +51,36 @@ def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], diagonal: np
     return solution
 
 
-def _newton_step(log_strength: np.ndarray, own: np.ndarray, other: np.ndarray, games: np.ndarray, points: np.ndarray) -> np.ndarray:
+def _newton_step(
+    log_strength: np.ndarray, own: np.ndarray, other: np.ndarray, games: np.ndarray, points: np.ndarray
+) -> np.ndarray:
     chance = 1 / (1 + np.exp(log_strength[other] - log_strength[own]))
     prior_chance = 1 / (1 + np.exp(-log_strength))
     surplus = np.bincount(own, points - games * chance) + PRIOR_GAMES * (0.5 - prior_chance)
     variance = games * chance * (1 - chance)
     diagonal = np.bincount(own, variance) + PRIOR_GAMES * prior_chance * (1 - prior_chance)
-    return _conjugate_gradients(lambda x: diagonal * x - np.bincount(own, variance * x[other]), diagonal, surplus)
+
+    def curvature_times(change: np.ndarray) -> np.ndarray:
+        return diagonal * change - np.bincount(own, variance * change[other])
+
+    return _conjugate_gradients(curvature_times, diagonal, surplus)
 
 
 def _solve_in_task(pairings: pa.Table) -> pa.Table:
-    teams = pc.unique(pairings["team_abbr"])
-    own, other = (pc.index_in(pairings[side], teams).to_numpy() for side in ("team_abbr", "opp_abbr"))
-    games, points = pairings["games"].to_numpy(), pairings["win_points"].to_numpy()
+    teams = pairings.group_by(SEASON_TEAM).aggregate([("games", "sum"), ("win_points", "sum")])
+    numbers = teams.select(SEASON_TEAM).append_column("own", [np.arange(len(teams))])
+    pairings = pairings.join(numbers, SEASON_TEAM)
+    pairings = pairings.join(numbers.rename_columns([*SEASON_OPPONENT, "other"]), SEASON_OPPONENT)
+    arrays = [pairings[name].to_numpy() for name in ("own", "other", "games", "win_points")]
+
     log_strength = np.zeros(len(teams))
-    for _ in range(MAX_STEPS):
-        step = _newton_step(log_strength, own, other, games, points)
+    for _ in range(MAX_NEWTON_STEPS):
+        step = _newton_step(log_strength, *arrays)
         longest = np.abs(step).max()
         log_strength += step * SAFE_STEP / max(longest, SAFE_STEP)
         if longest < TOLERANCE:
             break
-    columns = [
-        pa.repeat(pairings["season_year"][0], len(teams)),
-        teams,
-        np.bincount(own, games).astype(np.int64),
-        np.bincount(own, points),
-        np.exp(log_strength),
-    ]
-    return pa.table(columns, STRENGTHS.names)
+    return teams.append_column("strength", [np.exp(log_strength)]).rename_columns(STRENGTHS.names)
 
 
 def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
@@ -86,15 +92,15 @@ def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
     strength, games, points = F.col("strength"), F.col("games"), F.col("win_points")
     all_games = F.sum(games) + PRIOR_GAMES
     actual = F.sum(points) + PRIOR_GAMES / 2
-    expected = F.sum(games * strength / (strength + F.col("opp_strength"))) + PRIOR_GAMES * strength / (strength + 1)
+    expected = strength * (F.sum(games / (strength + F.col("opp_strength"))) + PRIOR_GAMES / (strength + 1))
     moved = strength * F.sqrt(actual / (all_games - actual) * (all_games - expected) / expected)
 
     teams = pairings.select(*SEASON_TEAM, F.lit(1.0).alias("strength")).distinct()
-    for _ in range(MAX_STEPS):
+    for _ in range(MAX_PASSES):
         current = teams.select(*SEASON_TEAM, strength)
         proposed = materialize(
             pairings.join(current, SEASON_TEAM)
-            .join(current.toDF("season_year", "opp_abbr", "opp_strength"), ["season_year", "opp_abbr"])
+            .join(current.toDF(*SEASON_OPPONENT, "opp_strength"), SEASON_OPPONENT)
             .groupBy(*SEASON_TEAM, "circuit", strength)
             .agg(F.sum(games).alias("games"), F.sum(points).alias("win_points"), moved.alias("moved"))
         )
@@ -103,10 +109,11 @@ def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
             ((1 - prior_chance) / prior_chance).alias("level"),
             F.max(F.abs(F.col("moved") / strength - 1)).alias("change"),
         )
-        teams = join_summary(proposed, levels, SEASON_CIRCUIT).withColumn("strength", F.col("moved") * F.col("level"))
+        rescaled = F.col("moved") * F.col("level")
+        teams = join_summary(proposed, levels, SEASON_CIRCUIT).withColumn("strength", rescaled)
         if levels.where(F.greatest("change", F.abs(F.col("level") - 1)) > TOLERANCE).isEmpty():
             return teams.select(*STRENGTHS.names)
-    raise ArithmeticError(f"team strengths did not settle in {MAX_STEPS} passes")
+    raise ArithmeticError(f"team strengths did not settle in {MAX_PASSES} passes")
 
 
 def team_strength(results: DataFrame, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK) -> DataFrame:
@@ -114,15 +121,9 @@ def team_strength(results: DataFrame, max_pairings_per_task: int = MAX_PAIRINGS_
     pairings = materialize(
         team_results(results)
         .groupBy(*SEASON_TEAM, "opp_abbr")
-        .agg(F.count("*").alias("games"), F.sum((F.signum("margin") + 1) / 2).alias("win_points"))
+        .agg(F.count("*").alias("games"), F.sum(win_points(F.col("margin"))).alias("win_points"))
+    )
+    pairings = pairings.join(label_circuits(pairings, "team_abbr", "opp_abbr"), "team_abbr")
+    return apply_to_groups(
+        pairings, SEASON_CIRCUIT, STRENGTHS, _solve_in_task, _solve_across_tasks, max_pairings_per_task
     )
-    circuits = label_circuits(pairings, "team_abbr", "opp_abbr")
-    teams = materialize(pairings.groupBy(*SEASON_TEAM).count().join(circuits, "team_abbr"))
-    large = teams.groupBy(*SEASON_CIRCUIT).agg((F.sum("count") > max_pairings_per_task).alias("large")).where("large")
-    pairings = pairings.join(teams.drop("count"), SEASON_TEAM)
-
-    small_pairings = join_summary(pairings, large, SEASON_CIRCUIT, "left_anti")
-    strengths = small_pairings.groupBy(*SEASON_CIRCUIT).applyInArrow(_solve_in_task, STRENGTHS)
-    if large.isEmpty():
-        return strengths
-    return strengths.union(_solve_across_tasks(materialize(join_summary(pairings, large, SEASON_CIRCUIT, "left_semi"))))

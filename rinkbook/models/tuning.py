@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rinkbook.functions.odds import clamp_probability, implied_probability
 from rinkbook.models.glm import INTERCEPT, LinearModel, fit_glm
 from rinkbook.models.goals import TIRED_DAYS_OFF
-from rinkbook.models.win import LOG_LOSS_MARGIN, brier_score, log_loss
+from rinkbook.models.metrics import LOG_LOSS_MARGIN, brier_score, log_loss
 from rinkbook.operators.bets import GAME_TEAM
 from rinkbook.operators.rest import TEAM_DAY
 from rinkbook.operators.results import game_results, team_results
@@ -23,6 +23,7 @@ FORM_PRIOR_GAMES = 5
 # Prices beyond this chance, or its complement, are more often typing errors than opinions.
 PRICE_MARGIN = 0.05
 VALIDATION_SHARE = 0.25
+DECIMALS = 8
 
 PRICE = ("market_logit",)
 SCHEDULE = (*PRICE, "home", "fatigue_edge")
@@ -79,14 +80,14 @@ def pregame_features(bets: DataFrame, scoring: DataFrame) -> DataFrame:
 
     return (
         bets.join(form, TEAM_DAY)
-        .join(form.toDF("opp_abbr", "game_date", "opp_form"), ["opp_abbr", "game_date"])
+        .join(form.toDF("opp_abbr", "game_date", "opp_form"), ["opp_abbr", "game_date"], "left")
         .select(
             *GAME_TEAM,
             "game_date",
             market_logit.alias("market_logit"),
             (F.col("home_away") == "H").cast("int").alias("home"),
             (tired("opp_days_off") - tired("team_days_off")).alias("fatigue_edge"),
-            (F.col("form") - F.col("opp_form")).alias("form_edge"),
+            (F.col("form") - F.zeroifnull("opp_form")).alias("form_edge"),
             F.lit(1).alias("bets"),
             F.col("win_loss_res_binary").alias("wins"),
         )
@@ -98,6 +99,7 @@ def compare_candidates(training: DataFrame, candidates: Sequence[Candidate] = CA
     days = sorted(row.game_date for row in training.select("game_date").distinct().collect())
     is_later = F.col("game_date") >= days[int(len(days) * (1 - VALIDATION_SHARE))] if days else F.lit(False)
     fits = [partial(candidate.fit, training.where(~is_later)) for candidate in candidates]
+    models = run_together(training.sparkSession, fits)
     scores = (
         F.struct(
             F.lit(number).alias("candidate_no"),
@@ -108,9 +110,10 @@ def compare_candidates(training: DataFrame, candidates: Sequence[Candidate] = CA
             log_loss(model.probability()).alias("log_loss"),
             brier_score(model.probability()).alias("brier"),
         )
-        for number, (candidate, model) in enumerate(zip(candidates, run_together(training.sparkSession, fits)))
+        for number, (candidate, model) in enumerate(zip(candidates, models))
     )
-    return materialize(training.where(is_later).agg(F.array(*scores).alias("scores")).select(F.inline("scores")))
+    in_one_pass = training.where(is_later).agg(F.array(*scores).alias("scores"))
+    return materialize(in_one_pass.select(F.inline("scores")))
 
 
 def choose_win_model(
@@ -118,12 +121,13 @@ def choose_win_model(
 ) -> tuple[LinearModel, DataFrame]:
     """The candidate with the lowest validation log loss, refitted on all of ``training``, and all scores."""
     scores = compare_candidates(training, candidates)
-    # Rounding keeps the order in which tasks happen to add up from deciding a tie.
-    best = scores.orderBy(F.round("log_loss", 9).asc_nulls_last(), "candidate_no").first().candidate_no
-    return candidates[best].fit(training), scores.withColumn("chosen", F.col("candidate_no") == best)
+    # Rounding keeps the order in which tasks happen to add up out of both the choice and the forecasts.
+    best = scores.orderBy(F.round("log_loss", DECIMALS).asc_nulls_last(), "candidate_no").first().candidate_no
+    model = candidates[best].fit(training).rounded(DECIMALS)
+    return model, scores.withColumn("chosen", F.col("candidate_no") == best)
 
 
 def forecast_games(features: DataFrame, model: LinearModel) -> DataFrame:
-    """One win probability per game and team: the mean over its prices if it has several."""
+    """One win probability per game and team: midway between the extremes if it has several prices."""
     est = clamp_probability(model.probability(), LOG_LOSS_MARGIN)
-    return features.groupBy(*GAME_TEAM).agg(F.avg(est).alias("est"))
+    return features.groupBy(*GAME_TEAM).agg(((F.min(est) + F.max(est)) / 2).alias("est"))

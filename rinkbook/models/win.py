@@ -10,20 +10,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkbook.functions.odds import clamp_probability, implied_probability
+from rinkbook.functions.odds import implied_probability
 from rinkbook.models.glm import LinearModel, fit_glm
-from rinkbook.operators.sequences import number_rows, with_running_sum
+from rinkbook.models.metrics import brier_score, forecast_metrics
 from rinkbook.staging import materialize, run_together
 
 FEATURES = ["team_days_off", "opp_days_off", "ml_odds_numeric"]
 # A value bet is one whose estimated chance beats the price's by more than this.
 MIN_EDGE = 0.01
-LOG_LOSS_MARGIN = 1e-6
 
 
 def outcome_counts(bets: DataFrame, *by: str | Column) -> DataFrame:
     """The number of ``bets`` and ``wins`` for each combination of the model's inputs, stored for reuse."""
-    counts = bets.groupBy(*by, *FEATURES).agg(F.count("*").alias("bets"), F.sum("win_loss_res_binary").alias("wins"))
+    counts = bets.groupBy(*by, *FEATURES).agg(
+        F.count("*").alias("bets"), F.sum("win_loss_res_binary").alias("wins")
+    )
     return materialize(counts)
 
 
@@ -50,21 +51,6 @@ def _backtest(min_edge: float) -> list[Column]:
     ]
 
 
-def _mean_loss(if_won: Column, if_lost: Column) -> Column:
-    return F.sum(F.col("wins") * if_won + (F.col("bets") - F.col("wins")) * if_lost) / F.sum("bets")
-
-
-def brier_score(forecast: Column) -> Column:
-    """Aggregates counts of ``bets`` and ``wins`` to the mean squared error of a forecast."""
-    return _mean_loss((1 - forecast) ** 2, forecast**2)
-
-
-def log_loss(forecast: Column) -> Column:
-    """Aggregates counts of ``bets`` and ``wins`` to the mean negative log-likelihood of a forecast."""
-    held = clamp_probability(forecast, LOG_LOSS_MARGIN)
-    return _mean_loss(-F.log(held), -F.log(1 - held))
-
-
 def value_bets(counts: DataFrame, model: LinearModel, min_edge: float = MIN_EDGE) -> DataFrame:
     """Number and return of the bets that the model rates above their price.
 
@@ -73,7 +59,9 @@ def value_bets(counts: DataFrame, model: LinearModel, min_edge: float = MIN_EDGE
     return score_win_model(counts, model).agg(*_backtest(min_edge)).drop("wins")
 
 
-def value_threshold_sweep(counts: DataFrame, model: LinearModel, edges_pct: Sequence[int] = range(11)) -> DataFrame:
+def value_threshold_sweep(
+    counts: DataFrame, model: LinearModel, edges_pct: Sequence[int] = range(11)
+) -> DataFrame:
     """Number, wins and return of the value bets for each demanded edge, given in percentage points."""
     results = (F.struct(F.lit(edge).alias("edge_pct"), *_backtest(edge / 100)) for edge in edges_pct)
     return score_win_model(counts, model).agg(F.array(*results).alias("results")).select(F.inline("results"))
@@ -100,26 +88,5 @@ def walk_forward_value_bets(bets: DataFrame, min_edge: float = MIN_EDGE) -> Data
 
 
 def win_model_metrics(counts: DataFrame, model: LinearModel) -> DataFrame:
-    """Brier score, log loss and exact area under the ROC curve, for the model and for the market's prices.
-
-    The area comes from ranks rather than pairs: a win beats all losses that had a lower forecast, and half
-    of those with the same.
-    """
-    forecasters = {"model": "est", "market": "implied_prob"}
-    levels = (
-        score_win_model(counts, model)
-        .unpivot(["bets", "wins"], [F.col(p).alias(name) for name, p in forecasters.items()], "forecaster", "p")
-        .groupBy("forecaster", "p")
-        .agg(F.sum("bets").alias("bets"), F.sum("wins").alias("wins"))
-    )
-    losses = (F.col("bets") - F.col("wins")).cast("double")
-    ranked = with_running_sum(number_rows(levels, ["forecaster"], ["p"]), ["forecaster"], "losses_so_far", losses)
-    ordered_pairs = F.sum(F.col("wins") * (F.col("losses_so_far") - losses / 2))
-    metrics = ranked.groupBy("forecaster").agg(
-        F.sum("bets").alias("bets"),
-        brier_score(F.col("p")).alias("brier"),
-        log_loss(F.col("p")).alias("log_loss"),
-        F.try_divide(ordered_pairs, F.sum("wins") * F.sum(losses)).alias("auc"),
-    )
-    names = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(forecasters))).alias("forecaster"))
-    return names.join(metrics, "forecaster", "left").fillna({"bets": 0})
+    """The model and the market's prices, compared as forecasters of the counted bets."""
+    return forecast_metrics(score_win_model(counts, model), {"model": "est", "market": "implied_prob"})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rinkbook.operators.bets import GAME_TEAM, join_rest
 from rinkbook.operators.lines import closing_lines
 from rinkbook.operators.rest import TEAM_DAY, rest_days
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators.skew import join_summary, matching, not_matching
 from rinkbook.operators.tables import complete_cases, is_complete, union_fill
 
 # The sportsbook's score columns, and the box-score column that each should equal.
@@ -33,19 +33,26 @@ def dropped_rows_audit(scoring: DataFrame, games: DataFrame, lines: DataFrame) -
         .when(~F.col("line_complete"), "incomplete_line")
         .otherwise("kept")
     )
+    rows_of_year = F.sum("row_count").over(Window.partitionBy("game_year"))
     return (
         rows.groupBy(F.year("game_date").alias("game_year"), reason.alias("reason"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("year_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("game_year")))
+        .withColumn("year_share", F.col("row_count") / rows_of_year)
     )
 
 
 def score_reconciliation(scoring: DataFrame, lines: DataFrame) -> DataFrame:
     """Every period or final score in which the sportsbook contradicts the box score of that team and date."""
-    box = scoring.select("game_id", *TEAM_DAY, *(F.col(name).alias(f"box_{field}") for field, name in SCORE_FIELDS.items()))
+    box = scoring.select(
+        "game_id", *TEAM_DAY, *(F.col(name).alias(f"box_{field}") for field, name in SCORE_FIELDS.items())
+    )
     book = lines.select(*TEAM_DAY, *SCORE_FIELDS)
     comparisons = (
-        F.struct(F.lit(field).alias("field"), F.col(f"box_{field}").alias("box_goals"), F.col(field).alias("book_goals"))
+        F.struct(
+            F.lit(field).alias("field"),
+            F.col(f"box_{field}").alias("box_goals"),
+            F.col(field).alias("book_goals"),
+        )
         for field in SCORE_FIELDS
     )
     return (
@@ -78,10 +85,34 @@ def unmatched_lines(lines: DataFrame, scoring: DataFrame) -> DataFrame:
         F.last(free_game, ignorenulls=True).over(team.orderBy(F.asc("game_date"))).alias("earlier"),
         F.last(free_game, ignorenulls=True).over(team.orderBy(F.desc("game_date"))).alias("later"),
     )
-    later_is_nearer = F.datediff("later.game_date", "line_date") < F.datediff("line_date", "earlier.game_date")
+    ahead, back = F.datediff("later.game_date", "line_date"), F.datediff("line_date", "earlier.game_date")
+    nearest = F.when(ahead < back, F.col("later")).otherwise(F.coalesce("earlier", "later"))
     return (
         neighbours.where("has_line")
-        .withColumn("nearest", F.when(later_is_nearer, F.col("later")).otherwise(F.coalesce("earlier", "later")))
+        .withColumn("nearest", nearest)
         .select("team_abbr", "line_date", "nearest.game_id", "nearest.game_date")
         .withColumn("gap_days", F.datediff("game_date", "line_date"))
     )
+
+
+def line_date_repairs(lines: DataFrame, scoring: DataFrame) -> DataFrame:
+    """The right date for lines that match no game, where the sportsbook's own score identifies one.
+
+    Sheets go wrong by a day or by a year. So a stray line is tried at those four dates, and is repaired if
+    on exactly one of them its team has a game without a line, with the same goals in every period.
+    """
+    stray = not_matching(complete_cases(lines.select(*TEAM_DAY, *SCORE_FIELDS)), scoring.select(*TEAM_DAY))
+    box_scores = scoring.select(*TEAM_DAY, *SCORE_FIELDS.values()).toDF(*TEAM_DAY, *SCORE_FIELDS)
+    unpriced = not_matching(box_scores, lines.select(*TEAM_DAY))
+    guesses = [F.date_add("line_date", days) for days in (-1, 1)]
+    guesses += [F.add_months("line_date", months) for months in (-12, 12)]
+    tried = stray.withColumnRenamed("game_date", "line_date").withColumn(
+        "game_date", F.explode(F.array(*guesses))
+    )
+    return (
+        matching(tried, unpriced)
+        .groupBy("team_abbr", "line_date")
+        .agg(F.when(F.min("game_date") == F.max("game_date"), F.min("game_date")).alias("game_date"))
+        .where(F.col("game_date").isNotNull())
+        .withColumn("gap_days", F.datediff("game_date", "line_date"))
+    )

@@ -3,15 +3,15 @@
 A stand-in name can hold a large share of all rows, so nothing here gives a player's rows to one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkbook.functions.dates import in_year
 from rinkbook.functions.hockey import EMPTY_NET, save_pct
 from rinkbook.operators.bets import GAME_TEAM
 from rinkbook.operators.returns import TOO_FEW_GAMES, bet_count, roi
-from rinkbook.operators.sequences import number_rows, with_neighbours, with_running_sum
-from rinkbook.operators.skew import join_summary, matching
+from rinkbook.operators.sequences import in_order
+from rinkbook.operators.skew import join_summary
 from rinkbook.operators.tables import is_complete, leaderboard
 from rinkbook.staging import materialize
 
@@ -42,7 +42,8 @@ def goalie_career(goalies: DataFrame) -> DataFrame:
         .groupBy("player")
         .agg(*_shot_totals(F.col("sa"), F.col("ga")), F.count_distinct("game_id").alias("games"))
     )
-    return leaderboard(careers, "games", ["player"]).withColumn("agg_sv_pct", league_save_pct(goalies).scalar())
+    ranked = leaderboard(careers, "games", ["player"])
+    return ranked.withColumn("agg_sv_pct", league_save_pct(goalies).scalar())
 
 
 def goalie_totals(goalies: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def multi_goalie_games(goalies: DataFrame) -> DataFrame:
 def multi_goalie_detail(goalies: DataFrame) -> DataFrame:
     """All goalie rows, the empty net's included, of the games in which a team changed goalies."""
     details = [name for name in goalies.columns if name not in GAME_TEAM]
-    return join_summary(goalies, multi_goalie_games(goalies), GAME_TEAM).select(*GAME_TEAM, "goalie_cnt", *details)
+    counted = join_summary(goalies, multi_goalie_games(goalies), GAME_TEAM)
+    return counted.select(*GAME_TEAM, "goalie_cnt", *details)
 
 
 def solo_goalie_games(goalies: DataFrame, year: int | None = REPORT_YEAR) -> DataFrame:
@@ -129,9 +131,11 @@ def goalie_roi_leaderboard(records: DataFrame, too_few: int = TOO_FEW_GAMES) ->
 
 def starter_backup_roi(solo_games: DataFrame, bets: DataFrame) -> DataFrame:
     """Returns by the role of the team's goalie and of the opponent's, which is ``NONE`` if unknown."""
-    backed = materialize(matching(bets, solo_games.select(*GAME_TEAM)).select(*GAME_TEAM, "opp_abbr", "ml_net_ret", "pl_net_ret"))
-    records = goalie_roi(solo_games, backed).select(*GOALIE_TEAM, "starter_backup")
-    roles = solo_games.join(records, GOALIE_TEAM).select(*GAME_TEAM, "starter_backup")
+    in_goal = materialize(solo_games.select(*GAME_TEAM, "player"))
+    returns = bets.select(*GAME_TEAM, "opp_abbr", "ml_net_ret", "pl_net_ret")
+    backed = materialize(returns.join(in_goal, GAME_TEAM))
+    records = backed.groupBy(*GOALIE_TEAM).agg(F.count_distinct("game_id").alias("games"))
+    roles = in_goal.join(starter_backup(records), GOALIE_TEAM).select(*GAME_TEAM, "starter_backup")
     return (
         backed.join(roles.toDF(*GAME_TEAM, "team_role"), GAME_TEAM)
         .join(roles.toDF("game_id", "opp_abbr", "opp_role"), ["game_id", "opp_abbr"], "left")
@@ -168,22 +172,16 @@ def goalie_stints(goalies: DataFrame) -> DataFrame:
     """Each goalie's unbroken runs of appearances for one team, numbered, with the start of the next."""
     order = ["game_date", "game_id", "team_abbr"]
     appearances = real_goalies(goalies).select("player", *order).distinct()
-    compared = with_neighbours(
-        number_rows(appearances, ["player"], order),
-        keys=["player"],
-        reach=1,
-        columns=lambda career: {
-            "moved": ~F.col("team_abbr").eqNullSafe(F.lag("team_abbr").over(career)),
-            "next_date": F.lead("game_date").over(career),
-        },
-    )
-    return (
-        with_running_sum(compared, ["player"], "stint_no", F.col("moved").cast("int"))
-        .groupBy("player", F.col("stint_no").cast("int").alias("stint_no"), "team_abbr")
-        .agg(
-            F.min("game_date").alias("first_date"),
-            F.max("game_date").alias("last_date"),
-            F.max_by("next_date", "position").alias("next_start"),
-            F.count("*").alias("appearances"),
-        )
+
+    def moves(career: WindowSpec) -> dict[str, Column]:
+        stayed = F.col("team_abbr").eqNullSafe(F.lag("team_abbr").over(career))
+        return {"moved": (~stayed).cast("int"), "next_date": F.lead("game_date").over(career)}
+
+    careers = in_order(appearances, ["player"], order).with_neighbours(1, moves)
+    numbered = careers.with_running_sum("stint_no", F.col("moved")).rows
+    return numbered.groupBy("player", F.col("stint_no").cast("int").alias("stint_no"), "team_abbr").agg(
+        F.min("game_date").alias("first_date"),
+        F.max("game_date").alias("last_date"),
+        F.max_by("next_date", "position").alias("next_start"),
+        F.count("*").alias("appearances"),
     )

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkbook.functions.hockey import EMPTY_NET, UNLISTED_GOALIE
+from rinkbook.functions.hockey import EMPTY_NET, UNLISTED_GOALIE, save_pct
 from rinkbook.operators.circuits import label_circuits
 from rinkbook.operators.skew import join_summary
+from rinkbook.operators.tables import is_complete
 from rinkbook.schemas import TEXT
 from rinkbook.staging import materialize
 
@@ -73,9 +74,10 @@ def _separate_namesakes(days: DataFrame, goalies: DataFrame) -> DataFrame:
     days = materialize(_flag_overlaps(days, ["name_key"], "shared"))
     if days.where("shared").isEmpty():
         return days.withColumn("bearer", F.lit(None).cast(TEXT))
-    days = _flag_overlaps(days.join(_leagues(goalies), "team_abbr"), ["name_key", "circuit"], "shared_in_league")
+    days = days.join(_leagues(goalies), "team_abbr")
+    days = _flag_overlaps(days, ["name_key", "circuit"], "shared_in_league")
     bearer = F.when(F.col("shared_in_league"), F.col("team_abbr")).when(F.col("shared"), F.col("circuit"))
-    return days.withColumn("bearer", bearer)
+    return materialize(days.withColumn("bearer", bearer))
 
 
 def _number_careers(days: DataFrame) -> DataFrame:
@@ -115,3 +117,23 @@ def goalie_identities(goalies: DataFrame) -> DataFrame:
     ids = _number_careers(_separate_namesakes(days, goalies)).select(*appearance, "goalie_id")
     identified = join_summary(goalies.join(names, "player", "left"), ids, appearance, "left")
     return identified.select("goalie_id", "goalie_name", *goalies.columns)
+
+
+def identified_careers(identified: DataFrame) -> DataFrame:
+    """Career totals per person of :func:`goalie_identities`, counting a repeated row once."""
+    measured = is_complete(["sa", "ga"])
+    shots, goals = (F.sum(F.when(measured, F.col(name))) for name in ("sa", "ga"))
+    return (
+        identified.where(F.col("goalie_id").isNotNull())
+        .drop("player")
+        .distinct()
+        .groupBy("goalie_id", "goalie_name")
+        .agg(
+            F.count_distinct("game_id").alias("games"),
+            F.min("game_date").alias("first_date"),
+            F.max("game_date").alias("last_date"),
+            shots.alias("sa"),
+            goals.alias("ga"),
+            save_pct(shots, goals).alias("sv_pct"),
+        )
+    )

@@ -89,7 +89,8 @@ def infer_year(rows: DataFrame, title: str = WORKBOOK_TITLE) -> DataFrame:
     new_year_row = F.min(F.when(F.col("month") == JANUARY, F.col("first_row"))).over(sheet)
     rolled_over = (new_year_row > F.min("first_row").over(sheet)) & (F.col("first_row") >= new_year_row)
     start_year, end_year = season_years(season_label(F.col("file_name"), title))
-    return months.select("file_name", "month", F.when(rolled_over, end_year).otherwise(start_year).alias("year"))
+    year = F.when(rolled_over, end_year).otherwise(start_year)
+    return months.select("file_name", "month", year.alias("year"))
 
 
 def date_rows(rows: DataFrame, title: str = WORKBOOK_TITLE) -> DataFrame:

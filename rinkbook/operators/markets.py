@@ -77,7 +77,8 @@ def line_movement_roi(lines: DataFrame, results: DataFrame) -> DataFrame:
         .select(*TEAM_DAY, "season", "open_ml", "close_ml")
         .distinct()
     )
-    played = team_results(results).groupBy(*TEAM_DAY).agg(bet_count(), F.count_if(F.col("margin") > 0).alias("wins"))
+    won = F.col("margin") > 0
+    played = team_results(results).groupBy(*TEAM_DAY).agg(bet_count(), F.count_if(won).alias("wins"))
     opening, closing = american_to_decimal(F.col("open_ml")), american_to_decimal(F.col("close_ml"))
     movement = F.when(closing < opening, "shortened").when(closing > opening, "drifted").otherwise("flat")
 
@@ -97,11 +98,13 @@ def line_movement_roi(lines: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def approx_odds_quantiles(prices: DataFrame) -> DataFrame:
-    """The 5%, 50% and 95% points of the closing decimal odds per season and market, from mergeable sketches."""
+    """The 5%, 50% and 95% points of the closing decimal odds per season and market, from sketches."""
     points = F.approx_percentile("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = [points[place].alias(name) for place, name in enumerate(QUANTILES)]
+    quotes = [F.col(f"{market}_odds_numeric").alias(market) for market in MARKETS]
     return (
-        prices.unpivot("season", [F.col(f"{name}_odds_numeric").alias(name) for name in MARKETS], "market", "price")
+        prices.unpivot("season", quotes, "market", "price")
         .where(F.col("price").isNotNull())
         .groupBy("season", "market")
-        .agg(F.count("*").alias("prices"), *(points[place].alias(name) for place, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("prices"), *estimates)
     )

@@ -58,7 +58,7 @@ def period_pivot(counts: DataFrame) -> DataFrame:
 
 
 def allowed(scores: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``NAME_alwd`` for each column: what the other teams scored in the game, or ``within`` a part of it."""
+    """Add ``NAME_alwd`` for each column: what the others scored in the game, or ``within`` a part of it."""
     everyone = Window.partitionBy("game_id", *within)
     return scores.withColumns(
         {f"{name}_alwd": (F.sum(name).over(everyone) - F.col(name)).cast("int") for name in columns}
@@ -67,7 +67,8 @@ def allowed(scores: DataFrame, columns: Sequence[str], within: Sequence[str] = (
 
 def shootout_flag(scores: DataFrame) -> DataFrame:
     """Add ``shootout_flag``: ``Y`` on all rows of a game that a shootout decided, else ``N``."""
-    return scores.withColumn("shootout_flag", yes_or_no(F.sum("shtout").over(Window.partitionBy("game_id")) > 0))
+    decided = F.sum("shtout").over(Window.partitionBy("game_id")) > 0
+    return scores.withColumn("shootout_flag", yes_or_no(decided))
 
 
 def rescore(goals: DataFrame, grid: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def rescore(goals: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def team_period_profile(scores: DataFrame) -> DataFrame:
-    """Per season, team and period of :func:`period_scores`: goals for and against, and periods won and lost."""
+    """Per season, team and period of :func:`period_scores`: goals for and against, periods won and lost."""
     goals, conceded = F.col("goals"), F.col("goals_alwd")
     return (
         allowed(scores, ["goals"], within=["period"])

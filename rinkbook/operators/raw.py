@@ -68,8 +68,8 @@ def _opponents() -> Column:
 
 def game_teams(raw: DataFrame) -> DataFrame:
     """One row per game with its ``teams`` and ``table_ids``. Ids alone name the teams, so no grid is read."""
-    games = derive_ids(raw).groupBy("game_id")
-    return games.agg(teams_of_game().alias("teams"), F.sort_array(F.collect_set("table_id")).alias("table_ids"))
+    table_ids = F.sort_array(F.collect_set("table_id")).alias("table_ids")
+    return derive_ids(raw).groupBy("game_id").agg(teams_of_game().alias("teams"), table_ids)
 
 
 def opponent_pairs(games: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def opponent_pairs(games: DataFrame) -> DataFrame:
 
 
 def attach_teams(tables: DataFrame, games: DataFrame) -> DataFrame:
-    """Add ``opp_abbr`` from :func:`game_teams` to current tables; it is null for shared tables and lone teams.
+    """Add ``opp_abbr`` from :func:`game_teams` to current tables: null for shared tables and lone teams.
 
     The labels are keyed as the tables already are, so the grids are not shuffled a second time.
     """
@@ -106,11 +106,12 @@ def game_table(raw: DataFrame) -> DataFrame:
         .withColumn("teams", F.array_distinct("dated.team_abbr"))
     )
     own_dates = F.filter("dated", lambda entry: entry["team_abbr"] == F.col("team_abbr"))["game_date"]
-    return opponent_pairs(games).withColumn("game_date", F.explode(own_dates)).select(*schemas.TEAM_GAMES.names)
+    matchups = opponent_pairs(games).withColumn("game_date", F.explode(own_dates))
+    return matchups.select(*schemas.TEAM_GAMES.names)
 
 
 def check_row_count(games: DataFrame) -> DataFrame:
-    """For each of :func:`game_teams`, its number of teams, and of tables before and after opponents are added.
+    """For :func:`game_teams`, the number of teams, and of tables before and after opponents are added.
 
     The last is worked out rather than counted, so it costs no more when the join would explode.
     """

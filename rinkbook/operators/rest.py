@@ -20,7 +20,7 @@ def _gaps_by_game(entries: DataFrame) -> DataFrame:
 
 
 def _gaps_by_day(entries: DataFrame) -> DataFrame:
-    """Only a day's first game follows any rest, so the window can run over days, which the calendar bounds."""
+    """Only a day's first game follows any rest, so the window runs over days, which the calendar bounds."""
     previous_day = F.lag("game_date").over(Window.partitionBy("team_abbr").orderBy("game_date"))
     openers = (
         entries.groupBy(*TEAM_DAY)

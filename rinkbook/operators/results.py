@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkbook.functions.dates import season_year
 from rinkbook.operators.rest import TEAM_DAY
-from rinkbook.operators.sequences import number_rows, with_neighbours, with_running_max
+from rinkbook.operators.sequences import in_order
 from rinkbook.operators.skew import join_summary
 
 GAME_ORDER = ["game_date", "game_id"]
@@ -36,9 +36,8 @@ def game_results(scoring: DataFrame) -> DataFrame:
     def scored_in(period: str) -> Column:
         return F.greatest(home[period], away[period]) > 0
 
-    return games.where(
-        F.col("unambiguous") & (home["game_date"] == away["game_date"]) & (home["team_abbr"] != away["team_abbr"])
-    ).select(
+    sides_fit = (home["game_date"] == away["game_date"]) & (home["team_abbr"] != away["team_abbr"])
+    return games.where(F.col("unambiguous") & sides_fit).select(
         "game_id",
         home["game_date"].alias("game_date"),
         season_year(home["game_date"]).alias("season_year"),
@@ -97,14 +96,14 @@ def team_form(results: DataFrame, recent_games: int = 10) -> DataFrame:
         }
 
     games = team_results(results).select("game_id", "team_abbr", "game_date", "margin")
-    numbered = number_rows(games, ["team_abbr"], GAME_ORDER)
+    ordered = in_order(games, ["team_abbr"], GAME_ORDER)
     last_week = Window.partitionBy("team_abbr").orderBy(F.unix_date("game_date")).rangeBetween(-WEEK_DAYS, -1)
     load = (
-        numbered.groupBy(*TEAM_DAY)
+        ordered.rows.groupBy(*TEAM_DAY)
         .count()
         .select(*TEAM_DAY, F.zeroifnull(F.sum("count").over(last_week)).cast("int").alias("games_last_week"))
     )
-    form = with_neighbours(numbered, ["team_abbr"], recent_games, recent_results)
+    form = ordered.with_neighbours(recent_games, recent_results).rows
     return join_summary(form.drop("margin", "position"), load, TEAM_DAY)
 
 
@@ -116,17 +115,16 @@ def team_streaks(results: DataFrame) -> DataFrame:
     keys = ["team_abbr", "season_year"]
     outcome = F.when(F.col("margin") > 0, "W").when(F.col("margin") < 0, "L").otherwise("T")
     games = team_results(results).select(*keys, *GAME_ORDER, outcome.alias("outcome"))
-    looked_back = with_neighbours(
-        number_rows(games, keys, GAME_ORDER),
-        keys=keys,
-        reach=2,
-        columns=lambda season: {
-            "streak_kind": F.lag("outcome").over(season),
-            "kind_before": F.lag("outcome", 2).over(season),
-        },
-    ).where(F.col("streak_kind").isNotNull())
+
+    def last_two(season: WindowSpec) -> dict[str, Column]:
+        return {"streak_kind": F.lag("outcome").over(season), "kind_before": F.lag("outcome", 2).over(season)}
+
     new_streak = F.when(~F.col("streak_kind").eqNullSafe(F.col("kind_before")), F.col("position"))
     length = F.col("position") - F.col("streak_start") + 1
-    return with_running_max(looked_back, keys, "streak_start", new_streak).select(
-        "game_id", "team_abbr", "streak_kind", length.cast("int").alias("streak_length")
+    return (
+        in_order(games, keys, GAME_ORDER)
+        .with_neighbours(2, last_two)
+        .with_running_max("streak_start", new_streak)
+        .rows.where(F.col("streak_kind").isNotNull())
+        .select("game_id", "team_abbr", "streak_kind", length.cast("int").alias("streak_length"))
     )

@@ -1,8 +1,9 @@
-"""What flat one-unit bets returned. ROI is the mean net return, and the input is the table of settled bets."""
+"""What flat one-unit bets returned, from the table of settled bets. ROI is the mean net return."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkbook.functions.dates import season_year
 from rinkbook.operators.bets import GAME_TEAM, REST_PAIR
 from rinkbook.operators.tables import leaderboard
 
@@ -33,7 +34,9 @@ def overall_roi(bets: DataFrame) -> DataFrame:
 
 def rest_roi(bets: DataFrame, too_few: int = TOO_FEW_GAMES) -> DataFrame:
     """The moneyline return for each combination of own and opponent's rest, best first."""
-    groups = bets.groupBy(*REST_PAIR).agg(F.count("*").alias("total_games"), F.avg("ml_net_ret").alias("avg_roi"))
+    groups = bets.groupBy(*REST_PAIR).agg(
+        F.count("*").alias("total_games"), F.avg("ml_net_ret").alias("avg_roi")
+    )
     return leaderboard(groups, "avg_roi", REST_PAIR, qualifies=F.col("total_games") > too_few)
 
 
@@ -89,3 +92,9 @@ def bankroll_curve(bets: DataFrame, stake_fund: float = 1000) -> DataFrame:
         .withColumn("peak", F.greatest(F.max("bankroll").over(so_far), F.lit(float(stake_fund))))
         .drop("profit")
     )
+
+
+def moneyline_roi_by_season(moneyline_bets: DataFrame) -> DataFrame:
+    """Per season, the return of the bets that :func:`rinkbook.operators.bets.settle_moneyline` gives."""
+    by_season = moneyline_bets.groupBy(season_year(F.col("game_date")).alias("season_year"))
+    return by_season.agg(bet_count(), F.sum("won").alias("wins"), roi("ml"))

@@ -29,11 +29,13 @@ MISSED_SHOT = "unsuccessful"
 
 def _banner_rows(banners: Mapping[str, str]) -> Column:
     """The positions of the banners in ``grid``."""
-    return F.array_compact(F.transform("grid", lambda cells, row: F.when(F.get(cells, NAME).isin(*banners), row)))
+    return F.array_compact(
+        F.transform("grid", lambda cells, row: F.when(F.get(cells, NAME).isin(*banners), row))
+    )
 
 
 def _entries(banner_rows: Column, banners: Mapping[str, str]) -> Column:
-    """The rows of ``grid`` between each banner and the next, with their period. Headings above are left out."""
+    """The rows of ``grid`` between each banner and the next, with their period, so without any heading."""
 
     def below(banner_row: Column, next_banner_row: Column) -> Column:
         period = period_lookup(F.col("grid")[banner_row][NAME], banners)

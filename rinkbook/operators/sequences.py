@@ -1,13 +1,15 @@
 """Ordered calculations per key that never give a whole key to one task.
 
-A window partitioned by team or player sorts each key in a single task. Here :func:`number_rows` gives
-every row its ``position`` in one distributed sort, and the other functions work on blocks of consecutive
-positions. What a block needs from the blocks around it is copied or summarised, so results are exact.
+A window partitioned by team or player sorts each key in a single task. Here one distributed sort gives
+every row a ``position``, and windows run over blocks of consecutive positions. What a block needs from the
+blocks around it is copied or summarised, so the results are exact.
 """
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from dataclasses import dataclass, replace
+from math import isqrt
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,78 +17,71 @@ from pyspark.sql import functions as F
 from rinkbook.operators.skew import join_summary
 from rinkbook.staging import materialize
 
-BLOCK_ROWS = 100_000
+SMALLEST_BLOCK = 1000
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add ``position``: 0, 1, 2 and so on through the whole table, by ``keys`` and then by ``order``.
+def block_size(rows: int) -> int:
+    """About the square root, which bounds both a block's rows and a key's number of blocks."""
+    return max(SMALLEST_BLOCK, isqrt(rows))
 
-    The sorted rows are stored before they are counted, since a retried sort may cut its ranges elsewhere.
-    Only one count per Spark partition is collected.
-    """
-    ranges = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
-    rows_before = accumulate((size for _, size, _ in sizes), initial=0)
-    shifts = {number: before - first for (number, _, first), before in zip(sizes, rows_before)}
-    listed = ",".join(str(shifts.get(number, 0)) for number in range(max(shifts, default=0) + 1))
-    shift = F.get(F.split(F.lit(listed), ",").cast("array<bigint>"), "_range")
-    return ranges.withColumn("position", F.col("_serial") + shift).drop("_range", "_serial")
 
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows with a ``position``: 0, 1, 2 and so on through the whole table, one key after the other."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    block_rows: int
+
+    def with_neighbours(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Self:
+        """Add window columns that look at most ``reach`` rows back or ahead within the key.
+
+        ``columns`` is given the ordered window. Rows near a block's edge are lent to the block next to it.
+        """
+        lent = self.rows.withColumn("_block", F.explode(F.sequence(self._block(-reach), self._block(reach))))
+        window = Window.partitionBy(*self.keys, "_block").orderBy("position")
+        at_home = lent.withColumns(dict(columns(window))).where(F.col("_block") == self._block())
+        return replace(self, rows=at_home.drop("_block"))
 
-def _block(position: Column) -> Column:
-    return F.floor(position / BLOCK_ROWS)
+    def with_running_sum(self, name: str, value: Column) -> Self:
+        """Add ``name``, the sum of ``value`` from the key's first row up to and including this one."""
+        return self._with_running(name, value, F.sum, operator.add)
 
+    def with_running_max(self, name: str, value: Column) -> Self:
+        """Add ``name``, the greatest ``value`` from the key's first row up to and including this one."""
+        return self._with_running(name, value, F.max, F.greatest)
 
-def with_neighbours(
-    numbered: DataFrame,
-    keys: Sequence[str],
-    reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-) -> DataFrame:
-    """Add window columns that look at most ``reach`` rows back or ahead within the key.
+    def _block(self, offset: int = 0) -> Column:
+        return F.floor((F.col("position") + offset) / self.block_rows)
 
-    ``columns`` is given the ordered window. Rows near a block's edge are lent to the block next to it.
+    def _with_running(self, name: str, value: Column, aggregate: Callable, combine: Callable) -> Self:
+        group = [*self.keys, "_block"]
+        blocks = self.rows.withColumns({"_block": self._block(), name: value})
+        earlier = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            blocks.groupBy(*group)
+            .agg(aggregate(name).alias(name))
+            .select(*group, aggregate(name).over(earlier).alias("_carried"))
+            .where(F.col("_carried").isNotNull())
+        )
+        so_far = Window.partitionBy(*group).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+        joined = join_summary(blocks.withColumn(name, aggregate(name).over(so_far)), carried, group, "left")
+        total = F.coalesce(combine(F.col(name), F.col("_carried")), name, "_carried")
+        return replace(self, rows=joined.withColumn(name, total).drop("_block", "_carried"))
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedRows:
+    """Number the rows by ``keys`` and then by ``order``.
+
+    The sorted rows are stored before they are counted, since a retried sort may cut its ranges elsewhere.
+    Only one count per range is collected.
     """
-    position = F.col("position")
-    lent = numbered.withColumn(
-        "_block", F.explode(F.sequence(_block(position - reach), _block(position + reach)))
-    )
-    window = Window.partitionBy(*keys, "_block").orderBy(position)
-    return lent.withColumns(dict(columns(window))).where(F.col("_block") == _block(position)).drop("_block")
-
-
-def _with_running(
-    numbered: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    value: Column,
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    group = [*keys, "_block"]
-    blocks = numbered.withColumns({"_block": _block(F.col("position")), name: value})
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(*group)
-        .agg(aggregate(name).alias(name))
-        .select(*group, aggregate(name).over(earlier_blocks).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    so_far = Window.partitionBy(*group).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    within_blocks = blocks.withColumn(name, aggregate(name).over(so_far))
-    total = F.coalesce(combine(F.col(name), F.col("_carried")), name, "_carried")
-    return join_summary(within_blocks, carried, group, "left").withColumn(name, total).drop("_block", "_carried")
-
-
-def with_running_sum(numbered: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add ``name``, the sum of ``value`` from the key's first row up to and including this one."""
-    return _with_running(numbered, keys, name, value, F.sum, operator.add)
-
-
-def with_running_max(numbered: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add ``name``, the greatest ``value`` from the key's first row up to and including this one."""
-    return _with_running(numbered, keys, name, value, F.max, F.greatest)
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*keys, *order).withColumns(places))
+    shifts, total = {}, 0
+    for number, size, first in sorted(ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()):
+        shifts[number] = total - first
+        total += size
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    position = F.col("_serial") + F.get(F.expr(f"array({listed})"), "_range")
+    return OrderedRows(ranges.withColumn("position", position).drop(*places), keys, block_size(total))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.operators.lines import date_rows, has_known_width, sheet_cell
-from rinkbook.operators.sequences import number_rows, with_neighbours
+from rinkbook.operators.sequences import in_order
 from rinkbook.operators.skew import join_summary, not_matching
 from rinkbook.operators.tables import complete_cases
 
@@ -12,7 +12,9 @@ WILDCARD = "?"
 
 
 def _unmapped_counts(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    counts = rows.groupBy("file_name", "team").agg(F.count("*").alias("row_count"))
+    """The number of distinct rows per file and ``team`` for which there is no code."""
+    named = rows.groupBy("file_name", sheet_cell("team").alias("team"))
+    counts = named.agg(F.count_distinct("row_idx").alias("row_count"))
     return not_matching(counts, complete_cases(aliases).select("team"))
 
 
@@ -23,17 +25,11 @@ def odds_sheet_checks(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     that a year was inferred wrongly.
     """
     undated = F.col("game_date").isNull()
-    checked = date_rows(rows).select(
-        "file_name", "row_idx", "game_date", sheet_cell("team").alias("team"), has_known_width().alias("fits")
+    dated = date_rows(rows).select("file_name", "row_idx", "game_date", has_known_width().alias("fits"))
+    stepped = in_order(dated, ["file_name"], [undated, "row_idx"]).with_neighbours(
+        1, lambda sheet: {"step_back": F.datediff(F.lag("game_date").over(sheet), "game_date")}
     )
-    numbered = number_rows(checked, ["file_name"], [undated, "row_idx"])
-    stepped = with_neighbours(
-        numbered,
-        keys=["file_name"],
-        reach=1,
-        columns=lambda sheet: {"step_back": F.datediff(F.lag("game_date").over(sheet), "game_date")},
-    )
-    sheets = stepped.groupBy("file_name").agg(
+    sheets = stepped.rows.groupBy("file_name").agg(
         F.count("*").alias("row_count"),
         F.count_if(~F.col("fits")).alias("wrong_width"),
         F.count_if(undated).alias("undated"),
@@ -41,7 +37,7 @@ def odds_sheet_checks(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         F.max("game_date").alias("last_date"),
         F.greatest(F.max("step_back"), F.lit(0)).alias("max_step_back"),
     )
-    unknown = _unmapped_counts(numbered, aliases).groupBy("file_name").agg(F.sum("row_count").alias("unknown"))
+    unknown = _unmapped_counts(rows, aliases).groupBy("file_name").agg(F.sum("row_count").alias("unknown"))
     return sheets.join(unknown, "file_name", "left").select(
         "file_name",
         "row_count",
@@ -56,9 +52,9 @@ def odds_sheet_checks(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def unmapped_team_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """The spellings for which the alias list has no code, with how often and where they occur."""
-    named = complete_cases(rows.select("file_name", "row_idx", sheet_cell("team").alias("team"))).distinct()
     return (
-        _unmapped_counts(named, aliases)
+        _unmapped_counts(rows, aliases)
+        .where(F.col("team").isNotNull())
         .groupBy("team")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -99,7 +95,9 @@ def alias_suggestions(names: DataFrame, aliases: DataFrame) -> DataFrame:
         .where(F.col("pattern").isNotNull())
     )
     lookups = [(unchanged, 0), (_at_cut("", 1), 1), (_at_cut(WILDCARD, 1), 1), (_at_cut(WILDCARD, 0), 1)]
-    patterns = F.array(*(F.struct(text.alias("pattern"), F.lit(edits).alias("edits")) for text, edits in lookups))
+    patterns = F.array(
+        *(F.struct(text.alias("pattern"), F.lit(edits).alias("edits")) for text, edits in lookups)
+    )
     probes = _split_names(names.select("team")).select("team", F.inline(patterns))
     found = F.when(F.col("alias").isNotNull(), F.struct("edits", "alias"))
     return (

@@ -2,13 +2,19 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rinkbook.staging import materialize
 
 # A key with more rows than this is treated as hot. No real team or player comes near it.
 HOT_KEY_ROWS = 10_000
 # Up to this many hot keys are singled out by name.
 NAMED_HOT_KEYS = 100
+# Small groups reach Python in bundles of about this many rows, since each call costs milliseconds.
+BUNDLE_ROWS = 20_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -52,6 +58,31 @@ def split_by_key_size(rows: DataFrame, key: str, ordinary: Transform, hot: Trans
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def apply_to_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    schema: StructType,
+    in_task: Callable[[pa.Table], pa.Table],
+    across_tasks: Transform,
+    max_rows: int,
+) -> DataFrame:
+    """Solve a problem per group: inside a task if the group has at most ``max_rows`` rows, else by Spark.
+
+    Both functions are given several whole groups at a time, and must return rows of ``schema``.
+    """
+    sizes = rows.groupBy(*keys).count()
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    bundles = max(rows.sparkSession.sparkContext.defaultParallelism, total // BUNDLE_ROWS)
+
+    def in_bundles(small: DataFrame) -> DataFrame:
+        return small.groupBy(F.pmod(F.xxhash64(*keys), F.lit(bundles))).applyInArrow(in_task, schema)
+
+    if largest <= max_rows:
+        return in_bundles(rows)
+    large = materialize(sizes.where(F.col("count") > max_rows).select(*keys))
+    return in_bundles(not_matching(rows, large)).unionByName(across_tasks(materialize(matching(rows, large))))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if they come from fewer files than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

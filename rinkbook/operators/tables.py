@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -74,7 +74,9 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int = 6) -> DataFra
     return rows.orderBy(*map(F.asc_nulls_last, order)).limit(count)
 
 
-def leaderboard(rows: DataFrame, measure: str, ties: Sequence[str], qualifies: Column | None = None) -> DataFrame:
+def leaderboard(
+    rows: DataFrame, measure: str, ties: Sequence[str], qualifies: Column | None = None
+) -> DataFrame:
     """All qualifying rows, highest ``measure`` first, with equal ones in ascending order of ``ties``."""
     qualified = rows if qualifies is None else rows.where(qualifies)
     return qualified.orderBy(F.desc_nulls_last(measure), *ties)
@@ -100,22 +102,23 @@ def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def label_rows(spark: SparkSession, column: str, labels: list[str]) -> DataFrame:
+    """One row per label, so that a report can list even those about which the data says nothing."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(labels)).alias(column))
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts of rows, nulls and distinct values for every column, in one pass over the table."""
     # Adding 0.0 turns -0.0 into 0.0, so that both zeros have one spelling.
-    spelled = rows.select(
-        [(F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name) for name, kind in rows.dtypes]
-    )
-    frequencies = spelled.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
-    every_column = rows.sparkSession.range(1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("count")
-    )
+    values = (F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes)
+    spelled = [value.cast("string").alias(name) for name, value in zip(rows.columns, values)]
+    frequencies = rows.unpivot([], spelled, "column_name", "value").groupBy("column_name", "value").count()
     return (
-        union_fill(frequencies, every_column)
+        union_fill(frequencies, label_rows(rows.sparkSession, "column_name", rows.columns))
         .groupBy("column_name")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.col("value").isNull(), F.col("count")))).alias("null_count"),
             F.count("value").alias("distinct_count"),
         )
     )

@@ -37,6 +37,13 @@ def overall_roi(spark: SparkSession, folder: str) -> DataFrame:
     return returns.overall_roi(scores_odds_table(spark, folder))
 
 
+def moneyline_roi_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The moneyline return per season, including first games and the seasons that have no puck line."""
+    results = bets.moneyline_results(read_table(spark, folder, "team_scoring")).distinct()
+    prices = bets.moneyline_prices(read_table(spark, folder, "book_lines")).distinct()
+    return returns.moneyline_roi_by_season(bets.settle_moneyline(results, prices))
+
+
 def rest_roi(spark: SparkSession, folder: str) -> DataFrame:
     """Which combination of own and opponent's rest pays best on the moneyline."""
     return returns.rest_roi(scores_odds_table(spark, folder))

@@ -27,7 +27,10 @@ def _rows_per_day(named: Mapping[str, DataFrame]) -> DataFrame:
 def _through_csv(spark: SparkSession, named: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     output = scratch_folder(spark)
     catalog.write_csv_tables(spark, named, output)
-    return {name: catalog.read_csv_table(spark, table_path(output, name, "csv"), schemas.TABLES[name]) for name in named}
+    return {
+        name: catalog.read_csv_table(spark, table_path(output, name, "csv"), schemas.TABLES[name])
+        for name in named
+    }
 
 
 def save_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +55,9 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_opponent(spark: SparkSession, folder: str) -> DataFrame:
     """Every scoring row with its opponent, if it has one."""
-    return bets.join_opponent(read_table(spark, folder, "team_scoring"), read_table(spark, folder, "team_games"))
+    return bets.join_opponent(
+        read_table(spark, folder, "team_scoring"), read_table(spark, folder, "team_games")
+    )
 
 
 def join_rest(spark: SparkSession, folder: str) -> DataFrame:

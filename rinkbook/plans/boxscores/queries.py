@@ -73,7 +73,11 @@ def publish_boxscore_tables(spark: SparkSession, folder: str) -> DataFrame:
     }
     copies = (
         read_path(spark, table_path(release, table, extension), boxscores.PUBLISHED[table]).select(
-            F.lit(label).alias("table_name"), F.lit(store).alias("store"), "game_date", "game_id", goals.alias("goals")
+            F.lit(label).alias("table_name"),
+            F.lit(store).alias("store"),
+            "game_date",
+            "game_id",
+            goals.alias("goals"),
         )
         for label, (table, goals) in measured.items()
         for store, extension in {"csv": "csv", "typed": "parquet"}.items()

@@ -65,7 +65,7 @@ def attach_teams(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's number of teams, and of tables before and after opponents are added."""
-    return raw.check_row_count(_archive(spark, folder))
+    return raw.check_row_count(game_teams(spark, folder))
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:

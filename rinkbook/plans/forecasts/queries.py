@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkbook.jobs.analysis import tune_win_model
-from rinkbook.models import per_team, win
+from rinkbook.models import elo, per_team, win
 from rinkbook.models.glm import LinearModel
 from rinkbook.models.goals import fit_goals_model
+from rinkbook.operators.markets import bookmaker_margin
 from rinkbook.plans.betting.queries import scores_odds_table
+from rinkbook.plans.lines.queries import closing_prices
+from rinkbook.plans.teams.queries import game_results
 from rinkbook.sources.catalog import table_path
 from rinkbook.staging import materialize, scratch_folder
 
@@ -62,3 +65,9 @@ def goals_model(spark: SparkSession, folder: str) -> DataFrame:
 def tuned_win_model(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts for the games from 2021 on, by the best of several models trained on the years before."""
     return tune_win_model(spark, folder, table_path(folder, "book_lines"), scratch_folder(spark))["forecasts"]
+
+
+def elo_against_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo ratings and the market's prices, compared as forecasters of home wins."""
+    results = materialize(game_results(spark, folder))
+    return elo.elo_against_market(results, bookmaker_margin(results, closing_prices(spark, folder)))

@@ -63,3 +63,8 @@ def goalie_stints(spark: SparkSession, folder: str) -> DataFrame:
 def goalie_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Every goalie row with a stable id that joins one person's spellings and separates namesakes."""
     return identities.goalie_identities(_spells(spark, folder))
+
+
+def identified_goalie_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Career totals per person rather than per spelling, without repeats and stand-in names."""
+    return identities.identified_careers(goalie_identities(spark, folder))

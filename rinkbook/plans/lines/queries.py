@@ -83,3 +83,9 @@ def unmatched_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that match no game, each with its team's nearest game that has no line."""
     scoring = read_table(spark, folder, "team_scoring")
     return audits.unmatched_lines(read_table(spark, folder, "book_lines"), scoring)
+
+
+def line_date_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The right dates of lines that are a day or a year off, confirmed by the sportsbook's own scores."""
+    scoring = read_table(spark, folder, "team_scoring")
+    return audits.line_date_repairs(read_table(spark, folder, "book_lines"), scoring)

@@ -50,7 +50,8 @@ def season_years(spark: SparkSession, folder: str) -> DataFrame:
 def split_mmdd(spark: SparkSession, folder: str) -> DataFrame:
     """The month and day in each sheet row's first cell."""
     month, day = dates.split_mmdd(lines.sheet_cell("date"))
-    return _rows(spark, folder).select("file_name", "row_idx", month.alias("month"), day.alias("day")).distinct()
+    parts = _rows(spark, folder).select("file_name", "row_idx", month.alias("month"), day.alias("day"))
+    return parts.distinct()
 
 
 def infer_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,8 @@ def infer_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's distinct months and days, with the year and the date that they make."""
-    days = split_mmdd(spark, folder).drop("row_idx").distinct().join(infer_year(spark, folder), ["file_name", "month"])
+    days = split_mmdd(spark, folder).drop("row_idx").distinct()
+    days = days.join(infer_year(spark, folder), ["file_name", "month"])
     return days.withColumn("game_date", dates.assemble_date(F.col("year"), F.col("month"), F.col("day")))
 
 

@@ -93,6 +93,18 @@ BOOK_LINES = struct(
 # Betting lines together with the sheet row that each came from.
 SHEET_LINES = T.StructType([*struct(file_name=TEXT, row_idx=INT), *BOOK_LINES])
 
+SCORES_ODDS = T.StructType(
+    [
+        *TEAM_SCORING,
+        *struct(opp_abbr=TEXT, team_days_off=INT, opp_days_off=INT, season=TEXT),
+        *struct(ml_odds_amer=DOUBLE, tot_handicap=DOUBLE, tot_odds_amer=DOUBLE),
+        *struct(pl_handicap=DOUBLE, pl_odds_amer=DOUBLE),
+        *struct(ml_odds_numeric=DOUBLE, tot_odds_numeric=DOUBLE, pl_odds_numeric=DOUBLE),
+        *struct(goals_game_total=INT, puck_difference=INT, win_loss_res_binary=INT, puck_line_res_binary=INT),
+        *struct(ml_net_ret=DOUBLE, pl_net_ret=DOUBLE),
+    ]
+)
+
 TABLES = {
     "crawl_requests": CRAWL_REQUESTS,
     "site_pages": SITE_PAGES,

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rinkbook import schemas
+from rinkbook.sources.partitioned import read_partitioned
+from rinkbook.sources.releases import all_releases
 from rinkbook.staging import run_together
 
 BOXSCORE_TABLES = ("team_games", "team_scoring", "goalie_games")
@@ -32,9 +34,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table as CSV if its path ends in ``.csv``, and as Parquet otherwise."""
+    """Read a table: CSV if its path ends in ``.csv``, otherwise Parquet, plain or kept in releases."""
     if path.rstrip("/").endswith(".csv"):
         return read_csv_table(spark, path, schema)
+    if any(all_releases(spark, path)):
+        return read_partitioned(spark, path, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

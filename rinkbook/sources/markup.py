@@ -34,23 +34,20 @@ ASCII_SPACE = " \t\n\r\f\v"
 SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
 
 _FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
+# Every piece may also end with the page, and none backtracks, so even a cut-off page takes linear time.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_TAG_END = r"(?:>|\Z)"
-_UNSEEN = "|".join(
-    [
-        r"!--.*?(?:-->|\Z)",
-        r"script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z)",
-        r"style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z)",
-        r"[!?][^>]*+>?",
-    ]
-)
+_COMMENT = r"!--.*?(?:-->|\Z)|[!?][^>]*+>?"
+_CODE = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*+>?|\Z)" for tag in ("script", "style"))
 _TABLE_TAG = r"(?:t[dhr]|table|thead|tbody|tfoot|caption)(?=[\s/>])"
-_OTHER_MARKUP = rf"{_UNSEEN}|/?[a-z]{_ATTRIBUTES}{_TAG_END}"
+_OTHER_MARKUP = rf"{_COMMENT}|{_CODE}|/?[a-z]{_ATTRIBUTES}>?"
 _CONTENT = rf"[^<]*+(?:<(?!/?{_TABLE_TAG})(?:{_OTHER_MARKUP}|)[^<]*+)*+"
 # A cell without spans, entities or inner markup. Most are like that, and runs of them are read in one go.
 _PLAIN_CELL = r"""<t[dh](?:>|(?: (?!\w*span)[\w-]++="[^"<>]*+")++>)[^<&]*+(?:</t[dh]>|(?=<t[dhr]>))"""
 
-_ELEMENT = re.compile(rf"<(?!/|t[dhr]>)(?:{_UNSEEN}|([a-z][^\s/>]*+)({_ATTRIBUTES})(>)?)", _FLAGS)
+# A start tag's name and attributes. The content of a script or style is passed over with its tag.
+_ELEMENT = re.compile(
+    rf"<(?!/|t[dhr]>)(?=([a-z][^\s/>]*+)({_ATTRIBUTES})>|)(?:{_OTHER_MARKUP})", _FLAGS
+)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
 _MARKUP = re.compile(rf"<(?:{_OTHER_MARKUP})", _FLAGS)
 _PLAIN_TEXT = re.compile(r"<[^/][^>]*>([^<]*)")
@@ -75,8 +72,8 @@ def _attribute(attributes: str, name: str) -> str | None:
 def _elements_with(html: str, attribute: str) -> Iterator[tuple[str, str, int]]:
     """Tag name, attribute value and offset of each element that has the attribute."""
     for element in _ELEMENT.finditer(html):
-        tag, attributes, closed = element.groups()
-        if closed and (value := _attribute(attributes, attribute)):
+        tag, attributes = element.groups()
+        if attributes and (value := _attribute(attributes, attribute)):
             yield tag.lower(), value, element.start()
 
 
@@ -144,7 +141,9 @@ def read_links(html: str) -> list[str]:
     return list(dict.fromkeys(href for tag, href, _ in _elements_with(html, "href") if tag == "a"))
 
 
-def read_tables(html: str, keep: str = WANTED_ID, drop: str = WRAPPER_ID) -> list[tuple[str, Grid, str | None]]:
+def read_tables(
+    html: str, keep: str = WANTED_ID, drop: str = WRAPPER_ID
+) -> list[tuple[str, Grid, str | None]]:
     """Id, grid and error of a page's wanted elements. The grid is empty exactly if there is an error."""
     tables = []
     for table_id, (tag, offset) in _wanted_elements(html, keep, drop).items():

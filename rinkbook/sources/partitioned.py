@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkbook import filesystem
-from rinkbook.operators.skew import join_summary
-from rinkbook.sources.releases import current_release, new_release
-from rinkbook.staging import staged
+from rinkbook.operators.skew import matching, not_matching
+from rinkbook.sources.releases import all_releases, current_release, new_release
 
 FOLDER_LIST = "_folders.json"
+MAX_PIECES = 32
 DAY_SECONDS = 86_400
 
 
@@ -38,7 +38,8 @@ def by_day(column: str) -> Partitioning:
 
 def by_month(column: str) -> Partitioning:
     """One partition per calendar month, and one for rows without a date."""
-    return Partitioning("month", column, F.coalesce(F.trunc(column, "month"), F.lit("0001-01-01").cast("date")))
+    undated = F.lit("0001-01-01").cast("date")
+    return Partitioning("month", column, F.coalesce(F.trunc(column, "month"), undated))
 
 
 def by_utc_month(column: str) -> Partitioning:
@@ -52,9 +53,33 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", column, F.pmod(F.xxhash64(column), F.lit(buckets)))
 
 
+def _live_folders(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    """The folders that hold each partition now, relative to the table's own."""
+    release = current_release(spark, table)
+    return json.loads(filesystem.read_text(spark, f"{release}/{FOLDER_LIST}")) if release else {}
+
+
+def read_partitioned(
+    spark: SparkSession, table: str, schema: StructType, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """A table, or some of its partitions, as it is now. Later updates don't change the result."""
+    paths = [
+        f"{table}/{folder}"
+        for label, folders in _live_folders(spark, table).items()
+        if partitions is None or label in partitions
+        for folder in folders
+    ]
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The table stored in ``folder``. Until something is written, it reads as empty."""
+    """The table stored in ``folder``. Until something is written, it reads as empty.
+
+    Updates that compare their rows with the stored ones read them twice, so stage rows that are costly.
+    """
 
     spark: SparkSession
     folder: str
@@ -63,7 +88,7 @@ class PartitionedTable:
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(self._folders())
+        return set(_live_folders(self.spark, self.folder))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to: at most one per calendar day or bucket."""
@@ -71,57 +96,45 @@ class PartitionedTable:
         return {label for (label,) in labels.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it is now. Later updates don't change the result."""
-        paths = [
-            f"{self.folder}/{folder}"
-            for label, folders in self._folders().items()
-            if partitions is None or label in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self.schema.names)
+        """All rows, or those of some partitions."""
+        return read_partitioned(self.spark, self.folder, self.schema, partitions)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to."""
+        return self.read(self.partitions_of(rows) if self.partitions() else ())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving all stored files as they are."""
-        self._write(rows, self._folders(), extend=True)
+        """Add rows. A partition that has come to be spread over many folders is then rewritten as one."""
+        folders = self._write(rows, extend=True)
+        if scattered := {label for label, pieces in folders.items() if len(pieces) > MAX_PIECES}:
+            self.replace_partitions(self.read(scattered))
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose key is not yet stored beside them, so that adding them again changes nothing."""
+        self.append(not_matching(rows, self.beside(rows).select(*keys)))
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace each partition that ``rows`` reach, and clear those of ``emptied`` that they don't."""
-        kept = {label: folders for label, folders in self._folders().items() if label not in emptied}
-        self._write(rows, kept, extend=False)
+        self._write(rows, extend=False, emptied=emptied)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not yet stored in the partitions that they belong to."""
-        stored = self.read(self.partitions_of(rows)).select(*keys).distinct()
-        return join_summary(rows, stored, keys, "left_anti")
-
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not yet stored, so that adding the same rows again changes nothing."""
-        with staged(rows):
-            self.append(self.unseen(rows, keys))
-
-    def upsert(self, rows: DataFrame, replaced: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, replaced: DataFrame) -> set[str]:
         """Remove the stored rows that match a row of ``replaced`` on all its columns, and add ``rows``.
 
-        Both are read twice, so stage them if they are costly. Repeating an upsert changes nothing.
+        Repeating an upsert changes nothing. Returns the partitions that were touched.
         """
-        keys, replaced = replaced.columns, replaced.distinct()
-        source = self.partitioning.source
-        leaving = replaced if source in keys else join_summary(self.read(), replaced, keys, "left_semi")
+        located = self.partitioning.source in replaced.columns
+        leaving = replaced if located else matching(self.read(), replaced)
         touched = self.partitions_of(leaving) | self.partitions_of(rows)
         if touched:
-            staying = join_summary(self.read(touched), replaced, keys, "left_anti")
+            staying = not_matching(self.read(touched), replaced)
             self.replace_partitions(staying.unionByName(rows.select(*self.schema.names)), emptied=touched)
+        return touched
 
-    def _folders(self) -> dict[str, list[str]]:
-        release = current_release(self.spark, self.folder)
-        return json.loads(filesystem.read_text(self.spark, f"{release}/{FOLDER_LIST}")) if release else {}
-
-    def _write(self, rows: DataFrame, folders: dict[str, list[str]], extend: bool) -> None:
+    def _write(self, rows: DataFrame, extend: bool, emptied: Collection[str] = ()) -> dict[str, list[str]]:
         name = self.partitioning.name
         labelled = rows.select(*self.schema.names).withColumn(name, self.partitioning.value)
+        live = _live_folders(self.spark, self.folder)
+        folders = {label: pieces for label, pieces in live.items() if label not in emptied}
         with new_release(self.spark, self.folder) as release:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
             labelled.hint("rebalance", name).write.partitionBy(name).parquet(release)
@@ -130,3 +143,18 @@ class PartitionedTable:
                 earlier = folders.get(label, []) if extend else []
                 folders[label] = [*earlier, f"{release.rpartition('/')[2]}/{written}"]
             filesystem.create_text(self.spark, f"{release}/{FOLDER_LIST}", json.dumps(folders))
+        return folders
+
+
+def superseded_releases(spark: SparkSession, output: str) -> list[str]:
+    """The earlier releases of an output or table from which nothing is read any more.
+
+    The library never removes them; a retention job can, once the queries that began on them have ended.
+    """
+    current = current_release(spark, output)
+    if not current:
+        return []
+    live = _live_folders(spark, output) if filesystem.exists(spark, f"{current}/{FOLDER_LIST}") else {}
+    in_use = {folder.partition("/")[0] for folders in live.values() for folder in folders}
+    earlier = (folder for folder in all_releases(spark, output) if folder < current)
+    return sorted(folder for folder in earlier if folder.rpartition("/")[2] not in in_use)

@@ -23,13 +23,14 @@ def _is_ready(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/{READY}")
 
 
-def _releases(spark: SparkSession, output: str) -> list[str]:
-    return [f"{output.rstrip('/')}/{name}" for name in filesystem.list_names(spark, output, RELEASE)]
+def all_releases(spark: SparkSession, output: str) -> Iterator[str]:
+    """The folders of an output's releases, finished or not, newest first."""
+    return (f"{output.rstrip('/')}/{name}" for name in filesystem.list_names(spark, output, RELEASE))
 
 
 def current_release(spark: SparkSession, output: str) -> str | None:
     """The folder of the newest finished release of an output, if there is one."""
-    return next((folder for folder in reversed(_releases(spark, output)) if _is_ready(spark, folder)), None)
+    return next((folder for folder in all_releases(spark, output) if _is_ready(spark, folder)), None)
 
 
 @contextmanager
@@ -38,11 +39,11 @@ def new_release(spark: SparkSession, output: str, resume: bool = False) -> Itera
 
     With ``resume``, the folder that a stopped run left unfinished is given again, with what is in it.
     """
-    earlier = _releases(spark, output)
-    if resume and earlier and not _is_ready(spark, earlier[-1]):
-        folder = earlier[-1]
+    newest = next(all_releases(spark, output), None)
+    if resume and newest and not _is_ready(spark, newest):
+        folder = newest
     else:
-        number = int(earlier[-1].rpartition(RELEASE)[2]) + 1 if earlier else 1
+        number = int(newest.rpartition(RELEASE)[2]) + 1 if newest else 1
         folder = f"{output.rstrip('/')}/{RELEASE}{number:08d}"
     yield folder
     filesystem.create_text(spark, f"{folder}/{READY}")

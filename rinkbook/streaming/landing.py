@@ -51,7 +51,7 @@ def landed_rows(spark: SparkSession, path: str, schema: StructType, pace: Pace)
 
 
 def landed_workbooks(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """Whole files as a stream, from a folder of them or from a ``.parquet`` table into which they are packed."""
+    """Whole files as a stream, from a folder of them or from a ``.parquet`` table that holds them."""
     if is_workbook_table(path):
         return landed_rows(spark, path, schemas.ODDS_WORKBOOKS, pace)
     reader = _file_stream(spark, pace).format("binaryFile").option("recursiveFileLookup", True)

@@ -7,7 +7,7 @@ from rinkbook import schemas
 from rinkbook.operators.bets import moneyline_prices, moneyline_results, settle_moneyline
 from rinkbook.operators.lines import faulty_sheets, lines_table
 from rinkbook.operators.rest import TEAM_DAY
-from rinkbook.operators.skew import matching
+from rinkbook.operators.skew import matching, not_matching, spread
 from rinkbook.operators.tables import complete_cases, union_all, union_fill
 from rinkbook.sources.catalog import read_path
 from rinkbook.sources.partitioned import PartitionedTable, by_hash, by_month
@@ -30,11 +30,13 @@ def compile_landed_workbooks(
     table = PartitionedTable(spark, f"{output}/lines", schemas.SHEET_LINES, by_month("game_date"))
 
     def append_lines(files: DataFrame) -> None:
-        with staged(scan_workbooks(files)) as scanned:
+        with staged(scan_workbooks(spread(files))) as scanned:
             rows = sheet_rows(scanned)
-            misshapen = faulty_sheets(rows).select("file_name", F.format_string("%d columns wide", "n_cols").alias("reason"))
-            files_set_aside(spark, output).append_unseen(union_all(unreadable_files(scanned), misshapen), ["file_name"])
-            table.append_unseen(lines_table(rows, aliases), ["file_name"])
+            width = F.format_string("%d columns wide", "n_cols").alias("reason")
+            unusable = union_all(unreadable_files(scanned), faulty_sheets(rows).select("file_name", width))
+            files_set_aside(spark, output).append_unseen(unusable, ["file_name"])
+            with staged(lines_table(rows, aliases)) as compiled:
+                table.append_unseen(compiled, ["file_name"])
 
     return feed(table, landed_workbooks(spark, workbooks_path, pace), append_lines, pace)
 
@@ -57,8 +59,9 @@ def settle_as_they_arrive(
     def settle_batch(batch: DataFrame) -> None:
         with staged(batch.distinct()) as arrived:
             arrivals.append_unseen(arrived, arrived.columns)
-            waiting = matching(arrivals.read(arrivals.partitions_of(arrived)), arrived.select(*TEAM_DAY))
-            settled = settle_moneyline(*(complete_cases(waiting.select(*side.columns)) for side in (results, prices)))
-            bets.append_unseen(settled, settled.columns)
+            waiting = matching(arrivals.beside(arrived), arrived.select(*TEAM_DAY))
+            sides = (complete_cases(waiting.select(*side.columns)) for side in (results, prices))
+            settled = settle_moneyline(*sides)
+            bets.append(not_matching(settled, bets.beside(arrived)))
 
     return feed(bets, both, settle_batch, pace)

@@ -20,7 +20,8 @@ def ingest_new_pages(spark: SparkSession, pages_path: str, output: str, pace: Pa
     archive = PartitionedTable(spark, output, extract_tables(pages).schema, by_day("game_date"))
 
     def append_tables(batch: DataFrame) -> None:
-        archive.append(extract_tables(successful_fetches(archive.unseen(batch, ["fetch_id"]))))
+        seen = archive.beside(batch).select("fetch_id").distinct()
+        archive.append(extract_tables(successful_fetches(batch).join(seen, "fetch_id", "left_anti")))
 
     return feed(archive, pages, append_tables, pace)
 
@@ -37,9 +38,9 @@ def watch_fetches(spark: SparkSession, pages_path: str, output: str, pace: Pace
 
     def recount_hours(batch: DataFrame) -> None:
         with staged(fetch_log(batch)) as fetches:
-            log.append(log.unseen(fetches, ["fetch_id"]))
+            log.append_unseen(fetches, ["fetch_id"])
             touched = fetches.select("hour_start")
-            with staged(fetch_health(matching(log.read(log.partitions_of(touched)), touched))) as counted:
+            with staged(fetch_health(matching(log.beside(touched), touched))) as counted:
                 hours.upsert(counted, touched)
 
     return feed(hours, pages, recount_hours, pace)

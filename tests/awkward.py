@@ -12,11 +12,59 @@ from pathlib import Path
 from rinkbook import schemas
 from tests.support import stored_rows, write_table
 
-JUNK_TEXT = [None, "", " ", "NA", "n/a", " 7 ", "3.0", "3.", "3.5", "+2", "-.5", "1e3", "12\n", "٣", "99999999999"]
-JUNK_TEXT += ["60", "7:5", "1:2:3", "99999999999:00", "2 min", "2  min", "OT Period", "Shootout", "TOTAL", "sv%"]
-JUNK_NAMES = [None, "", "NA", " padded ", 'say "hi", twice', "two\nlines", "back\\slash", "Empty Net", "😀", "ﬁ"]
+JUNK_TEXT = [
+    None,
+    "",
+    " ",
+    "NA",
+    "n/a",
+    " 7 ",
+    "3.0",
+    "3.",
+    "3.5",
+    "+2",
+    "-.5",
+    "1e3",
+    "12\n",
+    "٣",
+    "99999999999",
+]
+JUNK_TEXT += [
+    "60",
+    "7:5",
+    "1:2:3",
+    "99999999999:00",
+    "2 min",
+    "2  min",
+    "OT Period",
+    "Shootout",
+    "TOTAL",
+    "sv%",
+]
+JUNK_NAMES = [
+    None,
+    "",
+    "NA",
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "back\\slash",
+    "Empty Net",
+    "😀",
+    "ﬁ",
+]
 JUNK_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, 100.0, -100.0, -150.0, 12.5]
-JUNK_DATES = [None, "", "soon", "2014-02-30", "2014-2-3", " 2013-04-10 ", "2013-04-10\n", "2013-04-10T00", "2012-01-01"]
+JUNK_DATES = [
+    None,
+    "",
+    "soon",
+    "2014-02-30",
+    "2014-2-3",
+    " 2013-04-10 ",
+    "2013-04-10\n",
+    "2013-04-10T00",
+    "2012-01-01",
+]
 SHEET_DATES = ["101", "0101", "1301", "230", " 1204.0 ", "000", "12045", "1204.5", "Date", None]
 HOT = "HOTTY"
 
@@ -71,11 +119,15 @@ class _Damage:
             self.shift(row, 0.03)
         strays = ['//*[@id="STRAY_adv"]', '//*[@id="_goalies"]', '//*[@id="scoring_by_period"]', "unframed"]
         fetches = {row["fetch_id"]: row for row in rows}.values()
-        return self.repeated(rows + [{**row, "xpath": self.random.choice(strays)} for row in fetches if self.hits(0.1)])
+        return self.repeated(
+            rows + [{**row, "xpath": self.random.choice(strays)} for row in fetches if self.hits(0.1)]
+        )
 
     def odds_rows(self, rows: list[dict]) -> list[dict]:
         rows = list({(row["file_name"], row["row_idx"]): row for row in rows}.values())
-        rows += [{**row, "file_name": "odds later.xlsx", "row_idx": number} for number, row in enumerate(rows[:9])]
+        rows += [
+            {**row, "file_name": "odds later.xlsx", "row_idx": number} for number, row in enumerate(rows[:9])
+        ]
         for row in rows:
             first = self.random.choice(SHEET_DATES) if self.hits(0.04) else row["cells"][0]
             row["cells"] = self.cells([first, *row["cells"][1:]])

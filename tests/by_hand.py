@@ -1,4 +1,4 @@
-"""Slow, plain versions of the page and workbook readers, built on the standard library's parsers."""
+"""Slow, plain, single-machine versions of the page reader, the workbook reader and the metrics."""
 
 import io
 import re
@@ -7,6 +7,8 @@ from html.parser import HTMLParser
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
+import numpy as np
+
 from rinkbook.functions.locators import GAME_LINK, INDEX_PATH, WANTED_ID, WRAPPER_ID
 
 SECTIONS = ("thead", "tbody", "tfoot", "caption")
@@ -94,7 +96,9 @@ def links(pages: list[dict]) -> set[tuple]:
 
 def tables_of(fetch: dict) -> list[tuple]:
     """Locator, grid and whether it failed, for each wanted id of a fetch."""
-    return [(f'//*[@id="{name}"]', grid, None if grid else "failed") for name, grid in fetch["page"].grids.items()]
+    return [
+        (f'//*[@id="{name}"]', grid, None if grid else "failed") for name, grid in fetch["page"].grids.items()
+    ]
 
 
 def raw_tables(pages: list[dict]) -> list[tuple]:
@@ -115,7 +119,8 @@ def _first_sheet(content: bytes) -> dict[tuple[int, int], str]:
     book = zipfile.ZipFile(io.BytesIO(content))
 
     def nodes(part: str, tag: str) -> list:
-        return minidom.parseString(book.read(part)).getElementsByTagName(tag) if part in book.namelist() else []
+        xml = book.read(part) if part in book.namelist() else "<missing/>"
+        return minidom.parseString(xml).getElementsByTagName(tag)
 
     first_tab = nodes("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
     relations = nodes("xl/_rels/workbook.xml.rels", "Relationship")
@@ -124,7 +129,8 @@ def _first_sheet(content: bytes) -> dict[tuple[int, int], str]:
     values = {}
     for cell in nodes("xl/" + target.removeprefix("/xl/"), "c"):
         address = cell.getAttribute("r")
-        text = strings[int(_text(cell, "v"))] if cell.getAttribute("t") == "s" else _text(cell, "v") + _text(cell, "t")
+        stored = _text(cell, "v") + _text(cell, "t")
+        text = strings[int(stored)] if cell.getAttribute("t") == "s" else stored
         if text.strip(" ") and int(address[1:]) > 1:
             values[int(address[1:]), ord(address[0]) - ord("A")] = text.strip(" ")
     return values
@@ -155,6 +161,7 @@ def workbook(sheet_data: str, shared_strings: str = "") -> bytes:
         return f'<Relationships xmlns="{namespace}">{"".join(entries)}</Relationships>'
 
     tabs = '<sheet name="Odds" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
+    sheet = f'<worksheet xmlns="{main}"><sheetData>{sheet_data}</sheetData></worksheet>'
     parts = {
         "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{kinds}"><sheets>{tabs}</sheets></workbook>',
@@ -165,7 +172,7 @@ def workbook(sheet_data: str, shared_strings: str = "") -> bytes:
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{main}">{shared_strings}</sst>',
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{main}"><sheetData>{sheet_data}</sheetData></worksheet>',
+        "xl/worksheets/sheet2.xml": sheet,
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
@@ -176,5 +183,16 @@ def workbook(sheet_data: str, shared_strings: str = "") -> bytes:
 
 def workbook_of(rows: list[list[str]]) -> bytes:
     """A workbook with a heading and then the given rows as inline text."""
-    cells = ("".join(f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in row) for row in [["Date"], *rows])
+    cells = (
+        "".join(f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in row)
+        for row in [["Date"], *rows]
+    )
     return workbook("".join(f"<row>{row}</row>" for row in cells))
+
+
+def forecast_metrics(chances, outcomes) -> tuple:
+    """Count, Brier score, log loss, and the area under the ROC curve from all pairs of a win and a loss."""
+    p, won = np.asarray(chances), np.asarray(outcomes, dtype=bool)
+    held = p.clip(1e-6, 1 - 1e-6)
+    auc = (np.sign(np.subtract.outer(p[won], p[~won])).mean() + 1) / 2
+    return len(p), ((p - won) ** 2).mean(), -np.log(np.where(won, held, 1 - held)).mean(), auc

@@ -37,7 +37,9 @@ CASES = {
     "parse_iso_date": (
         dates.parse_iso_date,
         "string",
-        {" 2020-02-29 ": day("2020-02-29")} | dict.fromkeys(["2021-02-29", "2021-3-8", "2021", "2021-03-08T"]),
+        {" 2020-02-29 ": day("2020-02-29")} | dict.fromkeys(
+            ["2021-02-29", "2021-3-8", "2021", "2021-03-08T"]
+        ),
     ),
     "split_mmdd": (
         both(dates.split_mmdd),

@@ -49,26 +49,29 @@ def test_a_hot_day_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, tmp_pa
 
 @pytest.mark.parametrize("block_rows", [1, 7, 1000])
 def test_blocks_give_what_one_window_per_key_would(spark, monkeypatch, block_rows):
-    monkeypatch.setattr(sequences, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(sequences, "block_size", lambda _: block_rows)
     rare = F.when(F.col("value") % 20 == 0, F.col("value") % 1000)
 
     def nearby(window):
-        return {"next": F.lead("value").over(window), "recent": F.count(rare).over(window.rowsBetween(-10, -1))}
+        return {
+            "next": F.lead("value").over(window),
+            "recent": F.count(rare).over(window.rowsBetween(-10, -1)),
+        }
 
     with settings(spark, AS_IF_LARGE):
         rows = skewed_rows(spark, 3000)
-        numbered = sequences.number_rows(rows, ["key"], ["value"])
-        whole_key = Window.partitionBy("key").orderBy("value")
+        ordered = sequences.in_order(rows, ["key"], ["value"])
+        numbered, whole_key = ordered.rows, Window.partitionBy("key").orderBy("value")
         assert [row.position for row in numbered.orderBy("key", "value").collect()] == list(range(3000))
-        assert_same_rows(sequences.with_neighbours(numbered, ["key"], 10, nearby), numbered.withColumns(nearby(whole_key)))
-        for running, aggregate in [(sequences.with_running_sum, F.sum), (sequences.with_running_max, F.max)]:
+        assert_same_rows(ordered.with_neighbours(10, nearby).rows, numbered.withColumns(nearby(whole_key)))
+        for running, aggregate in [(ordered.with_running_sum, F.sum), (ordered.with_running_max, F.max)]:
             expected = numbered.withColumn("so_far", aggregate(rare).over(whole_key))
-            assert_same_rows(running(numbered, ["key"], "so_far", rare), expected)
+            assert_same_rows(running("so_far", rare).rows, expected)
 
 
 @pytest.mark.parametrize("name", ["team_form", "streak_roi", "goalie_stints", "odds_sheet_checks"])
 def test_ordered_queries_are_exact_across_block_borders(spark, awkward_tables, monkeypatch, name):
-    monkeypatch.setattr(sequences, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(sequences, "block_size", lambda _: 3)
     with settings(spark, AS_IF_LARGE):
         assert_same_rows(all_queries()[name](spark, awkward_tables), by_sql(name, awkward_tables).fetchall())
 

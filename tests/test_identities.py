@@ -1,5 +1,7 @@
 """Which goalie rows are taken to be one person."""
 
+import unicodedata
+from collections import defaultdict
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -15,7 +17,10 @@ def spells(person: str | None, name: str | None, team: str, start: str, games: i
     rows = []
     for date in (day(start) + timedelta(5 * number) for number in range(games)):
         game = {"game_id": f"{date}{team}", "game_date": date}
-        rows += [game | {"team_abbr": team, "player": name, "decision": person}, game | {"team_abbr": f"{team[0]}0"}]
+        rows += [
+            game | {"team_abbr": team, "player": name, "decision": person},
+            game | {"team_abbr": f"{team[0]}0"},
+        ]
     return rows
 
 
@@ -28,7 +33,11 @@ ONE_PERSON_EACH = [
     *spells("father", "Sam Berg", "A1", "2001-01-01"),
     *spells("son", "Sam Berg", "A1", "2021-01-01"),
     *spells("junior", "Sam Berg, Jr.", "A1", "2021-01-01"),
-    *(row for name in (None, " ", "Empty Net", "UNLISTED GOALIE") for row in spells(None, name, "A1", "2018-01-01")),
+    *(
+        row
+        for name in (None, " ", "Empty Net", "UNLISTED GOALIE")
+        for row in spells(None, name, "A1", "2018-01-01")
+    ),
 ]
 NAMESAKES = [
     *spells("Kim of A", "Kim Lee", "A1", "2018-01-01"),
@@ -58,5 +67,23 @@ def test_no_row_is_lost_and_spellings_merge(spark, tables):
     identified = queries.goalie_identities(spark, tables)
     stored = [tuple(row.values()) for row in stored_rows(tables, "goalie_games")]
     assert_same_rows(identified.drop("goalie_id", "goalie_name"), stored)
-    ids_per_name = identified.groupBy(F.upper(F.trim("player"))).agg(F.count_distinct("goalie_name").alias("names"))
+    ids_per_name = identified.groupBy(F.upper(F.trim("player"))).agg(
+        F.count_distinct("goalie_name").alias("names")
+    )
     assert ids_per_name.where("names > 1").isEmpty()
+
+
+def test_careers_add_up_across_spellings(spark, sample_tables):
+    """The sample tables have no namesakes, so there a person is a name in any of its spellings."""
+    people = defaultdict(set)
+    for row in stored_rows(sample_tables, "goalie_games"):
+        name = unicodedata.normalize("NFC", row.pop("player") or "").strip().upper()
+        if name not in ("", "EMPTY NET", "UNLISTED GOALIE"):
+            people[name].add(tuple(row.values()))
+    expected = []
+    for rows in people.values():
+        game_ids, dates, *_ = zip(*rows)
+        goals, shots = map(sum, zip(*((ga, sa) for *_, ga, sa, _ in rows if None not in (ga, sa))))
+        expected.append((len(set(game_ids)), min(dates), max(dates), shots, goals))
+    careers = queries.identified_goalie_careers(spark, sample_tables)
+    assert_same_rows(careers.select("games", "first_date", "last_date", "sa", "ga"), expected)

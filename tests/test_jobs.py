@@ -1,11 +1,15 @@
 """The batch jobs as a user runs them: outputs, quarantines, stops and reruns."""
 
+from zlib import crc32
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from rinkbook import cli, schemas
 from rinkbook.jobs import analysis, end_to_end, merge
 from rinkbook.jobs.boxscores import PUBLISHED, RowCountError, publish_boxscores
+from rinkbook.operators.bets import scores_odds_table
 from rinkbook.operators.tables import count_changes
 from rinkbook.plans.betting import queries as betting
 from rinkbook.plans.boxscores.queries import game_table, scoring_table
@@ -16,7 +20,16 @@ from rinkbook.sources.catalog import read_path, read_table
 from rinkbook.sources.releases import current_release
 from rinkbook.staging import materialize
 from tests import by_hand
-from tests.support import Stopped, arrow_table, assert_same_rows, by_sql, quarantined, stop_at_release, stored_rows
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    by_sql,
+    quarantined,
+    stop_at_release,
+    stored_rows,
+    write_table,
+)
 
 SOURCES = ("site_pages", "odds_workbooks", "team_aliases")
 
@@ -24,14 +37,18 @@ SOURCES = ("site_pages", "odds_workbooks", "team_aliases")
 def bets_from_sources(folder: str) -> list[tuple]:
     stored = {
         "raw_tables": arrow_table(schemas.RAW_TABLES, by_hand.raw_tables(stored_rows(folder, "site_pages"))),
-        "odds_rows": arrow_table(schemas.ODDS_ROWS, by_hand.sheet_rows(stored_rows(folder, "odds_workbooks"))),
+        "odds_rows": arrow_table(
+            schemas.ODDS_ROWS, by_hand.sheet_rows(stored_rows(folder, "odds_workbooks"))
+        ),
     }
 
     def built(table: str, result: str) -> pa.Table:
         return arrow_table(schemas.TABLES[table], by_sql(result, folder, **stored).fetchall())
 
     results = {"team_games": "game_table", "team_scoring": "scoring_table", "book_lines": "lines_table"}
-    return by_sql("scores_odds_table", folder, **{name: built(name, result) for name, result in results.items()}).fetchall()
+    return by_sql(
+        "scores_odds_table", folder, **{name: built(name, result) for name, result in results.items()}
+    ).fetchall()
 
 
 def test_publishing_gives_both_formats_and_a_quarantine(spark, awkward_tables, tmp_path):
@@ -43,7 +60,9 @@ def test_publishing_gives_both_formats_and_a_quarantine(spark, awkward_tables, t
         assert_same_rows(read_path(spark, f"{release}/{table}.parquet", PUBLISHED[table]), expected)
         as_csv = [[None if value == "NA" else value for value in row] for row in expected]
         assert_same_rows(read_path(spark, f"{release}/{table}.csv", PUBLISHED[table]), as_csv)
-    assert_same_rows(quarantined(spark, release, "rejected_games"), by_sql("scoring_rejects", awkward_tables).fetchall())
+    assert_same_rows(
+        quarantined(spark, release, "rejected_games"), by_sql("scoring_rejects", awkward_tables).fetchall()
+    )
     assert not quarantined(spark, release, "failed_goalie_grids").isEmpty()
 
     with pytest.raises(RowCountError):
@@ -55,7 +74,9 @@ def test_the_reports_equal_the_single_queries(spark, tables, tmp_path):
     reports = analysis.deliver_reports(spark, tables, f"{tables}/book_lines.parquet", str(tmp_path))
     sizes = []
     for name, report in reports.items():
-        assert_same_rows(report, value_bets(spark, tables) if name == "value_bets" else by_sql(name, tables).fetchall())
+        assert_same_rows(
+            report, value_bets(spark, tables) if name == "value_bets" else by_sql(name, tables).fetchall()
+        )
         counts = [row[betting.COVERAGE_COLUMNS.get(name, "games")] for row in report.collect()]
         sizes.append((name, len(counts), sum(counts)))
     assert len(sizes) == 7
@@ -93,31 +114,57 @@ def test_merging_games_is_all_or_nothing_and_can_be_repeated(spark, small_tables
     assert_same_rows(table.read(), stored)
     for _ in range(2):
         merge.merge_scoring(table, incoming)
-        assert_same_rows(table.read(), [row[:-1] for row in by_sql("upsert_scoring", small_tables).fetchall()])
-
-
-@pytest.mark.parametrize("late_rows", ["the archive", "some games of the last season"])
-def test_a_refresh_leaves_what_settling_afresh_would_give(spark, small_tables, tmp_path, late_rows):
-    inputs = merge.BetInputs(*(read_table(spark, small_tables, name) for name in betting.BET_INPUTS))
-    if late_rows == "the archive":
-        lines = merge.placeable_lines(lines_table(spark, small_tables), str(tmp_path))
-        late = [scoring_table(spark, small_tables), game_table(spark, small_tables), lines]
-        expected = by_sql("resettled_bets", small_tables)
-    else:
-        delays = [f"game_date > '2021-03-01' AND day(game_date) % {step} = 0" for step in (4, 5, 7)]
-        twice_dated = "game_id NOT IN (SELECT game_id FROM {rows} GROUP BY ALL HAVING count(DISTINCT game_date) > 1)"
-        late = [rows.where(delay) for rows, delay in zip(inputs, delays)]
-        late[:2] = [spark.sql(f"SELECT * FROM {{late}} WHERE {twice_dated}", late=part, rows=rows) for part, rows in zip(late[:2], inputs)]
-        inputs = merge.BetInputs(*(materialize(rows.exceptAll(part)) for rows, part in zip(inputs, late)))
-        expected = by_sql("scores_odds_table", small_tables)
-    late = merge.BetInputs(*map(materialize, late))
-    table = merge.store_table(merge.scores_odds_table(*inputs), f"{tmp_path}/bets")
+        assert_same_rows(
+            table.read(), [row[:-1] for row in by_sql("upsert_scoring", small_tables).fetchall()]
+        )
+
 
+def assert_refresh_gives(expected: list[tuple], inputs: list, late: list, folder: str) -> None:
+    """Also after a stop, and a second refresh changes nothing."""
+    inputs, late = (merge.BetInputs(*map(materialize, tables)) for tables in (inputs, late))
+    table = merge.store_table(scores_odds_table(*inputs), folder)
     with stop_at_release(1):
         merge.refresh_bets(table, inputs, late)
     assert not count_changes(*merge.refresh_bets(table, inputs, late)).isEmpty()
     assert count_changes(*merge.refresh_bets(table, inputs, late)).isEmpty()
-    assert_same_rows(table.read(), expected.fetchall())
+    assert_same_rows(table.read(), expected)
+
+
+def test_a_refresh_with_earlier_seasons_equals_settling_afresh(spark, small_tables, tmp_path):
+    inputs = [read_table(spark, small_tables, name) for name in betting.BET_INPUTS]
+    lines = merge.placeable_lines(lines_table(spark, small_tables), str(tmp_path))
+    late = [scoring_table(spark, small_tables), game_table(spark, small_tables), lines]
+    assert_refresh_gives(by_sql("resettled_bets", small_tables).fetchall(), inputs, late, f"{tmp_path}/bets")
+
+
+def test_a_refresh_with_scattered_late_rows_equals_settling_afresh(spark, small_tables, tmp_path):
+    whole = [read_table(spark, small_tables, name) for name in betting.BET_INPUTS]
+    delayed = ["hash(game_id) % 17 = 0", "hash(game_id) % 19 = 0", "hash(team_abbr, game_date) % 23 = 0"]
+    inputs = [rows.where(f"NOT {is_late}") for rows, is_late in zip(whole, delayed)]
+    late = [rows.where(is_late) for rows, is_late in zip(whole, delayed)]
+    assert_refresh_gives(by_sql("scores_odds_table", small_tables).fetchall(), inputs, late, str(tmp_path))
+
+
+def test_a_store_that_is_filled_in_two_updates_answers_as_the_whole_tables_do(spark, small_tables, tmp_path):
+    store = f"{tmp_path}/store"
+
+    def update(part: int) -> DataFrame:
+        for name, keys in merge.MERGE_KEYS.items():
+            rows = stored_rows(small_tables, name)
+            half = [row for row in rows if crc32(repr([row[key] for key in keys]).encode()) % 2 == part]
+            write_table(tmp_path / str(part), name, half)
+        return merge.update_store(spark, f"{tmp_path}/{part}", f"{tmp_path}/{part}/book_lines.parquet", store)
+
+    update(0)
+    with stop_at_release(3):
+        update(1)
+    bets, goalie_roi = update(1), all_queries()["goalie_roi"](spark, store)
+
+    # A merge takes equal lines once.
+    lines = {tuple(line.values()) for line in stored_rows(small_tables, "book_lines")}
+    for name, result in [("scores_odds_table", bets), ("goalie_roi", goalie_roi)]:
+        expected = by_sql(name, small_tables, book_lines=arrow_table(schemas.BOOK_LINES, lines))
+        assert_same_rows(result, expected.fetchall())
 
 
 def test_the_commands_chain_from_pages_to_reports(spark, small_tables, tmp_path):
@@ -130,9 +177,13 @@ def test_the_commands_chain_from_pages_to_reports(spark, small_tables, tmp_path)
     run(f"backfill --pages {pages} --first-day 2013-01-01 --last-day 2015-01-01 --archive", "archive")
     boxscores = run(f"publish --archive {tmp_path}/archive --output", "boxscores")
     lines = run(f"compile-lines --workbooks {workbooks} --aliases {aliases} --output", "lines")
-    reports = run(f"reports --tables {boxscores} --lines {lines}/book_lines.csv --goalie-year 2013 --output", "reports")
+    reports = run(
+        f"reports --tables {boxscores} --lines {lines}/book_lines.csv --goalie-year 2013 --output", "reports"
+    )
 
-    assert spark.read.parquet(f"{reports}/overall_roi.parquet").first().bets == len(bets_from_sources(small_tables))
+    assert spark.read.parquet(f"{reports}/overall_roi.parquet").first().bets == len(
+        bets_from_sources(small_tables)
+    )
     assert not spark.read.parquet(f"{reports}/goalie_roi.parquet").isEmpty()
 
 

@@ -52,13 +52,19 @@ def test_the_first_element_of_an_id_decides():
     assert read_tables(html) == [("scoring", [], "not a table"), ("penalty", [], "table has no rows")]
 
 
+def test_a_script_s_own_id_counts():
+    assert read_tables("<script id=scoring><table id=penalty></script>") == [("scoring", [], "not a table")]
+
+
 def test_links():
     html = """<A HREF='/a?x=1&amp;y=2'><a class=go href=/b/c.html><a name=top><a title="<!--" href="/d">
         <a href="/d"><link href="/e"><!-- <a href="/f"> --><a href="/cut"""
     assert read_links(html) == ["/a?x=1&y=2", "/b/c.html", "/d"]
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<td ", "<", "<!--", '<a b="', "<script>", "<td>", "<a=", "</td", '<td a="b"'])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<td ", "<", "<!--", '<a b="', "<script>", "<td>", "<a=", "</td", '<td a="b"']
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     read_tables("<table id=scoring><tr><td>" + piece * 200_000)
@@ -69,8 +75,25 @@ PIECES = [
     *("<tr>", "</tr>", "<TR class='a'>", "<td>", "</td>", "<th>", "</TH>", "</td >", "<thead>", "</tbody>"),
     *('<td colspan="2">', "<td ROWSPAN=2>", "<th rowspan=3 colspan='2'>", "<caption>", "</caption>"),
     *("<td>plain</td>", '<td class="left" data-stat="x"> plain', '<th title="a > b">', "</tr>\n<tr>"),
-    *("text", " ", "\n", "é", "&amp;", "&#248;", "1 < 2 ", "<b>", "</b>", "<br>", "<a title='a > b' href=/x>"),
-    *("<!-- <td id=penalty> -->", "<script>'</table>'</script>", "<span id=penalty>", "</table><table id=A_adv>"),
+    *(
+        "text",
+        " ",
+        "\n",
+        "é",
+        "&amp;",
+        "&#248;",
+        "1 < 2 ",
+        "<b>",
+        "</b>",
+        "<br>",
+        "<a title='a > b' href=/x>",
+    ),
+    *(
+        "<!-- <td id=penalty> -->",
+        "<script>'</table>'</script>",
+        "<span id=penalty>",
+        "</table><table id=A_adv>",
+    ),
 ]
 
 

@@ -10,9 +10,12 @@ from rinkbook.models.glm import LinearModel
 from rinkbook.models.per_team import team_win_models
 from rinkbook.plans.betting.queries import rest_roi_bootstrap, scores_odds_table
 from rinkbook.plans.forecasts import queries
+from tests import by_hand
 from tests.support import assert_same_rows, by_sql, frame, sql_frame, stored_rows, write_table
 
-BETS = "team_abbr string, team_days_off int, opp_days_off int, ml_odds_numeric double, win_loss_res_binary int"
+BETS = (
+    "team_abbr string, team_days_off int, opp_days_off int, ml_odds_numeric double, win_loss_res_binary int"
+)
 
 
 def logistic(score):
@@ -75,16 +78,16 @@ def test_walk_forward(spark, tables, bets):
         training, test = bets[years < year], bets[years == year]
         est = forecast(training, test)
         games, _, roi = backtest(test, est, 0.01)
-        expected.append((year, len(training), len(test), games, roi, ((est - test.win_loss_res_binary) ** 2).mean()))
+        expected.append(
+            (year, len(training), len(test), games, roi, ((est - test.win_loss_res_binary) ** 2).mean())
+        )
     assert_same_rows(queries.walk_forward_value_bets(spark, tables), expected)
 
 
 def test_metrics_against_all_pairs(spark, tables, bets):
-    won, expected = bets.win_loss_res_binary.to_numpy() == 1, []
-    for name, p in [("model", forecast(bets, bets)), ("market", 1 / bets.ml_odds_numeric.to_numpy())]:
-        held = p.clip(1e-6, 1 - 1e-6)
-        auc = (np.sign(np.subtract.outer(p[won], p[~won])).mean() + 1) / 2
-        expected.append((name, len(p), ((p - won) ** 2).mean(), -np.log(np.where(won, held, 1 - held)).mean(), auc))
+    forecasts = {"model": forecast(bets, bets), "market": 1 / bets.ml_odds_numeric}
+    won = bets.win_loss_res_binary
+    expected = [(name, *by_hand.forecast_metrics(chances, won)) for name, chances in forecasts.items()]
     assert_same_rows(queries.win_model_metrics(spark, tables), expected)
 
 
@@ -116,7 +119,9 @@ def test_team_models(spark, tables, bets):
 
 def test_tiny_teams_and_a_team_too_large_for_one_task(spark):
     rows = [("TWO", 1, 300, 2.0, 1), ("TWO", 200, 1, 2.0, 0), ("SAME", 1, 1, 2.0, 1), ("SAME", 1, 1, 2.0, 0)]
-    rows += [("UNBEATEN", 1, 2, 1.5, 1)] + [("LARGE", n % 5, n % 3, 1.2 + n / 40, n * n % 7 % 2) for n in range(60)]
+    rows += [("UNBEATEN", 1, 2, 1.5, 1)] + [
+        ("LARGE", n % 5, n % 3, 1.2 + n / 40, n * n % 7 % 2) for n in range(60)
+    ]
     bets = frame(spark, BETS, rows)
     assert_same_rows(team_win_models(bets, max_counts_per_task=10), team_models_by_hand(bets.toPandas()))
 
@@ -127,7 +132,9 @@ def test_without_bets_reports_keep_their_shape(spark):
     assert_same_rows(model.to_table(spark), [(term, None, 0) for term in ["intercept", *win.FEATURES]])
     assert_same_rows(win.value_bets(counts, model), [(0, None)])
     assert_same_rows(win.value_threshold_sweep(counts, model), [(edge, 0, 0, None) for edge in range(11)])
-    assert_same_rows(win.win_model_metrics(counts, model), [(name, 0, None, None, None) for name in ("model", "market")])
+    assert_same_rows(
+        win.win_model_metrics(counts, model), [(name, 0, None, None, None) for name in ("model", "market")]
+    )
 
 
 @pytest.mark.parametrize(
@@ -145,6 +152,13 @@ def test_a_fit_without_a_unique_optimum_still_returns(spark, rows):
     assert win.fit_win_model(win.outcome_counts(frame(spark, BETS, rows))).train_rows == len(rows)
 
 
+def test_every_held_out_game_gets_a_forecast(spark, awkward_tables):
+    bets = sql_frame("scores_odds_table", awkward_tables)
+    held_out = {(bet.game_id, bet.team_abbr) for bet in bets.itertuples() if bet.game_date.year >= 2021}
+    forecasts = queries.tuned_win_model(spark, awkward_tables)
+    assert_same_rows(forecasts.where("est > 0 AND est < 1").drop("est"), held_out)
+
+
 def test_tuned_model_is_saved_and_as_good_as_the_market(spark, sample_tables, tmp_path):
     saved = tune_win_model(spark, sample_tables, f"{sample_tables}/book_lines.parquet", str(tmp_path))
     bets = sql_frame("scores_odds_table", sample_tables)
@@ -162,7 +176,7 @@ def test_tuned_model_is_saved_and_as_good_as_the_market(spark, sample_tables, tm
     scores = saved["validation_scores"].toPandas()
     assert list(scores.log_loss[scores.chosen]) == [scores.log_loss.min()]
     assert "market_logit" in LinearModel.from_table(saved["model"]).estimates
-    assert_same_rows(queries.tuned_win_model(spark, sample_tables), saved["forecasts"])
+    assert_same_rows(queries.tuned_win_model(spark, sample_tables), saved["forecasts"], tolerance=0)
 
 
 def test_tuning_never_looks_ahead(spark, small_tables, tmp_path):
@@ -208,4 +222,6 @@ def test_bootstrap_is_near_true_resampling_and_repeatable(spark, tables, bets):
 
 def test_bootstrap_of_groups_drawn_in_several_shares(spark, small_tables, monkeypatch):
     monkeypatch.setattr(bootstrap, "RETURNS_PER_SHARE", 3)
-    assert_near_true_bootstrap(rest_roi_bootstrap(spark, small_tables), sql_frame("scores_odds_table", small_tables))
+    assert_near_true_bootstrap(
+        rest_roi_bootstrap(spark, small_tables), sql_frame("scores_odds_table", small_tables)
+    )

@@ -10,7 +10,9 @@ import pytest
 from rinkbook.models.elo import elo_ratings
 from rinkbook.models.strength import team_strength
 from rinkbook.operators.circuits import schedule_components
+from rinkbook.plans.forecasts.queries import elo_against_market
 from rinkbook.plans.teams import queries
+from tests import by_hand
 from tests.support import assert_same_rows, by_sql, day, frame
 
 RESULTS = (
@@ -61,7 +63,9 @@ def two_circuits() -> list[tuple]:
 
 
 def test_elo(spark, tables):
-    assert_same_rows(queries.elo_ratings(spark, tables), elo_by_hand(by_sql("game_results", tables).fetchall()))
+    assert_same_rows(
+        queries.elo_ratings(spark, tables), elo_by_hand(by_sql("game_results", tables).fetchall())
+    )
 
 
 def test_elo_of_a_circuit_too_large_for_one_task(spark):
@@ -69,8 +73,24 @@ def test_elo_of_a_circuit_too_large_for_one_task(spark):
     assert_same_rows(ratings, elo_by_hand(two_circuits()))
 
 
+def test_elo_against_the_market(spark, awkward_tables):
+    results = by_sql("game_results", awkward_tables).fetchall()
+    market = {
+        game_id: chance for game_id, *_, chance in by_sql("bookmaker_margin", awkward_tables).fetchall()
+    }
+    elo = {game_id: chance for game_id, *_, chance in elo_by_hand(results)}
+    won = {game_id: home_goals > away_goals for game_id, *_, home_goals, away_goals, _ in results}
+    expected = [
+        (name, *by_hand.forecast_metrics([chances[game] for game in market], [won[game] for game in market]))
+        for name, chances in [("elo", elo), ("market", market)]
+    ]
+    assert_same_rows(elo_against_market(spark, awkward_tables), expected)
+
+
 def test_strength(spark, tables):
-    assert_solves_the_equations(queries.team_strength(spark, tables), by_sql("game_results", tables).fetchall())
+    assert_solves_the_equations(
+        queries.team_strength(spark, tables), by_sql("game_results", tables).fetchall()
+    )
 
 
 def test_strength_of_a_circuit_too_large_for_one_task(spark):
@@ -79,7 +99,9 @@ def test_strength_of_a_circuit_too_large_for_one_task(spark):
 
 
 def test_strength_of_a_team_that_wins_thousands_of_games(spark):
-    results = two_circuits() + [(f"w{n}", day("2021-02-01"), 2021, "A", "B", 1, 0, "REG") for n in range(5000)]
+    results = two_circuits() + [
+        (f"w{n}", day("2021-02-01"), 2021, "A", "B", 1, 0, "REG") for n in range(5000)
+    ]
     assert_solves_the_equations(team_strength(frame(spark, RESULTS, results)), results)
 
 

@@ -28,7 +28,9 @@ def site_day(site: str, date: str, scorers: dict[str, str], first_id: int) -> li
     fetched = datetime(2021, 6, 1, tzinfo=UTC)
     anchors = "".join(f'<a href="/boxscores/{game}.html">' for game in scorers)
     pages = {f"{site}/boxscores/index.fcgi?{date}": anchors}
-    pages |= {f"{site}/boxscores/{game}.html": f"<table id=scoring><td>{name}" for game, name in scorers.items()}
+    pages |= {
+        f"{site}/boxscores/{game}.html": f"<table id=scoring><td>{name}" for game, name in scorers.items()
+    }
     return [(first_id + number, fetched, day(date), *page) for number, page in enumerate(pages.items())]
 
 
@@ -115,7 +117,10 @@ def test_page_revisions(spark, tables):
 
 def test_a_missing_cell_differs_from_an_empty_one_but_markup_does_not(spark, tmp_path):
     bodies = ["<td>a<td>b<tr><td>c", "<TD><b>a</b></TD><td>b<tr><td>c", "<td>a<td>b<tr><td>c<td>"]
-    fetches = [{"fetch_id": number, "url": "u", "html": f"<table id=scoring>{body}"} for number, body in enumerate(bodies)]
+    fetches = [
+        {"fetch_id": number, "url": "u", "html": f"<table id=scoring>{body}"}
+        for number, body in enumerate(bodies)
+    ]
     write_table(tmp_path, "site_pages", fetches)
     assert_same_rows(queries.page_revisions(spark, str(tmp_path)), [("u", 2, "scoring", "changed", 2, 2)])
 
@@ -163,7 +168,9 @@ def test_a_stopped_backfill_goes_on_where_it_was(spark, tmp_path):
     assert set(halfway.inputFiles()) < set(finished.inputFiles()) == set(backfill().inputFiles())
 
 
-@pytest.mark.parametrize(("first", "last"), [(None, "2021-01-01"), ("2021-01-01", "2021-02-30"), ("2021-01-02", "2021-01-01")])
+@pytest.mark.parametrize(
+    ("first", "last"), [(None, "2021-01-01"), ("2021-01-01", "2021-02-30"), ("2021-01-02", "2021-01-01")]
+)
 def test_backfill_refuses_bad_dates(spark, tmp_path, first, last):
     with pytest.raises(ValueError):
         backfill_archive(spark, "unread", first, last, str(tmp_path))

@@ -10,7 +10,8 @@ from tests.support import sql_frame
 def test_quantiles_are_prices_of_about_the_right_rank(spark, tables):
     lines = sql_frame("closing_prices", tables)
     markets = {f"{market}_odds_numeric": market for market in ("ml", "tot", "pl")}
-    groups = lines.rename(columns=markets).melt("season", markets.values()).dropna().groupby(["season", "variable"])
+    quotes = lines.rename(columns=markets).melt("season", markets.values()).dropna()
+    groups = quotes.groupby(["season", "variable"])
     report = approx_odds_quantiles(spark, tables).collect()
     assert len(report) == groups.ngroups
     for row in report:

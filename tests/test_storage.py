@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkbook import schemas, staging
-from rinkbook.sources.catalog import read_csv_table, save_tables, write_csv_tables
+from rinkbook.sources import partitioned
+from rinkbook.sources.catalog import read_csv_table, read_path, save_tables, write_csv_tables
 from rinkbook.sources.partitioned import PartitionedTable, by_month
 from rinkbook.sources.releases import current_release, new_release
 from tests.support import assert_same_rows, day, frame, stop_at_release
@@ -18,7 +19,23 @@ JANUARY, FEBRUARY, MARCH = day("2021-01-05"), day("2021-02-05"), day("2021-03-05
 
 
 def test_everything_but_the_text_na_survives_csv(spark, tmp_path):
-    texts = ["", " ", " both ", "a,b", '"', '""', 'say "x"', "é😀", "a\nb", "a\r\nb", "a\rb", "\r", "\\", '\\"', "#c"]
+    texts = [
+        "",
+        " ",
+        " both ",
+        "a,b",
+        '"',
+        '""',
+        'say "x"',
+        "é😀",
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\r",
+        "\\",
+        '\\"',
+        "#c",
+    ]
     texts += ["\ufeffmark", "\t", "\0", "na", " NA", None]
     numbers = [0.1 + 0.2, -0.0, 1e300, 5e-324, math.nan, math.inf, -math.inf, None]
     dates = [JANUARY, day("0001-01-01"), day("1582-10-10"), day("9999-12-31"), None]
@@ -27,8 +44,12 @@ def test_everything_but_the_text_na_survives_csv(spark, tmp_path):
 
     write_csv_tables(spark, {"t": frame(spark, schema, [*rows, ("NA", 1.0, None, "")])}, str(tmp_path))
 
-    assert_same_rows(read_csv_table(spark, f"{tmp_path}/t.csv", schema), [*rows, (None, 1.0, None, "")], tolerance=0)
-    assert all(part.read_text().startswith("first,number,date,last\n") for part in tmp_path.glob("t.csv/*.csv"))
+    assert_same_rows(
+        read_csv_table(spark, f"{tmp_path}/t.csv", schema), [*rows, (None, 1.0, None, "")], tolerance=0
+    )
+    assert all(
+        part.read_text().startswith("first,number,date,last\n") for part in tmp_path.glob("t.csv/*.csv")
+    )
 
 
 def test_tables_of_a_stopped_run_never_become_current(spark, tmp_path):
@@ -48,6 +69,14 @@ def test_tables_of_a_stopped_run_never_become_current(spark, tmp_path):
     assert published() == "second"
 
 
+def test_the_newest_of_many_releases_is_current(spark, tmp_path):
+    output = f"{tmp_path}/odd [name]"
+    for _ in range(12):
+        with new_release(spark, output):
+            pass
+    assert current_release(spark, output) == f"{output}/release=00000012"
+
+
 def test_an_upsert_moves_and_removes_rows_and_leaves_other_months_alone(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), GAMES, by_month("game_date"))
     assert table.read().isEmpty()
@@ -56,7 +85,9 @@ def test_an_upsert_moves_and_removes_rows_and_leaves_other_months_alone(spark, t
     before, january_files = table.read(), table.read({"2021-01-01"}).inputFiles()
 
     for _ in range(2):
-        table.upsert(frame(spark, GAMES, [("moves", MARCH)]), frame(spark, "game_id string", zip(["moves", "goes"])))
+        table.upsert(
+            frame(spark, GAMES, [("moves", MARCH)]), frame(spark, "game_id string", zip(["moves", "goes"]))
+        )
         assert_same_rows(table.read(), [("stays", JANUARY), ("moves", MARCH), (None, None)])
 
     assert january_files and table.read({"2021-01-01"}).inputFiles() == january_files
@@ -64,9 +95,24 @@ def test_an_upsert_moves_and_removes_rows_and_leaves_other_months_alone(spark, t
     assert_same_rows(before, start)
 
 
+def test_many_appends_are_compacted_and_what_they_leave_behind_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", 2)
+    table = PartitionedTable(spark, str(tmp_path), GAMES, by_month("game_date"))
+    rows = [("a", JANUARY), ("b", FEBRUARY), ("c", FEBRUARY), ("d", FEBRUARY)]
+    for row in rows:
+        table.append(frame(spark, GAMES, [row]))
+
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(read_path(spark, str(tmp_path), GAMES), rows)
+    superseded = partitioned.superseded_releases(spark, str(tmp_path))
+    assert superseded == [f"{tmp_path}/release=0000000{number}" for number in (2, 3, 4)]
+
+
 def test_scratch_space_lies_in_the_session_s_shared_folder(spark):
     folder = staging.scratch_folder(spark)
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert folder.startswith(
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    )
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -31,7 +31,9 @@ def land(folder: Path, name: str, rows: list) -> str:
     """Add a file to a table's landing folder."""
     landing = folder / f"{name}.parquet"
     landing.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(schemas.TABLES[name], rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+    pq.write_table(
+        arrow_table(schemas.TABLES[name], rows), landing / f"{len(list(landing.iterdir()))}.parquet"
+    )
     return str(landing)
 
 
@@ -74,7 +76,9 @@ def lines_of_all_workbooks(folder: str) -> list[tuple]:
 def test_pages_and_workbooks_in_one_batch(spark, sample_tables):
     archive = errors_as_flags(queries.ingest_new_pages(spark, sample_tables))
     assert_same_rows(archive, tables_of_all_fetches(sample_tables))
-    assert_same_rows(queries.stream_workbook_lines(spark, sample_tables), lines_of_all_workbooks(sample_tables))
+    assert_same_rows(
+        queries.stream_workbook_lines(spark, sample_tables), lines_of_all_workbooks(sample_tables)
+    )
 
 
 def test_pages(spark, awkward_tables, landed, tmp_path):
@@ -128,7 +132,11 @@ def test_a_workbook_file_that_lands_with_an_old_date_is_compiled(spark, tmp_path
 def test_a_game_comes_and_goes_with_its_versions(spark, tmp_path):
     def goals_after(fetch_id: int, date: str, table_id: str, *names: str) -> list[tuple]:
         grid = [["", name] for name in names]
-        landing = land(tmp_path, "raw_tables", [(fetch_id, day(date), "", "g.html", f'//*[@id="{table_id}"]', grid, None)])
+        landing = land(
+            tmp_path,
+            "raw_tables",
+            [(fetch_id, day(date), "", "g.html", f'//*[@id="{table_id}"]', grid, None)],
+        )
         table = games.maintain_scoring(spark, landing, f"{tmp_path}/out").result()
         return [(str(row.game_date), row.total_goals) for row in table.collect()]
 

@@ -17,7 +17,8 @@ WIDE_ROW = "1204 1 H Alpha 1 0 2 3 -120 -150 -1.5 +180 5.5 -110 6 NL".split()
 
 
 def test_kinds_of_cell():
-    strings = "<si><t> plain </t></si><si><r><t>in </t></r><r><t>runs</t></r><rPh><t>reading aid</t></rPh></si>"
+    strings = "<si><t> plain </t></si>"
+    strings += "<si><r><t>in </t></r><r><t>runs</t></r><rPh><t>reading aid</t></rPh></si>"
     rows = """
         <row r="2"><c r="A2"><v>1204.0</v></c><c r="C2" t="s"><v>0</v></c><c r="AB2" t="s"><v>1</v></c></row>
         <row r="3"><c r="A3"/><c r="B3" t="inlineStr"><is><t>  </t></is></c></row>
@@ -30,14 +31,17 @@ def test_kinds_of_cell():
     }
 
 
-@pytest.mark.parametrize("row", ['<row r="9999999999"><c><v>1</v></c></row>', '<row><c r="ZZZZZZ1"><v>1</v></c></row>'])
+@pytest.mark.parametrize(
+    "row", ['<row r="9999999999"><c><v>1</v></c></row>', '<row><c r="ZZZZZZ1"><v>1</v></c></row>']
+)
 def test_cells_outside_the_sheet_make_a_file_unreadable(row):
     with pytest.raises(ValueError):
         read_first_sheet(by_hand.workbook(row))
 
 
 def test_the_heading_neither_gives_a_row_nor_widens_the_sheet(spark, tmp_path):
-    rows = '<row r="1"><c r="F1"><v>0</v></c></row><row r="4"><c><v>1</v></c></row><row><c r="C5"><v>2</v></c></row>'
+    rows = '<row r="1"><c r="F1"><v>0</v></c></row>'
+    rows += '<row r="4"><c><v>1</v></c></row><row><c r="C5"><v>2</v></c></row>'
     (tmp_path / "odds 2021.xlsx").write_bytes(by_hand.workbook(rows))
     (tmp_path / "odds 2022.xlsx").write_bytes(by_hand.workbook_of([]))
     expected = [("odds 2021.xlsx", 4, 3, ["1", None, None]), ("odds 2021.xlsx", 5, 3, [None, None, "2"])]
@@ -70,10 +74,29 @@ def test_compiling_a_folder_sets_bad_files_aside_and_replaces_its_output(spark,
     output = f"{tmp_path}/lines"
 
     for _ in range(2):
-        release = compile_lines(spark, str(league.parent), f"{tmp_path}/aliases.csv", output, title="pro odds ")
+        release = compile_lines(
+            spark, str(league.parent), f"{tmp_path}/aliases.csv", output, title="pro odds "
+        )
 
     assert release == current_release(spark, output)
-    line = ("AAA", day("2019-12-04"), "2019-20", "H", 1, 0, 2, 3, -120.0, -150.0, -1.5, 180.0, 5.5, -110.0, 6.0, None)
+    line = (
+        "AAA",
+        day("2019-12-04"),
+        "2019-20",
+        "H",
+        1,
+        0,
+        2,
+        3,
+        -120.0,
+        -150.0,
+        -1.5,
+        180.0,
+        5.5,
+        -110.0,
+        6.0,
+        None,
+    )
     assert_same_rows(read_csv_table(spark, lines_csv(release), schemas.BOOK_LINES), [line])
     assert_same_rows(quarantined(spark, release, "faulty_sheets"), [("ligue é/pro odds 2020-21.xlsx", 15, 1)])
     reasons = dict(quarantined(spark, release, "unreadable_files").collect())
