@@ -14,8 +14,8 @@ def to_number(text: Column) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """A plain decimal as an int if it is whole and in range, so ``3.0`` is 3 and ``3.5`` is null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(PLAIN_DECIMAL) & (number == F.rint(number)), number.try_cast("int"))
+    number = to_number(text)
+    return F.when(number == F.rint(number), number.try_cast("int"))
 
 
 def _clock_parts(text: Column) -> tuple[Column, Column]:

@@ -106,7 +106,7 @@ def refresh_bets(
     resettled = materialize(scores_odds_table(scoring, games, lines, rest))
     before = matching(table.read(), stale)
     table.upsert(resettled, stale)
-    return before, resettled
+    return before, matching(table.read(), stale)
 
 
 def update_store(spark: SparkSession, tables_folder: str, lines_path: str, store: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkbook.functions.odds import american_to_decimal, net_return
 from rinkbook.functions.parsing import finite_or_null
-from rinkbook.operators.lines import closing_prices
+from rinkbook.operators.lines import closing_lines, with_decimal_odds
 from rinkbook.operators.rest import TEAM_DAY, rest_days
 from rinkbook.operators.tables import complete_cases
 
@@ -63,10 +63,11 @@ def scores_odds_table(
     are dropped, Spark runs all joins as inner joins and filters at the scans.
     """
     matchups = join_rest(games, rest_days(scoring) if rest is None else rest)
-    prices = closing_prices(lines)
+    prices = closing_lines(lines)
     priced = join_lines(join_opponent(scoring, matchups), prices)
     markets = [name for name in prices.columns if name not in TEAM_DAY]
-    return settle_bets(complete_cases(priced.select(*scoring.columns, "opp_abbr", *REST_PAIR, *markets)))
+    complete = complete_cases(priced.select(*scoring.columns, "opp_abbr", *REST_PAIR, *markets))
+    return settle_bets(with_decimal_odds(complete))
 
 
 def moneyline_results(scoring: DataFrame) -> DataFrame:

@@ -136,8 +136,13 @@ def closing_lines(lines: DataFrame) -> DataFrame:
     return lines.select("team_abbr", "game_date", "season", *markets)
 
 
-def closing_prices(lines: DataFrame) -> DataFrame:
-    """The closing markets of each line, with all three prices also as decimal odds."""
-    return closing_lines(lines).withColumns(
+def with_decimal_odds(markets: DataFrame) -> DataFrame:
+    """Add the decimal form of the three prices of :func:`closing_lines`."""
+    return markets.withColumns(
         {f"{market}_odds_numeric": american_to_decimal(F.col(f"{market}_odds_amer")) for market in MARKETS}
     )
+
+
+def closing_prices(lines: DataFrame) -> DataFrame:
+    """The closing markets of each line, in American and in decimal odds."""
+    return with_decimal_odds(closing_lines(lines))

@@ -67,7 +67,7 @@ def score_sheets(raw: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFr
 
     A game is refused if a row below a banner names neither a banner nor one of its teams, since the goals
     after an unknown banner would land in the wrong period; ``stranger`` is the first such row.
-    This is a single aggregate, so it also runs on a stream.
+    ``listed_dates`` are the dates of all versions. This is a single aggregate, so it also runs on a stream.
     """
     is_scoring = F.col("table_id") == "scoring"
     version = F.when(is_scoring, table_version())
@@ -79,6 +79,7 @@ def score_sheets(raw: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFr
             F.max_by("game_date", version).alias("game_date"),
             F.max_by("grid", version).alias("grid"),
             teams_of_game().alias("teams"),
+            F.collect_set("game_date").alias("listed_dates"),
         )
     )
     reason = (
@@ -92,7 +93,7 @@ def score_sheets(raw: DataFrame, banners: Mapping[str, str] = BANNERS) -> DataFr
         .withColumn("entries", _entries(F.col("banner_rows"), banners))
         .withColumn("stranger", F.get(F.filter("entries", _is_stranger), 0))
         .withColumns({"goals": F.filter("entries", _is_goal), "reason": reason})
-        .select("game_id", "game_date", "teams", "goals", "reason", "stranger")
+        .select("game_id", "game_date", "teams", "goals", "reason", "stranger", "listed_dates")
     )
 
 

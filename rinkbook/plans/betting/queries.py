@@ -1,5 +1,8 @@
 """Settled bets, their returns, and the jobs that lead to them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +126,11 @@ def sources_to_scores_odds(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_to_rest_roi(spark: SparkSession, folder: str) -> DataFrame:
     """The returns by rest, straight from the raw archive and the odds sheets."""
-    scoring, lines = run_together(
-        spark, [lambda: materialize(scoring_table(spark, folder)), lambda: lines_table(spark, folder)]
+
+    def build(table: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return materialize(table(spark, folder))
+
+    inputs = run_together(
+        spark, [partial(build, table) for table in (scoring_table, game_table, lines_table)]
     )
-    return returns.rest_roi(bets.scores_odds_table(scoring, game_table(spark, folder), lines))
+    return returns.rest_roi(bets.scores_odds_table(*inputs))

@@ -24,11 +24,11 @@ def solo_goalie_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_goalie_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Those games with the number and the profits of their team's settled bets."""
+    """The games of 2021 played by one goalie, with the number and profits of the team's settled bets."""
     return goalies.join_goalie_returns(solo_goalie_games(spark, folder), scores_odds_table(spark, folder))
 
 
 def starter_backup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each team's starters and backups, going by all those games whether or not they were bet on."""
+    """Each team's starters and backups, by games played alone in 2021, whether or not they were bet on."""
     starts = solo_goalie_games(spark, folder).groupBy(*goalies.GOALIE_TEAM).agg(F.count("*").alias("games"))
     return goalies.starter_backup(starts)

@@ -29,12 +29,12 @@ def name_by_width(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows with their scores and prices as numbers."""
+    """The named sheet rows with their scores and prices as numbers."""
     return tables.coerce_columns(name_by_width(spark, folder), lines.NUMBER_COLUMNS)
 
 
 def map_team_alias(spark: SparkSession, folder: str) -> DataFrame:
-    """The team of each such row as it is spelled, and the code that the alias list gives it."""
+    """The team of each sheet row as it is spelled, and the code that the alias list gives it."""
     names = name_by_width(spark, folder).select("team", "file_name", "row_idx")
     return lines.map_team_alias(names, read_table(spark, folder, "team_aliases"))
 
@@ -89,5 +89,5 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """The same lines with file and row number, which are null for the closed seasons."""
+    """The lines of the closed seasons and of the stored sheets, the latter with file and row number."""
     return tables.union_fill(read_table(spark, folder, "book_lines"), _sheet_lines(spark, folder))

@@ -7,7 +7,7 @@ from rinkbook.jobs import scrape
 from rinkbook.operators import crawl, pages, raw
 from rinkbook.sources.archive import write_raw_daily
 from rinkbook.sources.catalog import read_table, table_path
-from rinkbook.staging import scratch_folder
+from rinkbook.staging import materialize, scratch_folder
 
 # The first and last game day of the full backfill.
 BACKFILL_RANGE = ("2013-04-11", "2021-01-01")
@@ -25,7 +25,8 @@ def boxscore_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def extraction_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every wanted table on every linked game page, with its locator."""
-    return pages.extraction_manifest(read_table(spark, folder, "site_pages"), boxscore_links(spark, folder))
+    links = materialize(boxscore_links(spark, folder))
+    return pages.extraction_manifest(read_table(spark, folder, "site_pages"), links)
 
 
 def extract_raw_tables(spark: SparkSession, folder: str) -> DataFrame:

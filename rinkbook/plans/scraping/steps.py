@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkbook import schemas
 from rinkbook.operators import crawl, pages
 from rinkbook.sources import archive
 from rinkbook.sources.catalog import read_table, table_path
@@ -22,12 +23,14 @@ def index_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_table_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The wanted element ids of every current page, linked or not."""
-    return pages.discover_table_ids(pages.current_pages(read_table(spark, folder, "site_pages")))
+    current = pages.current_pages(read_table(spark, folder, "site_pages"))
+    return pages.discover_table_ids(current).select("boxscore_url", "xpath")
 
 
 def extract_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The cell grids of every current page, linked or not."""
-    return pages.extract_tables(pages.current_pages(read_table(spark, folder, "site_pages")))
+    current = pages.current_pages(read_table(spark, folder, "site_pages"))
+    return pages.extract_tables(current).select(*schemas.PAGE_TABLES.names)
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,9 @@ RAW_TABLES = struct(
     fetch_id=LONG, game_date=DATE, query_url=TEXT, boxscore_url=TEXT, xpath=TEXT, grid=GRID, error=TEXT
 )
 
+# The tables of a single fetch, whether or not an index page links to it.
+PAGE_TABLES = struct(fetch_id=LONG, game_date=DATE, boxscore_url=TEXT, xpath=TEXT, grid=GRID, error=TEXT)
+
 ODDS_ROWS = struct(file_name=TEXT, row_idx=INT, n_cols=INT, cells=T.ArrayType(TEXT))
 
 TEAM_ALIASES = struct(team=TEXT, team_abbr=TEXT)

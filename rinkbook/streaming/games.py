@@ -21,13 +21,15 @@ def maintain_scoring(spark: SparkSession, raw_path: str, output: str, pace: Pace
     """Keep the scoring table current from a stream of raw tables.
 
     The state is each game's score sheet. When a sheet changes, the game's stored rows are replaced by
-    whatever it scores to now, which is nothing if it has become unscorable.
+    whatever it scores to now, which is nothing if it has become unscorable. Only the months under which
+    the game was ever listed are read.
     """
     table = PartitionedTable(spark, output, schemas.TEAM_SCORING, by_month("game_date"))
 
     def rescore(changed_sheets: DataFrame) -> None:
         with staged(changed_sheets) as sheets:
-            table.upsert(scoring_table(sheets), sheets.select("game_id"))
+            earlier = sheets.select("game_id", F.explode("listed_dates").alias("game_date"))
+            table.upsert(scoring_table(sheets), earlier)
 
     return feed(table, score_sheets(landed_rows(spark, raw_path, schemas.RAW_TABLES, pace)), rescore, pace)
 

@@ -17,7 +17,7 @@ def ingest_new_pages(spark: SparkSession, pages_path: str, output: str, pace: Pa
     Copies of a fetch share its game day, so only the batch's days are searched for fetches seen before.
     """
     pages = landed_rows(spark, pages_path, schemas.SITE_PAGES, pace)
-    archive = PartitionedTable(spark, output, extract_tables(pages).schema, by_day("game_date"))
+    archive = PartitionedTable(spark, output, schemas.PAGE_TABLES, by_day("game_date"))
 
     def append_tables(batch: DataFrame) -> None:
         seen = archive.beside(batch).select("fetch_id").distinct()

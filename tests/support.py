@@ -1,8 +1,9 @@
 """Building small tables, and comparing results regardless of row order and rounding errors."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
@@ -98,6 +99,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def errors_as_flags(tables: DataFrame) -> DataFrame:
     """Raw tables with every error worded the same."""
     return tables.withColumn("error", F.when(F.col("error").isNotNull(), "failed"))

@@ -1,12 +1,13 @@
 """The scrape, held against a plain single-machine version, and its jobs under stops and reruns."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from rinkbook.jobs.scrape import backfill_archive, plan_backfill, rerun_days, scrape_pages
+from rinkbook.operators import skew
 from rinkbook.plans.scraping import queries, steps
 from rinkbook.sources.archive import raw_archive, read_raw
 from rinkbook.sources.releases import current_release
@@ -46,6 +47,14 @@ def test_links_manifest_and_tables(spark, tables):
     assert_same_rows(errors_as_flags(queries.extract_raw_tables(spark, tables)), expected)
 
 
+def test_pages_with_very_many_links(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
+    pages = stored_rows(sample_tables, "site_pages")
+    assert max(Counter(url for *_, url in by_hand.links(pages)).values()) > 1
+    archive = queries.extract_raw_tables(spark, sample_tables)
+    assert_same_rows(errors_as_flags(archive), by_hand.raw_tables(pages))
+
+
 def test_ids_and_tables_of_unlinked_pages_too(spark, tables):
     current = by_hand.current_pages(stored_rows(tables, "site_pages"))
     expected = [
@@ -54,7 +63,7 @@ def test_ids_and_tables_of_unlinked_pages_too(spark, tables):
         for table in by_hand.tables_of(fetch)
     ]
     assert_same_rows(errors_as_flags(steps.extract_tables(spark, tables)), expected)
-    assert_same_rows(steps.discover_table_ids(spark, tables).drop("table_id"), [row[2:4] for row in expected])
+    assert_same_rows(steps.discover_table_ids(spark, tables), [row[2:4] for row in expected])
 
 
 def test_backfill_summary(spark, tables):
