@@ -1,5 +1,6 @@
 """Generalised linear models, fitted by MLlib and applied as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 
 from rinkbook.staging import cached
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
+TOLERANCE = 1e-8
+MAX_ITERATIONS = 50
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,12 @@ def fit_glm(
         train_rows = examples.agg(F.zeroifnull(F.sum(size))).first()[0]
         if not train_rows:
             return LinearModel(dict.fromkeys(terms), 0)
-        solver = GeneralizedLinearRegression(family=family, weightCol=size, regParam=ridge, tol=1e-8)
-        fitted = solver.fit(examples)
+        # MLlib starts a group of great weight at its own outcome, from where a much repeated bet makes the
+        # fit diverge. Shares of the whole weigh the same, but start every group near even chances.
+        shares = examples.withColumn(size, F.col(size) / train_rows)
+        fitted = GeneralizedLinearRegression(
+            family=family, weightCol=size, regParam=ridge, tol=TOLERANCE, maxIter=MAX_ITERATIONS
+        ).fit(shares)
+    if fitted.summary.numIterations >= MAX_ITERATIONS:
+        log.warning("the %s model on %s did not converge; the data may have no optimum", family, features)
     return LinearModel(dict(zip(terms, [fitted.intercept, *fitted.coefficients.tolist()])), train_rows)

@@ -64,6 +64,17 @@ def test_win_model_and_its_scores(spark, tables, bets):
     assert_same_rows(scored, expected.itertuples(index=False))
 
 
+@pytest.mark.parametrize("won", [0, 1])
+def test_win_model_when_a_third_of_the_rows_are_one_bet(spark, small_tables, won):
+    columns = ["team_abbr", *win.FEATURES, "win_loss_res_binary"]
+    rows = list(sql_frame("scores_odds_table", small_tables)[columns].itertuples(index=False)) * 6
+    bets = frame(spark, BETS, rows + [("A", 2, 2, 2.51, won)] * (len(rows) // 2))
+    single = bets.toPandas()
+    expected = fit(with_intercept(single[win.FEATURES]), single.win_loss_res_binary)
+    model = win.fit_win_model(win.outcome_counts(bets))
+    assert list(model.estimates.values()) == pytest.approx(expected, abs=1e-9)
+
+
 def test_value_bets_at_each_threshold(spark, tables, bets):
     est = forecast(bets, bets)
     games, _, roi = backtest(bets, est, 0.01)
