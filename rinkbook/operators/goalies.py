@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rinkbook.functions.dates import in_year
 from rinkbook.functions.hockey import EMPTY_NET, save_pct
 from rinkbook.operators.bets import GAME_TEAM
-from rinkbook.operators.returns import TOO_FEW_GAMES, bet_count, roi
+from rinkbook.operators.returns import TOO_FEW_GAMES, bet_totals, pooled_returns
 from rinkbook.operators.sequences import in_order
 from rinkbook.operators.skew import join_summary
 from rinkbook.operators.tables import is_complete, leaderboard
@@ -89,12 +89,9 @@ def solo_goalie_games(goalies: DataFrame, year: int | None = REPORT_YEAR) -> Dat
     )
 
 
-def join_goalie_returns(solo_games: DataFrame, bets: DataFrame) -> DataFrame:
+def join_goalie_returns(solo_games: DataFrame, bets: DataFrame, *by: str) -> DataFrame:
     """Give each solo game the number and the profits of its team's settled bets; others are left out."""
-    returns = bets.groupBy(*GAME_TEAM).agg(
-        bet_count(), F.sum("ml_net_ret").alias("ml_profit"), F.sum("pl_net_ret").alias("pl_profit")
-    )
-    return solo_games.join(returns, GAME_TEAM)
+    return solo_games.join(bets.groupBy(*GAME_TEAM, *by).agg(*bet_totals()), GAME_TEAM)
 
 
 def starter_backup(records: DataFrame) -> DataFrame:
@@ -132,8 +129,7 @@ def goalie_roi_leaderboard(records: DataFrame, too_few: int = TOO_FEW_GAMES) ->
 def starter_backup_roi(solo_games: DataFrame, bets: DataFrame) -> DataFrame:
     """Returns by the role of the team's goalie and of the opponent's, which is ``NONE`` if unknown."""
     in_goal = materialize(solo_games.select(*GAME_TEAM, "player"))
-    returns = bets.select(*GAME_TEAM, "opp_abbr", "ml_net_ret", "pl_net_ret")
-    backed = materialize(returns.join(in_goal, GAME_TEAM))
+    backed = materialize(join_goalie_returns(in_goal, bets, "opp_abbr"))
     records = backed.groupBy(*GOALIE_TEAM).agg(F.count_distinct("game_id").alias("games"))
     roles = in_goal.join(starter_backup(records), GOALIE_TEAM).select(*GAME_TEAM, "starter_backup")
     return (
@@ -141,7 +137,7 @@ def starter_backup_roi(solo_games: DataFrame, bets: DataFrame) -> DataFrame:
         .join(roles.toDF("game_id", "opp_abbr", "opp_role"), ["game_id", "opp_abbr"], "left")
         .fillna({"opp_role": "NONE"})
         .groupBy("team_role", "opp_role")
-        .agg(bet_count(), roi("ml"), roi("pl"))
+        .agg(*pooled_returns())
     )
 
 

@@ -10,6 +10,7 @@ from rinkbook.operators.tables import leaderboard
 # A group needs more games than this before its return is reported.
 TOO_FEW_GAMES = 10
 EVEN_MONEY = 2
+SETTLED_MARKETS = ("ml", "pl")
 
 
 def bet_count() -> Column:
@@ -27,6 +28,20 @@ def roi(market: str) -> Column:
     return F.avg(f"{market}_net_ret").alias(f"roi_{market}")
 
 
+def bet_totals() -> list[Column]:
+    """Aggregates settled bets to ``bets``, ``ml_profit`` and ``pl_profit``, which add up across groups."""
+    return [
+        bet_count(),
+        *(F.sum(f"{market}_net_ret").alias(f"{market}_profit") for market in SETTLED_MARKETS),
+    ]
+
+
+def pooled_returns() -> list[Column]:
+    """Aggregates rows of :func:`bet_totals` to ``bets``, ``roi_ml`` and ``roi_pl``."""
+    means = ((F.sum(f"{market}_profit") / F.sum("bets")).alias(f"roi_{market}") for market in SETTLED_MARKETS)
+    return [F.sum("bets").alias("bets"), *means]
+
+
 def overall_roi(bets: DataFrame) -> DataFrame:
     """The return of backing every team in every game."""
     return bets.agg(bet_count(), roi("ml"), roi("pl"))
@@ -46,23 +61,15 @@ def roi_cube(bets: DataFrame) -> DataFrame:
     Bets are totalled once at the finest grain, and only those totals are copied into the eight groupings.
     """
     dimensions = ["season", "home_away", "price_side"]
-    measures = {
-        "bets": F.lit(1),
-        "wins": F.col("win_loss_res_binary"),
-        "covers": F.col("puck_line_res_binary"),
-        "ml_profit": F.col("ml_net_ret"),
-        "pl_profit": F.col("pl_net_ret"),
-    }
     finest = (
         bets.withColumn("price_side", F.when(F.col("ml_odds_numeric") < EVEN_MONEY, "FAV").otherwise("DOG"))
         .groupBy(*dimensions)
-        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+        .agg(*bet_totals(), win_count(), F.sum("puck_line_res_binary").alias("covers"))
     )
     return (
         finest.cube(*dimensions)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .withColumns({f"roi_{market}": F.col(f"{market}_profit") / F.col("bets") for market in ("ml", "pl")})
-        .drop("ml_profit", "pl_profit")
+        .agg(*pooled_returns(), F.sum("wins").alias("wins"), F.sum("covers").alias("covers"))
+        .select(*dimensions, "bets", "wins", "covers", "roi_ml", "roi_pl")
     )
 
 

@@ -61,11 +61,19 @@ _TABLE_PART = re.compile(
 )
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a character number of thousands of digits.
+        return text
+
+
 def _attribute(attributes: str, name: str) -> str | None:
     if name in attributes.lower():
         for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
             if found.lower() == name:
-                return unescape(double_quoted or single_quoted or bare)
+                return _decoded(double_quoted or single_quoted or bare)
     return None
 
 
@@ -111,7 +119,7 @@ def _table_rows(html: str, offset: int) -> list[Row]:
         if is_cell:
             if "span" in attributes.lower():
                 row.spans[len(row.texts)] = _span(attributes, "colspan"), _span(attributes, "rowspan")
-            text = "".join(map(unescape, _MARKUP.split(text))) if "<" in text else unescape(text)
+            text = "".join(map(_decoded, _MARKUP.split(text))) if "<" in text else _decoded(text)
             row.texts.append(text.strip(ASCII_SPACE))
         if plain_cells:
             row.texts.extend([text.strip(ASCII_SPACE) for text in _PLAIN_TEXT.findall(plain_cells)])
@@ -160,10 +168,11 @@ def _per_page(read: Callable[[str], list], html: Column, element: DataType) -> C
 
     @F.arrow_udf(ArrayType(element))
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(page.as_py() or "") for page in pages], arrow_type)
+        # Converted page by page, only one page's cells are Python objects at a time.
+        return pa.concat_arrays([pa.array([read(page.as_py() or "")], arrow_type) for page in pages])
 
     # Spark would otherwise copy the call into the filters that it infers, and parse each page twice.
-    return read_pages.asNondeterministic()(html)
+    return read_pages.asNondeterministic()(F.make_valid_utf8(html))
 
 
 def page_links(html: Column) -> Column:

@@ -5,9 +5,11 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from rinkbook.sources.markup import read_links, read_tables
+from rinkbook.sources.markup import page_tables, read_links, read_tables
 from tests.by_hand import Page
+from tests.support import assert_same_rows, frame
 
 
 def grid(body: str):
@@ -39,6 +41,13 @@ def test_an_absurd_span_is_held_to_the_standard():
     assert len(grid(f"<tr><td colspan={'9' * 5000}>a")[0]) == 1000
 
 
+def test_bad_bytes_and_absurd_entities_do_not_stop_a_job(spark):
+    pages = [b"<table id=scoring><td>a\xff", b"<table id=scoring><td>&#" + b"1" * 5000 + b";", None]
+    html = frame(spark, "content binary", zip(pages)).select(F.col("content").cast("string").alias("html"))
+    first_cell = F.get(page_tables(F.col("html")), 0)["grid"][0][0]
+    assert_same_rows(html.select(F.left(first_cell, F.lit(2))), zip(["a\ufffd", "&#", None]))
+
+
 def test_only_wanted_ids_outside_comments_and_scripts_count():
     wanted = ["scoring", "penalty", "AAA_skaters", "AAA_goalies", "AAA_adv", "AAA_adv_ALLSH"]
     unwanted = ["all_scoring", "div_penalty", "scoring_link", "AAA_skaters_sh", "menu", "SCORING"]
