@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 
 from rinkbook.session import build_session
 from tests.awkward import write_awkward_tables
@@ -23,6 +24,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+    # A stopped stream's batch function keeps its traceback, which DuckDB would report as a leak on exit.
+    SparkContext._gateway.gateway_property.pool.clear()
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,8 @@
 """Building small tables, and comparing results regardless of row order and rounding errors."""
 
-import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
@@ -100,9 +99,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``result.explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def errors_as_flags(tables: DataFrame) -> DataFrame:
