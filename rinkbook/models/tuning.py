@@ -11,7 +11,7 @@ from rinkbook.functions.odds import clamp_probability, implied_probability
 from rinkbook.models.glm import INTERCEPT, LinearModel, fit_glm
 from rinkbook.models.goals import TIRED_DAYS_OFF
 from rinkbook.models.metrics import LOG_LOSS_MARGIN, brier_score, log_loss
-from rinkbook.operators.bets import GAME_TEAM
+from rinkbook.operators.bets import GAME_TEAM, join_for_both_sides
 from rinkbook.operators.rest import TEAM_DAY
 from rinkbook.operators.results import game_results, team_results
 from rinkbook.operators.tables import union_fill
@@ -64,7 +64,7 @@ def _form_by_day(scoring: DataFrame) -> DataFrame:
         union_fill(margins, scoring.select(*TEAM_DAY))
         .groupBy(*TEAM_DAY)
         .agg(F.sum("margin").alias("margin"), F.count("margin").alias("games"))
-        .select(*TEAM_DAY, F.zeroifnull(form).alias("form"))
+        .select("game_date", "team_abbr", form.alias("form"))
     )
 
 
@@ -78,19 +78,15 @@ def pregame_features(bets: DataFrame, scoring: DataFrame) -> DataFrame:
     def tired(days_off: str) -> Column:
         return (F.col(days_off) <= TIRED_DAYS_OFF).cast("int")
 
-    return (
-        bets.join(form, TEAM_DAY)
-        .join(form.toDF("opp_abbr", "game_date", "opp_form"), ["opp_abbr", "game_date"], "left")
-        .select(
-            *GAME_TEAM,
-            "game_date",
-            market_logit.alias("market_logit"),
-            (F.col("home_away") == "H").cast("int").alias("home"),
-            (tired("opp_days_off") - tired("team_days_off")).alias("fatigue_edge"),
-            (F.col("form") - F.zeroifnull("opp_form")).alias("form_edge"),
-            F.lit(1).alias("bets"),
-            F.col("win_loss_res_binary").alias("wins"),
-        )
+    return join_for_both_sides(bets, form, ["form", "opp_form"]).select(
+        *GAME_TEAM,
+        "game_date",
+        market_logit.alias("market_logit"),
+        (F.col("home_away") == "H").cast("int").alias("home"),
+        (tired("opp_days_off") - tired("team_days_off")).alias("fatigue_edge"),
+        (F.zeroifnull("form") - F.zeroifnull("opp_form")).alias("form_edge"),
+        F.lit(1).alias("bets"),
+        F.col("win_loss_res_binary").alias("wins"),
     )
 
 

@@ -1,5 +1,7 @@
 """The fact table of settled bets: scores, opponent, both sides' rest, closing prices and returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,22 @@ def _won() -> Column:
     return (F.col("total_goals") > F.col("total_goals_alwd")).cast("int")
 
 
+def join_for_both_sides(games: DataFrame, figures: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add one figure twice, for the team and for the opponent, under two ``names``; null where there is none.
+
+    ``figures`` has three columns: one that it shares with ``games``, the team, and the figure. Both joins
+    take it in the same form, so that Spark computes and shuffles it once.
+    """
+    shared, lookup = figures.columns[0], figures.toDF("_shared", "_team", "_figure")
+    for team, name in zip(["team_abbr", "opp_abbr"], names):
+        games = games.join(lookup, [F.col(shared) == F.col("_shared"), F.col(team) == F.col("_team")], "left")
+        games = games.withColumnRenamed("_figure", name).drop("_shared", "_team")
+    return games
+
+
 def join_rest(games: DataFrame, rest: DataFrame) -> DataFrame:
     """Add the team's and the opponent's rest before the game; null where it is their first."""
-    own = rest.select(*GAME_TEAM, "team_days_off")
-    theirs = own.toDF("game_id", "opp_abbr", "opp_days_off")
-    return games.join(own, GAME_TEAM, "left").join(theirs, ["game_id", "opp_abbr"], "left")
+    return join_for_both_sides(games, rest.select(*GAME_TEAM, "team_days_off"), REST_PAIR)
 
 
 def join_opponent(scoring: DataFrame, games: DataFrame) -> DataFrame:

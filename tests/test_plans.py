@@ -69,5 +69,12 @@ def test_bets_are_settled_by_inner_joins_without_python(query):
     assert not re.search("Outer|Python|Arrow", plan_of(query("scores_odds_table")))
 
 
+def test_rest_is_computed_once_for_both_sides(query):
+    bets = query("scores_odds_table")
+    bets.collect()
+    final_plan = plan_of(bets).partition("Initial Plan")[0]
+    assert final_plan.count("Window") == 1
+
+
 def test_leaders_are_picked_before_the_shuffle(query):
     assert re.search(r"\) WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(query("skater_leaders")))
