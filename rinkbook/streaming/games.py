@@ -1,12 +1,14 @@
 """Keeping scores, rest and goalie careers current while games and their corrections arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkbook import schemas
 from rinkbook.operators.goalies import goalie_totals
-from rinkbook.operators.rest import ENTRY, schedule_gaps
+from rinkbook.operators.rest import ENTRY, TEAM_DAY, schedule_gaps
 from rinkbook.operators.scoring import score_sheets, scoring_table
 from rinkbook.operators.skew import matching, not_matching
 from rinkbook.operators.tables import union_all
@@ -14,7 +16,8 @@ from rinkbook.sources.partitioned import PartitionedTable, by_hash, by_month
 from rinkbook.staging import staged
 from rinkbook.streaming.landing import Feed, Pace, feed, landed_rows
 
-GOALIE_BUCKETS = 16
+# The number of partitions of the tables that have one row per goalie or team.
+BUCKETS = 16
 
 
 def maintain_scoring(spark: SparkSession, raw_path: str, output: str, pace: Pace = Pace()) -> Feed:
@@ -34,21 +37,43 @@ def maintain_scoring(spark: SparkSession, raw_path: str, output: str, pace: Pace
     return feed(table, score_sheets(landed_rows(spark, raw_path, schemas.RAW_TABLES, pace)), rescore, pace)
 
 
+def _last_games_before(month: str, day_openers: DataFrame, last_days: DataFrame) -> DataFrame:
+    """A stand-in for each team's last game before a month, found without reading the earlier months.
+
+    Either the rest before some later game points back to it, or it is the team's last game altogether.
+    """
+    pointed_to = day_openers.select("team_abbr", F.date_sub("game_date", "team_days_off").alias("game_date"))
+    earlier = union_all(pointed_to, last_days).where(F.col("game_date") < date.fromisoformat(month))
+    return earlier.withColumn("game_id", F.lit(""))
+
+
 def maintain_rest_days(spark: SparkSession, scoring_path: str, output: str, pace: Pace = Pace()) -> Feed:
     """Keep every team's rest right from a stream of scoring rows. A team's first game has null rest.
 
-    A game that follows another on the same day has no rest whatever arrives later. So a batch is merged
-    only with its teams' first games of each day, and just the rows that come out differently are written.
+    A batch can change nothing before its earliest month, nor a game that follows another on the same day.
+    So it is merged only with its teams' first games of each day from that month on, and just the rows that
+    come out differently are written.
     """
     entries = landed_rows(spark, scoring_path, schemas.TEAM_SCORING, pace).select(*ENTRY)
     schema = StructType([*entries.schema, *schemas.struct(team_days_off=schemas.INT)])
-    table = PartitionedTable(spark, output, schema, by_month("game_date"))
+    table = PartitionedTable(spark, f"{output}/rest", schema, by_month("game_date"))
+    by_team = by_hash("team_abbr", BUCKETS)
+    latest = PartitionedTable(spark, f"{output}/last_days", entries.select(*TEAM_DAY).schema, by_team)
 
     def correct_rest(batch: DataFrame) -> None:
-        day_openers = table.read().where(~F.col("team_days_off").eqNullSafe(0))
-        stored = matching(day_openers, batch.select("team_abbr"))
-        with staged(not_matching(schedule_gaps(union_all(batch, stored.select(*ENTRY))), stored)) as changed:
+        if not (months := table.partitions_of(batch)):
+            return
+        since, teams = min(months), batch.select("team_abbr")
+        recent = table.read({month for month in table.partitions() if month >= since})
+        stored = matching(recent.where(~F.col("team_days_off").eqNullSafe(0)), teams)
+        last_days = matching(latest.read(), teams)
+
+        schedule = union_all(batch, stored.select(*ENTRY), _last_games_before(since, stored, last_days))
+        gaps = schedule_gaps(schedule).where(F.col("game_date") >= date.fromisoformat(since))
+        with staged(not_matching(gaps, stored)) as changed:
             table.upsert(changed, changed.select(*ENTRY))
+        played = union_all(last_days, batch.select(*TEAM_DAY))
+        latest.upsert(played.groupBy("team_abbr").agg(F.max("game_date").alias("game_date")), teams)
 
     return feed(table, entries, correct_rest, pace)
 
@@ -59,7 +84,7 @@ def maintain_goalie_totals(spark: SparkSession, goalies_path: str, output: str,
     The sums live in Spark's versioned state, so a replayed batch is not counted twice.
     """
     totals = goalie_totals(landed_rows(spark, goalies_path, schemas.GOALIE_GAMES, pace))
-    table = PartitionedTable(spark, output, totals.schema, by_hash("player", GOALIE_BUCKETS))
+    table = PartitionedTable(spark, output, totals.schema, by_hash("player", BUCKETS))
 
     def upsert_players(changed_players: DataFrame) -> None:
         with staged(changed_players) as players:

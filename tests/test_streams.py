@@ -3,6 +3,7 @@
 import os
 import random
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,12 +29,12 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def land(folder: Path, name: str, rows: list) -> str:
-    """Add a file to a table's landing folder."""
+    """Add a file to a table's landing folder, dated after those that are there."""
     landing = folder / f"{name}.parquet"
     landing.mkdir(exist_ok=True)
-    pq.write_table(
-        arrow_table(schemas.TABLES[name], rows), landing / f"{len(list(landing.iterdir()))}.parquet"
-    )
+    number = len(list(landing.iterdir()))
+    pq.write_table(arrow_table(schemas.TABLES[name], rows), landing / f"{number}.parquet")
+    os.utime(landing / f"{number}.parquet", (1_700_000_000 + number,) * 2)
     return str(landing)
 
 
@@ -108,6 +109,17 @@ def test_rest_days(spark, awkward_tables, landed, tmp_path):
     assert_same_rows(table.dropna(), by_sql("rest_days", awkward_tables).fetchall())
 
 
+def test_rest_days_when_most_games_land_in_order(spark, awkward_tables, tmp_path):
+    """Each batch then begins in a later month, and must find the games before it without reading them."""
+    delays = random.Random(1)
+    rows = stored_rows(awkward_tables, "team_scoring")
+    rows.sort(key=lambda row: row["game_date"] + timedelta(delays.choice([0, 0, 0, 20, 70])))
+    for start in range(0, len(rows), 160):
+        landing = land(tmp_path, "team_scoring", rows[start : start + 160])
+    table = run_with_stops(lambda: games.maintain_rest_days(spark, landing, f"{tmp_path}/out", FILE_BY_FILE))
+    assert_same_rows(table.dropna(), by_sql("rest_days", awkward_tables).fetchall())
+
+
 def test_workbooks(spark, awkward_tables, landed, tmp_path):
     paths = landed("odds_workbooks"), f"{awkward_tables}/team_aliases.parquet", f"{tmp_path}/out"
     table = run_with_stops(lambda: lines.compile_landed_workbooks(spark, *paths, FILE_BY_FILE))
