@@ -10,8 +10,8 @@ from rinkbook.operators.raw import (
     current_tables,
     failed_tables,
     game_table,
-    game_teams,
     route_tables,
+    table_ids,
     team_join_audit,
 )
 from rinkbook.operators.scoring import score_sheets, scoring_rejects, scoring_table
@@ -35,9 +35,9 @@ class RowCountError(Exception):
     """Adding opponents changed the number of raw tables, because some games name more than two teams."""
 
 
-def audit_teams(games: DataFrame, strict: bool = False) -> Row:
+def audit_teams(ids: DataFrame, strict: bool = False) -> Row:
     """Check that adding opponents keeps the row count. A failure is logged, or raised if ``strict``."""
-    audit = team_join_audit(games).first()
+    audit = team_join_audit(ids).first()
     if not audit.passed:
         problem = (
             f"adding opponents turns {audit.rows_before} tables into {audit.rows_after} rows: "
@@ -75,14 +75,14 @@ def publish_boxscores(spark: SparkSession, archive: str, output: str, strict: bo
     """
     raw = read_raw(spark, archive)
     with new_release(spark, output) as release:
-        _, scoring, goalies = run_together(
+        _, *tables = run_together(
             spark,
             [
-                lambda: audit_teams(game_teams(raw), strict),
+                lambda: audit_teams(table_ids(raw), strict),
+                lambda: game_table(raw),
                 lambda: structure_scoring(raw, release),
                 lambda: structure_goalies(raw, release),
             ],
         )
-        tables = {"team_games": game_table(raw), "team_scoring": scoring, "goalie_games": goalies}
-        write_csv_tables(spark, save_tables(spark, tables, release), release)
+        write_csv_tables(spark, save_tables(spark, dict(zip(PUBLISHED, tables)), release), release)
     return release

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkbook import schemas
 from rinkbook.functions.locators import (
     SHARED_KINDS,
     game_id_from_url,
@@ -12,6 +11,7 @@ from rinkbook.functions.locators import (
     team_from_table_id,
 )
 from rinkbook.operators.tables import complete_cases
+from rinkbook.staging import materialize
 
 
 def table_version() -> Column:
@@ -62,74 +62,71 @@ def teams_of_game() -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(codes)))
 
 
-def _opponents() -> Column:
-    return F.array_remove("teams", F.col("team_abbr"))
+def game_teams(raw: DataFrame) -> DataFrame:
+    """One row per game with the list of its ``teams``."""
+    return derive_ids(raw).groupBy("game_id").agg(teams_of_game().alias("teams"))
 
 
-def game_teams(raw: DataFrame) -> DataFrame:
-    """One row per game with its ``teams`` and ``table_ids``. Ids alone name the teams, so no grid is read."""
-    table_ids = F.sort_array(F.collect_set("table_id")).alias("table_ids")
-    return derive_ids(raw).groupBy("game_id").agg(teams_of_game().alias("teams"), table_ids)
+def table_ids(raw: DataFrame) -> DataFrame:
+    """Each game's distinct table ids with their team. Ids alone name the teams, so no grid is read."""
+    ids = derive_ids(raw).select("game_id", "table_id").distinct()
+    return ids.withColumn("team_abbr", team_from_table_id(F.col("table_id")))
+
 
+def _with_opponents(rows: DataFrame, how: str) -> DataFrame:
+    """Join rows of a game and team to the other teams that occur with that game, as ``opp_abbr``.
+
+    That is one opponent each, unless a game names stray teams. A join streams even those, where exploding a
+    list of the game's teams would hold them all in memory.
+    """
+    others = rows.select(F.col("game_id").alias("_game"), F.col("team_abbr").alias("opp_abbr")).distinct()
+    opposed = [F.col("game_id") == F.col("_game"), F.col("team_abbr") != F.col("opp_abbr")]
+    return rows.join(others, opposed, how).drop("_game")
 
-def opponent_pairs(games: DataFrame) -> DataFrame:
-    """Each of a game's ``teams`` with its opponent; in a game with a stray third team, each has two."""
-    sides = games.withColumn("team_abbr", F.explode("teams"))
-    return sides.withColumn("opp_abbr", F.explode(_opponents())).drop("teams")
 
+def opponent_pairs(ids: DataFrame) -> DataFrame:
+    """Each team of :func:`table_ids` with its opponent in the game; a lone team gives no row."""
+    return _with_opponents(ids.select("game_id", "team_abbr").distinct(), "inner")
 
-def attach_teams(tables: DataFrame, games: DataFrame) -> DataFrame:
-    """Add ``opp_abbr`` from :func:`game_teams` to current tables: null for shared tables and lone teams.
+
+def attach_teams(tables: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``opp_abbr`` from :func:`table_ids` to current tables: null for shared tables and lone teams.
 
     The labels are keyed as the tables already are, so the grids are not shuffled a second time.
     """
-    labels = (
-        games.select("game_id", "teams", F.explode("table_ids").alias("table_id"))
-        .withColumn("team_abbr", team_from_table_id(F.col("table_id")))
-        .select("game_id", "table_id", F.explode_outer(_opponents()).alias("opp_abbr"))
-    )
-    return tables.join(labels, ["game_id", "table_id"], "left")
+    return tables.join(_with_opponents(ids, "left").drop("team_abbr"), ["game_id", "table_id"], "left")
 
 
-def keyed_raw_tables(raw: DataFrame, games: DataFrame) -> DataFrame:
+def keyed_raw_tables(raw: DataFrame, ids: DataFrame) -> DataFrame:
     """Every current table, labelled with its game, team and opponent."""
-    labelled = attach_teams(current_tables(raw), games)
+    labelled = attach_teams(current_tables(raw), ids)
     return labelled.select("game_date", "game_id", "table_id", "grid", "team_abbr", "opp_abbr")
 
 
 def game_table(raw: DataFrame) -> DataFrame:
     """Who played whom on the dates of their current tables: normally two mirrored rows per game."""
-    games = (
-        complete_cases(current_tables(raw).select("game_id", "game_date", "team_abbr"))
-        .groupBy("game_id")
-        .agg(F.collect_set(F.struct("team_abbr", "game_date")).alias("dated"))
-        .withColumn("teams", F.array_distinct("dated.team_abbr"))
-    )
-    own_dates = F.filter("dated", lambda entry: entry["team_abbr"] == F.col("team_abbr"))["game_date"]
-    matchups = opponent_pairs(games).withColumn("game_date", F.explode(own_dates))
-    return matchups.select(*schemas.TEAM_GAMES.names)
+    appearances = complete_cases(current_tables(raw).select("game_id", "game_date", "team_abbr"))
+    return _with_opponents(materialize(appearances.distinct()), "inner")
 
 
-def check_row_count(games: DataFrame) -> DataFrame:
-    """For :func:`game_teams`, the number of teams, and of tables before and after opponents are added.
+def check_row_count(ids: DataFrame) -> DataFrame:
+    """Per game of :func:`table_ids`, the number of teams, and of tables before and after opponents are added.
 
     The last is worked out rather than counted, so it costs no more when the join would explode.
     """
-    tables = F.size("table_ids").cast("long")
-    team_tables = F.size(F.array_except("table_ids", F.lit(list(SHARED_KINDS)))).cast("long")
-    extra_opponents = F.greatest(F.size("teams") - 2, F.lit(0))
-    return games.select(
-        "game_id",
-        F.size("teams").alias("teams"),
+    tables, teams = F.count("*"), F.count_distinct("team_abbr")
+    extra_opponents = F.greatest(teams - 2, F.lit(0))
+    return ids.groupBy("game_id").agg(
+        teams.cast("int").alias("teams"),
         tables.alias("rows_before"),
-        (tables + team_tables * extra_opponents).alias("rows_after"),
+        (tables + F.count("team_abbr") * extra_opponents).alias("rows_after"),
     )
 
 
-def team_join_audit(games: DataFrame) -> DataFrame:
+def team_join_audit(ids: DataFrame) -> DataFrame:
     """One row that says whether adding opponents keeps the number of tables, and how many games are odd."""
     before, after = F.zeroifnull(F.sum("rows_before")), F.zeroifnull(F.sum("rows_after"))
-    return check_row_count(games).agg(
+    return check_row_count(ids).agg(
         before.alias("rows_before"),
         after.alias("rows_after"),
         (before == after).alias("passed"),

@@ -64,9 +64,8 @@ def unmapped_team_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _split_names(names: DataFrame) -> DataFrame:
-    """Each ``team``, reduced to lower-case letters and digits, cut at every place into head and tail."""
-    plain = F.lower(F.regexp_replace("team", "[^A-Za-z0-9]", ""))
+def _split_names(names: DataFrame, plain: Column) -> DataFrame:
+    """The ``plain`` form of each name, cut at every place into head and tail."""
     return (
         names.withColumn("plain", plain)
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("plain"))))
@@ -87,9 +86,10 @@ def alias_suggestions(names: DataFrame, aliases: DataFrame) -> DataFrame:
     itself, itself less one character, and itself with a mask over or between its characters. That finds
     every match without comparing pairs, and only the best spelling per index entry is kept.
     """
+    plain = F.lower(F.regexp_replace("team", "[^A-Za-z0-9]", ""))
     unchanged = F.when(F.col("tail") == "", _at_cut("", 0))
     index = (
-        _split_names(complete_cases(aliases))
+        _split_names(complete_cases(aliases), plain)
         .groupBy(F.coalesce(unchanged, _at_cut(WILDCARD, 1)).alias("pattern"))
         .agg(F.min(F.struct(F.col("team").alias("known_team"), "team_abbr")).alias("alias"))
         .where(F.col("pattern").isNotNull())
@@ -98,7 +98,10 @@ def alias_suggestions(names: DataFrame, aliases: DataFrame) -> DataFrame:
     patterns = F.array(
         *(F.struct(text.alias("pattern"), F.lit(edits).alias("edits")) for text, edits in lookups)
     )
-    probes = _split_names(names.select("team")).select("team", F.inline(patterns))
+    # A long note in the team's cell can match nothing, and would have as many variants as characters.
+    longest_known = aliases.agg(F.max(F.length("team"))).scalar()
+    within_reach = F.when(F.length(plain) <= longest_known + 1, plain).otherwise("")
+    probes = _split_names(names.select("team"), within_reach).select("team", F.inline(patterns))
     found = F.when(F.col("alias").isNotNull(), F.struct("edits", "alias"))
     return (
         join_summary(probes, index, ["pattern"], "left")

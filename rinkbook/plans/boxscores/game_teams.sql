@@ -1,5 +1,5 @@
--- The sorted team codes and table ids of each game.
+-- The sorted team codes of each game.
 -- uses: current_tables
-SELECT game_id, list_sort(list_distinct(list(team_abbr))) AS teams, list_sort(list(table_id)) AS table_ids
+SELECT game_id, list_sort(list_distinct(list(team_abbr))) AS teams
 FROM current_tables
 GROUP BY game_id

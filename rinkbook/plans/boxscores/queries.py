@@ -21,14 +21,14 @@ def _current(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def keyed_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every table, labelled with its game, team and opponent."""
     archive = _archive(spark, folder)
-    games = materialize(raw.game_teams(archive))
-    boxscores.audit_teams(games)
-    return raw.keyed_raw_tables(archive, games)
+    ids = materialize(raw.table_ids(archive))
+    boxscores.audit_teams(ids)
+    return raw.keyed_raw_tables(archive, ids)
 
 
 def team_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether adding opponents to the tables keeps their number. Jobs can stop on this with ``strict``."""
-    return raw.team_join_audit(raw.game_teams(_archive(spark, folder)))
+    return raw.team_join_audit(raw.table_ids(_archive(spark, folder)))
 
 
 def game_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,13 +42,13 @@ def team_from_table_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_teams(spark: SparkSession, folder: str) -> DataFrame:
-    """The sorted team codes and table ids of each game."""
+    """The sorted team codes of each game."""
     return raw.game_teams(_archive(spark, folder))
 
 
 def opponent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each team of a game with its opponent."""
-    return raw.opponent_pairs(game_teams(spark, folder).drop("table_ids"))
+    return raw.opponent_pairs(raw.table_ids(_archive(spark, folder)))
 
 
 def home_away(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,13 +59,14 @@ def home_away(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_teams(spark: SparkSession, folder: str) -> DataFrame:
     """The ids of the current tables with team and opponent, without their grids."""
-    ids = raw.current_tables(_archive(spark, folder)).select("game_id", "team_abbr", "table_id")
-    return raw.attach_teams(ids, game_teams(spark, folder))
+    archive = _archive(spark, folder)
+    current = raw.current_tables(archive).select("game_id", "table_id", "team_abbr")
+    return raw.attach_teams(current, raw.table_ids(archive))
 
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each game's number of teams, and of tables before and after opponents are added."""
-    return raw.check_row_count(game_teams(spark, folder))
+    return raw.check_row_count(raw.table_ids(_archive(spark, folder)))
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkbook.operators import rest, sequences, skew
+from rinkbook.operators.raw import game_table
 from rinkbook.plans.registry import all_queries
 from rinkbook.sources.partitioned import PartitionedTable, by_day
 from tests.support import assert_same_rows, by_sql, settings
@@ -84,3 +85,16 @@ def test_rest_is_the_same_when_worked_out_by_day(spark, awkward_tables, monkeypa
     monkeypatch.setattr(rest, "_gaps_by_day", Mock(wraps=rest._gaps_by_day))
     assert_same_rows(all_queries()[name](spark, awkward_tables), by_sql(name, awkward_tables).fetchall())
     rest._gaps_by_day.assert_called_once()
+
+
+def test_a_game_that_names_hundreds_of_teams_does_not_exhaust_memory(spark):
+    teams, dates = 500, 8
+    archive = spark.range(teams * dates).selectExpr(
+        "id AS fetch_id",
+        f"date_from_unix_date(int(id % {dates})) AS game_date",
+        "'game.html' AS boxscore_url",
+        f"concat('T', id div {dates}, repeat('_goalies', int(id % {dates}) + 1)) AS xpath",
+        "array(array('')) AS grid",
+        "'' AS error",
+    )
+    assert game_table(archive).count() == teams * dates * (teams - 1)

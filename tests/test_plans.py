@@ -45,7 +45,9 @@ def test_a_page_is_shuffled_once_and_parsed_once(spark, small_tables, query):
 
 
 def test_grids_are_not_shuffled_again_for_their_labels(query):
-    assert len(shuffles(query("keyed_raw_tables"))) == 2
+    plan = plan_of(query("keyed_raw_tables"))
+    assert len(re.findall(r"ReadSchema: .*grid", plan)) == 1
+    assert not re.search(r"\) Exchange\nInput .*grid", plan)
 
 
 @pytest.mark.parametrize("name", ["game_table", "team_join_audit"])
