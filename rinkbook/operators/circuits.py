@@ -1,51 +1,15 @@
 """Circuits: the groups of teams that some chain of games connects."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkbook.operators.graph import connected_components
 from rinkbook.operators.skew import join_summary
-from rinkbook.staging import materialize
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = join_summary(rows, leaders.toDF(column, "_leader"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("code"))
-
-    lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return links.groupBy("node").agg(lowest["code"].alias("leader"))
 
 
 def label_circuits(matchups: DataFrame, team: str, opponent: str) -> DataFrame:
-    """One row per team (``team_abbr``) with ``circuit``, the code of some team that stands for its circuit.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
-    its leader, which shrinks the graph by a constant factor on average. So even a long chain takes a
-    logarithmic number of passes, and no task ever holds a node's neighbours together.
-    """
-    both_ways = F.array(
-        F.struct(F.col(team).alias("node"), F.col(opponent).alias("neighbour")),
-        F.struct(F.col(opponent).alias("node"), F.col(team).alias("neighbour")),
-    )
-    links = materialize(matchups.select(F.inline(both_ways)).distinct())
-    passes = []
-    while not passes or not links.isEmpty():
-        passes.append(_leaders(links, seed=len(passes)))
-        merged = _relabel(_relabel(links, "node", passes[-1]), "neighbour", passes[-1])
-        links = materialize(merged.where(F.col("node") != F.col("neighbour")).distinct())
-
-    # Later passes have far fewer nodes, so leaders are followed from the last pass back.
-    final = passes.pop()
-    for leaders in reversed(passes):
-        final = _relabel(leaders, "leader", final)
-    return materialize(final.toDF("team_abbr", "circuit"))
+    """One row per team (``team_abbr``) with ``circuit``, the code of a team that stands for its circuit."""
+    return connected_components(matchups, team, opponent).toDF("team_abbr", "circuit")
 
 
 def schedule_components(games: DataFrame) -> DataFrame:

@@ -28,9 +28,14 @@ def all_releases(spark: SparkSession, output: str) -> Iterator[str]:
     return (f"{output.rstrip('/')}/{name}" for name in filesystem.list_names(spark, output, RELEASE))
 
 
+def finished_releases(spark: SparkSession, output: str) -> Iterator[str]:
+    """The folders of an output's finished releases, newest first."""
+    return (folder for folder in all_releases(spark, output) if _is_ready(spark, folder))
+
+
 def current_release(spark: SparkSession, output: str) -> str | None:
     """The folder of the newest finished release of an output, if there is one."""
-    return next((folder for folder in all_releases(spark, output) if _is_ready(spark, folder)), None)
+    return next(finished_releases(spark, output), None)
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,6 +54,21 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+@contextmanager
+def relay() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`materialize` for the passes of a loop, each of which builds on the last.
+
+    Storing a table frees the one before it, and the last lasts until the block ends.
+    """
+    with ExitStack() as current:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(staged(rows))
+
+        yield store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs; lost pieces are recomputed from lineage."""
