@@ -5,6 +5,7 @@ patterns instead of building a tree, and never look inside comments, scripts or
 """
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
@@ -30,50 +31,57 @@ class Row(NamedTuple):
 
 
 ASCII_SPACE = " \t\n\r\f\v"
-# The widest and tallest spans that the HTML standard honours.
-SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+# A few bytes of spans can describe a grid larger than any task's memory. Such a table is reported as failed.
+MAX_GRID_BYTES = 1 << 28
+CELL_BYTES = 64
 
-_FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
+FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
 # Every piece may also end with the page, and none backtracks, so even a cut-off page takes linear time.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-_COMMENT = r"!--.*?(?:-->|\Z)|[!?][^>]*+>?"
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+COMMENT = r"!--.*?(?:-->|\Z)|[!?][^>]*+>?"
 _CODE = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*+>?|\Z)" for tag in ("script", "style"))
 _TABLE_TAG = r"(?:t[dhr]|table|thead|tbody|tfoot|caption)(?=[\s/>])"
-_OTHER_MARKUP = rf"{_COMMENT}|{_CODE}|/?[a-z]{_ATTRIBUTES}>?"
+_OTHER_MARKUP = rf"{COMMENT}|{_CODE}|/?[a-z]{ATTRIBUTES}>?"
 _CONTENT = rf"[^<]*+(?:<(?!/?{_TABLE_TAG})(?:{_OTHER_MARKUP}|)[^<]*+)*+"
 # A cell without spans, entities or inner markup. Most are like that, and runs of them are read in one go.
 _PLAIN_CELL = r"""<t[dh](?:>|(?: (?!\w*span)[\w-]++="[^"<>]*+")++>)[^<&]*+(?:</t[dh]>|(?=<t[dhr]>))"""
 
 # A start tag's name and attributes. The content of a script or style is passed over with its tag.
 _ELEMENT = re.compile(
-    rf"<(?!/|t[dhr]>)(?=([a-z][^\s/>]*+)({_ATTRIBUTES})>|)(?:{_OTHER_MARKUP})", _FLAGS
+    rf"<(?!/|t[dhr]>)(?=([a-z][^\s/>]*+)({ATTRIBUTES})>|)(?:{_OTHER_MARKUP})", FLAGS
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
-_MARKUP = re.compile(rf"<(?:{_OTHER_MARKUP})", _FLAGS)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", FLAGS)
+_MARKUP = re.compile(rf"<(?:{_OTHER_MARKUP})", FLAGS)
 _PLAIN_TEXT = re.compile(r"<[^/][^>]*>([^<]*)")
-_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})", _FLAGS)
+_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]*)", FLAGS)
+_LONG_REFERENCE = re.compile(r"(?<=&#)[0-9]{9,}")
 # A table tag, its attributes, the text after it (None if the page ends inside the tag) and the plain cells
 # that come next. End tags that change nothing are passed over.
 _TABLE_PART = re.compile(
-    rf"<(/?{_TABLE_TAG})({_ATTRIBUTES})(?:\Z|>({_CONTENT})(?:</t[dh]>)?"
+    rf"<(/?{_TABLE_TAG})({ATTRIBUTES})(?:\Z|>({_CONTENT})(?:</t[dh]>)?"
     rf"((?:{_PLAIN_CELL})*+)(?:</tr>\s*+(?=<tr[\s>]))?{_CONTENT})",
-    _FLAGS,
+    FLAGS,
 )
 
 
-def _decoded(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # Python refuses to read a character number of thousands of digits.
-        return text
+def _number(digits: str) -> int:
+    """The value of a run of digits, or ``sys.maxsize`` for a greater one, which Python may refuse to read."""
+    significant = digits.lstrip("0") or "0"
+    return int(significant) if len(significant) < len(str(sys.maxsize)) else sys.maxsize
+
+
+def decoded(text: str) -> str:
+    """The text with its character references decoded. A number that is no character gives U+FFFD."""
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda digits: str(_number(digits[0])), text)
+    return unescape(text)
 
 
 def _attribute(attributes: str, name: str) -> str | None:
     if name in attributes.lower():
-        for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
+        for found, double_quoted, single_quoted, bare in ATTRIBUTE.findall(attributes):
             if found.lower() == name:
-                return _decoded(double_quoted or single_quoted or bare)
+                return decoded(double_quoted or single_quoted or bare)
     return None
 
 
@@ -97,7 +105,7 @@ def _wanted_elements(html: str, keep: str, drop: str) -> dict[str, tuple[str, in
 
 def _span(attributes: str, name: str) -> int:
     number = _SPAN.match(_attribute(attributes, name) or "")
-    return min(int(number[1]), SPAN_LIMITS[name]) if number else 1
+    return _number(number[1]) if number else 1
 
 
 def _table_rows(html: str, offset: int) -> list[Row]:
@@ -119,16 +127,19 @@ def _table_rows(html: str, offset: int) -> list[Row]:
         if is_cell:
             if "span" in attributes.lower():
                 row.spans[len(row.texts)] = _span(attributes, "colspan"), _span(attributes, "rowspan")
-            text = "".join(map(_decoded, _MARKUP.split(text))) if "<" in text else _decoded(text)
+            text = "".join(map(decoded, _MARKUP.split(text))) if "<" in text else decoded(text)
             row.texts.append(text.strip(ASCII_SPACE))
         if plain_cells:
             row.texts.extend([text.strip(ASCII_SPACE) for text in _PLAIN_TEXT.findall(plain_cells)])
     return rows
 
 
-def _lay_out(rows: list[Row]) -> Grid:
-    """A rectangle of texts in which a spanning cell fills every position that it covers."""
-    grid, covered = [], defaultdict(dict)
+def _lay_out(rows: list[Row]) -> Grid | None:
+    """A rectangle of texts in which a spanning cell fills every position that it covers.
+
+    It is None if it would take more than ``MAX_GRID_BYTES``; a grid is never shortened.
+    """
+    grid, covered, spent = [], defaultdict(dict), 0
     for number, (texts, spans) in enumerate(rows):
         if spans or number in covered:
             taken, column = covered[number], 0
@@ -136,11 +147,17 @@ def _lay_out(rows: list[Row]) -> Grid:
                 while column in taken:
                     column += 1
                 across, down = spans.get(place, (1, 1))
-                for below in range(number, min(number + down, len(rows))):
+                reached = range(number, min(number + down, len(rows)))
+                spent += across * len(reached) * (CELL_BYTES + len(text))
+                if spent > MAX_GRID_BYTES:
+                    return None
+                for below in reached:
                     covered[below].update(dict.fromkeys(range(column, column + across), text))
             texts = list(map(taken.get, range(max(taken) + 1)))
         grid.append(texts)
     width = max(map(len, grid), default=0)
+    if width * len(grid) * CELL_BYTES > MAX_GRID_BYTES:
+        return None
     return [texts + [None] * (width - len(texts)) for texts in grid]
 
 
@@ -157,8 +174,9 @@ def read_tables(
     for table_id, (tag, offset) in _wanted_elements(html, keep, drop).items():
         if tag != "table":
             tables.append((table_id, [], "not a table"))
+        elif (grid := _lay_out(_table_rows(html, offset))) is None:
+            tables.append((table_id, [], "table too large to hold"))
         else:
-            grid = _lay_out(_table_rows(html, offset))
             tables.append((table_id, grid, None if grid else "table has no rows"))
     return tables
 
