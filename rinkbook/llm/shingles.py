@@ -28,7 +28,9 @@ class Shingles:
     """
 
     def __init__(self, texts: pa.Array, width: int):
-        split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+        # Arrow looks one character beyond white space that ends a text, so there has to be a valid one.
+        followed = pa.concat_arrays([pc.utf8_lower(texts), pa.array(["."], texts.type)])
+        split = pc.utf8_split_whitespace(followed[:-1])
         is_word = pc.binary_length(split.flatten()).to_numpy() > 0
         coded = split.flatten().dictionary_encode()
         word_owners = pc.list_parent_indices(split).to_numpy()[is_word]
