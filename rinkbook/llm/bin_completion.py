@@ -107,7 +107,8 @@ def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
     """Pack items of sizes from 1 to ``capacity`` into as few bins as ``steps`` steps of search can find.
 
     The best-fit packing is the first incumbent. A branch is pruned as soon as its bins waste more room than
-    a packing with one bin less could. The result holds every item, and is optimal unless the steps run out.
+    a packing with one bin less could. The result holds every item, and is optimal unless the steps run out;
+    then best fit finishes the branch in hand, which may still beat the incumbent.
     """
     incumbent, bound = best_fit(sizes, capacity), fewest_possible(sizes, capacity)
     stock, packed = Stock(sizes, capacity, steps), []
@@ -129,4 +130,6 @@ def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
             branches.append(stock.completions(spare_room()))
         else:
             incumbent = list(packed)
-    return incumbent
+    if stock.steps > 0:
+        return incumbent
+    return min(incumbent, packed + best_fit(list(stock.counts.elements()), capacity), key=len)
