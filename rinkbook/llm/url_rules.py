@@ -6,7 +6,7 @@ support and confidence become rules, and the most confident one that matches dec
 
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -40,6 +40,22 @@ class MinedRule(NamedTuple):
     support: float
 
 
+class RuleIndex:
+    """An inverted index of combinations of tokens, each filed under the token that the fewest others use."""
+
+    def __init__(self, rules: Sequence[Sequence[str]]):
+        uses = Counter(token for tokens in rules for token in tokens)
+        self._postings = defaultdict(list)
+        for number, tokens in enumerate(rules):
+            self._postings[min(tokens, key=uses.get)].append((number, frozenset(tokens)))
+
+    def matches(self, addresses: pa.Array) -> Iterator[list[int]]:
+        """For each list of tokens, the numbers of the combinations that it holds in full."""
+        for present in map(set, addresses.to_pylist()):
+            candidates = (entry for token in present for entry in self._postings.get(token, ()))
+            yield [number for number, needed in candidates if needed <= present]
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
@@ -63,8 +79,8 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 def _baskets(examples: DataFrame, base_rate: float, least: float, max_tokens: int) -> DataFrame:
     """Each example's verdict with its frequent tokens, the most telling first, as ``items``."""
-    url, blocked = F.col("url"), F.col("blocked")
-    tokens = examples.withColumn("token", F.explode_outer(url_tokens(url_host(url), url_path(url))))
+    blocked = F.col("blocked")
+    tokens = examples.select("url", blocked, F.explode_outer("tokens").alias("token"))
     # How far the token's share of blocked addresses lies from the overall one, up to a constant factor.
     surprise = F.abs(F.count_if(blocked) - base_rate * F.count("*")) / F.sqrt(F.count("*"))
     counted = tokens.groupBy("token").agg(F.count("*").alias("count"), surprise.alias("surprise"))
@@ -76,6 +92,20 @@ def _baskets(examples: DataFrame, base_rate: float, least: float, max_tokens: in
     return joined.groupBy("url", "blocked").agg(items.alias("items")).select("items")
 
 
+def _recounted(candidates: Sequence[Sequence[str]], examples: DataFrame, total: int) -> Iterator[MinedRule]:
+    """Both verdicts for each combination, with their confidence and support among the whole addresses."""
+    index = RuleIndex(candidates)
+
+    @F.arrow_udf("array<int>")
+    def all_matches(addresses: pa.Array) -> pa.Array:
+        return pa.array(index.matches(addresses), pa.list_(pa.int32()))
+
+    matched = examples.select("blocked", F.explode(all_matches("tokens")).alias("number"))
+    for number, seen, blocked in matched.groupBy("number").agg(F.count("*"), F.count_if("blocked")).collect():
+        for verdict, hits in ((BLOCK, blocked), (ALLOW, seen - blocked)):
+            yield MinedRule(tuple(candidates[number]), verdict, hits / seen, hits / total)
+
+
 def _without_shadowed(rules: Iterable[MinedRule]) -> list[MinedRule]:
     """The rules in order of precedence, without those that a more general rule before them always beats."""
     kept = {}
@@ -101,12 +131,14 @@ def mine_rules(
     Rows with a null in either column are ignored, and repeated ones count once. A rule needs
     ``min_support`` of the examples, and ``min_examples`` at least.
 
-    FP-growth lists every subset of a frequent combination, so an example trains with its ``example_tokens``
-    most telling frequent tokens. That also bounds the rules whatever the input: by the number of combinations
-    of up to ``rule_tokens`` of those, divided by ``min_support``, or 298,000 with the defaults.
+    FP-growth lists every subset of a frequent combination, so an example proposes rules with only its
+    ``example_tokens`` most telling tokens; what is proposed is then counted on all tokens. That also bounds
+    the rules whatever the input: by the combinations of up to ``rule_tokens`` of those, divided by
+    ``min_support``, or 298,000 with the defaults.
     """
     examples = labelled.select(F.col(url).alias("url"), F.col(blocked).alias("blocked")).dropna().distinct()
-    with staged(examples) as examples:
+    tokens = url_tokens(url_host(F.col("url")), url_path(F.col("url")))
+    with staged(examples.withColumn("tokens", tokens)) as examples:
         total, total_blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
         if total < max(min_examples, 1):
             return []
@@ -114,31 +146,28 @@ def mine_rules(
         least = max(min_support * total, min_examples - 0.5)
         with staged(_baskets(examples, total_blocked / total, least, example_tokens)) as baskets:
             mined = FPGrowth(minSupport=least / total, minConfidence=min_confidence).fit(baskets)
-            verdict = F.col("consequent")[0]
-            rules = mined.associationRules.where(
-                verdict.isin(ALLOW, BLOCK) & (F.size("antecedent") <= rule_tokens)
-            ).select(F.sort_array("antecedent"), verdict, "confidence", "support")
-            return _without_shadowed(MinedRule(tuple(tokens), *rest) for tokens, *rest in rules.collect())
+            gives_verdict = F.col("consequent")[0].isin(ALLOW, BLOCK)
+            proposed = mined.associationRules.where(gives_verdict & (F.size("antecedent") <= rule_tokens))
+            candidates = [sorted(row.antecedent) for row in proposed.select("antecedent").collect()]
+        return _without_shadowed(
+            rule
+            for rule in _recounted(candidates, examples, total)
+            if rule.confidence >= min_confidence and rule.support >= least / total
+        )
 
 
 def _first_mined(rules: Sequence[MinedRule], tokens: Column) -> Column:
-    """The first rule that an address matches, through an index from each rule's rarest token to the rule."""
-    uses = Counter(token for rule in rules for token in rule.tokens)
-    index = defaultdict(list)
-    for rank, rule in enumerate(rules):
-        index[min(rule.tokens, key=uses.get)].append((rank, frozenset(rule.tokens)))
+    """The first rule that an address matches."""
+    index = RuleIndex([rule.tokens for rule in rules])
     fields = pa.struct({"rule": pa.string(), "verdict": pa.string(), "confidence": pa.float64()})
     described = pa.array([(" ".join(rule.tokens), rule.verdict, rule.confidence) for rule in rules], fields)
 
-    def first_match(present: set[str]) -> int | None:
-        ranks = (rank for token in present for rank, needed in index.get(token, ()) if needed <= present)
-        return min(ranks, default=None)
-
     @F.arrow_udf("struct<rule: string, verdict: string, confidence: double>")
-    def match(addresses: pa.Array) -> pa.Array:
-        return described.take(pa.array([first_match(set(own)) for own in addresses.to_pylist()], pa.int32()))
+    def first_match(addresses: pa.Array) -> pa.Array:
+        ranks = [min(matched, default=None) for matched in index.matches(addresses)]
+        return described.take(pa.array(ranks, pa.int32()))
 
-    return match.asNondeterministic()(tokens)
+    return first_match.asNondeterministic()(tokens)
 
 
 def _longest_listed(rules: Sequence[ListedRule], host: Column, path: Column) -> Column:
