@@ -1,13 +1,61 @@
-"""Connected components of a graph that is too large for any one task."""
+"""Connected components of a graph that is too large for any one task.
 
-from contextlib import ExitStack
+This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into a
+leader, the lowest-ranked node near it, which shrinks the graph by a constant factor on average. So a long
+chain takes a logarithmic number of passes. A task follows all the links that it is dealt, not just one step,
+which ends most components at once; but no task needs a node's neighbours together.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.operators.skew import join_summary
+from rinkbook.schemas import LONG, struct
 from rinkbook.staging import materialize, staged
 
+LINKS_PER_TASK = 500_000
+
+
+def _lowest_reached(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbers, the lowest that links between ``one`` and ``other`` lead to."""
+    lowest = np.arange(size)
+    while (apart := lowest[one] != lowest[other]).any():
+        one, other = lowest[one[apart]], lowest[other[apart]]
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while (lowest != (further := lowest[lowest])).any():
+            lowest = further
+    return lowest
+
+
+def _propose_leaders(links: pa.Table) -> pa.Table:
+    """For each node of some links, the node of lowest ``rank`` that they lead to."""
+    ends = pa.chunked_array([*links["node"].chunks, *links["neighbour"].chunks]).combine_chunks()
+    ranks = np.concatenate([links["rank"], links["neighbour_rank"]])
+    by_rank = np.argsort(ranks)
+    coded = ends.take(by_rank).dictionary_encode()
+    numbers, node_ranks = np.empty(len(ends), np.int64), np.empty(len(coded.dictionary), np.int64)
+    numbers[by_rank] = coded.indices.to_numpy()
+    node_ranks[numbers] = ranks
+    leaders = _lowest_reached(len(node_ranks), *np.split(numbers, 2))
+    nodes = coded.dictionary
+    return pa.table({"node": nodes, "leader": nodes.take(leaders), "rank": node_ranks[leaders]})
+
+
+def _leaders(links: DataFrame, count: int, seed: int) -> DataFrame:
+    """One ``leader`` for each ``node``. Each pass draws the ranks and deals the links anew."""
+    ranked = links.withColumns(
+        {"rank": F.xxhash64("node", F.lit(seed)), "neighbour_rank": F.xxhash64("neighbour", F.lit(seed))}
+    )
+    task = F.pmod(F.xxhash64("rank", "neighbour_rank"), F.lit(count // LINKS_PER_TASK + 1))
+    kind = links.schema["node"].dataType
+    proposed = ranked.groupBy(task).applyInArrow(_propose_leaders, struct(node=kind, leader=kind, rank=LONG))
+    return proposed.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
@@ -15,37 +63,31 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("code"))
+def _links(edges: DataFrame, *ends: str) -> DataFrame:
+    return edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
 
-    lowest = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return links.groupBy("node").agg(lowest["code"].alias("leader"))
 
-
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+@contextmanager
+def temporary_components(edges: DataFrame, one_end: str, other_end: str) -> Iterator[DataFrame]:
     """One row per ``node`` of the edges with ``component``, some node that stands for its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into
-    its leader, which shrinks the graph by a constant factor on average. So even a long chain takes a
-    logarithmic number of passes, and no task ever holds a node's neighbours together.
+    The result reads the passes' tables, which are freed when the block ends.
     """
-    both_ways = F.array(
-        F.struct(F.col(one_end).alias("node"), F.col(other_end).alias("neighbour")),
-        F.struct(F.col(other_end).alias("node"), F.col(one_end).alias("neighbour")),
-    )
     with ExitStack() as tables:
-        links = tables.enter_context(staged(edges.select(F.inline(both_ways)).distinct()))
-        passes = []
-        while not passes or not links.isEmpty():
-            passes.append(_leaders(links, seed=len(passes)))
-            merged = _relabel(_relabel(links, "node", passes[-1]), "neighbour", passes[-1])
-            links = tables.enter_context(staged(merged.where(F.col("node") != F.col("neighbour")).distinct()))
+        links, passes = tables.enter_context(staged(_links(edges, one_end, other_end))), []
+        while (count := links.count()) or not passes:
+            passes.append(leaders := tables.enter_context(staged(_leaders(links, count, seed=len(passes)))))
+            merged = _relabel(_relabel(links, "node", leaders), "neighbour", leaders)
+            links = tables.enter_context(staged(_links(merged.where("node != neighbour"), *links.columns)))
 
         # Later passes have far fewer nodes, so leaders are followed from the last pass back.
         final = passes.pop()
         for leaders in reversed(passes):
             final = _relabel(leaders, "leader", final)
-        return materialize(final.toDF("node", "component"))
+        yield final.toDF("node", "component")
+
+
+def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """The result of :func:`temporary_components` as a table of its own."""
+    with temporary_components(edges, one_end, other_end) as components:
+        return materialize(components)
