@@ -1,22 +1,18 @@
-"""Generalised linear models, fitted by MLlib and applied as plain column expressions."""
+"""Generalised linear models, fitted by one Spark aggregate per step and applied as column expressions."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkbook.models import newton
 from rinkbook.staging import cached
 
-log = logging.getLogger(__name__)
-
 INTERCEPT = "intercept"
-TOLERANCE = 1e-8
-MAX_ITERATIONS = 50
 
 
 @dataclass(frozen=True)
@@ -61,26 +57,30 @@ class LinearModel:
 
 
 def fit_glm(
-    groups: DataFrame, features: Sequence[str], total: str, size: str, family: str, ridge: float = 0.0
+    groups: DataFrame, features: Sequence[str], total: str, size: str, family: Callable, ridge: float = 0.0
 ) -> LinearModel:
-    """Fit a ``binomial`` or ``poisson`` model with an intercept, in the features' own units.
+    """Fit a model of a family of :mod:`~rinkbook.models.newton` with an intercept, in the features' units.
 
     Each row of ``groups`` stands for ``size`` observations with equal features, whose outcomes add up to
-    ``total``. That has the same optimum as the single observations, and makes every iteration far smaller.
+    ``total``. That has the same optimum as the single observations, and makes every step far smaller.
+    ``ridge`` is the penalty per observation. MLlib's own solver takes full steps only, and one much repeated
+    bet can make it diverge; this one returns the optimum or raises ``ArithmeticError``.
     """
-    terms = [INTERCEPT, *features]
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(groups)
-    examples = examples.select("features", (F.col(total) / F.col(size)).alias("label"), size)
-    with cached(examples):
+    terms, columns = [INTERCEPT, *features], [total, size, *features]
+
+    def sums_at(beta: np.ndarray) -> np.ndarray:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = newton.likelihood_terms(batch, columns, beta, family).sum(axis=0)
+                yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+        totals = examples.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value")
+        return np.array([[value for _, value in sorted(totals.collect())]])
+
+    with cached(groups.select(*columns)) as examples:
         train_rows = examples.agg(F.zeroifnull(F.sum(size))).first()[0]
         if not train_rows:
             return LinearModel(dict.fromkeys(terms), 0)
-        # MLlib starts a group of great weight at its own outcome, from where a much repeated bet makes the
-        # fit diverge. Shares of the whole weigh the same, but start every group near even chances.
-        shares = examples.withColumn(size, F.col(size) / train_rows)
-        fitted = GeneralizedLinearRegression(
-            family=family, weightCol=size, regParam=ridge, tol=TOLERANCE, maxIter=MAX_ITERATIONS
-        ).fit(shares)
-    if fitted.summary.numIterations >= MAX_ITERATIONS:
-        log.warning("the %s model on %s did not converge; the data may have no optimum", family, features)
-    return LinearModel(dict(zip(terms, [fitted.intercept, *fitted.coefficients.tolist()])), train_rows)
+        penalty = np.array([0.0, *[ridge * train_rows] * len(features)])
+        (estimates,) = newton.minimise(sums_at, 1, penalty).tolist()
+    return LinearModel(dict(zip(terms, estimates)), train_rows)

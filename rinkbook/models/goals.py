@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkbook.functions.odds import implied_probability
 from rinkbook.models.glm import LinearModel, fit_glm
+from rinkbook.models.newton import poisson
 from rinkbook.staging import materialize
 
 # A team is tired with this many days of rest or fewer, that is, if it played the day before.
@@ -25,4 +26,4 @@ def fit_goals_model(bets: DataFrame) -> LinearModel:
         .groupBy(*(value.alias(name) for name, value in features.items()))
         .agg(F.count("*").alias("games"), F.sum("total_goals").alias("goals"))
     )
-    return fit_glm(materialize(groups), list(features), total="goals", size="games", family="poisson")
+    return fit_glm(materialize(groups), list(features), total="goals", size="games", family=poisson)

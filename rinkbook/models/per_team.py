@@ -1,23 +1,22 @@
 """One small win model per team.
 
 MLlib fits one model per job, which is too slow for many thousands of teams. So ordinary teams are fitted
-inside tasks, many at a time, from their outcome counts. A team with too many counts for one task is fitted
-by the same Newton steps, with each step's sums taken by a Spark aggregate instead.
+inside tasks, many at a time, from their outcome counts. Teams with too many counts for one task take the
+same Newton steps, all together: their searches are a table, and each step's sums are one Spark aggregate.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkbook.models import newton
 from rinkbook.models.win import FEATURES, outcome_counts
 from rinkbook.operators.skew import apply_to_groups, matching
 from rinkbook.schemas import DOUBLE, LONG, TEXT, struct
-from rinkbook.staging import cached
+from rinkbook.staging import materialize, relay
 
 COEFFICIENTS = ["intercept", "b_team_rest", "b_opp_rest", "b_odds"]
 TEAM_MODELS = struct(team_abbr=TEXT, train_rows=LONG, **dict.fromkeys(COEFFICIENTS, DOUBLE))
@@ -25,73 +24,53 @@ TEAM_MODELS = struct(team_abbr=TEXT, train_rows=LONG, **dict.fromkeys(COEFFICIEN
 MAX_COUNTS_PER_TASK = 100_000
 # The weight of each coefficient's ridge penalty; the intercept has none.
 PENALTY = np.array([0.0, 1.0, 1.0, 1.0])
-TOLERANCE = 1e-10
-MAX_STEPS = 200
 
 
-def _likelihood_terms(counts: pa.Table | pa.RecordBatch, beta: np.ndarray) -> np.ndarray:
-    """What each row adds to the negative log-likelihood, to its gradient and to its Hessian, side by side."""
-    inputs = np.column_stack([np.ones(len(counts)), *(counts[name].to_numpy() for name in FEATURES)])
-    bets, wins = (counts[name].to_numpy()[:, None] for name in ("bets", "wins"))
-    score = (inputs * beta).sum(axis=1, keepdims=True)
-    log_partition = np.logaddexp(0, score)
-    chance = np.exp(score - log_partition)
-    products = (inputs[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
-    loss = bets * log_partition - wins * score
-    return np.hstack([loss, (bets * chance - wins) * inputs, bets * chance * (1 - chance) * products])
-
-
-def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], teams: int) -> np.ndarray:
-    """Newton's method on each team's penalised loss, halving any step that makes it worse.
-
-    ``sums_at`` maps one row of coefficients per team to one row of summed likelihood terms per team.
-    """
-    size = len(PENALTY)
-    beta, step, lowest = np.zeros((teams, size)), np.zeros((teams, size)), np.full(teams, np.inf)
-    for _ in range(MAX_STEPS):
-        trial = beta - step
-        loss, gradient, hessian = np.split(sums_at(trial), [1, 1 + size], axis=1)
-        loss = loss[:, 0] + trial**2 @ PENALTY / 2
-        better = loss <= lowest * (1 + TOLERANCE)
-        beta[better], lowest[better] = trial[better], loss[better]
-        curvature = hessian[better].reshape(-1, size, size) + np.diag(PENALTY)
-        slope = gradient[better] + PENALTY * beta[better]
-        step[better] = np.linalg.solve(curvature, slope[:, :, None])[:, :, 0]
-        step[~better] /= 2
-        if np.abs(step).max() < TOLERANCE:
-            break
-    return beta - step
+def _sums_per_team(counts: pa.Table | pa.RecordBatch, teams: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """The likelihood terms of rows with their own coefficients, added up by each row's team number."""
+    terms = newton.likelihood_terms(counts, ["wins", "bets", *FEATURES], beta, newton.binomial)
+    return np.column_stack([np.bincount(teams, column) for column in terms.T])
 
 
 def _fit_in_task(counts: pa.Table) -> pa.Table:
-    counts = counts.sort_by("team_abbr").combine_chunks()
-    teams, sizes = pc.value_counts(counts["team_abbr"]).flatten()
-    first_rows = np.cumsum(sizes) - sizes.to_numpy()
-
-    def sums_at(beta: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(_likelihood_terms(counts, np.repeat(beta, sizes, axis=0)), first_rows)
+    coded = counts["team_abbr"].combine_chunks().dictionary_encode()
+    teams = coded.indices.to_numpy()
+    fitted = newton.minimise(
+        lambda beta: _sums_per_team(counts, teams, beta[teams]), len(coded.dictionary), PENALTY
+    )
+    train_rows = np.bincount(teams, counts["bets"].to_numpy()).astype(np.int64)
+    return pa.table([coded.dictionary, train_rows, *fitted.T], TEAM_MODELS.names)
 
-    train_rows = np.add.reduceat(counts["bets"].to_numpy(), first_rows)
-    return pa.table([teams, train_rows, *_minimise(sums_at, len(teams)).T], TEAM_MODELS.names)
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
-def _sums_across_tasks(counts: DataFrame, beta: np.ndarray) -> np.ndarray:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = _likelihood_terms(batch, beta).sum(axis=0)
-            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
-    totals = counts.mapInArrow(partial_sums, struct(place=LONG, value=DOUBLE)).groupBy("place").sum("value")
-    return np.array([[total for _, total in sorted(totals.collect())]])
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        coded = batch["team_abbr"].dictionary_encode()
+        sums = _sums_per_team(batch, coded.indices.to_numpy(), newton.coefficients(_matrix(batch["search"])))
+        yield pa.record_batch({"team_abbr": coded.dictionary, "sums": sums.tolist()})
 
 
 def _fit_across_tasks(counts: DataFrame) -> DataFrame:
-    models = []
-    for team, train_rows in counts.groupBy("team_abbr").sum("bets").toLocalIterator():
-        with cached(counts.where(F.col("team_abbr") == team)) as own_counts:
-            (beta,) = _minimise(partial(_sums_across_tasks, own_counts), teams=1).tolist()
-        models.append((team, train_rows, *beta))
-    return counts.sparkSession.createDataFrame(models, TEAM_MODELS)
+    @F.arrow_udf("array<double>")
+    def advance(searches: pa.Array, sums: pa.Array) -> pa.Array:
+        return pa.array(newton.advance(_matrix(searches), _matrix(sums), PENALTY).tolist())
+
+    terms, search = len(PENALTY), F.col("search")
+    totals = F.array(*(F.sum(F.col("sums")[place]) for place in range(1 + terms + terms**2)))
+    teams = counts.groupBy("team_abbr").agg(F.sum("bets").alias("train_rows"))
+    with relay() as store:
+        teams = store(teams.withColumn("search", F.lit(newton.start(1, terms)[0].tolist())))
+        for _ in newton.limited(newton.MAX_STEPS, "the team models"):
+            tried = counts.join(teams, "team_abbr")
+            partial = tried.mapInArrow(_partial_sums, "team_abbr string, sums array<double>")
+            summed = partial.groupBy("team_abbr").agg(totals.alias("sums")).join(teams, "team_abbr")
+            teams = store(summed.select("team_abbr", "train_rows", advance(search, "sums").alias("search")))
+            if teams.where(F.element_at(search, newton.SETTLED) == 0).isEmpty():
+                estimates = (search[place].alias(name) for place, name in enumerate(COEFFICIENTS))
+                return materialize(teams.select("team_abbr", "train_rows", *estimates))
 
 
 def team_win_models(bets: DataFrame, max_counts_per_task: int = MAX_COUNTS_PER_TASK) -> DataFrame:

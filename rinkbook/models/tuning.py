@@ -11,6 +11,7 @@ from rinkbook.functions.odds import clamp_probability, implied_probability
 from rinkbook.models.glm import INTERCEPT, LinearModel, fit_glm
 from rinkbook.models.goals import TIRED_DAYS_OFF
 from rinkbook.models.metrics import LOG_LOSS_MARGIN, brier_score, log_loss
+from rinkbook.models.newton import binomial
 from rinkbook.operators.bets import GAME_TEAM, join_for_both_sides
 from rinkbook.operators.rest import TEAM_DAY
 from rinkbook.operators.results import game_results, team_results
@@ -42,7 +43,7 @@ class Candidate:
         """Train on rows of :func:`pregame_features`."""
         if not self.features:
             return LinearModel({INTERCEPT: 0.0, "market_logit": 1.0}, train_rows=0)
-        return fit_glm(games, self.features, total="wins", size="bets", family="binomial", ridge=self.ridge)
+        return fit_glm(games, self.features, total="wins", size="bets", family=binomial, ridge=self.ridge)
 
 
 # From simple to rich; of equally good ones, the earlier is chosen.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rinkbook.functions.odds import implied_probability
 from rinkbook.models.glm import LinearModel, fit_glm
 from rinkbook.models.metrics import brier_score, forecast_metrics
+from rinkbook.models.newton import binomial
 from rinkbook.staging import materialize, run_together
 
 FEATURES = ["team_days_off", "opp_days_off", "ml_odds_numeric"]
@@ -30,7 +31,7 @@ def outcome_counts(bets: DataFrame, *by: str | Column) -> DataFrame:
 
 def fit_win_model(counts: DataFrame) -> LinearModel:
     """An unpenalised logistic regression on :func:`outcome_counts`."""
-    return fit_glm(counts, FEATURES, total="wins", size="bets", family="binomial")
+    return fit_glm(counts, FEATURES, total="wins", size="bets", family=binomial)
 
 
 def score_win_model(rows: DataFrame, model: LinearModel) -> DataFrame:

@@ -1,11 +1,12 @@
 """The models, held against plain NumPy fits of the single bets."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rinkbook.jobs.analysis import tune_win_model
-from rinkbook.models import bootstrap, tuning, win
+from rinkbook.models import bootstrap, newton, tuning, win
 from rinkbook.models.glm import LinearModel
 from rinkbook.models.per_team import team_win_models
 from rinkbook.plans.betting.queries import rest_roi_bootstrap, scores_odds_table
@@ -75,6 +76,34 @@ def test_win_model_when_a_third_of_the_rows_are_one_bet(spark, small_tables, won
     assert list(model.estimates.values()) == pytest.approx(expected, abs=1e-9)
 
 
+def test_win_model_when_one_far_out_loss_is_five_sixths_of_the_rows(spark, small_tables):
+    columns = ["team_abbr", *win.FEATURES, "win_loss_res_binary"]
+    rows = list(sql_frame("scores_odds_table", small_tables)[columns].itertuples(index=False))
+    bets = frame(spark, BETS, rows + [("A", 20, 20, 1.606, 0)] * 5 * len(rows))
+    single = bets.toPandas()
+    expected = fit(with_intercept(single[win.FEATURES]), single.win_loss_res_binary)
+    model = win.fit_win_model(win.outcome_counts(bets))
+    assert list(model.estimates.values()) == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_step_that_overshoots_is_taken_back():
+    goals = pa.table({"goals": [5000], "games": [1]})
+
+    def sums_at(beta):
+        return newton.likelihood_terms(goals, ["goals", "games"], beta, newton.poisson)
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        assert newton.minimise(sums_at, 1, np.zeros(1)) == pytest.approx(np.log(5000), abs=1e-12)
+
+
+def test_an_unfinished_fit_is_an_error_but_data_without_one_optimum_is_not(spark, monkeypatch):
+    counts = win.outcome_counts(frame(spark, BETS, [("A", 0, 2, 2.0, won) for won in (1, 1, 1, 0)]))
+    assert win.score_win_model(counts, win.fit_win_model(counts)).first().est == pytest.approx(0.75)
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        win.fit_win_model(counts)
+
+
 def test_value_bets_at_each_threshold(spark, tables, bets):
     est = forecast(bets, bets)
     games, _, roi = backtest(bets, est, 0.01)
@@ -137,6 +166,16 @@ def test_tiny_teams_and_a_team_too_large_for_one_task(spark):
     assert_same_rows(team_win_models(bets, max_counts_per_task=10), team_models_by_hand(bets.toPandas()))
 
 
+def test_many_large_teams_take_their_steps_together(spark):
+    rows = [
+        (f"T{team}", n % 5, n % 3, 1.2 + n / 9, n * team % 7 % 2) for team in range(200) for n in range(12)
+    ]
+    bets, jobs = frame(spark, BETS, rows), spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=0)
+    assert_same_rows(team_win_models(bets, max_counts_per_task=10), team_models_by_hand(bets.toPandas()))
+    assert max(jobs()) - before < 150
+
+
 def test_without_bets_reports_keep_their_shape(spark):
     counts = win.outcome_counts(frame(spark, BETS, []))
     model = win.fit_win_model(counts)
