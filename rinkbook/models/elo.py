@@ -1,13 +1,12 @@
 """Running Elo ratings.
 
-A rating depends on all earlier games of its circuit, but on nothing outside it. So circuits are replayed
-side by side, each within a task. Circuits with too many games for that are cut into stretches of days that
-do fit, with the ratings handed from one stretch to the next as a table. A single day needs no replay at
-all, only a join, so it may be of any size.
+Within a span of days, a rating depends on the earlier games of its circuit in that span and on nothing else.
+So circuits are replayed side by side, each within a task. Those with too many games for that are cut into two
+spans, in each of which circuits are found afresh: leagues that met only once fall apart again. In the end
+a single day needs no replay at all, so it may be of any size. Ratings pass from span to span as a table.
 """
 
-from datetime import date
-from functools import partial
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 
 from rinkbook.functions.hockey import win_points
 from rinkbook.models.metrics import forecast_metrics
-from rinkbook.operators.circuits import label_circuits
-from rinkbook.operators.skew import apply_to_groups
-from rinkbook.operators.tables import union_all
-from rinkbook.staging import materialize
+from rinkbook.operators.graph import temporary_components
+from rinkbook.operators.skew import apply_in_bundles, join_summary
+from rinkbook.staging import relay, scratch_folder, staged
 
 START_RATING = 1500.0
 K_FACTOR = 20
@@ -52,39 +50,49 @@ def _replay(games: pa.Table) -> pa.Table:
     return pa.table(columns | {"home_elo": home_elos, "away_elo": away_elos})
 
 
-def _stretches(games: DataFrame, max_games: int) -> list[tuple[date, date]]:
-    """First and last day of spans in which no circuit has over ``max_games`` games, or of single days."""
-    busiest = games.groupBy("game_date", "circuit").count().groupBy("game_date").max("count")
-    stretches, load = [], 0
-    for day, size in sorted(busiest.collect()):
-        if stretches and load + size <= max_games:
-            stretches[-1], load = (stretches[-1][0], day), load + size
-        else:
-            stretches.append((day, day))
-            load = size
-    return stretches
+def independent_games(games: DataFrame, max_games: int) -> Iterator[tuple[DataFrame, int]]:
+    """The games in parts, each with its size, such that every team's games come in order of date.
 
+    Within a part, a ``circuit`` has at most ``max_games`` and does not affect another. A part can be read
+    only until the next is asked for.
+    """
+    total, first_day, last_day = games.agg(F.count("*"), F.min("game_date"), F.max("game_date")).first()
+    if first_day == last_day:
+        yield games.withColumn("circuit", F.col("game_id")), total
+        return
+    with temporary_components(games, "home_team", "away_team") as circuits:
+        labelled = games.join(circuits.toDF("home_team", "circuit"), "home_team")
+        fits = labelled.groupBy("circuit").agg((F.count("*") <= max_games).alias("fits"))
+        with staged(join_summary(labelled, fits, ["circuit"])) as games:
+            yield from _fitting_then_halves(games, max_games)
+
+
+def _fitting_then_halves(games: DataFrame, max_games: int) -> Iterator[tuple[DataFrame, int]]:
+    """The circuits that fit into a task, and then the parts of the earlier and the later days of the rest."""
+    too_large = F.when(~F.col("fits"), F.col("game_date"))
+    fitting, first_day, last_day = games.agg(F.count_if("fits"), F.min(too_large), F.max(too_large)).first()
+    if fitting:
+        yield games.where("fits").drop("fits"), fitting
+    if first_day:
+        large = games.where(~F.col("fits")).drop("fits", "circuit")
+        is_early = F.col("game_date") <= first_day + (last_day - first_day) // 2
+        yield from independent_games(large.where(is_early), max_games)
+        if first_day < last_day:
+            yield from independent_games(large.where(~is_early), max_games)
+
+
+def _with_ratings(games: DataFrame, earned: DataFrame) -> DataFrame:
+    """Add both sides' ratings, given the ``points`` that each ``team`` has earned so far."""
+    for side in ("home", "away"):
+        games = games.join(earned.toDF(f"{side}_team", "points"), f"{side}_team", "left")
+        games = games.withColumn(f"{side}_elo", START_RATING + F.zeroifnull("points")).drop("points")
+    return games
 
-def _rate_in_stretches(games: DataFrame, max_games: int) -> DataFrame:
-    # Stored in date order, each stretch reads only its own part of the files.
-    games = materialize(games.orderBy("game_date", "game_id"))
-    earned = games.select(F.col("home_team").alias("team"), F.lit(0.0).alias("points")).limit(0)
+
+def _earned_after(earned: DataFrame, rated: DataFrame) -> DataFrame:
     gain = K_FACTOR * (F.col("result") - _home_chance(F.col("home_elo"), F.col("away_elo")))
-    finished = []
-    for first_day, last_day in _stretches(games, max_games):
-        stretch = games.where(F.col("game_date").between(first_day, last_day))
-        for side in ("home", "away"):
-            stretch = (
-                stretch.join(earned.withColumnRenamed("team", f"{side}_team"), f"{side}_team", "left")
-                .withColumn(f"{side}_elo", START_RATING + F.zeroifnull("points"))
-                .select(*games.columns)
-            )
-        if first_day < last_day:
-            stretch = stretch.groupBy("circuit").applyInArrow(_replay, games.schema)
-        finished.append(rated := materialize(stretch))
-        changes = earned.union(rated.select("home_team", gain)).union(rated.select("away_team", -gain))
-        earned = materialize(changes.groupBy("team").agg(F.sum("points").alias("points")))
-    return union_all(*finished)
+    changes = earned.union(rated.select("home_team", gain)).union(rated.select("away_team", -gain))
+    return changes.groupBy("team").agg(F.sum("points").alias("points"))
 
 
 def elo_ratings(results: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
@@ -92,15 +100,19 @@ def elo_ratings(results: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK
 
     Ratings change at the end of the day, so games of one day don't affect each other.
     """
+    spark, output = results.sparkSession, scratch_folder(results.sparkSession)
     result = win_points(F.col("home_goals").cast("long") - F.col("away_goals")).alias("result")
-    games = materialize(results.select("game_id", "game_date", "home_team", "away_team", result))
-    circuits = label_circuits(games, "home_team", "away_team").withColumnRenamed("team_abbr", "home_team")
-    start = dict.fromkeys(["home_elo", "away_elo"], F.lit(START_RATING))
-    games = games.join(circuits, "home_team").withColumns(start)
-    in_stretches = partial(_rate_in_stretches, max_games=max_games_per_task)
-    rated = apply_to_groups(
-        games, ["circuit"], games.schema.toNullable(), _replay, in_stretches, max_games_per_task
-    )
+    needed = results.select("game_id", "game_date", "home_team", "away_team", result)
+    earned, rated = spark.createDataFrame([], "team string, points double").limit(0), None
+    with staged(needed) as games, relay() as store:
+        for number, (part, size) in enumerate(independent_games(games, max_games_per_task)):
+            if rated is not None:
+                earned = store(_earned_after(earned, rated))
+            part = _with_ratings(part, earned)
+            schema, folder = part.schema.toNullable(), f"{output}/part={number}"
+            apply_in_bundles(part, ["circuit"], size, _replay, schema).write.parquet(folder)
+            rated = spark.read.schema(schema).parquet(folder)
+    rated = spark.read.schema(schema).parquet(output)
     return rated.select(
         "game_id",
         "game_date",

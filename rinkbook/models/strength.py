@@ -3,21 +3,22 @@
 Every team is also credited with an even record against a made-up team of strength 1, which keeps unbeaten
 teams finite. The equations of one season and circuit involve no other, so ordinary circuits are solved
 side by side inside tasks. Circuits with too many pairings for a task are solved by joins and aggregates.
+Either way, a solution counts only once every team's equation holds, and a search that gets nowhere fails.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.functions.hockey import win_points
+from rinkbook.models import conjugate
+from rinkbook.models.newton import limited
 from rinkbook.operators.circuits import label_circuits
 from rinkbook.operators.results import team_results
 from rinkbook.operators.skew import apply_to_groups, join_summary
 from rinkbook.schemas import DOUBLE, INT, LONG, TEXT, struct
-from rinkbook.staging import materialize
+from rinkbook.staging import cached, materialize, relay
 
 STRENGTHS = struct(season_year=INT, team_abbr=TEXT, games=LONG, win_points=DOUBLE, strength=DOUBLE)
 SEASON_CIRCUIT = ["season_year", "circuit"]
@@ -26,9 +27,10 @@ SEASON_OPPONENT = ["season_year", "opp_abbr"]
 
 PRIOR_GAMES = 10
 MAX_PAIRINGS_PER_TASK = 500_000
-# Iteration ends when no strength changes by more than this fraction.
+# An equation holds if the team's actual and expected points differ by less than this per game.
 TOLERANCE = 1e-10
-MAX_NEWTON_STEPS = 200
+# A Newton step is only a guess, so it need not be solved as closely.
+STEP_TOLERANCE = 1e-6
 MAX_PASSES = 5000
 # A Newton step that moves no log strength further than this is sure to raise the likelihood.
 SAFE_STEP = 0.75
@@ -36,26 +38,15 @@ SAFE_STEP = 0.75
 MOMENTUM = 0.5
 
 
-def _conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """Solve ``times(x) = target`` for a positive definite matrix that is too large to write out."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    while error > first_error * TOLERANCE:
-        image = times(direction)
-        length = error / (direction @ image)
-        solution += length * direction
-        residual -= length * image
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    return solution
+def _holds(surplus, all_games):
+    """The one test of a team's equation, for arrays and for columns alike."""
+    return (surplus <= TOLERANCE * all_games) & (-surplus <= TOLERANCE * all_games)
 
 
 def _newton_step(
     log_strength: np.ndarray, own: np.ndarray, other: np.ndarray, games: np.ndarray, points: np.ndarray
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each team's points beyond those expected, and the change in log strength that would explain them."""
     chance = 1 / (1 + np.exp(log_strength[other] - log_strength[own]))
     prior_chance = 1 / (1 + np.exp(-log_strength))
     surplus = np.bincount(own, points - games * chance) + PRIOR_GAMES * (0.5 - prior_chance)
@@ -65,7 +56,7 @@ def _newton_step(
     def curvature_times(change: np.ndarray) -> np.ndarray:
         return diagonal * change - np.bincount(own, variance * change[other])
 
-    return _conjugate_gradients(curvature_times, diagonal, surplus)
+    return surplus, conjugate.solve_in_task(curvature_times, surplus, STEP_TOLERANCE)
 
 
 def _solve_in_task(pairings: pa.Table) -> pa.Table:
@@ -76,49 +67,48 @@ def _solve_in_task(pairings: pa.Table) -> pa.Table:
     arrays = [pairings[name].to_numpy() for name in ("own", "other", "games", "win_points")]
 
     log_strength = np.zeros(len(teams))
-    for _ in range(MAX_NEWTON_STEPS):
-        step = _newton_step(log_strength, *arrays)
-        longest = np.abs(step).max()
-        log_strength += step * SAFE_STEP / max(longest, SAFE_STEP)
-        if longest < TOLERANCE:
-            break
-    return teams.append_column("strength", [np.exp(log_strength)]).rename_columns(STRENGTHS.names)
+    for _ in limited(MAX_PASSES, "team strengths"):
+        surplus, step = _newton_step(log_strength, *arrays)
+        log_strength += step * SAFE_STEP / max(np.abs(step).max(), SAFE_STEP)
+        if _holds(surplus, teams["games_sum"].to_numpy() + PRIOR_GAMES).all():
+            return teams.append_column("strength", [np.exp(log_strength)]).rename_columns(STRENGTHS.names)
 
 
 def _solve_across_tasks(pairings: DataFrame) -> DataFrame:
-    """Move every team half-way to the odds that its record shows, until nothing moves any more.
+    """Move every team half-way to the odds that its record shows, until all equations hold.
 
     Only the made-up games fix a circuit's overall level, which would therefore settle slowly; so each
     pass also rescales the circuit as a whole. Momentum cuts the number of passes to about a third.
+    The pairings stay partitioned by opponent, so a pass shuffles them once, and frees the pass before it.
     """
     strength, games, points = F.col("strength"), F.col("games"), F.col("win_points")
     all_games = F.sum(games) + PRIOR_GAMES
     actual = F.sum(points) + PRIOR_GAMES / 2
     expected = strength * (F.sum(games / (strength + F.col("opp_strength"))) + PRIOR_GAMES / (strength + 1))
-    moved = strength * F.sqrt(actual / (all_games - actual) * (all_games - expected) / expected)
-
-    teams = pairings.select(
-        *SEASON_TEAM, F.lit(1.0).alias("strength"), F.lit(1.0).alias("reached")
-    ).distinct()
-    for _ in range(MAX_PASSES):
-        opponents = teams.select(*SEASON_TEAM, strength).toDF(*SEASON_OPPONENT, "opp_strength")
-        proposed = materialize(
-            pairings.join(opponents, SEASON_OPPONENT)
-            .join(teams.select(*SEASON_TEAM, strength, "reached"), SEASON_TEAM)
-            .groupBy(*SEASON_TEAM, "circuit", strength, "reached")
-            .agg(F.sum(games).alias("games"), F.sum(points).alias("win_points"), moved.alias("moved"))
-        )
-        prior_chance = F.avg(F.col("moved") / (F.col("moved") + 1))
-        levels = proposed.groupBy(*SEASON_CIRCUIT).agg(
-            ((1 - prior_chance) / prior_chance).alias("level"),
-            F.max(F.abs(F.col("moved") / strength - 1)).alias("change"),
-        )
-        rescaled = F.col("moved") * F.col("level")
-        onward = {"reached": rescaled, "strength": rescaled * (rescaled / F.col("reached")) ** MOMENTUM}
-        teams = join_summary(proposed, levels, SEASON_CIRCUIT).withColumns(onward)
-        if levels.where(F.greatest("change", F.abs(F.col("level") - 1)) > TOLERANCE).isEmpty():
-            return teams.select(*STRENGTHS.names)
-    raise ArithmeticError(f"team strengths did not settle in {MAX_PASSES} passes")
+    measures = {
+        "games": F.sum(games),
+        "win_points": F.sum(points),
+        "holds": _holds(actual - expected, all_games),
+        "moved": strength * F.sqrt(actual / (all_games - actual) * (all_games - expected) / expected),
+    }
+    prior_chance = F.avg(F.col("moved") / (F.col("moved") + 1))
+    rescaled = F.col("moved") * F.col("level")
+    onward = {"reached": rescaled, "strength": rescaled * (rescaled / F.col("reached")) ** MOMENTUM}
+
+    teams = pairings.select(*SEASON_TEAM).distinct().withColumns(dict.fromkeys(onward, F.lit(1.0)))
+    with cached(pairings.repartition(*SEASON_OPPONENT)) as pairings, relay() as store:
+        for _ in limited(MAX_PASSES, "team strengths"):
+            opponents = teams.select(*SEASON_TEAM, strength).toDF(*SEASON_OPPONENT, "opp_strength")
+            proposed = store(
+                pairings.join(opponents, SEASON_OPPONENT)
+                .join(teams.select(*SEASON_TEAM, *onward), SEASON_TEAM)
+                .groupBy(*SEASON_TEAM, "circuit", *onward)
+                .agg(*(measure.alias(name) for name, measure in measures.items()))
+            )
+            if proposed.where(~F.col("holds")).isEmpty():
+                return materialize(proposed.select(*STRENGTHS.names))
+            levels = proposed.groupBy(*SEASON_CIRCUIT).agg(((1 - prior_chance) / prior_chance).alias("level"))
+            teams = join_summary(proposed, levels, SEASON_CIRCUIT).withColumns(onward)
 
 
 def team_strength(results: DataFrame, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK) -> DataFrame:

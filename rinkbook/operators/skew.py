@@ -58,6 +58,14 @@ def split_by_key_size(rows: DataFrame, key: str, ordinary: Transform, hot: Trans
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def apply_in_bundles(
+    rows: DataFrame, keys: Sequence[str], total: int, in_task: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Give ``in_task`` several whole groups at a time, of ``total`` rows in groups known to be small."""
+    bundles = max(rows.sparkSession.sparkContext.defaultParallelism, total // BUNDLE_ROWS)
+    return rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(bundles))).applyInArrow(in_task, schema)
+
+
 def apply_to_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -72,18 +80,14 @@ def apply_to_groups(
     """
     sizes = rows.groupBy(*keys).count()
     total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    bundles = max(rows.sparkSession.sparkContext.defaultParallelism, total // BUNDLE_ROWS)
-
-    def in_bundles(small: DataFrame) -> DataFrame:
-        return small.groupBy(F.pmod(F.xxhash64(*keys), F.lit(bundles))).applyInArrow(in_task, schema)
-
     if largest <= max_rows:
-        return in_bundles(rows)
+        return apply_in_bundles(rows, keys, total, in_task, schema)
     large = materialize(sizes.where(F.col("count") > max_rows).select(*keys))
-    return in_bundles(not_matching(rows, large)).unionByName(across_tasks(materialize(matching(rows, large))))
+    solved = apply_in_bundles(not_matching(rows, large), keys, total, in_task, schema)
+    return solved.unionByName(across_tasks(materialize(matching(rows, large))))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if they come from fewer files than that."""
+    """Deal rows out to all cores before costly per-row work, if their scan has fewer tasks than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

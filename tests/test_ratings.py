@@ -7,8 +7,9 @@ from itertools import groupby
 
 import pytest
 
-from rinkbook.models.elo import elo_ratings
+from rinkbook.models.elo import elo_ratings, independent_games
 from rinkbook.models.strength import team_strength
+from rinkbook.operators import graph
 from rinkbook.operators.circuits import schedule_components
 from rinkbook.plans.forecasts.queries import elo_against_market
 from rinkbook.plans.teams import queries
@@ -73,6 +74,17 @@ def test_elo_of_a_circuit_too_large_for_one_task(spark):
     assert_same_rows(ratings, elo_by_hand(two_circuits()))
 
 
+def test_leagues_that_met_once_are_still_replayed_side_by_side(spark):
+    fixtures = [(offset, f"{league}1", f"{league}2") for league in "ABC" for offset in range(4)]
+    results = [
+        (f"g{number}", day("2021-01-01") + timedelta(offset), 2021, home, away, number % 3, 1, "REG")
+        for number, (offset, home, away) in enumerate([*fixtures, (7, "A1", "B1"), (7, "B2", "C1")])
+    ]
+    parts = independent_games(frame(spark, RESULTS, results), max_games=5)
+    circuits = [[size for _, size in part.groupBy("circuit").count().collect()] for part, _ in parts]
+    assert circuits == [[4, 4, 4], [1, 1]]
+
+
 def test_elo_against_the_market(spark, awkward_tables):
     results = by_sql("game_results", awkward_tables).fetchall()
     market = {
@@ -110,7 +122,9 @@ def test_no_games_give_no_ratings(spark):
     assert team_strength(frame(spark, RESULTS, [])).isEmpty()
 
 
-def test_a_long_chain_and_a_large_star_are_one_circuit_each(spark):
+@pytest.mark.parametrize("links_per_task", [graph.LINKS_PER_TASK, 100])
+def test_a_long_chain_and_a_large_star_are_one_circuit_each(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
     chain = [(f"C{n:04d}", f"C{n + 1:04d}") for n in range(999)]
     star = [(f"S{n:04d}", "S9999") for n in range(500)]
     expected = [(f"C{n:04d}", "C0000", 1000) for n in range(1000)]
