@@ -37,15 +37,27 @@ def test_cells(body, expected):
     assert grid(body) == expected
 
 
-def test_an_absurd_span_is_held_to_the_standard():
-    assert len(grid(f"<tr><td colspan={'9' * 5000}>a")[0]) == 1000
+def test_large_spans_are_laid_out_in_full():
+    assert grid("<tr><td colspan=1200>a<td>b") == [["a"] * 1200 + ["b"]]
+    assert grid(f"<tr><td rowspan={'9' * 5000}>a" + "<tr>" * 70_000) == [["a"]] * 70_001
+
+
+@pytest.mark.parametrize(
+    "body", [f"<td colspan={'9' * 5000}>a", "<td colspan=100000>a" + "<tr>" * 100_000], ids=len
+)
+def test_a_table_that_cannot_be_held_fails_rather_than_shrinks(body):
+    assert read_tables(f"<table id=scoring>{body}") == [("scoring", [], "table too large to hold")]
+
+
+def test_an_absurd_entity_leaves_the_others_decoded():
+    assert grid(f"<td>&amp;&#{'1' * 5000};&#{'0' * 5000}66;&lt;") == [["&\ufffdB<"]]
 
 
 def test_bad_bytes_and_absurd_entities_do_not_stop_a_job(spark):
     pages = [b"<table id=scoring><td>a\xff", b"<table id=scoring><td>&#" + b"1" * 5000 + b";", None]
     html = frame(spark, "content binary", zip(pages)).select(F.col("content").cast("string").alias("html"))
     first_cell = F.get(page_tables(F.col("html")), 0)["grid"][0][0]
-    assert_same_rows(html.select(F.left(first_cell, F.lit(2))), zip(["a\ufffd", "&#", None]))
+    assert_same_rows(html.select(F.left(first_cell, F.lit(2))), zip(["a\ufffd", "\ufffd", None]))
 
 
 def test_only_wanted_ids_outside_comments_and_scripts_count():
