@@ -11,8 +11,10 @@ from rinkbook.models import tuning, win
 from rinkbook.operators import goalies, returns
 from rinkbook.operators.bets import GAME_TEAM, scores_odds_table
 from rinkbook.sources.catalog import load_tables, read_path, read_table, save_tables
+from rinkbook.sources.delimited import malformed, scan_csv, well_formed
+from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
-from rinkbook.staging import materialize, run_together
+from rinkbook.staging import materialize, run_together, staged
 
 HOLDOUT_YEAR = 2021
 
@@ -22,6 +24,22 @@ def settle(tables: Mapping[str, DataFrame]) -> DataFrame:
     return scores_odds_table(tables["team_scoring"], tables["team_games"], tables["book_lines"])
 
 
+def settle_delivery(
+    spark: SparkSession, tables_folder: str, lines_path: str, output: str, multi_line: bool = True
+) -> dict[str, DataFrame]:
+    """Load a delivered CSV of lines by header name, and settle the bets on its well-formed rows.
+
+    A delivery that lacks a column is refused with ``MissingColumnError`` before anything is written. Returns
+    the release's ``book_lines`` and ``scores_odds``, and the ``malformed_lines`` in its quarantine.
+    """
+    scanned = scan_csv(spark, lines_path, schemas.BOOK_LINES, multi_line)
+    tables = {name: read_table(spark, tables_folder, name) for name in ("team_scoring", "team_games")}
+    with staged(scanned) as rows, new_release(spark, output) as release:
+        stored = save_tables(spark, {"book_lines": well_formed(rows)}, release)
+        stored |= save_tables(spark, {"scores_odds": settle(tables | stored)}, release)
+        return stored | {"malformed_lines": set_aside(malformed(rows), release, "malformed_lines")}
+
+
 def _in_sample_value_bets(bets: DataFrame) -> DataFrame:
     counts = win.outcome_counts(bets)
     return win.value_bets(counts, win.fit_win_model(counts))

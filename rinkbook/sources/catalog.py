@@ -4,33 +4,32 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkbook import schemas
+from rinkbook.sources.delimited import scan_csv, write_csv
 from rinkbook.sources.partitioned import read_partitioned
 from rinkbook.sources.releases import all_releases
 from rinkbook.staging import run_together
 
 BOXSCORE_TABLES = ("team_games", "team_scoring", "goalie_games")
 
-# CSV with a header, NA for null and doubled quotes, in which spaces and line breaks in text survive.
-CSV_DIALECT = {
-    "header": True,
-    "nullValue": "NA",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def table_path(folder: str, name: str, extension: str = "parquet") -> str:
     """Where a folder keeps the table of this name."""
     return f"{folder.rstrip('/')}/{name}.{extension}"
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header, taking the columns by position and ``NA`` as null."""
-    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True).csv(path)
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read CSV files by header name, as :func:`~rinkbook.sources.delimited.scan_csv` does.
+
+    A missing column fails at once, and a malformed row fails the job that reads it. Use the scan itself to
+    set such rows aside instead.
+    """
+    problem = F.concat_ws(": ", F.lit(path), "reason", F.col("cells").cast("string"))
+    is_sound = F.assert_true(F.col("reason").isNull(), problem).isNull()
+    return scan_csv(spark, path, schema, multi_line).where(is_sound).select(*schema.names)
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -49,10 +48,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as ``NAME.csv``: a folder of part files, each with a header."""
-    writes = [
-        partial(rows.write.options(**CSV_DIALECT).csv, table_path(folder, name, "csv"))
-        for name, rows in tables.items()
-    ]
+    writes = [partial(write_csv, rows, table_path(folder, name, "csv")) for name, rows in tables.items()]
     run_together(spark, writes)
 
 

@@ -10,9 +10,14 @@ from rinkbook.sources.catalog import read_path, table_path
 log = logging.getLogger(__name__)
 
 
+def quarantine_path(folder: str, name: str) -> str:
+    """Where :func:`set_aside` keeps the rejects of this name."""
+    return table_path(f"{folder}/quarantine", name)
+
+
 def set_aside(rejects: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rejects`` to ``folder/quarantine/NAME.parquet``, log their number and return that table."""
-    path = table_path(f"{folder}/quarantine", name)
+    path = quarantine_path(folder, name)
     written = Observation()
     rejects.observe(written, F.count("*").alias("rows")).write.parquet(path)
     if count := written.get["rows"]:
