@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkbook.functions.dates import parse_iso_date
 from rinkbook.functions.locators import index_url, is_index_url
+from rinkbook.operators.raw import grid_failed
 from rinkbook.operators.tables import union_all
 
 HOUR_SECONDS = 3600
@@ -82,6 +83,31 @@ def crawl_gaps(day_plan: DataFrame, links: DataFrame, pages: DataFrame) -> DataF
     )
 
 
+def request_progress(
+    day_plan: DataFrame, pages: DataFrame, links: DataFrame, archive: DataFrame
+) -> DataFrame:
+    """For each planned day of a site, how many games its index links to and how much of them is stored."""
+    fetched = pages.where(is_index_url(F.col("url")) & F.col("html").isNotNull())
+    fetched = fetched.groupBy(F.col("url").alias("query_url")).agg(F.count("*").alias("fetches"))
+    linked = links.groupBy("query_url").agg(F.count("*").alias("linked_games"))
+    stored = archive.groupBy("query_url").agg(
+        F.count_distinct("boxscore_url").alias("stored_games"),
+        F.count("*").alias("table_count"),
+        F.count_if(grid_failed()).alias("failed_tables"),
+    )
+    status = (
+        F.when(F.col("fetches") == 0, "not_fetched")
+        .when(F.col("linked_games") == 0, "no_games")
+        .when(F.col("stored_games") < F.col("linked_games"), "partial")
+        .otherwise("stored")
+    )
+    for counts in (fetched, linked, stored):
+        day_plan = day_plan.join(counts, "query_url", "left")
+    return day_plan.fillna(0).select(
+        "site", "game_date", "query_url", status.alias("status"), "linked_games", *stored.columns[1:]
+    )
+
+
 def fetch_log(pages: DataFrame) -> DataFrame:
     """One small row per fetch: its UTC hour, its size (null if it failed) and whether it is an index page."""
     second = F.unix_seconds("fetched_at")

@@ -58,6 +58,12 @@ def backfill_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     return _summarise_archive(archive, ["game_date"], measures)
 
 
+def serve_crawl_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every requested day of every site, with how much of it is stored once all requests are worked off."""
+    inputs = table_path(folder, "crawl_requests"), table_path(folder, "site_pages")
+    return scrape.serve_requests(spark, *inputs, scratch_folder(spark))
+
+
 def rerun_raw_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's days after a new scrape is merged into the archive: added, replaced or kept."""
     archive = scratch_folder(spark)

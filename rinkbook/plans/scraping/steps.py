@@ -1,7 +1,6 @@
 """The single steps of the scrape, for finding out where a page or a day got lost."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rinkbook import schemas
 from rinkbook.operators import crawl, pages
@@ -16,9 +15,10 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The index page at which each request with a valid first date starts."""
+    """The index pages at which each request starts and ends, where those dates are valid."""
     requests = read_table(spark, folder, "crawl_requests")
-    return crawl.index_urls(requests.select("request_id", "site", F.col("date_from").alias("game_date")))
+    ends = requests.unpivot(["request_id", "site"], ["date_from", "date_to"], "range_end", "game_date")
+    return crawl.index_urls(ends)
 
 
 def discover_table_ids(spark: SparkSession, folder: str) -> DataFrame:

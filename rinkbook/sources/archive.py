@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkbook import schemas
 from rinkbook.sources.catalog import read_path
 from rinkbook.sources.partitioned import PartitionedTable, by_day
+from rinkbook.staging import staged
 
 
 def raw_archive(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -13,8 +14,13 @@ def raw_archive(spark: SparkSession, folder: str) -> PartitionedTable:
 
 
 def write_raw_daily(raw: DataFrame, folder: str) -> None:
-    """Store raw tables, replacing the days that they cover and no others."""
-    raw_archive(raw.sparkSession, folder).replace_partitions(raw)
+    """Store raw tables, replacing the sites' days that they cover. Other sites keep theirs."""
+    archive = raw_archive(raw.sparkSession, folder)
+    if not archive.partitions():
+        archive.replace_partitions(raw)
+        return
+    with staged(raw) as scraped:
+        archive.upsert(scraped, scraped.select("game_date", "query_url"))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

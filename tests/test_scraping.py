@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rinkbook.jobs.scrape import backfill_archive, plan_backfill, rerun_days, scrape_pages
+from rinkbook.jobs.scrape import backfill_archive, plan_backfill, rerun_days, scrape_pages, serve_requests
 from rinkbook.operators import skew
 from rinkbook.plans.scraping import queries, steps
 from rinkbook.sources.archive import raw_archive, read_raw
@@ -28,7 +28,8 @@ def site_day(site: str, date: str, scorers: dict[str, str], first_id: int) -> li
     """The index page of a day, and for each game a page whose one table names the given scorer."""
     fetched = datetime(2021, 6, 1, tzinfo=UTC)
     anchors = "".join(f'<a href="/boxscores/{game}.html">' for game in scorers)
-    pages = {f"{site}/boxscores/index.fcgi?{date}": anchors}
+    query = "month={0.month}&day={0.day}&year={0.year}".format(day(date))
+    pages = {f"{site}/boxscores/index.fcgi?{query}": anchors}
     pages |= {
         f"{site}/boxscores/{game}.html": f"<table id=scoring><td>{name}" for game, name in scorers.items()
     }
@@ -160,6 +161,49 @@ def test_scraping_again_replaces_only_its_days(spark, tmp_path):
     assert scorers(read_raw(spark, archive).where(F.col("game_date") == "2021-01-02")) == ["c"]
 
 
+def test_sites_that_share_dates_are_neither_skipped_nor_removed(spark, sample_tables, tmp_path):
+    pages, archive = stored_rows(sample_tables, "site_pages"), f"{tmp_path}/archive"
+    site = pages[0]["url"].partition("/boxscores")[0]
+    one_site = write_table(tmp_path, "site_pages", [page for page in pages if page["url"].startswith(site)])
+    expected = by_hand.raw_tables(pages)
+
+    assert 0 < backfill_archive(spark, one_site, "2000-01-01", "2030-01-01", archive).count() < len(expected)
+    everything = backfill_archive(
+        spark, f"{sample_tables}/site_pages.parquet", "2000-01-01", "2030-01-01", archive
+    )
+    assert_same_rows(errors_as_flags(everything), expected)
+    assert_same_rows(errors_as_flags(scrape_pages(spark, one_site, archive)), expected)
+
+
+def test_requests_can_be_served_in_turns_stopped_and_repeated(spark, tmp_path):
+    pages = site_day("s", "2021-01-01", {"111111": "a"}, 0) + site_day("s", "2021-01-02", {}, 10)
+    pages += site_day("t", "2021-01-01", {"222222": "b", "333333": "never fetched"}, 20)
+    pages += site_day("t", "2021-01-02", {"444444": "c"}, 30)
+    pages += site_day("t", "2021-01-03", {"555555": "unasked"}, 40)
+    pages = write_table(tmp_path, "site_pages", [page for page in pages if "333333" not in page[3]])
+    requests = [
+        (1, "s", "2021-01-01", "2021-01-03"),
+        (2, "t", "2021-01-01", "2021-01-02"),
+        (3, "t", "?", None),
+    ]
+
+    def serve(count: int):
+        asked = write_table(tmp_path / str(count), "crawl_requests", requests[:count])
+        return serve_requests(spark, asked, pages, f"{tmp_path}/archive", days_per_step=1)
+
+    serve(1)
+    with stop_at_release(2):
+        serve(2)
+    expected = [("s", 1, "stored", 1, 1), ("s", 2, "no_games", 0, 0), ("s", 3, "not_fetched", 0, 0)]
+    expected += [("t", 1, "partial", 2, 1), ("t", 2, "stored", 1, 1)]
+    assert_same_rows(
+        serve(3).selectExpr("site", "day(game_date)", "status", "linked_games", "stored_games"), expected
+    )
+    assert scorers(read_raw(spark, f"{tmp_path}/archive")) == ["a", "b", "c"]
+    account = current_release(spark, f"{tmp_path}/archive/_requests")
+    assert quarantined(spark, account, "skipped_requests").count() == 1
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, tmp_path):
     days = [site_day("s", f"2021-01-0{n}", {f"{n}" * 6: f"scorer {n}"}, 10 * n) for n in range(1, 6)]
     pages, archive = write_table(tmp_path, "site_pages", sum(days, [])), f"{tmp_path}/archive"
