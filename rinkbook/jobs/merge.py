@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rinkbook import schemas
 from rinkbook.operators.bets import scores_odds_table
-from rinkbook.operators.rest import TEAM_DAY, rest_days
+from rinkbook.operators.rest import ENTRY, TEAM_DAY, rest_days
 from rinkbook.operators.skew import join_summary, matching, not_matching
 from rinkbook.operators.tables import count_changes, is_complete, union_all, union_fill
 from rinkbook.sources.catalog import load_tables, table_path
@@ -90,23 +90,28 @@ def refresh_bets(
     """Bring the stored bets up to date with late scores, games and lines, which replace earlier ones.
 
     Only affected games are settled again: the late ones, those on the date of a late line, and those before
-    which a late game changed either side's rest. Returns those games' bets before and after.
+    which a late game changed either side's rest. Rest is worked out only for their teams, and of the stored
+    bets only their months are read. Returns those games' bets before and after.
     """
     scoring, games, lines = (
         union_all(not_matching(stored, rows.select(MERGE_KEYS[name])), rows)
         for name, stored, rows in zip(BetInputs._fields, settled_from, late)
     )
-    rest = materialize(rest_days(scoring))
-    rested_differently = count_changes(rest_days(settled_from.team_scoring), rest)
-    repriced = matching(scoring, late.book_lines.select(*TEAM_DAY))
+    earlier = settled_from.team_scoring.select(*ENTRY)
+    ever = union_all(earlier, late.team_scoring.select(*ENTRY))
+    moved = materialize(matching(ever, late.team_scoring.select("game_id")).select("team_abbr").distinct())
+    rested_differently = count_changes(*(rest_days(matching(rows, moved)) for rows in (earlier, scoring)))
+    repriced = matching(earlier, late.book_lines.select(*TEAM_DAY))
     causes = (late.team_scoring, late.team_games, rested_differently, repriced)
-    stale = materialize(union_all(*(rows.select("game_id") for rows in causes)).distinct())
+    stale = materialize(matching(ever, union_all(*(rows.select("game_id") for rows in causes))).distinct())
 
-    scoring, games, rest = (matching(rows, stale) for rows in (scoring, games, rest))
+    rest = rest_days(materialize(matching(scoring.select(*ENTRY), stale.select("team_abbr"))))
+    scoring, games = (matching(rows, stale.select("game_id")) for rows in (scoring, games))
     resettled = materialize(scores_odds_table(scoring, games, lines, rest))
-    before = matching(table.read(), stale)
-    table.upsert(resettled, stale)
-    return before, matching(table.read(), stale)
+    dated = stale.select("game_id", "game_date")
+    before = matching(table.beside(dated), dated)
+    table.upsert(resettled, dated)
+    return before, resettled
 
 
 def update_store(spark: SparkSession, tables_folder: str, lines_path: str, store: str) -> DataFrame:

@@ -18,9 +18,13 @@ from rinkbook.operators.skew import matching, not_matching
 from rinkbook.sources.releases import all_releases, current_release, new_release
 
 FOLDER_LIST = "_folders.json"
+KEY_LIST = "_keys.json"
 MAX_PIECES = 32
 DAY_SECONDS = 86_400
 
+# For each partition the folders that hold it, oldest first and relative to the table's own.
+Folders = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -53,25 +57,32 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", column, F.pmod(F.xxhash64(column), F.lit(buckets)))
 
 
-def _live_folders(spark: SparkSession, table: str) -> dict[str, list[str]]:
-    """The folders that hold each partition now, relative to the table's own."""
+def _live_folders(spark: SparkSession, table: str) -> Folders:
     release = current_release(spark, table)
     return json.loads(filesystem.read_text(spark, f"{release}/{FOLDER_LIST}")) if release else {}
 
 
+def _read_folders(spark: SparkSession, table: str, schema: StructType, folders: Folders) -> DataFrame:
+    paths = [f"{table}/{piece}" for pieces in folders.values() for piece in pieces]
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*paths)
+    key_list = f"{paths[0].rpartition('/')[0]}/{KEY_LIST}"
+    if len(paths) > len(folders) and filesystem.exists(spark, key_list):
+        keys = json.loads(filesystem.read_text(spark, key_list))
+        values = F.struct(*(name for name in schema.names if name not in keys))
+        rows = rows.groupBy(*keys).agg(F.max_by(values, "release").alias("_latest"))
+        rows = rows.select(*keys, "_latest.*")
+    return rows.select(*schema.names)
+
+
 def read_partitioned(
     spark: SparkSession, table: str, schema: StructType, partitions: Collection[str] | None = None
 ) -> DataFrame:
     """A table, or some of its partitions, as it is now. Later updates don't change the result."""
-    paths = [
-        f"{table}/{folder}"
-        for label, folders in _live_folders(spark, table).items()
-        if partitions is None or label in partitions
-        for folder in folders
-    ]
-    if not paths:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.names)
+    live = _live_folders(spark, table)
+    wanted = {label: live[label] for label in live if partitions is None or label in partitions}
+    return _read_folders(spark, table, schema, wanted)
 
 
 @dataclass(frozen=True)
@@ -79,12 +90,15 @@ class PartitionedTable:
     """The table stored in ``folder``. Until something is written, it reads as empty.
 
     Updates that compare their rows with the stored ones read them twice, so stage rows that are costly.
+    A table with ``keys`` has one row for each: an appended row takes the place of an earlier one with its key
+    when the table is read, so a change costs only the rows that change.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     partitioning: Partitioning
+    keys: Sequence[str] = ()
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -104,10 +118,20 @@ class PartitionedTable:
         return self.read(self.partitions_of(rows) if self.partitions() else ())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. A partition that has come to be spread over many folders is then rewritten as one."""
-        folders = self._write(rows, extend=True)
-        if scattered := {label for label, pieces in folders.items() if len(pieces) > MAX_PIECES}:
-            self.replace_partitions(self.read(scattered))
+        """Add rows. Once a partition is spread over many folders, the newer ones are merged."""
+        folders = self._write(rows, _live_folders(self.spark, self.folder))
+        scattered = {
+            label: self._newer(pieces) for label, pieces in folders.items() if len(pieces) > MAX_PIECES
+        }
+        if scattered:
+            settled = {label: folders[label][: -len(pieces)] for label, pieces in scattered.items()}
+            self._write(_read_folders(self.spark, self.folder, self.schema, scattered), folders | settled)
+
+    def _newer(self, pieces: list[str]) -> list[str]:
+        """The pieces after those that each outweigh all later ones, so that no row is rewritten often."""
+        sizes = [filesystem.size(self.spark, f"{self.folder}/{piece}") for piece in pieces]
+        light = (place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :]))
+        return pieces[next(light, -2) :]
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not yet stored beside them, so that adding them again changes nothing."""
@@ -115,7 +139,8 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace each partition that ``rows`` reach, and clear those of ``emptied`` that they don't."""
-        self._write(rows, extend=False, emptied=emptied)
+        live = _live_folders(self.spark, self.folder)
+        self._write(rows, {label: live[label] for label in live if label not in emptied}, extend=False)
 
     def upsert(self, rows: DataFrame, replaced: DataFrame) -> set[str]:
         """Remove the stored rows that match a row of ``replaced`` on all its columns, and add ``rows``.
@@ -130,11 +155,10 @@ class PartitionedTable:
             self.replace_partitions(staying.unionByName(rows.select(*self.schema.names)), emptied=touched)
         return touched
 
-    def _write(self, rows: DataFrame, extend: bool, emptied: Collection[str] = ()) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, folders: Folders, extend: bool = True) -> Folders:
+        """Make the table consist of ``folders`` and ``rows``, which extend or replace their partitions."""
         name = self.partitioning.name
         labelled = rows.select(*self.schema.names).withColumn(name, self.partitioning.value)
-        live = _live_folders(self.spark, self.folder)
-        folders = {label: pieces for label, pieces in live.items() if label not in emptied}
         with new_release(self.spark, self.folder) as release:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
             labelled.hint("rebalance", name).write.partitionBy(name).parquet(release)
@@ -143,6 +167,8 @@ class PartitionedTable:
                 earlier = folders.get(label, []) if extend else []
                 folders[label] = [*earlier, f"{release.rpartition('/')[2]}/{written}"]
             filesystem.create_text(self.spark, f"{release}/{FOLDER_LIST}", json.dumps(folders))
+            if self.keys:
+                filesystem.create_text(self.spark, f"{release}/{KEY_LIST}", json.dumps(list(self.keys)))
         return folders
 
 

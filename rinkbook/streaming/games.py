@@ -1,5 +1,6 @@
 """Keeping scores, rest and goalie careers current while games and their corrections arrive."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkbook import schemas
+from rinkbook.functions.hockey import BANNERS
 from rinkbook.operators.goalies import goalie_totals
 from rinkbook.operators.rest import ENTRY, TEAM_DAY, schedule_gaps
 from rinkbook.operators.scoring import score_sheets, scoring_table
@@ -16,11 +18,15 @@ from rinkbook.sources.partitioned import PartitionedTable, by_hash, by_month
 from rinkbook.staging import staged
 from rinkbook.streaming.landing import Feed, Pace, feed, landed_rows
 
-# The number of partitions of the tables that have one row per goalie or team.
-BUCKETS = 16
 
+def _row_per(spark: SparkSession, key: str, folder: str, schema: StructType) -> PartitionedTable:
+    """A table without dates. It needs no partitions, since changed rows are appended."""
+    return PartitionedTable(spark, folder, schema, by_hash(key, 1), [key])
 
-def maintain_scoring(spark: SparkSession, raw_path: str, output: str, pace: Pace = Pace()) -> Feed:
+
+def maintain_scoring(
+    spark: SparkSession, raw_path: str, output: str, pace: Pace = Pace(), banners: Mapping[str, str] = BANNERS
+) -> Feed:
     """Keep the scoring table current from a stream of raw tables.
 
     The state is each game's score sheet. When a sheet changes, the game's stored rows are replaced by
@@ -34,7 +40,8 @@ def maintain_scoring(spark: SparkSession, raw_path: str, output: str, pace: Pace
             earlier = sheets.select("game_id", F.explode("listed_dates").alias("game_date"))
             table.upsert(scoring_table(sheets), earlier)
 
-    return feed(table, score_sheets(landed_rows(spark, raw_path, schemas.RAW_TABLES, pace)), rescore, pace)
+    raw = landed_rows(spark, raw_path, schemas.RAW_TABLES, pace)
+    return feed(table, score_sheets(raw, banners), rescore, pace)
 
 
 def _last_games_before(month: str, day_openers: DataFrame, last_days: DataFrame) -> DataFrame:
@@ -56,9 +63,8 @@ def maintain_rest_days(spark: SparkSession, scoring_path: str, output: str, pace
     """
     entries = landed_rows(spark, scoring_path, schemas.TEAM_SCORING, pace).select(*ENTRY)
     schema = StructType([*entries.schema, *schemas.struct(team_days_off=schemas.INT)])
-    table = PartitionedTable(spark, f"{output}/rest", schema, by_month("game_date"))
-    by_team = by_hash("team_abbr", BUCKETS)
-    latest = PartitionedTable(spark, f"{output}/last_days", entries.select(*TEAM_DAY).schema, by_team)
+    table = PartitionedTable(spark, f"{output}/rest", schema, by_month("game_date"), ENTRY)
+    latest = _row_per(spark, "team_abbr", f"{output}/last_days", entries.select(*TEAM_DAY).schema)
 
     def correct_rest(batch: DataFrame) -> None:
         if not (months := table.partitions_of(batch)):
@@ -70,10 +76,9 @@ def maintain_rest_days(spark: SparkSession, scoring_path: str, output: str, pace
 
         schedule = union_all(batch, stored.select(*ENTRY), _last_games_before(since, stored, last_days))
         gaps = schedule_gaps(schedule).where(F.col("game_date") >= date.fromisoformat(since))
-        with staged(not_matching(gaps, stored)) as changed:
-            table.upsert(changed, changed.select(*ENTRY))
+        table.append(not_matching(gaps, stored))
         played = union_all(last_days, batch.select(*TEAM_DAY))
-        latest.upsert(played.groupBy("team_abbr").agg(F.max("game_date").alias("game_date")), teams)
+        latest.append(played.groupBy("team_abbr").agg(F.max("game_date").alias("game_date")))
 
     return feed(table, entries, correct_rest, pace)
 
@@ -81,13 +86,9 @@ def maintain_rest_days(spark: SparkSession, scoring_path: str, output: str, pace
 def maintain_goalie_totals(spark: SparkSession, goalies_path: str, output: str, pace: Pace = Pace()) -> Feed:
     """Keep goalies' career totals current from a stream of goalie rows.
 
-    The sums live in Spark's versioned state, so a replayed batch is not counted twice.
+    The sums live in Spark's versioned state, so a replayed batch is not counted twice. A batch writes only
+    the goalies that it names.
     """
     totals = goalie_totals(landed_rows(spark, goalies_path, schemas.GOALIE_GAMES, pace))
-    table = PartitionedTable(spark, output, totals.schema, by_hash("player", BUCKETS))
-
-    def upsert_players(changed_players: DataFrame) -> None:
-        with staged(changed_players) as players:
-            table.upsert(players, players.select("player"))
-
-    return feed(table, totals, upsert_players, pace)
+    table = _row_per(spark, "player", output, totals.schema)
+    return feed(table, totals, table.append, pace)

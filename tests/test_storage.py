@@ -108,6 +108,19 @@ def test_many_appends_are_compacted_and_what_they_leave_behind_is_listed(spark,
     assert superseded == [f"{tmp_path}/release=0000000{number}" for number in (2, 3, 4)]
 
 
+def test_a_keyed_table_reads_its_latest_rows_and_merges_only_its_small_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", 3)
+    table = PartitionedTable(spark, str(tmp_path), GAMES, partitioned.by_hash("game_id", 1), ["game_id"])
+    dates = {f"game {number}": JANUARY for number in range(5000)}
+    table.append(frame(spark, GAMES, dates.items()))
+    (first_file,) = table.read().inputFiles()
+    for changes in ({"game 1": MARCH}, {"game 1": FEBRUARY, "new": None}, {"game 2": None}, {"game 1": None}):
+        table.append(frame(spark, GAMES, changes.items()))
+        dates |= changes
+        assert_same_rows(read_path(spark, str(tmp_path), GAMES), dates.items())
+    assert first_file in table.read().inputFiles() and len(table.read().inputFiles()) == 3
+
+
 def test_scratch_space_lies_in_the_session_s_shared_folder(spark):
     folder = staging.scratch_folder(spark)
     assert folder.startswith(
@@ -128,3 +141,14 @@ def test_a_staged_table_is_computed_once_and_leaves_with_its_block(spark):
         files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_scratch_space_does_not_grow_with_the_passes_of_a_loop(spark):
+    rows, folders = spark.range(3), []
+    with staging.relay() as store:
+        for _ in range(4):
+            rows = store(rows.withColumn("id", F.col("id") * 2))
+            folders.append(Path(rows.inputFiles()[0].removeprefix("file:")).parent)
+            assert [folder for folder in folders if folder.exists()] == folders[-1:]
+        assert_same_rows(rows, zip([0, 16, 32]))
+    assert not folders[-1].exists()

@@ -120,6 +120,23 @@ def test_rest_days_when_most_games_land_in_order(spark, awkward_tables, tmp_path
     assert_same_rows(table.dropna(), by_sql("rest_days", awkward_tables).fetchall())
 
 
+def test_a_small_batch_writes_about_as_many_rows_as_it_brings(spark, sample_tables, tmp_path):
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/part-*.parquet"))
+
+    streams = [
+        ("goalie_games", games.maintain_goalie_totals, 50),
+        ("team_scoring", games.maintain_rest_days, 150),
+    ]
+    for name, start, most in streams:
+        rows = stored_rows(sample_tables, name)
+        random.Random(0).shuffle(rows)
+        start(spark, land(tmp_path, name, rows[50:]), f"{tmp_path}/out/{name}").result()
+        before = rows_written()
+        start(spark, land(tmp_path, name, rows[:50]), f"{tmp_path}/out/{name}").result()
+        assert 0 < rows_written() - before <= most
+
+
 def test_workbooks(spark, awkward_tables, landed, tmp_path):
     paths = landed("odds_workbooks"), f"{awkward_tables}/team_aliases.parquet", f"{tmp_path}/out"
     table = run_with_stops(lambda: lines.compile_landed_workbooks(spark, *paths, FILE_BY_FILE))
