@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkbook.functions.odds import american_to_decimal, implied_probability, probability_band
+from rinkbook.functions.odds import american_to_decimal, implied_probability, net_return, probability_band
 from rinkbook.functions.parsing import finite_or_null
 from rinkbook.operators.lines import MARKETS
 from rinkbook.operators.rest import TEAM_DAY
@@ -34,6 +34,40 @@ def totals_outcomes(bets: DataFrame) -> DataFrame:
     )
 
 
+def settle_totals(bets: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add ``side``, from the latest note on the team and date, and ``tot_outcome``: 1, 0 for a push, or -1.
+
+    Without a note that says over or under, the side is ``unknown`` and the outcome null.
+    """
+    latest = notes.groupBy(*TEAM_DAY).agg(F.lower(F.trim(F.max_by("total_side", "note_id"))).alias("side"))
+    is_over, is_under = F.col("side").isin("o", "over"), F.col("side").isin("u", "under")
+    beyond = F.signum(F.col("goals_game_total") - F.col("tot_handicap")).cast("int")
+    return join_summary(bets, latest, TEAM_DAY, "left").withColumns(
+        {
+            "side": F.when(is_over, "over").when(is_under, "under").otherwise("unknown"),
+            "tot_outcome": F.when(is_over, beyond).when(is_under, -beyond),
+        }
+    )
+
+
+def totals_roi(bets: DataFrame, notes: DataFrame) -> DataFrame:
+    """Returns of over and under bets by season and goal line, with pushes refunded and with pushes lost."""
+    won, pushed, lost = ((F.col("tot_outcome") == outcome).cast("int") for outcome in (1, 0, -1))
+    without_refund = net_return(won, F.col("tot_odds_numeric"))
+    return (
+        settle_totals(bets, notes)
+        .groupBy("season", "tot_handicap", "side")
+        .agg(
+            bet_count(),
+            F.sum(won).alias("wins"),
+            F.sum(pushed).alias("pushes"),
+            F.sum(lost).alias("losses"),
+            F.avg(without_refund + pushed).alias("roi"),
+            F.avg(without_refund).alias("roi_pushes_lost"),
+        )
+    )
+
+
 def bookmaker_margin(results: DataFrame, prices: DataFrame) -> DataFrame:
     """Per game, the overround at both sides' best moneylines and the home side's chance without it."""
     best = (

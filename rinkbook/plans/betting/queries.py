@@ -77,6 +77,11 @@ def totals_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return markets.totals_outcomes(scores_odds_table(spark, folder))
 
 
+def totals_roi(spark: SparkSession, folder: str) -> DataFrame:
+    """What over and under bets returned, by season and goal line."""
+    return markets.totals_roi(scores_odds_table(spark, folder), read_table(spark, folder, "total_sides"))
+
+
 def odds_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Implied probabilities beside actual win rates."""
     return markets.odds_calibration(scores_odds_table(spark, folder))

@@ -93,6 +93,9 @@ BOOK_LINES = struct(
     close_total_odds=DOUBLE,
 )
 
+# The odds desk's notes on whether a team's total odds price the over or the under.
+TOTAL_SIDES = struct(note_id=LONG, team_abbr=TEXT, game_date=DATE, total_side=TEXT)
+
 # Betting lines together with the sheet row that each came from.
 SHEET_LINES = T.StructType([*struct(file_name=TEXT, row_idx=INT), *BOOK_LINES])
 
@@ -119,4 +122,6 @@ TABLES = {
     "team_scoring": TEAM_SCORING,
     "goalie_games": GOALIE_GAMES,
     "book_lines": BOOK_LINES,
+    "total_sides": TOTAL_SIDES,
+    "late_goalie_games": GOALIE_GAMES,
 }

@@ -179,6 +179,15 @@ class _Damage:
             self.shift(row, 0.05)
         return self.repeated(rows)
 
+    def total_sides(self, rows: list[dict]) -> list[dict]:
+        rows = list({row["note_id"]: row for row in rows}.values())
+        for row in rows:
+            self.swap(row, "team_abbr", [HOT], 0.3)
+            self.swap(row, "total_side", [None, " oVer ", "\tu", "overs"], 0.05)
+        return self.repeated(rows)
+
+    late_goalie_games = goalie_games
+
     @staticmethod
     def rename_hosts(row: dict, *columns: str) -> None:
         """Let one team host all games of two days in three, so that it often plays several in a day."""
