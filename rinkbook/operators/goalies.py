@@ -89,7 +89,20 @@ def solo_goalie_games(goalies: DataFrame, year: int | None = REPORT_YEAR) -> Dat
     )
 
 
-def join_goalie_returns(solo_games: DataFrame, bets: DataFrame, *by: str) -> DataFrame:
+def solo_appearances(goalies: DataFrame, year: int | None = REPORT_YEAR) -> DataFrame:
+    """The goalie rows behind :func:`solo_goalie_games`, unchanged."""
+    alone = solo_goalie_games(goalies, year).select(*GAME_TEAM)
+    return join_summary(real_goalies(goalies, year), alone, GAME_TEAM, "left_semi")
+
+
+def join_goalie_returns(appearances: DataFrame, bets: DataFrame) -> DataFrame:
+    """Give each appearance its team's moneyline price and both returns, in one row per settled bet."""
+    outcome = ["ml_odds_numeric", "ml_net_ret", "pl_net_ret"]
+    backed = appearances.join(bets.select(*GAME_TEAM, *outcome), GAME_TEAM)
+    return backed.select(*appearances.columns, *outcome)
+
+
+def _with_bet_totals(solo_games: DataFrame, bets: DataFrame, *by: str) -> DataFrame:
     """Give each solo game the number and the profits of its team's settled bets; others are left out."""
     return solo_games.join(bets.groupBy(*GAME_TEAM, *by).agg(*bet_totals()), GAME_TEAM)
 
@@ -109,7 +122,7 @@ def goalie_roi(solo_games: DataFrame, bets: DataFrame) -> DataFrame:
     """
     spells, settled = F.col("spells"), F.col("bets")
     records = (
-        join_goalie_returns(solo_games, bets)
+        _with_bet_totals(solo_games, bets)
         .groupBy(*GOALIE_TEAM)
         .agg(
             *_shot_totals(F.col("sa") * settled, F.col("ga") * settled),
@@ -129,7 +142,7 @@ def goalie_roi_leaderboard(records: DataFrame, too_few: int = TOO_FEW_GAMES) ->
 def starter_backup_roi(solo_games: DataFrame, bets: DataFrame) -> DataFrame:
     """Returns by the role of the team's goalie and of the opponent's, which is ``NONE`` if unknown."""
     in_goal = materialize(solo_games.select(*GAME_TEAM, "player"))
-    backed = materialize(join_goalie_returns(in_goal, bets, "opp_abbr"))
+    backed = materialize(_with_bet_totals(in_goal, bets, "opp_abbr"))
     records = backed.groupBy(*GOALIE_TEAM).agg(F.count_distinct("game_id").alias("games"))
     roles = in_goal.join(starter_backup(records), GOALIE_TEAM).select(*GAME_TEAM, "starter_backup")
     return (

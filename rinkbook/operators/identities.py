@@ -23,7 +23,11 @@ from rinkbook.staging import materialize
 WITH_TEAM_DAYS = 30
 # So many days with two teams at once can come from a short loan or a misdated game.
 TOLERATED_OVERLAP_DAYS = 7
-CAREER_BREAK_DAYS = 5 * 365
+# Someone who misses two whole seasons may be away for three years and a season.
+CAREER_BREAK_DAYS = 3 * 365 + 270
+
+APPEARANCE = ["name_key", "team_abbr", "game_date"]
+CAREER = ["name_key", "debut"]
 
 
 def _fold(name: str) -> str:
@@ -80,26 +84,52 @@ def _separate_namesakes(days: DataFrame, goalies: DataFrame) -> DataFrame:
     return materialize(days.withColumn("bearer", bearer))
 
 
-def _number_careers(days: DataFrame) -> DataFrame:
-    """Add ``goalie_id``, a digest of the name and of the career's first date and team."""
+def _with_debuts(days: DataFrame) -> DataFrame:
+    """Add ``debut``, the first date and team of the career, which tells the people of one name apart."""
     person = ["name_key", "bearer"]
     calendar = Window.partitionBy(*person).orderBy("game_date")
     goes_on = F.datediff("game_date", F.lag("game_date").over(calendar)) <= CAREER_BREAK_DAYS
-    debut = F.md5(F.concat_ws("|", "name_key", "game_date", "debut_team"))
     careers = (
         days.groupBy(*person, "game_date")
         .agg(F.min("team_abbr").alias("debut_team"))
-        .withColumn("debut", F.when(~goes_on.eqNullSafe(True), debut))
-        .select(*person, "game_date", F.last("debut", ignorenulls=True).over(calendar).alias("goalie_id"))
+        .withColumn("debut", F.when(~goes_on.eqNullSafe(True), F.concat_ws("|", "game_date", "debut_team")))
+        .select(*person, "game_date", F.last("debut", ignorenulls=True).over(calendar).alias("debut"))
     )
-    return join_summary(days, careers, [*person, "game_date"])
+    return join_summary(days, careers, [*person, "game_date"]).select(*APPEARANCE, "debut")
+
+
+def _commonest(counts: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the value with the highest ``count``, the smallest of equals, and that count."""
+    choice = F.min_by(column, F.struct(-F.col("count"), column)).alias(column)
+    return counts.groupBy(*keys).agg(choice, F.max("count").alias("count"))
 
 
-def goalie_identities(goalies: DataFrame) -> DataFrame:
+def _assign_ids(days: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``goalie_id`` of each career, given the ids that some appearances had ``earlier``.
+
+    An earlier id stays with the career that has most of its appearances. A name without earlier ids gives its
+    longest career a digest of the name alone. Any other id also digests the debut and the ids already taken.
+    """
+    overlaps = days.join(earlier, APPEARANCE).groupBy(*CAREER, "goalie_id").count()
+    heirs = _commonest(overlaps, "debut", ["name_key", "goalie_id"])
+    kept = _commonest(heirs, "goalie_id", CAREER).drop("count")
+    careers = days.groupBy(*CAREER).count()
+    longest = _commonest(careers, "debut", ["name_key"]).select("name_key", F.col("debut").alias("longest"))
+    ids = earlier.select("name_key", "goalie_id").distinct()
+    taken = ids.groupBy("name_key").agg(F.bit_xor(F.xxhash64("goalie_id")).alias("taken"))
+    names = longest.join(taken, "name_key", "left")
+
+    is_plain = F.col("taken").isNull() & (F.col("debut") == F.col("longest"))
+    fresh = F.md5(F.concat_ws("|", "name_key", F.when(~is_plain, F.col("debut")), "taken"))
+    assigned = join_summary(careers.join(kept, CAREER, "left"), names, ["name_key"])
+    return assigned.select(*CAREER, F.coalesce("goalie_id", fresh).alias("goalie_id"))
+
+
+def goalie_identities(goalies: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every goalie row with ``goalie_id`` and ``goalie_name``, the name's commonest spelling.
 
-    Both are null for rows that name no person. An id depends only on the name and on where and when the
-    career began, so it stays the same as later games arrive, unless they reveal a namesake.
+    Both are null for rows that name no person. The id of someone without namesakes depends on the name alone,
+    so no late row changes it. Pass an earlier result as ``known`` to keep namesakes' ids too.
     """
     spellings = materialize(
         goalies.groupBy("player")
@@ -112,10 +142,16 @@ def goalie_identities(goalies: DataFrame) -> DataFrame:
     )
     names = join_summary(spellings.drop("count"), usual, ["name_key"])
 
-    appearance = ["name_key", "team_abbr", "game_date"]
-    days = goalies.join(spellings, "player").select(*appearance).distinct()
-    ids = _number_careers(_separate_namesakes(days, goalies)).select(*appearance, "goalie_id")
-    identified = join_summary(goalies.join(names, "player", "left"), ids, appearance, "left")
+    def appearances(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.join(spellings, "player").select(*APPEARANCE, *more).distinct()
+
+    days = materialize(_with_debuts(_separate_namesakes(appearances(goalies), goalies)))
+    if known is None:
+        earlier = days.withColumnRenamed("debut", "goalie_id").limit(0)
+    else:
+        earlier = materialize(appearances(known, "goalie_id"))
+    ids = join_summary(days, materialize(_assign_ids(days, earlier)), CAREER).drop("debut")
+    identified = join_summary(goalies.join(names, "player", "left"), ids, APPEARANCE, "left")
     return identified.select("goalie_id", "goalie_name", *goalies.columns)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkbook.operators import goalies, identities
-from rinkbook.operators.tables import first_rows
+from rinkbook.operators.tables import first_rows, union_all
 from rinkbook.plans.betting.queries import scores_odds_table
 from rinkbook.sources.catalog import read_table
 
@@ -33,6 +33,12 @@ def multi_goalie_detail(spark: SparkSession, folder: str) -> DataFrame:
     return goalies.multi_goalie_detail(_spells(spark, folder))
 
 
+def goalie_appearance_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game that a goalie played alone in 2021, with the team's moneyline price and its returns."""
+    appearances = goalies.solo_appearances(_spells(spark, folder))
+    return goalies.join_goalie_returns(appearances, scores_odds_table(spark, folder))
+
+
 def goalie_roi(spark: SparkSession, folder: str) -> DataFrame:
     """Returns and save percentage behind each goalie in games played alone in 2021, with their role."""
     solo_games = goalies.solo_goalie_games(_spells(spark, folder))
@@ -65,6 +71,12 @@ def goalie_identities(spark: SparkSession, folder: str) -> DataFrame:
     return identities.goalie_identities(_spells(spark, folder))
 
 
+def updated_goalie_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The goalie rows and those that arrived later, identified so that the ids given before are kept."""
+    everything = union_all(_spells(spark, folder), read_table(spark, folder, "late_goalie_games"))
+    return identities.goalie_identities(everything, known=goalie_identities(spark, folder))
+
+
 def identified_goalie_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Career totals per person rather than per spelling, without repeats and stand-in names."""
     return identities.identified_careers(goalie_identities(spark, folder))

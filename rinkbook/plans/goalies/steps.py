@@ -24,7 +24,7 @@ def solo_goalie_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_goalie_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """The games of 2021 played by one goalie, with the number and profits of the team's settled bets."""
+    """The games of 2021 played by one goalie, with the price and returns of the team's settled bets."""
     return goalies.join_goalie_returns(solo_goalie_games(spark, folder), scores_odds_table(spark, folder))
 
 

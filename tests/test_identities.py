@@ -63,6 +63,22 @@ def test_each_person_has_one_id_of_their_own_that_later_games_leave_alone(spark)
     assert "Jan O'Novák" in names
 
 
+def test_a_late_row_from_before_a_debut_changes_no_id(spark):
+    late = spells("Jan", "Jan O'Novák", "B1", "2017-01-01", games=1)
+    assert identify(spark, ONE_PERSON_EACH + late) == identify(spark, ONE_PERSON_EACH)
+
+
+def test_known_ids_are_kept_whatever_arrives(spark):
+    known = goalie_identities(frame(spark, schemas.GOALIE_GAMES, ONE_PERSON_EACH + NAMESAKES))
+    late = spells("second Max", "Max Roth", "A2", "2017-01-01", games=20)
+    late += spells("son", "Sam Berg", "A1", "2020-01-01")
+    late += spells("another Lou", "Lou Lane", "B1", "2018-01-01", 30)
+    updated = goalie_identities(frame(spark, schemas.GOALIE_GAMES, ONE_PERSON_EACH + NAMESAKES + late), known)
+    before, after = (set(rows.select("decision", "goalie_id").collect()) for rows in (known, updated))
+    people, ids = zip(*after)
+    assert before < after and len(set(people)) == len(set(ids)) == len(after) == len(before) + 1
+
+
 def test_no_row_is_lost_and_spellings_merge(spark, tables):
     identified = queries.goalie_identities(spark, tables)
     stored = [tuple(row.values()) for row in stored_rows(tables, "goalie_games")]
