@@ -18,6 +18,7 @@ XPATH_START, XPATH_END = '//*[@id="', '"]'
 # Kinds of table: each team has its own of the first three, and both teams share the last two.
 TEAM_KINDS = ("goalies", "skaters", "adv")
 SHARED_KINDS = ("penalty", "scoring")
+SCOPES = ("shared", "team")
 
 
 def index_url(site: Column, day: Column) -> Column:
@@ -62,6 +63,17 @@ def situation_from_table_id(table_id: Column) -> Column:
     return F.regexp_substr(table_id, F.lit(SITUATION))
 
 
+def table_scope(table_id: Column) -> Column:
+    """``shared`` for the tables that cover both teams, and ``team`` for all others."""
+    return F.when(table_id.isin(*SHARED_KINDS), "shared").otherwise("team")
+
+
+def kind_from_table_id(table_id: Column) -> Column:
+    """A shared table's id, or the first kind that follows an underscore in a team table's, or ``other``."""
+    named = [F.when(table_id.contains(f"_{kind}"), kind) for kind in TEAM_KINDS]
+    return F.coalesce(F.when(table_id.isin(*SHARED_KINDS), table_id), *named, F.lit("other"))
+
+
 def table_kind(xpath: Column) -> Column:
     """The first kind of table that a locator mentions, or ``other``."""
     mentions = [F.when(xpath.contains(kind), kind) for kind in TEAM_KINDS + SHARED_KINDS]

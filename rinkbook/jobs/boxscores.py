@@ -1,22 +1,25 @@
 """Structuring the raw archive into the game, scoring and goalie tables."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from rinkbook import schemas
-from rinkbook.operators.players import goalie_table
+from rinkbook.functions.hockey import BANNERS
+from rinkbook.operators.players import GOALIE_COLUMNS, GOALIE_MEASURES, GridColumns, goalie_table
 from rinkbook.operators.raw import (
     current_tables,
     failed_tables,
     game_table,
     route_tables,
+    sorted_tables,
     table_ids,
     team_join_audit,
 )
 from rinkbook.operators.scoring import score_sheets, scoring_rejects, scoring_table
 from rinkbook.sources.archive import read_raw
-from rinkbook.sources.catalog import save_tables, write_csv_tables
+from rinkbook.sources.catalog import save_tables, table_path, write_csv_tables
 from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
 from rinkbook.staging import materialize, run_together
@@ -32,7 +35,7 @@ PUBLISHED = {
 
 
 class RowCountError(Exception):
-    """Adding opponents changed the number of raw tables, because some games name more than two teams."""
+    """A step that must keep the number of rows changed it."""
 
 
 def audit_teams(ids: DataFrame, strict: bool = False) -> Row:
@@ -54,21 +57,28 @@ def quarantine_games(sheets: DataFrame, folder: str) -> DataFrame:
     return set_aside(scoring_rejects(sheets), folder, "rejected_games")
 
 
-def structure_scoring(raw: DataFrame, folder: str) -> DataFrame:
+def structure_scoring(raw: DataFrame, folder: str, banners: Mapping[str, str] = BANNERS) -> DataFrame:
     """The scoring table. Games that can't be scored go to the quarantine in ``folder``."""
-    sheets = materialize(score_sheets(raw))
+    sheets = materialize(score_sheets(raw, banners))
     quarantine_games(sheets, folder)
     return scoring_table(sheets)
 
 
-def structure_goalies(raw: DataFrame, folder: str) -> DataFrame:
+def structure_goalies(raw: DataFrame, folder: str, columns: GridColumns = GOALIE_COLUMNS) -> DataFrame:
     """The goalie table. Goalie grids that failed to scrape go to the quarantine in ``folder``."""
     tables = materialize(current_tables(route_tables(raw, "goalies")))
     set_aside(failed_tables(tables), folder, "failed_goalie_grids")
-    return goalie_table(tables)
+    return goalie_table(tables, columns)
 
 
-def publish_boxscores(spark: SparkSession, archive: str, output: str, strict: bool = False) -> str:
+def publish_boxscores(
+    spark: SparkSession,
+    archive: str,
+    output: str,
+    strict: bool = False,
+    banners: Mapping[str, str] = BANNERS,
+    goalie_columns: GridColumns = GOALIE_COLUMNS,
+) -> str:
     """Publish the game, scoring and goalie tables as Parquet and as CSV, and return the release's folder.
 
     With ``strict``, a game with more than two teams stops the job, and the previous release stays current.
@@ -80,9 +90,37 @@ def publish_boxscores(spark: SparkSession, archive: str, output: str, strict: bo
             [
                 lambda: audit_teams(table_ids(raw), strict),
                 lambda: game_table(raw),
-                lambda: structure_scoring(raw, release),
-                lambda: structure_goalies(raw, release),
+                lambda: structure_scoring(raw, release, banners),
+                lambda: structure_goalies(raw, release, goalie_columns),
             ],
         )
         write_csv_tables(spark, save_tables(spark, dict(zip(PUBLISHED, tables)), release), release)
     return release
+
+
+def publish_goalies(
+    spark: SparkSession, archive: str, output: str, goalie_columns: GridColumns = GOALIE_MEASURES
+) -> DataFrame:
+    """Publish the goalie table alone, by default with every measure, as Parquet and as CSV, and return it."""
+    with new_release(spark, output) as release:
+        goalies = structure_goalies(read_raw(spark, archive), release, goalie_columns)
+        saved = save_tables(spark, {"goalie_games": goalies}, release)
+        write_csv_tables(spark, saved, release)
+    return saved["goalie_games"]
+
+
+def split_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """File the archive's current tables by scope and kind, so that a job can read its own kind alone.
+
+    They lie in ``tables.parquet/scope=team/kind=goalies`` and so on. The release counts only if the parts add
+    up to the archive's distinct tables. Returns all parts as one table.
+    """
+    raw = read_raw(spark, archive)
+    with new_release(spark, output) as release:
+        tables, path = sorted_tables(raw), table_path(release, "tables")
+        tables.write.partitionBy("scope", "kind").parquet(path)
+        stored = spark.read.schema(tables.schema).parquet(path).select(*tables.columns)
+        filed, expected = run_together(spark, [stored.count, table_ids(raw).count])
+        if filed != expected:
+            raise RowCountError(f"the parts hold {filed} of {expected} current tables")
+    return stored

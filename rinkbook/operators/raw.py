@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.functions.locators import (
+    SCOPES,
     SHARED_KINDS,
     game_id_from_url,
+    kind_from_table_id,
     table_id_from_xpath,
     table_kind,
+    table_scope,
     team_from_table_id,
 )
 from rinkbook.operators.tables import complete_cases
@@ -32,22 +35,36 @@ def derive_ids(raw: DataFrame) -> DataFrame:
 
 
 def route_tables(raw: DataFrame, kind: str) -> DataFrame:
-    """The archive rows of one kind: ``scoring``, ``penalty``, ``goalies``, ``skaters`` or ``adv``."""
+    """The archive rows of one kind: ``scoring``, ``penalty``, ``goalies``, ``skaters`` or ``adv``.
+
+    ``shared`` picks the first two kinds together, and ``team`` everything else.
+    """
     xpath = F.col("xpath")
+    if kind in SCOPES:
+        return raw.where(table_scope(table_id_from_xpath(xpath)) == kind)
     if kind in SHARED_KINDS:
         # The first test is implied by the second, but unlike it can be pushed into the scan.
         return raw.where(xpath.contains(kind) & (table_id_from_xpath(xpath) == kind))
     return raw.where(xpath.contains(f"_{kind}"))
 
 
-def current_tables(raw: DataFrame) -> DataFrame:
-    """The latest version of each game's tables, even if it failed, with the team that it belongs to."""
+def current_tables(raw: DataFrame, *more: str) -> DataFrame:
+    """The latest version of each game's tables, even if it failed, with its team and ``more`` columns."""
     return (
         derive_ids(raw)
         .groupBy("game_id", "table_id")
-        .agg(*(F.max_by(name, table_version()).alias(name) for name in ("game_date", "grid", "error")))
+        .agg(*(F.max_by(name, table_version()).alias(name) for name in ("game_date", "grid", "error", *more)))
         .withColumn("team_abbr", team_from_table_id(F.col("table_id")))
-        .select("game_id", "game_date", "table_id", "team_abbr", "grid", "error")
+        .select("game_id", "game_date", "table_id", "team_abbr", "grid", "error", *more)
+    )
+
+
+def sorted_tables(raw: DataFrame) -> DataFrame:
+    """The current tables, each with the one ``scope`` and ``kind`` under which it is filed."""
+    return current_tables(raw, "fetch_id").select(
+        table_scope(F.col("table_id")).alias("scope"),
+        kind_from_table_id(F.col("table_id")).alias("kind"),
+        *("game_id", "table_id", "team_abbr", "fetch_id", "game_date", "grid", "error"),
     )
 
 

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from rinkbook import schemas
 from rinkbook.functions.hockey import (
     BANNERS,
+    PERIOD_SECONDS,
     PERIODS,
+    REGULATION,
     SHOOTOUT,
     period_lookup,
+    regulation_seconds,
     side_in_game,
     wins_shootout,
     yes_or_no,
 )
+from rinkbook.functions.parsing import clock_to_seconds
 from rinkbook.operators.raw import derive_ids, grid_failed, table_version, teams_of_game
 
 # Positions in a row of a scoring grid. A banner repeats its text in all of them.
@@ -157,3 +161,54 @@ def scoring_table(sheets: DataFrame) -> DataFrame:
         )
         .select(*schemas.TEAM_SCORING.names)
     )
+
+
+def matchups(sheets: DataFrame, *more: str) -> DataFrame:
+    """The accepted games of one ``home_team`` and one ``away_team``, with the final home ``margin``."""
+    home, away = F.col("home_team"), F.col("away_team")
+
+    def playing(side: str) -> Column:
+        teams = F.filter("teams", lambda team: side_in_game(F.col("game_id"), team) == side)
+        return F.when(F.size(if_accepted("teams")) == 2, F.get(teams, 0))
+
+    def final_score(team: Column) -> Column:
+        in_play = F.filter("goals", lambda goal: (goal["team_abbr"] == team) & (goal["period"] != SHOOTOUT))
+        won_shootout = wins_shootout(_count_goals(SHOOTOUT, team), _count_goals(SHOOTOUT))
+        return F.size(in_play) + won_shootout.cast("int")
+
+    sides = sheets.withColumns({"home_team": playing("H"), "away_team": playing("A")})
+    margin = final_score(home) - final_score(away)
+    return sides.where(home != away).select("game_id", home, away, margin.alias("margin"), *more)
+
+
+def live_win_rates(sheets: DataFrame) -> DataFrame:
+    """How games ended, by the home side's lead at each minute of regulation time.
+
+    A game counts at every minute, unless one of its regulation goals has no clock; then it counts at none.
+    """
+
+    def timed(goal: Column) -> Column:
+        second = regulation_seconds(goal["period"], clock_to_seconds(goal["clock"]))
+        change = F.when(goal["team_abbr"] == F.col("home_team"), 1).otherwise(-1)
+        return F.struct(second.alias("second"), change.alias("change"))
+
+    def scored_by_then(lead: Column, goal: Column) -> Column:
+        return F.when(goal["second"] <= 60 * F.col("game_minute"), lead + goal["change"]).otherwise(lead)
+
+    goals = F.transform(F.filter("goals", lambda goal: goal["period"].isin(*REGULATION)), timed)
+    minutes = F.sequence(F.lit(0), F.lit(len(REGULATION) * PERIOD_SECONDS // 60))
+    all_timed, margin = F.forall("goals", lambda goal: goal["second"].isNotNull()), F.col("margin")
+    return (
+        matchups(sheets, "goals")
+        .withColumn("goals", goals)
+        .withColumn("game_minute", F.explode(F.when(all_timed, minutes)))
+        .withColumn("home_lead", F.aggregate("goals", F.lit(0), scored_by_then))
+        .groupBy("game_minute", "home_lead")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if(margin > 0).alias("home_wins"),
+            F.count_if(margin == 0).alias("ties"),
+            F.count_if(margin < 0).alias("away_wins"),
+        )
+        .withColumn("home_win_rate", F.col("home_wins") / F.col("games"))
+    )

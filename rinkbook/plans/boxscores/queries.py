@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook.jobs import boxscores
+from rinkbook.models import impact
 from rinkbook.operators import penalties, periods, players, raw, scoring
 from rinkbook.operators.tables import union_all
 from rinkbook.sources.catalog import read_path, read_table, table_path
@@ -26,6 +27,11 @@ def keyed_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     return raw.keyed_raw_tables(archive, ids)
 
 
+def split_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The current tables as they are stored by scope and kind, so that each kind can be read alone."""
+    return boxscores.split_archive(spark, table_path(folder, "raw_tables"), scratch_folder(spark))
+
+
 def team_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether adding opponents to the tables keeps their number. Jobs can stop on this with ``strict``."""
     return raw.team_join_audit(raw.table_ids(_archive(spark, folder)))
@@ -58,11 +64,21 @@ def team_period_profile(spark: SparkSession, folder: str) -> DataFrame:
     return periods.team_period_profile(scores)
 
 
+def live_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the home side goes on to win from each lead at each minute."""
+    return scoring.live_win_rates(materialize(scoring.score_sheets(_archive(spark, folder))))
+
+
 def goalie_table(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per spell in goal."""
     return boxscores.structure_goalies(_archive(spark, folder), scratch_folder(spark))
 
 
+def publish_goalie_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The goalie table as published with all its measures, saves, shutouts and penalty minutes among them."""
+    return boxscores.publish_goalies(spark, table_path(folder, "raw_tables"), scratch_folder(spark))
+
+
 def publish_boxscore_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, games and goals per day of the three published tables, read back from CSV and from Parquet."""
     release = boxscores.publish_boxscores(spark, table_path(folder, "raw_tables"), scratch_folder(spark))
@@ -103,6 +119,12 @@ def skater_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return players.skater_leaders(skater_table(spark, folder))
 
 
+def skater_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each skater's presence in the line-up adds to the goal margin."""
+    sheets = materialize(scoring.score_sheets(_archive(spark, folder)))
+    return impact.skater_impact(scoring.matchups(sheets), skater_table(spark, folder))
+
+
 def approx_distinct_skaters(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many different skaters appear per day, per month and overall."""
     return players.approx_distinct_skaters(skater_table(spark, folder))

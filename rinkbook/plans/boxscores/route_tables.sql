@@ -1,4 +1,4 @@
--- The archive rows of scoring and goalie tables.
-SELECT 'scoring' AS kind, fetch_id, xpath FROM raw_tables WHERE regexp_full_match(xpath, '(//\*\[@id=")?scoring("\])?')
-UNION ALL
-SELECT 'goalies', fetch_id, xpath FROM raw_tables WHERE contains(xpath, '_goalies')
+-- Every archive row with the scope of its table.
+-- uses: derive_ids
+SELECT if(table_id IN ('scoring', 'penalty'), 'shared', 'team') AS scope, fetch_id, game_id, table_id, grid
+FROM derive_ids

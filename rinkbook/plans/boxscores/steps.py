@@ -27,12 +27,10 @@ def derive_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive rows from which the scoring and the goalie table are built, with their kind."""
-    routed = (
-        raw.route_tables(_archive(spark, folder), kind).select(F.lit(kind).alias("kind"), "fetch_id", "xpath")
-        for kind in ("scoring", "goalies")
-    )
-    return tables.union_all(*routed)
+    """Every archive row with its game and grid, as one of the shared tables or as one of a team's."""
+    archive = raw.derive_ids(_archive(spark, folder))
+    routed = (raw.route_tables(archive, scope).withColumn("scope", F.lit(scope)) for scope in locators.SCOPES)
+    return tables.union_all(*routed).select("scope", "fetch_id", "game_id", "table_id", "grid")
 
 
 def team_from_table_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +106,8 @@ def period_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def allowed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each team's final score in a game, beside that of the other side."""
-    finals = period_pivot(spark, folder).select("game_id", "team_abbr", "total_goals")
-    return periods.allowed(finals, ["total_goals"])
+    """Each team's goals by period and in all, beside those of the other side."""
+    return periods.allowed(period_pivot(spark, folder), [*periods.PERIOD_COLUMNS, "total_goals"])
 
 
 def shootout_flag(spark: SparkSession, folder: str) -> DataFrame:
