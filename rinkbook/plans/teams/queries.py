@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkbook.jobs.features import build_feature_table
 from rinkbook.models import elo, strength
 from rinkbook.operators import circuits, rest, results
 from rinkbook.sources.catalog import read_table
+from rinkbook.staging import scratch_folder
 
 
 def rest_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +42,8 @@ def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def schedule_components(spark: SparkSession, folder: str) -> DataFrame:
     """The circuits of teams that chains of games connect; ratings compare only within one."""
     return circuits.schedule_components(read_table(spark, folder, "team_games"))
+
+
+def pregame_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored training table: rest, form, rating, price and last goalie of each team before each game."""
+    return build_feature_table(spark, folder, scratch_folder(spark))
