@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from rinkbook.functions.dates import WORKBOOK_TITLE
-from rinkbook.jobs import analysis, boxscores, end_to_end, lines, merge, scrape
+from rinkbook.functions.hockey import BANNERS, PERIODS
+from rinkbook.jobs import analysis, boxscores, end_to_end, features, lines, merge, scrape
 from rinkbook.operators.goalies import REPORT_YEAR
+from rinkbook.operators.players import GOALIE_COLUMNS, GOALIE_MEASURES, GridColumns
 from rinkbook.plans.registry import all_queries
 from rinkbook.session import build_session
 from rinkbook.sources.partitioned import superseded_releases
@@ -36,6 +37,28 @@ OPTIONS = {
 }
 
 
+def _banners(listed: str) -> dict[str, str]:
+    added = dict(entry.rsplit("=", 1) for entry in listed.split(","))
+    if not set(added.values()) <= set(PERIODS):
+        raise argparse.ArgumentTypeError(f"periods are {', '.join(PERIODS)}")
+    return BANNERS | added
+
+
+def _goalie_columns(listed: str) -> GridColumns:
+    wanted = {*GOALIE_COLUMNS, *listed.split(",")}
+    if not wanted <= GOALIE_MEASURES.keys():
+        raise argparse.ArgumentTypeError(f"goalie columns are {', '.join(GOALIE_MEASURES)}")
+    return {name: column for name, column in GOALIE_MEASURES.items() if name in wanted}
+
+
+# Optional settings that several commands share. One that is not given leaves the job's own default.
+SETTINGS = {
+    "title": (str, "text before the season in the workbooks' names"),
+    "banners": (_banners, "further period banners, such as 'OT Period=OT,Penalty Shots=SHTOUT'"),
+    "goalie_columns": (_goalie_columns, "further goalie measures, such as 'sv,so,pim'"),
+}
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("``", "")
 
@@ -55,9 +78,15 @@ def list_superseded(spark: SparkSession, output: str) -> None:
         print(folder)
 
 
+def show_workbook_yield(spark: SparkSession, output: str) -> None:
+    """List what became of each workbook in the last whole run: lines, dated lines and settled bets."""
+    for row in end_to_end.account_for_workbooks(spark, output).orderBy("file_name").toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _until_stopped(start: Callable) -> Callable:
-    def follow(spark: SparkSession, files_per_batch: int, every: str | None, **paths: str) -> None:
-        start(spark, **paths, pace=Pace(files_per_batch, every)).query.awaitTermination()
+    def follow(spark: SparkSession, files_per_batch: int, every: str | None, **options) -> None:
+        start(spark, **options, pace=Pace(files_per_batch, every)).query.awaitTermination()
 
     follow.__doc__ = start.__doc__
     return follow
@@ -74,7 +103,11 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         for parameter in parameters:
             flag = parameter.removesuffix("_path").removesuffix("_folder").replace("_", "-")
-            options.add_argument(f"--{flag}", dest=parameter, required=True, help=OPTIONS[parameter])
+            if parameter in SETTINGS:
+                parse, meaning = SETTINGS[parameter]
+                options.add_argument(f"--{flag}", type=parse, default=argparse.SUPPRESS, help=meaning)
+            else:
+                options.add_argument(f"--{flag}", dest=parameter, required=True, help=OPTIONS[parameter])
         return options
 
     def stream(name: str, start: Callable, *parameters: str) -> None:
@@ -85,24 +118,34 @@ def build_parser() -> argparse.ArgumentParser:
     command("plan-backfill", scrape.plan_backfill, "requests_path", "output")
     command("scrape", scrape.scrape_pages, "pages_path", "archive")
     command("backfill", scrape.backfill_archive, "pages_path", "first_day", "last_day", "archive")
+    command("serve", scrape.serve_requests, "requests_path", "pages_path", "archive")
     command("rerun", scrape.rerun_days, "pages_path", "archive")
-    publish = command("publish", boxscores.publish_boxscores, "archive", "output")
+    command("split", boxscores.split_archive, "archive", "output")
+    structuring = ("banners", "goalie_columns")
+    publish = command("publish", boxscores.publish_boxscores, "archive", "output", *structuring)
     publish.add_argument("--strict", action="store_true", help="stop if a game has more than two teams")
-    compile_lines = command("compile-lines", lines.compile_lines, "workbooks_path", "aliases_path", "output")
-    compile_lines.add_argument("--title", default=WORKBOOK_TITLE, help="text before the season in file names")
+    command("publish-goalies", boxscores.publish_goalies, "archive", "output", "goalie_columns")
+    workbooks = ("workbooks_path", "aliases_path", "title")
+    command("compile-lines", lines.compile_lines, *workbooks, "output")
+    settle = command("settle", analysis.settle_delivery, "tables_folder", "lines_path", "output")
+    settle.add_argument(
+        "--single-line", dest="multi_line", action="store_false", help="split files: no text spans lines"
+    )
     reports = command("reports", analysis.deliver_reports, "tables_folder", "lines_path", "output")
     reports.add_argument("--goalie-year", type=int, default=REPORT_YEAR)
     tune = command("tune", analysis.tune_win_model, "tables_folder", "lines_path", "output")
     tune.add_argument("--holdout-year", type=int, default=analysis.HOLDOUT_YEAR)
+    command("features", features.build_feature_table, "tables_folder", "output")
     command("update", merge.update_store, "tables_folder", "lines_path", "store")
-    command("build", end_to_end.build_from_sources, "pages_path", "workbooks_path", "aliases_path", "output")
+    command("build", end_to_end.build_from_sources, "pages_path", *workbooks, "output", *structuring)
+    command("workbook-yield", show_workbook_yield, "output")
 
     stream("stream-pages", page_streams.ingest_new_pages, "pages_path")
     stream("stream-fetches", page_streams.watch_fetches, "pages_path")
-    stream("stream-scoring", game_streams.maintain_scoring, "raw_path")
+    stream("stream-scoring", game_streams.maintain_scoring, "raw_path", "banners")
     stream("stream-rest", game_streams.maintain_rest_days, "scoring_path")
     stream("stream-goalies", game_streams.maintain_goalie_totals, "goalies_path")
-    stream("stream-workbooks", line_streams.compile_landed_workbooks, "workbooks_path", "aliases_path")
+    stream("stream-workbooks", line_streams.compile_landed_workbooks, *workbooks)
     stream("stream-bets", line_streams.settle_as_they_arrive, "scoring_path", "lines_path")
 
     command("superseded", list_superseded, "output")

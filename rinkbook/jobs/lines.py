@@ -1,15 +1,17 @@
 """Compiling season workbooks into the table of betting lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkbook import schemas
 from rinkbook.functions.dates import WORKBOOK_TITLE
-from rinkbook.operators.lines import faulty_sheets, lines_table
-from rinkbook.sources.catalog import read_path, table_path, write_csv_tables
+from rinkbook.operators.lines import faulty_sheets, lines_table, unreadable_seasons
+from rinkbook.sources.catalog import read_path, save_tables, table_path, write_csv_tables
 from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
 from rinkbook.sources.workbooks import read_workbooks, sheet_rows, unreadable_files
-from rinkbook.staging import materialize
+from rinkbook.staging import materialize, run_together
 
 
 def import_workbooks(spark: SparkSession, workbooks_path: str, folder: str) -> DataFrame:
@@ -22,8 +24,14 @@ def import_workbooks(spark: SparkSession, workbooks_path: str, folder: str) -> D
 def compile_sheets(
     rows: DataFrame, aliases: DataFrame, folder: str, title: str = WORKBOOK_TITLE
 ) -> DataFrame:
-    """The lines of the sheet rows. Sheets of an unknown width go to the quarantine in ``folder``."""
-    set_aside(faulty_sheets(rows), folder, "faulty_sheets")
+    """The lines of the sheet rows.
+
+    The quarantine in ``folder`` lists the sheets of an unknown width, which give no lines, and the files
+    whose season can't be read, whose lines stay undated.
+    """
+    reports = {"faulty_sheets": faulty_sheets(rows), "unreadable_seasons": unreadable_seasons(rows, title)}
+    writes = [partial(set_aside, files, folder, name) for name, files in reports.items()]
+    run_together(rows.sparkSession, writes)
     return lines_table(rows, aliases, title)
 
 
@@ -37,10 +45,12 @@ def compile_lines(
 ) -> str:
     """Compile a folder of workbooks into ``book_lines.csv``, and return the release's folder.
 
-    ``title`` is the text that comes before the season in the workbooks' names.
+    ``title`` is the text that comes before the season in the workbooks' names. The release also holds
+    ``sheet_lines.parquet``, the same lines with the file and row that each came from.
     """
     aliases = read_path(spark, aliases_path, schemas.TEAM_ALIASES)
     with new_release(spark, output) as release:
         lines = compile_sheets(import_workbooks(spark, workbooks_path, release), aliases, release, title)
+        lines = save_tables(spark, {"sheet_lines": lines}, release)["sheet_lines"]
         write_csv_tables(spark, {"book_lines": lines.select(*schemas.BOOK_LINES.names)}, release)
     return release

@@ -67,16 +67,21 @@ def settle_bets(priced: DataFrame) -> DataFrame:
 
 
 def scores_odds_table(
-    scoring: DataFrame, games: DataFrame, lines: DataFrame, rest: DataFrame | None = None
+    scoring: DataFrame,
+    games: DataFrame,
+    lines: DataFrame,
+    rest: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Settle every scoring row that has an opponent, rest on both sides and a complete closing line.
 
     Pass ``rest`` when ``scoring`` is only part of the history. Rest is joined to the narrow game table
     first, so that the wide scoring rows are shuffled as seldom as possible; and since incomplete rows
-    are dropped, Spark runs all joins as inner joins and filters at the scans.
+    are dropped, Spark runs all joins as inner joins and filters at the scans. ``carried`` names further
+    columns of the lines to keep, such as the file that each came from.
     """
     matchups = join_rest(games, rest_days(scoring) if rest is None else rest)
-    prices = closing_lines(lines)
+    prices = closing_lines(lines, *carried)
     priced = join_lines(join_opponent(scoring, matchups), prices)
     markets = [name for name in prices.columns if name not in TEAM_DAY]
     complete = complete_cases(priced.select(*scoring.columns, "opp_abbr", *REST_PAIR, *markets))

@@ -67,6 +67,13 @@ def faulty_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_seasons(rows: DataFrame, title: str = WORKBOOK_TITLE) -> DataFrame:
+    """The files whose name gives no year, so that none of their lines can be dated, with what it gives."""
+    season = season_label(F.col("file_name"), title)
+    start_year, _ = season_years(season)
+    return rows.select("file_name").distinct().where(start_year.isNull()).withColumn("season", season)
+
+
 def name_by_width(rows: DataFrame) -> DataFrame:
     """Replace ``cells`` by named text columns, leaving out the rows of faulty sheets."""
     named = rows.where(has_known_width()).withColumns({name: sheet_cell(name) for name in SHEET_COLUMNS})
@@ -130,10 +137,10 @@ def lines_history(**origins: DataFrame) -> DataFrame:
     return union_fill(*(lines.select(F.lit(name).alias("origin"), "*") for name, lines in origins.items()))
 
 
-def closing_lines(lines: DataFrame) -> DataFrame:
-    """The team, date and season of each line with its closing markets; values that aren't finite are null."""
+def closing_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Team, date, season, closing markets and ``more`` of each line. Markets that aren't finite are null."""
     markets = (finite_or_null(F.col(column)).alias(name) for column, name in CLOSING_MARKETS.items())
-    return lines.select("team_abbr", "game_date", "season", *markets)
+    return lines.select("team_abbr", "game_date", "season", *markets, *more)
 
 
 def with_decimal_odds(markets: DataFrame) -> DataFrame:

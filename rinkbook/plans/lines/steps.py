@@ -77,9 +77,11 @@ def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def american_to_decimal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each closing moneyline that is quoted, with how often, and its decimal odds."""
-    quoted = closing_lines(spark, folder).groupBy("ml_odds_amer").agg(F.count("*").alias("row_count"))
-    return quoted.withColumn("ml_odds_numeric", odds.american_to_decimal(F.col("ml_odds_amer")))
+    """Each closing price that is quoted in each market, with how often, and its decimal odds."""
+    prices = [F.col(f"{market}_odds_amer").alias(market) for market in lines.MARKETS]
+    quotes = closing_lines(spark, folder).unpivot([], prices, "market", "odds_amer")
+    quoted = quotes.groupBy("market", "odds_amer").agg(F.count("*").alias("row_count"))
+    return quoted.withColumn("odds_numeric", odds.american_to_decimal(F.col("odds_amer")))
 
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:

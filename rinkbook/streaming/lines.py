@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook import schemas
+from rinkbook.functions.dates import WORKBOOK_TITLE
 from rinkbook.operators.bets import moneyline_prices, moneyline_results, settle_moneyline
-from rinkbook.operators.lines import faulty_sheets, lines_table
+from rinkbook.operators.lines import faulty_sheets, lines_table, unreadable_seasons
 from rinkbook.operators.rest import TEAM_DAY
 from rinkbook.operators.skew import matching, not_matching, spread
 from rinkbook.operators.tables import complete_cases, union_all, union_fill
@@ -17,13 +18,18 @@ from rinkbook.streaming.landing import Feed, Pace, feed, landed_rows, landed_wor
 
 
 def files_set_aside(spark: SparkSession, output: str) -> PartitionedTable:
-    """The files from which :func:`compile_landed_workbooks` took no lines, with the reason."""
+    """The files from which :func:`compile_landed_workbooks` took no dated lines, with the reason."""
     schema = schemas.struct(file_name=schemas.TEXT, reason=schemas.TEXT)
     return PartitionedTable(spark, f"{output}/set_aside", schema, by_hash("file_name", 1))
 
 
 def compile_landed_workbooks(
-    spark: SparkSession, workbooks_path: str, aliases_path: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    workbooks_path: str,
+    aliases_path: str,
+    output: str,
+    pace: Pace = Pace(),
+    title: str = WORKBOOK_TITLE,
 ) -> Feed:
     """Append the lines of each workbook that lands. Years are inferred per file, so no state is needed."""
     aliases = read_path(spark, aliases_path, schemas.TEAM_ALIASES)
@@ -33,9 +39,13 @@ def compile_landed_workbooks(
         with staged(scan_workbooks(spread(files))) as scanned:
             rows = sheet_rows(scanned)
             width = F.format_string("%d columns wide", "n_cols").alias("reason")
-            unusable = union_all(unreadable_files(scanned), faulty_sheets(rows).select("file_name", width))
+            unusable = union_all(
+                unreadable_files(scanned),
+                faulty_sheets(rows).select("file_name", width),
+                unreadable_seasons(rows, title).select("file_name", F.lit("no season").alias("reason")),
+            )
             files_set_aside(spark, output).append_unseen(unusable, ["file_name"])
-            with staged(lines_table(rows, aliases)) as compiled:
+            with staged(lines_table(rows, aliases, title)) as compiled:
                 table.append_unseen(compiled, ["file_name"])
 
     return feed(table, landed_workbooks(spark, workbooks_path, pace), append_lines, pace)

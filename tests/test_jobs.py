@@ -1,5 +1,6 @@
 """The batch jobs as a user runs them: outputs, quarantines, stops and reruns."""
 
+from unittest.mock import patch
 from zlib import crc32
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rinkbook import cli, schemas
 from rinkbook.jobs import analysis, end_to_end, merge
-from rinkbook.jobs.boxscores import PUBLISHED, RowCountError, publish_boxscores
+from rinkbook.jobs.boxscores import PUBLISHED, RowCountError, publish_boxscores, split_archive
 from rinkbook.operators.bets import scores_odds_table
 from rinkbook.operators.tables import count_changes
 from rinkbook.plans.betting import queries as betting
@@ -16,15 +17,18 @@ from rinkbook.plans.boxscores.queries import game_table, scoring_table
 from rinkbook.plans.forecasts.queries import value_bets
 from rinkbook.plans.lines.queries import lines_table
 from rinkbook.plans.registry import all_queries
+from rinkbook.sources import partitioned
 from rinkbook.sources.catalog import read_path, read_table
 from rinkbook.sources.releases import current_release
 from rinkbook.staging import materialize
+from rinkbook.streaming.lines import files_set_aside
 from tests import by_hand
 from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
     by_sql,
+    day,
     quarantined,
     stop_at_release,
     stored_rows,
@@ -92,7 +96,7 @@ def test_from_sources_to_settled_bets(spark, sample_tables):
 def test_a_stopped_build_skips_its_finished_stages(spark, awkward_tables, tmp_path, monkeypatch):
     paths = [*(f"{awkward_tables}/{name}.parquet" for name in SOURCES), str(tmp_path)]
 
-    def stop(*_):
+    def stop(*_, **__):
         raise Stopped
 
     for stage in ("publish_boxscores", "settle"):
@@ -145,6 +149,21 @@ def test_a_refresh_with_scattered_late_rows_equals_settling_afresh(spark, small_
     assert_refresh_gives(by_sql("scores_odds_table", small_tables).fetchall(), inputs, late, str(tmp_path))
 
 
+def test_one_late_game_reads_only_the_stored_months_that_it_affects(spark, small_tables, tmp_path):
+    scoring, games, lines = (read_table(spark, small_tables, name) for name in betting.BET_INPUTS)
+    late_game = scoring.where("game_date >= '2021-02-05'").orderBy("game_date").first()
+    is_late = scoring.game_id == late_game.game_id
+    inputs = merge.BetInputs(scoring.where(~is_late), games, lines)
+    table = merge.store_table(scores_odds_table(*inputs), str(tmp_path))
+
+    with patch.object(partitioned, "read_partitioned", wraps=partitioned.read_partitioned) as reads:
+        merge.refresh_bets(
+            table, inputs, merge.BetInputs(scoring.where(is_late), games.limit(0), lines.limit(0))
+        )
+    assert reads.called and all(read.args[-1] == {"2021-02-01"} for read in reads.call_args_list)
+    assert_same_rows(table.read(), by_sql("scores_odds_table", small_tables).fetchall())
+
+
 def test_a_store_that_is_filled_in_two_updates_answers_as_the_whole_tables_do(spark, small_tables, tmp_path):
     store = f"{tmp_path}/store"
 
@@ -187,6 +206,51 @@ def test_the_commands_chain_from_pages_to_reports(spark, small_tables, tmp_path)
     assert not spark.read.parquet(f"{reports}/goalie_roi.parquet").isEmpty()
 
 
+def test_each_kind_of_a_split_archive_can_be_read_alone(spark, small_tables, tmp_path):
+    for _ in range(2):
+        tables = split_archive(spark, f"{small_tables}/raw_tables.parquet", str(tmp_path))
+    goalies = spark.read.parquet(
+        f"{current_release(spark, str(tmp_path))}/tables.parquet/scope=team/kind=goalies"
+    )
+    expected = by_sql("split_raw_archive", small_tables).fetchall()
+    assert_same_rows(goalies, [row[2:] for row in expected if row[1] == "goalies"])
+    assert tables.count() == len(expected)
+
+
+def test_commands_take_further_banners_and_goalie_columns(spark, tmp_path):
+    grids = {
+        "scoring": [["", "Extra Time"], ["1:00", "AAA"]],
+        "AAA_goalies": [[], ["Player", "SV"], ["Ann", "7"]],
+    }
+    rows = [(1, day("2021-01-02"), "", "1AAA.html", f'//*[@id="{name}"]', grid, None) for name, grid in grids.items()]
+    raw, banners = write_table(tmp_path, "raw_tables", rows), "--banners=Extra Time=OT"
+    cli.main(["publish", f"--archive={raw}", f"--output={tmp_path}/batch", banners, "--goalie-columns=sv"])
+    cli.main(["stream-scoring", f"--raw={raw}", f"--output={tmp_path}/stream", banners])
+
+    release = current_release(spark, f"{tmp_path}/batch")
+    assert spark.read.parquet(f"{release}/goalie_games.parquet").first().sv == 7
+    for scoring in (f"{release}/team_scoring.csv", f"{tmp_path}/stream"):
+        assert read_path(spark, scoring, schemas.TEAM_SCORING).first().ot == 1
+
+
+def test_commands_take_another_title_and_report_seasons_that_cannot_be_read(spark, tmp_path):
+    files = [
+        (name, None, by_hand.workbook_of([["113"] * 14])) for name in ("ice 2021.xlsx", "odds 2021.xlsx")
+    ]
+    inputs = {"workbooks": write_table(tmp_path, "odds_workbooks", files), "title": "ice "}
+    inputs["aliases"] = write_table(tmp_path, "team_aliases", [])
+    for command in ("compile-lines", "stream-workbooks"):
+        options = inputs | {"output": tmp_path / command}
+        cli.main([command, *(f"--{name}={value}" for name, value in options.items())])
+
+    release, stream = current_release(spark, f"{tmp_path}/compile-lines"), f"{tmp_path}/stream-workbooks"
+    for lines in (f"{release}/sheet_lines.parquet", f"{stream}/lines"):
+        dated = read_path(spark, lines, schemas.SHEET_LINES).select("file_name", "game_date")
+        assert_same_rows(dated, [("ice 2021.xlsx", day("2021-01-13")), ("odds 2021.xlsx", None)])
+    assert_same_rows(quarantined(spark, release, "unreadable_seasons"), [("odds 2021.xlsx", "odds 2021")])
+    assert_same_rows(files_set_aside(spark, stream).read(), [("odds 2021.xlsx", "no season")])
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, small_tables, tmp_path, capsys):
     cli.main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
