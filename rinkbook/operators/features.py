@@ -66,7 +66,12 @@ def prior_save_pct(games: DataFrame, spells: DataFrame) -> DataFrame:
 
 
 def pregame_features(
-    results: DataFrame, rest: DataFrame, form: DataFrame, elo: DataFrame, margins: DataFrame, goalies: DataFrame
+    results: DataFrame,
+    rest: DataFrame,
+    form: DataFrame,
+    elo: DataFrame,
+    margins: DataFrame,
+    goalies: DataFrame,
 ) -> DataFrame:
     """One row per game and team with both sides' rest and rating, form, fair chance, last goalie and ``won``.
 

@@ -59,7 +59,11 @@ def split_by_key_size(rows: DataFrame, key: str, ordinary: Transform, hot: Trans
 
 
 def apply_in_bundles(
-    rows: DataFrame, keys: Sequence[str], total: int, in_task: Callable[[pa.Table], pa.Table], schema: StructType
+    rows: DataFrame,
+    keys: Sequence[str],
+    total: int,
+    in_task: Callable[[pa.Table], pa.Table],
+    schema: StructType,
 ) -> DataFrame:
     """Give ``in_task`` several whole groups at a time, of ``total`` rows in groups known to be small."""
     bundles = max(rows.sparkSession.sparkContext.defaultParallelism, total // BUNDLE_ROWS)

@@ -222,7 +222,8 @@ def test_commands_take_further_banners_and_goalie_columns(spark, tmp_path):
         "scoring": [["", "Extra Time"], ["1:00", "AAA"]],
         "AAA_goalies": [[], ["Player", "SV"], ["Ann", "7"]],
     }
-    rows = [(1, day("2021-01-02"), "", "1AAA.html", f'//*[@id="{name}"]', grid, None) for name, grid in grids.items()]
+    fetch = (1, day("2021-01-02"), "", "1AAA.html")
+    rows = [(*fetch, f'//*[@id="{name}"]', grid, None) for name, grid in grids.items()]
     raw, banners = write_table(tmp_path, "raw_tables", rows), "--banners=Extra Time=OT"
     cli.main(["publish", f"--archive={raw}", f"--output={tmp_path}/batch", banners, "--goalie-columns=sv"])
     cli.main(["stream-scoring", f"--raw={raw}", f"--output={tmp_path}/stream", banners])
