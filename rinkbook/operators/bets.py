@@ -23,13 +23,15 @@ def join_for_both_sides(games: DataFrame, figures: DataFrame, names: Sequence[st
     """Add one figure twice, for the team and for the opponent, under two ``names``; null where there is none.
 
     ``figures`` has three columns: one that it shares with ``games``, the team, and the figure. Both joins
-    take it in the same form, so that Spark computes and shuffles it once.
+    take it in the same form, so that Spark computes and shuffles it once. The team's own comes last, which
+    leaves the rows partitioned for a further join on the team.
     """
     shared, lookup = figures.columns[0], figures.toDF("_shared", "_team", "_figure")
-    for team, name in zip(["team_abbr", "opp_abbr"], names):
+    columns = [*games.columns, *names]
+    for team, name in zip(["opp_abbr", "team_abbr"], reversed(names)):
         games = games.join(lookup, [F.col(shared) == F.col("_shared"), F.col(team) == F.col("_team")], "left")
         games = games.withColumnRenamed("_figure", name).drop("_shared", "_team")
-    return games
+    return games.select(*columns)
 
 
 def join_rest(games: DataFrame, rest: DataFrame) -> DataFrame:

@@ -78,5 +78,12 @@ def test_rest_is_computed_once_for_both_sides(query):
     assert final_plan.count("Window") == 1
 
 
+def test_matchups_are_not_shuffled_again_to_meet_the_scores(query):
+    with_both_rests = [
+        columns for columns in shuffles(query("scores_odds_table")) if "team_days_off" in columns
+    ]
+    assert len(with_both_rests) == 1 and "total_goals" in with_both_rests[0]
+
+
 def test_leaders_are_picked_before_the_shuffle(query):
     assert re.search(r"\) WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(query("skater_leaders")))
