@@ -142,7 +142,8 @@ def test_workbooks(spark, awkward_tables, landed, tmp_path):
     table = run_with_stops(lambda: lines.compile_landed_workbooks(spark, *paths, FILE_BY_FILE))
     assert_same_rows(table, lines_of_all_workbooks(awkward_tables))
     set_aside = lines.files_set_aside(spark, f"{tmp_path}/out").read().select("file_name")
-    assert_same_rows(set_aside, [("cut/odds 2013.xlsx",), ("empty/odds 2013.xlsx",), ("odds 2013.XLSX",)])
+    unusable = ["cut/odds 2013.xlsx", "empty/odds 2013.xlsx", "odds 2013.XLSX", "no season.xlsx"]
+    assert_same_rows(set_aside, zip(unusable))
 
 
 def test_a_workbook_file_that_lands_with_an_old_date_is_compiled(spark, tmp_path):
