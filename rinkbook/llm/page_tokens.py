@@ -30,6 +30,8 @@ FURNITURE_WORDS = frozenset(
     notice pagination popup promo recommended related replies reply share sharing sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that make a header the article's own, as in ``entry-header``.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _SKIPPED = "|".join(rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in UNSHOWN)
 _MARKUP = re.compile(rf"<(?:{COMMENT}|{_SKIPPED}|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?)", FLAGS)
@@ -68,12 +70,13 @@ def _enter(outer: Setting, name: str, attributes: str) -> Setting:
         FURNITURE_WORDS.intersection(words),
         given.keys() & {"hidden"},
     )
-    if name in ("html", "body", "main"):
+    is_article = "article" in (name, given.get("role"))
+    if name in ("html", "body", "main") or given.get("role") == "main":
         marks = frozenset()
-    elif name == "article":
+    elif is_article:
         # Some sites wrap the whole page in a form.
         marks -= {"form"}
-    elif outer.in_article:
+    elif outer.in_article or ("header" not in outer.furniture and ARTICLE_WORDS.intersection(words)):
         # An article's own header holds its title.
         marks -= {"header"}
     return Setting(
@@ -81,7 +84,7 @@ def _enter(outer: Setting, name: str, attributes: str) -> Setting:
         " ".join(words) if words and name in BLOCKS else outer.container,
         outer.in_link or name == "a",
         marks,
-        outer.in_article or (name == "article" and not marks),
+        outer.in_article or (is_article and not marks),
     )
 
 

@@ -25,6 +25,8 @@ LAYOUTS = {
         <div class="page has-sidebar"><h1>{TITLE}</h1><p>{FIRST}<p class=ad>{OTHER}
         <ul class=share-bar>{LINKS}</ul><p>{LAST}</div><div class="comment-list"><div class=content>
         <p>{OTHER}</div></div><div role=contentinfo>{LAST}</div>""",
+    "roles": f"""<div class=nav-offset>{LINKS}<div role=main><div class=entry-header><h1>{TITLE}</h1></div>
+        <p>{FIRST}<p>{LAST}</div><div role=complementary>{OTHER}</div></div>""",
     "no names": f"""<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td><div><div>{prose(6, 6)}</div></div>
         <tr><td><a href=/>{LAST}</a></table>""",
     "within a form": f"<form><nav>{LINKS}</nav><article>{STORY}</article><p>{OTHER}</form>",
