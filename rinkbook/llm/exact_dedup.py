@@ -69,7 +69,9 @@ def build_directory(hashes: DataFrame, bucket_keys: int) -> tuple[DataFrame, int
 def _fill_pages(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
     """Send each row to the owner of its page, which numbers the different texts of a hash by ``link``."""
     routed = keyed.withColumn("slot", _slot(depth)).join(F.broadcast(directory), "slot")
-    owned = routed.withColumn("page", F.pmod(F.xxhash64("id"), "pages")).repartition("bucket", "page")
+    # The partition spreads even rows that share their id, and is the same when a task is run again.
+    page = F.pmod(F.xxhash64("id", F.spark_partition_id()), "pages")
+    owned = routed.withColumn("page", page).repartition("bucket", "page")
 
     chain = Window.partitionBy("bucket", "page", "hash").orderBy("bytes")
     # The least claim wins: most code points, then any id before none, then the smallest id.

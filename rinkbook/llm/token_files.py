@@ -112,9 +112,10 @@ def write_token_files(
     spark = docs.sparkSession
     width = 2 if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else 4
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
+    # The partition lets even a much repeated row span several files.
+    ties = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
     # Sorting first keeps the pass that samples the key ranges from tokenizing everything a second time.
-    ordered = texts.where(F.col("doc_id").isNotNull()).withColumn("tie", F.xxhash64("text"))
-    ordered = ordered.orderBy("doc_id", "tie")
+    ordered = texts.where(F.col("doc_id").isNotNull()).withColumns(ties).orderBy("doc_id", *ties)
 
     with new_release(spark, output) as release:
         folder = filesystem.qualified(spark, release)
