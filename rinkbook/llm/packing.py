@@ -63,11 +63,11 @@ def pack_pieces(
     All other columns are kept, except earlier ones of those two names. Repeated rows are each placed. A row
     whose length is null, below 1 or above ``capacity`` fits nowhere and gets nulls.
     """
-    row = F.struct("*").alias("row")
+    pieces = pieces.drop("sequence_id", "offset")
+    carried = [f"column_{place}" for place in range(len(pieces.columns))]
     # Stored, the serial numbers stay the same when a task is run again.
-    numbered = materialize(
-        pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id().alias("serial"))
-    )
+    numbered = pieces.select("*", "length", F.monotonically_increasing_id())
+    numbered = materialize(numbered.toDF(*carried, "length", "serial"))
     lots = max(1, -(-numbered.count() // lot_pieces))
 
     def pack(lot: pa.Table) -> pa.Table:
@@ -85,13 +85,12 @@ def pack_pieces(
                 sequence_ids[place], offsets[place] = first_id + number * lots, offset
                 offset += length
         placed = {"sequence_id": pa.array(sequence_ids, pa.int64()), "offset": pa.array(offsets, pa.int64())}
-        return pa.table({"row": lot["row"], **placed})
+        return pa.table({name: lot[name] for name in carried} | placed)
 
-    dealt = numbered.withColumns(
-        {"length": F.col("row.length"), "lot": F.pmod(F.xxhash64("serial"), F.lit(lots))}
-    )
-    schema = StructType([numbered.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
-    return dealt.groupBy("lot").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    dealt = numbered.withColumn("lot", F.pmod(F.xxhash64("serial"), F.lit(lots)))
+    added = StructType.fromDDL("sequence_id long, offset long")
+    packed = dealt.groupBy("lot").applyInArrow(pack, StructType([*numbered.select(*carried).schema, *added]))
+    return packed.toDF(*pieces.columns, *added.names)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

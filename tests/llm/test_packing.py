@@ -90,7 +90,8 @@ def test_odd_documents_come_back_from_their_sequences(spark):
 
 def test_other_columns_are_kept_and_misfits_get_no_place(spark):
     rows = [(length, "a", "b", 7) for length in (6, 4, None, 0, 11)]
-    packed = pack_pieces(frame(spark, "length long, lot string, row string, offset long", rows), 10)
+    pieces = frame(spark, "length long, lot string, again string, offset long", rows)
+    packed = pack_pieces(pieces.withColumnRenamed("again", "lot"), 10)
     placed = [(6, 0, 0), (4, 0, 6), (None, None, None), (0, None, None), (11, None, None)]
     assert_same_rows(packed, [(length, "a", "b", *place) for length, *place in placed])
 
