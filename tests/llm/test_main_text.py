@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rinkbook.llm import queries
+from rinkbook.llm.__main__ import main
 from rinkbook.llm.main_text import TokenWeights, best_region, extract_main_text, learn_token_weights
 from rinkbook.llm.page_tokens import read_tokens
 from tests.llm.support import corpus, prose
@@ -88,6 +89,11 @@ def test_odd_pages(spark):
     assert_same_rows(found, [(None, text) for text in expected.values()] * 2)
 
 
+def test_the_command_line_writes_a_query(spark, small_tables, tmp_path):
+    main(["page_texts", f"--tables={small_tables}", f"--output={tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == len(stored_rows(small_tables, "pages"))
+
+
 def test_no_pages(spark):
     pages = corpus(spark, [], PAGES)
     assert rows_of(extract_main_text(pages, learn_token_weights(pages))) == []
