@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rinkbook.llm.batches import map_texts, offsets_of, sorted_groups, whole_text
 from rinkbook.llm.sampling import sample_rows
 from rinkbook.llm.shingles import LEVELS, Shingles, labels_of, overlaps
-from rinkbook.operators.graph import connected_components
+from rinkbook.operators.graph import temporary_components
 from rinkbook.operators.skew import join_summary
 from rinkbook.staging import materialize, staged
 
@@ -210,18 +210,19 @@ def _verified(tiles: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
 
 def _classes(leaves: DataFrame, verified: DataFrame) -> DataFrame:
     """``class_id`` and ``n_links`` for the ``digest`` of each text that has links or copies."""
-    components = connected_components(verified.where("leaf != leader"), "leaf", "leader")
-    linked = verified.groupBy("leaf").agg(F.sum("links").alias("links"))
-    linked = linked.join(components.withColumnRenamed("node", "leaf"), "leaf")
-    linked = linked.join(leaves.select("leaf", "first_id"), "leaf")
-    names = linked.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    linked = join_summary(linked.drop("first_id"), names, ["component"])
-    classes = leaves.join(linked, "leaf", "left").select(
-        "digest",
-        F.coalesce("class_id", "first_id").alias("class_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
-    return classes.where(F.col("n_links") > 0)
+    links = verified.groupBy("leaf").agg(F.sum("links").alias("links"))
+    with temporary_components(verified.where("leaf != leader"), "leaf", "leader") as components:
+        joined = leaves.join(links, "leaf", "left").join(components.toDF("leaf", "component"), "leaf", "left")
+        members = materialize(
+            joined.select(
+                "digest",
+                "first_id",
+                F.coalesce("component", "leaf").alias("component"),
+                (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+            ).where(F.col("n_links") > 0)
+        )
+    names = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    return join_summary(members, names, ["component"]).select("digest", "class_id", "n_links")
 
 
 def near_duplicates(
