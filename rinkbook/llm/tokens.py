@@ -21,6 +21,7 @@ REMEMBERED_BYTES = 1 << 24
 # The library needs some hundred bytes of memory for each byte that it is given at once.
 CALL_BYTES = 1 << 11
 
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
 # No word holds this, since a text is cut between its two characters.
 _SEPARATOR = "q;"
 # Text on which a tokenizer must show that it treats words independently.
@@ -84,9 +85,11 @@ class Encoder:
         self._library = self._load(tokenizer)
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._spelling = [self._prepared(char) if char in _LATIN else char for char in map(chr, range(0x100))]
+        self._spelling[ord(" ")] = self._prepared(" a").removesuffix("a")
 
         added = self._library.get_added_tokens_decoder().values()
-        trial = pa.array([_TRIAL, *(f"a {token.content} b{token.content}." for token in added)])
+        trial = pa.array([_TRIAL, _LATIN, *(f"a {token.content} b{token.content}." for token in added)])
         expected = self._by_text(trial)
         is_new = self._library.token_to_id(_SEPARATOR) is None
         self._library.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
@@ -109,6 +112,12 @@ class Encoder:
         library.no_padding()
         return library
 
+    def _prepared(self, text: str) -> str:
+        """A text as the library spells it for its model."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
     def _ask(self, text: str) -> np.ndarray:
         return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
@@ -124,17 +133,32 @@ class Encoder:
         if len(fresh := np.flatnonzero(places < 0)):
             places[fresh] = len(known) + np.arange(len(fresh))
             new_words = coded.dictionary.take(fresh)
-            known_ids = pa.concat_arrays([known_ids, self._each(new_words)])
+            known_ids = pa.concat_arrays([known_ids, self._learn(new_words)])
             if known.nbytes < REMEMBERED_BYTES:
                 self._words, self._word_ids = pa.concat_arrays([known, new_words]), known_ids
         encoded = known_ids.take(places[coded.indices.to_numpy()])
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[first_words].astype(np.int64)
 
-    def _each(self, words: pa.Array) -> pa.Array:
-        """The ids of each word alone. Many go in one call, with a special token to keep them apart."""
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The ids of each word alone."""
+        is_plain = pc.match_substring_regex(words, f"^ ?[{_LATIN}]+$").to_numpy(zero_copy_only=False)
+        parts = [self._merged(words.filter(is_plain)), self._separated(words.filter(~is_plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """Words of Latin letters are never split further, so they go straight to the library's model."""
+        tokenize, spelled = self._library.model.tokenize, "\n".join(words.to_numpy(zero_copy_only=False))
+        ids, ends = [], [0]
+        for word in spelled.translate(self._spelling).split("\n")[: len(words)]:
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, ID_TYPE))
+
+    def _separated(self, words: pa.Array) -> pa.Array:
+        """Other words take all the library's steps, many in one call with a special token between them."""
         closed = pc.binary_join_element_wise(words.cast(pa.string()), _SEPARATOR, "")
         ends = [end for _, end in portions(pc.binary_length(closed).to_numpy(), CALL_BYTES)]
-        ids, _ = self._by_text(pc.binary_join(pa.ListArray.from_arrays([0, *ends], closed), ""))
+        ids, _ = self._by_text(pc.binary_join(pa.ListArray.from_arrays([0, 0, *ends], closed), ""))
         separators = np.flatnonzero(ids == self._separator_id)
         offsets = np.concatenate([[0], separators - np.arange(len(separators))])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, separators))
