@@ -65,6 +65,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     cut = np.zeros(len(content) + 1, bool)
     cut[:-2] = (content[:-1] == ord(" ")) & ~_MAY_BE_SPACE[content[1:]]
+    # A space that ends a text leads no word, whatever the next text starts with.
+    cut[bounds - 1] = False
     after_letter = (content[:-1] | 0x20) - np.uint8(ord("a")) < 26
     cut[1:-1] |= after_letter & _ENDS_A_WORD[content[1:]]
     cut[bounds] = True

@@ -45,6 +45,15 @@ def test_odd_texts_and_a_full_memory(file, monkeypatch):
         assert_as_the_library(*loaded(file), [prose(seed, 200, "zu qi wy xo")])
 
 
+def test_spaces_that_end_a_text_stay_together():
+    definition = json.loads(read_tokenizer("byte_bpe_50k.json"))
+    definition["model"]["vocab"]["ĠĠ"] = 50_257
+    definition["model"]["merges"].append(["Ġ", "Ġ"])
+    encoder = Encoder(json.dumps(definition), 2)
+    assert encoder.by_words
+    assert_as_the_library(encoder, Tokenizer.from_str(json.dumps(definition)), ["one  ", "two   three"])
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(read_tokenizer("byte_bpe_50k.json"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
