@@ -194,6 +194,7 @@ def judge_urls(
 
     ``mined_rule`` and its ``confidence`` follow; they are null if none matches. An address that no rule fits,
     such as a null one, gets the ``default``. All of an address's tokens are matched. Needs no shuffle.
+    The ``listed`` rules become one expression, which suits a hand-kept list of up to some thousands.
     """
     host, path = F.col("host"), F.col("path")
     parsed = pages.select(
