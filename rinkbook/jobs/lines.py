@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkbook import schemas
 from rinkbook.functions.dates import WORKBOOK_TITLE
 from rinkbook.operators.lines import faulty_sheets, lines_table, unreadable_seasons
-from rinkbook.sources.catalog import read_path, save_tables, table_path, write_csv_tables
+from rinkbook.sources.catalog import read_aliases, save_tables, table_path, write_csv_tables
 from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
 from rinkbook.sources.workbooks import read_workbooks, sheet_rows, unreadable_files
@@ -48,7 +48,7 @@ def compile_lines(
     ``title`` is the text that comes before the season in the workbooks' names. The release also holds
     ``sheet_lines.parquet``, the same lines with the file and row that each came from.
     """
-    aliases = read_path(spark, aliases_path, schemas.TEAM_ALIASES)
+    aliases = read_aliases(spark, aliases_path)
     with new_release(spark, output) as release:
         lines = compile_sheets(import_workbooks(spark, workbooks_path, release), aliases, release, title)
         lines = save_tables(spark, {"sheet_lines": lines}, release)["sheet_lines"]

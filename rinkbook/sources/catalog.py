@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkbook import schemas
-from rinkbook.sources.delimited import scan_csv, write_csv
+from rinkbook.sources.delimited import MissingColumnError, scan_csv, write_csv
 from rinkbook.sources.partitioned import read_partitioned
 from rinkbook.sources.releases import all_releases
 from rinkbook.staging import run_together
@@ -29,7 +29,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_lin
     """
     problem = F.concat_ws(": ", F.lit(path), "reason", F.col("cells").cast("string"))
     is_sound = F.assert_true(F.col("reason").isNull(), problem).isNull()
-    return scan_csv(spark, path, schema, multi_line).where(is_sound).select(*schema.names)
+    return scan_csv(spark, path, schema, multi_line).where(is_sound).drop("cells", "reason")
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -46,6 +46,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_path(spark, table_path(folder, name), schemas.TABLES[name])
 
 
+def read_aliases(spark: SparkSession, path: str) -> DataFrame:
+    """The list of team spellings. A CSV of two columns with other names is taken as spelling and code."""
+    names = schemas.TEAM_ALIASES.names
+    try:
+        return read_path(spark, path, schemas.TEAM_ALIASES)
+    except MissingColumnError as refusal:
+        if len(refusal.found) != len(names) or set(refusal.found) & set(names):
+            raise
+        as_headed = schemas.struct(**dict.fromkeys(refusal.found, schemas.TEXT))
+        return read_csv_table(spark, path, as_headed).toDF(*names)
+
+
 def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as ``NAME.csv``: a folder of part files, each with a header."""
     writes = [partial(write_csv, rows, table_path(folder, name, "csv")) for name, rows in tables.items()]

@@ -22,11 +22,11 @@ _UNSPLIT = "_unsplit_line"
 
 
 class MissingColumnError(ValueError):
-    """A CSV table lacks ``column``."""
+    """A CSV table lacks ``column``. ``found`` lists the names that it has, in lower case."""
 
-    def __init__(self, path: str, column: str):
+    def __init__(self, path: str, column: str, found: list[str]):
         super().__init__(f"{path} has no column {column}")
-        self.column = column
+        self.column, self.found = column, found
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -48,7 +48,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
     header = spark.read.options(**options).csv(path).columns
     names = [name.strip().lower() for name in header]
     if missing := [name for name in schema.names if name not in names]:
-        raise MissingColumnError(path, missing[0])
+        raise MissingColumnError(path, missing[0], names)
 
     reader = spark.read.options(**options, enforceSchema=False, columnPruning=False)
     texts = reader.schema(schemas.struct(**dict.fromkeys([*header, _UNSPLIT], schemas.TEXT)))

@@ -10,7 +10,7 @@ from rinkbook.operators.lines import faulty_sheets, lines_table, unreadable_seas
 from rinkbook.operators.rest import TEAM_DAY
 from rinkbook.operators.skew import matching, not_matching, spread
 from rinkbook.operators.tables import complete_cases, union_all, union_fill
-from rinkbook.sources.catalog import read_path
+from rinkbook.sources.catalog import read_aliases
 from rinkbook.sources.partitioned import PartitionedTable, by_hash, by_month
 from rinkbook.sources.workbooks import scan_workbooks, sheet_rows, unreadable_files
 from rinkbook.staging import staged
@@ -32,7 +32,7 @@ def compile_landed_workbooks(
     title: str = WORKBOOK_TITLE,
 ) -> Feed:
     """Append the lines of each workbook that lands. Years are inferred per file, so no state is needed."""
-    aliases = read_path(spark, aliases_path, schemas.TEAM_ALIASES)
+    aliases = read_aliases(spark, aliases_path)
     table = PartitionedTable(spark, f"{output}/lines", schemas.SHEET_LINES, by_month("game_date"))
 
     def append_lines(files: DataFrame) -> None:
