@@ -157,15 +157,15 @@ def train_language_model(
     The key only draws the sample. Rows without a label or without a letter teach nothing, and repeated texts
     count once. The model takes at most 36 bytes for each byte of specimen, whatever the corpus's size.
     """
-    columns = lottery(key).alias("ticket"), F.col(label).alias("lang"), F.col(text).alias("text")
+    columns = lottery(key, text).alias("ticket"), F.col(label).alias("lang"), F.col(text).alias("text")
     labelled = docs.select(*columns).where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().collect()
     if not sizes:
         return LanguageModel({})
     shares = [F.lit(part) for lang, size in sizes for part in (lang, shortlist_share(sample_docs, size))]
     is_drawn = F.col("ticket") < F.create_map(*shares)[F.col("lang")]
-    shortlist = labelled.where(is_drawn & F.col("text").rlike(r"\p{L}"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "text"))
+    shortlist = labelled.where(is_drawn & F.col("text").rlike(r"\p{L}")).distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
     sample = shortlist.withColumn("turn", turn).where(F.col("turn") <= sample_docs)
 
     def learn(rows: pa.Table) -> pa.Table:

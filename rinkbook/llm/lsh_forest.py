@@ -102,7 +102,7 @@ class Probes:
 
 def _signatures(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each row with its ``labels``, null without words, and the ``matched`` lengths of links to probes."""
-    sample = sample_rows(texts.select("id", "text"), "id", forest.probe_docs)
+    sample = sample_rows(texts.select("id", "text"), forest.probe_docs)
     sample = sample.where(F.length("text") <= PROBE_CHARS).select(whole_text("text"))
     probes = Probes([text for (text,) in sample.collect()], forest)
 

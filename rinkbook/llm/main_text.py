@@ -131,7 +131,7 @@ def learn_token_weights(
     sample_pages: int = 2000,
     max_features: int = 50_000,
 ) -> TokenWeights:
-    """Learn from at most ``sample_pages`` pages with an ``article`` element, drawn by their key.
+    """Learn from at most ``sample_pages`` pages with an ``article`` element.
 
     Each page counts once, however long. The commonest ``max_features`` get a weight of their own and the
     rest that of their kind. Without any labelled page, the weights are the priors.
@@ -142,7 +142,7 @@ def learn_token_weights(
         return pa.array([list(_observe(text.as_py())) for text in texts], pa.list_(fields))
 
     own = pages.select(F.col(key).alias("id"), F.col(html).alias("html"))
-    sample = sample_rows(own.where(F.col("html").rlike(r"(?i)<article[\s>]")), "id", sample_pages)
+    sample = sample_rows(own.where(F.col("html").rlike(r"(?i)<article[\s>]")), sample_pages)
     observed = map_texts(observe, "html", "array<struct<kind: string, container: string, share: double>>")
     counts = (
         sample.select(observed.alias("observed"))

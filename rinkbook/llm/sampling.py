@@ -16,7 +16,7 @@ def shortlist_share(size: int, population: int) -> float:
     return (2 * size + 20) / max(population, 1)
 
 
-def sample_rows(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, drawn by their key. Only about twice as many leave the tasks that read them."""
-    shortlist = rows.where(lottery(key) < shortlist_share(size, rows.count()))
-    return shortlist.orderBy(lottery(key), *rows.columns).limit(size)
+def sample_rows(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` different rows. Only about twice as many leave the tasks that read them."""
+    ticket = lottery(*rows.columns)
+    return rows.where(ticket < shortlist_share(size, rows.count())).distinct().orderBy(ticket).limit(size)
