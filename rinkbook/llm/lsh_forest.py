@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 # In a block, a text counts as at least this many characters, which bounds the side of its matrix.
 LEAST_CHARS = 2048
+SMALLEST_BLOCK_CHARS = 1 << 18
 # Longer documents are not used to measure recall, which bounds the sample in bytes.
 PROBE_CHARS = 20_000
 # Most tiles hold two or three texts, so the results of many go back to Spark together.
@@ -78,7 +79,7 @@ class Probes:
 
     def matched_lengths(self, shingles: Shingles, hashes: np.ndarray, labels: np.ndarray) -> list[list[int]]:
         """For each text and each probe that is linked with it but differs, their longest common prefix."""
-        # A text of which not even one shingle passes this sieve needs no closer look, and most have few.
+        # Every shingle of a probe passes this sieve, so a text with few that pass needs no closer look.
         sieve = np.zeros(1 << 22, bool)
         sieve[self._hashes >> np.uint64(42)] = True
         hits = np.bincount(shingles.owners[sieve[hashes >> np.uint64(42)]], minlength=len(labels))
@@ -139,27 +140,35 @@ def _shared_branches(leaves: DataFrame, depth: int) -> DataFrame:
     return tries.orderBy(*tries.columns).mapInArrow(beside_another, "tree int, prefix long, leaf long")
 
 
-def _homes(branches: DataFrame, leaves: DataFrame, block_chars: int) -> DataFrame:
-    """A block for each leaf with candidates: one ``slice`` of the ``slices`` of its ``home``.
-
-    The home is named after the lowest hash among the leaf and its candidates, so similar texts mostly agree.
-    """
-    hashed = F.xxhash64("leaf")
-    lowest = branches.groupBy("tree", "prefix").agg(F.count("*").alias("count"), F.min(hashed).alias("home"))
+def _homes(branches: DataFrame, leaves: DataFrame) -> DataFrame:
+    """A ``home`` for each leaf with candidates: the lowest hash among them, so similar texts mostly agree."""
+    lowest = branches.groupBy("tree", "prefix").agg(
+        F.count("*").alias("count"), F.min(F.xxhash64("leaf")).alias("home")
+    )
     shared = join_summary(branches, lowest.where(F.col("count") > 1), ["tree", "prefix"])
     homes = shared.groupBy("leaf").agg(F.min("home").alias("home"))
-    homes = homes.join(leaves.select("leaf", "digest", "copies", "chars"), "leaf")
-    slices = F.ceil(F.sum(F.greatest("chars", F.lit(LEAST_CHARS))) / block_chars)
+    chars = F.greatest("chars", F.lit(LEAST_CHARS)).alias("chars")
+    return homes.join(leaves.select("leaf", "digest", "copies", chars), "leaf")
+
+
+def _blocks(homes: DataFrame, max_chars: int) -> DataFrame:
+    """Add each leaf's block: one ``slice`` of the ``slices`` of its home.
+
+    Large blocks copy texts less often, but none should be much more than one task's share of them all.
+    """
+    tasks = int(homes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = homes.agg(F.zeroifnull(F.sum("chars"))).first()[0] // tasks
+    slices = F.ceil(F.sum("chars") / min(max_chars, max(share, SMALLEST_BLOCK_CHARS)))
     sizes = homes.groupBy("home").agg(F.least(slices, F.count("*")).alias("slices"))
-    return join_summary(homes, sizes, ["home"]).withColumn("slice", F.pmod(hashed, "slices"))
+    return join_summary(homes, sizes, ["home"]).withColumn("slice", F.pmod(F.xxhash64("leaf"), "slices"))
 
 
-def _tiles(branches: DataFrame, homes: DataFrame) -> DataFrame:
+def _tiles(branches: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each leaf once for each block that may hold a candidate of it. Two leaves meet in one tile at most."""
-    housed = branches.join(homes.select("leaf", "home", "slices"), "leaf")
+    housed = branches.join(blocks.select("leaf", "home", "slices"), "leaf")
     present = housed.select("tree", "prefix", F.col("home").alias("visited"), "slices").distinct()
     visits = join_summary(branches, present, ["tree", "prefix"]).select("leaf", "visited", "slices")
-    visits = visits.distinct().join(homes.drop("slices"), "leaf")
+    visits = visits.distinct().join(blocks.drop("slices"), "leaf")
     visits = visits.withColumn("visited_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
     own = F.struct("home", "slice")
@@ -235,8 +244,8 @@ def near_duplicates(
     that is not null. No link is ever false, and one is missed with a chance of ``1 - target_recall`` at most.
 
     A null text, or one without words, has no links and is a class of its own. Every row counts as a document,
-    so repeated rows are linked with each other. Copies are not compared; the work on a crowd of different but
-    similar texts grows with its number of links.
+    so repeated rows are linked with each other. Copies are not compared; the work on a crowd of different
+    texts that share half of their shingles or more grows with the square of its size.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     texts = texts.withColumn("digest", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
@@ -252,9 +261,10 @@ def near_duplicates(
     depth = forest.depth_for(dict(matched.collect()))
     with (
         staged(_shared_branches(leaves, depth)) as branches,
-        staged(_homes(branches, leaves, forest.block_chars)) as homes,
+        staged(_homes(branches, leaves)) as homes,
+        staged(_blocks(homes, forest.block_chars)) as blocks,
     ):
-        verified = materialize(_verified(_tiles(branches, homes), texts, forest))
+        verified = materialize(_verified(_tiles(branches, blocks), texts, forest))
 
     return join_summary(signed, _classes(leaves, verified), ["digest"], "left").select(
         F.col("id").alias(key),
