@@ -25,7 +25,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _take(keyed: DataFrame, keys: DataFrame) -> DataFrame:
     """Each document as many times as its key is listed."""
-    return keyed.dropDuplicates(["key"]).join(keys.toDF("key"), "key").select(*COLUMNS)
+    # On plain columns without nulls, dropping repeats and joining share one shuffle of the texts.
+    parts = {"number": F.zeroifnull("key.doc_id"), "content": F.col("key.content")}
+    distinct = keyed.withColumns(parts).drop("key").dropDuplicates(list(parts))
+    return distinct.join(keys.toDF("key").withColumns(parts), list(parts)).select(*COLUMNS)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
