@@ -7,12 +7,22 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Working on a portion of text takes some tens of times its size in memory.
 PORTION_BYTES = 1 << 21
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python two portions at a time, unless the session has a setting of its own.
+
+    Each task holds several copies of a batch outside the heap, and by default a batch of texts has 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * PORTION_BYTES)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

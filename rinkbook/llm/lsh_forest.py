@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkbook.llm.batches import map_texts, offsets_of, sorted_groups, whole_text
+from rinkbook.llm.batches import map_texts, offsets_of, sorted_groups, use_small_batches, whole_text
 from rinkbook.llm.sampling import sample_rows
 from rinkbook.llm.shingles import LEVELS, Shingles, labels_of, overlaps
 from rinkbook.operators.graph import temporary_components
@@ -247,6 +247,7 @@ def near_duplicates(
     so repeated rows are linked with each other. Copies are not compared; the work on a crowd of different
     texts that share half of their shingles or more grows with the square of its size.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     texts = texts.withColumn("digest", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
     signed = materialize(_signatures(texts, forest))

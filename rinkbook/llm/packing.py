@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rinkbook.llm.batches import offsets_of, text_portions, whole_text
+from rinkbook.llm.batches import offsets_of, text_portions, use_small_batches, whole_text
 from rinkbook.llm.bin_completion import complete_bins
 from rinkbook.llm.tokens import Encoder, id_column
 from rinkbook.staging import materialize
@@ -46,6 +46,7 @@ def cut_pieces(
                     }
                 )
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(key, whole_text(text).alias(text))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
     return texts.mapInArrow(cut, StructType([texts.schema[0], *added]))

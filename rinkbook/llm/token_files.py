@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rinkbook import filesystem
-from rinkbook.llm.batches import offsets_of, portions, text_portions, whole_text
+from rinkbook.llm.batches import offsets_of, portions, text_portions, use_small_batches, whole_text
 from rinkbook.llm.elias_fano import EliasFano
 from rinkbook.llm.tokens import Encoder, id_column
 from rinkbook.operators.sequences import in_order
@@ -110,6 +110,7 @@ def write_token_files(
     order. A row without a key has no place in the order and is left out. No rows give an empty manifest.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     width = 2 if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else 4
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     # The partition lets even a much repeated row span several files.
