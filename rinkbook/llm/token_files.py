@@ -4,7 +4,7 @@ Each file holds a range of document ids, in ascending order::
 
     ids of all its documents, end to end    little-endian; 16 bits if the vocabulary allows, else 32
     document boundaries                     Elias-Fano: 0, and the end of each document
-    document ids                            Elias-Fano: distance from the first
+    document ids                            Elias-Fano: distance from the first; null ids come last, unlisted
     footer                                  see ``_FOOTER``
 
 Tasks write the files, each attempt under a name of its own, and Spark then commits ``manifest.parquet``,
@@ -63,7 +63,7 @@ class TokenFile:
         self._doc_ids = EliasFano.from_bytes(index[boundary_bytes:])
 
     def __len__(self) -> int:
-        return self._doc_ids.count
+        return self._boundaries.count - 1
 
     def __getitem__(self, place: int) -> np.ndarray:
         """The token ids of the document at this place in the file."""
@@ -73,9 +73,12 @@ class TokenFile:
         """How many ids lie before the documents at these places; ``len(self)`` gives the total."""
         return self._boundaries.select(places).astype(np.int64)
 
-    def doc_ids(self, places: np.ndarray) -> np.ndarray:
-        """The ids of the documents at these places."""
-        return self._doc_ids.select(places).astype(np.int64) + self._first_doc_id
+    def doc_ids(self, places: np.ndarray) -> pa.Array:
+        """The ids of the documents at these places, null for those that have none."""
+        places = np.asarray(places)
+        named, doc_ids = places < self._doc_ids.count, np.zeros(len(places), np.int64)
+        doc_ids[named] = self._doc_ids.select(places[named]).astype(np.int64) + self._first_doc_id
+        return pa.array(doc_ids, mask=~named)
 
     def ids(self, start: int, end: int) -> np.ndarray:
         """The token ids between two offsets."""
@@ -85,20 +88,21 @@ class TokenFile:
 
 def _write_file(
     file: pa.NativeFile, batches: Iterable[pa.RecordBatch], encoder: Encoder, width: int
-) -> dict[str, int]:
+) -> dict[str, int | None]:
     """Stream sorted documents into a file, and describe it for the manifest."""
     doc_ids, lengths = [], []
     for batch in batches:
-        doc_ids.append(batch["doc_id"].to_numpy().copy())
+        doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
         for start, end in text_portions(batch["text"]):
             ids, offsets = encoder.encode(batch["text"][start:end])
             file.write(ids.astype(f"<u{width}"))
             lengths.append(np.diff(offsets))
     doc_ids, offsets = np.concatenate(doc_ids), offsets_of(np.concatenate(lengths))
-    first, last, n_tokens = int(doc_ids[0]), int(doc_ids[-1]), int(offsets[-1])
-    index = [EliasFano.encode(values.astype(np.uint64)).to_bytes() for values in (offsets, doc_ids - first)]
-    file.write(b"".join([*index, struct.pack(_FOOTER, n_tokens, width, first, *map(len, index), MAGIC)]))
-    return {"first_doc_id": first, "last_doc_id": last, "n_docs": len(doc_ids), "n_tokens": n_tokens}
+    first, last = doc_ids[[0, -1]].tolist() if len(doc_ids) else (None, None)
+    base, n_tokens = first or 0, int(offsets[-1])
+    index = [EliasFano.encode(values.astype(np.uint64)).to_bytes() for values in (offsets, doc_ids - base)]
+    file.write(b"".join([*index, struct.pack(_FOOTER, n_tokens, width, base, *map(len, index), MAGIC)]))
+    return {"first_doc_id": first, "last_doc_id": last, "n_docs": len(offsets) - 1, "n_tokens": n_tokens}
 
 
 def write_token_files(
@@ -107,7 +111,7 @@ def write_token_files(
     """Write every document's ids and ``end_id`` as a new release of ``output``, ordered by an integer key.
 
     A null or empty text is stored as the end id alone. Rows with the same key are all stored, in a fixed
-    order. A row without a key has no place in the order and is left out. No rows give an empty manifest.
+    order, and rows without a key follow all others. No rows give an empty manifest.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
@@ -116,7 +120,7 @@ def write_token_files(
     # The partition lets even a much repeated row span several files.
     ties = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
     # Sorting first keeps the pass that samples the key ranges from tokenizing everything a second time.
-    ordered = texts.where(F.col("doc_id").isNotNull()).withColumns(ties).orderBy("doc_id", *ties)
+    ordered = texts.withColumns(ties).orderBy(F.asc_nulls_last("doc_id"), *ties)
 
     with new_release(spark, output) as release:
         folder = filesystem.qualified(spark, release)
@@ -130,7 +134,8 @@ def write_token_files(
             system.create_dir(path)
             with system.open_output_stream(f"{path}/{name}") as file:
                 described = _write_file(file, chain([first], batches), Encoder(tokenizer, end_id), width)
-            yield pa.RecordBatch.from_pylist([{"file": name, "part": part, **described}])
+            fields = pa.schema({"file": pa.string(), **dict.fromkeys(["part", *described], pa.int64())})
+            yield pa.RecordBatch.from_pylist([{"file": name, "part": part, **described}], fields)
 
         with staged(ordered.mapInArrow(write, _WRITTEN)) as written:
             files = in_order(written, [], ["part"]).with_running_sum("end", F.col("n_tokens")).rows

@@ -55,15 +55,16 @@ def test_misuse_is_refused():
 @pytest.mark.parametrize("files", [1, 8])
 def test_odd_documents_come_back_in_order(spark, tmp_path, files):
     docs = odd_texts() + [(1000 - 7 * seed, prose(seed, seed)) for seed in range(50)]
+    docs += [(None, prose(seed, 3)) for seed in range(30)]
     layout = {"spark.sql.shuffle.partitions": files, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with support.settings(spark, layout):
         write_token_files(corpus(spark, docs), f"{tmp_path}/with space", read_tokenizer(FILE), end_id=2)
     assert read_manifest(spark, f"{tmp_path}/with space").count() == files
 
     stored = read_token_files(spark, f"{tmp_path}/with space").orderBy("start").collect()
-    keys, texts = zip(*(doc for doc in docs if doc[0] is not None))
+    keys, texts = zip(*docs)
     assert_same_rows([(row.doc_id, row.ids) for row in stored], zip(keys, map(bytes, encoded(texts))))
-    assert [row.doc_id for row in stored] == sorted(keys)
+    assert [row.doc_id for row in stored] == sorted(keys, key=lambda key: (key is None, key))
     ends = np.cumsum([row.n_tokens for row in stored]).tolist()
     assert [row.start + row.n_tokens for row in stored] == ends
 
