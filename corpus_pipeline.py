@@ -20,7 +20,9 @@ MIN_LANGUAGE_SCORE = 0.05
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a ``key`` that sorts like ``doc_id`` but also tells apart rows that share one."""
-    return docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64(*COLUMNS).alias("content")).alias("key"))
+    # The hash skips nulls, so it has to be told where they are.
+    content = F.xxhash64(*COLUMNS, *map(F.isnull, COLUMNS))
+    return docs.select(*COLUMNS, F.struct("doc_id", content.alias("content")).alias("key"))
 
 
 def _take(keyed: DataFrame, keys: DataFrame) -> DataFrame:
