@@ -35,6 +35,11 @@ def test_one_of_each_class_of_near_copies_stays(spark):
     assert_same_rows(kept, [similar[0], *CLEAN[1:], *ODD[:6], *ODD[7:]])
 
 
+def test_rows_that_differ_only_in_which_column_is_null_stay_apart(spark):
+    docs = [(1, "", "aa", None, 0), (1, "", None, "aa", 0)]
+    assert_same_rows(apply(spark, "near_dedup", docs), docs)
+
+
 def test_the_mix_repeats_and_leaves_out_whole_rows(spark):
     docs = CLEAN + ODD[:4] + ODD[5:]
     taken, given = Counter(rows_of(apply(spark, "source_mixing", docs))), Counter(docs)
