@@ -6,8 +6,10 @@
    odds of a pair right at the threshold and as measured against brute force for a sample of documents.
 3. Leaves that share a branch are compared exactly. They are gathered in *blocks* of bounded size, and a task
    compares one block with another as a matrix, a *tile*. It reports each leaf's links and a spanning forest
-   of them, so no list of pairs is ever made, and a crowd of near copies is shared among many tasks.
-4. The connected components of the links are the classes.
+   of them, so no list of pairs is ever made.
+4. A *crowd*, which fills many blocks, is first compared with the consensus of a few of its texts. Those close
+   enough to it are provably all linked. They form a *clique*, whose links are counted without any tile.
+5. The connected components of the links are the classes.
 """
 
 import logging
@@ -17,12 +19,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkbook.llm.batches import map_texts, offsets_of, sorted_groups, use_small_batches, whole_text
 from rinkbook.llm.sampling import sample_rows
-from rinkbook.llm.shingles import LEVELS, Shingles, labels_of, overlaps
+from rinkbook.llm.shingles import LEVELS, Shingles, labels_of, near_consensus, overlaps
 from rinkbook.operators.graph import temporary_components
 from rinkbook.operators.skew import join_summary
 from rinkbook.staging import materialize, staged
@@ -36,6 +38,8 @@ SMALLEST_BLOCK_CHARS = 1 << 18
 PROBE_CHARS = 20_000
 # Most tiles hold two or three texts, so the results of many go back to Spark together.
 TILES_PER_BATCH = 256
+# This many texts of a crowd vote on its consensus. Each goes to all blocks, so a crowd has more than these.
+VOTERS = 5
 
 _TILE = ["one_home", "one_slice", "other_home", "other_slice"]
 
@@ -141,9 +145,12 @@ def _shared_branches(leaves: DataFrame, depth: int) -> DataFrame:
 
 
 def _homes(branches: DataFrame, leaves: DataFrame) -> DataFrame:
-    """A ``home`` for each leaf with candidates: the lowest hash among them, so similar texts mostly agree."""
+    """A ``home`` for each leaf with candidates: the lowest hash among them, so similar texts mostly agree.
+
+    Homes are even numbers, which leaves the odd ones to their cliques.
+    """
     lowest = branches.groupBy("tree", "prefix").agg(
-        F.count("*").alias("count"), F.min(F.xxhash64("leaf")).alias("home")
+        F.count("*").alias("count"), F.min(F.shiftleft(F.xxhash64("leaf"), 1)).alias("home")
     )
     shared = join_summary(branches, lowest.where(F.col("count") > 1), ["tree", "prefix"])
     homes = shared.groupBy("leaf").agg(F.min("home").alias("home"))
@@ -163,12 +170,53 @@ def _blocks(homes: DataFrame, max_chars: int) -> DataFrame:
     return join_summary(homes, sizes, ["home"]).withColumn("slice", F.pmod(F.xxhash64("leaf"), "slices"))
 
 
+def _with_texts(leaves: DataFrame, texts: DataFrame) -> DataFrame:
+    """The leaves with their ``text`` in place of its digest. Copies are folded before the shuffle."""
+    filled = leaves.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
+    return filled.withColumn("text", whole_text("text")).drop("digest")
+
+
+def _with_cliques(candidates: DataFrame, forest: Forest) -> DataFrame:
+    """Mark the leaves that are ``in_clique``, and move those of each crowd to a home of their own."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in sorted_groups(batches, ["home", "slice"]):
+            shingles = Shingles(block["text"].combine_chunks(), forest.shingle_words)
+            votes = block["votes"].to_numpy()
+            close = near_consensus(shingles, votes, forest.threshold) & ~votes
+            yield pa.record_batch({"leaf": block["leaf"].to_numpy()[close]})
+
+    crowds = candidates.where(F.col("slices") > VOTERS).withColumn("votes", F.lit(False))
+    turn = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("leaf"), "leaf"))
+    voters = crowds.withColumn("turn", turn).where(F.col("turn") <= VOTERS).drop("turn")
+    voters = voters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    blocks = crowds.unionByName(voters.withColumn("votes", F.lit(True)))
+    blocks = blocks.select("home", "slice", "votes", "leaf", "text").repartition("home", "slice")
+    close = blocks.sortWithinPartitions("home", "slice").mapInArrow(members, "leaf long")
+
+    marked = candidates.join(close.withColumn("in_clique", F.lit(True)), "leaf", "left").fillna(False)
+    home = F.col("home") + F.col("in_clique").cast("long")
+    return marked.select("leaf", home.alias("home"), "in_clique", "copies", "chars")
+
+
+def _clique_links(homes: DataFrame) -> DataFrame:
+    """``leaf``, ``leader`` and ``links`` within the cliques, where each leaf is linked with all others."""
+    members = homes.where("in_clique")
+    cliques = members.groupBy("home").agg(F.min("leaf").alias("leader"), F.sum("copies").alias("documents"))
+    links = F.col("documents") - F.col("copies")
+    return join_summary(members, cliques, ["home"]).select("leaf", "leader", links.alias("links"))
+
+
 def _tiles(branches: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each leaf once for each block that may hold a candidate of it. Two leaves meet in one tile at most."""
+    """Each leaf once for each block that may hold a candidate of it, other than those of its clique.
+
+    Two leaves meet in one tile at most.
+    """
     housed = branches.join(blocks.select("leaf", "home", "slices"), "leaf")
     present = housed.select("tree", "prefix", F.col("home").alias("visited"), "slices").distinct()
     visits = join_summary(branches, present, ["tree", "prefix"]).select("leaf", "visited", "slices")
     visits = visits.distinct().join(blocks.drop("slices"), "leaf")
+    visits = visits.where(~F.col("in_clique") | (F.col("visited") != F.col("home")))
     visits = visits.withColumn("visited_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
     own = F.struct("home", "slice")
@@ -176,7 +224,7 @@ def _tiles(branches: DataFrame, blocks: DataFrame) -> DataFrame:
     one, other = F.least(own, visited), F.greatest(own, visited)
     tile = dict(zip(_TILE, [one["home"], one["slice"], other["home"], other["slice"]]))
     side = F.when(own < visited, 1).when(own > visited, 2).otherwise(0)
-    return visits.withColumns({**tile, "side": side}).select(*_TILE, "side", "leaf", "digest", "copies")
+    return visits.withColumns({**tile, "side": side}).select(*_TILE, "side", "leaf", "copies")
 
 
 def _spanning_leaders(linked: np.ndarray) -> np.ndarray:
@@ -203,7 +251,7 @@ def verify_tile(tile: pa.Table, forest: Forest) -> np.ndarray:
     return np.column_stack([leaves, leaves[_spanning_leaders(linked)], links])[links > 0]
 
 
-def _verified(tiles: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _verified(tiles: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
     """``leaf``, a ``leader`` that it is connected with, and its ``links``, for each tile."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,8 +259,8 @@ def _verified(tiles: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
         while several := list(islice(found, TILES_PER_BATCH)):
             yield pa.record_batch(list(np.vstack(several).T.copy()), ["leaf", "leader", "links"])
 
-    filled = tiles.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
-    filled = filled.withColumn("text", whole_text("text")).drop("digest")
+    # Near copies compress so well that Spark might take their files for small enough to broadcast.
+    filled = tiles.join(candidates.select("leaf", "text").hint("merge"), "leaf")
     ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return ordered.mapInArrow(verify, "leaf long, leader long, links long")
 
@@ -244,8 +292,8 @@ def near_duplicates(
     that is not null. No link is ever false, and one is missed with a chance of ``1 - target_recall`` at most.
 
     A null text, or one without words, has no links and is a class of its own. Every row counts as a document,
-    so repeated rows are linked with each other. Copies are not compared; the work on a crowd of different
-    texts that share half of their shingles or more grows with the square of its size.
+    so repeated rows are linked with each other. The work on copies, and on light edits of one text, grows in
+    proportion to their number. Other texts that share half of their shingles or more are compared one by one.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -263,9 +311,12 @@ def near_duplicates(
     with (
         staged(_shared_branches(leaves, depth)) as branches,
         staged(_homes(branches, leaves)) as homes,
-        staged(_blocks(homes, forest.block_chars)) as blocks,
+        staged(_with_texts(_blocks(homes, forest.block_chars), texts)) as candidates,
+        staged(_with_cliques(candidates, forest)) as rehoused,
+        staged(_blocks(rehoused, forest.block_chars)) as blocks,
     ):
-        verified = materialize(_verified(_tiles(branches, blocks), texts, forest))
+        compared = _verified(_tiles(branches, blocks), candidates, forest)
+        verified = materialize(compared.unionByName(_clique_links(rehoused)))
 
     return join_summary(signed, _classes(leaves, verified), ["digest"], "left").select(
         F.col("id").alias(key),

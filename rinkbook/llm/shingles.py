@@ -60,6 +60,12 @@ class Shingles:
         packed = pa.Array.from_buffers(pa.binary(4 * self._width), len(words), [None, pa.py_buffer(words)])
         return packed.dictionary_encode().indices.to_numpy().astype(np.int64)
 
+    def postings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`numbers` in ascending order, once for each text that holds them, and those texts."""
+        texts = len(self.offsets) - 1
+        ordered = np.sort(self.numbers() * texts + self.owners)
+        return np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], texts)
+
 
 def labels_of(hashes: np.ndarray, offsets: np.ndarray, trees: int) -> np.ndarray:
     """The MinHash signature of each text, as one label for each tree. Texts without shingles get zeros."""
@@ -78,11 +84,24 @@ def labels_of(hashes: np.ndarray, offsets: np.ndarray, trees: int) -> np.ndarray
     return labels.T
 
 
+def near_consensus(shingles: Shingles, votes: np.ndarray, threshold: float) -> np.ndarray:
+    """Which texts are so close to the shingles that most voting texts hold that any two must be similar.
+
+    Texts ``x`` and ``y`` that hold ``a`` and ``b`` of those ``c`` shingles share at least ``a + b - c``. They
+    reach the threshold ``t`` if that is ``(|x| + |y|) * t / (1 + t)`` or more, and each text can meet its
+    half of this condition alone. So the result also holds across calls that have the same voters.
+    """
+    numbers, owners = shingles.postings()
+    consensus = 2 * np.bincount(numbers, votes[owners]) > votes.sum()
+    held, sizes = np.bincount(owners, consensus[numbers], len(votes)), np.bincount(owners, None, len(votes))
+    # Strictly more, by a hair, so that rounding cannot admit a text.
+    return held - consensus.sum() / 2 > sizes * threshold / (1 + threshold) + 1e-6
+
+
 def overlaps(shingles: Shingles) -> np.ndarray:
     """The exact number of different shingles that each two texts share; the diagonal has each text's own."""
     texts = len(shingles.offsets) - 1
-    postings = np.sort(shingles.numbers() * texts + shingles.owners)
-    numbers, owners = np.divmod(postings[np.diff(postings, prepend=-1) > 0], texts)
+    numbers, owners = shingles.postings()
     common = np.bincount(numbers)[numbers] > COMMON_SHINGLE
 
     shared = np.zeros((texts, texts), np.int32)
