@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rinkbook.llm.batches import offsets_of, text_portions, use_small_batches, whole_text
 from rinkbook.llm.bin_completion import complete_bins
-from rinkbook.llm.tokens import Encoder, id_column
+from rinkbook.llm.tokens import id_column, worker_encoder
 from rinkbook.staging import materialize
 
 
@@ -26,9 +26,8 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer, end_id)
+            encoder = worker_encoder(tokenizer, end_id)
             keys, texts = batch.columns
             for first, last in text_portions(texts):
                 ids, offsets = encoder.encode(texts[first:last])

@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from rinkbook import filesystem
 from rinkbook.llm.batches import offsets_of, portions, text_portions, use_small_batches, whole_text
 from rinkbook.llm.elias_fano import EliasFano
-from rinkbook.llm.tokens import Encoder, id_column
+from rinkbook.llm.tokens import Encoder, id_column, worker_encoder
 from rinkbook.operators.sequences import in_order
 from rinkbook.sources.releases import current_release, new_release
 from rinkbook.staging import staged
@@ -128,12 +128,12 @@ def write_token_files(
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is None:
                 return
-            part = TaskContext.get().partitionId()
+            part, encoder = TaskContext.get().partitionId(), worker_encoder(tokenizer, end_id)
             name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens"
             system, path = _locate(folder)
             system.create_dir(path)
             with system.open_output_stream(f"{path}/{name}") as file:
-                described = _write_file(file, chain([first], batches), Encoder(tokenizer, end_id), width)
+                described = _write_file(file, chain([first], batches), encoder, width)
             fields = pa.schema({"file": pa.string(), **dict.fromkeys(["part", *described], pa.int64())})
             yield pa.RecordBatch.from_pylist([{"file": name, "part": part, **described}], fields)
 

@@ -5,6 +5,7 @@ Ids travel through Spark as binary values of little-endian unsigned 32-bit integ
 """
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from rinkbook.llm.batches import offsets_of, portions
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of this many bytes of different words; further ones are encoded when they occur.
+# An encoder remembers the ids of this many bytes of different words, and then starts again from the latest.
 REMEMBERED_BYTES = 1 << 24
 # The library needs some hundred bytes of memory for each byte that it is given at once.
 CALL_BYTES = 1 << 11
@@ -130,17 +131,25 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        known, known_ids = self._words, self._word_ids
-        if len(fresh := np.flatnonzero(places < 0)):
-            places[fresh] = len(known) + np.arange(len(fresh))
-            new_words = coded.dictionary.take(fresh)
-            known_ids = pa.concat_arrays([known_ids, self._learn(new_words)])
-            if known.nbytes < REMEMBERED_BYTES:
-                self._words, self._word_ids = pa.concat_arrays([known, new_words]), known_ids
-        encoded = known_ids.take(places[coded.indices.to_numpy()])
+        encoded = self._recall(coded.dictionary).take(coded.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[first_words].astype(np.int64)
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of different words, from memory where they are there."""
+        # Arrow hashes the second argument anew on each call, so that is the shorter list.
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places, known = np.full(len(words), -1), np.flatnonzero(asked_at >= 0)
+        places[asked_at[known]] = known
+        if len(fresh := np.flatnonzero(places < 0)):
+            places[fresh] = len(self._words) + np.arange(len(fresh))
+            new_words = words.take(fresh)
+            all_ids = pa.concat_arrays([self._word_ids, self._learn(new_words)])
+            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), all_ids
+        ids = self._word_ids.take(places)
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._words, self._word_ids = words, ids
+        return ids
+
     def _learn(self, words: pa.Array) -> pa.Array:
         """The ids of each word alone."""
         is_plain = pc.match_substring_regex(words, f"^ ?[{_LATIN}]+$").to_numpy(zero_copy_only=False)
@@ -164,3 +173,9 @@ class Encoder:
         separators = np.flatnonzero(ids == self._separator_id)
         offsets = np.concatenate([[0], separators - np.arange(len(separators))])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, separators))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str, end_id: int) -> Encoder:
+    """The encoder of this process. Spark reuses its workers, so a task finds the words of earlier ones."""
+    return Encoder(tokenizer, end_id)

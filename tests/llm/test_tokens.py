@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rinkbook.llm import tokens
-from rinkbook.llm.tokens import Encoder, read_tokenizer
+from rinkbook.llm.tokens import Encoder, read_tokenizer, worker_encoder
 from tests.llm.support import odd_texts, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -45,6 +45,13 @@ def test_odd_texts_and_a_full_memory(file, monkeypatch):
         assert_as_the_library(*loaded(file), [prose(seed, 200, "zu qi wy xo")])
 
 
+def test_a_worker_keeps_its_encoder_until_another_tokenizer_is_asked_for():
+    for file in FILES:
+        encoder = worker_encoder(read_tokenizer(file), 2)
+        assert worker_encoder(read_tokenizer(file), 2) is encoder
+        assert_as_the_library(encoder, loaded(file)[1], [prose(1, 200)])
+
+
 def test_spaces_that_end_a_text_stay_together():
     definition = json.loads(read_tokenizer("byte_bpe_50k.json"))
     definition["model"]["vocab"]["ĠĠ"] = 50_257
