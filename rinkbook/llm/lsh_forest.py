@@ -4,12 +4,14 @@
 2. Sorted by label, a tree's leaves are a prefix trie: those under one *branch* lie side by side. The prefix
    that must match starts as the whole label and is shortened until recall reaches its target, both by the
    odds of a pair right at the threshold and as measured against brute force for a sample of documents.
-3. Leaves that share a branch are compared exactly. They are gathered in *blocks* of bounded size, and a task
+3. Boilerplate can fill a branch with texts that are not similar. Those with enough words of their own leave
+   such *congested* branches for small ones, named by :mod:`~rinkbook.llm.rare_shingles`, and lose no link.
+4. Leaves that share a branch are compared exactly. They are gathered in *blocks* of bounded size, and a task
    compares one block with another as a matrix, a *tile*. It reports each leaf's links and a spanning forest
    of them, so no list of pairs is ever made.
-4. A *crowd*, which fills many blocks, is first compared with the consensus of a few of its texts. Those close
+5. A *crowd*, which fills many blocks, is first compared with the consensus of a few of its texts. Those close
    enough to it are provably all linked. They form a *clique*, whose links are counted without any tile.
-5. The connected components of the links are the classes.
+6. The connected components of the links are the classes.
 """
 
 import logging
@@ -23,10 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkbook.llm.batches import map_texts, offsets_of, sorted_groups, use_small_batches, whole_text
+from rinkbook.llm.rare_shingles import rarest_shingles
 from rinkbook.llm.sampling import sample_rows
 from rinkbook.llm.shingles import LEVELS, Shingles, labels_of, near_consensus, overlaps
 from rinkbook.operators.graph import temporary_components
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators.skew import join_summary, matching
 from rinkbook.staging import materialize, staged
 
 log = logging.getLogger(__name__)
@@ -40,7 +43,10 @@ PROBE_CHARS = 20_000
 TILES_PER_BATCH = 256
 # This many texts of a crowd vote on its consensus. Each goes to all blocks, so a crowd has more than these.
 VOTERS = 5
+# The branches that rare shingles name are filed under this tree.
+RARE_TREE = -1
 
+_BRANCH = ["tree", "prefix"]
 _TILE = ["one_home", "one_slice", "other_home", "other_slice"]
 
 
@@ -53,6 +59,7 @@ class Forest:
     trees: int = 32
     target_recall: float = 0.9999
     probe_docs: int = 200
+    branch_leaves: int = 128
     block_chars: int = 1 << 21
 
     def recall_bound(self, depth: int) -> float:
@@ -144,18 +151,53 @@ def _shared_branches(leaves: DataFrame, depth: int) -> DataFrame:
     return tries.orderBy(*tries.columns).mapInArrow(beside_another, "tree int, prefix long, leaf long")
 
 
+def _with_congestion(branches: DataFrame, max_leaves: int) -> DataFrame:
+    """The rows of the branches that have several leaves, and whether those branches are ``congested``.
+
+    Texts that overfill one branch also meet by chance in many small ones, so all their branches count.
+    """
+    overfull = branches.groupBy(*_BRANCH).count().where(F.col("count") > max_leaves).drop("count")
+    jammed = matching(branches, overfull).select("leaf", F.lit(True).alias("jammed")).distinct()
+    summary = (
+        branches.join(jammed, "leaf", "left")
+        .groupBy(*_BRANCH)
+        .agg(F.count("*").alias("count"), (F.count("jammed") > 0).alias("congested"))
+    )
+    return join_summary(branches, summary.where(F.col("count") > 1).drop("count"), _BRANCH)
+
+
+def _candidates(branches: DataFrame, leaves: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each ``leaf`` of the branches, and whether any of its branches is ``congested``.
+
+    Copies are folded before the shuffle.
+    """
+    wanted = branches.groupBy("leaf").agg(F.max("congested").alias("congested")).join(leaves, "leaf")
+    filled = wanted.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
+    return filled.select("leaf", "congested", whole_text("text").alias("text"))
+
+
+def _thinned(branches: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
+    """The branches after the distinctive leaves have left the congested ones for those of rare shingles."""
+    texts = candidates.where("congested").select("leaf", "text")
+    rarest = rarest_shingles(texts, forest.shingle_words, forest.threshold, forest.branch_leaves)
+    leaving = rarest.where("distinctive").select("leaf", F.lit(True).alias("congested"))
+    staying = branches.join(leaving, ["leaf", "congested"], "left_anti").drop("congested")
+    added = rarest.select(F.lit(RARE_TREE).alias("tree"), F.explode("shingles").alias("prefix"), "leaf")
+    return added.unionByName(staying)
+
+
 def _homes(branches: DataFrame, leaves: DataFrame) -> DataFrame:
     """A ``home`` for each leaf with candidates: the lowest hash among them, so similar texts mostly agree.
 
     Homes are even numbers, which leaves the odd ones to their cliques.
     """
-    lowest = branches.groupBy("tree", "prefix").agg(
+    lowest = branches.groupBy(*_BRANCH).agg(
         F.count("*").alias("count"), F.min(F.shiftleft(F.xxhash64("leaf"), 1)).alias("home")
     )
-    shared = join_summary(branches, lowest.where(F.col("count") > 1), ["tree", "prefix"])
+    shared = join_summary(branches, lowest.where(F.col("count") > 1), _BRANCH)
     homes = shared.groupBy("leaf").agg(F.min("home").alias("home"))
     chars = F.greatest("chars", F.lit(LEAST_CHARS)).alias("chars")
-    return homes.join(leaves.select("leaf", "digest", "copies", chars), "leaf")
+    return homes.join(leaves.select("leaf", "copies", chars), "leaf")
 
 
 def _blocks(homes: DataFrame, max_chars: int) -> DataFrame:
@@ -170,13 +212,13 @@ def _blocks(homes: DataFrame, max_chars: int) -> DataFrame:
     return join_summary(homes, sizes, ["home"]).withColumn("slice", F.pmod(F.xxhash64("leaf"), "slices"))
 
 
-def _with_texts(leaves: DataFrame, texts: DataFrame) -> DataFrame:
-    """The leaves with their ``text`` in place of its digest. Copies are folded before the shuffle."""
-    filled = leaves.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
-    return filled.withColumn("text", whole_text("text")).drop("digest")
+def _with_texts(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add the ``text`` of each row's leaf."""
+    # Near copies compress so well that Spark might take their files for small enough to broadcast.
+    return rows.join(candidates.select("leaf", "text").hint("merge"), "leaf")
 
 
-def _with_cliques(candidates: DataFrame, forest: Forest) -> DataFrame:
+def _with_cliques(blocks: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
     """Mark the leaves that are ``in_clique``, and move those of each crowd to a home of their own."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,15 +228,15 @@ def _with_cliques(candidates: DataFrame, forest: Forest) -> DataFrame:
             close = near_consensus(shingles, votes, forest.threshold) & ~votes
             yield pa.record_batch({"leaf": block["leaf"].to_numpy()[close]})
 
-    crowds = candidates.where(F.col("slices") > VOTERS).withColumn("votes", F.lit(False))
+    crowds = blocks.where(F.col("slices") > VOTERS).withColumn("votes", F.lit(False))
     turn = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("leaf"), "leaf"))
     voters = crowds.withColumn("turn", turn).where(F.col("turn") <= VOTERS).drop("turn")
     voters = voters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    blocks = crowds.unionByName(voters.withColumn("votes", F.lit(True)))
-    blocks = blocks.select("home", "slice", "votes", "leaf", "text").repartition("home", "slice")
-    close = blocks.sortWithinPartitions("home", "slice").mapInArrow(members, "leaf long")
+    polled = _with_texts(crowds.unionByName(voters.withColumn("votes", F.lit(True))), candidates)
+    polled = polled.select("home", "slice", "votes", "leaf", "text").repartition("home", "slice")
+    close = polled.sortWithinPartitions("home", "slice").mapInArrow(members, "leaf long")
 
-    marked = candidates.join(close.withColumn("in_clique", F.lit(True)), "leaf", "left").fillna(False)
+    marked = blocks.join(close.withColumn("in_clique", F.lit(True)), "leaf", "left").fillna(False)
     home = F.col("home") + F.col("in_clique").cast("long")
     return marked.select("leaf", home.alias("home"), "in_clique", "copies", "chars")
 
@@ -213,8 +255,8 @@ def _tiles(branches: DataFrame, blocks: DataFrame) -> DataFrame:
     Two leaves meet in one tile at most.
     """
     housed = branches.join(blocks.select("leaf", "home", "slices"), "leaf")
-    present = housed.select("tree", "prefix", F.col("home").alias("visited"), "slices").distinct()
-    visits = join_summary(branches, present, ["tree", "prefix"]).select("leaf", "visited", "slices")
+    present = housed.select(*_BRANCH, F.col("home").alias("visited"), "slices").distinct()
+    visits = join_summary(branches, present, _BRANCH).select("leaf", "visited", "slices")
     visits = visits.distinct().join(blocks.drop("slices"), "leaf")
     visits = visits.where(~F.col("in_clique") | (F.col("visited") != F.col("home")))
     visits = visits.withColumn("visited_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
@@ -259,9 +301,7 @@ def _verified(tiles: DataFrame, candidates: DataFrame, forest: Forest) -> DataFr
         while several := list(islice(found, TILES_PER_BATCH)):
             yield pa.record_batch(list(np.vstack(several).T.copy()), ["leaf", "leader", "links"])
 
-    # Near copies compress so well that Spark might take their files for small enough to broadcast.
-    filled = tiles.join(candidates.select("leaf", "text").hint("merge"), "leaf")
-    ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    ordered = _with_texts(tiles, candidates).repartition(*_TILE).sortWithinPartitions(*_TILE)
     return ordered.mapInArrow(verify, "leaf long, leader long, links long")
 
 
@@ -292,8 +332,9 @@ def near_duplicates(
     that is not null. No link is ever false, and one is missed with a chance of ``1 - target_recall`` at most.
 
     A null text, or one without words, has no links and is a class of its own. Every row counts as a document,
-    so repeated rows are linked with each other. The work on copies, and on light edits of one text, grows in
-    proportion to their number. Other texts that share half of their shingles or more are compared one by one.
+    so repeated rows are linked with each other. The work on copies, on light edits of one text, and on texts
+    that only share boilerplate grows in proportion to their number. Those in between, whose common shingles
+    alone make up the threshold's share of them, are compared one by one.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -309,10 +350,13 @@ def near_duplicates(
     matched = leaves.select(F.explode("matched").alias("length")).groupBy("length").count()
     depth = forest.depth_for(dict(matched.collect()))
     with (
-        staged(_shared_branches(leaves, depth)) as branches,
+        staged(_shared_branches(leaves, depth)) as neighbours,
+        staged(_with_congestion(neighbours, forest.branch_leaves)) as shared,
+        staged(_candidates(shared, leaves, texts)) as candidates,
+        staged(_thinned(shared, candidates, forest)) as branches,
         staged(_homes(branches, leaves)) as homes,
-        staged(_with_texts(_blocks(homes, forest.block_chars), texts)) as candidates,
-        staged(_with_cliques(candidates, forest)) as rehoused,
+        staged(_blocks(homes, forest.block_chars)) as housed,
+        staged(_with_cliques(housed, candidates, forest)) as rehoused,
         staged(_blocks(rehoused, forest.block_chars)) as blocks,
     ):
         compared = _verified(_tiles(branches, blocks), candidates, forest)

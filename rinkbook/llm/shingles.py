@@ -60,10 +60,10 @@ class Shingles:
         packed = pa.Array.from_buffers(pa.binary(4 * self._width), len(words), [None, pa.py_buffer(words)])
         return packed.dictionary_encode().indices.to_numpy().astype(np.int64)
 
-    def postings(self) -> tuple[np.ndarray, np.ndarray]:
-        """The :meth:`numbers` in ascending order, once for each text that holds them, and those texts."""
+    def postings(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles' numbers in ascending order, once for each text that holds them, and those texts."""
         texts = len(self.offsets) - 1
-        ordered = np.sort(self.numbers() * texts + self.owners)
+        ordered = np.sort(numbers * texts + self.owners)
         return np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], texts)
 
 
@@ -91,7 +91,7 @@ def near_consensus(shingles: Shingles, votes: np.ndarray, threshold: float) -> n
     reach the threshold ``t`` if that is ``(|x| + |y|) * t / (1 + t)`` or more, and each text can meet its
     half of this condition alone. So the result also holds across calls that have the same voters.
     """
-    numbers, owners = shingles.postings()
+    numbers, owners = shingles.postings(shingles.numbers())
     consensus = 2 * np.bincount(numbers, votes[owners]) > votes.sum()
     held, sizes = np.bincount(owners, consensus[numbers], len(votes)), np.bincount(owners, None, len(votes))
     # Strictly more, by a hair, so that rounding cannot admit a text.
@@ -101,7 +101,7 @@ def near_consensus(shingles: Shingles, votes: np.ndarray, threshold: float) -> n
 def overlaps(shingles: Shingles) -> np.ndarray:
     """The exact number of different shingles that each two texts share; the diagonal has each text's own."""
     texts = len(shingles.offsets) - 1
-    numbers, owners = shingles.postings()
+    numbers, owners = shingles.postings(shingles.numbers())
     common = np.bincount(numbers)[numbers] > COMMON_SHINGLE
 
     shared = np.zeros((texts, texts), np.int32)
