@@ -4,12 +4,15 @@
 ``main_text``           the article of a web page, as its maximum-scoring run of words and tags
 ``url_rules``           allowing or blocking addresses by listed rules and mined association rules
 ``language``            language identification by cross-parsing against suffix automata
+``quality``             rejecting texts that are short, repeat themselves or compress unlike prose
 ``secret_ledger``       scanning for credentials, each content and rule only once
+``spelling``            grouping rare spellings with a frequent word that is one edit away
 ``exact_dedup``         exact copies, through an extendible-hash index
 ``lsh_forest``          near copies, through a MinHash LSH forest and exact verification
 ``mixing``              mixing sources to target weights by weighted fair queueing
 ``packing``             packing documents into sequences by bin completion
 ``token_files``         token ids in flat files with Elias-Fano document boundaries
+``whitening``           principal components of embeddings, from the exact characteristic polynomial
 ``maxscore``            exact top-k search by inner product
 ======================  ==========================================================================
 

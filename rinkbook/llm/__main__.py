@@ -10,12 +10,15 @@ QUERIES = (
     queries.page_texts,
     queries.url_verdicts,
     queries.document_languages,
+    queries.quality_verdicts,
     queries.secret_spans,
+    queries.spelling_variants,
     queries.exact_copies,
     queries.near_copies,
     queries.source_mix,
     queries.packed_sequences,
     queries.stored_tokens,
+    queries.whitened_embeddings,
     queries.nearest_vectors,
 )
 

@@ -14,10 +14,13 @@ from rinkbook.llm.lsh_forest import near_duplicates
 from rinkbook.llm.main_text import extract_main_text, learn_token_weights
 from rinkbook.llm.maxscore import quantised, top_k
 from rinkbook.llm.packing import cut_pieces, pack_pieces
+from rinkbook.llm.quality import COUNTS, judge_quality, measure_texts
 from rinkbook.llm.secret_ledger import BASE_RULES, scan_for_secrets
+from rinkbook.llm.spelling import count_words, group_variants, word_runs
 from rinkbook.llm.token_files import read_token_files, write_token_files
 from rinkbook.llm.tokens import read_tokenizer
 from rinkbook.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_path
+from rinkbook.llm.whitening import component_rows, fit_whitening, integer_vector, whiten
 from rinkbook.sources.catalog import table_path
 from rinkbook.staging import scratch_folder
 
@@ -36,7 +39,7 @@ LISTED_RULES = (
     ListedRule(ALLOW, "org", "/fr/"),
 )
 
-# The results of two queries, stated plainly in DuckDB's dialect.
+# The results of some queries, stated plainly in DuckDB's dialect.
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS weights
@@ -64,6 +67,59 @@ SELECT doc_id, first(doc_id) OVER (PARTITION BY normalised ORDER BY chars DESC,
        sha256(normalised) AS text_sha256
 FROM texts
 """
+# This one continues a statement that has defined the table ``runs``, of one ``word`` per occurrence.
+VARIANTS_OF_RUNS_SQL = """
+words AS (
+    SELECT word, count(*) AS n FROM runs WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), gaps AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)
+), near AS (
+    SELECT one.word, other.word AS other
+    FROM gaps AS one JOIN gaps AS other USING (place, rest) WHERE one.word <> other.word
+    UNION SELECT word, rest FROM gaps
+    UNION SELECT rest, word FROM gaps
+), best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS form, max(n) AS form_n
+    FROM near JOIN words ON words.word = other
+    GROUP BY near.word
+), forms AS (
+    SELECT word, if(form_n >= 10 * n, form, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(form_n >= 10 * n, form_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), paths AS (
+    SELECT word, word AS root, form AS further FROM forms
+    UNION ALL SELECT paths.word, forms.word, forms.form FROM paths JOIN forms ON forms.word = further
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN paths USING (word) WHERE further IS NULL
+"""
+WORD_RUNS_SQL = """
+SELECT doc_id, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) AS run FROM documents)
+"""
+SPELLING_VARIANTS_SQL = f"WITH RECURSIVE runs AS ({WORD_RUNS_SQL}), {VARIANTS_OF_RUNS_SQL}"
+# SQL can't compress, so this states the quality rules without the bands.
+BASE_QUALITY_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, list(word) OVER five AS content
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+), repeated AS (
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS places FROM repeated, range(5) AS steps(step) GROUP BY ALL
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(places, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,6 +139,13 @@ def mix_documents(docs: DataFrame, key: str = "doc_id") -> mixing.Mix:
     return mixing.mix_sources(docs, weights, share=1.5, max_epochs=2, key=key)
 
 
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """The first 16 components of each integer ``vector``. A ``deviation`` beyond 64 bits is null."""
+    model = fit_whitening(vectors, components=16)
+    whitened = whiten(vectors, model).withColumn("deviation", F.col("deviation").try_cast("long"))
+    return component_rows(whitened, model)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read_corpus_table(spark, folder, "documents"))
@@ -164,3 +227,20 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return mix_documents(read_corpus_table(spark, folder, "documents")).usage
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recurring word of seven letters or more, with the far commoner one that it may misspell."""
+    return group_variants(count_words(word_runs(read_corpus_table(spark, folder, "documents"))))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading principal components of every embedding, in steps of 1/64, scaled to variance 1."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return whitened_components(embeddings.withColumn("vector", integer_vector(F.col("embedding"), 64)))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document passes the rules on words and repeats and the compression bands for prose."""
+    judged = judge_quality(measure_texts(read_corpus_table(spark, folder, "documents")))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "reason", "ratio")

@@ -2,9 +2,11 @@
 
 import random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkbook.llm.queries import TABLES
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -12,7 +14,8 @@ TEXTS = "doc_id long, text string"
 
 # Names that the operators give to their own columns.
 CLASHING = """id hash bytes slot bucket page link blob path holder spans size row serial lot position target
-    weight digest labels leaf tree kept found score rank terms block shard host rule verdict""".split()
+    weight digest labels leaf tree kept found score rank terms block shard host rule verdict list
+    length start end form root ratio chunks reason component deviation whitened""".split()
 
 
 def prose(seed: int, words: int, syllables: str = "ka lo mi ra tu sen vo di pe nu sha ri") -> str:
@@ -47,3 +50,11 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def corpus(spark: SparkSession, rows, schema: str = TEXTS) -> DataFrame:
     """Rows in several partitions, with clashing extra columns."""
     return with_clashes(frame(spark, schema, rows).repartition(3))
+
+
+def corpus_sql(statement: str, folder: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the corpus tables in a folder."""
+    database = duckdb.connect()
+    for table in TABLES:
+        database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    return database.sql(statement).fetchall()
