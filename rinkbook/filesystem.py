@@ -1,12 +1,20 @@
 """Small operations on whichever file system Spark reads from: local, HDFS or an object store."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The schemes that PyArrow knows by another name than Hadoop does.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,13 +45,17 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path, as Spark's readers take every path for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str, starting_with: str) -> Iterator[str]:
     """The names in a folder that start with the given text, greatest first; none if there is no such folder.
 
     Hadoop picks and sorts them, and each is fetched from the JVM only when it is asked for.
     """
-    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
-    system, pattern = _resolve(spark, f"{literal_folder}/{starting_with}*")
+    system, pattern = _resolve(spark, f"{literal_pattern(folder)}/{starting_with}*")
     matches = system.globStatus(pattern) or []
     return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
 
@@ -68,6 +80,51 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class _JvmStream(io.RawIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        return len(content)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
+def open_uncompressed(spark: SparkSession, path: str) -> BinaryIO:
+    """Open a file to read its start, decompressing it if its name says so."""
+    system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    return io.BufferedReader(_JvmStream(stream if codec is None else codec.createInputStream(stream)))
+
+
+def arrow_uri(path: str) -> str:
+    """A :func:`qualified` path as PyArrow spells it."""
+    scheme, authority, name = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(name)}"
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and name by which Python code in a task opens a :func:`qualified` path."""
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_reaches(path: str) -> bool:
+    """Whether PyArrow finds a :func:`qualified` path. It lacks some of Hadoop's systems, and its settings."""
+    try:
+        system, name = arrow_location(path)
+        return system.get_file_info(name).type != fs.FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder under ``parent``. Only that folder goes when the application ends."""
     folder = f"{parent.rstrip('/')}/rinkbook-{uuid.uuid4().hex}"

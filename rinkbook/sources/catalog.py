@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkbook import schemas
-from rinkbook.sources.delimited import MissingColumnError, scan_csv, write_csv
+from rinkbook.sources.delimited import all_or_fail, scan_csv, write_csv
+from rinkbook.sources.headers import MissingColumnError
 from rinkbook.sources.partitioned import read_partitioned
 from rinkbook.sources.releases import all_releases
 from rinkbook.staging import run_together
@@ -22,14 +22,12 @@ def table_path(folder: str, name: str, extension: str = "parquet") -> str:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """Read CSV files by header name, as :func:`~rinkbook.sources.delimited.scan_csv` does.
+    """Read CSV files, each by its own header, as :class:`~rinkbook.sources.delimited.CsvFolder` does.
 
     A missing column fails at once, and a malformed row fails the job that reads it. Use the scan itself to
     set such rows aside instead.
     """
-    problem = F.concat_ws(": ", F.lit(path), "reason", F.col("cells").cast("string"))
-    is_sound = F.assert_true(F.col("reason").isNull(), problem).isNull()
-    return scan_csv(spark, path, schema, multi_line).where(is_sound).drop("cells", "reason")
+    return all_or_fail(scan_csv(spark, path, schema, multi_line))
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -52,9 +50,9 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
     try:
         return read_path(spark, path, schemas.TEAM_ALIASES)
     except MissingColumnError as refusal:
-        if len(refusal.found) != len(names) or set(refusal.found) & set(names):
+        as_headed = schemas.struct(**dict.fromkeys(filter(None, refusal.found), schemas.TEXT))
+        if len(as_headed) != len(names) or set(as_headed.names) & set(names):
             raise
-        as_headed = schemas.struct(**dict.fromkeys(refusal.found, schemas.TEXT))
         return read_csv_table(spark, path, as_headed).toDF(*names)
 
 

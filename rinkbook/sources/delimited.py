@@ -1,11 +1,17 @@
-"""CSV files, whose columns are found by the names in their header."""
+"""CSV files, each of whose columns are found by the names in its own header."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from rinkbook import schemas
+from rinkbook import filesystem, schemas
 from rinkbook.functions.dates import parse_iso_date
+from rinkbook.operators.tables import union_all
+from rinkbook.sources.headers import Layout, bind, files_by_header
 
 # CSV with a header, NA for null and doubled quotes, in which spaces and line breaks in text survive.
 DIALECT = {
@@ -18,15 +24,15 @@ DIALECT = {
 # A file whose texts may hold line breaks can't be split among tasks, so those written here are kept small.
 ROWS_PER_FILE = 1_000_000
 
-_UNSPLIT = "_unsplit_line"
-
+FILE_REPORT = schemas.struct(
+    file=schemas.TEXT,
+    width=schemas.INT,
+    ignored=ArrayType(schemas.struct(place=schemas.INT, header=schemas.TEXT)),
+)
 
-class MissingColumnError(ValueError):
-    """A CSV table lacks ``column``. ``found`` lists the names that it has, in lower case."""
-
-    def __init__(self, path: str, column: str, found: list[str]):
-        super().__init__(f"{path} has no column {column}")
-        self.column, self.found = column, found
+# What a scan tells about each row beside its values.
+_NOTES = ("_file", "_ignored_columns", "_cells", "_reason")
+_UNSPLIT = "_unsplit_line"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,39 +44,76 @@ def _typed(text: Column, kind: DataType) -> Column:
     return parse_iso_date(text) if kind == schemas.DATE else text.try_cast(kind)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """The rows of CSV files in the columns of ``schema``, with their ``cells`` and a ``reason`` if malformed.
+class CsvFolder:
+    """The CSV files at ``path`` as one table with the columns of ``schema``.
 
-    Case, order and unknown columns in the header don't matter, but all files must have the same one. Empty
-    cells and ``NA`` are null. Without ``multi_line`` large files are split, but no text may span lines.
+    Files may differ in the order and case of their columns. Those that are unnamed, unknown or repeat an
+    earlier name are ignored. A file that lacks a declared column raises ``MissingColumnError`` at once.
     """
-    options = {**DIALECT, "multiLine": multi_line}
-    header = spark.read.options(**options).csv(path).columns
-    names = [name.strip().lower() for name in header]
-    if missing := [name for name in schema.names if name not in names]:
-        raise MissingColumnError(path, missing[0], names)
 
-    reader = spark.read.options(**options, enforceSchema=False, columnPruning=False)
-    texts = reader.schema(schemas.struct(**dict.fromkeys([*header, _UNSPLIT], schemas.TEXT)))
-    texts = texts.csv(path, columnNameOfCorruptRecord=_UNSPLIT)
-    places = [f"cell_{place}" for place in range(len(header))]
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._files = files_by_header(spark, path)
+        self._layouts = {cells: bind(cells, schema.names, files[0]) for cells, files in self._files.items()}
+
+    def report(self) -> DataFrame:
+        """Each ``file`` with its ``width``, and its ``ignored`` header cells with their places from 0."""
+        rows = [
+            {"file": file, "width": layout.width, "ignored": [(at, header[at]) for at in layout.ignored]}
+            for header, layout in self._layouts.items()
+            for file in self._files[header]
+        ]
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(FILE_REPORT)))
+
+    def scan(self, multi_line: bool = True) -> DataFrame:
+        """All rows, to be split by :func:`well_formed` and :func:`malformed`.
+
+        Empty cells and ``NA`` are null. The files of each layout are one scan by Spark's own reader, so no
+        row is shuffled or reaches Python. Without ``multi_line`` large files are split among tasks, but no
+        text may span lines.
+        """
+        alike = {}
+        for header, layout in self._layouts.items():
+            alike.setdefault(layout, []).extend(map(filesystem.literal_pattern, self._files[header]))
+        if len(alike) > 1:
+            return union_all(*(self._scan(layout, files, multi_line) for layout, files in alike.items()))
+        declared = Layout(len(self.schema), tuple(range(len(self.schema))))
+        return self._scan(next(iter(alike), declared), [self.path], multi_line)
+
+    def _scan(self, layout: Layout, paths: Sequence[str], multi_line: bool) -> DataFrame:
+        cells = [f"_cell_{place}" for place in range(layout.width)]
+        reader = self.spark.read.options(**DIALECT, multiLine=multi_line, columnPruning=False)
+        reader.schema(schemas.struct(**dict.fromkeys([*cells, _UNSPLIT], schemas.TEXT)))
+
+        values, faults = [], [F.when(F.col(_UNSPLIT).isNotNull(), "wrong number of cells")]
+        for field, place in zip(self.schema, layout.places):
+            text = F.col(cells[place])
+            values.append(_typed(text, field.dataType).alias(field.name))
+            unfit = (text != "") & values[-1].isNull()
+            faults.append(F.when(unfit, f"{field.name} is no {field.dataType.simpleString()}"))
+        notes = F.col("_metadata.file_path"), F.lit(len(layout.ignored)), F.array(*cells), F.coalesce(*faults)
+        texts = reader.csv(list(paths), columnNameOfCorruptRecord=_UNSPLIT)
+        return texts.select(*values, *(note.alias(name) for note, name in zip(notes, _NOTES)))
+
 
-    values, faults = [], [F.when(F.col(_UNSPLIT).isNotNull(), "wrong number of cells")]
-    for field in schema:
-        text = F.col(places[names.index(field.name)])
-        values.append(_typed(text, field.dataType).alias(field.name))
-        unfit = (text != "") & values[-1].isNull()
-        faults.append(F.when(unfit, f"{field.name} is no {field.dataType.simpleString()}"))
-    return texts.toDF(*places, _UNSPLIT).select(
-        *values, F.array(*places).alias("cells"), F.coalesce(*faults).alias("reason")
-    )
+def scan_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """The :meth:`CsvFolder.scan` of a file, a folder or a pattern."""
+    return CsvFolder(spark, path, schema).scan(multi_line)
 
 
-def well_formed(scanned: DataFrame) -> DataFrame:
-    """The rows of a scan whose values all fit their types."""
-    return scanned.where(F.col("reason").isNull()).drop("cells", "reason")
+def well_formed(scanned: DataFrame, *notes: str) -> DataFrame:
+    """The rows of a scan whose values fit their types. ``notes`` may be ``file`` and ``ignored_columns``."""
+    noted = scanned.withColumns({note: F.col(f"_{note}") for note in notes})
+    return noted.where(F.col("_reason").isNull()).drop(*_NOTES)
 
 
 def malformed(scanned: DataFrame) -> DataFrame:
-    """The other rows, as their ``cells`` and the ``reason``."""
-    return scanned.where(F.col("reason").isNotNull()).select("cells", "reason")
+    """The other rows, as their ``file``, their ``cells`` and the ``reason``."""
+    faulty = scanned.where(F.col("_reason").isNotNull())
+    return faulty.select("_file", "_cells", "_reason").toDF("file", "cells", "reason")
+
+
+def all_or_fail(scanned: DataFrame) -> DataFrame:
+    """All rows of a scan. A malformed one fails the job that reads it, with file and cells in the message."""
+    problem = F.concat_ws(": ", "_file", "_reason", F.col("_cells").cast("string"))
+    return scanned.where(F.assert_true(F.col("_reason").isNull(), problem).isNull()).drop(*_NOTES)
