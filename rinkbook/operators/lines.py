@@ -8,6 +8,7 @@ from rinkbook.functions.dates import WORKBOOK_TITLE, assemble_date, season_label
 from rinkbook.functions.hockey import home_away
 from rinkbook.functions.odds import american_to_decimal
 from rinkbook.functions.parsing import finite_or_null
+from rinkbook.operators.sequences import forward_fill
 from rinkbook.operators.skew import join_summary
 from rinkbook.operators.tables import cell, coerce_columns, union_fill
 
@@ -113,6 +114,15 @@ def date_rows(rows: DataFrame, title: str = WORKBOOK_TITLE) -> DataFrame:
     )
 
 
+def carry_dates(dated: DataFrame) -> DataFrame:
+    """Give the rows of :func:`date_rows` that have no date that of the nearest dated row above them.
+
+    Sheets list games in order, so that is the likeliest day. ``dated_by`` is the row that a date came from.
+    """
+    sourced = dated.withColumn("dated_by", F.when(F.col("game_date").isNotNull(), F.col("row_idx")))
+    return forward_fill(sourced, ["game_date", "dated_by"], ["file_name"], ["row_idx"])
+
+
 def map_team_alias(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``team_abbr`` by the exact spelling of ``team``: null if unknown, and a row per alias if several.
 
@@ -121,15 +131,15 @@ def map_team_alias(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return rows.join(aliases, "team", "left")
 
 
+def typed_rows(rows: DataFrame, title: str = WORKBOOK_TITLE) -> DataFrame:
+    """The distinct rows of the sheets of a known width, with their date, side, scores and prices."""
+    named = coerce_columns(name_by_width(date_rows(rows, title)), NUMBER_COLUMNS)
+    return named.withColumn("home_away", home_away(F.col("vh") == "H"))
+
+
 def lines_table(rows: DataFrame, aliases: DataFrame, title: str = WORKBOOK_TITLE) -> DataFrame:
     """Betting lines, each with the file and row that it came from. Incomplete lines stay, with nulls."""
-    return (
-        name_by_width(date_rows(rows, title))
-        .transform(coerce_columns, NUMBER_COLUMNS)
-        .withColumn("home_away", home_away(F.col("vh") == "H"))
-        .transform(map_team_alias, aliases)
-        .select(*schemas.SHEET_LINES.names)
-    )
+    return map_team_alias(typed_rows(rows, title), aliases).select(*schemas.SHEET_LINES.names)
 
 
 def lines_history(**origins: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rinkbook.functions.hockey import period_lookup, regulation_seconds
 from rinkbook.functions.parsing import clock_to_seconds, empty_to_null
 from rinkbook.operators.scoring import if_accepted
-from rinkbook.operators.tables import cell, forward_fill, grid_rows, is_complete
+from rinkbook.operators.sequences import fill_small_groups
+from rinkbook.operators.tables import cell, grid_rows, is_complete
 
 # Positions in a row of a penalty grid. A banner repeats its text in all of them.
 CLOCK, TEAM, PLAYER, OFFENCE, LENGTH = range(5)
@@ -19,7 +20,7 @@ def _banner() -> Column:
 def penalty_grid_rows(tables: DataFrame) -> DataFrame:
     """The rows of the current penalty tables, each with the text of the nearest banner as ``period_name``."""
     rows = grid_rows(tables).withColumn("period_name", _banner())
-    return forward_fill(rows, "period_name", ["game_id", "table_id"], "row_idx")
+    return fill_small_groups(rows, ["period_name"], ["game_id", "table_id"], ["row_idx"])
 
 
 def penalty_table(tables: DataFrame) -> DataFrame:

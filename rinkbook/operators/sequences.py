@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators.skew import HOT_KEY_ROWS, join_summary, matching, not_matching
 from rinkbook.staging import materialize
 
 SMALLEST_BLOCK = 1000
@@ -25,6 +25,14 @@ def block_size(rows: int) -> int:
     return max(SMALLEST_BLOCK, isqrt(rows))
 
 
+def fill_small_groups(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """:func:`forward_fill` by a plain window, for groups of bounded size such as the rows of one grid."""
+    above = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.last(name, ignorenulls=True).over(above) for name in columns})
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows with a ``position``: 0, 1, 2 and so on through the whole table, one key after the other."""
@@ -51,6 +59,21 @@ class OrderedRows:
         """Add ``name``, the greatest ``value`` from the key's first row up to and including this one."""
         return self._with_running(name, value, F.max, F.greatest)
 
+    def with_filled(self, columns: Sequence[str]) -> Self:
+        """Replace each null in the columns by the last value above it within the key; leading nulls stay.
+
+        Each block is filled by itself, and then takes what is left from the last block that has a value.
+        """
+        group = [*self.keys, "_block"]
+        blocks = self.rows.withColumn("_block", self._block())
+        ends = (F.max_by(name, F.when(F.isnotnull(name), F.col("position"))).alias(name) for name in columns)
+        earlier = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(*(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns))
+        carried = blocks.groupBy(*group).agg(*ends).select(*group, carry.alias("_carried"))
+        joined = join_summary(fill_small_groups(blocks, columns, group, ["position"]), carried, group)
+        filled = joined.withColumns({name: F.coalesce(name, F.col("_carried")[name]) for name in columns})
+        return replace(self, rows=filled.drop("_block", "_carried"))
+
     def _block(self, offset: int = 0) -> Column:
         return F.floor((F.col("position") + offset) / self.block_rows)
 
@@ -85,3 +108,27 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
     position = F.col("_serial") + F.get(F.expr(f"array({listed})"), "_range")
     return OrderedRows(ranges.withColumn("position", position).drop(*places), keys, block_size(total))
+
+
+def forward_fill(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    max_rows_per_task: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Replace each null in the columns by the last value above it in its group; leading nulls stay.
+
+    Groups are counted first. Those too large for one task are sorted across tasks and filled in blocks, so
+    a group may be of any size; without ``keys`` it is the whole table. Null keys form a group like any other.
+    ``order`` should tell a group's rows apart, and no column may be called ``position``.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = materialize(sizes.where(F.col("_rows") > max_rows_per_task)).drop("_rows")
+    if large.isEmpty():
+        return fill_small_groups(rows, columns, keys, order)
+    ordered = in_order(matching(rows, large) if keys else rows, keys, order)
+    filled = ordered.with_filled(columns).rows.drop("position")
+    if not keys:
+        return filled
+    return filled.unionByName(fill_small_groups(not_matching(rows, large), columns, keys, order))
