@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkbook import schemas
 from rinkbook.functions.odds import american_to_decimal, net_return
 from rinkbook.functions.parsing import finite_or_null
 from rinkbook.operators.lines import closing_lines, with_decimal_odds
-from rinkbook.operators.rest import TEAM_DAY, rest_days
+from rinkbook.operators.rest import ENTRY, TEAM_DAY, rest_days, schedule_gaps
 from rinkbook.operators.tables import complete_cases
 
 GAME_TEAM = ["game_id", "team_abbr"]
@@ -39,6 +40,33 @@ def join_rest(games: DataFrame, rest: DataFrame) -> DataFrame:
     return join_for_both_sides(games, rest.select(*GAME_TEAM, "team_days_off"), REST_PAIR)
 
 
+def schedule_with_rest(games: DataFrame) -> DataFrame:
+    """Add both sides' rest as the schedule itself gives it, for games that may not have been played yet."""
+    rest = rest_days(games).select(*ENTRY, "team_days_off")
+    of_opponent = rest.withColumnsRenamed({"team_abbr": "opp_abbr", "team_days_off": "opp_days_off"})
+    rested = games.join(of_opponent, of_opponent.columns[:-1], "left").join(rest, ENTRY, "left")
+    return rested.select(*schemas.MATCHUPS.names)
+
+
+def dated_matchups(scoring: DataFrame, games: DataFrame) -> DataFrame:
+    """The games with rest on both sides, under each date that ``scoring`` has for that game and team."""
+    gaps = schedule_gaps(scoring)
+    rested = complete_cases(join_rest(games.drop("game_date"), gaps))
+    return rested.join(gaps.select(*ENTRY), GAME_TEAM).select(*schemas.MATCHUPS.names)
+
+
+def join_dated_matchups(scoring: DataFrame, matchups: DataFrame, by_day: bool) -> DataFrame:
+    """The scoring rows that have :func:`dated_matchups`, with their opponent and rest.
+
+    ``by_day`` is for tables in buckets by team and date. Spark uses those only if they are on all keys of a
+    join, so the game is then tested as a range, which is no key.
+    """
+    other = F.col("_game_id")
+    same_game = F.col("game_id").between(other, other) if by_day else F.col("game_id") == other
+    paired = scoring.join(matchups.withColumnRenamed("game_id", "_game_id"), TEAM_DAY).where(same_game)
+    return paired.select(*scoring.columns, "opp_abbr", *REST_PAIR)
+
+
 def join_opponent(scoring: DataFrame, games: DataFrame) -> DataFrame:
     """Add the opponent, and whatever else ``games`` holds, by game and team whatever the date."""
     return scoring.join(games.drop("game_date"), GAME_TEAM, "left")
@@ -68,6 +96,14 @@ def settle_bets(priced: DataFrame) -> DataFrame:
     )
 
 
+def settle_matched(matched: DataFrame, lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Settle the scoring rows with opponent and rest that are complete and have a complete closing line."""
+    prices = closing_lines(lines, *carried)
+    markets = [name for name in prices.columns if name not in TEAM_DAY]
+    complete = complete_cases(join_lines(matched, prices).select(*matched.columns, *markets))
+    return settle_bets(with_decimal_odds(complete))
+
+
 def scores_odds_table(
     scoring: DataFrame,
     games: DataFrame,
@@ -83,11 +119,8 @@ def scores_odds_table(
     columns of the lines to keep, such as the file that each came from.
     """
     matchups = join_rest(games, rest_days(scoring) if rest is None else rest)
-    prices = closing_lines(lines, *carried)
-    priced = join_lines(join_opponent(scoring, matchups), prices)
-    markets = [name for name in prices.columns if name not in TEAM_DAY]
-    complete = complete_cases(priced.select(*scoring.columns, "opp_abbr", *REST_PAIR, *markets))
-    return settle_bets(with_decimal_odds(complete))
+    matched = join_opponent(scoring, matchups).select(*scoring.columns, "opp_abbr", *REST_PAIR)
+    return settle_matched(matched, lines, carried)
 
 
 def moneyline_results(scoring: DataFrame) -> DataFrame:

@@ -35,6 +35,9 @@ TEAM_ALIASES = struct(team=TEXT, team_abbr=TEXT)
 
 TEAM_GAMES = struct(game_id=TEXT, game_date=DATE, team_abbr=TEXT, opp_abbr=TEXT)
 
+# Games with the rest of both sides.
+MATCHUPS = T.StructType([*TEAM_GAMES, *struct(team_days_off=INT, opp_days_off=INT)])
+
 TEAM_SCORING = struct(
     game_id=TEXT,
     game_date=DATE,

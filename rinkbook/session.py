@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An archive has a folder per day; a task for each would take longer than the listing itself.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Each bucket is one sorted file, so a merge join need not sort it again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Lets the workbook source leave files unopened that a filter on their name rules out.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # Streams keep one state entry per game or goalie, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,11 +11,12 @@ from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
