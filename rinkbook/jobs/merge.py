@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 
 from rinkbook import schemas
 from rinkbook.operators.bets import scores_odds_table
-from rinkbook.operators.rest import ENTRY, TEAM_DAY, rest_days
+from rinkbook.operators.pruning import lookup
+from rinkbook.operators.rest import ENTRY, TEAM_DAY, days_rested_anew, rest_days
 from rinkbook.operators.skew import join_summary, matching, not_matching
-from rinkbook.operators.tables import count_changes, is_complete, union_all, union_fill
+from rinkbook.operators.tables import is_complete, union_all, union_fill
 from rinkbook.sources.catalog import load_tables, table_path
+from rinkbook.sources.clustering import Clustering
 from rinkbook.sources.partitioned import PartitionedTable, by_month
 from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
@@ -37,8 +39,12 @@ class BetInputs(NamedTuple):
 
 
 def monthly_table(spark: SparkSession, folder: str, schema: StructType) -> PartitionedTable:
-    """A stored table of games, lines or bets. Late rows are mostly recent, so a merge rewrites few months."""
-    return PartitionedTable(spark, folder, schema, by_month("game_date"))
+    """A stored table of games, lines or bets. Late rows are mostly recent, so a merge rewrites few months.
+
+    Its files are sorted by team and have Bloom filters of their games, so that either can be looked up.
+    """
+    by_team = Clustering(TEAM_DAY, scattered=[name for name in schema.names if name == "game_id"])
+    return PartitionedTable(spark, folder, schema, by_month("game_date"), clustering=by_team)
 
 
 def store_table(rows: DataFrame, folder: str) -> PartitionedTable:
@@ -84,30 +90,38 @@ def merge_lines(table: PartitionedTable, lines: DataFrame, folder: str) -> DataF
     return merge_rows(table, placeable_lines(lines, folder), MERGE_KEYS["book_lines"])
 
 
+def stale_entries(scoring: DataFrame, late: BetInputs) -> DataFrame:
+    """Team, game and date, as stored and as they will be, of each game whose bets the late rows can change.
+
+    Those are the late games, the games on the date of a late line, and those whose rest a late game can have
+    changed. Of the stored ``scoring``, only these games and their teams are looked up.
+    """
+    stored, arriving = scoring.select(*ENTRY), late.team_scoring.select(*ENTRY)
+    moved = materialize(union_all(stored.transform(lookup(arriving.select("game_id"))), arriving))
+    repriced = late.book_lines.select(*TEAM_DAY)
+    histories = stored.transform(lookup(union_fill(moved, repriced).select("team_abbr")))
+    affected = matching(histories, union_all(days_rested_anew(histories, moved), repriced))
+    games = materialize(union_fill(affected, arriving, late.team_games).select("game_id").distinct())
+    return union_all(stored.transform(lookup(games)), arriving).distinct()
+
+
 def refresh_bets(
     table: PartitionedTable, settled_from: BetInputs, late: BetInputs
 ) -> tuple[DataFrame, DataFrame]:
     """Bring the stored bets up to date with late scores, games and lines, which replace earlier ones.
 
-    Only affected games are settled again: the late ones, those on the date of a late line, and those before
-    which a late game changed either side's rest. Rest is worked out only for their teams, and of the stored
-    bets only their months are read. Returns those games' bets before and after.
+    Only the games of :func:`stale_entries` are settled again. Rest is worked out once, for their teams alone,
+    and of the stored bets only their months are read. Returns those games' bets before and after.
     """
     scoring, games, lines = (
         union_all(not_matching(stored, rows.select(MERGE_KEYS[name])), rows)
         for name, stored, rows in zip(BetInputs._fields, settled_from, late)
     )
-    earlier = settled_from.team_scoring.select(*ENTRY)
-    ever = union_all(earlier, late.team_scoring.select(*ENTRY))
-    moved = materialize(matching(ever, late.team_scoring.select("game_id")).select("team_abbr").distinct())
-    rested_differently = count_changes(*(rest_days(matching(rows, moved)) for rows in (earlier, scoring)))
-    repriced = matching(earlier, late.book_lines.select(*TEAM_DAY))
-    causes = (late.team_scoring, late.team_games, rested_differently, repriced)
-    stale = materialize(matching(ever, union_all(*(rows.select("game_id") for rows in causes))).distinct())
-
-    rest = rest_days(materialize(matching(scoring.select(*ENTRY), stale.select("team_abbr"))))
-    scoring, games = (matching(rows, stale.select("game_id")) for rows in (scoring, games))
-    resettled = materialize(scores_odds_table(scoring, games, lines, rest))
+    stale = materialize(stale_entries(settled_from.team_scoring, late))
+    of_teams, of_games = lookup(stale.select("team_abbr")), lookup(stale.select("game_id"))
+    rest = rest_days(materialize(of_teams(scoring.select(*ENTRY))))
+    scoring, games = (of_games(of_teams(rows)) for rows in (scoring, games))
+    resettled = materialize(scores_odds_table(scoring, games, of_teams(lines), rest))
     dated = stale.select("game_id", "game_date")
     before = matching(table.beside(dated), dated)
     table.upsert(resettled, dated)

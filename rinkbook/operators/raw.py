@@ -34,18 +34,23 @@ def derive_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def route_tables(raw: DataFrame, kind: str) -> DataFrame:
-    """The archive rows of one kind: ``scoring``, ``penalty``, ``goalies``, ``skaters`` or ``adv``.
+def is_of_kind(kind: str) -> Column:
+    """Whether an archive row is of a kind: ``scoring``, ``penalty``, ``goalies``, ``skaters`` or ``adv``.
 
-    ``shared`` picks the first two kinds together, and ``team`` everything else.
+    ``shared`` stands for the first two kinds together, and ``team`` for everything else.
     """
     xpath = F.col("xpath")
     if kind in SCOPES:
-        return raw.where(table_scope(table_id_from_xpath(xpath)) == kind)
+        return table_scope(table_id_from_xpath(xpath)) == kind
     if kind in SHARED_KINDS:
         # The first test is implied by the second, but unlike it can be pushed into the scan.
-        return raw.where(xpath.contains(kind) & (table_id_from_xpath(xpath) == kind))
-    return raw.where(xpath.contains(f"_{kind}"))
+        return xpath.contains(kind) & (table_id_from_xpath(xpath) == kind)
+    return xpath.contains(f"_{kind}")
+
+
+def route_tables(raw: DataFrame, kind: str) -> DataFrame:
+    """The archive rows of one kind or scope of :func:`is_of_kind`."""
+    return raw.where(is_of_kind(kind))
 
 
 def current_tables(raw: DataFrame, *more: str) -> DataFrame:

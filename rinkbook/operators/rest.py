@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkbook.operators.skew import split_by_key_size
-from rinkbook.operators.tables import complete_cases
+from rinkbook.operators.tables import complete_cases, union_fill
 
 ENTRY = ["team_abbr", "game_id", "game_date"]
 TEAM_DAY = ["team_abbr", "game_date"]
@@ -43,3 +43,14 @@ def schedule_gaps(scoring: DataFrame) -> DataFrame:
 def rest_days(scoring: DataFrame) -> DataFrame:
     """The rest before every game but a team's first: 1 on consecutive days, and running across summers."""
     return schedule_gaps(scoring).where(F.col("team_days_off").isNotNull())
+
+
+def days_rested_anew(entries: DataFrame, moved: DataFrame) -> DataFrame:
+    """The teams' days on which rest can change if the ``moved`` entries join or leave the others.
+
+    Those are the days of the moved entries, and each team's next game day after them.
+    """
+    both = union_fill(entries.select(*TEAM_DAY), moved.select(*TEAM_DAY, F.lit(True).alias("moved")))
+    follows = F.lag("moved").over(Window.partitionBy("team_abbr").orderBy("game_date"))
+    days = both.groupBy(*TEAM_DAY).agg(F.max("moved").alias("moved")).withColumn("follows", follows)
+    return days.where(F.col("moved") | F.col("follows")).select(*TEAM_DAY)

@@ -1,16 +1,44 @@
-"""The raw archive: scraped tables as cell grids, stored by game day."""
+"""The raw archive: scraped tables as cell grids, stored by game day.
 
-from pyspark.sql import DataFrame, SparkSession
+Most jobs need one kind of table. A folder for each kind would multiply the files, so a day's files are sorted
+by a stored ``shelf`` instead, and a scan skips the row groups and pages of the other shelves.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rinkbook import schemas
+from rinkbook.functions.locators import SHARED_KINDS, TEAM_KINDS
+from rinkbook.operators.raw import is_of_kind, route_tables
+from rinkbook.operators.tables import union_fill
 from rinkbook.sources.catalog import read_path
+from rinkbook.sources.clustering import Clustering
 from rinkbook.sources.partitioned import PartitionedTable, by_day
 from rinkbook.staging import staged
 
+# The shelf of the team tables whose id names several kinds, or none.
+UNSORTED = "unsorted"
+# The shelves on which the tables of each kind or scope can lie.
+SHELVES = {
+    **{kind: [kind] for kind in SHARED_KINDS},
+    **{kind: [kind, UNSORTED] for kind in TEAM_KINDS},
+    "shared": [*SHARED_KINDS],
+    "team": [*TEAM_KINDS, UNSORTED],
+}
+SHELVED_TABLES = StructType([*schemas.RAW_TABLES, *schemas.struct(shelf=schemas.TEXT)])
+
+
+def _shelf() -> Column:
+    kinds = (*SHARED_KINDS, *TEAM_KINDS)
+    named = F.concat_ws(" ", *(F.when(is_of_kind(kind), kind) for kind in kinds))
+    return F.when(named.isin(*kinds), named).otherwise(UNSORTED)
+
 
 def raw_archive(spark: SparkSession, folder: str) -> PartitionedTable:
     """The archive in ``folder``."""
-    return PartitionedTable(spark, folder, schemas.RAW_TABLES, by_day("game_date"))
+    by_shelf = Clustering(["shelf", "boxscore_url"], derived={"shelf": _shelf()})
+    return PartitionedTable(spark, folder, schemas.RAW_TABLES, by_day("game_date"), clustering=by_shelf)
 
 
 def write_raw_daily(raw: DataFrame, folder: str) -> None:
@@ -23,6 +51,19 @@ def write_raw_daily(raw: DataFrame, folder: str) -> None:
         archive.upsert(scraped, scraped.select("game_date", "query_url"))
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """All stored days as one table, from an archive or from a plain Parquet export of one."""
-    return read_path(spark, path, schemas.RAW_TABLES)
+def read_raw(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """All stored days as one table, or their tables of one of the kinds in ``SHELVES``.
+
+    ``path`` is an archive or a plain Parquet export of one. Files without shelves are read whole.
+    """
+    if kind is None:
+        return read_path(spark, path, schemas.RAW_TABLES)
+    shelf = F.col("shelf")
+    shelved = read_path(spark, path, SHELVED_TABLES).where(shelf.isin(SHELVES[kind]) | shelf.isNull())
+    return route_tables(shelved, kind).drop("shelf")
+
+
+def read_score_tables(spark: SparkSession, path: str) -> DataFrame:
+    """What it takes to score the games: the scoring tables, and all others without their grids."""
+    others = read_raw(spark, path).where(~is_of_kind("scoring")).drop("grid")
+    return union_fill(read_raw(spark, path, "scoring"), others)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from rinkbook import filesystem
 from rinkbook.operators.skew import matching, not_matching
+from rinkbook.sources.clustering import Clustering
 from rinkbook.sources.releases import all_releases, current_release, new_release
 
 FOLDER_LIST = "_folders.json"
@@ -99,6 +100,7 @@ class PartitionedTable:
     schema: StructType
     partitioning: Partitioning
     keys: Sequence[str] = ()
+    clustering: Clustering | None = None
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -161,7 +163,9 @@ class PartitionedTable:
         labelled = rows.select(*self.schema.names).withColumn(name, self.partitioning.value)
         with new_release(self.spark, self.folder) as release:
             # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-            labelled.hint("rebalance", name).write.partitionBy(name).parquet(release)
+            dealt = labelled.hint("rebalance", name)
+            writer = self.clustering.writer(dealt, within=name) if self.clustering else dealt.write
+            writer.partitionBy(name).parquet(release)
             for written in filesystem.list_names(self.spark, release, f"{name}="):
                 label = written.partition("=")[2]
                 earlier = folders.get(label, []) if extend else []
