@@ -37,6 +37,11 @@ def site_of_index_url(url: Column) -> Column:
     return F.substring_index(url, INDEX_PATH, 1)
 
 
+def site_of_game_url(url: Column) -> Column:
+    """Scheme and host of a game page, or the whole address if it is of another form."""
+    return F.substring_index(url, "/boxscores/", 1)
+
+
 def game_id_from_url(url: Column) -> Column:
     """A game page's file name without ``.html``."""
     return without_affixes(F.substring_index(url, "/", -1), suffix=".html")

@@ -2,12 +2,22 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rinkbook import schemas
 from rinkbook.functions.hockey import BANNERS
-from rinkbook.operators.players import GOALIE_COLUMNS, GOALIE_MEASURES, GridColumns, goalie_table
+from rinkbook.operators.crosscheck import CONFLICT, crosscheck_goals
+from rinkbook.operators.measures import DECLARED, measure_report, player_measures
+from rinkbook.operators.players import (
+    GOALIE_COLUMNS,
+    GOALIE_MEASURES,
+    GridColumns,
+    goalie_table,
+    skater_table,
+)
 from rinkbook.operators.raw import (
     current_tables,
     failed_tables,
@@ -18,7 +28,8 @@ from rinkbook.operators.raw import (
     team_join_audit,
 )
 from rinkbook.operators.scoring import score_sheets, scoring_rejects, scoring_table
-from rinkbook.sources.archive import read_raw
+from rinkbook.operators.tables import union_all
+from rinkbook.sources.archive import read_raw, read_score_tables
 from rinkbook.sources.catalog import save_tables, table_path, write_csv_tables
 from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
@@ -90,8 +101,8 @@ def publish_boxscores(
             [
                 lambda: audit_teams(table_ids(raw), strict),
                 lambda: game_table(raw),
-                lambda: structure_scoring(raw, release, banners),
-                lambda: structure_goalies(raw, release, goalie_columns),
+                lambda: structure_scoring(read_score_tables(spark, archive), release, banners),
+                lambda: structure_goalies(read_raw(spark, archive, "goalies"), release, goalie_columns),
             ],
         )
         write_csv_tables(spark, save_tables(spark, dict(zip(PUBLISHED, tables)), release), release)
@@ -103,7 +114,7 @@ def publish_goalies(
 ) -> DataFrame:
     """Publish the goalie table alone, by default with every measure, as Parquet and as CSV, and return it."""
     with new_release(spark, output) as release:
-        goalies = structure_goalies(read_raw(spark, archive), release, goalie_columns)
+        goalies = structure_goalies(read_raw(spark, archive, "goalies"), release, goalie_columns)
         saved = save_tables(spark, {"goalie_games": goalies}, release)
         write_csv_tables(spark, saved, release)
     return saved["goalie_games"]
@@ -124,3 +135,48 @@ def split_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
         if filed != expected:
             raise RowCountError(f"the parts hold {filed} of {expected} current tables")
     return stored
+
+
+def publish_checked_scores(
+    spark: SparkSession, archive: str, output: str, banners: Mapping[str, str] = BANNERS
+) -> dict[str, DataFrame]:
+    """Publish the scores of the games whose skater and goalie tables don't contradict them.
+
+    Returns the release's ``team_scoring``, its ``goal_checks`` with the counts and verdict of every scored
+    game, and the ``conflicting_games`` in its quarantine. The release counts only if each scored game is
+    either published or set aside.
+    """
+    skaters = skater_table(current_tables(read_raw(spark, archive, "skaters")))
+    goalies = goalie_table(current_tables(read_raw(spark, archive, "goalies")))
+    with new_release(spark, output) as release:
+        scoring = structure_scoring(read_score_tables(spark, archive), release, banners)
+        stored = save_tables(spark, {"goal_checks": crosscheck_goals(scoring, skaters, goalies)}, release)
+        checks, conflicts = stored["goal_checks"], F.col("verdict") == CONFLICT
+        sound = checks.where(~conflicts).select(*scoring.columns)
+        parts = save_tables(spark, {"team_scoring": sound}, release)
+        parts["conflicting_games"] = set_aside(checks.where(conflicts), release, "conflicting_games")
+
+        mentions = union_all(*(rows.select("game_id").distinct() for rows in (scoring, *parts.values())))
+        if astray := mentions.groupBy("game_id").count().where(F.col("count") != 2).count():
+            raise RowCountError(f"{astray} scored games are not in exactly one of the two outputs")
+    return stored | parts
+
+
+def publish_player_measures(spark: SparkSession, archive: str, output: str) -> dict[str, DataFrame]:
+    """Store every goalie and skater row with all the measures that its header lists, and report on those.
+
+    Returns the release's ``player_measures``, and the ``measure_report`` of what was read back from them.
+    Its quarantine lists the failed grids and the ``undeclared_measures``, which no typed table keeps.
+    """
+
+    def players_of(kind: str) -> DataFrame:
+        tables = materialize(current_tables(read_raw(spark, archive, kind), "boxscore_url"))
+        set_aside(failed_tables(tables), release, f"failed_{kind.removesuffix('s')}_grids")
+        return player_measures(tables, kind)
+
+    with new_release(spark, output) as release:
+        players = union_all(*run_together(spark, [partial(players_of, kind) for kind in DECLARED]))
+        stored = save_tables(spark, {"player_measures": players}, release)
+        stored |= save_tables(spark, {"measure_report": measure_report(stored["player_measures"])}, release)
+        set_aside(stored["measure_report"].where(~F.col("declared")), release, "undeclared_measures")
+    return stored

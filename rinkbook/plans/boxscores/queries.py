@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkbook.jobs import boxscores
 from rinkbook.models import impact
-from rinkbook.operators import penalties, periods, players, raw, scoring
+from rinkbook.operators import crosscheck, penalties, periods, players, raw, scoring
 from rinkbook.operators.tables import union_all
 from rinkbook.sources.catalog import read_path, read_table, table_path
 from rinkbook.staging import materialize, scratch_folder
@@ -109,6 +109,18 @@ def publish_boxscore_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def crosscheck_boxscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's goals by the summary, its skaters and the other goalies, and whether its game adds up."""
+    stored = boxscores.publish_checked_scores(spark, table_path(folder, "raw_tables"), scratch_folder(spark))
+    return stored["goal_checks"].select("game_id", "game_date", "team_abbr", *crosscheck.COUNTS, "verdict")
+
+
+def discover_player_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every measure in each site's goalie and skater headers, and whether a declared column takes it."""
+    stored = boxscores.publish_player_measures(spark, table_path(folder, "raw_tables"), scratch_folder(spark))
+    return stored["measure_report"]
+
+
 def skater_table(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per skater and game."""
     return players.skater_table(_current(spark, folder, "skaters"))
