@@ -2,25 +2,38 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkbook import schemas
 from rinkbook.functions.dates import WORKBOOK_TITLE
-from rinkbook.operators.lines import faulty_sheets, lines_table, unreadable_seasons
-from rinkbook.sources.catalog import read_aliases, save_tables, table_path, write_csv_tables
+from rinkbook.operators.lines import faulty_sheets, lines_table, typed_rows, unreadable_seasons
+from rinkbook.operators.linking import link_sheet_games
+from rinkbook.operators.raw import game_table
+from rinkbook.sources.archive import read_raw
+from rinkbook.sources.catalog import read_aliases, read_path, save_tables, table_path, write_csv_tables
 from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
-from rinkbook.sources.workbooks import read_workbooks, sheet_rows, unreadable_files
-from rinkbook.staging import materialize, run_together
+from rinkbook.sources.workbook_source import read_workbooks
+from rinkbook.sources.workbooks import sheet_rows, unreadable_files
+from rinkbook.staging import materialize, run_together, staged
 
 
-def import_workbooks(spark: SparkSession, workbooks_path: str, folder: str) -> DataFrame:
-    """The workbooks' sheet rows. Skipped and unreadable files go to the quarantine in ``folder``."""
-    scanned = materialize(read_workbooks(spark, workbooks_path))
+def import_workbooks(
+    spark: SparkSession, workbooks_path: str, folder: str, wanted: Column | None = None
+) -> DataFrame:
+    """The sheet rows of all or the ``wanted`` files. Unreadable ones go to the quarantine in ``folder``."""
+    scanned = materialize(read_workbooks(spark, workbooks_path, wanted))
     set_aside(unreadable_files(scanned), folder, "unreadable_files")
     return sheet_rows(scanned)
 
 
+def _report_sheets(rows: DataFrame, folder: str, title: str) -> None:
+    reports = {"faulty_sheets": faulty_sheets(rows), "unreadable_seasons": unreadable_seasons(rows, title)}
+    writes = [partial(set_aside, files, folder, name) for name, files in reports.items()]
+    run_together(rows.sparkSession, writes)
+
+
 def compile_sheets(
     rows: DataFrame, aliases: DataFrame, folder: str, title: str = WORKBOOK_TITLE
 ) -> DataFrame:
@@ -29,9 +42,7 @@ def compile_sheets(
     The quarantine in ``folder`` lists the sheets of an unknown width, which give no lines, and the files
     whose season can't be read, whose lines stay undated.
     """
-    reports = {"faulty_sheets": faulty_sheets(rows), "unreadable_seasons": unreadable_seasons(rows, title)}
-    writes = [partial(set_aside, files, folder, name) for name, files in reports.items()]
-    run_together(rows.sparkSession, writes)
+    _report_sheets(rows, folder, title)
     return lines_table(rows, aliases, title)
 
 
@@ -41,16 +52,47 @@ def lines_csv(release: str) -> str:
 
 
 def compile_lines(
-    spark: SparkSession, workbooks_path: str, aliases_path: str, output: str, title: str = WORKBOOK_TITLE
+    spark: SparkSession,
+    workbooks_path: str,
+    aliases_path: str,
+    output: str,
+    title: str = WORKBOOK_TITLE,
+    only: str | None = None,
 ) -> str:
     """Compile a folder of workbooks into ``book_lines.csv``, and return the release's folder.
 
-    ``title`` is the text that comes before the season in the workbooks' names. The release also holds
+    ``title`` is the text that comes before the season in the workbooks' names. With ``only``, such as a
+    league or a season, files whose path lacks that text are not opened. The release also holds
     ``sheet_lines.parquet``, the same lines with the file and row that each came from.
     """
     aliases = read_aliases(spark, aliases_path)
+    wanted = F.col("file_name").contains(only) if only else None
     with new_release(spark, output) as release:
-        lines = compile_sheets(import_workbooks(spark, workbooks_path, release), aliases, release, title)
+        rows = import_workbooks(spark, workbooks_path, release, wanted)
+        lines = compile_sheets(rows, aliases, release, title)
         lines = save_tables(spark, {"sheet_lines": lines}, release)["sheet_lines"]
         write_csv_tables(spark, {"book_lines": lines.select(*schemas.BOOK_LINES.names)}, release)
     return release
+
+
+def link_lines(
+    spark: SparkSession,
+    sheets_path: str,
+    aliases_path: str,
+    archive: str,
+    output: str,
+    title: str = WORKBOOK_TITLE,
+) -> dict[str, DataFrame]:
+    """Give the rows of the odds sheets the ids of their games in the archive.
+
+    Returns the release's ``linked_lines``, with prices, game and team, and the ``unlinked_lines`` in its
+    quarantine, whose ``status`` says why. The quarantine also lists the sheets that can't be read or dated.
+    """
+    rows, aliases = read_path(spark, sheets_path, schemas.ODDS_ROWS), read_aliases(spark, aliases_path)
+    linked = link_sheet_games(typed_rows(rows, title), aliases, game_table(read_raw(spark, archive)))
+    columns = [*schemas.SHEET_LINES.names, "team", "partner_idx", "status", "game_id"]
+    has_game = F.col("game_id").isNotNull()
+    with staged(linked.select(*columns)) as lines, new_release(spark, output) as release:
+        _report_sheets(rows, release, title)
+        stored = save_tables(spark, {"linked_lines": lines.where(has_game)}, release)
+        return stored | {"unlinked_lines": set_aside(lines.where(~has_game), release, "unlinked_lines")}

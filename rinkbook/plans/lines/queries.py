@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkbook import schemas
-from rinkbook.jobs.lines import compile_lines, compile_sheets, import_workbooks, lines_csv
+from rinkbook.jobs.lines import compile_lines, compile_sheets, import_workbooks, lines_csv, link_lines
 from rinkbook.operators import audits, lines, markets, sheet_checks
+from rinkbook.operators.tables import union_all
 from rinkbook.sources.catalog import read_csv_table, read_table, table_path
-from rinkbook.staging import scratch_folder
+from rinkbook.staging import materialize, scratch_folder
 
 
 def _sheets_and_aliases(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -24,6 +25,19 @@ def odds_row_dates(spark: SparkSession, folder: str) -> DataFrame:
     return dated.select("file_name", "row_idx", "season", "game_date")
 
 
+def carried_sheet_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """A date for every sheet row, taken from the nearest dated row above where its own can't be read."""
+    dated = odds_row_dates(spark, folder).drop("season")
+    return lines.carry_dates(materialize(dated))
+
+
+def link_sheet_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The game of every sheet row, found by its own team and date or through the other row of its pair."""
+    inputs = (table_path(folder, name) for name in ("odds_rows", "team_aliases", "raw_tables"))
+    rows = union_all(*link_lines(spark, *inputs, scratch_folder(spark)).values())
+    return rows.select("file_name", "row_idx", "team", "partner_idx", "status", "game_id", "team_abbr")
+
+
 def lines_table(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows of either width as one dated, team-coded, typed table of lines."""
     compiled = compile_sheets(*_sheets_and_aliases(spark, folder), scratch_folder(spark))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkbook.functions import dates, odds
 from rinkbook.operators import lines, tables
-from rinkbook.sources import workbooks
+from rinkbook.sources import workbook_source
 from rinkbook.sources.catalog import read_table, table_path
 
 
@@ -19,7 +19,7 @@ def _sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """What the scan made of each file: its width and number of rows, or the reason why it has none."""
-    scanned = workbooks.read_workbooks(spark, table_path(folder, "odds_workbooks"))
+    scanned = workbook_source.read_workbooks(spark, table_path(folder, "odds_workbooks"))
     return scanned.groupBy("file_name", "n_cols", "reason").agg(F.count("row_idx").alias("row_count"))
 
 

@@ -9,7 +9,8 @@ from rinkbook.jobs.lines import compile_lines, lines_csv
 from rinkbook.plans.lines import queries, steps
 from rinkbook.sources.catalog import read_csv_table
 from rinkbook.sources.releases import current_release
-from rinkbook.sources.workbooks import read_first_sheet, read_workbooks, sheet_rows
+from rinkbook.sources.workbook_source import read_workbooks
+from rinkbook.sources.workbooks import read_first_sheet, sheet_rows
 from tests import by_hand
 from tests.support import arrow_table, assert_same_rows, by_sql, day, quarantined, stored_rows
 
