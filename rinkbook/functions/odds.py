@@ -18,6 +18,11 @@ def implied_probability(decimal_odds: Column) -> Column:
     return 1 / decimal_odds
 
 
+def beats_price(chance: Column, decimal_odds: Column, min_edge: float) -> Column:
+    """Whether a chance of winning exceeds the one that a price implies by more than ``min_edge``."""
+    return chance - implied_probability(decimal_odds) > min_edge
+
+
 def probability_band(american_odds: Column, bands: int) -> Column:
     """Which of ``bands`` equal slices of 0 to 1 holds the implied probability, counted from 0.
 

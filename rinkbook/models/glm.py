@@ -1,11 +1,10 @@
 """Generalised linear models, fitted by one Spark aggregate per step and applied as column expressions."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,23 @@ from rinkbook.models import newton
 from rinkbook.staging import cached
 
 INTERCEPT = "intercept"
+# A step over fewer groups than this is quicker in one task than with a shuffle of the tasks' sums.
+GROUPS_PER_TASK = 200_000
+
+
+def binomial(score: Column) -> tuple[Column, Column, Column]:
+    """Log partition function, mean and variance of a win or loss with these log odds."""
+    longer_odds = F.exp(-F.abs(score))
+    log_partition = F.greatest(score, F.lit(0.0)) + F.log1p(longer_odds)
+    return log_partition, 1 / (1 + F.exp(-score)), longer_odds / (1 + longer_odds) / (1 + longer_odds)
+
+
+def poisson(score: Column) -> tuple[Column, Column, Column]:
+    """Log partition function, mean and variance of a count with this log mean."""
+    return (F.exp(score),) * 3
+
+
+FAMILIES = {"binomial": binomial, "poisson": poisson}
 
 
 @dataclass(frozen=True)
@@ -59,28 +75,41 @@ class LinearModel:
 def fit_glm(
     groups: DataFrame, features: Sequence[str], total: str, size: str, family: Callable, ridge: float = 0.0
 ) -> LinearModel:
-    """Fit a model of a family of :mod:`~rinkbook.models.newton` with an intercept, in the features' units.
+    """Fit a model of one of the ``FAMILIES`` with an intercept, in the features' units.
 
     Each row of ``groups`` stands for ``size`` observations with equal features, whose outcomes add up to
     ``total``. That has the same optimum as the single observations, and makes every step far smaller.
     ``ridge`` is the penalty per observation. MLlib's own solver takes full steps only, and one much repeated
     bet can make it diverge; this one returns the optimum or raises ``ArithmeticError``.
+
+    Loss, gradient and Hessian are sums of column expressions, so no row leaves the JVM.
     """
-    terms, columns = [INTERCEPT, *features], [total, size, *features]
+    terms, inputs = [INTERCEPT, *features], [F.lit(1.0), *map(F.col, features)]
+    outcomes, count, score = F.col(total), F.col(size), F.col("_score")
+    log_partition, mean, variance = family(score)
+    moments = {"_residual": count * mean - outcomes, "_weight": count * variance}
+    upper = np.triu_indices(len(terms))
+    summands = [
+        count * log_partition - outcomes * score,
+        *(F.col("_residual") * value for value in inputs),
+        *(F.col("_weight") * inputs[row] * inputs[column] for row, column in zip(*upper)),
+    ]
+    totals = F.array(*map(F.sum, summands))
 
     def sums_at(beta: np.ndarray) -> np.ndarray:
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = newton.likelihood_terms(batch, columns, beta, family).sum(axis=0)
-                yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
-
-        totals = examples.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value")
-        return np.array([[value for _, value in sorted(totals.collect())]])
-
-    with cached(groups.select(*columns)) as examples:
-        train_rows = examples.agg(F.zeroifnull(F.sum(size))).first()[0]
+        trial = LinearModel(dict(zip(terms, beta[0].tolist())), train_rows)
+        scored = examples.withColumn("_score", trial.linear_score()).withColumns(moments)
+        [(sums,)] = scored.agg(totals).collect()
+        hessian = np.empty((len(terms), len(terms)))
+        hessian[upper] = hessian.T[upper] = sums[1 + len(terms) :]
+        return np.array([[*sums[: 1 + len(terms)], *hessian.flat]])
+
+    numbers = (F.col(name).cast("double") for name in (total, *features))
+    with cached(groups.select(size, *numbers)) as stored:
+        distinct, train_rows = stored.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
         if not train_rows:
             return LinearModel(dict.fromkeys(terms), 0)
+        examples = stored.coalesce(distinct // GROUPS_PER_TASK + 1)
         penalty = np.array([0.0, *[ridge * train_rows] * len(features)])
         (estimates,) = newton.minimise(sums_at, 1, penalty).tolist()
     return LinearModel(dict(zip(terms, estimates)), train_rows)

@@ -1,29 +1,54 @@
-"""The goals model: how many goals a team scores, as a base for pricing totals."""
+"""The goals model: how many goals a team scores, and what that makes puck lines and totals worth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.functions.odds import implied_probability
-from rinkbook.models.glm import LinearModel, fit_glm
-from rinkbook.models.newton import poisson
+from rinkbook.functions.poisson import chance_above
+from rinkbook.models.glm import LinearModel, fit_glm, poisson
+from rinkbook.operators.bets import GAME_TEAM, join_for_both_sides
 from rinkbook.staging import materialize
 
 # A team is tired with this many days of rest or fewer, that is, if it played the day before.
 TIRED_DAYS_OFF = 1
 
 
-def fit_goals_model(bets: DataFrame) -> LinearModel:
-    """A Poisson regression of a team's goals on its side, both teams' fatigue and the market's prices."""
-    features = {
+def _features() -> dict[str, Column]:
+    return {
         "home": (F.col("home_away") == "H").cast("int"),
         "team_tired": (F.col("team_days_off") <= TIRED_DAYS_OFF).cast("int"),
         "opp_tired": (F.col("opp_days_off") <= TIRED_DAYS_OFF).cast("int"),
         "implied_prob": implied_probability(F.col("ml_odds_numeric")),
         "tot_handicap": F.col("tot_handicap"),
     }
+
+
+def fit_goals_model(bets: DataFrame) -> LinearModel:
+    """A Poisson regression of a team's goals on its side, both teams' fatigue and the market's prices."""
+    features = _features()
     groups = (
         bets.where(F.col("total_goals") >= 0)
         .groupBy(*(value.alias(name) for name, value in features.items()))
         .agg(F.count("*").alias("games"), F.sum("total_goals").alias("goals"))
     )
     return fit_glm(materialize(groups), list(features), total="goals", size="games", family=poisson)
+
+
+def price_goal_markets(bets: DataFrame, model: LinearModel) -> DataFrame:
+    """The fair chances of each distinct puck line and total on offer, by the goals that the model expects.
+
+    A team's rate in a game is the mean over its bets, and the two sides' goals are independent Poisson
+    counts. A push neither covers nor goes over or under. Without a rate for the opponent the chances are
+    null. ``bets`` is read twice.
+    """
+    expected = bets.withColumns(_features()).withColumn("rate", F.exp(model.linear_score()))
+    rates = expected.groupBy(*GAME_TEAM).agg(F.avg("rate").alias("rate"))
+    offers = bets.select(*GAME_TEAM, "opp_abbr", "pl_handicap", "tot_handicap").distinct()
+    own, other, total, nobody = F.col("team_rate"), F.col("opp_rate"), F.col("tot_handicap"), F.lit(0.0)
+    return join_for_both_sides(offers, rates, ["team_rate", "opp_rate"]).withColumns(
+        {
+            "cover_prob": chance_above(own, other, -F.col("pl_handicap")),
+            "over_prob": chance_above(own + other, nobody, total),
+            "under_prob": chance_above(nobody, own + other, -total),
+        }
+    )

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkbook.functions.odds import clamp_probability, implied_probability
-from rinkbook.models.glm import INTERCEPT, LinearModel, fit_glm
+from rinkbook.models.glm import INTERCEPT, LinearModel, binomial, fit_glm
 from rinkbook.models.goals import TIRED_DAYS_OFF
 from rinkbook.models.metrics import LOG_LOSS_MARGIN, brier_score, log_loss
-from rinkbook.models.newton import binomial
 from rinkbook.operators.bets import GAME_TEAM, join_for_both_sides
 from rinkbook.operators.rest import TEAM_DAY
 from rinkbook.operators.results import game_results, team_results

@@ -7,13 +7,14 @@ counts, so the fact table is read a single time however many iterations or thres
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkbook.functions.odds import implied_probability
-from rinkbook.models.glm import LinearModel, fit_glm
+from rinkbook.functions.odds import beats_price, implied_probability
+from rinkbook.models.glm import LinearModel, binomial, fit_glm
 from rinkbook.models.metrics import brier_score, forecast_metrics
-from rinkbook.models.newton import binomial
+from rinkbook.models.stages import DecimalOdds, NewtonRegression, ValueFlag
 from rinkbook.staging import materialize, run_together
 
 FEATURES = ["team_days_off", "opp_days_off", "ml_odds_numeric"]
@@ -41,9 +42,28 @@ def score_win_model(rows: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
+def win_pipeline(min_edge: float = MIN_EDGE) -> Pipeline:
+    """The same model as an MLlib pipeline, to be fitted to settled bets and saved.
+
+    Once fitted, it needs only both sides' rest and ``ml_odds_amer``, and adds ``est`` and ``is_value``.
+    """
+    stages = [
+        DecimalOdds(inputCol="ml_odds_amer", outputCol="ml_odds_numeric"),
+        NewtonRegression(inputCols=FEATURES, labelCol="win_loss_res_binary", predictionCol="est"),
+        ValueFlag(inputCol="ml_odds_numeric", predictionCol="est", outputCol="is_value", minEdge=min_edge),
+    ]
+    return Pipeline(stages=stages)
+
+
+def win_coefficients(model: PipelineModel) -> LinearModel:
+    """The regression within a fitted :func:`win_pipeline`."""
+    _, regression, _ = model.stages
+    return regression.linear_model()
+
+
 def _backtest(min_edge: float) -> list[Column]:
     """Aggregates scored counts to the number, the wins and the return of the value bets among them."""
-    taken = F.col("est") - implied_probability(F.col("ml_odds_numeric")) > min_edge
+    taken = beats_price(F.col("est"), F.col("ml_odds_numeric"), min_edge)
     staked, won = F.when(taken, F.col("bets")), F.when(taken, F.col("wins"))
     return [
         F.zeroifnull(F.sum(staked)).alias("games"),

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkbook.jobs.analysis import tune_win_model
-from rinkbook.models import elo, per_team, win
+from rinkbook.jobs.training import train_win_model
+from rinkbook.models import elo, goals, per_team, win
 from rinkbook.models.glm import LinearModel
-from rinkbook.models.goals import fit_goals_model
 from rinkbook.operators.markets import bookmaker_margin
 from rinkbook.plans.betting.queries import scores_odds_table
 from rinkbook.plans.lines.queries import closing_prices
 from rinkbook.plans.teams.queries import game_results
 from rinkbook.sources.catalog import table_path
 from rinkbook.staging import materialize, scratch_folder
+from rinkbook.streaming import forecasts
 
 
 def _counts_and_model(spark: SparkSession, folder: str) -> tuple[DataFrame, LinearModel]:
@@ -59,7 +60,22 @@ def team_win_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def goals_model(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the model of a team's goals: side, fatigue and the market's prices."""
-    return fit_goals_model(scores_odds_table(spark, folder)).to_table(spark)
+    return goals.fit_goals_model(scores_odds_table(spark, folder)).to_table(spark)
+
+
+def price_goal_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The goals model's chances for every puck line and total on offer."""
+    bets = materialize(scores_odds_table(spark, folder))
+    return goals.price_goal_markets(bets, goals.fit_goals_model(bets))
+
+
+def serve_win_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for the lines as they arrive, by a model trained on the archive, saved and loaded."""
+    model, output = scratch_folder(spark), scratch_folder(spark)
+    history = (table_path(folder, name) for name in ("raw_tables", "odds_rows", "team_aliases"))
+    train_win_model(spark, *history, model)
+    inputs = table_path(folder, "team_games"), table_path(folder, "book_lines")
+    return forecasts.serve_win_model(spark, model, *inputs, output).result()
 
 
 def tuned_win_model(spark: SparkSession, folder: str) -> DataFrame:
