@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.functions.hockey import win_points
@@ -27,9 +27,13 @@ SCALE = 400
 MAX_GAMES_PER_TASK = 100_000
 
 
-def _home_chance(home_elo, away_elo):
-    """The home side's expected result, for numbers and for columns alike."""
-    return 1 / (1 + 10 ** ((away_elo - home_elo) / SCALE))
+def win_chance(own_elo, other_elo):
+    """A side's expected result, at home or away, for numbers and for columns alike."""
+    return 1 / (1 + 10 ** ((other_elo - own_elo) / SCALE))
+
+
+def _home_result() -> Column:
+    return win_points(F.col("home_goals").cast("long") - F.col("away_goals"))
 
 
 def _replay(games: pa.Table) -> pa.Table:
@@ -42,7 +46,7 @@ def _replay(games: pa.Table) -> pa.Table:
         for _, home, away, home_start, away_start, result in day:
             home_elos.append(ratings.setdefault(home, home_start))
             away_elos.append(ratings.setdefault(away, away_start))
-            gains.append((home, away, K_FACTOR * (result - _home_chance(ratings[home], ratings[away]))))
+            gains.append((home, away, K_FACTOR * (result - win_chance(ratings[home], ratings[away]))))
         for home, away, gain in gains:
             ratings[home] += gain
             ratings[away] -= gain
@@ -90,7 +94,7 @@ def _with_ratings(games: DataFrame, earned: DataFrame) -> DataFrame:
 
 
 def _earned_after(earned: DataFrame, rated: DataFrame) -> DataFrame:
-    gain = K_FACTOR * (F.col("result") - _home_chance(F.col("home_elo"), F.col("away_elo")))
+    gain = K_FACTOR * (F.col("result") - win_chance(F.col("home_elo"), F.col("away_elo")))
     changes = earned.union(rated.select("home_team", gain)).union(rated.select("away_team", -gain))
     return changes.groupBy("team").agg(F.sum("points").alias("points"))
 
@@ -101,8 +105,7 @@ def elo_ratings(results: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK
     Ratings change at the end of the day, so games of one day don't affect each other.
     """
     spark, output = results.sparkSession, scratch_folder(results.sparkSession)
-    result = win_points(F.col("home_goals").cast("long") - F.col("away_goals")).alias("result")
-    needed = results.select("game_id", "game_date", "home_team", "away_team", result)
+    needed = results.select("game_id", "game_date", "home_team", "away_team", _home_result().alias("result"))
     earned, rated = spark.createDataFrame([], "team string, points double").limit(0), None
     with staged(needed) as games, relay() as store:
         for number, (part, size) in enumerate(independent_games(games, max_games_per_task)):
@@ -120,10 +123,18 @@ def elo_ratings(results: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK
         "away_team",
         "home_elo",
         "away_elo",
-        _home_chance(F.col("home_elo"), F.col("away_elo")).alias("home_prob"),
+        win_chance(F.col("home_elo"), F.col("away_elo")).alias("home_prob"),
     )
 
 
+def rating_gains(results: DataFrame) -> DataFrame:
+    """The ``gain`` in rating, or the loss, that each game brings each of its teams at the end of its day."""
+    rated = results.join(elo_ratings(results).select("game_id", "home_prob"), "game_id")
+    gain = K_FACTOR * (_home_result() - F.col("home_prob"))
+    sides = F.stack(F.lit(2), "home_team", gain, "away_team", -gain).alias("team_abbr", "gain")
+    return rated.select("game_date", sides)
+
+
 def elo_against_market(results: DataFrame, margins: DataFrame) -> DataFrame:
     """Elo and the market's margin-free chance, compared as forecasters of a home win in the priced games."""
     home_won = (F.col("home_goals") > F.col("away_goals")).cast("int")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkbook.jobs.features import build_feature_table
-from rinkbook.models import elo, strength
+from rinkbook.models import elo, outlook, strength
 from rinkbook.operators import circuits, rest, results
 from rinkbook.sources.catalog import read_table
-from rinkbook.staging import scratch_folder
+from rinkbook.staging import materialize, scratch_folder
 
 
 def rest_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +39,11 @@ def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return elo.elo_ratings(game_results(spark, folder))
 
 
+def season_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's expected wins and its chance of leading its circuit, as each season stood on 1 January."""
+    return outlook.season_outlook(materialize(game_results(spark, folder)))
+
+
 def schedule_components(spark: SparkSession, folder: str) -> DataFrame:
     """The circuits of teams that chains of games connect; ratings compare only within one."""
     return circuits.schedule_components(read_table(spark, folder, "team_games"))
