@@ -5,9 +5,22 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from rinkbook import schemas
 from rinkbook.functions.hockey import BANNERS, PERIODS
-from rinkbook.jobs import analysis, boxscores, end_to_end, features, lines, merge, scrape
+from rinkbook.jobs import (
+    analysis,
+    boxscores,
+    deliveries,
+    end_to_end,
+    features,
+    ledger,
+    lines,
+    merge,
+    scrape,
+    training,
+)
 from rinkbook.operators.goalies import REPORT_YEAR
 from rinkbook.operators.players import GOALIE_COLUMNS, GOALIE_MEASURES, GridColumns
 from rinkbook.plans.registry import all_queries
@@ -16,6 +29,7 @@ from rinkbook.sources.partitioned import superseded_releases
 from rinkbook.streaming import games as game_streams
 from rinkbook.streaming import lines as line_streams
 from rinkbook.streaming import pages as page_streams
+from rinkbook.streaming.forecasts import serve_win_model
 from rinkbook.streaming.landing import Pace
 
 # The required options of the commands, each named after the job's parameter.
@@ -28,6 +42,12 @@ OPTIONS = {
     "scoring_path": "folder in which scoring rows land",
     "goalies_path": "folder in which goalie rows land",
     "lines_path": "betting lines",
+    "sheets_path": "table of the rows of odds sheets",
+    "games_path": "schedule, as a table of team games",
+    "csv_path": "CSV file, or folder of them",
+    "columns": "name of a known table, or columns such as 'team string, goals int'",
+    "model_folder": "folder of the saved model",
+    "ledger": "folder of the bucketed scores, matchups and lines",
     "tables_folder": "folder of NAME.parquet tables",
     "archive": "folder of the raw archive",
     "store": "folder of the tables that hold all history",
@@ -54,6 +74,7 @@ def _goalie_columns(listed: str) -> GridColumns:
 # Optional settings that several commands share. One that is not given leaves the job's own default.
 SETTINGS = {
     "title": (str, "text before the season in the workbooks' names"),
+    "only": (str, "open only the workbooks whose path holds this text, such as a league or season"),
     "banners": (_banners, "further period banners, such as 'OT Period=OT,Penalty Shots=SHTOUT'"),
     "goalie_columns": (_goalie_columns, "further goalie measures, such as 'sv,so,pim'"),
 }
@@ -72,6 +93,12 @@ def run_query(spark: SparkSession, name: str, tables_folder: str, output: str |
         result.show(truncate=False)
 
 
+def load_csv(spark: SparkSession, csv_path: str, columns: str, output: str, multi_line: bool) -> None:
+    """Load CSV files as one typed table, finding its columns by each file's own header."""
+    schema = schemas.TABLES.get(columns) or StructType.fromDDL(columns)
+    deliveries.load_csv_folder(spark, csv_path, schema, output, multi_line)
+
+
 def list_superseded(spark: SparkSession, output: str) -> None:
     """List the releases in an output folder that nothing reads any more."""
     for folder in superseded_releases(spark, output):
@@ -125,12 +152,22 @@ def build_parser() -> argparse.ArgumentParser:
     publish = command("publish", boxscores.publish_boxscores, "archive", "output", *structuring)
     publish.add_argument("--strict", action="store_true", help="stop if a game has more than two teams")
     command("publish-goalies", boxscores.publish_goalies, "archive", "output", "goalie_columns")
+    command("publish-checked", boxscores.publish_checked_scores, "archive", "output", "banners")
+    command("publish-measures", boxscores.publish_player_measures, "archive", "output")
     workbooks = ("workbooks_path", "aliases_path", "title")
-    command("compile-lines", lines.compile_lines, *workbooks, "output")
+    command("compile-lines", lines.compile_lines, *workbooks, "only", "output")
+    history = ("archive", "sheets_path", "aliases_path", "title")
+    command("link-lines", lines.link_lines, *history, "output")
+    load = command("load-csv", load_csv, "csv_path", "columns", "output")
     settle = command("settle", analysis.settle_delivery, "tables_folder", "lines_path", "output")
-    settle.add_argument(
-        "--single-line", dest="multi_line", action="store_false", help="split files: no text spans lines"
-    )
+    for reading_csv in (load, settle):
+        reading_csv.add_argument(
+            "--single-line", dest="multi_line", action="store_false", help="split files: no text spans lines"
+        )
+    command("build-ledger", ledger.build_ledger, "tables_folder", "lines_path", "ledger")
+    from_ledger = command("settle-ledger", ledger.publish_bets, "ledger", "output")
+    from_ledger.add_argument("--lines", dest="lines_path", help="lines to settle instead of the ledger's own")
+    command("train", training.train_win_model, *history, "model_folder")
     reports = command("reports", analysis.deliver_reports, "tables_folder", "lines_path", "output")
     reports.add_argument("--goalie-year", type=int, default=REPORT_YEAR)
     tune = command("tune", analysis.tune_win_model, "tables_folder", "lines_path", "output")
@@ -147,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream("stream-goalies", game_streams.maintain_goalie_totals, "goalies_path")
     stream("stream-workbooks", line_streams.compile_landed_workbooks, *workbooks)
     stream("stream-bets", line_streams.settle_as_they_arrive, "scoring_path", "lines_path")
+    stream("stream-forecasts", serve_win_model, "model_folder", "games_path", "lines_path")
 
     command("superseded", list_superseded, "output")
     query = command("query", run_query, "tables_folder")

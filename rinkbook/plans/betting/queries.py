@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkbook.jobs import analysis
+from rinkbook.jobs import analysis, ledger
 from rinkbook.jobs.end_to_end import build_from_sources
 from rinkbook.models import bootstrap
 from rinkbook.operators import audits, bets, markets, returns
@@ -30,6 +30,13 @@ def scores_odds_table(spark: SparkSession, folder: str) -> DataFrame:
     return bets.scores_odds_table(*(read_table(spark, folder, name) for name in BET_INPUTS))
 
 
+def ledger_scores_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """The same bets, settled without a shuffle from tables that are stored in buckets by team and date."""
+    stored = scratch_folder(spark)
+    ledger.build_ledger(spark, folder, table_path(folder, "book_lines"), stored)
+    return ledger.settle_ledger(spark, stored)
+
+
 def dropped_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many scoring rows of each year never become settled bets, and why."""
     return audits.dropped_rows_audit(*(read_table(spark, folder, name) for name in BET_INPUTS))

@@ -43,3 +43,10 @@ def write_raw_daily(spark: SparkSession, folder: str) -> DataFrame:
     daily = scratch_folder(spark)
     archive.write_raw_daily(read_raw(spark, folder), daily)
     return archive.read_raw(spark, daily)
+
+
+def shelved_goalie_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The goalie tables alone, read from their shelf of the daily archive."""
+    daily = scratch_folder(spark)
+    archive.write_raw_daily(read_raw(spark, folder), daily)
+    return archive.read_raw(spark, daily, "goalies")

@@ -1,17 +1,20 @@
 """CSV files are read by header name, and what is wrong with them is never passed over."""
 
+import gzip
+
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from rinkbook import schemas
+from rinkbook import cli, schemas
 from rinkbook.jobs.analysis import settle, settle_delivery
+from rinkbook.jobs.deliveries import load_csv_folder
 from rinkbook.operators.returns import overall_roi
-from rinkbook.sources import delimited
-from rinkbook.sources.catalog import load_tables, read_csv_table, read_table
-from rinkbook.sources.delimited import MissingColumnError, malformed, scan_csv, well_formed, write_csv
+from rinkbook.sources import delimited, headers
+from rinkbook.sources.catalog import load_tables, read_aliases, read_csv_table, read_table
+from rinkbook.sources.delimited import malformed, scan_csv, well_formed, write_csv
+from rinkbook.sources.headers import MissingColumnError
 from rinkbook.sources.releases import current_release
-from tests.support import assert_same_rows, by_sql, day, settings
+from tests.support import assert_same_rows, by_sql, day, plan_of, settings
 
 SCORES = schemas.struct(team=schemas.TEXT, played=schemas.DATE, goals=schemas.INT)
 # Deliberately spoilt for the test.
@@ -36,11 +39,70 @@ def test_malformed_rows_are_named_or_stop_the_job(spark, tmp_path):
         read_csv_table(spark, str(path), SCORES).count()
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("team,played,goals\n1,NA,2\n")
-    (tmp_path / "other.csv").write_text("goals,played,team\n1,NA,2\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="header|FAILED_READ_FILE"):
-        read_csv_table(spark, str(tmp_path), SCORES).collect()
+@pytest.fixture
+def exports(tmp_path) -> str:
+    """A folder in which no two files are alike. Team A scored 1 goal, B 2, and so on."""
+    files = {
+        "plain.csv": "team,played,goals\nA,NA,1\n",
+        "row numbers [1] 50%+.csv": '"",team,played,goals\n7,B,NA,2\n',
+        "notes.csv": 'note,goals,PLAYED, Team ,note\n"x, ""y""",3,NA,C,z\n',
+        "twice.csv": "goals,team,played,GOALS,,\n4,D,NA,0,,\n",
+        "windows.csv": "\ufeffplayed,team,goals\r\nNA,E,5\r\n",
+        "late start.csv": "\n\nplayed,goals,team\nNA,6,F\n",
+        "header only.csv": "team,goals,played,a.b `c`\n",
+        "empty.csv": "",
+        "_hidden.csv": "nothing\n",
+    }
+    (folder := tmp_path / "exports").mkdir()
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b"goals,played,team\n7,NA,G\n"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_file_is_read_by_its_own_header(spark, exports, multi_line):
+    capitalised = schemas.struct(Team=schemas.TEXT, GOALS=schemas.INT)
+    rows = read_csv_table(spark, exports, capitalised, multi_line)
+    assert rows.columns == ["Team", "GOALS"]
+    assert_same_rows(rows, zip("ABCDEFG", range(1, 8)))
+    assert "Exchange" not in plan_of(rows) and "Python" not in plan_of(rows)
+
+
+def test_the_headers_of_many_files_are_read_in_tasks(spark, exports, monkeypatch):
+    expected = headers.files_by_header(spark, exports)
+    monkeypatch.setattr(headers, "FILES_PER_TASK", 3)
+    monkeypatch.delattr(headers, "_read_through_hadoop")
+    assert headers.files_by_header(spark, exports) == expected and len(expected) == 8
+
+
+def test_a_header_may_span_lines_and_a_folder_be_empty(spark, tmp_path):
+    assert read_csv_table(spark, str(tmp_path), SCORES).collect() == []
+    (tmp_path / "one.csv").write_text('"long\nnote",goals,played,team\n"a\nb",2,NA,A\n')
+    assert_same_rows(read_csv_table(spark, str(tmp_path), SCORES), [("A", None, 2)])
+
+
+def test_an_alias_list_may_have_row_numbers_and_names_of_its_own(spark, tmp_path):
+    for header in (",team,team_abbr", ",spelling,code"):
+        (tmp_path / "aliases.csv").write_text(f"{header}\n1,Alpha,AAA\n")
+        assert_same_rows(read_aliases(spark, f"{tmp_path}/aliases.csv"), [("Alpha", "AAA")])
+
+
+def test_a_load_reports_what_it_ignored_and_refuses_a_file_without_a_column(spark, exports, tmp_path):
+    (tmp_path / "exports" / "spoilt.csv").write_text("goals,team,played\nmany,H,NA\n")
+    stored = load_csv_folder(spark, exports, SCORES, output := f"{tmp_path}/out")
+    assert_same_rows(stored["rows"].select("team", "ignored_columns"), zip("ABCDEFG", [0, 1, 2, 3, 0, 0, 0]))
+    ignored = {row.file.rpartition("/")[2]: row.ignored for row in stored["files"].collect()}
+    assert ignored["twice.csv"] == [(3, "GOALS"), (4, ""), (5, "")] and ignored["plain.csv"] == []
+    [(file, cells, reason)] = stored["malformed_rows"].collect()
+    assert file.endswith("/spoilt.csv") and (cells, reason) == (["many", "H", None], "goals is no int")
+
+    (tmp_path / "exports" / "short.csv").write_text("team,goals\nI,9\n")
+    with pytest.raises(MissingColumnError, match="short.csv has no column played"):
+        load_csv_folder(spark, exports, SCORES, output)
+    assert current_release(spark, output).endswith("01")
+    cli.main(["load-csv", f"--csv={exports}", "--columns=team string, goals int", f"--output={output}"])
+    assert spark.read.parquet(f"{current_release(spark, output)}/rows.parquet").count() == 8
 
 
 def test_large_tables_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
