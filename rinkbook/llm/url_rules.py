@@ -7,7 +7,7 @@ support and confidence become rules, and the most confident one that matches dec
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.operators.skew import join_summary
+from rinkbook.operators.tables import union_all
 from rinkbook.staging import staged
 
 ALLOW, BLOCK = "allow", "block"
+# Proposed combinations are counted in passes of this many, which bounds the index that tasks are sent.
+CANDIDATES_PER_PASS = 200_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -77,19 +80,50 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(words(host, "host"), words(path, "path")))
 
 
-def _baskets(examples: DataFrame, base_rate: float, least: float, max_tokens: int) -> DataFrame:
-    """Each example's verdict with its frequent tokens, the most telling first, as ``items``."""
-    blocked = F.col("blocked")
-    tokens = examples.select("url", blocked, F.explode_outer("tokens").alias("token"))
-    # How far the token's share of blocked addresses lies from the overall one, up to a constant factor.
-    surprise = F.abs(F.count_if(blocked) - base_rate * F.count("*")) / F.sqrt(F.count("*"))
-    counted = tokens.groupBy("token").agg(F.count("*").alias("count"), surprise.alias("surprise"))
-    frequent = counted.where(F.col("count") >= least).dropna()
-    ranked = F.collect_list(F.when(F.col("surprise").isNotNull(), F.struct("surprise", "token")))
-    telling = F.slice(F.sort_array(ranked, asc=False)["token"], 1, max_tokens)
-    items = F.array_append(telling, F.when(blocked, BLOCK).otherwise(ALLOW))
-    joined = join_summary(tokens, frequent, ["token"], "left")
-    return joined.groupBy("url", "blocked").agg(items.alias("items")).select("items")
+def _baskets(examples: DataFrame, least: float) -> DataFrame:
+    """Each example's ``verdict`` with all its ``tokens`` that are frequent with that verdict, in order."""
+    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("verdict")
+    tokens = examples.select("url", verdict, F.explode_outer("tokens").alias("token"))
+    frequent = tokens.groupBy("token", "verdict").count().where(F.col("count") >= least)
+    listed = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("token"))))
+    joined = join_summary(tokens, frequent, ["token", "verdict"], "left")
+    return joined.groupBy("url", "verdict").agg(listed.alias("tokens")).drop("url")
+
+
+def _grown(baskets: DataFrame, support: float, confidence: float, rule_tokens: int) -> DataFrame:
+    """The combinations of tokens from which FP-growth concludes a verdict."""
+    items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    rules = FPGrowth(minSupport=support, minConfidence=confidence).fit(items).associationRules
+    wanted = F.col("consequent")[0].isin(ALLOW, BLOCK) & (F.size("antecedent") <= rule_tokens)
+    return rules.where(wanted).select(F.sort_array("antecedent"))
+
+
+def _enumerated(baskets: DataFrame, least: float, rule_tokens: int) -> DataFrame:
+    """The short combinations that come ``least`` times with one verdict, by listing each basket's."""
+    partial = baskets.groupBy("verdict", "tokens").count().withColumn("taken", F.slice("tokens", 1, 0))
+    taken = F.array_append("taken", F.col("col")).alias("taken")
+    later, levels = F.slice("tokens", F.col("pos") + 2, F.size("tokens")).alias("tokens"), []
+    for _ in range(rule_tokens):
+        partial = partial.select("*", F.posexplode("tokens")).select("verdict", "count", taken, later)
+        levels.append(partial)
+    counted = union_all(*levels).groupBy("taken", "verdict").agg(F.sum("count").alias("count"))
+    return counted.where(F.col("count") >= least).select("taken")
+
+
+def _proposed(
+    baskets: DataFrame, support: float, confidence: float, rule_tokens: int, example_tokens: int
+) -> DataFrame:
+    """Every combination that can be a rule, and some that can't.
+
+    FP-growth lists all subsets of a frequent basket, however short the rules are to be, so long baskets are
+    mined apart. What is frequent in the whole is frequent in one of the parts (Savasere, Omiecinski and
+    Navathe, 1995), though it need not be confident there.
+    """
+    is_long = F.size("tokens") > example_tokens
+    if not (long_baskets := baskets.where(is_long).count()):
+        return _grown(baskets, support, confidence, rule_tokens).distinct()
+    grown = _grown(baskets.where(~is_long), support, 0.0, rule_tokens)
+    return grown.union(_enumerated(baskets.where(is_long), support * long_baskets, rule_tokens)).distinct()
 
 
 def _recounted(candidates: Sequence[Sequence[str]], examples: DataFrame, total: int) -> Iterator[MinedRule]:
@@ -131,10 +165,8 @@ def mine_rules(
     Rows with a null in either column are ignored, and repeated ones count once. A rule needs
     ``min_support`` of the examples, and ``min_examples`` at least.
 
-    FP-growth lists every subset of a frequent combination, so an example proposes rules with only its
-    ``example_tokens`` most telling tokens; what is proposed is then counted on all tokens. That also bounds
-    the rules whatever the input: by the combinations of up to ``rule_tokens`` of those, divided by
-    ``min_support``, or 298,000 with the defaults.
+    No token is left out: the result is that of counting every combination of up to ``rule_tokens``.
+    ``example_tokens`` only says up to how many frequent tokens an example is mined by FP-growth.
     """
     examples = labelled.select(F.col(url).alias("url"), F.col(blocked).alias("blocked")).dropna().distinct()
     tokens = url_tokens(url_host(F.col("url")), url_path(F.col("url")))
@@ -144,16 +176,15 @@ def mine_rules(
             return []
         # Half an example less keeps rounding from raising the count that FP-growth derives from the share.
         least = max(min_support * total, min_examples - 0.5)
-        with staged(_baskets(examples, total_blocked / total, least, example_tokens)) as baskets:
-            mined = FPGrowth(minSupport=least / total, minConfidence=min_confidence).fit(baskets)
-            gives_verdict = F.col("consequent")[0].isin(ALLOW, BLOCK)
-            proposed = mined.associationRules.where(gives_verdict & (F.size("antecedent") <= rule_tokens))
-            candidates = [sorted(row.antecedent) for row in proposed.select("antecedent").collect()]
-        return _without_shadowed(
-            rule
-            for rule in _recounted(candidates, examples, total)
-            if rule.confidence >= min_confidence and rule.support >= least / total
-        )
+        support, rules = least / total, []
+        with staged(_baskets(examples, least)) as baskets:
+            proposed = _proposed(baskets, support, min_confidence, rule_tokens, example_tokens)
+            candidates = (combination for (combination,) in proposed.toLocalIterator())
+            while some := list(islice(candidates, CANDIDATES_PER_PASS)):
+                frequent = (rule for rule in _recounted(some, examples, total) if rule.support >= support)
+                confident = [rule for rule in frequent if rule.confidence >= min_confidence]
+                rules = _without_shadowed(rules + confident)
+        return rules
 
 
 def _first_mined(rules: Sequence[MinedRule], tokens: Column) -> Column:

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from rinkbook.llm import queries
+from rinkbook.llm import queries, url_rules
 from rinkbook.llm.url_rules import MinedRule, judge_urls, mine_rules
 from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, rows_of, stored_rows
@@ -79,6 +79,37 @@ def test_mined_rules_decide_as_the_best_of_all_combinations(spark):
     assert sum((row.verdict == "block") == blocked for row, (_, blocked) in zip(judged, held_out)) > 470
 
 
+@pytest.mark.parametrize("short_share", [0.0, 0.6])
+def test_rules_on_pairs_are_found_among_many_tokens(spark, monkeypatch, short_share):
+    monkeypatch.setattr(url_rules, "CANDIDATES_PER_PASS", 1000)
+    chance, words, rows = random.Random(2), [f"w{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"], []
+    for number in range(600):
+        # Made-up addresses, of which neither the first nor the second folder says anything alone.
+        first, second = chance.choice(["red", "blue"]), chance.choice(["cat", "dog"])
+        filler = chance.sample(words, 3 if chance.random() < short_share else 18)
+        is_bad = (first == "red") == (second == "cat")
+        url = "/".join(["http://a.test", first, second, *filler, str(number)])
+        rows.append((url, is_bad != (number % 50 == 0)))
+
+    seen, hits = Counter(), Counter()
+    for url, blocked in rows:
+        parts = [part for size in (1, 2, 3) for part in combinations(tokens_of(url), size)]
+        seen.update(parts)
+        hits.update((part, "block" if blocked else "allow") for part in parts)
+    sound = {
+        part: (verdict, count / seen[part], count / 600)
+        for (part, verdict), count in hits.items()
+        if count >= 30 and count / seen[part] >= 0.8
+    }
+    expected = {
+        (part, *rule)
+        for part, rule in sound.items()
+        if not any(set(other) < set(part) and sound[other][1] >= rule[1] for other in sound)
+    }
+    assert {("path:cat", "path:red"), ("path:blue", "path:cat")} < {part for part, *_ in expected}
+    assert set(mine_rules(corpus(spark, rows, LABELLED), min_examples=30)) == expected
+
+
 def test_a_long_common_path_does_not_blow_up_the_mining(spark):
     path = prose(0, 60).replace(" ", "/")
     rows = [
