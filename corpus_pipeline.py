@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``. It reads the columns of t
 any others, and gives no rows for no rows. All but the last return those columns.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from rinkbook.llm.lsh_forest import near_duplicates
 from rinkbook.llm.queries import mix_documents, pack_documents, read_corpus_table
 from rinkbook.staging import materialize, relay
 
+log = logging.getLogger(__name__)
+
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# A language must need this share fewer bits than any other to count as identified.
-MIN_LANGUAGE_SCORE = 0.05
+# A text is in a language if that saves at least 5% of the 8 bits that a byte takes as it is.
+MAX_LANGUAGE_ENTROPY = 7.6
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -34,12 +38,17 @@ def _take(keyed: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the labelled ones teach.
+    """Drop the documents that are in none of the languages that the labelled ones teach.
 
-    Null texts and those without a letter go. A null ``lang`` is no reason to go, unless no row has one.
+    Null texts and those without a letter go. A text that fits two languages equally well stays, and a null
+    ``lang`` is no reason to go. If no row teaches a language, all rows are passed on with a warning.
     """
-    identified = identify_languages(docs, train_language_model(docs), keep=COLUMNS)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(*COLUMNS)
+    model = train_language_model(docs)
+    if not model.automata:
+        log.warning("no document has both a language and a letter, so none is dropped for its language")
+        return docs.select(*COLUMNS)
+    identified = identify_languages(docs, model, keep=COLUMNS)
+    return identified.where(F.col("entropy") <= MAX_LANGUAGE_ENTROPY).select(*COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,10 +21,14 @@ from rinkbook.llm.batches import map_texts, use_small_batches
 from rinkbook.llm.sampling import lottery, shortlist_share
 
 UNDETERMINED = "und"
-# Texts are parsed in windows of this many bytes, all side by side. A phrase ends with its window.
+# Texts are parsed in windows of this many bytes, all side by side, in up to this many passes.
 WINDOW_BYTES = 256
+PASSES = 3
 # What it costs to write a byte, or a phrase's length, outright.
 LITERAL_BITS = 8
+# The model goes to every task, so it has at most this many languages, which share this much specimen text.
+MAX_LANGUAGES = 2048
+ALL_SPECIMEN_BYTES = 1 << 22
 
 _PADDING, _UNKNOWN = 0, 1
 
@@ -37,6 +41,17 @@ def letters_only(texts: pa.Array) -> list[bytes]:
     return [b" %b " % text.strip() if any_letter else b"" for text, any_letter in zip(words, has_letter)]
 
 
+class Windows:
+    """Texts cut into ``columns`` of bytes, padded with 0, and the numbers of their texts as ``owners``."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        counts = [-(-len(text) // WINDOW_BYTES) for text in texts]
+        padded = b"".join(text.ljust(count * WINDOW_BYTES, b"\0") for text, count in zip(texts, counts))
+        self.columns = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T.copy()
+        self.texts, self.owners = len(texts), np.repeat(np.arange(len(texts)), counts)
+        self.continues = np.diff(self.owners, prepend=-1) == 0
+
+
 @dataclass(frozen=True)
 class SuffixAutomaton:
     """Accepts exactly the substrings of a specimen. ``edges`` has rows of state, byte and next state."""
@@ -72,11 +87,8 @@ class SuffixAutomaton:
         edges = [(state, *move) for state, own_moves in enumerate(moves) for move in own_moves.items()]
         return cls(len(specimen), np.array(edges, np.int32).reshape(-1, 3))
 
-    def phrases(self, windows: np.ndarray) -> np.ndarray:
-        """The number of longest matches in each column of bytes, in which 0 is padding.
-
-        A byte that the specimen lacks is a phrase of its own.
-        """
+    def _parser(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """A table of moves that begins anew where a match ends, each byte's column, and the first row."""
         sources, labels, targets = self.edges.T
         alphabet = labels[sources == 0]
         symbols = np.full(256, _UNKNOWN, np.int32)
@@ -88,13 +100,38 @@ class SuffixAutomaton:
         restart[_PADDING] -= 1
         table = np.tile(restart.astype(np.int32), stuck + 1)
         table[sources * width + symbols[labels]] = targets * 2 * width
+        return table, symbols, stuck * width
+
+    def phrases(self, windows: Windows) -> np.ndarray:
+        """The number of longest matches in each whole text. A byte that the specimen lacks is one of its own.
 
-        rows, counts = np.full(windows.shape[1], stuck * width), np.zeros(windows.shape[1], np.int32)
-        for step in windows:
-            entries = table.take(rows + symbols.take(step))
-            counts += entries & 1
-            rows = entries >> 1
-        return counts
+        All windows are parsed at once, and again if the window before them ended in another state than they
+        began in. Two parses of a text soon fall into step, so few are wrong twice; those are parsed in turn.
+        """
+        table, symbols, first_row = self._parser()
+        starts, counts = np.full(len(windows.owners), first_row), np.zeros(len(windows.owners), np.int64)
+        ends, wrong = starts.copy(), np.arange(len(starts))
+        for _ in range(PASSES):
+            starts[wrong] = rows = np.where(windows.continues[wrong], ends[wrong - 1], first_row)
+            begun = np.zeros(len(wrong), np.int32)
+            for step in windows.columns.take(wrong, axis=1):
+                entries = table.take(rows + symbols.take(step))
+                begun += entries & 1
+                rows = entries >> 1
+            counts[wrong], ends[wrong] = begun, rows
+            wrong = np.flatnonzero(windows.continues & (starts != np.roll(ends, 1)))
+
+        moves = memoryview(table)
+        for window in wrong:
+            while window < len(starts) and windows.continues[window] and starts[window] != ends[window - 1]:
+                starts[window] = row = int(ends[window - 1])
+                begun = 0
+                for symbol in symbols[windows.columns[:, window]].tolist():
+                    entry = moves[row + symbol]
+                    begun, row = begun + (entry & 1), entry >> 1
+                counts[window], ends[window] = begun, row
+                window += 1
+        return np.bincount(windows.owners, counts, windows.texts)
 
 
 @dataclass(frozen=True)
@@ -105,32 +142,32 @@ class LanguageModel:
 
     def entropies(self, texts: Sequence[bytes]) -> np.ndarray:
         """Bits per byte of each text (in rows) under each language (in columns)."""
-        counts = [-(-len(text) // WINDOW_BYTES) for text in texts]
-        padded = b"".join(text.ljust(count * WINDOW_BYTES, b"\0") for text, count in zip(texts, counts))
-        windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES).T.copy()
-        owners = np.repeat(np.arange(len(texts)), counts)
-        bits = np.empty((len(texts), len(self.automata)))
+        windows, bits = Windows(texts), np.empty((len(texts), len(self.automata)))
         for column, automaton in enumerate(self.automata.values()):
-            phrases = np.bincount(owners, automaton.phrases(windows), len(texts))
-            bits[:, column] = phrases * (log2(automaton.specimen_bytes) + LITERAL_BITS)
+            bits[:, column] = automaton.phrases(windows) * (log2(automaton.specimen_bytes) + LITERAL_BITS)
         return bits / np.array([max(len(text), 1) for text in texts])[:, None]
 
     def identify(self, texts: pa.Array) -> pa.Array:
-        """Structs of ``lang_pred`` and ``score``, from the whole texts and nothing else.
+        """Structs of ``lang_pred``, ``score`` and ``entropy``, from the whole texts and nothing else.
 
         The score is the share of bits that the winner saves against the runner-up, or against writing the
         bytes out if that is cheaper. So it is 0 for a tie, which goes to the first name, and for a script
         that no specimen has. Without a letter in the text or a language in the model, it is 0 with ``und``.
+        The entropy is the winner's own bits per byte, and null for ``und``. Unlike the score, it tells
+        whether a text is in a learned language at all, however close two of those are.
         """
         letters = letters_only(texts)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        lowest = np.full(len(texts), np.nan)
         if self.automata and len(rows := np.flatnonzero(list(map(len, letters)))):
             entropies = self.entropies([letters[row] for row in rows])
             names[rows] = np.array(list(self.automata), object)[entropies.argmin(axis=1)]
             entropies.sort(axis=1)
             rival = entropies[:, 1:].min(axis=1, initial=LITERAL_BITS)
             scores[rows] = (1 - entropies[:, 0] / rival).clip(min=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+            lowest[rows] = entropies[:, 0]
+        fields = [pa.array(names, pa.string()), scores, pa.array(lowest, mask=np.isnan(lowest))]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "entropy"])
 
 
 def _specimen(texts: Sequence[bytes], limit: int) -> bytes:
@@ -146,7 +183,6 @@ def _specimen(texts: Sequence[bytes], limit: int) -> bytes:
 
 def train_language_model(
     docs: DataFrame,
-    key: str = "doc_id",
     text: str = "text",
     label: str = "lang",
     sample_docs: int = 256,
@@ -154,17 +190,20 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn each label from a sample of ``sample_docs`` documents, of which ``specimen_bytes`` are kept.
 
-    The key only draws the sample. Rows without a label or without a letter teach nothing, and repeated texts
-    count once. The model takes at most 36 bytes for each byte of specimen, whatever the corpus's size.
+    Rows without a label or without a letter teach nothing, and repeated texts count once; neither thins the
+    sample. The model takes at most 36 bytes for each byte of specimen, whatever the corpus's size. More than
+    ``MAX_LANGUAGES`` labels raise ``ValueError``.
     """
-    columns = lottery(key, text).alias("ticket"), F.col(label).alias("lang"), F.col(text).alias("text")
-    labelled = docs.select(*columns).where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().collect()
+    columns = lottery(text).alias("ticket"), F.col(label).alias("lang"), F.col(text).alias("text")
+    labelled = docs.select(*columns).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).take(MAX_LANGUAGES + 1)
     if not sizes:
         return LanguageModel({})
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
+    specimen_bytes = min(specimen_bytes, ALL_SPECIMEN_BYTES // len(sizes))
     shares = [F.lit(part) for lang, size in sizes for part in (lang, shortlist_share(sample_docs, size))]
-    is_drawn = F.col("ticket") < F.create_map(*shares)[F.col("lang")]
-    shortlist = labelled.where(is_drawn & F.col("text").rlike(r"\p{L}")).distinct()
+    shortlist = labelled.where(F.col("ticket") < F.create_map(*shares)[F.col("lang")]).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
     sample = shortlist.withColumn("turn", turn).where(F.col("turn") <= sample_docs)
 
@@ -192,5 +231,5 @@ def identify_languages(
     A null text counts as empty. This needs no shuffle.
     """
     use_small_batches(docs.sparkSession)
-    found = map_texts(model.identify, text, "struct<lang_pred: string, score: double>")
+    found = map_texts(model.identify, text, "struct<lang_pred: string, score: double, entropy: double>")
     return docs.select(F.struct(*keep).alias("kept"), found.alias("found")).select("kept.*", "found.*")

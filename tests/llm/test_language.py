@@ -1,15 +1,23 @@
 """The automata against searching the specimen itself, and accuracy on documents that were held out."""
 
 import zlib
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rinkbook.llm import queries
-from rinkbook.llm.language import SuffixAutomaton, identify_languages, train_language_model
+from rinkbook.llm import language, queries
+from rinkbook.llm.language import (
+    LanguageModel,
+    SuffixAutomaton,
+    Windows,
+    identify_languages,
+    train_language_model,
+)
 from tests.llm.support import corpus, odd_texts, prose
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, frame, rows_of, stored_rows
 
 LABELLED = "doc_id long, text string, lang string"
 # Made-up languages with the same letters in other orders.
@@ -29,11 +37,36 @@ def phrases_by_hand(text: bytes, specimen: bytes) -> int:
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1))
 def test_phrases_are_the_longest_matches(specimen, texts):
-    windows = np.array([list(text.encode().ljust(40, b"\0")) for text in texts], np.uint8).T
+    with patch.object(language, "WINDOW_BYTES", 3):
+        windows = Windows([text.encode() for text in texts])
     expected = [phrases_by_hand(text.encode(), specimen.encode()) for text in texts]
     assert SuffixAutomaton.build(specimen.encode()).phrases(windows).tolist() == expected
 
 
+def test_predictions_and_scores_are_those_of_a_plain_parse_of_long_texts():
+    specimens = {lang: f" {prose(1, 400, parts)} ".encode() for lang, parts in SYLLABLES.items()}
+    model = LanguageModel({lang: SuffixAutomaton.build(specimen) for lang, specimen in specimens.items()})
+    # One text is a single phrase of many windows, and the other repeats itself throughout.
+    texts = [prose(1, 400, SYLLABLES["bb"]), "ka" * 3000]
+    texts += [prose(2, 900, parts) for parts in SYLLABLES.values()]
+    expected = []
+    for letters in (f" {text} ".encode() for text in texts):
+        (best, lang), (second, _), _ = sorted(
+            (phrases_by_hand(letters, specimen) * (np.log2(len(specimen)) + 8) / len(letters), lang)
+            for lang, specimen in specimens.items()
+        )
+        expected.append((lang, 1 - best / min(second, 8), best))
+    assert_same_rows([row.values() for row in model.identify(pa.array(texts)).to_pylist()], expected)
+
+
+def test_empty_texts_and_copies_do_not_crowd_out_a_language(spark):
+    real = [(seed, prose(seed, 40, SYLLABLES["bb"]), "bb") for seed in range(30)]
+    filler = spark.range(200_000).selectExpr("id", f"if(id % 2 = 0, '', '{real[0][1]}')", "'bb'")
+    docs = frame(spark, LABELLED, real)
+    alone, crowded = (train_language_model(rows).automata["bb"] for rows in (docs, docs.union(filler)))
+    assert crowded.specimen_bytes == alone.specimen_bytes
+
+
 def test_rare_languages_whole_texts_and_odd_rows(spark):
     labels = ["aa"] * 300 + ["bb"] * 20 + ["cc"]
     training = [(seed, prose(seed, 60, SYLLABLES[lang]), lang) for seed, lang in enumerate(labels)]
@@ -53,13 +86,14 @@ def test_rare_languages_whole_texts_and_odd_rows(spark):
 
 def test_a_tie_goes_to_the_first_name(spark):
     docs = corpus(spark, [(1, prose(0, 50), "zz"), (2, prose(0, 50), "aa")], LABELLED)
-    assert_same_rows(identify_languages(docs, train_language_model(docs)), [(1, "aa", 0.0), (2, "aa", 0.0)])
+    found = identify_languages(docs, train_language_model(docs))
+    assert_same_rows(found.where("entropy < 1").drop("entropy"), [(1, "aa", 0.0), (2, "aa", 0.0)])
 
 
 def test_nothing_to_learn_from(spark):
     model = train_language_model(corpus(spark, [], LABELLED))
     assert rows_of(identify_languages(corpus(spark, []), model)) == []
-    assert rows_of(identify_languages(corpus(spark, [(1, "words")]), model)) == [(1, "und", 0.0)]
+    assert rows_of(identify_languages(corpus(spark, [(1, "words")]), model)) == [(1, "und", 0.0, None)]
 
 
 def test_accuracy_on_the_held_out_sample_documents(spark, sample_tables):

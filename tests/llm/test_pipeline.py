@@ -23,6 +23,16 @@ def test_documents_in_no_known_language_go(spark):
     assert_same_rows(apply(spark, "language_id", CLEAN + ODD + foreign), CLEAN + ODD[4:9])
 
 
+def test_two_labels_for_one_language_keep_their_documents(spark):
+    docs = CLEAN + [(doc_id + 100, text, "aa-GB", *others) for doc_id, text, _, *others in CLEAN]
+    assert_same_rows(apply(spark, "language_id", docs), docs)
+
+
+def test_a_corpus_without_labels_is_passed_on_with_a_warning(spark, caplog):
+    assert_same_rows(apply(spark, "language_id", ODD), ODD)
+    assert "none is dropped" in caplog.text
+
+
 def test_one_of_each_exact_copy_stays(spark):
     padded = (200, CLEAN[0][1] + "\n", "aa", "a", 0)
     kept = apply(spark, "exact_dedup", [*CLEAN, *ODD, padded, (201, *CLEAN[1][1:])])
