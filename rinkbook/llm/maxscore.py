@@ -1,24 +1,35 @@
 """Exact top-k search by integer inner product, with MaxScore (Turtle and Flood, 1995).
 
 A vector is a map from term to weight, so the same search serves word impacts and quantised embeddings.
-Weights may be negative. The candidates are dealt into shards and the queries into blocks, both of bounded
-size; a task indexes one shard and answers one block, and the shards' answers are merged per query.
+Weights may be negative. A task indexes its candidates one shard of bounded size at a time, and streams the
+stored queries past that index in blocks. So each vector is shuffled once and indexed once however many
+queries there are. The shards' answers are merged per query. PyArrow must be able to reach
+``spark.checkpoint.dir``.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkbook.staging import materialize
+from rinkbook import filesystem
+from rinkbook.llm.batches import portions
+from rinkbook.staging import scratch_folder
 
 # A shard is searched in segments that grow by this factor, so that a small one sets the first threshold.
 FIRST_SEGMENT = 1024
 SEGMENT_GROWTH = 8
+READ_ROWS = 1024
 
-_NO_THRESHOLD = np.iinfo(np.int64).min
+# Sums below this size are safe in 64 bits. A query that could exceed it is scored in Python's integers.
+_SAFE_SUM = 2.0**62
+_ANSWERS = "query_id long, id long, score long, overflow long"
 
 
 def quantised(embedding: Column, scale: int) -> Column:
@@ -52,22 +63,25 @@ class Segment:
         self.postings = list(zip(np.split(docs, starts[1:]), np.split(weights, starts[1:])))
         self.highest, self.lowest = np.maximum.reduceat(weights, starts), np.minimum.reduceat(weights, starts)
 
-    def above(self, terms: np.ndarray, weights: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    def above(self, terms: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """Ids and scores of exactly the candidates that score more than ``threshold``."""
         lists = np.searchsorted(self.terms, terms)
         indexed = np.searchsorted(self.terms, terms, side="right") > lists
         lists, weights = lists[indexed], weights[indexed]
+        extremes = np.maximum(np.fabs(self.highest[lists]), np.fabs(self.lowest[lists]))
+        if np.fabs(weights) @ extremes >= _SAFE_SUM:
+            weights = weights.astype(object)
         bounds = np.maximum(weights * self.highest[lists], weights * self.lowest[lists]).clip(min=0)
         weakest_first = np.argsort(bounds)
         plan = list(zip(lists[weakest_first].tolist(), weights[weakest_first].tolist()))
         # The weakest terms are non-essential as long as all of them together cannot beat the threshold.
         reach = np.concatenate([[0], np.cumsum(bounds[weakest_first])])
-        non_essential = np.searchsorted(reach[1:], threshold, side="right")
+        non_essential = np.count_nonzero(reach[1:] <= threshold)
 
-        scores = np.zeros(len(self.ids), np.int64)
+        scores = np.zeros(len(self.ids), weights.dtype)
         for term, weight in plan[non_essential:]:
             docs, impacts = self.postings[term]
-            np.add.at(scores, docs, weight * impacts)
+            np.add.at(scores, docs, weight * impacts.astype(scores.dtype, copy=False))
         alive = np.flatnonzero(scores + reach[non_essential] > threshold)
         scores = scores[alive]
 
@@ -75,7 +89,7 @@ class Segment:
             if not len(alive):
                 break
             term, weight = plan[place]
-            scores += weight * self._probe(term, alive)
+            scores += weight * self._probe(term, alive).astype(scores.dtype, copy=False)
             competitive = scores + reach[place] > threshold
             alive, scores = alive[competitive], scores[competitive]
         return self.ids[alive], scores
@@ -89,45 +103,67 @@ class Segment:
         return impacts[found] * (docs[found] == wanted)
 
 
-def search_shard(queries: Vectors, candidates: Vectors, k: int, skip_own_id: bool) -> pa.Table:
-    """The best ``k`` candidates of each query, as ``query_id``, ``id`` and ``score``."""
-    heaviest_query = np.bincount(queries.owners, np.fabs(queries.weights)).max(initial=0)
-    if heaviest_query * np.fabs(candidates.weights).max(initial=0) >= 2.0**62:
-        raise OverflowError("scores of these vectors may not fit into 64 bits; scale the weights down")
-    cuts = [0]
-    while cuts[-1] < len(candidates.ids):
-        cuts.append(min(len(candidates.ids), max(FIRST_SEGMENT, cuts[-1] * SEGMENT_GROWTH)))
-    segments = [Segment(candidates, start, end) for start, end in pairwise(cuts)]
-
-    answers = [np.empty((3, 0), np.int64)]
-    for query_id, (first, last) in zip(queries.ids, pairwise(queries.offsets)):
-        ids = scores = np.empty(0, np.int64)
-        for segment in segments:
-            # Later segments have greater ids, so a tie with the k-th best does not count.
-            threshold = scores[-1] if len(scores) == k else _NO_THRESHOLD
-            more_ids, more = segment.above(queries.terms[first:last], queries.weights[first:last], threshold)
-            allowed = (more_ids != query_id) | (not skip_own_id)
-            ids, scores = np.append(ids, more_ids[allowed]), np.append(scores, more[allowed])
-            best = np.argsort(-scores, kind="stable")[:k]
-            ids, scores = ids[best], scores[best]
-        answers.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(answers)), ["query_id", "id", "score"])
-
-
-def _prepared(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
-    """One stored vector per id, and their size in postings."""
+class Shard:
+    """The index of some candidates, in segments of ascending ids."""
+
+    def __init__(self, candidates: Vectors):
+        cuts = [0]
+        while cuts[-1] < len(candidates.ids):
+            cuts.append(min(len(candidates.ids), max(FIRST_SEGMENT, cuts[-1] * SEGMENT_GROWTH)))
+        self.segments = [Segment(candidates, start, end) for start, end in pairwise(cuts)]
+
+    def search(self, queries: Vectors, k: int, skip_own_id: bool) -> pa.RecordBatch:
+        """The best ``k`` candidates of each query, as ``query_id``, ``id``, ``score`` and ``overflow``.
+
+        A score beyond 64 bits is given as the nearest within them, with an ``overflow`` of 1 or -1.
+        """
+        answers, limits = [np.empty((4, 0), np.int64)], np.iinfo(np.int64)
+        for query_id, (first, last) in zip(queries.ids, pairwise(queries.offsets)):
+            terms, weights = queries.terms[first:last], queries.weights[first:last]
+            ids = scores = np.empty(0, np.int64)
+            for segment in self.segments:
+                # Later segments have greater ids, so a tie with the k-th best does not count.
+                threshold = int(scores[-1]) if len(scores) == k else -np.inf
+                more_ids, more = segment.above(terms, weights, threshold)
+                allowed = (more_ids != query_id) | (not skip_own_id)
+                ids, scores = np.append(ids, more_ids[allowed]), np.append(scores, more[allowed])
+                best = np.argsort(-scores, kind="stable")[:k]
+                ids, scores = ids[best], scores[best]
+            held = scores.clip(limits.min, limits.max)
+            answer = np.full(len(ids), query_id), ids, held, np.sign(scores - held)
+            answers.append(np.array(answer, np.int64))
+        return pa.record_batch(list(np.hstack(answers)), ["query_id", "id", "score", "overflow"])
+
+
+def _distinct_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    """One row of ``terms`` and ``weights`` per ``id``."""
     entries = F.col(vector).cast("map<long, long>")
     parts = F.struct(F.map_keys(entries).alias("terms"), F.map_values(entries).alias("weights"))
     usable = F.when(F.forall(F.map_values(entries), lambda weight: weight.isNotNull()), parts)
     chosen = rows.groupBy(F.col(key).cast("long").alias("id")).agg(F.max(usable).alias("parts"))
-    stored = materialize(chosen.dropna().select("id", "parts.*"))
-    return stored, stored.agg(F.zeroifnull(F.sum(F.size("terms") + 1))).first()[0]
+    return chosen.dropna().select("id", "parts.*")
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Give each row a number on one axis of the grid of tasks, and copy it along the other."""
-    numbered = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"))
-    return numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+def _regrouped(batches: Iterator[pa.RecordBatch], postings: int) -> Iterator[Vectors]:
+    """The rows in groups of once to twice so many postings, unless a single vector has more."""
+    held, size = [], 0
+    for batch in batches:
+        sizes = pc.list_value_length(batch["terms"]).to_numpy() + 1
+        for start, end in portions(sizes, postings):
+            held.append(batch[start:end])
+            if (size := size + sizes[start:end].sum()) >= postings:
+                yield Vectors(pa.Table.from_batches(held))
+                held, size = [], 0
+    if held:
+        yield Vectors(pa.Table.from_batches(held))
+
+
+def _stored_batches(folder: str) -> Iterator[pa.RecordBatch]:
+    system, name = filesystem.arrow_location(folder)
+    for entry in system.get_file_info(FileSelector(name)):
+        if entry.extension == "parquet":
+            with system.open_input_file(entry.path) as file:
+                yield from pq.ParquetFile(file).iter_batches(READ_ROWS, use_threads=False)
 
 
 def top_k(
@@ -145,22 +181,23 @@ def top_k(
     Both tables have an integer ``key`` and a ``vector`` that maps integers to integers. Ties go to the
     smaller key. Vectors without a common term, such as empty ones, score 0. A row takes no part if its key,
     its vector or one of its weights is null. Of rows with the same key, only the greatest vector takes part.
+    Weights may be of any size; the job fails only if a score that it is to return doesn't fit into 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, query_postings = _prepared(queries, key, vector)
-    candidates, postings = _prepared(candidates, key, vector)
-    blocks, shards = query_postings // block_postings + 1, postings // shard_postings + 1
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return search_shard(Vectors(block), Vectors(shard), k, skip_own_id)
-
-    found = (
-        _dealt(queries, "block", blocks, "shard", shards)
-        .groupBy("shard", "block")
-        .cogroup(_dealt(candidates, "shard", shards, "block", blocks).groupBy("shard", "block"))
-        .applyInArrow(search, "query_id long, id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
-    return ranked.withColumnRenamed("id", key)
+    folder = filesystem.qualified(queries.sparkSession, scratch_folder(queries.sparkSession))
+    if not filesystem.arrow_reaches(folder):
+        raise OSError(f"PyArrow can't reach {folder}")
+    _distinct_vectors(queries, key, vector).write.parquet(stored := f"{folder}/queries")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in map(Shard, _regrouped(batches, shard_postings)):
+            for block in _regrouped(_stored_batches(stored), block_postings):
+                yield shard.search(block, k, skip_own_id)
+
+    found = _distinct_vectors(candidates, key, vector).mapInArrow(search, _ANSWERS)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    too_large = F.raise_error(F.format_string("a score of query %d does not fit into 64 bits", "query_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return ranked.select("query_id", "rank", F.col("id").alias(key), score.alias("score"))

@@ -9,15 +9,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rinkbook.llm import maxscore, queries
-from rinkbook.llm.maxscore import Segment, Vectors, quantised, search_shard, top_k
+from rinkbook.llm.maxscore import Segment, Shard, Vectors, quantised, top_k
 from tests.llm.support import corpus
 from tests.support import assert_same_rows, frame, rows_of
+from tests.traffic import traffic
 
 VECTORS = "vec_id long, vector map<long, long>"
 SPARSE_VECTORS = st.dictionaries(st.integers(0, 6), st.integers(-4, 9))
+HEAVY_VECTORS = st.dictionaries(st.integers(0, 3), st.sampled_from([-(2**63), -(2**31), -1, 3, 2**32, 2**62]))
 
 
 def by_hand(asked: dict, candidates: dict, k: int) -> list[tuple]:
@@ -46,8 +49,8 @@ def test_a_shard_gives_the_exact_answers(vectors, k):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(maxscore, "FIRST_SEGMENT", 2)
         patch.setattr(maxscore, "SEGMENT_GROWTH", 2)
-        found = search_shard(in_memory(vectors), in_memory(vectors), k, skip_own_id=True)
-    expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in by_hand(vectors, vectors, k)]
+        found = Shard(in_memory(vectors)).search(in_memory(vectors), k, skip_own_id=True)
+    expected = [(query_id, vec_id, score, 0) for query_id, _, vec_id, score in by_hand(vectors, vectors, k)]
     assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
 
 
@@ -82,9 +85,33 @@ def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     assert [vector for (vector,) in vectors.collect()] == [{0: 512, 1: -2}, {}, None, None, None, None]
 
 
-def test_scores_never_wrap_around():
-    with pytest.raises(OverflowError):
-        search_shard(in_memory({1: {0: 2**40}}), in_memory({2: {0: 2**40}}), 1, skip_own_id=True)
+@settings(max_examples=300, deadline=None)
+@given(st.dictionaries(st.integers(0, 20), HEAVY_VECTORS), st.integers(1, 3))
+def test_heavy_vectors_are_ranked_exactly(vectors, k):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(maxscore, "FIRST_SEGMENT", 2)
+        patch.setattr(maxscore, "SEGMENT_GROWTH", 2)
+        found = Shard(in_memory(vectors)).search(in_memory(vectors), k, skip_own_id=True)
+    expected = sorted(by_hand(vectors, vectors, k))
+    for row, (query_id, _, vec_id, score) in zip(found.to_pylist(), expected, strict=True):
+        held = min(max(score, -(2**63)), 2**63 - 1)
+        assert tuple(row.values()) == (query_id, vec_id, held, (score > held) - (score < held))
+
+
+def test_only_a_returned_score_must_fit_and_none_wraps_around(spark):
+    vectors = {0: {0: 2**40, 1: 102}, 1: {0: 512, 1: 204}, 2: {0: 102, 1: 921}, 3: {0: -(2**40)}}
+    rows = corpus(spark, vectors.items(), VECTORS)
+    found = top_k(rows.where("vec_id = 0"), rows, 2, shard_postings=1)
+    assert_same_rows(found, by_hand({0: vectors[0]}, vectors, 2))
+    with pytest.raises(PySparkException, match="query 0 does not fit"):
+        top_k(rows.where("vec_id = 0"), rows, 3).collect()
+
+
+def test_candidates_are_shuffled_once_however_many_blocks_there_are(spark):
+    rows = spark.range(5000).selectExpr("id AS vec_id", "map(id % 7, id, 7L, -id) AS vector")
+    with traffic(spark) as seen:
+        assert len(top_k(rows.where("vec_id < 100"), rows, k=1, block_postings=3).collect()) == 100
+    assert seen.rows_shuffled < 1.5 * 5000
 
 
 def test_no_queries_or_no_candidates(spark):
