@@ -1,66 +1,87 @@
 """The main text of a web page, as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Every word scores above zero and every tag below, so the best contiguous run of tokens is rich in prose and
-poor in markup. How much depends on the chance that such a token belongs to an article, which is learned from
-pages that label theirs with an ``article`` element. The weights then also serve pages without one.
+poor in markup. How much depends on the chance that the token belongs to an article. That is a logistic
+regression on the token's kind and the marks above it, fitted to pages that label their article with an
+``article`` element, and drawn towards the ``PRIORS``. The weights then also serve pages without one.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
-from math import inf
+from functools import cache, partial
+from itertools import chain, groupby
+from math import exp, fsum
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.llm.batches import map_texts, use_small_batches
-from rinkbook.llm.page_tokens import BLOCKS, Token, read_tokens
+from rinkbook.llm.page_tokens import BLOCKS, Marks, Setting, Token, read_tokens
 from rinkbook.llm.sampling import sample_rows
 
-# What a tag that never occurs in articles costs, in words that always do.
+# What a tag that never occurs in articles costs, in words that always do, and what an article's own costs.
 TAG_COST = 3.25
-# The markup within furniture costs this share, so that a widget amid an article does not cut it in two.
-FURNITURE_DISCOUNT = 0.01
-# An estimate counts as this many pages when more specific evidence comes in.
-PRIOR_PAGES = 2
+ARTICLE_TAG_COST = 50
+# Markup costs less among unlikely words, down to this share, so that a widget doesn't cut an article in two.
+LEAST_COST_SHARE = 0.01
+# The log odds that a page adds by saying where its article is. They are not fitted, as that is the label.
+IN_ARTICLE, BESIDE_ARTICLE = 12.0, -20.0
+# Marks whose log odds add up to less than this make an ``article`` element a teaser or a comment.
+TEASER = -10.0
+# With fewer likely words than this, a page has shown no story yet.
+STORY_WORDS = 50
 # Scripts without spaces count a word for this many characters.
 WORD_CHARS = 12
-
-# Tags that are usual in running text.
-PROSE_TAGS = "b blockquote br code em h1 h2 h3 h4 h5 h6 i p pre span strong sub sup u".split()
-# The chance of belonging to an article before any page is seen, by the first words of a token's kind.
+# How firmly a weight is held to its prior, in pages, and the steps that the fit takes.
+PRIOR_PAGES = 0.05
+FIT_STEPS = 300
+
+# What usually marks page furniture: elements, ARIA roles, and words in a class or id. The everyday ones among
+# those words also occur in ids that are made from a heading, such as ``related-work``.
+FURNITURE_ELEMENTS = "aside button dialog footer form header label menu nav select svg".split()
+FURNITURE_ROLES = (
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
+FURNITURE_WORDS = """ad ads adsense advert adverts advertisement banner breadcrumb breadcrumbs comment
+    comments footer gdpr header masthead menu modal nav navbar navigation newsletter pagination popup promo
+    replies share sidebar signup sponsored subscribe toolbar topbar widget""".split()
+EVERYDAY_WORDS = """advertising consent cookie cookies copyright notice recommended related reply sharing
+    social sponsor""".split()
+# Tags that are usual in running text, and in its lists and tables.
+PROSE_TAGS = """b blockquote br code dd dt em h1 h2 h3 h4 h5 h6 i li ol p pre span strong sub sup td th tr
+    u ul""".split()
+
+# The log odds that each feature adds before any page is seen.
 PRIORS = {
-    "word plain": 0.8,
-    "word linked": 0.1,
-    "word furniture": 0.001,
-    "tag inset": 0.95,
-    **{f"tag {name}": 0.95 for name in PROSE_TAGS},
+    "word": 1.4,
+    "linked": -3.6,
+    "tag": -2.0,
+    **{f"tag {name}": 4.5 for name in PROSE_TAGS},
+    "hidden": -30.0,
+    **{f"<{name}>": -30.0 for name in FURNITURE_ELEMENTS},
+    **{f"role:{role}": -30.0 for role in FURNITURE_ROLES},
+    **{f".{word}": -30.0 for word in FURNITURE_WORDS + EVERYDAY_WORDS},
+    **{f"#{word}": -30.0 for word in FURNITURE_WORDS},
+    **{f"#{word}": -9.0 for word in EVERYDAY_WORDS},
 }
-OTHER_PRIOR = 0.4
 
-# A token's kind, and the class or id above it. The empty container stands for the kind as a whole.
-Feature = tuple[str, str]
 
+def _words(text: str) -> int:
+    return max(len(text.split()), len(text.strip()) // WORD_CHARS)
 
-def feature_of(token: Token) -> Feature:
-    """What a token is weighed by."""
-    tag, _, outside, inside = token
-    if not tag:
-        role = "furniture" if inside.furniture else "linked" if inside.in_link else "plain"
-        return f"word {role} {inside.block}", inside.container
-    if inside.furniture:
-        return "tag inset" if outside.in_article else "tag furniture", ""
-    return f"tag {tag}", inside.container
 
+def _kind(tag: str, in_link: bool) -> tuple[str, ...]:
+    """The features that a tag, or without one a word, has of its own."""
+    if tag:
+        return "tag", "tag div" if tag == "article" else f"tag {tag}"
+    return ("word", "linked") if in_link else ("word",)
 
-def _prior(kind: str) -> float:
-    return PRIORS.get(" ".join(kind.split(" ")[:2]), OTHER_PRIOR)
 
-
-def _words(text: str) -> int:
-    return max(len(text.split()), len(text.strip()) // WORD_CHARS)
+def _chance(log_odds: float) -> float:
+    return 1 / (1 + exp(min(-log_odds, 500)))
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
@@ -79,49 +100,128 @@ def _ends_block(token: Token) -> bool:
     return token.tag in BLOCKS
 
 
-@dataclass(frozen=True)
-class TokenWeights:
-    """The learned chance, strictly between 0 and 1, that a token with a feature belongs to an article."""
+def _whole_blocks(tokens: Sequence[Token], start: int, end: int) -> range:
+    while start > 0 and not _ends_block(tokens[start - 1]):
+        start -= 1
+    while end < len(tokens) and not _ends_block(tokens[end]):
+        end += 1
+    return range(start, end)
+
 
-    chances: Mapping[Feature, float] = field(default_factory=dict)
+def _has_article(tokens: Iterable[Token]) -> bool:
+    return any(token.inside.in_article is not None and token.text.strip() for token in tokens)
 
-    def score(self, token: Token) -> float:
-        """Positive for words and negative for tags. No region reaches across the edge of an article."""
-        if token.inside.in_article != token.outside.in_article:
-            return -inf
-        kind, _ = feature = feature_of(token)
-        chance = self.chances.get(feature) or self.chances.get((kind, "")) or _prior(kind)
-        if not token.tag:
-            return chance * _words(token.text)
-        return (chance - 1) * TAG_COST * (FURNITURE_DISCOUNT if token.outside.furniture else 1)
+
+@dataclass(frozen=True)
+class TokenWeights:
+    """What each feature adds to the log odds that a token belongs to an article."""
+
+    log_odds: Mapping[str, float] = field(default_factory=PRIORS.copy)
+
+    def _sum(self, features: Iterable[str]) -> float:
+        return fsum(self.log_odds.get(feature, 0.0) for feature in features)
+
+    def read(self, html: str) -> list[Token]:
+        """A page's tokens, among which the ``article`` elements that aren't furniture count as its article.
+
+        If that leaves the page without a story, its class names may only describe the layout, as in
+        ``content-sidebar-wrap``; the first ``article`` then counts whatever they say. So does one in a form,
+        in which some sites wrap the whole page.
+        """
+        doubted = []
+
+        def is_story(marks: Marks) -> bool:
+            if self._sum(mark for mark in marks if mark[0] not in ".#" and mark != "<form>") > TEASER:
+                doubted.append(marks)
+            return self._sum(marks - {"<form>"}) > TEASER
+
+        tokens = list(read_tokens(html, self.log_odds, is_story))
+        if not doubted or _has_article(tokens):
+            return tokens
+        if fsum(score for score in self.scores(tokens) if score > 0) >= STORY_WORDS:
+            return tokens
+        return list(read_tokens(html, self.log_odds, lambda marks: marks == doubted[0]))
+
+    def _evidence(self, setting: Setting, labelled: bool) -> float:
+        """The log odds that the markup around a token adds, on a page with or without an article."""
+        if setting.in_article is not None:
+            return self._sum(setting.in_article) + IN_ARTICLE
+        return self._sum(setting.marks) + labelled * BESIDE_ARTICLE
+
+    def _prose_chance(self, setting: Setting, labelled: bool) -> float:
+        return _chance(self._sum(["word"]) + self._evidence(setting, labelled))
+
+    def is_likely(self, setting: Setting, labelled: bool) -> bool:
+        """Whether words in a setting, linked or not, more likely than not belong to the article."""
+        return self._prose_chance(setting, labelled) > 0.5
+
+    def scores(self, tokens: Sequence[Token]) -> list[float]:
+        """The score of each token of a page: positive for words and negative for tags."""
+        labelled = _has_article(tokens)
+
+        @cache
+        def each(tag: str, outside: Setting, inside: Setting) -> float:
+            log_odds = self._sum(_kind(tag, outside.in_link)) + self._evidence(outside, labelled)
+            if not tag:
+                return _chance(log_odds)
+            if outside.in_article is None and inside.in_article is not None:
+                return -ARTICLE_TAG_COST
+            share = max(self._prose_chance(outside, labelled), LEAST_COST_SHARE)
+            return -TAG_COST * _chance(-log_odds) * share
+
+        return [each(tag, *settings) * (1 if tag else _words(text)) for tag, text, *settings in tokens]
 
     def main_text(self, html: str) -> str:
-        """The blocks that the best region touches, without the furniture inside it, one on each line."""
-        tokens = list(read_tokens(html))
-        start, end = best_region(map(self.score, tokens))
-        while start > 0 and not _ends_block(tokens[start - 1]):
-            start -= 1
-        while end < len(tokens) and not _ends_block(tokens[end]):
-            end += 1
-        blocks = (
-            "".join(token.text for token in block if not token.inside.furniture).split()
-            for _, block in groupby(tokens[start:end], _ends_block)
+        """The blocks that the best region touches, one on each line; nothing if all its words are unlikely.
+
+        The scan alone sets both ends. Unlikely words that it had to bridge, such as an advert between two
+        paragraphs, are left out.
+        """
+        tokens = self.read(html)
+        region = range(*best_region(self.scores(tokens)))
+        is_likely = cache(partial(self.is_likely, labelled=_has_article(tokens)))
+        likely = [place for place in region if tokens[place].text.strip() and is_likely(tokens[place].inside)]
+        if not likely:
+            return ""
+        bridged = _whole_blocks(tokens, likely[0], likely[-1])
+        shown = (
+            tokens[place]
+            for place in _whole_blocks(tokens, region.start, region.stop)
+            if tokens[place].tag or place not in bridged or is_likely(tokens[place].inside)
         )
+        blocks = ("".join(token.text for token in block).split() for _, block in groupby(shown, _ends_block))
         return "\n".join(" ".join(words) for words in blocks if words)
 
 
-def _observe(html: str) -> Iterator[tuple[str, str, float]]:
-    """Each feature of a labelled page, with the share of its tokens that lie in the article."""
-    seen, inside = Counter(), Counter()
-    for token in read_tokens(html):
-        kind, container = feature_of(token)
-        amount = 1 if token.tag else _words(token.text)
-        belongs = token.outside.in_article and bool(token.tag or not token.inside.furniture)
-        for feature in {(kind, container), (kind, "")}:
-            seen[feature] += amount
-            inside[feature] += amount * belongs
-    if inside.total():
-        yield from ((*feature, inside[feature] / amount) for feature, amount in seen.items() if amount)
+def _observe(html: str, priors: TokenWeights) -> Iterator[tuple[list[str], float]]:
+    """Each set of features on a labelled page, with the share of its tokens that belong to the article.
+
+    What the priors take for furniture within the article doesn't belong to it.
+    """
+    tokens, amounts, seen, inside = priors.read(html), Counter(), Counter(), Counter()
+    for tag, text, setting, _ in tokens if _has_article(tokens) else ():
+        amounts[tag, setting] += 1 if tag else _words(text)
+    for (tag, setting), amount in amounts.items():
+        features = setting.marks.union(_kind(tag, setting.in_link))
+        seen[features] += amount
+        inside[features] += amount * priors.is_likely(setting, labelled=True)
+    return ((sorted(features), inside[features] / amount) for features, amount in seen.items() if amount)
+
+
+def _fit(examples: Sequence[tuple[list[str], int, float]], priors: Mapping[str, float]) -> dict[str, float]:
+    """The weights for sets of features, each with its pages and how many of those have it in the article."""
+    listed, pages, inside = zip(*examples)
+    names, columns = np.unique(np.array(list(chain(*listed)), object), return_inverse=True)
+    sizes = np.array(list(map(len, listed)))
+    rows = np.repeat(np.arange(len(listed)), sizes)
+    weights = expected = np.array([priors.get(name, 0.0) for name in names])
+    for _ in range(FIT_STEPS):
+        chances = np.exp(-np.logaddexp(0, -np.bincount(rows, weights[columns])))
+        slopes = np.bincount(columns, (inside - pages * chances)[rows]) - PRIOR_PAGES * (weights - expected)
+        # All features of a set move at once, so each takes only its share of Newton's step.
+        curvatures = np.bincount(columns, (sizes * pages * chances * (1 - chances))[rows]) + PRIOR_PAGES
+        weights = weights + np.clip(slopes / curvatures, -0.25, 0.25)
+    return dict(zip(names, weights.tolist()))
 
 
 def learn_token_weights(
@@ -129,34 +229,29 @@ def learn_token_weights(
     key: str = "page_id",
     html: str = "html",
     sample_pages: int = 2000,
-    max_features: int = 50_000,
+    priors: Mapping[str, float] = PRIORS,
 ) -> TokenWeights:
-    """Learn from at most ``sample_pages`` pages with an ``article`` element.
+    """Learn a weight for every feature of at most ``sample_pages`` pages with an ``article`` element.
 
-    Each page counts once, however long. The commonest ``max_features`` get a weight of their own and the
-    rest that of their kind. Without any labelled page, the weights are the priors.
+    Each page counts once, however long. Without any labelled page, the weights are the priors.
     """
-    fields = pa.struct({"kind": pa.string(), "container": pa.string(), "share": pa.float64()})
+    known = TokenWeights(dict(priors))
+    fields = pa.struct({"features": pa.list_(pa.string()), "share": pa.float64()})
 
     def observe(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_observe(text.as_py())) for text in texts], pa.list_(fields))
+        return pa.array([list(_observe(text.as_py(), known)) for text in texts], pa.list_(fields))
 
     own = pages.select(F.col(key).alias("id"), F.col(html).alias("html"))
     sample = sample_rows(own.where(F.col("html").rlike(r"(?i)<article[\s>]")), sample_pages)
-    observed = map_texts(observe, "html", "array<struct<kind: string, container: string, share: double>>")
+    observed = map_texts(observe, "html", "array<struct<features: array<string>, share: double>>")
     counts = (
         sample.select(observed.alias("observed"))
         .select(F.inline("observed"))
-        .groupBy("kind", "container")
-        .agg(F.count("*").alias("pages"), F.round(F.sum("share"), 6).alias("inside"))
-        .orderBy(F.desc("pages"), "container", "kind")
+        .groupBy("features")
+        .agg(F.count("*"), F.round(F.sum("share"), 6))
     )
-    chances = {}
-    # A kind as a whole is on at least as many pages as with any container, so it comes first.
-    for kind, container, seen, inside in counts.take(max_features):
-        estimate = chances.get((kind, ""), _prior(kind))
-        chances[kind, container] = (inside + PRIOR_PAGES * estimate) / (seen + PRIOR_PAGES)
-    return TokenWeights(chances)
+    examples = sorted(counts.collect())
+    return TokenWeights({**priors, **_fit(examples, priors)}) if examples else known
 
 
 def extract_main_text(

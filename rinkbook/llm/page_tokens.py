@@ -1,8 +1,8 @@
-"""A web page as a sequence of tags and runs of words, each with what its markup tells about it."""
+"""A web page as a sequence of tags and runs of words, each with what the markup around it is called."""
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from typing import NamedTuple
 
 from rinkbook.sources.markup import ATTRIBUTE, ATTRIBUTES, COMMENT, FLAGS, decoded
@@ -18,20 +18,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SELF_ENDING = frozenset("dd dt li td th tr".split())
 # Elements whose content is never shown as text.
 UNSHOWN = ("script", "style", "title", "textarea", "noscript", "template", "iframe")
-
-# What marks page furniture: elements, ARIA roles, and words in a class or id.
-FURNITURE_ELEMENTS = frozenset("aside button dialog footer form header label menu nav select svg".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo recommended related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Words that make a header the article's own, as in ``entry-header``.
+# Words that make a header the article's own, as in ``entry-header``, and the marks that it then loses.
 ARTICLE_WORDS = frozenset("article entry post story".split())
+HEADER_MARKS = frozenset(("<header>", ".header", "#header"))
+# Elements may nest without end, so one that would inherit more marks than this inherits only the lasting
+# ones.
+INHERITED_MARKS = 64
 
 _SKIPPED = "|".join(rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in UNSHOWN)
 _MARKUP = re.compile(rf"<(?:{COMMENT}|{_SKIPPED}|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?)", FLAGS)
@@ -39,15 +31,18 @@ _MARKUP = re.compile(rf"<(?:{COMMENT}|{_SKIPPED}|(/?)([a-z][^\s/>]*+)({ATTRIBUTE
 _QUALIFIER = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]", FLAGS)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# What the elements around something are called: ``<nav>``, ``role:menu``, ``hidden``, ``.word`` for a word of
+# a class or a one-word id, and ``#word`` for a word of a longer id.
+Marks = frozenset[str]
+
 
 class Setting(NamedTuple):
-    """Where something lies: its kind of block, the nearest class or id, and the marks of furniture above."""
+    """Where something lies: its kind of block, all marks above it, and in an article those within it."""
 
     block: str = "body"
-    container: str = ""
     in_link: bool = False
-    furniture: frozenset[str] = frozenset()
-    in_article: bool = False
+    marks: Marks = frozenset()
+    in_article: Marks | None = None
 
 
 class Token(NamedTuple):
@@ -59,37 +54,48 @@ class Token(NamedTuple):
     inside: Setting
 
 
-def _enter(outer: Setting, name: str, attributes: str) -> Setting:
-    """The setting within an element."""
+def _name_words(names: str) -> list[str]:
+    plain = (name for name in names.split() if not _QUALIFIER.search(name))
+    return [word.lower() for name in plain for word in _NAME_PART.findall(name)]
+
+
+def _enter(
+    outer: Setting, name: str, attributes: str, lasting: Container[str], is_story: Callable[[Marks], bool]
+) -> Setting:
+    """The setting within an element. An article is marked like a ``div``, so marks don't give it away."""
     given = {key.lower(): "".join(values) for key, *values in ATTRIBUTE.findall(attributes)}
-    names = f"{given.get('class', '')} {given.get('id', '')}".split()
-    words = [word.lower() for own in names if not _QUALIFIER.search(own) for word in _NAME_PART.findall(own)]
-    marks = outer.furniture.union(
-        FURNITURE_ELEMENTS & {name},
-        FURNITURE_ROLES & {given.get("role")},
-        FURNITURE_WORDS.intersection(words),
-        given.keys() & {"hidden"},
-    )
-    is_article = "article" in (name, given.get("role"))
-    if name in ("html", "body", "main") or given.get("role") == "main":
+    classes, id_words = _name_words(given.get("class", "")), _name_words(given.get("id", ""))
+    own = {f".{word}" for word in classes} | {("#" if id_words[1:] else ".") + word for word in id_words}
+    own |= given.keys() & {"hidden"}
+    if name != "a":
+        own.add("<div>" if name == "article" else f"<{name}>")
+    if (role := given.get("role")) and role != "article":
+        own.add(f"role:{role}")
+
+    def extended(marks: Marks) -> Marks:
+        inherited = marks if len(marks) < INHERITED_MARKS else (mark for mark in marks if mark in lasting)
+        return frozenset(own).union(inherited)
+
+    marks, in_article = extended(outer.marks), None
+    if name in ("html", "body", "main") or role == "main":
         marks = frozenset()
-    elif is_article:
-        # Some sites wrap the whole page in a form.
-        marks -= {"form"}
-    elif outer.in_article or ("header" not in outer.furniture and ARTICLE_WORDS.intersection(words)):
+    elif ARTICLE_WORDS.intersection(classes + id_words) and outer.marks.isdisjoint(HEADER_MARKS):
+        marks -= HEADER_MARKS
+    if outer.in_article is not None:
         # An article's own header holds its title.
-        marks -= {"header"}
-    return Setting(
-        name if name in BLOCKS else outer.block,
-        " ".join(words) if words and name in BLOCKS else outer.container,
-        outer.in_link or name == "a",
-        marks,
-        outer.in_article or (is_article and not marks),
-    )
-
-
-def read_tokens(html: str) -> Iterator[Token]:
-    """The tags and decoded texts of a page, in one pass. Unclosed and stray tags are taken in stride."""
+        marks, in_article = marks - HEADER_MARKS, extended(outer.in_article) - HEADER_MARKS
+    elif "article" in (name, role) and is_story(marks):
+        in_article = frozenset()
+    return Setting(name if name in BLOCKS else outer.block, outer.in_link or name == "a", marks, in_article)
+
+
+def read_tokens(
+    html: str, lasting: Container[str] = (), is_story: Callable[[Marks], bool] = lambda marks: True
+) -> Iterator[Token]:
+    """The tags and decoded texts of a page, in one pass. Unclosed and stray tags are taken in stride.
+
+    ``is_story`` is asked, for each ``article`` element with its marks, whether that counts as an article.
+    """
     names, settings, is_open, entered = [], [Setting()], Counter(), {}
 
     def close(name: str) -> Token:
@@ -112,7 +118,7 @@ def read_tokens(html: str) -> Iterator[Token]:
             if (name in SELF_ENDING and settings[-1].block == name) or (name == "a" and is_open["a"]):
                 close(name)
             if (element := (settings[-1], name, attributes)) not in entered:
-                entered[element] = _enter(*element)
+                entered[element] = _enter(*element, lasting, is_story)
             names.append(name)
             settings.append(entered[element])
             is_open[name] += 1

@@ -7,10 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rinkbook.llm import queries
+from rinkbook.llm import main_text, queries
 from rinkbook.llm.__main__ import main
 from rinkbook.llm.main_text import TokenWeights, best_region, extract_main_text, learn_token_weights
-from rinkbook.llm.page_tokens import read_tokens
 from tests.llm.support import corpus, prose
 from tests.support import assert_same_rows, rows_of, stored_rows
 
@@ -34,6 +33,27 @@ LAYOUTS = {
     "code": f"""<title>{OTHER}</title><script>a="</p><p>{OTHER}"</script><!-- <p>{OTHER} -->{STORY}
         <STYLE>{OTHER}</STYLE><p hidden>{OTHER}</p><svg/><script>{OTHER}""",
 }
+CELLS = prose(7, 30).split()
+TABLE = "".join(f"<tr><td>{'</td><td>'.join(CELLS[at : at + 3])}</td></tr>" for at in range(0, 30, 3))
+# Articles that are easily taken for furniture, or cut short, and the blocks that follow the story in each.
+ARTICLES = {
+    "wrap": (f"<div class=content-sidebar-wrap><article>{STORY}</article><p class=sidebar>{OTHER}</div>", []),
+    "state": (f'<article class="post comments-open">{STORY}<div id=comments>{OTHER}</div></article>', []),
+    "heading id": (f"<article>{STORY}<section id=related-work><p>{OTHER}</section></article>", [OTHER]),
+    "table": (f"<article>{STORY}<table>{TABLE}</table><p>{TITLE}</article>", [*CELLS, TITLE]),
+    "last list": (f"<article>{STORY}<ul><li>a</li><li><a href=b>b</a></li></ul></article>", ["a", "b"]),
+    "only comments are articles": (f"{STORY}<div id=comments><article><p>{OTHER}</article></div>", []),
+}
+
+
+@pytest.fixture(scope="module")
+def training_pages(spark, sample_tables):
+    return queries.read_corpus_table(spark, sample_tables, "pages").where("page_id % 2 = 0")
+
+
+@pytest.fixture(scope="module")
+def learned(training_pages):
+    return learn_token_weights(training_pages)
 
 
 @settings(max_examples=300)
@@ -49,6 +69,14 @@ def test_the_story_is_found_in_each_layout(layout):
     assert TokenWeights().main_text(LAYOUTS[layout]) == f"{TITLE}\n{FIRST}\n{LAST}"
 
 
+@pytest.mark.parametrize("case", ARTICLES)
+def test_articles_come_back_whole(learned, case):
+    article, more = ARTICLES[case]
+    for weights in (learned, TokenWeights()):
+        text = weights.main_text(f"<nav>{LINKS}</nav>{article}<footer>{LAST}</footer>")
+        assert text.split("\n") == [TITLE, FIRST, LAST, *more]
+
+
 def test_text_is_decoded_and_tidied_but_not_cut():
     page = f"<article><p> <a href=x>Link</a>ed\n &lt;b&gt;&amp;amp; <b>1 < 2</b>&#33; {FIRST}"
     page += " <i>x</i><br>y<p> <p>z"
@@ -70,7 +98,8 @@ def test_weights_from_labelled_pages_serve_pages_without_a_label(spark):
     labelled = corpus(spark, [(seed, page("article", seed)) for seed in range(200)], PAGES)
     weights = learn_token_weights(labelled, sample_pages=50)
     assert weights.main_text(unlabelled) == story != TokenWeights().main_text(unlabelled)
-    assert all((weights.score(token) < 0) == bool(token.tag) for token in read_tokens(unlabelled))
+    tokens = weights.read(unlabelled)
+    assert all(score < 0 if token.tag else score > 0 for token, score in zip(tokens, weights.scores(tokens)))
 
 
 def test_odd_pages(spark):
@@ -99,7 +128,9 @@ def test_no_pages(spark):
     assert rows_of(extract_main_text(pages, learn_token_weights(pages))) == []
 
 
-def test_the_sample_pages_give_their_articles_with_or_without_the_label(spark, sample_tables):
+def test_the_sample_pages_give_their_articles_by_the_scan_and_learned_weights_alone(
+    spark, sample_tables, training_pages, learned, monkeypatch
+):
     pages, expected = stored_rows(sample_tables, "pages"), []
     for page in pages:
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
@@ -107,8 +138,11 @@ def test_the_sample_pages_give_their_articles_with_or_without_the_label(spark, s
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(queries.page_texts(spark, sample_tables), expected)
 
-    weights = learn_token_weights(
-        queries.read_corpus_table(spark, sample_tables, "pages").where("page_id % 2 = 0")
-    )
-    for page, (page_id, _, text, _) in zip(pages, expected):
-        assert page_id % 2 == 0 or weights.main_text(page["html"].replace("article>", "div>")) == text
+    without_lists = learn_token_weights(training_pages, priors={})
+    held_out = [(page["html"], text) for page, (page_id, _, text, _) in zip(pages, expected) if page_id % 2]
+    for page, text in held_out:
+        unlabelled = page.replace("article>", "div>")
+        assert learned.main_text(unlabelled) == without_lists.main_text(unlabelled) == text
+
+    monkeypatch.setattr(main_text, "best_region", lambda scores: (0, len(scores)))
+    assert not any(learned.main_text(page) == text for page, text in held_out)
