@@ -16,11 +16,9 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +42,6 @@ _FOOTER = "<QBqII8s"
 _WRITTEN = "file string, part long, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder, safe=":/@="))
-
-
 class TokenFile:
     """Random access to the documents of one open file, of which only the compact index is loaded."""
 
@@ -124,13 +118,15 @@ def write_token_files(
 
     with new_release(spark, output) as release:
         folder = filesystem.qualified(spark, release)
+        # A file system that PyArrow lacks is to fail the job here, before any text is sorted.
+        filesystem.arrow_location(folder)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is None:
                 return
             part, encoder = TaskContext.get().partitionId(), worker_encoder(tokenizer, end_id)
             name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens"
-            system, path = _locate(folder)
+            system, path = filesystem.arrow_location(folder)
             system.create_dir(path)
             with system.open_output_stream(f"{path}/{name}") as file:
                 described = _write_file(file, chain([first], batches), encoder, width)
@@ -173,7 +169,7 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            system, path = _locate(entry["folder"])
+            system, path = filesystem.arrow_location(entry["folder"])
             with system.open_input_file(f"{path}/{entry['file']}") as file:
                 yield from _documents(TokenFile(file), entry["start"])
 

@@ -51,7 +51,7 @@ def test_ratios_cover_the_whole_text_and_every_chunk(spark):
 
 def test_the_bands_catch_what_the_counts_miss(spark):
     # Deliberately poor texts. No five words of the listing recur.
-    listing = "\n".join(f"Buy-our-cheap-product-today number-{n} in-stock-and-ready-to-ship" for n in range(150))
+    listing = "\n".join(f"Buy-our-cheap-product-today no-{n} in-stock-and-ready-to-ship" for n in range(150))
     texts = {
         "too few words": [None, "", prose(1, 9)],
         "repeated words": [f"{prose(2, 50)} {prose(2, 50)}"],

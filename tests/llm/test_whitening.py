@@ -80,7 +80,7 @@ def test_the_query_equals_a_plain_eigendecomposition(spark, sample_tables):
     signs = np.sign((column["whitened"] * expected).sum(axis=0))
     np.testing.assert_allclose(column["whitened"] * signs, expected, atol=1e-10)
     np.testing.assert_allclose(column["explained"][0], values[:-17:-1] / values.sum(), rtol=1e-12)
-    assert (column["deviation"][:, 0] == ((len(fitted) * vectors - fitted.sum(axis=0)) ** 2).sum(axis=1)).all()
+    assert (column["deviation"].T == ((len(fitted) * vectors - fitted.sum(axis=0)) ** 2).sum(axis=1)).all()
     assert (column["n"] == len(fitted)).all() and (column["component"] == np.arange(1, 17)).all()
     assert 0 < column["identity_error"].max() < 1e-13
 
