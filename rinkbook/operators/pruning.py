@@ -25,21 +25,36 @@ def _block_and_bits(key: str, blocks: int) -> tuple[Column, list[Column]]:
     return F.pmod(F.xxhash64(key), F.lit(blocks)), bits
 
 
-def possibly_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose key is in the single column of ``wanted``, and a few others, without shuffling a row.
+class Sieve:
+    """The keys in the single column of ``wanted``, as a filter that splits rows without shuffling any.
 
-    The keys go into a split-block Bloom filter (Putze, Sanders and Singler, 2007), which is an aggregate with
-    a row per block. It has a bounded size, so it can be broadcast where the keys themselves could not.
-    ``wanted`` is read twice.
+    It is a split-block Bloom filter (Putze, Sanders and Singler, 2007), made by an aggregate with a row per
+    block. Its size is bounded, so it can be broadcast where the keys themselves could not. ``wanted`` is read
+    again for each use, and rows must have a key of the same name and type.
     """
-    (key,), count = wanted.columns, wanted.count()
-    if count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
-        return rows
-    block, bits = _block_and_bits(key, min(count // KEYS_PER_BLOCK + 1, MAX_BLOCKS))
-    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
-    sieve = keys.groupBy(block.alias("_block")).agg(F.array(*map(F.bit_or, bits)).alias("_words"))
-    are_set = (F.col("_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
-    return rows.join(F.broadcast(sieve), reduce(and_, are_set, block == F.col("_block")), "left_semi")
+
+    def __init__(self, wanted: DataFrame):
+        (key,), count = wanted.columns, wanted.count()
+        self._is_overfull = count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK
+        block, bits = _block_and_bits(key, min(count // KEYS_PER_BLOCK + 1, MAX_BLOCKS))
+        words = F.array(*map(F.bit_or, bits)).alias("_words")
+        self._blocks = F.broadcast(wanted.groupBy(block.alias("_block")).agg(words))
+        are_set = (F.col("_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
+        self._passes = reduce(and_, are_set, block == F.col("_block"))
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is wanted, and a few others."""
+        return rows if self._is_overfull else rows.join(self._blocks, self._passes, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that don't pass, none of which is wanted."""
+        return rows.limit(0) if self._is_overfull else rows.join(self._blocks, self._passes, "left_anti")
+
+
+def possibly_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that pass the :class:`Sieve` of ``wanted``, whose key may be of another type than theirs."""
+    (key,) = wanted.columns
+    return Sieve(wanted.select(F.col(key).cast(rows.schema[key].dataType))).passed(rows)
 
 
 def lookup(wanted: DataFrame) -> Transform:

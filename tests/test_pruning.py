@@ -12,7 +12,7 @@ from rinkbook.jobs import merge
 from rinkbook.operators import pruning
 from rinkbook.operators.bets import scores_odds_table
 from rinkbook.operators.pages import extract_links, extract_raw_tables
-from rinkbook.operators.pruning import lookup, possibly_matching
+from rinkbook.operators.pruning import Sieve, lookup, possibly_matching
 from rinkbook.operators.raw import route_tables
 from rinkbook.operators.scoring import score_sheets, scoring_table
 from rinkbook.sources.archive import SHELVES, raw_archive, read_raw, read_score_tables, write_raw_daily
@@ -39,6 +39,8 @@ def test_a_bloom_filter_loses_no_key_however_full_it_is(spark, monkeypatch, max_
     passed = possibly_matching(rows, rows.where(is_wanted).select(F.col("id").cast("int")))
     wanted, others = passed.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
     assert wanted == 10_000 and others <= strangers * 90_000
+    stopped = Sieve(rows.where(is_wanted)).stopped(rows)
+    assert stopped.agg(F.count_if(is_wanted), F.count("*")).first() == (0, 90_000 - others)
 
 
 def test_the_html_of_unlinked_pages_is_not_shuffled(spark, sample_tables, monkeypatch):
