@@ -30,6 +30,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_between(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    offsets = offsets_of(ends - starts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and end of consecutive runs of items that exceed ``limit`` by their last item at most."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))

@@ -12,20 +12,21 @@ words first differ, so tasks return counts that add up, and no pair ever leaves
 
 import string
 from collections.abc import Iterator, Sequence
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
-from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkbook.llm.batches import offsets_of, places_between
 from rinkbook.operators.skew import join_summary, matching, not_matching
 from rinkbook.operators.tables import union_all, union_fill
 from rinkbook.staging import materialize, relay
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
-ROWS_PER_BATCH = 10_000
+# Lists of about this many words together are scanned at once.
+PORTION_WORDS = 50_000
 
 # A list is for the pairs whose shorter word has ``length`` letters and that first differ in [start, end).
 _LIST = ["list", "length", "start", "end"]
@@ -44,7 +45,9 @@ def word_runs(
     Only A-Z are put in lower case. A null text has no runs.
     """
     runs = F.explode(F.regexp_extract_all(text, F.lit(f"{letter}{{{min_length},}}+"), 0))
-    lowered = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and needed only to spare letters beyond ASCII.
+    translated = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word")).otherwise(translated)
     return docs.select(*keep, runs.alias("word")).withColumn("word", lowered)
 
 
@@ -54,68 +57,101 @@ def count_words(runs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
     return counts.where(F.col("n") >= min_count)
 
 
-def _next_smaller(values: Sequence[int]) -> list[int]:
-    """For each place but the last, the next one with a smaller value. The last value must be the least."""
-    following = list(range(1, len(values)))
-    for place in reversed(range(len(following))):
-        while values[following[place]] >= values[place]:
-            following[place] = following[following[place]]
-    return following
-
-
-def near_pairs(words: Sequence[str]) -> Iterator[tuple[int, int]]:
-    """The places of all pairs one edit apart, in a sorted list of different words."""
-    shared = [0, *(len(commonprefix(neighbours)) for neighbours in pairwise(words)), -1]
-    range_ends = _next_smaller(shared)
-    for asked, query in enumerate(words):
-        letters = [None, *query, None, None, None]
-        # Row d holds the distances of a word's first d letters from the query's first d - 1, d and d + 1.
-        rows, place = [(2, 0, 1)], asked + 1
-        while place < len(words):
-            word = words[place]
-            del rows[shared[place] + 1 :]
-            shorter, equal, longer = rows[-1]
-            for depth in range(len(rows), len(word) + 1):
-                letter = word[depth - 1]
-                shorter = min(shorter + (letter != letters[depth - 1]), equal + 1)
-                equal = min(equal + (letter != letters[depth]), shorter + 1, longer + 1)
-                longer = min(longer + (letter != letters[depth + 1]), equal + 1)
-                if shorter > 1 and equal > 1 and longer > 1:
-                    place += 1
-                    while shared[place] >= depth:
-                        place = range_ends[place]
-                    break
-                rows.append((shorter, equal, longer))
-            else:
-                if abs(surplus := len(query) - len(word)) <= 1 and rows[-1][surplus + 1] == 1:
-                    yield asked, place
-                place += 1
-
-
-def _scan_list(length: int, window: range, words: Sequence[str], counts: Sequence[int]) -> Iterator[tuple]:
-    """For each word with near words that count in this list, their number and the most frequent."""
-    found, best = [0] * len(words), {}
-    for one, other in near_pairs(words):
-        pair = words[one], words[other]
-        if min(map(len, pair)) == length and len(commonprefix(pair)) in window:
-            for own, near in ((one, other), (other, one)):
-                found[own] += 1
-                rank = -counts[near], near
-                best[own] = min(rank, best.get(own, rank))
-    return ((words[own], found[own], words[near], counts[near]) for own, (_, near) in best.items())
+class SortedLists:
+    """Sorted lists of different words, one after the other. ``opens_list`` marks the first word of each.
+
+    Letter ``d`` of a word, counted from 1, lies at its start plus ``d``. No letter matches the places around
+    it. ``shared`` has the length of each word's common prefix with the one before, and -1 between lists.
+    """
+
+    def __init__(self, words: pa.Array, opens_list: np.ndarray):
+        self.lengths = pc.utf8_length(words).to_numpy()
+        offsets = offsets_of(self.lengths + 4)
+        self.starts, self.letters = offsets[:-1], np.full(offsets[-1], -1, np.int32)
+        spelt = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<i4")
+        self.letters[places_between(self.starts, self.starts + self.lengths) + 1] = spelt
+
+        self.shared, alike = np.full(len(words) + 1, -1), np.flatnonzero(~opens_list)
+        while len(alike):
+            self.shared[alike] += 1
+            own, before = (self.starts[word] + self.shared[alike] + 1 for word in (alike, alike - 1))
+            alike = alike[self.letters[own] == self.letters[before]]
+
+    def _range_ends(self) -> np.ndarray:
+        """For each word, the next one that shares less with the one before."""
+        ends, within = np.arange(len(self.shared)) + 1, np.flatnonzero(self.shared >= 0)
+        while len(within := within[self.shared[ends[within]] >= self.shared[within]]):
+            ends[within] = ends[ends[within]]
+        return ends
+
+    def near_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The places of all pairs of a list that are one edit apart, and how many letters they agree on.
+
+        Every word asks the words after it. All those scans take their steps together, a letter at a time.
+        """
+        letters, starts, lengths, shared = self.letters, self.starts, self.lengths, self.shared
+        # Row d of an asking word holds the distances of the other's first d letters from its own first
+        # d - 1, d and d + 1. A scan sets out from the word itself.
+        rows = [np.full(len(letters), distance, np.int8) for distance in (1, 0, 1)]
+        asking, range_ends = np.flatnonzero(shared[1:] >= 0), self._range_ends()
+        place, depth, agreed = asking + 1, shared[asking + 1], shared[asking + 1]
+        while len(asking):
+            depth = depth + 1
+            letter, row = letters[starts[place] + depth], starts[asking] + depth
+            shorter, equal, longer = (distances[row - 1] for distances in rows)
+            shorter = np.minimum(shorter + (letter != letters[row - 1]), equal + 1)
+            equal = np.minimum(equal + (letter != letters[row]), np.minimum(shorter, longer) + 1)
+            longer = np.minimum(longer + (letter != letters[row + 1]), equal + 1)
+            for distances, reached in zip(rows, (shorter, equal, longer)):
+                distances[row] = reached
+
+            ended = np.flatnonzero(depth == lengths[place])
+            surplus = lengths[asking[ended]] - depth[ended]
+            ends = [distances[ended] for distances in (shorter, equal, longer)]
+            near = ended[np.select([surplus == -1, surplus == 0, surplus == 1], ends) == 1]
+            yield asking[near], place[near], agreed[near]
+
+            moves = (shorter > 1) & (equal > 1) & (longer > 1)
+            skipping = np.flatnonzero(moves)
+            moves[ended] = True
+            place = place + moves
+            while len(skipping := skipping[shared[place[skipping]] >= depth[skipping]]):
+                place[skipping] = range_ends[place[skipping]]
+            depth = np.where(moves, shared[place], depth)
+            going = np.flatnonzero(depth >= 0)
+            asking, place, depth = asking[going], place[going], depth[going]
+            agreed = np.minimum(agreed[going], depth)
+
+
+def _neighbours(entries: pa.RecordBatch) -> pa.RecordBatch:
+    """For each word with near words that count in its list, their number and the most frequent."""
+    _, length, start, end = keys = np.array([entries[name] for name in _LIST])
+    lists = SortedLists(entries["word"], np.append(True, np.diff(keys).any(axis=0)))
+    by_rank = np.argsort(-entries["n"].to_numpy(), kind="stable")
+    ranks, found, best = np.argsort(by_rank), np.zeros_like(by_rank), np.full_like(by_rank, len(entries))
+    for one, other, agreed in lists.near_pairs():
+        shorter = np.minimum(lists.lengths[one], lists.lengths[other])
+        counts_here = (shorter == length[one]) & (start[one] <= agreed) & (agreed < end[one])
+        pairs = np.array([one, other])[:, counts_here]
+        np.add.at(found, pairs.ravel(), 1)
+        np.minimum.at(best, pairs.ravel(), ranks[pairs[::-1].ravel()])
+    words = np.flatnonzero(found)
+    forms = entries.take(by_rank[best[words]])
+    columns = entries["word"].take(words), found[words], forms["word"], forms["n"]
+    return pa.record_batch(list(columns), ["word", "n_near", "best", "best_n"])
 
 
 def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def neighbours() -> Iterator[tuple]:
-        entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
-        for (_, length, start, end), listed in groupby(entries, itemgetter(slice(len(_LIST)))):
-            *_, words, counts = zip(*listed)
-            if len(words) > 1:
-                yield from _scan_list(length, range(start, end), words, counts)
-
-    found = neighbours()
-    while rows := list(islice(found, ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*rows)), ["word", "n_near", "best", "best_n"])
+    waiting = []
+    for batch in filter(len, batches):
+        # The last list of a batch may go on in the next.
+        last = np.searchsorted(batch["list"], batch["list"][-1].as_py())
+        if last and sum(map(len, waiting)) + last >= PORTION_WORDS:
+            yield _neighbours(pa.concat_batches([*waiting, batch[:last]]))
+            waiting, batch = [], batch[last:]
+        waiting.append(batch)
+    if waiting:
+        yield _neighbours(pa.concat_batches(waiting))
 
 
 def _halved(entries: DataFrame) -> DataFrame:

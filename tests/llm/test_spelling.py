@@ -4,14 +4,17 @@ import random
 import re
 from collections import Counter
 from itertools import combinations, product
+from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rinkbook.llm import queries
-from rinkbook.llm.spelling import count_words, group_variants, near_pairs, word_lists, word_runs
+from rinkbook.llm import queries, spelling
+from rinkbook.llm.spelling import SortedLists, count_words, group_variants, word_lists, word_runs
 from tests.llm.support import corpus, corpus_sql, odd_texts
 from tests.support import assert_same_rows, frame
 
@@ -40,24 +43,44 @@ def by_brute_force(counts: dict[str, int]) -> list[tuple]:
     ]
 
 
-@given(st.sets(st.text("abé\U0001f642", max_size=5), max_size=60))
-def test_the_scan_finds_exactly_the_pairs_one_edit_apart(words):
-    words = sorted(words)
-    places = combinations(range(len(words)), 2)
-    assert list(near_pairs(words)) == [(a, b) for a, b in places if one_edit_apart(words[a], words[b])]
+@given(st.lists(st.sets(st.text("abé\0\U0001f642", max_size=5), min_size=1, max_size=60), max_size=3))
+def test_the_scan_finds_exactly_the_pairs_one_edit_apart(lists):
+    owners = np.repeat(range(len(lists)), list(map(len, lists)))
+    words = [word for listed in lists for word in sorted(listed)]
+    steps = SortedLists(pa.array(words, pa.string()), np.diff(owners, prepend=-1) > 0).near_pairs()
+    assert sorted(pair for found in steps for pair in zip(*found)) == [
+        (a, b, len(commonprefix([words[a], words[b]])))
+        for a, b in combinations(range(len(words)), 2)
+        if owners[a] == owners[b] and one_edit_apart(words[a], words[b])
+    ]
 
 
 def test_the_scan_skips_ranges_and_reuses_rows():
-    class Counted(str):
+    class Counted:
         reads = 0
 
-        def __getitem__(self, place):
-            Counted.reads += 1
-            return super().__getitem__(place)
+        def __len__(self):
+            return len(letters)
+
+        def __getitem__(self, places):
+            self.reads += len(places)
+            return letters[places]
+
+    words = ["x" * 20 + "".join(2 * letter for letter in end) for end in product("abcd", repeat=5)]
+    lists = SortedLists(pa.array(words), np.arange(len(words)) == 0)
+    letters, lists.letters = lists.letters, Counted()
+    assert not any(len(one) for one, *_ in lists.near_pairs())
+    # Each letter of another word is held against three of the asking one.
+    assert lists.letters.reads / 4 < 100 * len(words)
+
 
-    words = [Counted("x" * 20 + "".join(2 * letter for letter in end)) for end in product("abcd", repeat=5)]
-    assert not list(near_pairs(words))
-    assert Counted.reads < 100 * len(words)
+def test_no_list_is_cut_between_batches(spark, monkeypatch):
+    words = [("".join(letters), 2) for letters in product("abc", repeat=5)]
+    entries = word_lists(frame(spark, VOCABULARY, words), list_words=2048).orderBy("list", "word").toArrow()
+    whole = pa.Table.from_batches(spelling._scan_lists(entries.combine_chunks().to_batches()))
+    monkeypatch.setattr(spelling, "PORTION_WORDS", 20)
+    portions = list(spelling._scan_lists(entries.to_batches(max_chunksize=7)))
+    assert len(portions) > 20 and pa.Table.from_batches(portions) == whole
 
 
 @pytest.mark.parametrize("list_words", [2048, 8])
