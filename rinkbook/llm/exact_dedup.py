@@ -3,7 +3,8 @@
 The leading bits of a text's hash pick a slot of the *directory*, and the slot names a *bucket*, which is a
 range of hashes. While some bucket holds too many hashes, the directory doubles and those buckets split. One
 task owns each bucket. It chains the texts that share a hash and tells them apart by their bytes, so a
-collision never merges different texts.
+collision never merges different texts. A text whose hash no other has needs no comparison, so it is entered
+without its bytes.
 
 Copies share their hash, so no split can part them. A bucket with too many rows gets overflow *pages*
 instead, each with an owner of its own, and one row per page and text is then compared across the pages.
@@ -16,6 +17,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkbook.operators.pruning import Sieve
+from rinkbook.operators.skew import join_summary, matching
+from rinkbook.operators.tables import union_fill
 from rinkbook.sources.catalog import save_tables
 from rinkbook.staging import scratch_folder, staged
 
@@ -82,7 +86,7 @@ def _fill_pages(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame
         "hash",
         F.dense_rank().over(chain).alias("link"),
         claim.alias("claim"),
-        F.sha2("bytes", 256).alias("text_sha256"),
+        "text_sha256",
         (F.col("pages") > 1).alias("overflows"),
         F.when(F.col("pages") > 1, F.col("bytes")).alias("bytes"),
     )
@@ -100,13 +104,13 @@ def _fill_pages(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame
 
 def _merge_overflow(pages: DataFrame) -> DataFrame:
     """Correct the rows of overflow pages, by comparing the bytes that each page kept."""
-    in_turn = Window.partitionBy("hash", "bytes").orderBy("claim", "page")
-    copies = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = pages.where("kept").select(
+    kept, claim = pages.where("kept"), F.struct("claim", "page")
+    groups = kept.groupBy("hash", "bytes").agg(F.min(claim).alias("best"), F.sum("group_size").alias("total"))
+    merged = join_summary(kept, groups, ["hash", "bytes"]).select(
         *_LINK,
-        F.first("keep_id").over(copies).alias("keep_id"),
-        F.sum("group_size").over(copies).alias("group_size"),
-        (F.row_number().over(in_turn) == 1).alias("wins"),
+        F.col("best.claim.id").alias("keep_id"),
+        F.col("total").alias("group_size"),
+        (claim == F.col("best")).alias("wins"),
     )
     rows = pages.drop("keep_id", "group_size").join(merged, _LINK)
     return rows.withColumn("kept", F.col("kept") & F.col("wins")).drop("wins")
@@ -127,7 +131,8 @@ def exact_duplicates(
     kept, even among repeated rows: the one with the most code points, then the smallest key, null last.
 
     The index goes to the new folder ``index``, by default a scratch folder. ``hash_of`` maps bytes to a long
-    and, like ``bucket_keys``, affects only the layout. The texts are read twice and shuffled once.
+    and, like ``bucket_keys``, affects only the layout. The texts are read twice, and only those that a
+    :class:`~rinkbook.operators.pruning.Sieve` takes for copies are shuffled.
     """
     spark = docs.sparkSession
     index = index or scratch_folder(spark)
@@ -136,12 +141,18 @@ def exact_duplicates(
         F.col(key).alias("id"),
         F.length(content).alias("chars"),
         normalise(content).cast("binary").alias("bytes"),
-    ).withColumn("hash", hash_of(F.col("bytes")))
+    ).withColumns({"hash": hash_of(F.col("bytes")), "text_sha256": F.sha2("bytes", 256)})
 
-    with staged(keyed.groupBy("hash").count()) as hashes:
+    with (
+        staged(keyed.drop("bytes")) as entries,
+        staged(entries.groupBy("hash").count()) as hashes,
+        staged(matching(entries, hashes.where(F.col("count") > 1).select("hash")).select("id")) as chained,
+    ):
         directory, depth = build_directory(hashes, bucket_keys)
         directory = save_tables(spark, {"directory": directory}, index)["directory"]
-    pages = save_tables(spark, {"pages": _fill_pages(keyed, directory, depth)}, index)["pages"]
+        sieve = Sieve(chained)
+        entered = union_fill(sieve.passed(keyed), sieve.stopped(entries))
+        pages = save_tables(spark, {"pages": _fill_pages(entered, directory, depth)}, index)["pages"]
 
     judged = pages.where(~F.col("overflows")).unionByName(_merge_overflow(pages.where("overflows")))
     return judged.select(F.col("claim.id").alias(key), "keep_id", "group_size", "kept", "text_sha256")

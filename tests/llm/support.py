@@ -1,13 +1,16 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from collections.abc import Callable
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook.llm.queries import TABLES
-from tests.support import frame
+from rinkbook.staging import materialize
+from tests.support import frame, rows_of, settings
+from tests.traffic import traffic, traffic_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TEXTS = "doc_id long, text string"
@@ -41,6 +44,12 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def few_copies(spark: SparkSession) -> DataFrame:
+    """Long documents, of which one in twenty is a copy of another."""
+    rows = [(doc_id, prose(doc_id % 190, 3000), "aa", f"source{doc_id % 3}", 0) for doc_id in range(200)]
+    return frame(spark, DOCUMENTS, rows)
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with extra columns that bear the names of working columns, one of them twice."""
     extra = [name for name in CLASHING if name not in rows.columns]
@@ -52,6 +61,14 @@ def corpus(spark: SparkSession, rows, schema: str = TEXTS) -> DataFrame:
     return with_clashes(frame(spark, schema, rows).repartition(3))
 
 
+def shuffled_share(docs: DataFrame, operate: Callable[[DataFrame], DataFrame]) -> float:
+    """The bytes that an operation shuffles, as a share of those that moving all documents once takes."""
+    spark, stored = docs.sparkSession, materialize(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as seen:
+        rows_of(operate(stored))
+    return seen.bytes_shuffled / traffic_of(stored.repartition(2)).bytes_shuffled
+
+
 def corpus_sql(statement: str, folder: str) -> list[tuple]:
     """The rows of a DuckDB statement over the corpus tables in a folder."""
     database = duckdb.connect()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rinkbook.llm import exact_dedup, queries
 from rinkbook.llm.exact_dedup import exact_duplicates
-from tests.llm.support import corpus, odd_texts, prose
+from rinkbook.operators import pruning
+from tests.llm.support import corpus, few_copies, odd_texts, prose, shuffled_share
 from tests.support import assert_same_rows, rows_of
 
 VARIANTS = [
@@ -75,6 +76,16 @@ def test_buckets_grow_when_the_directory_may_not(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(f"{tmp_path}/directory.parquet").count() <= 8
 
 
+def test_texts_that_occur_once_are_not_shuffled(spark):
+    assert shuffled_share(few_copies(spark), exact_duplicates) < 0.2
+
+
+@pytest.mark.parametrize("max_blocks", [2, 0])
+def test_a_sieve_that_stops_few_texts_or_none_changes_nothing(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(pruning, "MAX_BLOCKS", max_blocks)
+    assert_same_rows(exact_duplicates(corpus(spark, skewed()), bucket_keys=8), by_hand(skewed()))
+
+
 def test_no_documents(spark):
     assert rows_of(exact_duplicates(corpus(spark, []))) == []
 
