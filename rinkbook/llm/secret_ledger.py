@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rinkbook.operators.pruning import Sieve
 from rinkbook.operators.skew import join_summary
 from rinkbook.sources.catalog import save_tables, table_path
 from rinkbook.sources.releases import finished_releases, new_release
@@ -26,6 +27,8 @@ LEDGER_TABLES = {
     "findings": "blob string, rule_version string, start long, end long",
 }
 
+_HELD = ["blob", "holder"]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -112,6 +115,24 @@ def _unseen(addresses: DataFrame, scans: DataFrame, wanted: Column) -> DataFrame
     return blobs.select("blob", "holder", missing.alias("rule_versions")).where(F.size("rule_versions") > 0)
 
 
+def _due_texts(texts: DataFrame, addresses: DataFrame, due: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that hold a ``due`` blob, with its ``rule_versions``.
+
+    Most rows need the same: all rules in a first run, a changed rule in a later one, or else none. They get
+    that where they lie. Of the others, only those that need a scan are shuffled to learn which.
+    """
+    needs = join_summary(addresses, due, _HELD, "left")
+    needs = materialize(needs.select("holder", F.coalesce("rule_versions", F.array()).alias("need")))
+    commonest, _ = needs.groupBy("need").count().orderBy(F.desc("count"), "need").first() or ([], 0)
+    usual = F.lit(commonest).cast("array<string>")
+    unusual = Sieve(needs.where(F.col("need") != usual).select("holder"))
+
+    ordinary = unusual.stopped(texts).withColumn("rule_versions", usual).where(F.size(usual) > 0)
+    special = unusual.passed(due)
+    holding = Sieve(special.select("holder")).passed(unusual.passed(texts))
+    return ordinary.unionByName(join_summary(holding, special, _HELD))
+
+
 def scan_for_secrets(
     versions: DataFrame,
     ledger: str,
@@ -138,9 +159,8 @@ def scan_for_secrets(
 
     unseen = _unseen(addresses, read_ledger(spark, ledger, "scans"), wanted)
     with new_release(spark, ledger) as release:
-        # Once it is stored, Spark knows its size, and does not shuffle the texts for a few new blobs.
         due = save_tables(spark, {"scans": unseen}, release)["scans"]
-        blobs = join_summary(addressed.drop("path"), due, ["blob", "holder"])
+        blobs = _due_texts(addressed.drop("path"), addresses, due)
         save_tables(spark, {"findings": _scan(blobs, rules)}, release)
 
     findings = read_ledger(spark, ledger, "findings").withColumn(
