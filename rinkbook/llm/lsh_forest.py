@@ -9,8 +9,8 @@
 4. Leaves that share a branch are compared exactly. They are gathered in *blocks* of bounded size, and a task
    compares one block with another as a matrix, a *tile*. It reports each leaf's links and a spanning forest
    of them, so no list of pairs is ever made.
-5. A *crowd*, which fills many blocks, is first compared with the consensus of a few of its texts. Those close
-   enough to it are provably all linked. They form a *clique*, whose links are counted without any tile.
+5. The texts of a *crowd*, which fills many blocks, don't meet in tiles. :mod:`~rinkbook.llm.crowds` counts
+   their links from what tells each apart from their consensus.
 6. The connected components of the links are the classes.
 """
 
@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkbook.llm.batches import map_texts, offsets_of, sorted_groups, use_small_batches, whole_text
+from rinkbook.llm.batches import map_texts, places_between, sorted_groups, use_small_batches, whole_text
+from rinkbook.llm.crowds import VOTERS, crowd_links, with_voters
 from rinkbook.llm.rare_shingles import rarest_shingles
 from rinkbook.llm.sampling import sample_rows
-from rinkbook.llm.shingles import LEVELS, Shingles, labels_of, near_consensus, overlaps
+from rinkbook.llm.shingles import LEVELS, Shingles, labels_of, overlaps
 from rinkbook.operators.graph import temporary_components
+from rinkbook.operators.pruning import Sieve
 from rinkbook.operators.skew import join_summary, matching
 from rinkbook.staging import materialize, staged
 
@@ -37,12 +39,8 @@ log = logging.getLogger(__name__)
 # In a block, a text counts as at least this many characters, which bounds the side of its matrix.
 LEAST_CHARS = 2048
 SMALLEST_BLOCK_CHARS = 1 << 18
-# Longer documents are not used to measure recall, which bounds the sample in bytes.
-PROBE_CHARS = 20_000
 # Most tiles hold two or three texts, so the results of many go back to Spark together.
 TILES_PER_BATCH = 256
-# This many texts of a crowd vote on its consensus. Each goes to all blocks, so a crowd has more than these.
-VOTERS = 5
 # The branches that rare shingles name are filed under this tree.
 RARE_TREE = -1
 
@@ -52,13 +50,18 @@ _TILE = ["one_home", "one_slice", "other_home", "other_slice"]
 
 @dataclass(frozen=True)
 class Forest:
-    """What counts as a link, and how surely and in what portions links are looked for."""
+    """What counts as a link, and how surely and in what portions links are looked for.
+
+    Recall is measured for ``probe_docs`` documents of any length, less the longest if all of them together
+    have over ``probe_bytes``.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
     trees: int = 32
     target_recall: float = 0.9999
     probe_docs: int = 200
+    probe_bytes: int = 1 << 21
     branch_leaves: int = 128
     block_chars: int = 1 << 21
 
@@ -103,20 +106,24 @@ class Probes:
         return matched
 
     def _linked(self, hashes: np.ndarray, label: np.ndarray) -> list[int]:
-        starts = self._hashes.searchsorted(hashes)
-        counts = self._hashes.searchsorted(hashes, side="right") - starts
-        postings = np.arange(counts.sum()) + np.repeat(starts - offsets_of(counts)[:-1], counts)
+        postings = places_between(*(self._hashes.searchsorted(hashes, side) for side in ("left", "right")))
         shared = np.bincount(self._owners[postings], minlength=len(self._sizes))
         similarity = shared / (self._sizes + len(hashes) - shared)
         linked = self._labels[(similarity >= self._threshold) & (similarity < 1)]
         return [(64 - int(nearest).bit_length()) // 8 for nearest in (linked ^ label).min(axis=1)]
 
 
+def probe_texts(texts: DataFrame, forest: Forest) -> list[str]:
+    """The texts, of rows of ``id`` and ``text``, for which recall is measured."""
+    sample = sample_rows(texts.select("id", "text"), forest.probe_docs).withColumn("text", whole_text("text"))
+    shortest_first = Window.orderBy(F.octet_length("text"), "text").rowsBetween(Window.unboundedPreceding, 0)
+    sized = sample.withColumn("bytes", F.sum(F.octet_length("text")).over(shortest_first))
+    return [row.text for row in sized.where(F.col("bytes") <= forest.probe_bytes).collect()]
+
+
 def _signatures(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each row with its ``labels``, null without words, and the ``matched`` lengths of links to probes."""
-    sample = sample_rows(texts.select("id", "text"), forest.probe_docs)
-    sample = sample.where(F.length("text") <= PROBE_CHARS).select(whole_text("text"))
-    probes = Probes([text for (text,) in sample.collect()], forest)
+    probes = Probes(probe_texts(texts, forest), forest)
 
     def sign(portion: pa.Array) -> pa.Array:
         shingles = Shingles(portion, forest.shingle_words)
@@ -169,10 +176,12 @@ def _with_congestion(branches: DataFrame, max_leaves: int) -> DataFrame:
 def _candidates(branches: DataFrame, leaves: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``text`` of each ``leaf`` of the branches, and whether any of its branches is ``congested``.
 
-    Copies are folded before the shuffle.
+    Copies and the texts of other leaves are left behind before the shuffle.
     """
     wanted = branches.groupBy("leaf").agg(F.max("congested").alias("congested")).join(leaves, "leaf")
-    filled = wanted.join(texts.select("digest", "text").dropDuplicates(["digest"]), "digest")
+    wanted = materialize(wanted.select("leaf", "congested", "digest", F.col("first_id").alias("id")))
+    sifted = Sieve(wanted.select("id")).passed(texts)
+    filled = wanted.join(sifted.select("digest", "text").dropDuplicates(["digest"]), "digest")
     return filled.select("leaf", "congested", whole_text("text").alias("text"))
 
 
@@ -187,15 +196,16 @@ def _thinned(branches: DataFrame, candidates: DataFrame, forest: Forest) -> Data
 
 
 def _homes(branches: DataFrame, leaves: DataFrame) -> DataFrame:
-    """A ``home`` for each leaf with candidates: the lowest hash among them, so similar texts mostly agree.
+    """A ``home`` for each leaf with candidates, on which similar texts mostly agree.
 
-    Homes are even numbers, which leaves the odd ones to their cliques.
+    A leaf points to the lowest hash among its candidates, and its home is where that candidate points.
     """
-    lowest = branches.groupBy(*_BRANCH).agg(
-        F.count("*").alias("count"), F.min(F.shiftleft(F.xxhash64("leaf"), 1)).alias("home")
-    )
+    name = F.xxhash64("leaf")
+    lowest = branches.groupBy(*_BRANCH).agg(F.count("*").alias("count"), F.min(name).alias("lowest"))
     shared = join_summary(branches, lowest.where(F.col("count") > 1), _BRANCH)
-    homes = shared.groupBy("leaf").agg(F.min("home").alias("home"))
+    pointers = shared.groupBy("leaf").agg(F.min("lowest").alias("pointer"))
+    onward = pointers.select(name, "pointer").toDF("pointer", "home")
+    homes = join_summary(pointers, onward, ["pointer"]).drop("pointer")
     chars = F.greatest("chars", F.lit(LEAST_CHARS)).alias("chars")
     return homes.join(leaves.select("leaf", "copies", chars), "leaf")
 
@@ -218,39 +228,8 @@ def _with_texts(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     return rows.join(candidates.select("leaf", "text").hint("merge"), "leaf")
 
 
-def _with_cliques(blocks: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
-    """Mark the leaves that are ``in_clique``, and move those of each crowd to a home of their own."""
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sorted_groups(batches, ["home", "slice"]):
-            shingles = Shingles(block["text"].combine_chunks(), forest.shingle_words)
-            votes = block["votes"].to_numpy()
-            close = near_consensus(shingles, votes, forest.threshold) & ~votes
-            yield pa.record_batch({"leaf": block["leaf"].to_numpy()[close]})
-
-    crowds = blocks.where(F.col("slices") > VOTERS).withColumn("votes", F.lit(False))
-    turn = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("leaf"), "leaf"))
-    voters = crowds.withColumn("turn", turn).where(F.col("turn") <= VOTERS).drop("turn")
-    voters = voters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    polled = _with_texts(crowds.unionByName(voters.withColumn("votes", F.lit(True))), candidates)
-    polled = polled.select("home", "slice", "votes", "leaf", "text").repartition("home", "slice")
-    close = polled.sortWithinPartitions("home", "slice").mapInArrow(members, "leaf long")
-
-    marked = blocks.join(close.withColumn("in_clique", F.lit(True)), "leaf", "left").fillna(False)
-    home = F.col("home") + F.col("in_clique").cast("long")
-    return marked.select("leaf", home.alias("home"), "in_clique", "copies", "chars")
-
-
-def _clique_links(homes: DataFrame) -> DataFrame:
-    """``leaf``, ``leader`` and ``links`` within the cliques, where each leaf is linked with all others."""
-    members = homes.where("in_clique")
-    cliques = members.groupBy("home").agg(F.min("leaf").alias("leader"), F.sum("copies").alias("documents"))
-    links = F.col("documents") - F.col("copies")
-    return join_summary(members, cliques, ["home"]).select("leaf", "leader", links.alias("links"))
-
-
 def _tiles(branches: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each leaf once for each block that may hold a candidate of it, other than those of its clique.
+    """Each leaf once for each block that may hold a candidate of it, other than those of its own crowd.
 
     Two leaves meet in one tile at most.
     """
@@ -258,7 +237,7 @@ def _tiles(branches: DataFrame, blocks: DataFrame) -> DataFrame:
     present = housed.select(*_BRANCH, F.col("home").alias("visited"), "slices").distinct()
     visits = join_summary(branches, present, _BRANCH).select("leaf", "visited", "slices")
     visits = visits.distinct().join(blocks.drop("slices"), "leaf")
-    visits = visits.where(~F.col("in_clique") | (F.col("visited") != F.col("home")))
+    visits = visits.where((F.col("slices") <= VOTERS) | (F.col("visited") != F.col("home")))
     visits = visits.withColumn("visited_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
     own = F.struct("home", "slice")
@@ -333,8 +312,8 @@ def near_duplicates(
 
     A null text, or one without words, has no links and is a class of its own. Every row counts as a document,
     so repeated rows are linked with each other. The work on copies, on light edits of one text, and on texts
-    that only share boilerplate grows in proportion to their number. Those in between, whose common shingles
-    alone make up the threshold's share of them, are compared one by one.
+    that only share boilerplate grows in proportion to their number. Heavier edits of one text are compared
+    one by one, but as short lists of numbers, and only once for all that are edited in the same places.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -355,12 +334,13 @@ def near_duplicates(
         staged(_candidates(shared, leaves, texts)) as candidates,
         staged(_thinned(shared, candidates, forest)) as branches,
         staged(_homes(branches, leaves)) as homes,
-        staged(_blocks(homes, forest.block_chars)) as housed,
-        staged(_with_cliques(housed, candidates, forest)) as rehoused,
-        staged(_blocks(rehoused, forest.block_chars)) as blocks,
+        staged(_blocks(homes, forest.block_chars)) as blocks,
     ):
-        compared = _verified(_tiles(branches, blocks), candidates, forest)
-        verified = materialize(compared.unionByName(_clique_links(rehoused)))
+        verified = materialize(_verified(_tiles(branches, blocks), candidates, forest))
+        if not (crowds := blocks.where(F.col("slices") > VOTERS)).isEmpty():
+            polled = _with_texts(with_voters(crowds), candidates)
+            crowded = crowd_links(polled, forest.shingle_words, forest.threshold)
+            verified = verified.unionByName(materialize(crowded))
 
     return join_summary(signed, _classes(leaves, verified), ["digest"], "left").select(
         F.col("id").alias(key),

@@ -55,11 +55,18 @@ class Shingles:
         return rolled[self._starts]
 
     def numbers(self) -> np.ndarray:
-        """A number for each shingle, equal within these texts exactly if the words are."""
+        """A number for each shingle, by first appearance, and so equal exactly if the words are."""
         words = np.column_stack([self._codes[self._starts + place] for place in range(self._width)])
         packed = pa.Array.from_buffers(pa.binary(4 * self._width), len(words), [None, pa.py_buffer(words)])
         return packed.dictionary_encode().indices.to_numpy().astype(np.int64)
 
+    def spelt(self, places: np.ndarray) -> pa.Array:
+        """The words of the shingles at some places, with spaces between them."""
+        codes = (self._codes[self._starts[places] + step] for step in range(self._width))
+        words = (self._vocabulary.take(pa.array(code, mask=code < 0)) for code in codes)
+        space = pa.scalar(" ", self._vocabulary.type)
+        return pc.binary_join_element_wise(*words, space, null_handling="skip")
+
     def postings(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shingles' numbers in ascending order, once for each text that holds them, and those texts."""
         texts = len(self.offsets) - 1
@@ -84,20 +91,6 @@ def labels_of(hashes: np.ndarray, offsets: np.ndarray, trees: int) -> np.ndarray
     return labels.T
 
 
-def near_consensus(shingles: Shingles, votes: np.ndarray, threshold: float) -> np.ndarray:
-    """Which texts are so close to the shingles that most voting texts hold that any two must be similar.
-
-    Texts ``x`` and ``y`` that hold ``a`` and ``b`` of those ``c`` shingles share at least ``a + b - c``. They
-    reach the threshold ``t`` if that is ``(|x| + |y|) * t / (1 + t)`` or more, and each text can meet its
-    half of this condition alone. So the result also holds across calls that have the same voters.
-    """
-    numbers, owners = shingles.postings(shingles.numbers())
-    consensus = 2 * np.bincount(numbers, votes[owners]) > votes.sum()
-    held, sizes = np.bincount(owners, consensus[numbers], len(votes)), np.bincount(owners, None, len(votes))
-    # Strictly more, by a hair, so that rounding cannot admit a text.
-    return held - consensus.sum() / 2 > sizes * threshold / (1 + threshold) + 1e-6
-
-
 def overlaps(shingles: Shingles) -> np.ndarray:
     """The exact number of different shingles that each two texts share; the diagonal has each text's own."""
     texts = len(shingles.offsets) - 1
