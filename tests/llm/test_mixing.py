@@ -1,9 +1,12 @@
 """Targets worked out by hand, and the schedule against the definition of fair queueing."""
 
+import heapq
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rinkbook.llm import queries
 from rinkbook.llm.mixing import mix_sources, repeating_weights, source_targets
@@ -49,6 +52,33 @@ def test_the_schedule_is_fair_at_every_point_and_repeatable(spark):
     assert scheduled(docs.repartition(5)) == schedule != scheduled(docs, seed=1)
 
 
+def test_the_schedule_is_that_of_one_server_that_merges_the_queues(spark):
+    def lot(doc_id: int, epoch: int) -> int:
+        """Spark's hash of the id, the epoch and the seed, as it sorts."""
+        state = 42
+        for value, width in ((doc_id, 8), (epoch, 4), (7, 4)):
+            state = xxh64_intdigest(value.to_bytes(width, "little"), state)
+        return state ^ 1 << 63
+
+    def queue(source: str, target: int) -> list[tuple]:
+        own = [(doc_id, size) for doc_id, its_source, size in rows if its_source == source]
+        turns = sorted((epoch, lot(doc_id, epoch), doc_id, size) for doc_id, size in own for epoch in (0, 1))
+        times = (sent / target for sent in accumulate(size for *_, size in turns))
+        return [(time, source, doc_id, size, epoch) for time, (epoch, _, doc_id, size) in zip(times, turns)]
+
+    rows = [(number, "abbbcccccc"[number % 10], 1 + number // 10 % 19) for number in range(1900)]
+    # Of the budget of 28,500 the sources would get 3/6, 1/6 and 2/6, but "a" has only 1,900 to give twice.
+    targets = {"a": 3800, "b": 24_700 / 3, "c": 49_400 / 3}
+    served = list(heapq.merge(*(queue(*source) for source in targets.items())))
+    within_budget = sum(spent <= 28_500 for spent in accumulate(entry[3] for entry in served))
+
+    docs = frame(spark, "doc_id long, source string, tokens long", rows)
+    weights = repeating_weights(docs, (3, 1, 2))
+    schedule = mix_sources(docs, weights, share=1.5, max_epochs=2, seed=7, size=F.col("tokens")).schedule
+    found = schedule.select("position", "finish_time", "source", "doc_id", "size", "epoch")
+    assert_same_rows(found, [(position, *entry) for position, entry in enumerate(served[:within_budget])])
+
+
 def test_odd_documents(spark):
     docs = [(*doc, [None, "a", ""][place % 3]) for place, doc in enumerate(odd_texts())]
     docs.append((9, None, "empty"))
