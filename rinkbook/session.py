@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Lets the workbook source leave files unopened that a filter on their name rules out.
     "spark.sql.python.filterPushdown.enabled": "true",
+    # A task holds several copies of a batch outside the heap, and by default one of pages or texts has 64 MB.
+    ARROW_BATCH_BYTES: "4m",
     # Streams keep one state entry per game or goalie, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
