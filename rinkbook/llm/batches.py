@@ -1,28 +1,38 @@
 """Handing rows to Python in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from rinkbook.session import ARROW_BATCH_BYTES, SETTINGS
+from rinkbook.staging import materialize
+
 # Working on a portion of text takes some tens of times its size in memory.
 PORTION_BYTES = 1 << 21
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark send Python two portions at a time, unless the session has a setting of its own.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[bool]:
+    """Lend the library's size of Arrow batches to a session that has none, and tell whether it was lent."""
+    with ExitStack() as loan:
+        if is_lent := spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+            spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
+            loan.callback(spark.conf.unset, ARROW_BATCH_BYTES)
+        yield is_lent
+
 
-    Each task holds several copies of a batch outside the heap, and by default a batch of texts has 64 MB.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, 2 * PORTION_BYTES)
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows as they are if their session has a size of batches; else computed now, while one is lent."""
+    with small_batches(rows.sparkSession) as is_lent:
+        return materialize(rows) if is_lent else rows
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

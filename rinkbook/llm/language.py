@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkbook.llm.batches import map_texts, use_small_batches
+from rinkbook.llm.batches import in_small_batches, map_texts
 from rinkbook.llm.sampling import lottery, shortlist_share
 
 UNDETERMINED = "und"
@@ -230,6 +230,6 @@ def identify_languages(
 
     A null text counts as empty. This needs no shuffle.
     """
-    use_small_batches(docs.sparkSession)
     found = map_texts(model.identify, text, "struct<lang_pred: string, score: double, entropy: double>")
-    return docs.select(F.struct(*keep).alias("kept"), found.alias("found")).select("kept.*", "found.*")
+    rows = docs.select(F.struct(*keep).alias("kept"), found.alias("found"))
+    return in_small_batches(rows).select("kept.*", "found.*")

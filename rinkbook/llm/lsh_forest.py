@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkbook.llm.batches import map_texts, places_between, sorted_groups, use_small_batches, whole_text
+from rinkbook.llm.batches import map_texts, places_between, small_batches, sorted_groups, whole_text
 from rinkbook.llm.crowds import VOTERS, crowd_links, with_voters
 from rinkbook.llm.rare_shingles import rarest_shingles
 from rinkbook.llm.sampling import sample_rows
@@ -315,10 +315,10 @@ def near_duplicates(
     that only share boilerplate grows in proportion to their number. Heavier edits of one text are compared
     one by one, but as short lists of numbers, and only once for all that are edited in the same places.
     """
-    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     texts = texts.withColumn("digest", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
-    signed = materialize(_signatures(texts, forest))
+    with small_batches(docs.sparkSession):
+        signed = materialize(_signatures(texts, forest))
     folded = (
         signed.where(F.col("labels").isNotNull())
         .groupBy("digest", "chars", "labels", "matched")
@@ -329,6 +329,7 @@ def near_duplicates(
     matched = leaves.select(F.explode("matched").alias("length")).groupBy("length").count()
     depth = forest.depth_for(dict(matched.collect()))
     with (
+        small_batches(docs.sparkSession),
         staged(_shared_branches(leaves, depth)) as neighbours,
         staged(_with_congestion(neighbours, forest.branch_leaves)) as shared,
         staged(_candidates(shared, leaves, texts)) as candidates,

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkbook.llm.batches import map_texts, use_small_batches
+from rinkbook.llm.batches import in_small_batches, map_texts
 from rinkbook.llm.page_tokens import BLOCKS, Marks, Setting, Token, read_tokens
 from rinkbook.llm.sampling import sample_rows
 
@@ -266,5 +266,4 @@ def extract_main_text(
     def extract(texts: pa.Array) -> pa.Array:
         return pa.array([weights.main_text(text.as_py()) for text in texts], pa.string())
 
-    use_small_batches(pages.sparkSession)
-    return pages.select(*keep, map_texts(extract, html, "string").alias("text"))
+    return in_small_batches(pages.select(*keep, map_texts(extract, html, "string").alias("text")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rinkbook.llm.batches import offsets_of, text_portions, use_small_batches, whole_text
+from rinkbook.llm.batches import offsets_of, small_batches, text_portions, whole_text
 from rinkbook.llm.bin_completion import complete_bins
 from rinkbook.llm.tokens import id_column, worker_encoder
 from rinkbook.staging import materialize
@@ -45,7 +45,6 @@ def cut_pieces(
                     }
                 )
 
-    use_small_batches(docs.sparkSession)
     texts = docs.select(key, whole_text(text).alias(text))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
     return texts.mapInArrow(cut, StructType([texts.schema[0], *added]))
@@ -67,7 +66,8 @@ def pack_pieces(
     carried = [f"column_{place}" for place in range(len(pieces.columns))]
     # Stored, the serial numbers stay the same when a task is run again.
     numbered = pieces.select("*", "length", F.monotonically_increasing_id())
-    numbered = materialize(numbered.toDF(*carried, "length", "serial"))
+    with small_batches(pieces.sparkSession):
+        numbered = materialize(numbered.toDF(*carried, "length", "serial"))
     lots = max(1, -(-numbered.count() // lot_pieces))
 
     def pack(lot: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rinkbook.llm.batches import map_texts, use_small_batches
+from rinkbook.llm.batches import in_small_batches, map_texts
 from rinkbook.schemas import DOUBLE, LONG, struct
 
 WINDOW_WORDS = 5
@@ -123,9 +123,9 @@ def measure_texts(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: str
     frame, and null for an empty text. ``chunks`` lists the ratio of each chunk of a text that is longer than
     one; the last chunk reaches back into its neighbour, so that all have the same size.
     """
-    use_small_batches(docs.sparkSession)
     found = map_texts(_measure, text, MEASURES)
-    return docs.select(F.struct(*keep).alias("kept"), found.alias("found")).select("kept.*", "found.*")
+    rows = docs.select(F.struct(*keep).alias("kept"), found.alias("found"))
+    return in_small_batches(rows).select("kept.*", "found.*")
 
 
 def _limit(length: Column, bands: Sequence[Band], side: str) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rinkbook import filesystem
-from rinkbook.llm.batches import offsets_of, portions, text_portions, use_small_batches, whole_text
+from rinkbook.llm.batches import offsets_of, portions, small_batches, text_portions, whole_text
 from rinkbook.llm.elias_fano import EliasFano
 from rinkbook.llm.tokens import Encoder, id_column, worker_encoder
 from rinkbook.operators.sequences import in_order
@@ -108,7 +108,6 @@ def write_token_files(
     order, and rows without a key follow all others. No rows give an empty manifest.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
     width = 2 if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else 4
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     # The partition lets even a much repeated row span several files.
@@ -133,7 +132,7 @@ def write_token_files(
             fields = pa.schema({"file": pa.string(), **dict.fromkeys(["part", *described], pa.int64())})
             yield pa.RecordBatch.from_pylist([{"file": name, "part": part, **described}], fields)
 
-        with staged(ordered.mapInArrow(write, _WRITTEN)) as written:
+        with small_batches(spark), staged(ordered.mapInArrow(write, _WRITTEN)) as written:
             files = in_order(written, [], ["part"]).with_running_sum("end", F.col("n_tokens")).rows
         manifest = files.select(*written.columns, (F.col("end") - F.col("n_tokens")).alias("start"))
         manifest.write.parquet(f"{release}/manifest.parquet")
