@@ -175,24 +175,36 @@ def judge_quality(
     return measured.withColumns(verdict)
 
 
+def _band_at(length: int, bands: Sequence[Band]) -> Band:
+    lengths, *sides = zip(*sorted(bands))
+    return Band(length, *(float(np.interp(log2(length), np.log2(lengths), side)) for side in sides))
+
+
 def fit_bands(
-    trusted: DataFrame, tail: float = 0.005, slack: float = 0.1, min_texts: int = 50
+    trusted: DataFrame,
+    fallback: Sequence[Band] = (),
+    tail: float = 0.005,
+    floor_slack: float = 0.02,
+    ceiling_slack: float = 0.1,
+    min_texts: int = 50,
 ) -> tuple[Band, ...]:
-    """Bands for another kind of text, such as code, from :func:`measure_texts` of all its good examples.
+    """Bands for one kind of text, from :func:`measure_texts` of all its good examples.
 
-    Each power of two in length with ``min_texts`` examples gets the band that leaves out their ``tail`` at
-    either end, widened by the share ``slack``. Ratios are counted in thousandths, so the counts are exact,
-    combine before the shuffle, and are few whatever the corpus. Without any such length, this raises.
+    They are far narrower than bands for any prose can be, and so also catch menus and runs of symbols. Each
+    power of two in length with ``min_texts`` examples gets the band that leaves out their ``tail`` at either
+    end, widened by the slacks. Other lengths keep the limits of ``fallback``; with neither, this raises.
+    Ratios are counted in thousandths, so the counts combine before the shuffle and are few for any corpus.
     """
     length = F.pow(2, F.round(F.log2("n_bytes"))).cast("long").alias("length")
-    counts = trusted.where(F.col("n_bytes") > 0).groupBy(length, F.round("ratio", 3).alias("ratio")).count()
+    counts = trusted.where(F.col("n_bytes") > 1).groupBy(length, F.round("ratio", 3).alias("ratio")).count()
     tails = F.percentile("ratio", [tail, 1 - tail], F.col("count"))
-    ends = counts.groupBy("length").agg(F.sum("count"), tails)
-    bands = tuple(
-        Band(length, lowest * (1 - slack), highest * (1 + slack))
-        for length, texts, (lowest, highest) in sorted(ends.collect())
+    fitted = {
+        length: Band(length, lowest * (1 - floor_slack), highest * (1 + ceiling_slack))
+        for length, texts, (lowest, highest) in counts.groupBy("length").agg(F.sum("count"), tails).collect()
         if texts >= min_texts
-    )
-    if not bands:
+    }
+    if not fitted and not fallback:
         raise ValueError(f"no length has {min_texts} texts to fit a band to")
-    return bands
+    beside = {other for length in fitted for other in (length // 2, length * 2) if fallback}
+    others = {length: _band_at(length, fallback) for length in beside | {band.length for band in fallback}}
+    return tuple(sorted((others | fitted).values()))

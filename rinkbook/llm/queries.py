@@ -7,14 +7,16 @@ token ids, the query returns a checksum of them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkbook import filesystem
 from rinkbook.llm import mixing
+from rinkbook.llm.batches import small_batches
 from rinkbook.llm.exact_dedup import exact_duplicates
 from rinkbook.llm.language import identify_languages, train_language_model
 from rinkbook.llm.lsh_forest import near_duplicates
 from rinkbook.llm.main_text import extract_main_text, learn_token_weights
 from rinkbook.llm.maxscore import quantised, top_k
 from rinkbook.llm.packing import cut_pieces, pack_pieces
-from rinkbook.llm.quality import COUNTS, judge_quality, measure_texts
+from rinkbook.llm.quality import COUNTS, PROSE_BANDS, fit_bands, judge_quality, measure_texts
 from rinkbook.llm.secret_ledger import BASE_RULES, scan_for_secrets
 from rinkbook.llm.spelling import count_words, group_variants, word_runs
 from rinkbook.llm.token_files import read_token_files, write_token_files
@@ -22,7 +24,7 @@ from rinkbook.llm.tokens import read_tokenizer
 from rinkbook.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, url_path
 from rinkbook.llm.whitening import component_rows, fit_whitening, integer_vector, whiten
 from rinkbook.sources.catalog import table_path
-from rinkbook.staging import scratch_folder
+from rinkbook.staging import materialize, scratch_folder
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -241,6 +243,16 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document passes the rules on words and repeats and the compression bands for prose."""
-    judged = judge_quality(measure_texts(read_corpus_table(spark, folder, "documents")))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "reason", "ratio")
+    """Whether each document passes the rules on words and repeats, and compresses like a good one.
+
+    The wide bands for any prose are narrowed to the distinct texts that pass them and are labelled good. They
+    stay as they are for lengths with too few of those, and in a folder without labels.
+    """
+    docs = read_corpus_table(spark, folder, "documents").withColumn("digest", F.xxhash64("text"))
+    with small_batches(spark):
+        measured, bands = materialize(measure_texts(docs, keep=("doc_id", "digest"))), PROSE_BANDS
+    if filesystem.exists(spark, table_path(folder, "labels")):
+        good = read_corpus_table(spark, folder, "labels").where(F.col("quality") == 1)
+        trusted = judge_quality(measured).where("kept").join(good, "doc_id", "left_semi")
+        bands = fit_bands(trusted.dropDuplicates(["digest"]), fallback=PROSE_BANDS)
+    return judge_quality(measured, bands).select("doc_id", *COUNTS, "base_failed", "kept", "reason", "ratio")

@@ -1,8 +1,10 @@
 """The counts equal a plain count, and the bands tell prose from what repeats or is noise."""
 
 import base64
+import os
 import random
 import re
+import shutil
 from collections import Counter
 
 import pytest
@@ -10,7 +12,8 @@ import zstandard
 from pyspark.sql import functions as F
 
 from rinkbook.llm import queries
-from rinkbook.llm.quality import COUNTS, MEASURES, Band, fit_bands, judge_quality, measure_texts
+from rinkbook.llm.quality import COUNTS, MEASURES, PROSE_BANDS, Band, fit_bands, judge_quality, measure_texts
+from rinkbook.staging import materialize
 from tests.llm.support import corpus, corpus_sql, odd_texts, prose
 from tests.support import assert_same_rows, frame, plan_of, stored_rows
 
@@ -86,14 +89,36 @@ def test_fitted_bands_accept_held_out_texts_of_their_kind_only(spark):
         fit_bands(measure_texts(corpus(spark, [])))
 
 
-def test_no_rows_give_no_rows(spark):
-    assert judge_quality(measure_texts(corpus(spark, []))).count() == 0
+def test_lengths_without_examples_keep_the_fallback(spark):
+    trusted = measure_texts(corpus(spark, [(n, prose(n, 280 + n)) for n in range(100)]))
+    bands = fit_bands(trusted, PROSE_BANDS)
+    assert [band.length for band in set(bands) - set(PROSE_BANDS)] == [2048]
+    texts = [" | ".join(prose(0, 250).split()), prose(0, 330), prose(0, 9000)]
+    judged = judge_quality(measure_texts(corpus(spark, enumerate(texts))), bands)
+    assert_same_rows(judged.select("doc_id", "reason"), enumerate(["repetitive", None, None]))
+    assert fit_bands(trusted.limit(0), PROSE_BANDS) == PROSE_BANDS
 
 
-def test_the_query_matches_its_sql_and_leaves_good_documents_alone(spark, sample_tables):
-    verdicts = queries.quality_verdicts(spark, sample_tables)
-    assert "Exchange" not in plan_of(verdicts) and plan_of(verdicts).count(") ArrowEvalPython") == 1
-    rows = verdicts.collect()
-    assert_same_rows([row[:7] for row in rows], corpus_sql(queries.BASE_QUALITY_SQL, sample_tables))
+def test_fitted_bands_tell_held_out_junk_from_good_documents(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (queries.read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    passed = materialize(judge_quality(measure_texts(docs)).where("NOT base_failed").join(labels, "doc_id"))
+    bands = fit_bands(passed.where("quality = 1 AND doc_id % 3 > 0"), PROSE_BANDS)
+    held_out = judge_quality(passed.where("doc_id % 3 = 0"), bands)
+    kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.99 and kept[0] < 0.4
+
+
+def test_no_rows_give_no_rows_in_one_pass(spark):
+    judged = judge_quality(measure_texts(materialize(corpus(spark, []).select("doc_id", "text"))))
+    assert judged.count() == 0
+    assert "Exchange" not in plan_of(judged) and plan_of(judged).count(") ArrowEvalPython") == 1
+
+
+def test_the_query_matches_its_sql_and_leaves_good_documents_alone(spark, sample_tables, tmp_path):
+    shutil.copy(f"{sample_tables}/documents.parquet", tmp_path)
     good = {row["doc_id"] for row in stored_rows(sample_tables, "labels") if row["quality"] == 1}
-    assert all(row.kept or row.base_failed for row in rows if row.doc_id in good)
+    for folder in (sample_tables, str(tmp_path)):
+        rows = queries.quality_verdicts(spark, folder).collect()
+        assert_same_rows([row[:7] for row in rows], corpus_sql(queries.BASE_QUALITY_SQL, sample_tables))
+        assert all(row.kept or row.base_failed for row in rows if row.doc_id in good)
