@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 # Texts are parsed in windows of this many bytes, all side by side, in up to this many passes.
 WINDOW_BYTES = 256
 PASSES = 3
+# The state in which a window ends is first guessed from this many of its last bytes.
+RUN_UP_BYTES = 48
 # What it costs to write a byte, or a phrase's length, outright.
 LITERAL_BITS = 8
 # The model goes to every task, so it has at most this many languages, which share this much specimen text.
@@ -106,19 +108,23 @@ class SuffixAutomaton:
         """The number of longest matches in each whole text. A byte that the specimen lacks is one of its own.
 
         All windows are parsed at once, and again if the window before them ended in another state than they
-        began in. Two parses of a text soon fall into step, so few are wrong twice; those are parsed in turn.
+        began in. Two parses of a text soon fall into step, so few stay wrong; those are parsed in turn.
         """
         table, symbols, first_row = self._parser()
-        starts, counts = np.full(len(windows.owners), first_row), np.zeros(len(windows.owners), np.int64)
-        ends, wrong = starts.copy(), np.arange(len(starts))
-        for _ in range(PASSES):
-            starts[wrong] = rows = np.where(windows.continues[wrong], ends[wrong - 1], first_row)
-            begun = np.zeros(len(wrong), np.int32)
-            for step in windows.columns.take(wrong, axis=1):
+
+        def parse(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            begun = np.zeros(len(rows), np.int32)
+            for step in columns:
                 entries = table.take(rows + symbols.take(step))
                 begun += entries & 1
                 rows = entries >> 1
-            counts[wrong], ends[wrong] = begun, rows
+            return begun, rows
+
+        starts, wrong = np.full(len(windows.owners), first_row), np.arange(len(windows.owners))
+        counts, ends = parse(starts, windows.columns[-RUN_UP_BYTES:])
+        for _ in range(PASSES):
+            starts[wrong] = np.where(windows.continues[wrong], ends[wrong - 1], first_row)
+            counts[wrong], ends[wrong] = parse(starts[wrong], windows.columns.take(wrong, axis=1))
             wrong = np.flatnonzero(windows.continues & (starts != np.roll(ends, 1)))
 
         moves = memoryview(table)
