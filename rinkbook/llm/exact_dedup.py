@@ -136,22 +136,22 @@ def exact_duplicates(
     """
     spark = docs.sparkSession
     index = index or scratch_folder(spark)
-    content = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(
-        F.col(key).alias("id"),
-        F.length(content).alias("chars"),
-        normalise(content).cast("binary").alias("bytes"),
-    ).withColumns({"hash": hash_of(F.col("bytes")), "text_sha256": F.sha2("bytes", 256)})
+    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        content = normalise(F.col("text")).cast("binary")
+        normalised = rows.select("id", F.length("text").alias("chars"), content.alias("bytes"))
+        return normalised.withColumns({"hash": hash_of(F.col("bytes")), "text_sha256": F.sha2("bytes", 256)})
 
     with (
-        staged(keyed.drop("bytes")) as entries,
+        staged(keyed(texts).drop("bytes")) as entries,
         staged(entries.groupBy("hash").count()) as hashes,
         staged(matching(entries, hashes.where(F.col("count") > 1).select("hash")).select("id")) as chained,
     ):
         directory, depth = build_directory(hashes, bucket_keys)
         directory = save_tables(spark, {"directory": directory}, index)["directory"]
         sieve = Sieve(chained)
-        entered = union_fill(sieve.passed(keyed), sieve.stopped(entries))
+        entered = union_fill(keyed(sieve.passed(texts)), sieve.stopped(entries))
         pages = save_tables(spark, {"pages": _fill_pages(entered, directory, depth)}, index)["pages"]
 
     judged = pages.where(~F.col("overflows")).unionByName(_merge_overflow(pages.where("overflows")))
