@@ -6,13 +6,16 @@ any others, and gives no rows for no rows. All but the last return those columns
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkbook.llm.batches import small_batches
 from rinkbook.llm.exact_dedup import exact_duplicates
 from rinkbook.llm.language import identify_languages, train_language_model
 from rinkbook.llm.lsh_forest import near_duplicates
 from rinkbook.llm.queries import mix_documents, pack_documents, read_corpus_table
+from rinkbook.operators.pruning import Sieve
+from rinkbook.operators.tables import union_fill
 from rinkbook.staging import materialize, relay
 
 log = logging.getLogger(__name__)
@@ -29,12 +32,23 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*COLUMNS, F.struct("doc_id", content.alias("content")).alias("key"))
 
 
-def _take(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each document as many times as its key is listed."""
-    # On plain columns without nulls, dropping repeats and joining share one shuffle of the texts.
+def _take(keyed: DataFrame, judged: DataFrame, times: Column) -> DataFrame:
+    """Each document as many ``times`` as that aggregate says of its key's rows in ``judged``.
+
+    Documents that are taken the commonest number of times stay where they lie. Only the others, and repeated
+    rows, are shuffled to meet their decision.
+    """
+    decisions = materialize(judged.groupBy("key").agg(times.alias("times"), F.count("*").alias("rows")))
+    (usual,) = decisions.agg(F.zeroifnull(F.mode("times", deterministic=True))).first()
+    unusual = decisions.where((F.col("times") != usual) | (F.col("rows") > 1))
+    sieve = Sieve(unusual.select("key.doc_id"))
+
+    # On plain columns without nulls, dropping repeats and joining share one shuffle.
     parts = {"number": F.zeroifnull("key.doc_id"), "content": F.col("key.content")}
-    distinct = keyed.withColumns(parts).drop("key").dropDuplicates(list(parts))
-    return distinct.join(keys.toDF("key").withColumns(parts), list(parts)).select(*COLUMNS)
+    distinct = sieve.passed(keyed).withColumns(parts).drop("key").dropDuplicates(list(parts))
+    decided = distinct.join(unusual.withColumns(parts), list(parts), "left")
+    turns = F.array_repeat(F.lit(True), F.coalesce("times", F.lit(usual)).cast("int"))
+    return union_fill(sieve.stopped(keyed), decided).select(*COLUMNS, F.explode(turns)).select(*COLUMNS)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,19 +68,19 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep one row: the longest, then that of the smallest id."""
     keyed = _keyed(docs)
-    return _take(keyed, exact_duplicates(keyed, key="key").where("kept").select("key"))
+    return _take(keyed, exact_duplicates(keyed, key="key"), F.count_if("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of similar texts, keep one row: that of the smallest id. Texts without words stay."""
-    keyed = _keyed(docs)
-    return _take(keyed, near_duplicates(keyed, key="key").select("class_id").distinct())
+    keyed, names_class = _keyed(docs), F.bool_or(F.col("key") == F.col("class_id"))
+    return _take(keyed, near_duplicates(keyed, key="key"), names_class.cast("int"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: twice, once or, like all without words, not at all."""
-    keyed = _keyed(docs)
-    return _take(keyed, mix_documents(keyed, key="key").schedule.select("key"))
+    keyed, passes = _keyed(docs), F.zeroifnull(F.sum(F.try_divide("taken", "size")))
+    return _take(keyed, mix_documents(keyed, key="key").usage, passes)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,7 +101,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored until the next one is."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with relay() as store:
+    with small_batches(spark), relay() as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))

@@ -45,9 +45,11 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
 
 
 def few_copies(spark: SparkSession) -> DataFrame:
-    """Long documents, of which one in twenty is a copy of another."""
-    rows = [(doc_id, prose(doc_id % 190, 3000), "aa", f"source{doc_id % 3}", 0) for doc_id in range(200)]
-    return frame(spark, DOCUMENTS, rows)
+    """Far more documents than any sample takes, of random words. One in twenty is a copy of another."""
+    doc_id = F.col("id")
+    words = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda at: F.hex(F.xxhash64(doc_id % 3800, at)))
+    columns = doc_id, F.array_join(words, " "), F.lit("aa"), (doc_id % 3).cast("string"), doc_id
+    return spark.range(4000).select(*columns).toDF("doc_id", "text", "lang", "source", "n_chars")
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Each stage of the corpus pipeline on planted cases and odd rows, and the whole of it."""
 
-import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, corpus, odd_texts, prose
-from tests.support import assert_same_rows, plan_of, rows_of, settings, stored_rows
+from tests.llm.support import DOCUMENTS, corpus, few_copies, odd_texts, prose, shuffled_share
+from tests.support import assert_same_rows, rows_of, stored_rows
 
 STAGES = dict(corpus_pipeline.STAGES)
 CLEAN = [(100 + seed, prose(100 + seed, 100), "aa", f"source{seed % 3}", None) for seed in range(30)]
@@ -59,10 +58,9 @@ def test_the_mix_repeats_and_leaves_out_whole_rows(spark):
     assert 0 <= 1.5 * words[1] - words[0] < 100
 
 
-def test_the_texts_are_shuffled_once_to_meet_a_decision(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = plan_of(apply(spark, "source_mixing", CLEAN))
-    assert len(re.findall(r"Exchange\nInput .*(text|first)#.*\nArguments: hashpartitioning", plan)) == 1
+@pytest.mark.parametrize("stage, share", [("exact_dedup", 0.3), ("near_dedup", 0.6), ("source_mixing", 0.6)])
+def test_most_texts_stay_where_they_lie(spark, stage, share):
+    assert shuffled_share(few_copies(spark), lambda docs: STAGES[stage](spark, docs, "")) < share
 
 
 def test_every_row_is_packed(spark):
