@@ -35,6 +35,12 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
         return materialize(rows) if is_lent else rows
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A worker outlives its task, and would keep it to itself."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -54,7 +60,8 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """The :func:`portions` of about ``PORTION_BYTES`` of an array of texts without nulls."""
-    return portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
+    yield from portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
+    release_memory()
 
 
 def whole_text(text: str | Column) -> Column:
@@ -85,3 +92,4 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
 
     for _, parts in groupby(runs(), itemgetter(0)):
         yield pa.Table.from_batches([part for _, part in parts])
+    release_memory()

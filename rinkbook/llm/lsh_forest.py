@@ -63,7 +63,7 @@ class Forest:
     probe_docs: int = 200
     probe_bytes: int = 1 << 21
     branch_leaves: int = 128
-    block_chars: int = 1 << 21
+    block_chars: int = 1 << 20
 
     def recall_bound(self, depth: int) -> float:
         """The chance that two texts right at the threshold share a prefix of this length in some tree."""

@@ -18,7 +18,7 @@ from rinkbook.llm.batches import offsets_of, portions
 ID_TYPE = np.dtype("<u4")
 
 # An encoder remembers the ids of this many bytes of different words, and then starts again from the latest.
-REMEMBERED_BYTES = 1 << 24
+REMEMBERED_BYTES = 1 << 23
 # The library needs some hundred bytes of memory for each byte that it is given at once.
 CALL_BYTES = 1 << 11
 
