@@ -1,6 +1,7 @@
 """The Spark settings that the library is tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def lent_setting(spark: SparkSession, key: str, value: str) -> Iterator[bool]:
+    """Give a session a setting for the block, unless it has its own, and tell whether it was needed."""
+    with ExitStack() as loan:
+        if is_lent := spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            loan.callback(spark.conf.unset, key)
+        yield is_lent
