@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It reads the columns of the documents table, ignores
 any others, and gives no rows for no rows. All but the last return those columns.
+
+:func:`run` leaves the session as it was. A caller who applies the stages one by one also computes their
+results, so for that case the first stage sets ``VECTORED_READS`` in a session that has not.
 """
 
 import logging
@@ -16,6 +19,7 @@ from rinkbook.llm.lsh_forest import near_duplicates
 from rinkbook.llm.queries import mix_documents, pack_documents, read_corpus_table
 from rinkbook.operators.pruning import Sieve
 from rinkbook.operators.tables import union_fill
+from rinkbook.session import lent_setting
 from rinkbook.staging import materialize, relay
 
 log = logging.getLogger(__name__)
@@ -23,6 +27,12 @@ log = logging.getLogger(__name__)
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A text is in a language if that saves at least 5% of the 8 bits that a byte takes as it is.
 MAX_LANGUAGE_ENTROPY = 7.6
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
+
+def _wants_vectored_reads(docs: DataFrame) -> str:
+    """Not for mounted files: each thread that reads those would keep a chunk of texts outside the heap."""
+    return str(not any(file.startswith("file:") for file in docs.inputFiles()))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -57,6 +67,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and those without a letter go. A text that fits two languages equally well stays, and a null
     ``lang`` is no reason to go. If no row teaches a language, all rows are passed on with a warning.
     """
+    spark.conf.set(VECTORED_READS, spark.conf.get(VECTORED_READS, _wants_vectored_reads(docs)))
     model = train_language_model(docs)
     if not model.automata:
         log.warning("no document has both a language and a letter, so none is dropped for its language")
@@ -101,7 +112,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored until the next one is."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with small_batches(spark), relay() as store:
+    reads = lent_setting(spark, VECTORED_READS, _wants_vectored_reads(docs))
+    with reads, small_batches(spark), relay() as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))

@@ -1,7 +1,7 @@
 """Handing rows to Python in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -12,21 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from rinkbook.session import ARROW_BATCH_BYTES, SETTINGS
+from rinkbook.session import ARROW_BATCH_BYTES, SETTINGS, lent_setting
 from rinkbook.staging import materialize
 
 # Working on a portion of text takes some tens of times its size in memory.
 PORTION_BYTES = 1 << 21
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[bool]:
+def small_batches(spark: SparkSession) -> AbstractContextManager[bool]:
     """Lend the library's size of Arrow batches to a session that has none, and tell whether it was lent."""
-    with ExitStack() as loan:
-        if is_lent := spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-            spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
-            loan.callback(spark.conf.unset, ARROW_BATCH_BYTES)
-        yield is_lent
+    return lent_setting(spark, ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
