@@ -75,8 +75,11 @@ def test_no_documents(spark, stage):
 
 def test_the_whole_run_packs_no_text_under_two_ids(spark, small_tables):
     texts = {row["doc_id"]: "".join(row["text"].split()) for row in stored_rows(small_tables, "documents")}
+    spark.conf.unset(corpus_pipeline.VECTORED_READS)
+    settings_before = spark.conf.getAll
     packed = Counter(
         row.doc_id for row in corpus_pipeline.run(spark, small_tables).where("piece = 0").collect()
     )
     assert len(set(texts.values())) < len(texts) and set(packed.values()) == {1, 2}
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.7 * len(texts)
+    assert spark.conf.getAll == settings_before
