@@ -40,6 +40,7 @@ class OrderedRows:
     rows: DataFrame
     keys: Sequence[str]
     block_rows: int
+    position: str = "position"
 
     def with_neighbours(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Self:
         """Add window columns that look at most ``reach`` rows back or ahead within the key.
@@ -47,7 +48,7 @@ class OrderedRows:
         ``columns`` is given the ordered window. Rows near a block's edge are lent to the block next to it.
         """
         lent = self.rows.withColumn("_block", F.explode(F.sequence(self._block(-reach), self._block(reach))))
-        window = Window.partitionBy(*self.keys, "_block").orderBy("position")
+        window = Window.partitionBy(*self.keys, "_block").orderBy(self.position)
         at_home = lent.withColumns(dict(columns(window))).where(F.col("_block") == self._block())
         return replace(self, rows=at_home.drop("_block"))
 
@@ -65,17 +66,17 @@ class OrderedRows:
         Each block is filled by itself, and then takes what is left from the last block that has a value.
         """
         group = [*self.keys, "_block"]
-        blocks = self.rows.withColumn("_block", self._block())
-        ends = (F.max_by(name, F.when(F.isnotnull(name), F.col("position"))).alias(name) for name in columns)
+        blocks, position = self.rows.withColumn("_block", self._block()), F.col(self.position)
+        ends = (F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in columns)
         earlier = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(*(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns))
         carried = blocks.groupBy(*group).agg(*ends).select(*group, carry.alias("_carried"))
-        joined = join_summary(fill_small_groups(blocks, columns, group, ["position"]), carried, group)
+        joined = join_summary(fill_small_groups(blocks, columns, group, [self.position]), carried, group)
         filled = joined.withColumns({name: F.coalesce(name, F.col("_carried")[name]) for name in columns})
         return replace(self, rows=filled.drop("_block", "_carried"))
 
     def _block(self, offset: int = 0) -> Column:
-        return F.floor((F.col("position") + offset) / self.block_rows)
+        return F.floor((F.col(self.position) + offset) / self.block_rows)
 
     def _with_running(self, name: str, value: Column, aggregate: Callable, combine: Callable) -> Self:
         group = [*self.keys, "_block"]
@@ -87,14 +88,16 @@ class OrderedRows:
             .select(*group, aggregate(name).over(earlier).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
-        so_far = Window.partitionBy(*group).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(*group).orderBy(self.position).rowsBetween(Window.unboundedPreceding, 0)
         joined = join_summary(blocks.withColumn(name, aggregate(name).over(so_far)), carried, group, "left")
         total = F.coalesce(combine(F.col(name), F.col("_carried")), name, "_carried")
         return replace(self, rows=joined.withColumn(name, total).drop("_block", "_carried"))
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedRows:
-    """Number the rows by ``keys`` and then by ``order``.
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "position"
+) -> OrderedRows:
+    """Number the rows by ``keys`` and then by ``order``, in a column of that ``name``.
 
     The sorted rows are stored before they are counted, since a retried sort may cut its ranges elsewhere.
     Only one count per range is collected.
@@ -107,7 +110,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
         total += size
     listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
     position = F.col("_serial") + F.get(F.expr(f"array({listed})"), "_range")
-    return OrderedRows(ranges.withColumn("position", position).drop(*places), keys, block_size(total))
+    return OrderedRows(ranges.withColumn(name, position).drop(*places), keys, block_size(total), name)
 
 
 def forward_fill(
@@ -121,14 +124,14 @@ def forward_fill(
 
     Groups are counted first. Those too large for one task are sorted across tasks and filled in blocks, so
     a group may be of any size; without ``keys`` it is the whole table. Null keys form a group like any other.
-    ``order`` should tell a group's rows apart, and no column may be called ``position``.
+    ``order`` should tell a group's rows apart.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     large = materialize(sizes.where(F.col("_rows") > max_rows_per_task)).drop("_rows")
     if large.isEmpty():
         return fill_small_groups(rows, columns, keys, order)
-    ordered = in_order(matching(rows, large) if keys else rows, keys, order)
-    filled = ordered.with_filled(columns).rows.drop("position")
+    ordered = in_order(matching(rows, large) if keys else rows, keys, order, name="_position")
+    filled = ordered.with_filled(columns).rows.drop("_position")
     if not keys:
         return filled
     return filled.unionByName(fill_small_groups(not_matching(rows, large), columns, keys, order))

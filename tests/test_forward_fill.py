@@ -38,3 +38,9 @@ def test_small_groups_and_none(spark):
     rows = spark.range(9).selectExpr("id", "id % 2 AS key", "if(id IN (2, 3, 6), id, NULL) AS x")
     assert_same_rows(forward_fill(rows, ["x"], ["key"], ["id"]), by_hand(rows_of(rows), grouped=True))
     assert forward_fill(rows.limit(0), ["x"], [], ["id"]).isEmpty()
+
+
+def test_a_column_called_position_is_kept(spark):
+    rows = spark.range(9).selectExpr("10 * id AS position", "id > 1 AS key", "nullif(id % 3, 0) AS x")
+    filled = forward_fill(rows, ["x"], ["key"], ["position"], max_rows_per_task=2)
+    assert_same_rows(filled, by_hand(rows_of(rows), grouped=True))
