@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import Self
 
 import numpy as np
@@ -72,37 +73,46 @@ class LinearModel:
         return cls({row.term: row.estimate for row in terms}, terms[0].train_rows)
 
 
+class Likelihood:
+    """Loss, gradient and Hessian as sums of column expressions, so that no row leaves the JVM.
+
+    Each row stands for ``size`` observations with equal features, whose outcomes add up to ``total``. That
+    has the same optimum as the single observations, and makes every step far smaller.
+    """
+
+    def __init__(self, features: Sequence[str], total: str, size: str, family: Callable):
+        inputs = [F.lit(1.0), *map(F.col, features)]
+        outcomes, count, score = F.col(total), F.col(size), F.col("_score")
+        log_partition, mean, variance = family(score)
+        self._moments = {"_residual": count * mean - outcomes, "_weight": count * variance}
+        # Spark adds up equal expressions once, which spares half of the Hessian.
+        pairs = map(sorted, product(range(len(inputs)), repeat=2))
+        summands = [
+            count * log_partition - outcomes * score,
+            *(F.col("_residual") * value for value in inputs),
+            *(F.col("_weight") * inputs[row] * inputs[column] for row, column in pairs),
+        ]
+        self._sums = F.array(*map(F.sum, summands)).alias("sums")
+
+    def sums(self, rows: DataFrame, score: Column, *by: str) -> DataFrame:
+        """Each group's ``sums`` at a linear score, as :func:`~rinkbook.models.newton.advance` takes them."""
+        return rows.withColumn("_score", score).withColumns(self._moments).groupBy(*by).agg(self._sums)
+
+
 def fit_glm(
     groups: DataFrame, features: Sequence[str], total: str, size: str, family: Callable, ridge: float = 0.0
 ) -> LinearModel:
     """Fit a model of one of the ``FAMILIES`` with an intercept, in the features' units.
 
-    Each row of ``groups`` stands for ``size`` observations with equal features, whose outcomes add up to
-    ``total``. That has the same optimum as the single observations, and makes every step far smaller.
-    ``ridge`` is the penalty per observation. MLlib's own solver takes full steps only, and one much repeated
-    bet can make it diverge; this one returns the optimum or raises ``ArithmeticError``.
-
-    Loss, gradient and Hessian are sums of column expressions, so no row leaves the JVM.
+    The rows of ``groups`` are those of :class:`Likelihood`, and ``ridge`` is the penalty per observation.
+    MLlib's own solver takes full steps only, and one much repeated bet can make it diverge; this one returns
+    the optimum or raises ``ArithmeticError``.
     """
-    terms, inputs = [INTERCEPT, *features], [F.lit(1.0), *map(F.col, features)]
-    outcomes, count, score = F.col(total), F.col(size), F.col("_score")
-    log_partition, mean, variance = family(score)
-    moments = {"_residual": count * mean - outcomes, "_weight": count * variance}
-    upper = np.triu_indices(len(terms))
-    summands = [
-        count * log_partition - outcomes * score,
-        *(F.col("_residual") * value for value in inputs),
-        *(F.col("_weight") * inputs[row] * inputs[column] for row, column in zip(*upper)),
-    ]
-    totals = F.array(*map(F.sum, summands))
+    terms, likelihood = [INTERCEPT, *features], Likelihood(features, total, size, family)
 
     def sums_at(beta: np.ndarray) -> np.ndarray:
         trial = LinearModel(dict(zip(terms, beta[0].tolist())), train_rows)
-        scored = examples.withColumn("_score", trial.linear_score()).withColumns(moments)
-        [(sums,)] = scored.agg(totals).collect()
-        hessian = np.empty((len(terms), len(terms)))
-        hessian[upper] = hessian.T[upper] = sums[1 + len(terms) :]
-        return np.array([[*sums[: 1 + len(terms)], *hessian.flat]])
+        return np.array([row.sums for row in likelihood.sums(examples, trial.linear_score()).collect()])
 
     numbers = (F.col(name).cast("double") for name in (total, *features))
     with cached(groups.select(size, *numbers)) as stored:

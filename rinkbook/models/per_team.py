@@ -5,14 +5,13 @@ inside tasks, many at a time, from their outcome counts. Teams with too many cou
 same Newton steps, all together: their searches are a table, and each step's sums are one Spark aggregate.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook.models import newton
+from rinkbook.models.glm import Likelihood, binomial
 from rinkbook.models.win import FEATURES, outcome_counts
 from rinkbook.operators.skew import apply_to_groups, matching
 from rinkbook.schemas import DOUBLE, LONG, TEXT, struct
@@ -26,7 +25,7 @@ MAX_COUNTS_PER_TASK = 100_000
 PENALTY = np.array([0.0, 1.0, 1.0, 1.0])
 
 
-def _sums_per_team(counts: pa.Table | pa.RecordBatch, teams: np.ndarray, beta: np.ndarray) -> np.ndarray:
+def _sums_per_team(counts: pa.Table, teams: np.ndarray, beta: np.ndarray) -> np.ndarray:
     """The likelihood terms of rows with their own coefficients, added up by each row's team number."""
     terms = newton.likelihood_terms(counts, ["wins", "bets", *FEATURES], beta, newton.binomial)
     return np.column_stack([np.bincount(teams, column) for column in terms.T])
@@ -46,27 +45,20 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        coded = batch["team_abbr"].dictionary_encode()
-        sums = _sums_per_team(batch, coded.indices.to_numpy(), newton.coefficients(_matrix(batch["search"])))
-        yield pa.record_batch({"team_abbr": coded.dictionary, "sums": sums.tolist()})
-
-
 def _fit_across_tasks(counts: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def advance(searches: pa.Array, sums: pa.Array) -> pa.Array:
         return pa.array(newton.advance(_matrix(searches), _matrix(sums), PENALTY).tolist())
 
     terms, search = len(PENALTY), F.col("search")
-    totals = F.array(*(F.sum(F.col("sums")[place]) for place in range(1 + terms + terms**2)))
+    likelihood = Likelihood(FEATURES, "wins", "bets", binomial)
+    score = sum((search[place] * F.col(name) for place, name in enumerate(FEATURES, 1)), search[0])
     teams = counts.groupBy("team_abbr").agg(F.sum("bets").alias("train_rows"))
     with relay() as store:
         teams = store(teams.withColumn("search", F.lit(newton.start(1, terms)[0].tolist())))
         for _ in newton.limited(newton.MAX_STEPS, "the team models"):
             tried = counts.join(teams, "team_abbr")
-            partial = tried.mapInArrow(_partial_sums, "team_abbr string, sums array<double>")
-            summed = partial.groupBy("team_abbr").agg(totals.alias("sums")).join(teams, "team_abbr")
+            summed = likelihood.sums(tried, score, "team_abbr").join(teams, "team_abbr")
             teams = store(summed.select("team_abbr", "train_rows", advance(search, "sums").alias("search")))
             if teams.where(F.element_at(search, newton.SETTLED) == 0).isEmpty():
                 estimates = (search[place].alias(name) for place, name in enumerate(COEFFICIENTS))
