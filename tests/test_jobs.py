@@ -257,3 +257,19 @@ def test_queries_can_be_listed_and_run_by_name(spark, small_tables, tmp_path, ca
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
     cli.main(["query", "overall_roi", "--tables", small_tables, "--output", f"{tmp_path}/roi"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/roi"), by_sql("overall_roi", small_tables).fetchall())
+
+
+def test_every_workbook_of_a_whole_run_is_accounted_for(spark, small_tables, tmp_path):
+    files = stored_rows(small_tables, "odds_workbooks")
+    copies = [file | {"file_name": f"copy {number}.xlsx"} for number, file in enumerate(files)]
+    broken = files[0] | {"file_name": "odds 2030.xlsx", "content": b"made up for the test"}
+    workbooks = write_table(tmp_path, "odds_workbooks", [*files, *copies, broken])
+    pages, aliases = (f"{small_tables}/{name}.parquet" for name in ("site_pages", "team_aliases"))
+    end_to_end.build_from_sources(spark, pages, workbooks, aliases, output := f"{tmp_path}/output")
+
+    account = {name: tuple(rest) for name, *rest in end_to_end.account_for_workbooks(spark, output).collect()}
+    assert len(account) == 2 * len(files) + 1 and account[broken["file_name"]] == ("no_rows", 0, 0, 0)
+    assert sum(bets for *_, bets in account.values()) == len(bets_from_sources(small_tables)) > 0
+    for file, copy in zip(files, copies):
+        status, lines, *_ = account[file["file_name"]]
+        assert status != "used" or account[copy["file_name"]] == ("no_season", lines, 0, 0)

@@ -40,7 +40,8 @@ def test_a_page_is_shuffled_once_and_parsed_once(spark, small_tables, query):
     pages = read_table(spark, small_tables, "site_pages")
     tables = extract_raw_tables(pages, materialize(extract_links(pages)))
     assert len(re.findall(r"\) ArrowEvalPython", plan_of(tables))) == 1
-    assert len(shuffles(tables)) == 2
+    sieve, *of_rows = shuffles(tables)
+    assert "bit_or" in sieve and "url" not in sieve and len(of_rows) == 2
     assert not any("grid" in columns for columns in shuffles(tables))
 
 
