@@ -165,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
             "--single-line", dest="multi_line", action="store_false", help="split files: no text spans lines"
         )
     command("build-ledger", ledger.build_ledger, "tables_folder", "lines_path", "ledger")
+    command("update-ledger", ledger.update_ledger, "tables_folder", "lines_path", "ledger")
     from_ledger = command("settle-ledger", ledger.publish_bets, "ledger", "output")
     from_ledger.add_argument("--lines", dest="lines_path", help="lines to settle instead of the ledger's own")
     command("train", training.train_win_model, *history, "model_folder")

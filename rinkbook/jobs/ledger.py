@@ -3,28 +3,67 @@
 All three tables are bucketed and sorted by team and date, which spreads a busy team over its days and a busy
 day over its teams. Opponents and rest need other teams' rows and other days, so they are worked out once, on
 narrow rows, when the ledger is written. Prices change more often than scores do: any other lines can be
-settled against the ledger, and then only they move.
+settled against the ledger, and then only they move. Late games and lines are merged in bucket by bucket.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook import filesystem, schemas
+from rinkbook.jobs.merge import BetInputs, placeable_lines, stale_entries
 from rinkbook.operators.bets import dated_matchups, join_dated_matchups, settle_matched
-from rinkbook.operators.rest import TEAM_DAY
+from rinkbook.operators.pruning import Sieve, lookup, without_keys
+from rinkbook.operators.rest import ENTRY, TEAM_DAY
 from rinkbook.operators.skew import matching, not_matching
 from rinkbook.operators.tables import union_all
-from rinkbook.sources.bucketed import bucket_count, read_bucketed, write_bucketed
+from rinkbook.sources.bucketed import (
+    bucket_count,
+    bucket_note,
+    read_bucketed,
+    scans_by_bucket,
+    write_bucketed,
+)
 from rinkbook.sources.catalog import read_path, read_table, save_tables, table_path
 from rinkbook.sources.releases import current_release, new_release
-from rinkbook.staging import run_together, staged
+from rinkbook.staging import materialize, run_together, staged
 
 LEDGER = {"scoring": schemas.TEAM_SCORING, "matchups": schemas.MATCHUPS, "lines": schemas.BOOK_LINES}
 # A team's day normally has three rows. Spark can't split a bucket, so days with more than this are kept out.
 CROWDED_DAY_ROWS = 1000
 
+Tables = Mapping[str, DataFrame]
+
+
+def _store(spark: SparkSession, moving: Tables, in_place: Tables, release: str, buckets: int) -> None:
+    """Write the tables of a release. A day's rows are either all ``moving`` or all ``in_place``."""
+    days = union_all(*(rows.select(*TEAM_DAY) for rows in moving.values())).groupBy(*TEAM_DAY).count()
+    with staged(days.where(F.col("count") > CROWDED_DAY_ROWS).drop("count")) as crowded:
+        if not crowded.isEmpty():
+            apart = {name: matching(rows, crowded) for name, rows in moving.items()}
+            save_tables(spark, apart, f"{release}/crowded")
+            moving = {name: not_matching(rows, crowded) for name, rows in moving.items()}
+
+        def write(name: str) -> None:
+            write_bucketed(moving[name], table_path(release, name), TEAM_DAY, buckets, in_place.get(name))
+
+        with scans_by_bucket(spark):
+            run_together(spark, [partial(write, name) for name in LEDGER])
+
+
+def _read(spark: SparkSession, ledger: str) -> tuple[str, Tables, Tables]:
+    """The current release, its tables in buckets, and those of its crowded days."""
+    if (release := current_release(spark, ledger)) is None:
+        raise FileNotFoundError(f"no ledger has been written to {ledger}")
+    bucketed = {name: read_bucketed(spark, table_path(release, name)) for name in LEDGER}
+    if filesystem.exists(spark, folder := f"{release}/crowded"):
+        crowded = {name: read_path(spark, table_path(folder, name), LEDGER[name]) for name in LEDGER}
+    else:
+        crowded = {name: rows.limit(0) for name, rows in bucketed.items()}
+    return release, bucketed, crowded
+
 
 def write_ledger(
     scoring: DataFrame, games: DataFrame, lines: DataFrame, ledger: str, buckets: int | None = None
@@ -36,32 +75,55 @@ def write_ledger(
     spark = scoring.sparkSession
     buckets = buckets or bucket_count(spark, scoring.count())
     with new_release(spark, ledger) as release, staged(dated_matchups(scoring, games)) as matchups:
-        tables = dict(zip(LEDGER, (scoring, matchups, lines)))
-        days = union_all(*(rows.select(*TEAM_DAY) for rows in tables.values())).groupBy(*TEAM_DAY).count()
-        with staged(days.where(F.col("count") > CROWDED_DAY_ROWS).drop("count")) as crowded:
-            if not crowded.isEmpty():
-                apart = {name: matching(rows, crowded) for name, rows in tables.items()}
-                save_tables(spark, apart, f"{release}/crowded")
-                tables = {name: not_matching(rows, crowded) for name, rows in tables.items()}
-            write = partial(write_bucketed, keys=TEAM_DAY, buckets=buckets)
-            run_together(spark, [partial(write, tables[name], table_path(release, name)) for name in LEDGER])
+        save_tables(spark, {"team_games": games}, release)
+        _store(spark, dict(zip(LEDGER, (scoring, matchups, lines))), {}, release, buckets)
+    return release
+
+
+def merge_into_ledger(late: BetInputs, ledger: str) -> str:
+    """Make a release in which late scores and games replace their games, and late lines their teams' days.
+
+    Rest is worked out again only for the teams of the :func:`~rinkbook.jobs.merge.stale_entries`. Each bucket
+    is copied by one task, and of its rows only those of the days that change are shuffled. The late rows are
+    read several times, and merging them twice changes nothing.
+    """
+    spark, (scoring, games, lines) = late.team_scoring.sparkSession, late
+    current, bucketed, crowded = _read(spark, ledger)
+    stored = union_all(bucketed["scoring"], crowded["scoring"]).select(*ENTRY)
+    stale, rescored = materialize(stale_entries(stored, late)), scoring.select("game_id")
+    of_teams, of_games = lookup(stale.select("team_abbr")), lookup(stale.select("game_id"))
+    entries = materialize(union_all(not_matching(of_teams(stored), rescored), scoring.select(*ENTRY)))
+    day = F.xxhash64(*TEAM_DAY).alias("_day")
+    changed_days = Sieve(union_all(stale.select(day), lines.select(day)))
+
+    def merged(name: str, replaced: DataFrame, added: DataFrame) -> DataFrame:
+        loose = union_all(changed_days.passed(bucketed[name].select("*", day)).drop("_day"), crowded[name])
+        return materialize(union_all(not_matching(loose, replaced), added))
+
+    with new_release(spark, ledger) as release:
+        earlier_games = without_keys(read_table(spark, current, "team_games"), games.select("game_id"))
+        (schedule,) = save_tables(spark, {"team_games": union_all(earlier_games, games)}, release).values()
+        matchups = dated_matchups(entries, of_games(schedule))
+        moving = {
+            "scoring": merged("scoring", rescored, scoring),
+            "matchups": merged("matchups", stale.select("game_id"), matchups),
+            "lines": merged("lines", lines.select(*TEAM_DAY), lines),
+        }
+        in_place = {name: changed_days.stopped(bucketed[name].select("*", day)) for name in LEDGER}
+        buckets = bucket_note(spark, table_path(current, "scoring"))["buckets"]
+        _store(spark, moving, {name: rows.drop("_day") for name, rows in in_place.items()}, release, buckets)
     return release
 
 
 def settle_ledger(spark: SparkSession, ledger: str, lines: DataFrame | None = None) -> DataFrame:
     """The settled bets of the ledger's scores, at its own lines or at the ``lines`` given."""
-    if (release := current_release(spark, ledger)) is None:
-        raise FileNotFoundError(f"no ledger has been written to {ledger}")
 
-    def settled(scoring: DataFrame, matchups: DataFrame, own_lines: DataFrame, by_day: bool) -> DataFrame:
-        matched = join_dated_matchups(scoring, matchups, by_day)
-        return settle_matched(matched, own_lines if lines is None else lines)
+    def settled(tables: Tables, by_day: bool) -> DataFrame:
+        matched = join_dated_matchups(tables["scoring"], tables["matchups"], by_day)
+        return settle_matched(matched, tables["lines"] if lines is None else lines)
 
-    bets = settled(*(read_bucketed(spark, table_path(release, name)) for name in LEDGER), by_day=True)
-    if not filesystem.exists(spark, folder := f"{release}/crowded"):
-        return bets
-    crowded = (read_path(spark, table_path(folder, name), schema) for name, schema in LEDGER.items())
-    return union_all(bets, settled(*crowded, by_day=False))
+    _, bucketed, crowded = _read(spark, ledger)
+    return union_all(settled(bucketed, by_day=True), settled(crowded, by_day=False))
 
 
 def build_ledger(spark: SparkSession, tables_folder: str, lines_path: str, ledger: str) -> str:
@@ -70,6 +132,17 @@ def build_ledger(spark: SparkSession, tables_folder: str, lines_path: str, ledge
     return write_ledger(scoring, games, read_path(spark, lines_path, schemas.BOOK_LINES), ledger)
 
 
+def update_ledger(spark: SparkSession, tables_folder: str, lines_path: str, ledger: str) -> str:
+    """Merge newly published scores, games and lines into the ledger, and return the new release's folder.
+
+    Lines without a team or a date are set aside, in a release of the ledger's ``updates`` folder.
+    """
+    scoring, games = (read_table(spark, tables_folder, name) for name in ("team_scoring", "team_games"))
+    with new_release(spark, f"{ledger}/updates") as account:
+        lines = placeable_lines(read_path(spark, lines_path, schemas.BOOK_LINES), account)
+        return merge_into_ledger(BetInputs(scoring, games, lines), ledger)
+
+
 def publish_bets(spark: SparkSession, ledger: str, output: str, lines_path: str | None = None) -> DataFrame:
     """Settle the ledger's scores, at its own lines or at others, and publish the bets."""
     lines = read_path(spark, lines_path, schemas.BOOK_LINES) if lines_path else None

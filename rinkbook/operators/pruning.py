@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkbook.operators.skew import Transform, matching
+from rinkbook.operators.skew import Transform, matching, not_matching
 
 # A key sets one bit in each 64-bit word of one block. At this load, about one stranger in 1,000 passes.
 BLOCK_WORDS = 8
@@ -57,6 +57,12 @@ def possibly_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return Sieve(wanted.select(F.col(key).cast(rows.schema[key].dataType))).passed(rows)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Exactly the rows whose key is not in the single column of ``unwanted``. Few of them are shuffled."""
+    sieve = Sieve(unwanted)
+    return sieve.stopped(rows).unionByName(not_matching(sieve.passed(rows), unwanted))
+
+
 def lookup(wanted: DataFrame) -> Transform:
     """A function that keeps exactly the rows whose key is in the single column of ``wanted``.
 

@@ -1,13 +1,16 @@
 """The closed seasons' tables, brought up to date with the raw archive and the stored sheets."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkbook.jobs import merge
+from rinkbook.jobs import ledger, merge
 from rinkbook.operators.tables import count_changes
 from rinkbook.plans.betting.queries import BET_INPUTS, scores_odds_table
 from rinkbook.plans.boxscores.queries import game_table, scoring_table
 from rinkbook.plans.lines.queries import lines_table
-from rinkbook.sources.catalog import read_table
+from rinkbook.sources.catalog import read_table, table_path
 from rinkbook.staging import materialize, run_together, scratch_folder
 
 # The columns of a settled bet whose change is worth reporting.
@@ -35,17 +38,28 @@ def upsert_lines(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_lines(table, lines_table(spark, folder), scratch_folder(spark))
 
 
+def _late_inputs(spark: SparkSession, folder: str) -> list[Callable[[], DataFrame]]:
+    """The builds of the scores, games and lines that arrive after the closed seasons."""
+    return [
+        lambda: materialize(scoring_table(spark, folder)),
+        lambda: materialize(game_table(spark, folder)),
+        lambda: merge.placeable_lines(lines_table(spark, folder), scratch_folder(spark)),
+    ]
+
+
 def refresh_scores_odds(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in the stored settled bets when late games and lines arrive."""
-    table, *late = run_together(
-        spark,
-        [
-            lambda: merge.store_table(scores_odds_table(spark, folder), scratch_folder(spark)),
-            lambda: materialize(scoring_table(spark, folder)),
-            lambda: materialize(game_table(spark, folder)),
-            lambda: merge.placeable_lines(lines_table(spark, folder), scratch_folder(spark)),
-        ],
-    )
+    builds = [lambda: merge.store_table(scores_odds_table(spark, folder), scratch_folder(spark))]
+    table, *late = run_together(spark, builds + _late_inputs(spark, folder))
     settled_from = merge.BetInputs(*(read_table(spark, folder, name) for name in BET_INPUTS))
     before, after = merge.refresh_bets(table, settled_from, merge.BetInputs(*late))
     return count_changes(before.select(*WATCHED_COLUMNS), after.select(*WATCHED_COLUMNS))
+
+
+def resettled_bets(spark: SparkSession, folder: str) -> DataFrame:
+    """All settled bets, from a bucketed ledger into which the late games and lines have been merged."""
+    stored = scratch_folder(spark)
+    build = partial(ledger.build_ledger, spark, folder, table_path(folder, "book_lines"), stored)
+    _, *late = run_together(spark, [build, *_late_inputs(spark, folder)])
+    ledger.merge_into_ledger(merge.BetInputs(*late), stored)
+    return ledger.settle_ledger(spark, stored)

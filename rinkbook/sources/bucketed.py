@@ -7,11 +7,13 @@ Spark learns of buckets only from its catalog, so each folder notes its own, and
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rinkbook import filesystem
+from rinkbook.session import lent_setting
 
 BUCKET_NOTE = "_buckets.json"
 ROWS_PER_BUCKET = 4_000_000
@@ -23,19 +25,35 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
-def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Write a new folder with one file for each bucket, sorted by the keys."""
+def scans_by_bucket(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark scans a table bucket by bucket even where no join asks for that."""
+    return lent_setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+
+
+def write_bucketed(
+    rows: DataFrame, path: str, keys: Sequence[str], buckets: int, in_place: DataFrame | None = None
+) -> None:
+    """Write a new folder with one file for each bucket, sorted by the keys.
+
+    ``in_place`` has further rows, from a table with the same buckets, which are not shuffled. Under
+    :func:`scans_by_bucket` they share each bucket's task and file with the others.
+    """
     spark, name = rows.sparkSession, f"rinkbook_{uuid.uuid4().hex}"
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, format="parquet", path=filesystem.qualified(spark, path))
+    dealt = rows.repartition(buckets, *keys)
+    writer = (dealt if in_place is None else dealt.unionByName(in_place)).write.bucketBy(buckets, *keys)
+    writer.sortBy(*keys).saveAsTable(name, format="parquet", path=filesystem.qualified(spark, path))
     note = {"name": name, "keys": list(keys), "buckets": buckets, "schema": rows.schema.jsonValue()}
     filesystem.create_text(spark, f"{path}/{BUCKET_NOTE}", json.dumps(note))
 
 
+def bucket_note(spark: SparkSession, path: str) -> dict:
+    """What a folder notes about itself: its ``name``, ``keys``, number of ``buckets`` and ``schema``."""
+    return json.loads(filesystem.read_text(spark, f"{path}/{BUCKET_NOTE}"))
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`write_bucketed` wrote, in this or an earlier session, wherever it lies now."""
-    location = filesystem.qualified(spark, path)
-    note = json.loads(filesystem.read_text(spark, f"{location}/{BUCKET_NOTE}"))
+    location, note = filesystem.qualified(spark, path), bucket_note(spark, path)
     name = f"rinkbook_{uuid.uuid5(uuid.NAMESPACE_URL, location + note['name']).hex}"
     columns, keys = StructType.fromJson(note["schema"]).toNullable().toDDL(), ", ".join(note["keys"])
     spark.sql(
