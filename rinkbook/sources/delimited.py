@@ -1,17 +1,17 @@
 """CSV files, each of whose columns are found by the names in its own header."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
 
 from rinkbook import filesystem, schemas
 from rinkbook.functions.dates import parse_iso_date
 from rinkbook.operators.tables import union_all
-from rinkbook.sources.headers import Layout, bind, files_by_header
+from rinkbook.sources.headers import Layout, bind, files_by_header, files_of
 
 # CSV with a header, NA for null and doubled quotes, in which spaces and line breaks in text survive.
 DIALECT = {
@@ -23,6 +23,10 @@ DIALECT = {
 }
 # A file whose texts may hold line breaks can't be split among tasks, so those written here are kept small.
 ROWS_PER_FILE = 1_000_000
+# So many of the commonest layouts get a scan each. Every scan has to be planned, so the others share theirs.
+OWN_SCANS = 8
+# A shared scan takes no more files than have their names and places in a broadcast of this size.
+SHARED_SCAN_BYTES = 8 << 20
 
 FILE_REPORT = schemas.struct(
     file=schemas.TEXT,
@@ -33,6 +37,9 @@ FILE_REPORT = schemas.struct(
 # What a scan tells about each row beside its values.
 _NOTES = ("_file", "_ignored_columns", "_cells", "_reason")
 _UNSPLIT = "_unsplit_line"
+_PLACES = schemas.struct(_name=schemas.TEXT, _places=ArrayType(schemas.INT))
+# A number with a point or an exponent: pandas writes 3.0 in a column that has nulls, and R writes 1e+05.
+_DECIMAL = r"^\s*[+-]?\d++(?=[.eE])(\.\d{0,18})?([eE]\+?\d\d?)?\s*$"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -41,9 +48,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _typed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, IntegralType):
+        number = text.try_cast("decimal(38, 18)")
+        whole = F.when(number % 1 == 0, number).try_cast(kind)
+        return F.when(text.rlike(_DECIMAL), whole).otherwise(text.try_cast(kind))
     return parse_iso_date(text) if kind == schemas.DATE else text.try_cast(kind)
 
 
+def _without_scheme(file: Column) -> Column:
+    """Spark lists a file under ``file:///``, and reports it in a scan under ``file:/``."""
+    return F.regexp_replace(file, "^[^/]*/+", "")
+
+
 class CsvFolder:
     """The CSV files at ``path`` as one table with the columns of ``schema``.
 
@@ -66,34 +82,64 @@ class CsvFolder:
         return self.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(FILE_REPORT)))
 
     def scan(self, multi_line: bool = True) -> DataFrame:
-        """All rows, to be split by :func:`well_formed` and :func:`malformed`.
+        """All rows of the files whose headers were read, to be split by :func:`well_formed`.
 
-        Empty cells and ``NA`` are null. The files of each layout are one scan by Spark's own reader, so no
-        row is shuffled or reaches Python. Without ``multi_line`` large files are split among tasks, but no
-        text may span lines.
+        Empty cells and ``NA`` are null, and a whole number may be written as ``3.0`` or ``1e+05``. Spark's
+        own reader scans the files, so no row is shuffled or reaches Python. Without ``multi_line`` large
+        files are split among tasks, but no text may span lines.
         """
         alike = {}
         for header, layout in self._layouts.items():
-            alike.setdefault(layout, []).extend(map(filesystem.literal_pattern, self._files[header]))
-        if len(alike) > 1:
-            return union_all(*(self._scan(layout, files, multi_line) for layout, files in alike.items()))
-        declared = Layout(len(self.schema), tuple(range(len(self.schema))))
-        return self._scan(next(iter(alike), declared), [self.path], multi_line)
-
-    def _scan(self, layout: Layout, paths: Sequence[str], multi_line: bool) -> DataFrame:
-        cells = [f"_cell_{place}" for place in range(layout.width)]
+            alike.setdefault(layout, []).extend(self._files[header])
+        alike = alike or {Layout(len(self.schema), tuple(range(len(self.schema)))): []}
+        layouts = sorted(alike, key=lambda layout: -len(alike[layout]))
+        scans = [
+            self._bound(self._cells(layout.width, alike[layout], multi_line, len(alike) == 1), layout.places)
+            for layout in layouts[:OWN_SCANS]
+        ]
+        rare = {}
+        for layout in layouts[OWN_SCANS:]:
+            rare.setdefault(layout.width, {}).update(dict.fromkeys(alike[layout], layout.places))
+        for width, places in rare.items():
+            scans.extend(self._shared_scans(width, places, multi_line))
+        return union_all(*scans)
+
+    def _cells(self, width: int, files: Sequence[str], multi_line: bool, are_all: bool = False) -> DataFrame:
+        """The rows of equally wide files, as ``_file`` and ``_cells``."""
+        cells = [f"_cell_{place}" for place in range(width)]
         reader = self.spark.read.options(**DIALECT, multiLine=multi_line, columnPruning=False)
         reader.schema(schemas.struct(**dict.fromkeys([*cells, _UNSPLIT], schemas.TEXT)))
-
+        reader.option("columnNameOfCorruptRecord", _UNSPLIT)
+        # Listing a folder is far quicker than looking up each file, but it may have gained files meanwhile.
+        if not (are_all and set(files_of(texts := reader.csv(self.path))) == set(files)):
+            texts = reader.csv([filesystem.literal_pattern(file) for file in files])
+        file = F.col("_metadata.file_path").alias("_file")
+        return texts.select(file, F.array(*cells).alias("_cells"), _UNSPLIT)
+
+    def _shared_scans(self, width: int, places: Mapping[str, tuple], multi_line: bool) -> Iterator[DataFrame]:
+        """Scans of equally wide files in any layouts. Each row looks up the places that its file has."""
+        entries = [{"_name": file, "_places": found} for file, found in places.items()]
+        entry_bytes = max(len(file.encode()) for file in places) + 4 * len(self.schema)
+        step = max(SHARED_SCAN_BYTES // entry_bytes, 1)
+        decoded = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+        is_own = _without_scheme(decoded) == _without_scheme(F.col("_name"))
+        found = F.coalesce("_places", F.raise_error(F.concat("_file", F.lit(" was not listed"))))
+        for portion in (entries[start : start + step] for start in range(0, len(entries), step)):
+            listed = self.spark.createDataFrame(pa.Table.from_pylist(portion, to_arrow_schema(_PLACES)))
+            rows = self._cells(width, [entry["_name"] for entry in portion], multi_line)
+            placed = rows.join(F.broadcast(listed), is_own, "left").withColumn("_places", found)
+            yield self._bound(placed, [F.col("_places")[column] for column in range(len(self.schema))])
+
+    def _bound(self, rows: DataFrame, places: Sequence[int | Column]) -> DataFrame:
+        """The declared columns, typed, from the cells at their places, and the notes on each row."""
         values, faults = [], [F.when(F.col(_UNSPLIT).isNotNull(), "wrong number of cells")]
-        for field, place in zip(self.schema, layout.places):
-            text = F.col(cells[place])
+        for field, place in zip(self.schema, places):
+            text = F.col("_cells")[place]
             values.append(_typed(text, field.dataType).alias(field.name))
-            unfit = (text != "") & values[-1].isNull()
+            unfit = values[-1].isNull() & ~F.trim(text).isin("", DIALECT["nullValue"])
             faults.append(F.when(unfit, f"{field.name} is no {field.dataType.simpleString()}"))
-        notes = F.col("_metadata.file_path"), F.lit(len(layout.ignored)), F.array(*cells), F.coalesce(*faults)
-        texts = reader.csv(list(paths), columnNameOfCorruptRecord=_UNSPLIT)
-        return texts.select(*values, *(note.alias(name) for note, name in zip(notes, _NOTES)))
+        notes = F.col("_file"), F.size("_cells") - len(places), F.col("_cells"), F.coalesce(*faults)
+        return rows.select(*values, *(note.alias(name) for note, name in zip(notes, _NOTES)))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:

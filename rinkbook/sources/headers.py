@@ -12,7 +12,7 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook import filesystem
@@ -78,12 +78,17 @@ def _read_through_hadoop(spark: SparkSession, files: Sequence[str]) -> list[tupl
     return run_together(spark, [partial(read, file) for file in files])
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that a scan has listed."""
+    return [unquote(file) for file in rows.inputFiles()]
+
+
 def files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
     """The files that Spark would read at ``path``, in order, under their headers. Empty ones are left out.
 
     Like Spark's own listing, this holds an entry for each file, and nothing that grows with their rows.
     """
-    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    files = files_of(spark.read.text(path))
     many = len(files) > FILES_PER_TASK and not any(file.endswith(HADOOP_CODECS) for file in files)
     read = _read_in_tasks if many and filesystem.arrow_reaches(files[0]) else _read_through_hadoop
     headed = {}

@@ -1,6 +1,7 @@
 """CSV files are read by header name, and what is wrong with them is never passed over."""
 
 import gzip
+from itertools import permutations
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from rinkbook.jobs.deliveries import load_csv_folder
 from rinkbook.operators.returns import overall_roi
 from rinkbook.sources import delimited, headers
 from rinkbook.sources.catalog import load_tables, read_aliases, read_csv_table, read_table
-from rinkbook.sources.delimited import malformed, scan_csv, well_formed, write_csv
+from rinkbook.sources.delimited import CsvFolder, malformed, scan_csv, well_formed, write_csv
 from rinkbook.sources.headers import MissingColumnError
 from rinkbook.sources.releases import current_release
 from tests.support import assert_same_rows, by_sql, day, plan_of, settings
@@ -69,6 +70,47 @@ def test_each_file_is_read_by_its_own_header(spark, exports, multi_line):
     assert "Exchange" not in plan_of(rows) and "Python" not in plan_of(rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1, delimited.SHARED_SCAN_BYTES])
+def test_shared_scans_give_the_same_rows_and_notes(spark, exports, tmp_path, monkeypatch, broadcast_bytes):
+    (tmp_path / "exports" / "spoilt é#?.csv").write_text(SPOILT)
+    expected = scan_csv(spark, exports, SCORES).collect()
+    monkeypatch.setattr(delimited, "OWN_SCANS", 0)
+    monkeypatch.setattr(delimited, "SHARED_SCAN_BYTES", broadcast_bytes)
+    shared = scan_csv(spark, exports, SCORES)
+    assert sorted(map(str, shared.collect())) == sorted(map(str, expected)) and len(expected) == 13
+
+
+def test_the_number_of_scans_does_not_grow_with_the_layouts(spark, tmp_path):
+    schema = schemas.struct(**dict.fromkeys("abcde", schemas.INT))
+    for number, order in enumerate(permutations(range(5))):
+        lines = ([schema.names[at] for at in order], [str(10 * number + at) for at in order])
+        (tmp_path / f"{number}.csv").write_text("\n".join(map(",".join, lines)))
+    rows = read_csv_table(spark, str(tmp_path), schema)
+    plan = plan_of(rows)
+    assert plan.count("ReadSchema") == delimited.OWN_SCANS + 1 and "hashpartitioning" not in plan
+    assert_same_rows(rows, [tuple(range(10 * number, 10 * number + 5)) for number in range(120)])
+
+
+def test_a_file_that_arrives_after_the_headers_were_read_waits_for_the_next_load(spark, tmp_path):
+    empty = CsvFolder(spark, str(tmp_path), SCORES)
+    (tmp_path / "early.csv").write_text("team,played,goals\n1,NA,2\n")
+    folder = CsvFolder(spark, str(tmp_path), SCORES)
+    (tmp_path / "late.csv").write_text("goals,played,team\n3,NA,4\n")
+    assert empty.scan().isEmpty()
+    assert_same_rows(well_formed(folder.scan()), [("1", None, 2)])
+    assert_same_rows(read_csv_table(spark, str(tmp_path), SCORES), [("1", None, 2), ("4", None, 3)])
+
+
+def test_whole_numbers_may_have_a_point_or_an_exponent(spark, tmp_path):
+    read = {"3.0": 3, "-4.": -4, "1e+05": 100_000, "1.5E3": 1500, " 7 ": 7, " NA": None, " ": None}
+    read["9007199254740993.0"] = 2**53 + 1
+    refused = ["1.5", "1e-05", "1e+19", "1e99", "2.0000000000000000001", "3.0.0", "e5", "NaN"]
+    (tmp_path / "a.csv").write_text("text,n\n" + "".join(f"{text},{text}\n" for text in [*read, *refused]))
+    scanned = scan_csv(spark, str(tmp_path), schemas.struct(text=schemas.TEXT, n=schemas.LONG))
+    assert dict(well_formed(scanned).collect()) == read
+    assert [row.cells[0] for row in malformed(scanned).collect()] == refused
+
+
 def test_the_headers_of_many_files_are_read_in_tasks(spark, exports, monkeypatch):
     expected = headers.files_by_header(spark, exports)
     monkeypatch.setattr(headers, "FILES_PER_TASK", 3)
