@@ -27,6 +27,8 @@ from rinkbook.staging import materialize, relay
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
 # Lists of about this many words together are scanned at once.
 PORTION_WORDS = 50_000
+# A scan with more letters than this before it passes over those that agree at once.
+GLIDE_LETTERS = 32
 
 # A list is for the pairs whose shorter word has ``length`` letters and that first differ in [start, end).
 _LIST = ["list", "length", "start", "end"]
@@ -72,10 +74,31 @@ class SortedLists:
         self.letters[places_between(self.starts, self.starts + self.lengths) + 1] = spelt
 
         self.shared, alike = np.full(len(words) + 1, -1), np.flatnonzero(~opens_list)
-        while len(alike):
-            self.shared[alike] += 1
-            own, before = (self.starts[word] + self.shared[alike] + 1 for word in (alike, alike - 1))
-            alike = alike[self.letters[own] == self.letters[before]]
+        self.shared[alike] = self._agreeing(self.starts[alike] + 1, self.starts[alike - 1] + 1)
+
+    def _agreeing(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many letters agree from each pair of places on. The stretch that is compared keeps doubling."""
+        agreed, going, stretch = np.zeros(len(one), np.int64), np.arange(len(one)), 1
+        while len(going):
+            ahead = np.arange(stretch - 1, 2 * stretch - 1)
+            own, theirs = (self.letters.take(at[going, None] + ahead, mode="clip") for at in (one, other))
+            same = (own == theirs) & (own >= 0)
+            throughout = same.all(axis=1)
+            agreed[going] += np.where(throughout, stretch, same.argmin(axis=1))
+            going, stretch = going[throughout], 2 * stretch
+        return agreed
+
+    def _glide(self, rows: list, asking: np.ndarray, place: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        """The depth to which each scan's row just repeats, since letters agree on every open diagonal."""
+        row, letter = self.starts[asking] + depth, self.starts[place] + depth + 1
+        way = self.lengths[place] - depth - 1
+        for diagonal, distances in enumerate(rows):
+            near = np.flatnonzero(distances[row] <= 1)
+            way[near] = np.minimum(way[near], self._agreeing(letter[near], row[near] + diagonal))
+        passed = places_between(row + 1, row + 1 + way)
+        for distances in rows:
+            distances[passed] = np.repeat(distances[row], way)
+        return depth + way
 
     def _range_ends(self) -> np.ndarray:
         """For each word, the next one that shares less with the one before."""
@@ -87,7 +110,7 @@ class SortedLists:
     def near_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The places of all pairs of a list that are one edit apart, and how many letters they agree on.
 
-        Every word asks the words after it. All those scans take their steps together, a letter at a time.
+        Every word asks the words after it. All those scans take their steps together.
         """
         letters, starts, lengths, shared = self.letters, self.starts, self.lengths, self.shared
         # Row d of an asking word holds the distances of the other's first d letters from its own first
@@ -96,6 +119,8 @@ class SortedLists:
         asking, range_ends = np.flatnonzero(shared[1:] >= 0), self._range_ends()
         place, depth, agreed = asking + 1, shared[asking + 1], shared[asking + 1]
         while len(asking):
+            if len(long := np.flatnonzero(lengths[place] - depth > GLIDE_LETTERS)):
+                depth[long] = self._glide(rows, asking[long], place[long], depth[long])
             depth = depth + 1
             letter, row = letters[starts[place] + depth], starts[asking] + depth
             shorter, equal, longer = (distances[row - 1] for distances in rows)

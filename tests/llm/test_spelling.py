@@ -74,6 +74,37 @@ def test_the_scan_skips_ranges_and_reuses_rows():
     assert lists.letters.reads / 4 < 100 * len(words)
 
 
+def scanned(words: list[str]) -> tuple[list[tuple], int]:
+    """The near pairs of one sorted list with their common prefixes, and the number of steps that it took."""
+    steps = list(SortedLists(pa.array(words), np.arange(len(words)) == 0).near_pairs())
+    return sorted(pair for found in steps for pair in zip(*found)), len(steps)
+
+
+@pytest.mark.parametrize("glide_letters", [0, 3, spelling.GLIDE_LETTERS])
+def test_passing_over_agreeing_letters_loses_no_pair(monkeypatch, glide_letters):
+    monkeypatch.setattr(spelling, "GLIDE_LETTERS", glide_letters)
+    chance = random.Random(glide_letters)
+    for _ in range(60):
+        period = "".join(chance.choices("ab", k=chance.choice([1, 2, 5, 70])))
+        words = [(70 * period)[: chance.randint(1, 70)]]
+        for _ in range(30):
+            place = chance.randint(0, len(word := chance.choice(words)))
+            words.append(word[:place] + chance.choice(["", "a", "b"]) + word[place + chance.randint(0, 1) :])
+        words = sorted(set(words))
+        assert scanned(words)[0] == [
+            (a, b, len(commonprefix([words[a], words[b]])))
+            for a, b in combinations(range(len(words)), 2)
+            if one_edit_apart(words[a], words[b])
+        ]
+
+
+def test_words_of_a_million_letters_take_a_few_steps():
+    word = "".join(random.Random(2).choices("acgt", k=1_000_000))
+    words = sorted([word, word[:10] + word[11:], word[:900_000] + "n" + word[900_001:]])
+    pairs, steps = scanned(words)
+    assert len(pairs) == 2 and all(words.index(word) in pair[:2] for pair in pairs) and steps < 20
+
+
 def test_no_list_is_cut_between_batches(spark, monkeypatch):
     words = [("".join(letters), 2) for letters in product("abc", repeat=5)]
     entries = word_lists(frame(spark, VOCABULARY, words), list_words=2048).orderBy("list", "word").toArrow()
