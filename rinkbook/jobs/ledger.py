@@ -6,7 +6,7 @@ narrow rows, when the ledger is written. Prices change more often than scores do
 settled against the ledger, and then only they move. Late games and lines are merged in bucket by bucket.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from rinkbook.operators.skew import matching, not_matching
 from rinkbook.operators.tables import union_all
 from rinkbook.sources.bucketed import (
     bucket_count,
+    bucket_load,
     bucket_note,
     read_bucketed,
     scans_by_bucket,
@@ -33,6 +34,8 @@ from rinkbook.staging import materialize, run_together, staged
 LEDGER = {"scoring": schemas.TEAM_SCORING, "matchups": schemas.MATCHUPS, "lines": schemas.BOOK_LINES}
 # A team's day normally has three rows. Spark can't split a bucket, so days with more than this are kept out.
 CROWDED_DAY_ROWS = 1000
+# Buckets may grow to this many times their planned size, so that dealing all rows anew is rare.
+MAX_GROWTH = 2
 
 Tables = Mapping[str, DataFrame]
 
@@ -65,6 +68,10 @@ def _read(spark: SparkSession, ledger: str) -> tuple[str, Tables, Tables]:
     return release, bucketed, crowded
 
 
+def _most_rows(spark: SparkSession, tables: Iterable[DataFrame]) -> int:
+    return max(run_together(spark, [rows.count for rows in tables]))
+
+
 def write_ledger(
     scoring: DataFrame, games: DataFrame, lines: DataFrame, ledger: str, buckets: int | None = None
 ) -> str:
@@ -73,7 +80,7 @@ def write_ledger(
     The rows of crowded days go to plain tables in its ``crowded`` folder, whose joins Spark can split.
     """
     spark = scoring.sparkSession
-    buckets = buckets or bucket_count(spark, scoring.count())
+    buckets = buckets or bucket_count(spark, _most_rows(spark, [scoring, lines]))
     with new_release(spark, ledger) as release, staged(dated_matchups(scoring, games)) as matchups:
         save_tables(spark, {"team_games": games}, release)
         _store(spark, dict(zip(LEDGER, (scoring, matchups, lines))), {}, release, buckets)
@@ -84,8 +91,9 @@ def merge_into_ledger(late: BetInputs, ledger: str) -> str:
     """Make a release in which late scores and games replace their games, and late lines their teams' days.
 
     Rest is worked out again only for the teams of the :func:`~rinkbook.jobs.merge.stale_entries`. Each bucket
-    is copied by one task, and of its rows only those of the days that change are shuffled. The late rows are
-    read several times, and merging them twice changes nothing.
+    is copied by one task, and of its rows only those of the days that change are shuffled. A ledger that has
+    outgrown its buckets is dealt into more. The late rows are read several times, and merging them twice
+    changes no bet.
     """
     spark, (scoring, games, lines) = late.team_scoring.sparkSession, late
     current, bucketed, crowded = _read(spark, ledger)
@@ -109,9 +117,13 @@ def merge_into_ledger(late: BetInputs, ledger: str) -> str:
             "matchups": merged("matchups", stale.select("game_id"), matchups),
             "lines": merged("lines", lines.select(*TEAM_DAY), lines),
         }
-        in_place = {name: changed_days.stopped(bucketed[name].select("*", day)) for name in LEDGER}
+        kept = {name: changed_days.stopped(bucketed[name].select("*", day)).drop("_day") for name in LEDGER}
         buckets = bucket_note(spark, table_path(current, "scoring"))["buckets"]
-        _store(spark, moving, {name: rows.drop("_day") for name, rows in in_place.items()}, release, buckets)
+        size = _most_rows(spark, (union_all(bucketed[name], moving[name]) for name in LEDGER))
+        if bucket_load(size, buckets) > MAX_GROWTH and (more := bucket_count(spark, size)) > buckets:
+            _store(spark, {name: union_all(moving[name], kept[name]) for name in LEDGER}, {}, release, more)
+        else:
+            _store(spark, moving, kept, release, buckets)
     return release
 
 

@@ -1,13 +1,14 @@
 """Spark's bucketed, sorted tables, kept in plain folders so that they need no lasting metastore.
 
 Tables with the same keys and number of buckets are joined on those keys bucket by bucket, without a shuffle.
-Spark learns of buckets only from its catalog, so each folder notes its own, and reading it declares it there.
+Spark learns of buckets only from its catalog. So each folder notes its own, and is declared there just while
+it is written or opened.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,11 +26,26 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def bucket_load(rows: int, buckets: int) -> float:
+    """How many times its planned size each bucket has."""
+    return rows / buckets / ROWS_PER_BUCKET
+
+
 def scans_by_bucket(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark scans a table bucket by bucket even where no join asks for that."""
     return lent_setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
 
 
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table, which the catalog forgets after the block. Its files stay."""
+    name = f"rinkbook_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def write_bucketed(
     rows: DataFrame, path: str, keys: Sequence[str], buckets: int, in_place: DataFrame | None = None
 ) -> None:
@@ -38,27 +54,27 @@ def write_bucketed(
     ``in_place`` has further rows, from a table with the same buckets, which are not shuffled. Under
     :func:`scans_by_bucket` they share each bucket's task and file with the others.
     """
-    spark, name = rows.sparkSession, f"rinkbook_{uuid.uuid4().hex}"
-    dealt = rows.repartition(buckets, *keys)
+    spark, dealt = rows.sparkSession, rows.repartition(buckets, *keys)
     writer = (dealt if in_place is None else dealt.unionByName(in_place)).write.bucketBy(buckets, *keys)
-    writer.sortBy(*keys).saveAsTable(name, format="parquet", path=filesystem.qualified(spark, path))
-    note = {"name": name, "keys": list(keys), "buckets": buckets, "schema": rows.schema.jsonValue()}
+    with _catalog_name(spark) as name:
+        writer.sortBy(*keys).saveAsTable(name, format="parquet", path=filesystem.qualified(spark, path))
+    note = {"keys": list(keys), "buckets": buckets, "schema": rows.schema.jsonValue()}
     filesystem.create_text(spark, f"{path}/{BUCKET_NOTE}", json.dumps(note))
 
 
 def bucket_note(spark: SparkSession, path: str) -> dict:
-    """What a folder notes about itself: its ``name``, ``keys``, number of ``buckets`` and ``schema``."""
+    """What a folder notes about itself: its ``keys``, number of ``buckets`` and ``schema``."""
     return json.loads(filesystem.read_text(spark, f"{path}/{BUCKET_NOTE}"))
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`write_bucketed` wrote, in this or an earlier session, wherever it lies now."""
     location, note = filesystem.qualified(spark, path), bucket_note(spark, path)
-    name = f"rinkbook_{uuid.uuid5(uuid.NAMESPACE_URL, location + note['name']).hex}"
     columns, keys = StructType.fromJson(note["schema"]).toNullable().toDDL(), ", ".join(note["keys"])
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet
-        CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {note["buckets"]:d} BUCKETS LOCATION :location""",
-        args={"location": location},
-    )
-    return spark.table(name)
+    with _catalog_name(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({columns}) USING parquet
+            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {note["buckets"]:d} BUCKETS LOCATION :location""",
+            args={"location": location},
+        )
+        return spark.table(name)
