@@ -67,11 +67,14 @@ def lookup(wanted: DataFrame) -> Transform:
     """A function that keeps exactly the rows whose key is in the single column of ``wanted``.
 
     A few keys become a filter, by which scans skip the files, row groups and pages that lack them. Many keys
-    would leave little to skip, and are joined.
+    would leave little to skip, and are joined. A null key matches too. It gets a scan of its own, since no
+    Bloom filter could rule out a condition that lets nulls pass.
     """
     (key,) = wanted.columns
     named = [value for (value,) in wanted.distinct().take(NAMED_KEYS + 1)]
-    if len(named) > NAMED_KEYS or None in named:
+    if len(named) > NAMED_KEYS:
         return partial(matching, wanted=wanted)
-    is_wanted = F.col(key).isin(named)
+    is_wanted = F.col(key).isin([value for value in named if value is not None])
+    if None in named:
+        return lambda rows: rows.where(is_wanted).unionByName(rows.where(F.isnull(key)))
     return lambda rows: rows.where(is_wanted)

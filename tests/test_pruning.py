@@ -95,6 +95,20 @@ def test_shelves_lose_no_table_of_an_odd_id_or_of_an_older_archive(spark, tmp_pa
     assert_same_rows(*scores)
 
 
+def test_a_null_among_the_keys_does_not_stop_the_skipping(spark, tmp_path):
+    number = F.col("id")
+    games = spark.range(200_000).select(
+        F.when(number > 0, F.md5(number.cast("string"))).alias("game_id"),
+        F.add_months(F.lit(DAY), (number % 20).cast("int")).alias("game_date"),
+        F.format_string("T%03d", number % 997).alias("team_abbr"),
+    )
+    stored = merge.store_table(games, str(tmp_path)).read()
+    wanted = materialize(games.limit(2))
+    found = stored.transform(lookup(wanted.select("game_id")))
+    assert_same_rows(found, wanted)
+    assert wanted.where("game_id IS NULL").count() == 1 and traffic_of(found).rows_read < 0.1 * games.count()
+
+
 def test_one_late_game_looks_up_a_fraction_of_the_stored_scores(spark, tmp_path):
     # 50,000 pairs of teams, each of which meets on twenty days.
     number, teams = F.col("id"), 100_000
