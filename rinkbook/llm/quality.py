@@ -28,6 +28,8 @@ WINDOW_WORDS = 5
 SYMBOLS = "[#*$%&|<>]"
 CHUNK_BYTES = 1024
 LEVEL = 3
+# The windows of a very long text are numbered in lots of about this many.
+LOT_WINDOWS = 1 << 19
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = struct(**dict.fromkeys(COUNTS, LONG), n_bytes=LONG, ratio=DOUBLE, chunks=ArrayType(DOUBLE))
@@ -56,19 +58,22 @@ PROSE_BANDS = (
 def _repeated_words(owners: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Whether each word lies in a window that its text has twice.
 
-    Windows are numbered one word at a time, and only those that are still like another go on.
+    Windows are numbered one word at a time, and only those that are still like another go on. Equal windows
+    start with the same word, so lots by that word can be numbered one after the other.
     """
-    reach = WINDOW_WORDS - 1
-    starts = np.flatnonzero(owners[:-reach] == owners[reach:])
-    kinds = owners[starts]
-    for step in range(WINDOW_WORDS):
-        extended = kinds * len(codes) + codes[starts + step]
-        _, kinds, uses = np.unique(extended, return_inverse=True, return_counts=True)
-        again = uses[kinds] > 1
-        starts, kinds = starts[again], kinds[again]
+    reach, lots = WINDOW_WORDS - 1, len(codes) // LOT_WINDOWS + 1
+    lot_of = np.where(owners[:-reach] == owners[reach:], codes[:-reach] % lots, -1)
     repeated = np.zeros(len(codes), bool)
-    for step in range(WINDOW_WORDS):
-        repeated[starts + step] = True
+    for lot in range(lots):
+        starts = np.flatnonzero(lot_of == lot)
+        kinds = owners[starts]
+        for step in range(WINDOW_WORDS):
+            extended = kinds * len(codes) + codes[starts + step]
+            _, kinds, uses = np.unique(extended, return_inverse=True, return_counts=True)
+            again = uses[kinds] > 1
+            starts, kinds = starts[again], kinds[again]
+        for step in range(WINDOW_WORDS):
+            repeated[starts + step] = True
     return repeated
 
 

@@ -7,11 +7,12 @@ import re
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from rinkbook.llm import queries
+from rinkbook.llm import quality, queries
 from rinkbook.llm.quality import COUNTS, MEASURES, PROSE_BANDS, Band, fit_bands, judge_quality, measure_texts
 from rinkbook.staging import materialize
 from tests.llm.support import corpus, corpus_sql, odd_texts, prose
@@ -42,6 +43,15 @@ def test_counts_of_odd_and_random_texts(spark):
     assert_same_rows(found, [(key, *plain_counts(text or "")) for key, text in texts])
 
 
+@pytest.mark.parametrize("lot_windows", [7, 500])
+def test_numbering_windows_in_lots_changes_no_count(monkeypatch, lot_windows):
+    monkeypatch.setattr(quality, "LOT_WINDOWS", lot_windows)
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices("abcd"[: 1 + n % 4], k=n)) for n in range(80)]
+    texts.append(f"{prose(1, 200)} {prose(2, 50)} {prose(1, 200)}")
+    assert list(zip(*quality._counts(pa.array(texts)))) == list(map(plain_counts, texts))
+
+
 def test_ratios_cover_the_whole_text_and_every_chunk(spark):
     text = (prose(1, 500) + noise(1, 100))[:4500]
     compress = zstandard.ZstdCompressor(3, write_content_size=False).compress
