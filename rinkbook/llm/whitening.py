@@ -6,10 +6,11 @@ or how far the vectors lie from the origin. Tasks reduce their rows to one matri
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkbook.llm.spectrum import leading_components
@@ -22,6 +23,15 @@ DIGIT_BITS = 18
 BLOCK_ENTRIES = 1 << 17
 
 _WIDE, _WIDE_LIMIT = pa.decimal128(38), 10**38
+_MODEL_TABLE = pa.schema(
+    {
+        "n": pa.int64(),
+        **dict.fromkeys(["origin", "remainder"], pa.list_(pa.int64())),
+        "components": pa.list_(pa.list_(pa.float64())),
+        **dict.fromkeys(["variances", "explained"], pa.list_(pa.float64())),
+        "identity_error": pa.float64(),
+    }
+)
 
 
 def integer_vector(embedding: Column, scale: int) -> Column:
@@ -85,6 +95,20 @@ class Whitening:
         """The whitened form of a block of :meth:`Centre.offsets`."""
         return (offsets - self.centre.remainder / self.centre.n) @ self.components.T / np.sqrt(self.variances)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be stored so that later vectors are whitened into the same space."""
+        parts = vars(self.centre) | vars(self)
+        row = {name: np.asarray(parts[name]).tolist() for name in _MODEL_TABLE.names}
+        return spark.createDataFrame(pa.Table.from_pylist([row], _MODEL_TABLE))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """The model that :meth:`to_table` describes. Raises ``ValueError`` unless there is just one row."""
+        (row,) = table.take(2)
+        centre = Centre(row.n, np.array(row.origin, np.int64), np.array(row.remainder, np.int64))
+        components = np.reshape(row.components, (len(row.variances), len(row.origin)))
+        return cls(centre, components, np.array(row.variances), np.array(row.explained), row.identity_error)
+
 
 def _is_usable(vector: Column) -> Column:
     in_range = F.forall(vector, lambda x: x.isNotNull() & x.between(1 - ENTRY_LIMIT, ENTRY_LIMIT - 1))

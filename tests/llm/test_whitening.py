@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rinkbook.llm import queries
 from rinkbook.llm.spectrum import characteristic_polynomial, isolate_root, null_vector, polynomial_modulo
-from rinkbook.llm.whitening import exact_product, fit_whitening, integer_vector, whiten
+from rinkbook.llm.whitening import Whitening, exact_product, fit_whitening, integer_vector, whiten
 from tests.llm.support import corpus
 from tests.support import assert_same_rows, stored_rows
 
@@ -103,6 +103,17 @@ def test_far_vectors_of_very_unequal_spread_and_their_copies(spark):
     assert_same_rows(found, [(place, value if value < 10**38 else None) for place, value in enumerate(exact)])
 
 
+@pytest.mark.parametrize("fitted", [0, 1, 40])
+def test_a_stored_model_whitens_later_vectors_alike(spark, tmp_path, fitted):
+    vectors = list(enumerate((np.random.default_rng(3).integers(-50, 50, (60, 5)) + 2**60).tolist()))
+    model = fit_whitening(corpus(spark, vectors[:fitted], VECTORS), components=3)
+    model.to_table(spark).write.parquet(path := f"{tmp_path}/model")
+    loaded, later = Whitening.from_table(spark.read.parquet(path)), corpus(spark, vectors[40:], VECTORS)
+    expected = sorted(whiten(later, model).collect())
+    assert sorted(whiten(later, loaded).collect()) == expected and len(expected) == (20 if fitted else 0)
+    assert (loaded.explained == model.explained).all() and loaded.identity_error == model.identity_error
+
+
 def test_odd_vectors_take_no_part_and_flat_directions_give_no_component(spark):
     line = [(1, [0.0, 0.0]), (1, [0.0, 0.0]), (None, [3 / 64, 4 / 64])]
     odd = enumerate([None, [], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [3e38, 1.0], [1.0]], 2)
