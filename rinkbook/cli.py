@@ -162,7 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     settle = command("settle", analysis.settle_delivery, "tables_folder", "lines_path", "output")
     for reading_csv in (load, settle):
         reading_csv.add_argument(
-            "--single-line", dest="multi_line", action="store_false", help="split files: no text spans lines"
+            "--single-line", dest="multi_line", action="store_false", help="promise: no text spans lines"
         )
     command("build-ledger", ledger.build_ledger, "tables_folder", "lines_path", "ledger")
     command("update-ledger", ledger.update_ledger, "tables_folder", "lines_path", "ledger")

@@ -1,6 +1,8 @@
 """CSV files, each of whose columns are found by the names in its own header."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,7 @@ from rinkbook import filesystem, schemas
 from rinkbook.functions.dates import parse_iso_date
 from rinkbook.operators.tables import union_all
 from rinkbook.sources.headers import Layout, bind, files_by_header, files_of
+from rinkbook.sources.records import large_files, read_records
 
 # CSV with a header, NA for null and doubled quotes, in which spaces and line breaks in text survive.
 DIALECT = {
@@ -21,7 +24,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file whose texts may hold line breaks can't be split among tasks, so those written here are kept small.
+# A large file has to be looked through before tasks can share it, so those written here are kept small.
 ROWS_PER_FILE = 1_000_000
 # So many of the commonest layouts get a scan each. Every scan has to be planned, so the others share theirs.
 OWN_SCANS = 8
@@ -37,6 +40,8 @@ FILE_REPORT = schemas.struct(
 # What a scan tells about each row beside its values.
 _NOTES = ("_file", "_ignored_columns", "_cells", "_reason")
 _UNSPLIT = "_unsplit_line"
+# Spark lists a file under ``file:///``, and reports it in a scan under ``file:/``.
+_SCHEME = "^[^/]*/+"
 _PLACES = schemas.struct(_name=schemas.TEXT, _places=ArrayType(schemas.INT))
 # A number with a point or an exponent: pandas writes 3.0 in a column that has nulls, and R writes 1e+05.
 _DECIMAL = r"^\s*[+-]?\d++(?=[.eE])(\.\d{0,18})?([eE]\+?\d\d?)?\s*$"
@@ -56,8 +61,7 @@ def _typed(text: Column, kind: DataType) -> Column:
 
 
 def _without_scheme(file: Column) -> Column:
-    """Spark lists a file under ``file:///``, and reports it in a scan under ``file:/``."""
-    return F.regexp_replace(file, "^[^/]*/+", "")
+    return F.regexp_replace(file, _SCHEME, "")
 
 
 class CsvFolder:
@@ -69,9 +73,15 @@ class CsvFolder:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
-        self._files = files_by_header(spark, path)
+        self._lines = spark.read.text(path)
+        self._files = files_by_header(self._lines)
         self._layouts = {cells: bind(cells, schema.names, files[0]) for cells, files in self._files.items()}
 
+    @cached_property
+    def _is_plain(self) -> dict[str, bool]:
+        """Whether each large file has one record on every line."""
+        return {re.sub(_SCHEME, "", file): is_plain for file, is_plain in large_files(self._lines).items()}
+
     def report(self) -> DataFrame:
         """Each ``file`` with its ``width``, and its ``ignored`` header cells with their places from 0."""
         rows = [
@@ -85,8 +95,9 @@ class CsvFolder:
         """All rows of the files whose headers were read, to be split by :func:`well_formed`.
 
         Empty cells and ``NA`` are null, and a whole number may be written as ``3.0`` or ``1e+05``. Spark's
-        own reader scans the files, so no row is shuffled or reaches Python. Without ``multi_line`` large
-        files are split among tasks, but no text may span lines.
+        own reader parses the rows, so none reaches Python. Large files are looked through once, so that tasks
+        can share them, and are shuffled only if they have texts that span lines. Turning ``multi_line`` off
+        promises that no file has any, and spares that pass.
         """
         alike = {}
         for header, layout in self._layouts.items():
@@ -107,14 +118,31 @@ class CsvFolder:
     def _cells(self, width: int, files: Sequence[str], multi_line: bool, are_all: bool = False) -> DataFrame:
         """The rows of equally wide files, as ``_file`` and ``_cells``."""
         cells = [f"_cell_{place}" for place in range(width)]
-        reader = self.spark.read.options(**DIALECT, multiLine=multi_line, columnPruning=False)
-        reader.schema(schemas.struct(**dict.fromkeys([*cells, _UNSPLIT], schemas.TEXT)))
-        reader.option("columnNameOfCorruptRecord", _UNSPLIT)
-        # Listing a folder is far quicker than looking up each file, but it may have gained files meanwhile.
-        if not (are_all and set(files_of(texts := reader.csv(self.path))) == set(files)):
-            texts = reader.csv([filesystem.literal_pattern(file) for file in files])
-        file = F.col("_metadata.file_path").alias("_file")
-        return texts.select(file, F.array(*cells).alias("_cells"), _UNSPLIT)
+        texts = schemas.struct(**dict.fromkeys([*cells, _UNSPLIT], schemas.TEXT))
+        options = DIALECT | {"columnNameOfCorruptRecord": _UNSPLIT, "columnPruning": False}
+
+        def scanned(part: Sequence[str], in_one_piece: bool) -> DataFrame:
+            reader = self.spark.read.schema(texts).options(**options, multiLine=in_one_piece)
+            # Listing a folder is far quicker than looking up each file, but it may have gained files since.
+            if not (are_all and set(files_of(rows := reader.csv(self.path))) == set(part)):
+                rows = reader.csv([filesystem.literal_pattern(file) for file in part])
+            return rows.select(F.col("_metadata.file_path").alias("_file"), *texts.names)
+
+        def joined(part: Sequence[str]) -> DataFrame:
+            # No filter passes a generator, so none parses a record again or takes a part of one for a row.
+            parsed = F.inline(F.array(F.from_csv("text", texts.toDDL(), options)))
+            return read_records(self.spark, part).select(F.col("file").alias("_file"), parsed)
+
+        small, plain, spanning = [], [], []
+        for file in files:
+            is_plain = self._is_plain.get(re.sub(_SCHEME, "", file)) if multi_line else True
+            (small if is_plain is None else plain if is_plain else spanning).append(file)
+        scans = [scanned(small, in_one_piece=True)] if small or not files else []
+        if plain:
+            scans.append(scanned(plain, in_one_piece=False))
+        if spanning:
+            scans.append(joined(spanning))
+        return union_all(*scans).select("_file", F.array(*cells).alias("_cells"), _UNSPLIT)
 
     def _shared_scans(self, width: int, places: Mapping[str, tuple], multi_line: bool) -> Iterator[DataFrame]:
         """Scans of equally wide files in any layouts. Each row looks up the places that its file has."""

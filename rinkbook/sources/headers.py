@@ -83,12 +83,12 @@ def files_of(rows: DataFrame) -> list[str]:
     return [unquote(file) for file in rows.inputFiles()]
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
-    """The files that Spark would read at ``path``, in order, under their headers. Empty ones are left out.
+def files_by_header(scan: DataFrame) -> dict[Header, list[str]]:
+    """The files that a scan would read, in order, under their headers. Empty ones are left out.
 
     Like Spark's own listing, this holds an entry for each file, and nothing that grows with their rows.
     """
-    files = files_of(spark.read.text(path))
+    spark, files = scan.sparkSession, files_of(scan)
     many = len(files) > FILES_PER_TASK and not any(file.endswith(HADOOP_CODECS) for file in files)
     read = _read_in_tasks if many and filesystem.arrow_reaches(files[0]) else _read_through_hadoop
     headed = {}

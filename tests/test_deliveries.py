@@ -112,10 +112,10 @@ def test_whole_numbers_may_have_a_point_or_an_exponent(spark, tmp_path):
 
 
 def test_the_headers_of_many_files_are_read_in_tasks(spark, exports, monkeypatch):
-    expected = headers.files_by_header(spark, exports)
+    expected = headers.files_by_header(spark.read.text(exports))
     monkeypatch.setattr(headers, "FILES_PER_TASK", 3)
     monkeypatch.delattr(headers, "_read_through_hadoop")
-    assert headers.files_by_header(spark, exports) == expected and len(expected) == 8
+    assert headers.files_by_header(spark.read.text(exports)) == expected and len(expected) == 8
 
 
 def test_a_header_may_span_lines_and_a_folder_be_empty(spark, tmp_path):
