@@ -35,25 +35,53 @@ class Root(NamedTuple):
     greater: int
 
 
+def prime_limit(size: int) -> int:
+    """Modulo a smaller prime, doubles hold the product of a matrix of this size and a vector exactly."""
+    return isqrt(2**53 // (size + 1))
+
+
+def _residues(values: np.ndarray, prime: int) -> np.ndarray:
+    return (values.astype(np.int64) % prime).astype(float)
+
+
+def hessenberg_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
+    """A similar matrix modulo a prime, with only zeros below its subdiagonal (Wilkinson, 1965, chapter 6).
+
+    Each vector of a triangular basis is what the earlier ones leave of the last one's image. The matrix is
+    only multiplied by vectors and never updated, so a step takes remainders of vectors, not of all entries.
+    """
+    given, size = (matrix % prime).astype(float), len(matrix)
+    basis, inverse, reduced = np.eye(size), np.eye(size), np.zeros((size, size))
+    for last, new in pairwise(range(size + 1)):
+        image = _residues(given[:, last:] @ basis[last, last:], prime)
+        reduced[:new, last] = weights = _residues(inverse[:new, :new] @ image[:new], prime)
+        if new == size:
+            break
+        rest = _residues(image[new:] - weights @ basis[:new, new:], prime)
+        if len(pivots := np.flatnonzero(rest)):
+            reduced[new, last] = rest[pivots[0]]
+            basis[new, new:] = _residues(rest * pow(int(rest[pivots[0]]), -1, prime), prime)
+            if pivots[0]:
+                swapped = [new, new + pivots[0]]
+                for columns in (given, given.T, basis[: new + 1]):
+                    columns[:, swapped] = columns[:, swapped[::-1]]
+        inverse[new, :new] = _residues(-basis[:new, new] @ inverse[:new, :new], prime)
+    return reduced
+
+
 def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """The characteristic polynomial modulo a prime, through Hessenberg form (Cohen, 1993, 2.2.9)."""
-    reduced, size = (matrix % prime).astype(np.int64), len(matrix)
-    for row in range(1, size - 1):
-        if len(pivots := row + np.flatnonzero(reduced[row:, row - 1])):
-            swapped = [row, pivots[0]]
-            reduced[swapped] = reduced[swapped[::-1]]
-            reduced[:, swapped] = reduced[:, swapped[::-1]]
-            factors = reduced[row + 1 :, row - 1] * pow(int(reduced[row, row - 1]), -1, prime) % prime
-            reduced[row + 1 :] = (reduced[row + 1 :] - np.outer(factors, reduced[row])) % prime
-            reduced[:, row] = (reduced[:, row] + reduced[:, row + 1 :] @ factors) % prime
-
-    # The polynomial of each leading block follows from those of the smaller ones.
-    blocks, chains = np.eye(size + 1, dtype=np.int64), np.empty(0, np.int64)
-    for last in range(size):
-        chains = np.append(chains * reduced[last, last - 1] % prime, 1)
-        weights = reduced[: last + 1, last] * chains % prime
-        blocks[last + 1] = (np.roll(blocks[last], 1) - weights @ blocks[: last + 1]) % prime
-    return blocks[size]
+    """The characteristic polynomial modulo a prime below :func:`prime_limit`.
+
+    In Hessenberg form, that of each leading block follows from those of the smaller ones (Cohen, 1993).
+    """
+    reduced, size = hessenberg_modulo(matrix, prime), len(matrix)
+    blocks, chains = np.eye(size + 1), np.empty(0)
+    for last, new in pairwise(range(size + 1)):
+        chains = np.append(_residues(chains * reduced[last, last - 1], prime), 1)
+        weights = _residues(reduced[:new, last] * chains, prime)
+        raised = np.append(0, blocks[last, :last])
+        blocks[new, :new] = _residues(raised - weights @ blocks[:new, :new], prime)
+    return blocks[size].astype(np.int64)
 
 
 def _primes(below: int, product: int) -> Iterator[int]:
@@ -61,6 +89,8 @@ def _primes(below: int, product: int) -> Iterator[int]:
     divisors = np.arange(2, isqrt(below) + 1)
     while product:
         below -= 1
+        if below < 2:
+            raise OverflowError("the matrix is too large for the primes that doubles can work with")
         if (below % divisors).all():
             product //= below
             yield below
@@ -83,7 +113,7 @@ def characteristic_polynomial(spark: SparkSession, scatter: np.ndarray) -> list[
     size = len(scatter)
     # The coefficients' sizes add up to the product of all 1 + eigenvalue, which is greatest for equal ones.
     bound = (2 + scatter.trace() // size) ** size
-    primes = list(_primes(isqrt(2**63 // (size + 1)), 2 * bound))
+    primes = list(_primes(prime_limit(size), 2 * bound))
     remainders = _in_tasks(spark, primes, lambda prime: polynomial_modulo(scatter, prime), "long")
     modulus = prod(primes)
     units = np.array([modulus // prime * pow(modulus // prime, -1, prime) for prime in primes], object)

@@ -1,6 +1,7 @@
 """Whitening agrees with exact arithmetic, and with LAPACK wherever doubles suffice."""
 
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pytest
@@ -10,7 +11,14 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from rinkbook.llm import queries
-from rinkbook.llm.spectrum import characteristic_polynomial, isolate_root, null_vector, polynomial_modulo
+from rinkbook.llm.spectrum import (
+    characteristic_polynomial,
+    hessenberg_modulo,
+    isolate_root,
+    null_vector,
+    polynomial_modulo,
+    prime_limit,
+)
 from rinkbook.llm.whitening import Whitening, exact_product, fit_whitening, integer_vector, whiten
 from tests.llm.support import corpus
 from tests.support import assert_same_rows, stored_rows
@@ -40,6 +48,22 @@ def test_polynomials_modulo_a_prime(matrix):
         assert polynomial_modulo(matrix.astype(object), prime).tolist() == [term % prime for term in exact]
 
 
+def test_a_wide_matrix_stays_exact_modulo_the_greatest_prime():
+    size, chance = 384, np.random.default_rng(4)
+    prime = next(n for n in range(prime_limit(size), 1, -1) if (n % np.arange(2, isqrt(n) + 1)).all())
+    roots = chance.integers(0, prime, size)
+    # Adding rows and taking away the matching columns fills the matrix but keeps its eigenvalues.
+    matrix = np.diag(roots) + np.triu(chance.integers(0, prime, (size, size)), 1)
+    for one, other in (chance.choice(size, 2, replace=False) for _ in range(10 * size)):
+        matrix[one] = (matrix[one] + matrix[other]) % prime
+        matrix[:, other] = (matrix[:, other] - matrix[:, one]) % prime
+    expected = np.ones(1, np.int64)
+    for root in roots:
+        expected = np.convolve(expected, [-root, 1]) % prime
+    assert not np.tril(hessenberg_modulo(matrix, prime), -2).any()
+    assert (polynomial_modulo(matrix, prime) == expected).all()
+
+
 def test_the_whole_polynomial_is_exact(spark):
     rows = np.random.default_rng(1).integers(-(2**60), 2**60, (20, 12)).astype(object)
     for scatter in (rows.T @ rows, 7 * np.eye(5, dtype=object), np.zeros((3, 3), object)):
