@@ -25,14 +25,18 @@ CLEARANCE = 1 << 64
 # Each step of inverse iteration shrinks what is foreign to a vector by about the clearance.
 ITERATIONS = 2
 GUARD_DIGITS = 30
+# In doubles the shift stays this share of the trace away from the root, and a vector has at most these bits.
+DOUBLE_OFFSET = 2e-10
+DOUBLE_BITS = 512
 
 
 class Root(NamedTuple):
-    """An eigenvalue above ``low`` and up to ``high``, beyond which lie ``greater`` others."""
+    """A root above ``low`` and up to ``high``, which occurs so many ``times`` below ``greater`` ones."""
 
     low: Fraction
     high: Fraction
     greater: int
+    times: int
 
 
 def prime_limit(size: int) -> int:
@@ -156,7 +160,7 @@ def isolate_root(polynomial: Sequence[int], number: int) -> Root:
                 low, above_low = middle, above
             else:
                 high, above_high = middle, above
-    return Root(low, high, above_high)
+    return Root(low, high, above_high, above_low - above_high)
 
 
 def _solver(matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -180,11 +184,32 @@ def _solver(matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return solve
 
 
-def null_vector(matrix: np.ndarray, root: Root, number: int) -> np.ndarray:
-    """A unit eigenvector of root ``number``, whose greatest entry is positive, by inverse iteration.
+def _iterated_in_doubles(matrix: np.ndarray, root: Root) -> np.ndarray | None:
+    """Inverse iteration in which doubles only solve for the corrections (Neumaier, 1985).
 
-    The numbers of a repeated root get orthogonal vectors of its null space, always the same ones.
+    Residuals are exact, so one as small as the root's interval proves the vector right to within the
+    clearance. Gives None for a root that doubles can't tell from another.
     """
+    size, trace, width = len(matrix), matrix.trace(), root.high - root.low
+    if root.times > 1 or (bits := int(size * trace / width).bit_length()) > DOUBLE_BITS:
+        return None
+    numerator, denominator = root.high.as_integer_ratio()
+    shifted, whole = matrix * denominator - numerator * np.eye(size, dtype=object), trace * denominator
+    inverse = np.linalg.inv((shifted / whole).astype(float) + DOUBLE_OFFSET * np.eye(size))
+    start, integers = inverse @ np.random.default_rng(0).uniform(-1, 1, size), np.frompyfunc(round, 1, 1)
+    vector, before = integers(np.ldexp(start / np.linalg.norm(start), bits)), None
+    while vector.any():
+        residual, square = shifted @ vector, vector @ vector
+        error = Fraction(residual @ residual, square * denominator**2)
+        if error <= (2 * width) ** 2:
+            return (vector / isqrt(square)).astype(float)
+        if before and 4 * error > before:
+            break
+        vector, before = vector - integers(inverse @ (residual / whole).astype(float)), error
+    return None
+
+
+def _iterated_in_decimals(matrix: np.ndarray, root: Root, number: int) -> np.ndarray:
     width = root.high - root.low
     with localcontext(prec=int(matrix.trace() / width).bit_length() // 3 + GUARD_DIGITS):
         shift, shifted = root.low - width, matrix * Decimal(1)
@@ -198,7 +223,16 @@ def null_vector(matrix: np.ndarray, root: Root, number: int) -> np.ndarray:
                     vector -= earlier * (earlier @ vector)
                 vector /= (vector @ vector).sqrt()
             basis.append(vector)
-    unit = basis[-1].astype(float)
+    return basis[-1].astype(float)
+
+
+def null_vector(matrix: np.ndarray, root: Root, number: int) -> np.ndarray:
+    """A unit eigenvector of root ``number``, whose greatest entry is positive, by inverse iteration.
+
+    The numbers of a repeated root get orthogonal vectors of its null space, always the same ones.
+    """
+    if (unit := _iterated_in_doubles(matrix, root)) is None:
+        unit = _iterated_in_decimals(matrix, root, number)
     return unit * np.sign(unit[np.abs(unit).argmax()])
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from rinkbook.llm import queries
+from rinkbook.llm import queries, spectrum
 from rinkbook.llm.spectrum import (
     characteristic_polynomial,
     hessenberg_modulo,
@@ -76,7 +76,9 @@ def test_products_are_exact(block):
     assert (exact_product("ri,rj->ij", block, block) == block.astype(object).T @ block.astype(object)).all()
 
 
-@pytest.mark.parametrize("values", [(10**40, 3, 2, 1), (10**30 + 1, 10**30, 2**64, 0), (8, 4, 2, 1)])
+@pytest.mark.parametrize(
+    "values", [(10**40, 3, 2, 1), (10**30 + 1, 10**30, 2**64, 0), (8, 4, 2, 1), (10**10 + 1, 10**10, 5, 4)]
+)
 def test_roots_and_vectors_that_doubles_cannot_tell_apart(values):
     matrix, vectors = with_eigenvalues(*values)
     for number, value in enumerate(filter(None, values), 1):
@@ -85,6 +87,18 @@ def test_roots_and_vectors_that_doubles_cannot_tell_apart(values):
         assert abs(null_vector(matrix, root, number) @ vectors[number - 1]) == pytest.approx(1, abs=1e-15)
 
 
+def test_separate_roots_need_no_decimals_to_get_the_same_vectors(monkeypatch):
+    rows = (np.random.default_rng(5).integers(-(2**30), 2**30, (60, 20)) * np.arange(1, 21)).astype(object)
+    scatter = rows.T @ rows
+    roots = {number: isolate_root(by_traces(scatter), number) for number in (1, 7, 20)}
+    with monkeypatch.context() as in_decimals:
+        in_decimals.setattr(spectrum, "DOUBLE_BITS", 0)
+        expected = [null_vector(scatter, root, number) for number, root in roots.items()]
+    monkeypatch.delattr(spectrum, "_iterated_in_decimals")
+    found = [null_vector(scatter, root, number) for number, root in roots.items()]
+    np.testing.assert_allclose(found, expected, rtol=3e-16)
+
+
 def test_a_repeated_root_gets_orthogonal_vectors():
     matrix, _ = with_eigenvalues(9, 5, 5, 5)
     found = np.array([null_vector(matrix, isolate_root(by_traces(matrix), n), n) for n in (1, 2, 3, 4)])
