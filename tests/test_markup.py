@@ -2,12 +2,14 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rinkbook.sources.markup import page_tables, read_links, read_tables
+from rinkbook.sources import markup
+from rinkbook.sources.markup import page_links, page_tables, read_links, read_tables
 from tests.by_hand import Page
 from tests.support import assert_same_rows, frame
 
@@ -125,3 +127,20 @@ def test_agrees_with_the_standard_parser(pieces):
     page = Page(html)
     assert {name: cells for name, cells, _ in read_tables(html)} == page.grids
     assert set(read_links(html)) == set(page.links)
+
+
+@pytest.mark.parametrize("length", [1, 50_000])
+def test_what_is_found_in_a_large_batch_is_handed_back_in_portions(length):
+    targets = [str(number).rjust(length, "x") for number in range(450)]
+    pages = pa.array([*(f"<a href={target}>" for target in targets), None])
+    portions = list(markup.read_in_portions(read_links, [pages], pa.list_(pa.string())))
+    assert max(map(len, portions)) <= markup.PORTION_PAGES
+    assert max(portion.nbytes for portion in portions) < markup.PORTION_BYTES + length
+    assert pa.concat_arrays(portions).to_pylist() == [*([target] for target in targets), []]
+
+
+def test_pages_keep_their_own_links_and_tables_across_portions(spark):
+    html = F.format_string("<a href=%d><table id=scoring><td>%d", "id", "id")
+    cell = F.get(page_tables(html), 0)["grid"][0][0]
+    found = spark.range(450, numPartitions=1).select("id", page_links(html)[0], cell)
+    assert_same_rows(found, [(number, str(number), str(number)) for number in range(450)])
