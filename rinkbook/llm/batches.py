@@ -1,29 +1,23 @@
 """Handing rows to Python in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from rinkbook.session import ARROW_BATCH_BYTES, SETTINGS, lent_setting
+from rinkbook.session import small_batches
 from rinkbook.staging import materialize
 
 # Working on a portion of text takes some tens of times its size in memory.
 PORTION_BYTES = 1 << 21
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[bool]:
-    """Lend the library's size of Arrow batches to a session that has none, and tell whether it was lent."""
-    return lent_setting(spark, ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
-
-
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """The rows as they are if their session has a size of batches; else computed now, while one is lent."""
     with small_batches(rows.sparkSession) as is_lent:
