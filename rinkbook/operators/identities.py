@@ -3,6 +3,9 @@
 Spellings that differ in case, spacing, accents or punctuation are one name. A name is one person, who may
 change teams, unless it is in two teams' goals over the same weeks. Then it is split by league, and by team
 if it is still in two places at once. An absence of several years starts a new person too.
+
+All of this is worked out on tenures: one row per name and team with its sorted ``days`` in goal, a list that
+the calendar bounds. The goalie rows themselves are joined only once, to be labelled.
 """
 
 import unicodedata
@@ -25,8 +28,11 @@ WITH_TEAM_DAYS = 30
 TOLERATED_OVERLAP_DAYS = 7
 # Someone who misses two whole seasons may be away for three years and a season.
 CAREER_BREAK_DAYS = 3 * 365 + 270
+# The day of rows without a date: so long before all others that it joins no career of theirs.
+UNDATED = -(1 << 30)
 
-APPEARANCE = ["name_key", "team_abbr", "game_date"]
+PLAYER_TEAM = ["player", "team_abbr"]
+TENURE = ["name_key", "team_abbr"]
 CAREER = ["name_key", "debut"]
 
 
@@ -44,18 +50,39 @@ def _name_key(player: Column) -> Column:
     return fold_names.asNondeterministic()(player)
 
 
-def _flag_overlaps(days: DataFrame, scope: Sequence[str], flag: str) -> DataFrame:
+def _day() -> Column:
+    return F.coalesce(F.unix_date("game_date"), F.lit(UNDATED))
+
+
+def _all_days() -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
+
+
+def _stays(tenures: DataFrame, max_gap: int) -> DataFrame:
+    """Cut tenures wherever ``days`` are more than ``max_gap`` apart; add ``first_day`` and ``last_day``."""
+
+    def if_start(day: Column, place: Column) -> Column:
+        return F.when(~(day - F.get("days", place - 1) <= max_gap).eqNullSafe(True), place)
+
+    def stay(start: Column, next_start: Column) -> Column:
+        return F.slice("days", start + 1, F.coalesce(next_start, F.size("days")) - start)
+
+    starts = F.array_compact(F.transform("days", if_start))
+    cut = tenures.withColumn("days", F.explode(F.zip_with(starts, F.slice(starts, 2, F.size("days")), stay)))
+    return cut.withColumns({"first_day": F.array_min("days"), "last_day": F.array_max("days")})
+
+
+def _flag_overlaps(tenures: DataFrame, scope: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: true if the row's ``scope`` spent too many days with several teams at once, else null."""
-    next_game = F.lead("game_date").over(Window.partitionBy("name_key", "team_abbr").orderBy("game_date"))
-    leaves = F.when(F.datediff(next_game, "game_date") <= WITH_TEAM_DAYS, next_game)
     changes = F.array(
-        F.struct(F.col("game_date").alias("day"), F.lit(1).alias("change")),
-        F.struct(F.coalesce("leaves", F.date_add("game_date", 1)).alias("day"), F.lit(-1).alias("change")),
+        F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change")),
+        F.struct((F.col("last_day") + 1).alias("day"), F.lit(-1).alias("change")),
     )
     calendar = Window.partitionBy(*scope).orderBy("day")
-    shared_days = F.when(F.sum("change").over(calendar) > 1, F.datediff(F.lead("day").over(calendar), "day"))
+    shared_days = F.when(F.sum("change").over(calendar) > 1, F.lead("day").over(calendar) - F.col("day"))
     overlapping = (
-        days.withColumn("leaves", leaves)
+        _stays(tenures, WITH_TEAM_DAYS)
+        .where(F.col("first_day") != UNDATED)
         .select(*scope, F.inline(changes))
         .groupBy(*scope, "day")
         .agg(F.sum("change").alias("change"))
@@ -64,7 +91,7 @@ def _flag_overlaps(days: DataFrame, scope: Sequence[str], flag: str) -> DataFram
         .agg((F.sum("shared_days") > TOLERATED_OVERLAP_DAYS).alias(flag))
         .where(flag)
     )
-    return join_summary(days, overlapping, scope, "left")
+    return join_summary(tenures, overlapping, scope, "left")
 
 
 def _leagues(goalies: DataFrame) -> DataFrame:
@@ -73,29 +100,31 @@ def _leagues(goalies: DataFrame) -> DataFrame:
     return label_circuits(join_summary(sides, first_sides, ["game_id"]), "team_abbr", "met")
 
 
-def _separate_namesakes(days: DataFrame, goalies: DataFrame) -> DataFrame:
+def _separate_namesakes(tenures: DataFrame, goalies: DataFrame) -> DataFrame:
     """Add ``bearer``, which tells the people of one name apart; it is null if the name is not shared."""
-    days = materialize(_flag_overlaps(days, ["name_key"], "shared"))
-    if days.where("shared").isEmpty():
-        return days.withColumn("bearer", F.lit(None).cast(TEXT))
-    days = days.join(_leagues(goalies), "team_abbr")
-    days = _flag_overlaps(days, ["name_key", "circuit"], "shared_in_league")
+    tenures = materialize(_flag_overlaps(tenures, ["name_key"], "shared"))
+    if tenures.where("shared").isEmpty():
+        return tenures.withColumn("bearer", F.lit(None).cast(TEXT))
+    tenures = tenures.join(_leagues(goalies), "team_abbr")
+    tenures = _flag_overlaps(tenures, ["name_key", "circuit"], "shared_in_league")
     bearer = F.when(F.col("shared_in_league"), F.col("team_abbr")).when(F.col("shared"), F.col("circuit"))
-    return materialize(days.withColumn("bearer", bearer))
+    return materialize(tenures.withColumn("bearer", bearer))
 
 
-def _with_debuts(days: DataFrame) -> DataFrame:
-    """Add ``debut``, the first date and team of the career, which tells the people of one name apart."""
-    person = ["name_key", "bearer"]
-    calendar = Window.partitionBy(*person).orderBy("game_date")
-    goes_on = F.datediff("game_date", F.lag("game_date").over(calendar)) <= CAREER_BREAK_DAYS
+def _with_debuts(tenures: DataFrame) -> DataFrame:
+    """The stays of each career with its ``debut``, the first date and team, which tells namesakes apart."""
+    person, stays = ["name_key", "bearer"], _stays(tenures, CAREER_BREAK_DAYS)
+    calendar = Window.partitionBy(*person).orderBy("first_day")
+    last_seen = F.max("last_day").over(calendar.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.col("first_day") - last_seen <= CAREER_BREAK_DAYS
+    first_date = F.when(F.col("first_day") != UNDATED, F.date_from_unix_date("first_day"))
     careers = (
-        days.groupBy(*person, "game_date")
-        .agg(F.min("team_abbr").alias("debut_team"))
-        .withColumn("debut", F.when(~goes_on.eqNullSafe(True), F.concat_ws("|", "game_date", "debut_team")))
-        .select(*person, "game_date", F.last("debut", ignorenulls=True).over(calendar).alias("debut"))
+        stays.groupBy(*person, "first_day")
+        .agg(F.min("team_abbr").alias("debut_team"), F.max("last_day").alias("last_day"))
+        .withColumn("debut", F.when(~goes_on.eqNullSafe(True), F.concat_ws("|", first_date, "debut_team")))
+        .select(*person, "first_day", F.last("debut", ignorenulls=True).over(calendar).alias("debut"))
     )
-    return join_summary(days, careers, [*person, "game_date"]).select(*APPEARANCE, "debut")
+    return join_summary(stays, careers, [*person, "first_day"]).select(*TENURE, "first_day", "days", "debut")
 
 
 def _commonest(counts: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
@@ -104,16 +133,17 @@ def _commonest(counts: DataFrame, column: str, keys: Sequence[str]) -> DataFrame
     return counts.groupBy(*keys).agg(choice, F.max("count").alias("count"))
 
 
-def _assign_ids(days: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The ``goalie_id`` of each career, given the ids that some appearances had ``earlier``.
+def _assign_ids(stays: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``goalie_id`` of each career, given the ids that tenures had ``earlier`` on their ``known_days``.
 
     An earlier id stays with the career that has most of its appearances. A name without earlier ids gives its
     longest career a digest of the name alone. Any other id also digests the debut and the ids already taken.
     """
-    overlaps = days.join(earlier, APPEARANCE).groupBy(*CAREER, "goalie_id").count()
+    in_both = F.sum(F.size(F.array_intersect("days", "known_days"))).alias("count")
+    overlaps = stays.join(earlier, TENURE).groupBy(*CAREER, "goalie_id").agg(in_both).where("count > 0")
     heirs = _commonest(overlaps, "debut", ["name_key", "goalie_id"])
     kept = _commonest(heirs, "goalie_id", CAREER).drop("count")
-    careers = days.groupBy(*CAREER).count()
+    careers = stays.groupBy(*CAREER).agg(F.sum(F.size("days")).alias("count"))
     longest = _commonest(careers, "debut", ["name_key"]).select("name_key", F.col("debut").alias("longest"))
     ids = earlier.select("name_key", "goalie_id").distinct()
     taken = ids.groupBy("name_key").agg(F.bit_xor(F.xxhash64("goalie_id")).alias("taken"))
@@ -131,28 +161,32 @@ def goalie_identities(goalies: DataFrame, known: DataFrame | None = None) -> Dat
     Both are null for rows that name no person. The id of someone without namesakes depends on the name alone,
     so no late row changes it. Pass an earlier result as ``known`` to keep namesakes' ids too.
     """
-    spellings = materialize(
-        goalies.groupBy("player")
-        .count()
+    listed = materialize(
+        goalies.groupBy(*PLAYER_TEAM)
+        .agg(F.count("*").alias("count"), F.collect_set(_day()).alias("days"))
         .withColumn("name_key", _name_key(F.col("player")))
         .where(~F.col("name_key").isin("", _fold(EMPTY_NET), _fold(UNLISTED_GOALIE)))
     )
+    spellings = listed.groupBy("player", "name_key").agg(F.sum("count").alias("count"))
     usual = spellings.groupBy("name_key").agg(
         F.trim(F.min_by("player", F.struct(-F.col("count"), "player"))).alias("goalie_name")
     )
-    names = join_summary(spellings.drop("count"), usual, ["name_key"])
-
-    def appearances(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.join(spellings, "player").select(*APPEARANCE, *more).distinct()
+    names = join_summary(listed.select(*PLAYER_TEAM, "name_key"), usual, ["name_key"])
 
-    days = materialize(_with_debuts(_separate_namesakes(appearances(goalies), goalies)))
+    tenures = listed.groupBy(*TENURE).agg(_all_days().alias("days"))
+    stays = materialize(_with_debuts(_separate_namesakes(tenures, goalies)))
     if known is None:
-        earlier = days.withColumnRenamed("debut", "goalie_id").limit(0)
+        earlier = stays.withColumnsRenamed({"debut": "goalie_id", "days": "known_days"}).limit(0)
     else:
-        earlier = materialize(appearances(known, "goalie_id"))
-    ids = join_summary(days, materialize(_assign_ids(days, earlier)), CAREER).drop("debut")
-    identified = join_summary(goalies.join(names, "player", "left"), ids, APPEARANCE, "left")
-    return identified.select("goalie_id", "goalie_name", *goalies.columns)
+        days = F.collect_set(F.unix_date("game_date")).alias("days")
+        given = known.groupBy(*PLAYER_TEAM, "goalie_id").agg(days).join(spellings, "player")
+        earlier = materialize(given.groupBy(*TENURE, "goalie_id").agg(_all_days().alias("known_days")))
+    latest_first = F.sort_array(F.collect_list(F.struct("first_day", "goalie_id")), asc=False).alias("_ids")
+    assigned = join_summary(stays, materialize(_assign_ids(stays, earlier)), CAREER)
+    labels = join_summary(names, assigned.groupBy(*TENURE).agg(latest_first), TENURE, "left")
+    begun = F.filter("_ids", lambda stay: stay["first_day"] <= _day())
+    identified = join_summary(goalies, labels, PLAYER_TEAM, "left")
+    return identified.select(F.get(begun, 0)["goalie_id"].alias("goalie_id"), "goalie_name", *goalies.columns)
 
 
 def identified_careers(identified: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rinkbook import schemas
 from rinkbook.operators.identities import goalie_identities
 from rinkbook.plans.goalies import queries
-from tests.support import assert_same_rows, day, frame, stored_rows
+from tests.support import assert_same_rows, day, frame, settings, stored_rows
+from tests.traffic import traffic
 
 
 def spells(person: str | None, name: str | None, team: str, start: str, games: int = 6) -> list[dict]:
@@ -103,3 +104,20 @@ def test_careers_add_up_across_spellings(spark, sample_tables):
         expected.append((len(set(game_ids)), min(dates), max(dates), shots, goals))
     careers = queries.identified_goalie_careers(spark, sample_tables)
     assert_same_rows(careers.select("games", "first_date", "last_date", "sa", "ga"), expected)
+
+
+def test_goalie_rows_are_shuffled_only_to_be_labelled(spark):
+    rows = [row for name in "ABCD" for row in spells(name, name, f"{name}1", "2001-01-01", games=500)]
+    goalies = frame(spark, schemas.GOALIE_GAMES, rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as seen:
+        identified = goalie_identities(goalies).collect()
+    assert len({(row.player, row.goalie_id) for row in identified if row.goalie_id}) == 4
+    assert len(identified) == len(rows) and seen.rows_shuffled < 1.2 * len(rows)
+
+
+def test_years_with_another_team_are_no_break_in_a_career(spark):
+    rows = spells("Al", "Al Moe", "A1", "2001-01-01") + spells("Al", "Al Moe", "A2", "2002-01-01")
+    rows += spells("Al", "Al Moe", "A1", "2004-01-01") + spells("Al", "Al Moe", "A3", "2007-01-01")
+    rows += spells("Al", "Al Moe", "A1", "2010-01-01") + spells("namesake", "Al Moe", "A1", "2020-01-01")
+    people, ids, _ = zip(*identify(spark, rows))
+    assert len(people) == len(set(people)) == len(set(ids)) == 3
