@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkbook.sources.catalog import save_tables, table_path
-from rinkbook.sources.delimited import CsvFolder, malformed, well_formed
+from rinkbook.sources.delimited import CsvFolder, malformed, well_formed, without_sound_cells
 from rinkbook.sources.quarantine import set_aside
 from rinkbook.sources.releases import new_release
 from rinkbook.staging import staged
@@ -25,7 +25,8 @@ def load_csv_folder(
     columns' places and headers, and the ``malformed_rows`` in its quarantine.
     """
     folder = CsvFolder(spark, csv_path, schema)
-    with staged(folder.scan(multi_line)) as scanned, new_release(spark, output) as release:
+    rows = without_sound_cells(folder.scan(multi_line))
+    with staged(rows) as scanned, new_release(spark, output) as release:
         tables = {"rows": well_formed(scanned, "ignored_columns"), "files": folder.report()}
         stored = save_tables(spark, tables, release)
         if wider := stored["files"].where(F.size("ignored") > 0).count():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rinkbook import cli, schemas
-from rinkbook.jobs.analysis import settle, settle_delivery
+from rinkbook.jobs.analysis import prepare_scores, settle, settle_delivery
 from rinkbook.jobs.deliveries import load_csv_folder
 from rinkbook.operators.returns import overall_roi
 from rinkbook.sources import delimited, headers
@@ -16,6 +16,7 @@ from rinkbook.sources.delimited import CsvFolder, malformed, scan_csv, well_form
 from rinkbook.sources.headers import MissingColumnError
 from rinkbook.sources.releases import current_release
 from tests.support import assert_same_rows, by_sql, day, plan_of, settings
+from tests.traffic import traffic
 
 SCORES = schemas.struct(team=schemas.TEXT, played=schemas.DATE, goals=schemas.INT)
 # Deliberately spoilt for the test.
@@ -171,3 +172,14 @@ def test_lines_in_any_column_order_settle_alike_unless_a_column_is_missing(spark
     assert stored["malformed_lines"].isEmpty()
     assert_same_rows(overall_roi(stored["scores_odds"]), expected)
     assert_same_rows(overall_roi(settle(load_tables(spark, small_tables, f"{tmp_path}/a.csv"))), expected)
+
+
+def test_a_delivery_on_prepared_scores_shuffles_only_its_own_lines(spark, small_tables, tmp_path):
+    lines = read_table(spark, small_tables, "book_lines")
+    write_csv(lines, f"{tmp_path}/a.csv")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = prepare_scores(spark, small_tables)
+        with traffic(spark) as seen:
+            stored = settle_delivery(spark, small_tables, f"{tmp_path}/a.csv", f"{tmp_path}/a", scores=scores)
+    assert seen.rows_shuffled <= lines.count()
+    assert_same_rows(stored["scores_odds"], by_sql("scores_odds_table", small_tables).fetchall())
