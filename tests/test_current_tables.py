@@ -31,3 +31,9 @@ def test_odd_grids_stay_as_they_are(spark):
     filed = raw.sorted_tables(archive).select("game_id", "grid")
     given = archive.select(F.col("boxscore_url").alias("game_id"), F.col("grid").alias("given"))
     assert filed.join(given, "game_id").where("grid <=> given").count() == len(rows) + 2
+
+
+def test_labelled_tables_take_a_small_shuffle(spark, small_tables):
+    archive = read_table(spark, small_tables, "raw_tables")
+    keyed = raw.keyed_raw_tables(archive, materialize(raw.table_ids(archive)))
+    assert traffic_of(keyed).bytes_shuffled < 0.7 * traffic_of(archive.repartition("xpath")).bytes_shuffled
