@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rinkbook import schemas
 from rinkbook.operators.bets import scores_odds_table
-from rinkbook.operators.pruning import lookup
+from rinkbook.operators.pruning import lookup, possibly_matching, without_keys
 from rinkbook.operators.rest import ENTRY, TEAM_DAY, days_rested_anew, rest_days
 from rinkbook.operators.skew import join_summary, matching, not_matching
 from rinkbook.operators.tables import is_complete, union_all, union_fill
@@ -99,7 +99,8 @@ def stale_entries(scoring: DataFrame, late: BetInputs) -> DataFrame:
     stored, arriving = scoring.select(*ENTRY), late.team_scoring.select(*ENTRY)
     moved = materialize(union_all(stored.transform(lookup(arriving.select("game_id"))), arriving))
     repriced = late.book_lines.select(*TEAM_DAY)
-    histories = stored.transform(lookup(union_fill(moved, repriced).select("team_abbr")))
+    teams = materialize(union_fill(moved, repriced).select("team_abbr").distinct())
+    histories = stored.transform(lookup(teams, exact=False))
     affected = matching(histories, union_all(days_rested_anew(histories, moved), repriced))
     games = materialize(union_fill(affected, arriving, late.team_games).select("game_id").distinct())
     return union_all(stored.transform(lookup(games)), arriving).distinct()
@@ -111,17 +112,23 @@ def refresh_bets(
     """Bring the stored bets up to date with late scores, games and lines, which replace earlier ones.
 
     Only the games of :func:`stale_entries` are settled again. Rest is worked out once, for their teams alone,
-    and of the stored bets only their months are read. Returns those games' bets before and after.
+    and of the stored bets only their months are read. The other stored rows are dropped where they are read,
+    before the late ones are merged in. Returns those games' bets before and after.
     """
-    scoring, games, lines = (
+    stale, arriving = materialize(stale_entries(settled_from.team_scoring, late)), late.team_scoring
+    of_teams = lookup(materialize(stale.select("team_abbr").distinct()), exact=False)
+    stale_games, day = materialize(stale.select("game_id").distinct()), F.xxhash64(*TEAM_DAY).alias("_day")
+    of_games, roughly_of_games = lookup(stale_games), lookup(stale_games, exact=False)
+    scoring, games, lines = map(of_teams, settled_from)
+
+    staying = without_keys(scoring.select(*ENTRY), arriving.select("game_id"))
+    rest = roughly_of_games(rest_days(materialize(union_all(staying, arriving.select(*ENTRY)))))
+    lines = possibly_matching(lines.select("*", day), stale.select(day)).drop("_day")
+    merged = (
         union_all(not_matching(stored, rows.select(MERGE_KEYS[name])), rows)
-        for name, stored, rows in zip(BetInputs._fields, settled_from, late)
+        for name, stored, rows in zip(late._fields, (of_games(scoring), roughly_of_games(games), lines), late)
     )
-    stale = materialize(stale_entries(settled_from.team_scoring, late))
-    of_teams, of_games = lookup(stale.select("team_abbr")), lookup(stale.select("game_id"))
-    rest = rest_days(materialize(of_teams(scoring.select(*ENTRY))))
-    scoring, games = (of_games(of_teams(rows)) for rows in (scoring, games))
-    resettled = materialize(scores_odds_table(scoring, games, of_teams(lines), rest))
+    resettled = materialize(scores_odds_table(*merged, rest))
     dated = stale.select("game_id", "game_date")
     before = matching(table.beside(dated), dated)
     table.upsert(resettled, dated)

@@ -138,3 +138,13 @@ def test_one_late_game_looks_up_a_fraction_of_the_stored_scores(spark, tmp_path)
     afresh = scores_odds_table(*map(materialize, pair))
     assert_same_rows(resettled, afresh.where(F.col("game_date").isin(days)))
     assert resettled.count() == 4
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_looking_up_many_keys_does_not_shuffle_the_other_rows(spark, exact):
+    rows = spark.range(100_000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"))
+    wanted = materialize(rows.where("key % 100 = 0 OR key IS NULL"))
+    found = rows.transform(lookup(wanted, exact))
+    kept, asked = set(found.collect()), set(wanted.collect())
+    assert asked <= kept and len(kept - asked) <= (0 if exact else 500)
+    assert traffic_of(found).rows_shuffled < 5000
