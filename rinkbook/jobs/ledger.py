@@ -16,7 +16,7 @@ from rinkbook import filesystem, schemas
 from rinkbook.jobs.merge import BetInputs, placeable_lines, stale_entries
 from rinkbook.operators.bets import dated_matchups, join_dated_matchups, settle_matched
 from rinkbook.operators.pruning import Sieve, lookup, without_keys
-from rinkbook.operators.rest import ENTRY, TEAM_DAY
+from rinkbook.operators.rest import ENTRY, TEAM_DAY, schedule_gaps
 from rinkbook.operators.skew import matching, not_matching
 from rinkbook.operators.tables import union_all
 from rinkbook.sources.bucketed import (
@@ -99,10 +99,16 @@ def merge_into_ledger(late: BetInputs, ledger: str) -> str:
     current, bucketed, crowded = _read(spark, ledger)
     stored = union_all(bucketed["scoring"], crowded["scoring"]).select(*ENTRY)
     stale, rescored = materialize(stale_entries(stored, late)), scoring.select("game_id")
-    of_teams, of_games = lookup(stale.select("team_abbr")), lookup(stale.select("game_id"))
-    entries = materialize(union_all(not_matching(of_teams(stored), rescored), scoring.select(*ENTRY)))
-    day = F.xxhash64(*TEAM_DAY).alias("_day")
-    changed_days = Sieve(union_all(stale.select(day), lines.select(day)))
+    of_teams = lookup(materialize(stale.select("team_abbr").distinct()), exact=False)
+    stale_games, day = materialize(stale.select("game_id").distinct()), F.xxhash64(*TEAM_DAY).alias("_day")
+    entries = materialize(union_all(without_keys(of_teams(stored), rescored), scoring.select(*ENTRY)))
+    gaps, changed_days = run_together(
+        spark,
+        [
+            lambda: materialize(schedule_gaps(entries).transform(lookup(stale_games, exact=False))),
+            lambda: Sieve(union_all(stale.select(day), lines.select(day)), stored=True),
+        ],
+    )
 
     def merged(name: str, replaced: DataFrame, added: DataFrame) -> DataFrame:
         loose = union_all(changed_days.passed(bucketed[name].select("*", day)).drop("_day"), crowded[name])
@@ -111,12 +117,13 @@ def merge_into_ledger(late: BetInputs, ledger: str) -> str:
     with new_release(spark, ledger) as release:
         earlier_games = without_keys(read_table(spark, current, "team_games"), games.select("game_id"))
         (schedule,) = save_tables(spark, {"team_games": union_all(earlier_games, games)}, release).values()
-        matchups = dated_matchups(entries, of_games(schedule))
-        moving = {
-            "scoring": merged("scoring", rescored, scoring),
-            "matchups": merged("matchups", stale.select("game_id"), matchups),
-            "lines": merged("lines", lines.select(*TEAM_DAY), lines),
-        }
+        matchups = dated_matchups(entries, schedule.transform(lookup(stale_games)), gaps)
+        merges = [
+            partial(merged, "scoring", rescored, scoring),
+            partial(merged, "matchups", stale_games, matchups),
+            partial(merged, "lines", lines.select(*TEAM_DAY), lines),
+        ]
+        moving = dict(zip(LEDGER, run_together(spark, merges)))
         kept = {name: changed_days.stopped(bucketed[name].select("*", day)).drop("_day") for name in LEDGER}
         buckets = bucket_note(spark, table_path(current, "scoring"))["buckets"]
         size = _most_rows(spark, (union_all(bucketed[name], moving[name]) for name in LEDGER))
