@@ -1,13 +1,15 @@
 """Everything that is known about a team on the morning of a game, as one row for training models."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkbook.functions.hockey import save_pct
 from rinkbook.operators.bets import GAME_TEAM
 from rinkbook.operators.goalies import real_goalies
 from rinkbook.operators.rest import ENTRY, TEAM_DAY
-from rinkbook.operators.skew import join_summary
+from rinkbook.operators.skew import Transform, join_summary, split_by_key_size
 from rinkbook.operators.tables import is_complete, union_fill
 from rinkbook.staging import materialize
 
@@ -19,11 +21,50 @@ def _earlier_days(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def last_goalies(games: DataFrame, spells: DataFrame) -> DataFrame:
-    """Add ``player``: who last stood in the team's goal, on an earlier date and in another game.
+def _from_spells(
+    games: DataFrame,
+    spells: DataFrame,
+    key: str,
+    by_row: Transform,
+    by_day: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Add to games what follows from the earlier spells of their ``key``; null where the key is.
 
-    Within a day, most shots faced and then the first name decide. Only a day's best two games can matter, the
-    second if the first is this one under a wrong date, so a team's window is bounded by the calendar.
+    ``by_row`` is given a key's games and spells as one table, in which only the latter have a ``spell``, and
+    needs a single shuffle. Keys too large for a window go to ``by_day``.
+    """
+    shared = [key, "game_date", "game_id"]
+    spell = F.struct(*(name for name in spells.columns if name not in shared)).alias("spell")
+    rows = union_fill(games, spells.select(*shared, spell)).where(F.isnotnull(key))
+
+    def apart(rows: DataFrame) -> DataFrame:
+        is_game = F.isnull("spell")
+        return by_day(rows.where(is_game).drop("spell"), rows.where(~is_game).select(*shared, "spell.*"))
+
+    return union_fill(split_by_key_size(rows, key, ordinary=by_row, hot=apart), games.where(F.isnull(key)))
+
+
+def _last_goalies_by_row(rows: DataFrame) -> DataFrame:
+    """A day's games come before its spells, and its best spell last."""
+    ranks = {"in_goal": F.isnotnull("spell"), "shots": F.col("spell.sa"), "name": F.col("spell.player")}
+    order = "game_date", "in_goal", "shots", F.desc("name"), F.desc("game_id")
+    above = Window.partitionBy("team_abbr").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last(F.when(F.col("in_goal"), F.struct("game_id", "name")), ignorenulls=True).over(above)
+    is_same_game, name = F.col("latest.game_id") == F.col("game_id"), F.col("latest.name")
+    in_game_before = F.last(F.when(F.col("in_goal") & ~is_same_game, name), ignorenulls=True).over(above)
+    return (
+        rows.withColumns(ranks)
+        .withColumn("latest", latest)
+        .withColumn("player", F.when(is_same_game, in_game_before).otherwise(name))
+        .where(~F.col("in_goal"))
+        .drop("spell", "latest", *ranks)
+    )
+
+
+def _last_goalies_by_day(games: DataFrame, spells: DataFrame) -> DataFrame:
+    """Only a day's best two games can matter, the second if the first is this one under a wrong date.
+
+    So a team's window is bounded by the calendar.
     """
     claim = F.struct(F.col("sa").isNull(), -F.col("sa").cast("long"), "player")
     best = spells.groupBy(*ENTRY).agg(F.min(claim).alias("claim")).withColumn("player", F.col("claim.player"))
@@ -48,9 +89,39 @@ def last_goalies(games: DataFrame, spells: DataFrame) -> DataFrame:
     return join_summary(games, mornings, TEAM_DAY).select(*games.columns, player.alias("player"))
 
 
-def prior_save_pct(games: DataFrame, spells: DataFrame) -> DataFrame:
-    """Add ``goalie_sv_pct``: that of ``player`` on all earlier dates, without rows of the game itself."""
-    measured = spells.distinct().where(is_complete(["sa", "ga"])).select(*PLAYER_DAY, "game_id", "sa", "ga")
+def last_goalies(games: DataFrame, spells: DataFrame) -> DataFrame:
+    """Add ``player``: who last stood in the team's goal, on an earlier date and in another game.
+
+    Within a day, most shots faced and then the first name decide.
+    """
+    claims = spells.select(*ENTRY, "sa", "player")
+    return _from_spells(games, claims, "team_abbr", _last_goalies_by_row, _last_goalies_by_day)
+
+
+def _save_pct_by_row(rows: DataFrame) -> DataFrame:
+    """A day's games come before its spells, and a repeated spell follows its first copy."""
+    order = "game_date", "spell", "game_id"
+    career, own = (Window.partitionBy(*keys).orderBy(*order) for keys in (["player"], ["player", "game_id"]))
+    is_first = ~F.lag(F.struct(*order)).over(career).eqNullSafe(F.struct(*order))
+
+    def so_far(column: str, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+
+    counted = {f"_{column}": F.when(is_first, F.col("spell")[column]) for column in ("sa", "ga")}
+    totals = {f"_career{column}": so_far(column, career) for column in counted}
+    faced, conceded = (F.col(f"_career{column}") - so_far(column, own) for column in counted)
+    return (
+        rows.withColumns(counted)
+        .withColumns(totals)
+        .withColumn("goalie_sv_pct", save_pct(faced, conceded))
+        .where(F.isnull("spell"))
+        .drop("spell", *counted, *totals)
+    )
+
+
+def _save_pct_by_day(games: DataFrame, spells: DataFrame) -> DataFrame:
+    """Shots are summed per day first, so a player's window is bounded by the calendar."""
+    measured = spells.distinct().select(*PLAYER_DAY, "game_id", "sa", "ga")
     asked = games.select(*PLAYER_DAY, "game_id").dropna()
     shots = union_fill(measured, asked)
 
@@ -65,6 +136,12 @@ def prior_save_pct(games: DataFrame, spells: DataFrame) -> DataFrame:
     return joined.select(*games.columns, save_pct(faced, conceded).alias("goalie_sv_pct"))
 
 
+def prior_save_pct(games: DataFrame, spells: DataFrame) -> DataFrame:
+    """Add ``goalie_sv_pct``: that of ``player`` on all earlier dates, without rows of the game itself."""
+    measured = spells.where(is_complete(["sa", "ga"]))
+    return _from_spells(games, measured, "player", _save_pct_by_row, _save_pct_by_day)
+
+
 def pregame_features(
     results: DataFrame,
     rest: DataFrame,

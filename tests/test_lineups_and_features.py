@@ -7,11 +7,16 @@ from rinkbook import schemas
 from rinkbook.jobs import features as job
 from rinkbook.jobs.boxscores import RowCountError
 from rinkbook.models.impact import skater_impact
+from rinkbook.operators import skew
 from rinkbook.operators.features import last_goalies, prior_save_pct
+from rinkbook.operators.goalies import real_goalies
 from rinkbook.plans.boxscores import queries as boxscores
+from rinkbook.sources.catalog import read_table
 from rinkbook.sources.releases import current_release
-from tests.support import assert_same_rows, by_sql, day, frame, stored_rows
+from rinkbook.staging import materialize
+from tests.support import assert_same_rows, by_sql, day, frame, settings, stored_rows
 from tests.test_ratings import elo_by_hand
+from tests.traffic import traffic_of
 
 MATCHUPS = "game_id string, home_team string, away_team string, margin int"
 SKATERS = "game_id string, team_abbr string, player string"
@@ -115,3 +120,16 @@ def test_the_feature_table_and_its_check(spark, awkward_tables, tmp_path, monkey
     with pytest.raises(RowCountError):
         job.build_feature_table(spark, awkward_tables, str(tmp_path))
     assert current_release(spark, str(tmp_path)) == release
+
+
+def test_goalie_facts_shuffle_each_row_once_and_are_the_same_for_hot_keys(spark, small_tables, monkeypatch):
+    spells = real_goalies(read_table(spark, small_tables, "goalie_games"))
+    games = read_table(spark, small_tables, "team_scoring").select("game_id", "team_abbr", "game_date")
+    for add_fact in (last_goalies, prior_save_pct):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            known = add_fact(games, spells)
+            assert traffic_of(known).rows_shuffled <= games.count() + spells.count()
+        with monkeypatch.context() as patched:
+            patched.setattr(skew, "HOT_KEY_ROWS", 50)
+            games = materialize(add_fact(games, spells))
+        assert_same_rows(known, games)
