@@ -20,7 +20,8 @@ def _banner() -> Column:
 def penalty_grid_rows(tables: DataFrame) -> DataFrame:
     """The rows of the current penalty tables, each with the text of the nearest banner as ``period_name``."""
     rows = grid_rows(tables).withColumn("period_name", _banner())
-    return fill_small_groups(rows, ["period_name"], ["game_id", "table_id"], ["row_idx"])
+    # The id implies the team, but naming it lets the window run where the current tables already lie.
+    return fill_small_groups(rows, ["period_name"], ["game_id", "team_abbr", "table_id"], ["row_idx"])
 
 
 def penalty_table(tables: DataFrame) -> DataFrame:

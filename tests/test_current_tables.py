@@ -1,12 +1,16 @@
 """Choosing each table's current version moves few bytes and changes no grid."""
 
+import re
+
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkbook import schemas
-from rinkbook.operators import raw
+from rinkbook.operators import raw, skew
 from rinkbook.sources.catalog import read_table
 from rinkbook.staging import materialize
-from tests.support import day, frame
+from tests.support import assert_same_rows, day, frame, plan_of, settings
 from tests.traffic import traffic_of
 
 # Made up for the test, as are the bytes below that are not UTF-8.
@@ -37,3 +41,91 @@ def test_labelled_tables_take_a_small_shuffle(spark, small_tables):
     archive = read_table(spark, small_tables, "raw_tables")
     keyed = raw.keyed_raw_tables(archive, materialize(raw.table_ids(archive)))
     assert traffic_of(keyed).bytes_shuffled < 0.7 * traffic_of(archive.repartition("xpath")).bytes_shuffled
+
+
+def generated_archive(spark, game: str, team: str) -> DataFrame:
+    """30,000 stored tables that are made up for the test, with game and team as SQL over the fetch ``id``."""
+    rows = spark.range(30_000, numPartitions=4).selectExpr(
+        "id AS fetch_id",
+        "DATE '2021-01-02' AS game_date",
+        f"concat('site/', {game}, '.html') AS boxscore_url",
+        f"concat('T', {team}, '_adv') AS xpath",
+        "array(array(string(id))) AS grid",
+        "string(null) AS error",
+    )
+    return materialize(rows)
+
+
+@pytest.mark.parametrize("choose", [raw.current_tables, raw.sorted_tables])
+def test_grids_are_sorted_once_and_only_after_their_shuffle(spark, choose):
+    plan = plan_of(choose(generated_archive(spark, "id div 2", "id % 2")))
+    assert re.findall(r"\) (Sort|Exchange)\n", plan) == ["Exchange", "Sort"]
+
+
+@pytest.mark.parametrize(
+    ("game", "team", "current"),
+    [
+        pytest.param("id div 2", "id % 2", 30_000, id="even"),
+        pytest.param("if(id % 2 = 0, 0, id)", "0", 15_001, id="refetched_table"),
+        pytest.param("if(id % 2 = 0, 0, id)", "id", 30_000, id="crowded_game"),
+    ],
+)
+def test_a_task_sorts_a_bounded_number_of_tables(spark, monkeypatch, game, team, current):
+    monkeypatch.setattr(raw, "TABLES_PER_TASK", 500)
+    uncoalesced = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, uncoalesced):
+        tables = raw.current_tables(generated_archive(spark, game, team))
+        assert max(traffic_of(tables).task_rows) < 1000
+        assert tables.count() == current
+
+
+@pytest.mark.parametrize(("share", "tasks"), [(50, 200), (10, 600)])
+def test_shares_grow_only_so_far_to_keep_the_shuffle_streamed(spark, monkeypatch, share, tasks):
+    monkeypatch.setattr(raw, "TABLES_PER_TASK", share)
+    assert raw.current_tables(generated_archive(spark, "id div 2", "id % 2")).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1m"])
+def test_labels_come_to_the_grids_from_any_number_of_partitions(spark, broadcast_bytes):
+    archive = generated_archive(spark, "id div 2", "id % 2")
+    ids = materialize(raw.table_ids(archive))
+    many = {"spark.sql.shuffle.partitions": "2000", "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with settings(spark, many):
+        assert not re.search(r"\) Exchange\nInput .*grid", plan_of(raw.keyed_raw_tables(archive, ids)))
+
+
+@pytest.mark.parametrize(("hot_rows", "named_keys"), [(100, 100), (2, 100), (2, 1)])
+def test_labelled_tables_are_the_same_whichever_games_are_hot(spark, monkeypatch, hot_rows, named_keys):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    monkeypatch.setattr(skew, "NAMED_HOT_KEYS", named_keys)
+    early, late = day("2021-01-02"), day("2021-01-03")
+    stored = [
+        (1, early, "pair", "A_adv", [["old"]]),
+        (2, late, "pair", "A_adv", [["late"]]),
+        *[(2, early, "pair", "A_adv", [["new"]])] * 2,
+        (1, early, "pair", "B_goalies", [["old"]]),
+        (3, late, "pair", "B_goalies", None),
+        (1, early, "pair", "scoring", []),
+        (1, early, "pair", None, [["no id"]]),
+        *[(4, early, "trio", f"{team}_skaters", [["\ufffd"]]) for team in "ABC"],
+        (5, None, "lone", "A_adv", [[None]]),
+        (6, early, None, "A_adv", [["old"]]),
+        (7, early, None, "A_adv", [["no game"]]),
+    ]
+    columns = "fetch_id long, game_date date, boxscore_url string, xpath string, grid array<array<string>>"
+    archive = materialize(frame(spark, columns, stored).withColumn("error", F.lit("")))
+    ids = materialize(raw.table_ids(archive))
+    expected = [
+        (early, "pair", "A_adv", [["new"]], "A", "B"),
+        (late, "pair", "B_goalies", None, "B", "A"),
+        (early, "pair", "scoring", [], None, None),
+        (early, "pair", None, [["no id"]], None, None),
+        *[(early, "trio", f"{a}_skaters", [["\ufffd"]], a, b) for a in "ABC" for b in "ABC" if a != b],
+        (None, "lone", "A_adv", [[None]], "A", None),
+        (early, None, "A_adv", [["no game"]], "A", None),
+    ]
+    assert_same_rows(raw.keyed_raw_tables(archive, ids), expected)
+    assert_same_rows(ids, {(game, table, team) for _, game, table, _, team, _ in expected})
